@@ -1,0 +1 @@
+"""What the dashboard shows, and keeping it published."""

@@ -1,0 +1 @@
+"""The message log: encoding, decoding and auditing it."""

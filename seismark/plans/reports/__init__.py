@@ -1,0 +1 @@
+"""Reports over the whole event table."""

@@ -1,0 +1 @@
+"""Loading, rewriting and exporting the event table."""

@@ -1,0 +1 @@
+"""Swarms and other structure in space and time."""

@@ -1,0 +1,25 @@
+"""Feed responses saved as one GeoJSON file each, read as polls."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+# A file's poll_id is the last number in its name, such as a counter or the epoch time of the poll.
+_AS_POLL = (
+    r"CAST(regexp_extract(_metadata.file_name, '(\\d+)\\D*$', 1) AS bigint) AS poll_id",
+    "0L AS run_id",
+    "_metadata.file_modification_time AS polled_at",
+    "200 AS http_status",
+    "value AS body",
+)
+_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*[0-9]*json"}
+
+
+def read_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All saved responses in ``folder``, as rows of the poll schema."""
+    return spark.read.format("text").options(**_OPTIONS).load(folder).selectExpr(*_AS_POLL)
+
+
+def stream_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses in ``folder`` as they land, as a stream of the poll schema."""
+    return spark.readStream.format("text").options(**_OPTIONS).load(folder).selectExpr(*_AS_POLL)
