@@ -13,7 +13,6 @@ from seismark.functions.numbers import nearest_integer
 SECOND_MICROS = 1_000_000
 MINUTE_MICROS = 60 * SECOND_MICROS
 HOUR_MICROS = 60 * MINUTE_MICROS
-DAY_MICROS = 24 * HOUR_MICROS
 
 _LARGEST_EPOCH_MILLIS = (2**63 - 1) // 1000
 

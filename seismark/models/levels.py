@@ -57,7 +57,7 @@ class LevelModel:
             "CAST(id % 2 AS double) AS label",
             "if(id % 2 = 0, 0.2D, 0.1D) AS count",
         )
-        counts = answers.groupBy(*_FEATURES, "step", "label").count().union(prior).coalesce(1)
+        counts = answers.groupBy(*_FEATURES, "step", "label").count().union(prior)
         indicators = (F.expr(f"if(step = {step}, 1D, 0D)") for step in range(1, steps))
         training = materialize(counts).withColumn("features", array_to_vector(F.array(*_FEATURES, *indicators)))
         regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=50, tol=1e-7).fit(training)

@@ -38,7 +38,9 @@ def outlier_scores(events: DataFrame) -> DataFrame:
     )
     sums = {"events": "count(*)"}
     for name in _MEASURES:
-        sums |= {f"{name}_n": f"count({name})", f"{name}_sum": f"sum({name})", f"{name}_squares": f"sum({name} * {name})"}
+        sums[f"{name}_n"] = f"count({name})"
+        sums[f"{name}_sum"] = f"sum({name})"
+        sums[f"{name}_squares"] = f"sum({name} * {name})"
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums]
 
     squares = materialize(

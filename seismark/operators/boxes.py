@@ -7,7 +7,7 @@ its bounds or by its first and last point, and only a box that leaves one open i
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from seismark.session import materialize
 
 SPACE = ("x", "y", "z")
 AXES = ("t", *SPACE)
+BLOCK = tuple(f"block_{axis}" for axis in AXES)
 
 # A box with at most this many points is split straight into single points.
 LEAF_POINTS = 32
@@ -40,6 +41,12 @@ def bounds() -> Column:
     return F.expr(f"struct(count(*) AS points, {ranges}) AS bounds")
 
 
+def bounds_of(point: str) -> str:
+    """SQL for the ``bounds`` of a single point."""
+    ranges = ", ".join(f"{point}.{axis} AS {axis}_low, {point}.{axis} AS {axis}_high" for axis in AXES)
+    return f"struct({ranges})"
+
+
 def squared_distance(one: str, other: str) -> str:
     """SQL for the squared straight-line distance between two structs with a position."""
     return " + ".join(f"({one}.{axis} - {other}.{axis}) * ({one}.{axis} - {other}.{axis})" for axis in SPACE)
@@ -77,7 +84,7 @@ def split(points: DataFrame, boxes: DataFrame, parts: Mapping[str, str]) -> Data
         for axis, count in parts.items()
     )
     piece = f"if(points <= {LEAF_POINTS}, event_id, concat_ws('.', {pieces}))"
-    kept: Sequence[str] = [name for name in points.columns if name not in ("box", "parent")]
+    kept = [name for name in points.columns if name not in ("box", "parent")]
     return materialize(
         join_lookup(points, boxes.select("box", "bounds.*"), ["box"]).selectExpr(
             *kept, "box AS parent", f"concat(box, '/', {piece}) AS box"

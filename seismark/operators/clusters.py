@@ -17,7 +17,6 @@ from seismark.settings import SwarmRule
 
 _CELLS_PER_BLOCK = 12
 _SPLIT_PARTS = dict.fromkeys(boxes.AXES, "3")
-_BLOCK = ("block_t", "block_x", "block_y", "block_z")
 
 
 def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule()) -> DataFrame:
@@ -95,7 +94,7 @@ def _neighbours(cells: DataFrame, reach_km: float, cell_km: float) -> DataFrame:
             for axis in boxes.SPACE
         ),
     )
-    return reaching.join(resident, list(_BLOCK)).where("a < b").drop(*_BLOCK)
+    return reaching.join(resident, list(boxes.BLOCK)).where("a < b").drop(*boxes.BLOCK)
 
 
 def _linked_cells(points: DataFrame, pairs: DataFrame, reach_km: float, reach_micros: int) -> DataFrame:

@@ -2,93 +2,136 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import chord_km
 from seismark.functions.times import SECOND_MICROS
 from seismark.operators import boxes
+from seismark.operators.keys import join_lookup, join_salted
 from seismark.session import materialize
 
 # An id begins with the code of the network that reported it.
 NETWORK_CODE_LENGTH = 2
 
-_BLOCK = ("block_t", "block_x", "block_y", "block_z")
+HEAD_POINTS = 16
 
-# Splitting by time lets the earliest match rule out all later parts. Only a box that is a single
+# Splitting by time lets an early match rule out all later parts. Only a box that is a single
 # instant has to be split in space.
-_SPLIT_PARTS = {"t": "8", **dict.fromkeys(boxes.SPACE, "if(t_low = t_high, 3, 1)")}
+_SPLIT_PARTS = {"t": "8", **dict.fromkeys(boxes.SPACE, "if(t_low = t_high, 2, 1)")}
 
+# Points compare by time, then id.
 _POINT = "struct(t, event_id, x, y, z, magnitude, network)"
 
 
-def duplicate_candidates(events: DataFrame, max_km: float = 10, max_seconds: float = 2) -> DataFrame:
+@dataclass(frozen=True)
+class _Reach:
+    km: float
+    micros: int
+
+    def matches(self) -> str:
+        """SQL for whether ``point`` is a candidate for ``event``."""
+        return (
+            f"point.t >= event.t - {self.micros} AND {boxes.squared_distance('point', 'event')} <= {self.km**2}D"
+            " AND point.network != event.network AND point < event"
+        )
+
+    def might_match(self) -> str:
+        """SQL for whether ``point``, or a later point within ``bounds``, can be a candidate."""
+        gap = boxes.squared_gap("bounds", "event", other_is_point=True)
+        return (
+            f"bounds.t_high >= event.t - {self.micros} AND {gap} <= {self.km**2}D"
+            " AND point.network != event.network AND point < event"
+        )
+
+    def pair_by_block(self, points: DataFrame, bounded: DataFrame) -> DataFrame:
+        """Pair each point, as ``event``, with the rows whose ``bounds`` reach its block."""
+        block_km, block_micros = 6 * self.km, 4 * self.micros
+        first, last = f"bounds.t_low / {block_micros}", f"(bounds.t_high + {self.micros}) / {block_micros}"
+        reaching = boxes.in_blocks_within(bounded, "bounds", self.km, block_km).selectExpr(
+            "*", f"explode(sequence(floor({first}), floor({last}))) AS block_t"
+        )
+        resident = points.selectExpr(
+            f"{_POINT} AS event",
+            f"floor(t / {block_micros}) AS block_t",
+            *(f"floor({axis} / {block_km}D) AS block_{axis}" for axis in boxes.SPACE),
+        )
+        return join_salted(resident, reaching, boxes.BLOCK)
+
+
+def duplicate_candidates(
+    events: DataFrame, max_km: float = 10, max_seconds: float = 2, head_points: int = HEAD_POINTS
+) -> DataFrame:
     """For each event, the first earlier one of another network within ``max_km`` and ``max_seconds``.
 
-    Events are compared with boxes of events from one network. If a box's first event matches,
-    nothing else in the box can beat it. A box is only opened for the events that it might still
-    give a match earlier than their best so far.
+    Each network's events are grouped in small boxes, and an event is compared with only the first
+    ``head_points`` of each box around it. Nearly always that is the whole box. An overfull box is
+    split, and searched in the same way, by just those events for which its rest could still hold
+    an earlier match.
     """
-    reach_km, reach_micros = chord_km(max_km), round(max_seconds * SECOND_MICROS)
-    box_km, block_km, block_micros = 2.5 * reach_km, 10 * reach_km, 4 * reach_micros
-
-    box_of = ", ".join([f"floor(t / {reach_micros})", *(f"floor({axis} / {box_km}D)" for axis in boxes.SPACE)])
-    points = (
+    reach = _Reach(chord_km(max_km), round(max_seconds * SECOND_MICROS))
+    cell = ", ".join(f"floor({axis} / {2.5 * reach.km}D)" for axis in boxes.SPACE)
+    all_points = (
         boxes.as_points(events, "magnitude")
         .selectExpr("*", f"left(event_id, {NETWORK_CODE_LENGTH}) AS network")
-        .selectExpr("*", f"concat_ws(',', {box_of}, network) AS box")
-    )
-    reaching = boxes.in_blocks_within(_summarised(points), "bounds", reach_km, block_km).selectExpr(
-        "*",
-        f"explode(sequence(floor(bounds.t_low / {block_micros}), "
-        f"floor((bounds.t_high + {reach_micros}) / {block_micros}))) AS block_t",
-    )
-    resident = points.selectExpr(
-        f"{_POINT} AS event",
-        f"floor(t / {block_micros}) AS block_t",
-        *(f"floor({axis} / {block_km}D) AS block_{axis}" for axis in boxes.SPACE),
+        .selectExpr("*", f"concat_ws(',', floor(t / {reach.micros}), {cell}, network) AS box", "'' AS parent")
     )
-    pairs = resident.join(reaching, list(_BLOCK)).where("first.network != event.network")
 
-    limit = f"{reach_km**2}D"
-    might_match = (
-        f"first < event AND bounds.t_high >= event.t - {reach_micros}"
-        f" AND {boxes.squared_gap('bounds', 'event', other_is_point=True)} <= {limit}"
-    )
-    first_matches = f"first.t >= event.t - {reach_micros} AND {boxes.squared_distance('first', 'event')} <= {limit}"
-    found = []
+    def pair_with(rows: DataFrame, searching: DataFrame | None) -> DataFrame:
+        if searching is None:
+            return reach.pair_by_block(all_points, rows).selectExpr("*", "NULL AS best")
+        return join_salted(searching, rows, ["parent"])
+
+    points, searching, found = all_points, None, []
     while True:
-        judged = materialize(
-            pairs.where(might_match).selectExpr("event", "box", "bounds", "first", f"{first_matches} AS matches")
+        heads = materialize(_heads(points, head_points + 1))
+        candidates = heads.selectExpr("parent", "point", f"{boxes.bounds_of('point')} AS bounds")
+        found.append(materialize(_earliest(pair_with(candidates, searching).where(reach.matches()))))
+        overfull = heads.where(F.col("rank") > head_points).select("box", "parent", "point")
+        if overfull.isEmpty():
+            break
+        crowds = materialize(
+            join_lookup(points.drop("parent"), overfull.select("box"), ["box"])
+            .groupBy("box")
+            .agg(boxes.bounds())
+            .join(overfull, "box")
         )
-        best = judged.where("matches").groupBy("event").agg(F.min("first").alias("best"))
-        found.append(best)
+        latest = found[-1].selectExpr("event.event_id AS event_id", "point AS latest")
         undecided = materialize(
-            judged.where("NOT matches").join(best, "event", "left").where("best IS NULL OR first < best")
+            pair_with(crowds, searching)
+            .where(reach.might_match())
+            .withColumn("event_id", F.col("event.event_id"))
+            .join(latest, "event_id", "left")
+            .selectExpr("event", "box", "point", "least(best, latest) AS best")
+            .where("best IS NULL OR point < best")
         )
         if undecided.isEmpty():
             break
-        points = boxes.split(points, undecided.select("box", "bounds").distinct(), _SPLIT_PARTS)
-        pairs = (
-            undecided.selectExpr("event", "best", "box AS parent")
-            .join(materialize(_summarised(points, "parent")), "parent")
-            .where("best IS NULL OR first < best")
-        )
-
-    return (
-        reduce(DataFrame.union, found)
-        .groupBy("event")
-        .agg(F.min("best").alias("best"))
-        .selectExpr(
-            "event.event_id AS event_id",
-            "best.event_id AS same_as",
-            "event.t - best.t AS gap_micros",
-            "event.magnitude - best.magnitude AS magnitude_change",
-        )
+        points = boxes.split(points, crowds.join(undecided.select("box").distinct(), "box"), _SPLIT_PARTS)
+        searching = undecided.selectExpr("event", "box AS parent", "best")
+
+    best = found[0] if len(found) == 1 else _earliest(reduce(DataFrame.union, found))
+    return best.selectExpr(
+        "event.event_id AS event_id",
+        "point.event_id AS same_as",
+        "event.t - point.t AS gap_micros",
+        "event.magnitude - point.magnitude AS magnitude_change",
     )
 
 
-def _summarised(points: DataFrame, *keys: str) -> DataFrame:
-    return points.groupBy("box", *keys).agg(boxes.bounds(), F.expr(f"min({_POINT}) AS first"))
+def _heads(points: DataFrame, count: int) -> DataFrame:
+    """The first points of each box. Every task drops the others before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("box").orderBy("t", "event_id"))
+    ranked = points.select("box", "parent", F.expr(f"{_POINT} AS point"), rank.alias("rank"))
+    return ranked.where(F.col("rank") <= count)
+
+
+def _earliest(matches: DataFrame) -> DataFrame:
+    return (
+        matches.groupBy("event.event_id")
+        .agg(F.expr("min(struct(point, event)) AS match"))
+        .select("match.event", "match.point")
+    )

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from seismark.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_PIECE = 2_000
 
 _BYTES_PER_FIELD = 16
+_SAMPLE_SHARE = 0.01
+_MOST_PIECES = 10_000
+
+# Any key beyond this many holds too small a share of the rows to hold up a stage.
+_MOST_HOT_KEYS = 10_000
 
 
 def _one_per_key(
@@ -39,17 +45,38 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``lookup`` with one row per key.
+def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a table with few rows per key.
+
+    A sample shows which keys are hot. Their rows are dealt out over many tasks, each of which gets
+    a copy of the key's rows from ``other``. The sample only affects the balance, never the result.
+    """
+    keys = list(keys)
+    pieces = f"least(count DIV {round(ROWS_PER_PIECE * _SAMPLE_SHARE)}, {_MOST_PIECES}) AS _pieces"
+    sampled = rows.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).count().selectExpr(*keys, pieces)
+    hot = materialize(sampled.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS))
+    if hot.isEmpty():
+        return rows.join(other, keys, how)
+
+    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+        counted = side.join(F.broadcast(hot), keys, "left").fillna({"_pieces": 1})
+        return counted.withColumn("_piece", piece).drop("_pieces")
+
+    dealt = with_piece(rows, F.pmod(F.xxhash64(*rows.columns), "_pieces"))
+    copied = with_piece(other, F.expr("explode(sequence(0L, _pieces - 1))"))
+    return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    A lookup that measures small is broadcast, and ``rows`` stay where they are. Otherwise both
-    sides are shuffled and adaptive execution splits the hot partitions, which it can only do
-    because the lookup no longer carries the partitioning of the aggregation that made it.
+    A lookup that measures small is broadcast, and ``rows`` stay where they are. A larger one is
+    joined with the hot keys salted.
     """
     lookup = materialize(lookup)
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(keys), how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
 
 
 def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,15 +12,17 @@ from seismark.functions.grid import with_cells
 from seismark.functions.times import utc_date
 from seismark.operators.messages import decode
 
+# Sketches are merged in two steps, first within these parts, so no task takes in one from every task.
+_PART = "spark_partition_id() DIV 256 AS part"
+
 # 2^15 registers: 16 KB a day at most, and a standard error of 0.6%.
 _HLL_LOG_REGISTERS = 15
 
-# Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is exact up to 4,000 values, and off by under 0.1% of the ranks beyond.
+_KLL_SIZE = 4000
 
 # The frequent-items sketch undercounts by less than 0.05% of all rows with this many counters.
 _TRACKED_CELLS = 10_000
-_MERGE_GROUPS = 256
 
 # The id filter: 16 bits per id, in blocks of four words with two bits set in each. That passes
 # about 0.2% of unknown ids and takes 2.5 bytes per id, block number included.
@@ -34,8 +36,11 @@ def daily_id_sketches(messages: DataFrame) -> DataFrame:
     return (
         decode(messages, ["event_id"])
         .where("event_id IS NOT NULL")
-        .groupBy(utc_date("sent_at").alias("sent_date"))
-        .agg(F.hll_sketch_agg(F.xxhash64("event_id"), _HLL_LOG_REGISTERS).alias("ids"))
+        .select(utc_date("sent_at").alias("sent_date"), F.expr(_PART), F.xxhash64("event_id").alias("id"))
+        .groupBy("sent_date", "part")
+        .agg(F.hll_sketch_agg("id", _HLL_LOG_REGISTERS).alias("ids"))
+        .groupBy("sent_date")
+        .agg(F.hll_union_agg("ids").alias("ids"))
     )
 
 
@@ -58,35 +63,33 @@ def daily_quantiles(
     percents: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
     """Approximate percentiles of each measure per UTC date and, as 'all', over the whole table."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = ", ".join(
-        f"struct('{name}' AS measure, count({name}) AS value_count, "
-        f"percentile_approx({name}, array({shares}), {_QUANTILE_ACCURACY}) AS estimates)"
-        for name in measures
+    partial = (
+        events.select(utc_date("event_time").alias("day"), F.expr(_PART), *measures)
+        .unpivot(["day", "part"], list(measures), "measure", "value")
+        .where("value IS NOT NULL")
+        .groupBy("day", "measure", "part")
+        .agg(F.expr(f"kll_sketch_agg_double(value, {_KLL_SIZE}) AS sketch"))
     )
+    merged = F.expr(f"kll_merge_agg_double(sketch, {_KLL_SIZE}) AS sketch")
     return (
-        events.withColumn("day", utc_date("event_time"))
-        .rollup("day")
-        .agg(F.expr(f"array({summaries}) AS summaries"))
-        .selectExpr("coalesce(CAST(day AS string), 'all') AS event_day", "inline(summaries)")
-        .where("value_count > 0")
+        partial.groupBy("day", "measure")
+        .agg(merged)
+        .groupingSets([["day", "measure"], ["measure"]], "day", "measure")
+        .agg(merged)
         .selectExpr(
-            "event_day",
+            "coalesce(CAST(day AS string), 'all') AS event_day",
             "measure",
-            "value_count",
-            *(f"estimates[{index}] AS p{percent}" for index, percent in enumerate(percents)),
+            "kll_sketch_get_n_double(sketch) AS value_count",
+            *(f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}" for percent in percents),
         )
     )
 
 
 def busy_cells(events: DataFrame, min_share: float = 0.004) -> DataFrame:
-    """The cells whose estimated count reaches ``min_share`` of all events, in fixed memory.
-
-    The tasks' sketches are merged in two steps, so that no task has to take in all of them.
-    """
+    """The cells whose estimated count reaches ``min_share`` of all events, in fixed memory."""
     partial = (
         with_cells(events)
-        .selectExpr("concat(lat_cell, ' ', lon_cell) AS cell", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
+        .selectExpr("concat(lat_cell, ' ', lon_cell) AS cell", _PART)
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(cell, {_TRACKED_CELLS}) AS sketch"), F.expr("count(*) AS events"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seismark.functions.grid import CELL, with_cells
 from seismark.functions.times import hour_number
 from seismark.operators.figures import FIGURES, figures
-from seismark.operators.keys import fits_broadcast
+from seismark.operators.keys import join_lookup
 from seismark.operators.swarms import SWARM_FIGURES, centred_cell, swarm_figures
 
 _SEEN = "(ingested_at IS NULL OR ingested_at <= viewed_at)"
@@ -28,9 +28,7 @@ def _events_per_view(events: DataFrame, views: DataFrame, hours: str) -> DataFra
     view_hours = windows.withColumn("hour", F.explode(F.array_append(covered, F.lit(_ANY_HOUR))))
     hour = hour_number("event_time")
     event_hours = events.withColumn("hour", F.when(hour_number("ingested_at") >= hour, hour).otherwise(_ANY_HOUR))
-    if fits_broadcast(view_hours):
-        view_hours = F.broadcast(view_hours)
-    return event_hours.join(view_hours, "hour").where("event_time >= window_start")
+    return join_lookup(event_hours, view_hours, ["hour"]).where("event_time >= window_start")
 
 
 def replayed_figures(events: DataFrame, views: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from seismark.jobs.dashboard import refresh_dashboard
 from seismark.operators import dashboard, swarms, views
 from seismark.operators.figures import FIGURES
 from seismark.plans import CAPTURE_CLOCK, new_store
@@ -15,7 +16,7 @@ from seismark.settings import WINDOW_HOURS, DashboardSettings
 from seismark.sources.batches import VersionedTables
 from seismark.sources.captures import capture_path, read_capture
 from seismark.sources.store import EventTable
-from seismark.streaming import refresh
+from seismark.streaming.refresh import start_refreshing
 
 
 def _window(spark: SparkSession, data_dir: str, as_of: datetime, hours: int) -> DataFrame:
@@ -48,7 +49,7 @@ def recent_events(
     """Format the latest 100 events, and publish them under the dashboard's headings."""
     table = dashboard.recent_table(dashboard.latest_events(_window(spark, data_dir, as_of, hours)))
     shown = dashboard.under_headings(table, dashboard.RECENT_HEADINGS)
-    new_store(spark, "recent-events").publish("recent_events", {"recent_events": shown})
+    new_store(spark, "recent-events").publish_table("recent_events", shown)
     return table
 
 
@@ -72,7 +73,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish every table behind the dashboard, and return one row of checks read back from them."""
     events = EventTable(spark, capture_path(data_dir, "quakes"))
-    results = refresh.refresh_dashboard(events, new_store(spark, "dashboard"), as_of, settings)
+    results = refresh_dashboard(events, new_store(spark, "dashboard"), as_of, settings)
 
     def total(table: str, measure: str) -> Column:
         return results.read(table).selectExpr(f"coalesce({measure}, 0)").scalar()
@@ -105,7 +106,7 @@ def periodic_view_refresh(
         if len(shown) == len(after_minutes):
             finished.set()
 
-    timer = refresh.start_refreshing(
+    timer = start_refreshing(
         EventTable(spark, capture_path(data_dir, "quakes")),
         new_store(spark, "dashboard"),
         interval=0,

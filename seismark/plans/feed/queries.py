@@ -2,13 +2,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seismark.jobs import loads
 from seismark.operators import feed, feed_audit, revisions
-from seismark.operators.keys import matching_keys
-from seismark.operators.validation import valid_rows
 from seismark.plans import copy_of_events, new_store
 from seismark.schemas import EVENT_FIELDS
 from seismark.sources.captures import read_capture
-from seismark.sources.folders import save, write_parquet
 
 
 def _archived_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +26,7 @@ def feed_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every failed poll and malformed feature with its raw text, and list the reasons."""
     rejects = feed.poll_rejects(read_capture(spark, data_dir, "feed_polls"))
-    return save(rejects, new_store(spark, "feed").quarantine_path("feed")).drop("raw_text")
+    return new_store(spark, "feed").quarantine("feed", rejects).drop("raw_text")
 
 
 def feed_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of each archived event, with the snapshots in which it was current."""
     history = revisions.version_history(_archived_features(spark, data_dir))
-    return new_store(spark, "revisions").publish("revisions", {"revisions": history}).read("revisions")
+    return new_store(spark, "revisions").publish_table("revisions", history)
 
 
 def feed_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +61,6 @@ def stored_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill holes in a copy of the event table from the archive, and return the rows it gained.
-
-    Unlike publishing, this takes each event's first complete listing.
-    """
+    """Fill holes in a copy of the event table from the archive, and return the rows it gained."""
     store = copy_of_events(spark, data_dir, "backfill")
-    features = _archived_features(spark, data_dir)
-    write_parquet(feed.snapshot_rejects(features), store.quarantine_path("archive"))
-    complete = valid_rows(feed.well_formed(features, feed.SNAPSHOT_ORDER))
-    absent = store.absent(complete, feed.SNAPSHOT_ORDER)
-    store.insert(absent)
-    return matching_keys(store.events.read(), absent, ["event_id"]).select(*EVENT_FIELDS)
+    return loads.backfill(store, read_capture(spark, data_dir, "feed_archive")).select(*EVENT_FIELDS)

@@ -7,7 +7,6 @@ from seismark.operators.validation import REQUIRED_FIELDS
 from seismark.plans import new_store
 from seismark.session import run_folder
 from seismark.sources.captures import read_capture
-from seismark.sources.folders import save
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every message that cannot be stored with its bytes, and list the broken rules."""
     decoded = messages.decode(read_capture(spark, data_dir, "quake_messages"), REQUIRED_FIELDS)
     rejects = messages.rejects(messages.with_reason(decoded))
-    return save(rejects, new_store(spark, "messages").quarantine_path("messages")).drop("payload")
+    return new_store(spark, "messages").quarantine("messages", rejects).drop("payload")
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def alert_level_model(spark: SparkSession, data_dir: str, hold_out_from: datetim
     LevelModel.fit(earlier, level, len(ALERT_LEVELS)).save(f"{folder}/model")
 
     scored = LevelModel.load(spark, f"{folder}/model").score(later)
-    commonest = earlier.agg(F.mode(level, True)).scalar()
-    wrong, baseline_wrong = ((level != guess).cast("int") for guess in (F.col("predicted_level"), commonest))
-    report_error(scored.withColumn("baseline", baseline_wrong), "share wrong", wrong, F.col("baseline"), f"{folder}/error")
+    with_commonest = scored.withColumn("commonest", earlier.agg(F.mode(level, True)).scalar())
+    errors = ((level != F.col(guess)).cast("int") for guess in ("predicted_level", "commonest"))
+    report_error(with_commonest, "share wrong", *errors, f"{folder}/error")
     return scored.selectExpr("event_id", "alert", f"array{ALERT_LEVELS}[predicted_level] AS predicted_alert")
 
 
@@ -67,7 +67,7 @@ def depth_imputation(spark: SparkSession, data_dir: str, hold_out_from: datetime
     DepthModel.fit(earlier).save(f"{folder}/model")
 
     wanted = events.where(F.isnull("depth_km") | (F.col("event_time") >= hold_out_from))
-    scored = DepthModel.load(spark, f"{folder}/model").score(wanted).select("event_id", "depth_km", "estimated_depth_km")
+    scored = DepthModel.load(spark, f"{folder}/model").score(wanted)
     report_error(
         scored.withColumn("median", earlier.agg(F.percentile_approx("depth_km", 0.5)).scalar()),
         "mean absolute error",
@@ -75,7 +75,7 @@ def depth_imputation(spark: SparkSession, data_dir: str, hold_out_from: datetime
         F.expr("abs(depth_km - median)"),
         f"{folder}/error",
     )
-    return scored
+    return scored.select("event_id", "depth_km", "estimated_depth_km")
 
 
 def swarm_forecast(

@@ -18,7 +18,7 @@ def kpi_history(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURE_CL
 def daily_band_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the headline figures per day and colour band, with subtotals and a grand total."""
     rollup = reports.band_rollup(read_capture(spark, data_dir, "quakes"))
-    return new_store(spark, "rollup").publish("daily_bands", {"daily_bands": rollup}).read("daily_bands")
+    return new_store(spark, "rollup").publish_table("daily_bands", rollup)
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:

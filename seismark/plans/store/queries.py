@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from seismark.functions.magnitudes import STRONG
 from seismark.functions.times import utc_date
+from seismark.jobs import loads
 from seismark.operators import reports, staging
 from seismark.operators.ordering import number_rows
-from seismark.operators.validation import judge, valid_rows
+from seismark.operators.validation import valid_rows
 from seismark.plans import CAPTURE_CLOCK, copy_of_events, new_store
 from seismark.schemas import EVENT_FIELDS
 from seismark.session import materialize, run_folder
@@ -21,7 +22,7 @@ from seismark.settings import WINDOW_HOURS
 from seismark.sources import layout
 from seismark.sources.captures import read_capture
 from seismark.sources.database import open_database
-from seismark.sources.folders import save, write_parquet
+from seismark.sources.folders import save
 
 _LOAD_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 
@@ -33,39 +34,27 @@ _BOXES = {"trough": (10, 25, -100, -85), "date_line": (-25, -10, 175, -175)}
 def insert_if_absent(spark: SparkSession, data_dir: str, loaded_at: datetime = _LOAD_TIME) -> DataFrame:
     """Load the staged rows into a copy of the event table, twice, and return the whole table."""
     store = copy_of_events(spark, data_dir, "insert")
-    judged = judge(read_capture(spark, data_dir, "staged_quakes"))
-    write_parquet(judged.where("action = 'quarantined'"), store.quarantine_path("staged"))
     for _ in range(2):
-        store.insert_if_absent(judged.where("reason IS NULL"), staging.ARRIVAL, loaded_at)
+        loads.load_staged(store, read_capture(spark, data_dir, "staged_quakes"), loaded_at)
     return store.events.read()
 
 
 def strict_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each staged batch all or nothing into a copy of the event table, and log the outcomes."""
     store = copy_of_events(spark, data_dir, "strict")
-    staged = read_capture(spark, data_dir, "staged_quakes")
-    verdicts = materialize(staging.batch_verdicts(staged))
-    absent = store.absent(staging.committed_rows(staged, verdicts), staging.ARRIVAL)
-    store.insert(absent)
-    inserts = absent.groupBy("batch_id").agg(F.count("*").alias("inserted"))
-    outcomes = verdicts.join(inserts, "batch_id", "left").fillna({"inserted": 0})
-    return store.publish("batch_outcomes", {"batch_outcomes": outcomes}).read("batch_outcomes")
+    return loads.load_all_or_nothing(store, read_capture(spark, data_dir, "staged_quakes"))
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, for each staged batch, how many rows were dropped, quarantined, known or new."""
-    metrics = staging.batch_metrics(
-        read_capture(spark, data_dir, "staged_quakes"), read_capture(spark, data_dir, "quakes")
-    )
-    return new_store(spark, "metrics").publish("ingest_metrics", {"ingest_metrics": metrics}).read("ingest_metrics")
+    staged, events = (read_capture(spark, data_dir, name) for name in ("staged_quakes", "quakes"))
+    return new_store(spark, "metrics").publish_table("ingest_metrics", staging.batch_metrics(staged, events))
 
 
 def latest_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a corrected copy of the event table, in which each event's latest revision wins."""
-    merged = staging.merge_latest(
-        read_capture(spark, data_dir, "quakes"), read_capture(spark, data_dir, "staged_quakes")
-    )
-    return new_store(spark, "upsert").publish("latest_events", {"latest_events": merged}).read("latest_events")
+    staged, events = (read_capture(spark, data_dir, name) for name in ("staged_quakes", "quakes"))
+    return loads.merge_revisions(new_store(spark, "upsert"), events, staged)
 
 
 def table_readiness(

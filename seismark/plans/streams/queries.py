@@ -111,7 +111,8 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = copy_of_events(spark, data_dir, "resume")
     topic_path = f"{store.root}/topic"
-    topic, deliveries = FolderTopic(spark, topic_path), Replay(spark, data_dir, "quake_messages", topic_path).deliveries()
+    topic = FolderTopic(spark, topic_path)
+    deliveries = Replay(spark, data_dir, "quake_messages", topic_path).deliveries()
     interrupted: list[BatchReport] = []
 
     def crash(report: BatchReport) -> None:

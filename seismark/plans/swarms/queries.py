@@ -27,7 +27,7 @@ def swarm_report(
     """Publish the labelled swarm table for wide settings, and return it with the map zones."""
     table = swarms.with_zones(swarm_detection(spark, data_dir, as_of, rule), rule)
     report = under_headings(table, swarms.REPORT_HEADINGS)
-    new_store(spark, "swarm-report").publish("swarm_report", {"swarm_report": report})
+    new_store(spark, "swarm-report").publish_table("swarm_report", report)
     return table.selectExpr(
         "lat_cell",
         "lon_cell",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -186,35 +186,40 @@ class EventDatabase:
             return rows.getString(1) if rows.next() else None
 
 
-@contextmanager
-def open_database(spark: SparkSession) -> Iterator[EventDatabase]:
-    """The database that the ``spark.seismark.jdbc.*`` settings name.
+def configured_database(spark: SparkSession) -> EventDatabase | None:
+    """The database that the ``spark.seismark.jdbc.*`` settings name; None without a ``url``.
 
-    Those are ``url``, ``user``, ``password``, ``table`` and ``connections``. Without a ``url``, a
-    local session gets an embedded in-memory database that lasts as long as the block.
+    The others are ``user``, ``password``, ``table`` and ``connections``.
     """
 
     def setting(name: str) -> str | None:
         return spark.conf.get(SETTINGS_PREFIX + name, None)
 
-    options = {
-        "table": setting("table") or "events",
-        "credentials": {name: setting(name) for name in ("user", "password") if setting(name)},
-        "connections": int(setting("connections") or 8),
-    }
-    if url := setting("url"):
-        yield EventDatabase(spark, url, **options)
-        return
+    if not (url := setting("url")):
+        return None
+    credentials = {name: value for name in ("user", "password") if (value := setting(name))}
+    return EventDatabase(spark, url, setting("table") or "events", credentials, int(setting("connections") or 8))
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[EventDatabase]:
+    """An empty in-memory database that lasts as long as the block. Only this process can see it."""
     if not is_local(spark):
         raise RuntimeError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    embedded = EventDatabase(spark, f"jdbc:derby:memory:seismark_{uuid.uuid4().hex}", **options)
-    with embedded._connect(";create=true"):
+    database = EventDatabase(spark, f"jdbc:derby:memory:seismark_{uuid.uuid4().hex}")
+    with database._connect(";create=true"):
         pass
     try:
-        yield embedded
+        yield database
     finally:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):
-            embedded._connect(";drop=true")
+            database._connect(";drop=true")
+
+
+def open_database(spark: SparkSession) -> AbstractContextManager[EventDatabase]:
+    """The configured database, or else an embedded one."""
+    configured = configured_database(spark)
+    return embedded_database(spark) if configured is None else nullcontext(configured)

@@ -15,7 +15,7 @@ from seismark.functions.times import as_utc, hours_before, utc_date
 from seismark.operators.keys import first_per_key, without_keys
 from seismark.session import WRITE_DEFAULTS, default_settings, materialize
 from seismark.sources.batches import VersionedTables
-from seismark.sources.folders import Folder
+from seismark.sources.folders import Folder, save
 
 
 class Readiness(NamedTuple):
@@ -135,6 +135,16 @@ class EventStore:
                 self.spark.catalog.createTable(entry["name"], entry["location"], "parquet", rows.schema)
         return results
 
+    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """``publish`` a single table, and return it as written."""
+        return self.publish(name, {name: rows}).read(name)
+
+    def quarantine(self, name: str, rejects: DataFrame) -> DataFrame:
+        """Keep one load's rejects beside those of earlier loads, and return them as written."""
+        folder = Folder(self.spark, self.quarantine_path(name))
+        load = folder.child(max(folder.numbered_children(), default=-1) + 1)
+        return save(rejects, load.path)
+
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
@@ -150,8 +160,9 @@ class EventStore:
     def _append(self, events: DataFrame) -> None:
         typed = (f"CAST({name} AS {kind})" for name, kind in schemas.STORED_TYPES.items())
         dated = events.selectExpr(*typed).withColumn("event_date", utc_date("event_time"))
-        # Rebalancing gathers a quiet date in one file and splits a busy one over many tasks.
-        arranged = dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_time")
+        # Ranges of time gather a quiet date in one file and spread a busy one over many tasks.
+        order = ("event_date", "event_time", "event_id")
+        arranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
         with default_settings(events.sparkSession, WRITE_DEFAULTS):
             arranged.write.mode("append").partitionBy("event_date").parquet(self.events.folder.path)
         self._register_dates()

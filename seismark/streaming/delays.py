@@ -37,9 +37,9 @@ class PublishDelays(TableJob):
     def start(
         self, polls: DataFrame, messages: DataFrame, interval: float | None = INGEST_INTERVAL_SECONDS
     ) -> StreamingQuery:
-        listed = poll_features(polls).selectExpr("true AS is_poll", "event_id", "poll_id AS number", "polled_at AS time")
+        listed = poll_features(polls).selectExpr("true", "event_id", "poll_id", "polled_at")
         sent = decode(messages, ["event_id"]).selectExpr("false", "event_id", "msg_offset", "sent_at")
-        both = listed.union(sent).where("event_id IS NOT NULL")
+        both = listed.union(sent).toDF("is_poll", "event_id", "number", "time").where("event_id IS NOT NULL")
         return start(both, self._match, self.checkpoint, interval, self._matches.has)
 
     def read(self) -> DataFrame:
@@ -56,7 +56,8 @@ class PublishDelays(TableJob):
         first, last = arrivals.selectExpr("min(unix_micros(time))", "max(unix_micros(time))").first()
         if first is None:
             return
-        start_time, end_time = (F.timestamp_micros(F.lit(at)) for at in (first - self._tolerance, last + self._tolerance))
+        start_time = F.timestamp_micros(F.lit(first - self._tolerance))
+        end_time = F.timestamp_micros(F.lit(last + self._tolerance))
 
         new_sent = arrivals.where("NOT is_poll").selectExpr("event_id", "number AS msg_offset", "time AS sent_at")
         self._sent.append(batch_id, new_sent)

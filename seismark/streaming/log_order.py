@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seismark import schemas
 from seismark.functions.times import HOUR_MICROS, MINUTE_MICROS
-from seismark.operators.keys import first_per_key
 from seismark.operators.messages import valid_messages
 from seismark.operators.ordering import OrderedGroups
+from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog, VersionedTables
 from seismark.streaming.runner import TableJob, cached, start
@@ -114,38 +114,37 @@ class ExpiringDedup(TableJob):
 
     def _forward(self, batch: DataFrame, batch_id: int) -> None:
         last_offset, clock = self._versions.read("position", _POSITION).first() or (None, None)
-        span = self._memory_micros
         with cached(batch):
             clocked = _with_clock_before(batch.select("msg_offset", "event_id", "micros"), last_offset, clock)
-            # Messages within one span of the clock cannot expire each other, so only the first of
-            # them can be forwarded, and an id has one row per span however often it is sent.
-            spans = (
-                clocked.selectExpr("*", "greatest(clock_before, micros) AS clock")
-                .groupBy("event_id", F.expr(f"floor(clock / {span})"))
-                .agg(
-                    F.expr("min(msg_offset) AS msg_offset"),
-                    F.expr("max(msg_offset) AS last_offset"),
-                    F.expr("min(clock) AS first_clock"),
-                    F.expr("max(clock) AS seen_at"),
-                )
-                .select("event_id", "msg_offset", "last_offset", "first_clock", "seen_at")
+            spans = materialize(self._spans(clocked))
+            last_offset, clock = spans.selectExpr("max(last_offset)", "max(seen_at)").first()
+            if last_offset is None:
+                return
+            sightings = spans.unionByName(self.remembered(), allowMissingColumns=True)
+            seen_before = "lag(seen_at) OVER (PARTITION BY event_id ORDER BY msg_offset NULLS FIRST)"
+            passed = sightings.selectExpr("msg_offset", f"first_clock - {seen_before} AS unseen_for").where(
+                f"msg_offset IS NOT NULL AND (unseen_for IS NULL OR unseen_for > {self._memory_micros})"
             )
-            with cached(spans):
-                new_offset, new_clock = spans.selectExpr("max(last_offset)", "max(seen_at)").first()
-                if new_offset is None:
-                    return
-                sightings = spans.unionByName(self.remembered(), allowMissingColumns=True)
-                previous = "lag(seen_at) OVER (PARTITION BY event_id ORDER BY msg_offset NULLS FIRST)"
-                passed = (
-                    sightings.selectExpr("*", f"{previous} AS seen_before")
-                    .where(f"msg_offset IS NOT NULL AND (seen_before IS NULL OR first_clock - seen_before > {span})")
-                    .select("msg_offset")
-                )
-                messages = first_per_key(batch.drop("micros"), ["msg_offset"], ["sent_at"])
-                self._forwarded.append(batch_id, messages.join(passed, "msg_offset", "left_semi"))
-                alive = sightings.where(F.col("seen_at") >= new_clock - span)
-                position = batch.sparkSession.range(1, numPartitions=1).selectExpr(
-                    f"{new_offset}L AS last_offset", f"{new_clock}L AS clock"
-                )
-                ids = alive.groupBy("event_id").agg(F.expr("max(seen_at) AS seen_at"))
-                self._versions.publish({"ids": ids, "position": position}, batch_id)
+            self._forwarded.append(batch_id, batch.drop("micros").distinct().join(passed, "msg_offset", "left_semi"))
+
+        alive = sightings.where(F.col("seen_at") >= clock - self._memory_micros)
+        position = self.spark.sql(f"SELECT {last_offset}L AS last_offset, {clock}L AS clock")
+        ids = alive.groupBy("event_id").agg(F.expr("max(seen_at) AS seen_at"))
+        self._versions.publish({"ids": ids, "position": position}, batch_id)
+
+    def _spans(self, clocked: DataFrame) -> DataFrame:
+        """One row per id and stretch of the clock as long as the memory, however often it is sent.
+
+        Messages within such a span cannot expire each other, so only its first can be forwarded.
+        """
+        return (
+            clocked.selectExpr("*", "greatest(clock_before, micros) AS clock")
+            .groupBy("event_id", F.expr(f"floor(clock / {self._memory_micros}) AS span"))
+            .agg(
+                F.expr("min(msg_offset) AS msg_offset"),
+                F.expr("max(msg_offset) AS last_offset"),
+                F.expr("min(clock) AS first_clock"),
+                F.expr("max(clock) AS seen_at"),
+            )
+            .drop("span")
+        )

@@ -1,4 +1,4 @@
-"""Publishing the dashboard's tables, once or on a timer."""
+"""Keeping the dashboard's tables current as the clock advances."""
 
 from __future__ import annotations
 
@@ -6,62 +6,15 @@ from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seismark.functions.times import as_utc, hours_before
-from seismark.operators import dashboard, swarms
+from seismark.jobs.dashboard import TABLES, refresh_dashboard
 from seismark.session import run_folder
 from seismark.settings import REFRESH_INTERVAL_SECONDS, DashboardSettings
 from seismark.sources.batches import VersionedTables
 from seismark.sources.store import EventStore, EventTable
 from seismark.streaming.runner import start
 
-RESULTS = "dashboard"
-TABLES = ("figures", "swarms", "histogram", "markers", "recent")
-
-
-class EventTableMissing(RuntimeError):
-    """There is no event table yet to refresh from."""
-
-
-def refresh_dashboard(
-    events: EventTable,
-    store: EventStore,
-    as_of: datetime,
-    settings: DashboardSettings = DashboardSettings(),
-    tables: Collection[str] = TABLES,
-) -> VersionedTables:
-    """Replace the dashboard's ``tables`` in the store's analytics area, all for one clock value.
-
-    An empty window is published too, so that old results never linger.
-    """
-    if not events.exists():
-        raise EventTableMissing(f"No event table at {events.folder.path}")
-    rule = settings.swarms
-    # One listing of the files serves all tables, so they agree even while events are coming in.
-    recent = events.read(since=hours_before(as_of, max(settings.window_hours, rule.hours)))
-    window = dashboard.trailing(recent, as_of, settings.window_hours)
-
-    def figures() -> DataFrame:
-        cells = swarms.swarm_cells(recent, as_of, rule)
-        return dashboard.window_figures(recent, cells, as_of, [settings.window_hours]).withColumns(
-            {
-                "as_of": F.lit(as_utc(as_of)),
-                "state": F.expr("if(total_events > 0, 'ready', 'empty')"),
-                "updated_label": F.lit(f"{as_utc(as_of):%H:%M}"),
-            }
-        )
-
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "figures": figures,
-        "swarms": lambda: swarms.with_zones(swarms.largest_first(swarms.detect(recent, as_of, rule)), rule),
-        "histogram": lambda: dashboard.magnitude_histogram(window, settings.max_bins),
-        "markers": lambda: dashboard.map_markers(window),
-        "recent": lambda: dashboard.recent_table(dashboard.latest_events(window, settings.recent_rows)),
-    }
-    return store.publish(RESULTS, {name: builders[name]() for name in tables})
-
 
 def start_refreshing(
     events: EventTable,

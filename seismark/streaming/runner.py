@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seismark.session import WRITE_DEFAULTS, default_settings
+from seismark.session import WRITE_DEFAULTS, default_settings, is_local
 
 # Remembered ids never expire, so state has to live on disk rather than in the executors' heaps.
 _STATE_DEFAULTS = {
@@ -54,10 +54,15 @@ def start(
         else:
             write_batch(batch, batch_id)
 
-    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{round(interval * 1000)} milliseconds"}
+    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval:f} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
+    spark = stream.sparkSession
+    defaults = {**WRITE_DEFAULTS, **_STATE_DEFAULTS}
+    if is_local(spark):
+        # Every shuffle partition is a state store of its own; Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query keeps the settings that it was started under.
-    with default_settings(stream.sparkSession, {**WRITE_DEFAULTS, **_STATE_DEFAULTS}):
+    with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -14,9 +14,10 @@ from seismark.functions.grid import CELL, with_cells
 from seismark.operators import activity
 from seismark.operators.keys import last_per_key, matching_keys
 from seismark.operators.swarms import swarm_figures
+from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS, SwarmRule
 from seismark.sources.batches import BatchLog
-from seismark.streaming.runner import TableJob, cached, start
+from seismark.streaming.runner import TableJob, start
 
 _WINDOW_SCHEMA = """
     window_start timestamp, lat_cell bigint, lon_cell bigint, event_count bigint,
@@ -83,14 +84,14 @@ class SwarmSessions(TableJob):
 
     def _extend(self, events: DataFrame, batch_id: int) -> None:
         gap_seconds = self._rule.hours * 3600
-        with cached(activity.unbroken_stretches(events, gap_seconds)) as added:
-            earliest = added.agg(F.min(F.unix_seconds("first_time"))).first()[0]
-            if earliest is None:
-                return
-            in_reach = self._changes.read().where(F.col("last_time") >= F.timestamp_seconds(F.lit(earliest - gap_seconds)))
-            known = _current(matching_keys(in_reach, added.select(*CELL).distinct(), CELL))
-            pieces = added.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-            self._changes.append(batch_id, _changed_sessions(activity.with_session(pieces, gap_seconds)))
+        added = materialize(activity.unbroken_stretches(events, gap_seconds))
+        earliest = added.agg(F.min(F.unix_seconds("first_time"))).first()[0]
+        if earliest is None:
+            return
+        in_reach = self._changes.read().where(F.col("last_time") >= F.timestamp_seconds(F.lit(earliest - gap_seconds)))
+        known = _current(matching_keys(in_reach, added, CELL))
+        pieces = added.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+        self._changes.append(batch_id, _changed_sessions(activity.with_session(pieces, gap_seconds)))
 
 
 def _current(changes: DataFrame) -> DataFrame:

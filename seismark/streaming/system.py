@@ -26,4 +26,4 @@ def catch_up(
     )
     recent = store.events.read(since=hours_before(as_of, rule.hours))
     table = swarms.largest_first(swarms.detect(recent, as_of, rule))
-    return store.publish("active_swarms", {"active_swarms": table}).read("active_swarms")
+    return store.publish_table("active_swarms", table)
