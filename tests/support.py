@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seismark import schemas
+from seismark.plans.catalog import all_statements
 from seismark.sources.captures import SCHEMAS, capture_path
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
@@ -118,3 +122,21 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)
     return got == wanted
+
+
+def write_captures(folder: Path, **tables: Iterable[dict]) -> str:
+    """A folder of captured tables; those not given are empty."""
+    for name, schema in SCHEMAS.items():
+        parquet.write_table(arrow_table(schema, tables.get(name, [])), capture_path(str(folder), name))
+    return str(folder)
+
+
+def assert_matches_statement(actual: DataFrame, name: str, data_dir: str) -> None:
+    """Compare a result with the SQL that states what the query ``name`` returns."""
+    assert_same_table(actual, duckdb_over(data_dir).sql(all_statements()[name]).to_arrow_table())
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
