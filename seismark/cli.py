@@ -25,7 +25,7 @@ from seismark.sources.store import EventStore
 from seismark.sources.topics import open_topic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import start_ingestion
+from seismark.streaming.ingest import start_indexed_ingestion, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.refresh import start_refreshing
@@ -69,9 +69,16 @@ def publish(spark: SparkSession, options: Options) -> None:
 def ingest(spark: SparkSession, options: Options) -> None:
     """Store the first valid version of each event in a topic."""
     store, messages = _store(spark, options), open_topic(spark, options.topic).stream()
-    target, suffix = (_database(spark), "-database") if options.database else (store, "")
+    # Each kind of ingestion keeps its own progress, and so its own numbering of batches.
+    suffix = "" if options.into == "table" else f"-{options.into}"
     quarantine, checkpoint = store.quarantine_path(f"messages{suffix}"), store.progress_path(f"ingest{suffix}")
-    finish(start_ingestion(messages, target, quarantine, checkpoint, options.interval, options.strict))
+    if options.into == "indexed-table":
+        if options.strict:
+            raise SystemExit("--strict cannot be combined with indexed-table")
+        finish(*start_indexed_ingestion(messages, store, quarantine, checkpoint, options.interval))
+    else:
+        target = _database(spark) if options.into == "database" else store
+        finish(start_ingestion(messages, target, quarantine, checkpoint, options.interval, options.strict))
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
@@ -225,7 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(publish, _add_feed, _add_topic, _add_store, _add_interval(settings.POLL_INTERVAL_SECONDS))
     ingesting = command(ingest, _add_topic, _add_store, _add_interval(settings.INGEST_INTERVAL_SECONDS))
-    ingesting.add_argument("--database", action="store_true", help="insert into the configured database")
+    ingesting.add_argument("--into", choices=("table", "indexed-table", "database"), default="table")
     ingesting.add_argument("--strict", action="store_true", help="fail on an event without time or position")
     refreshing = command(refresh, _add_store, _add_clock, _add_rule, _add_interval(settings.REFRESH_INTERVAL_SECONDS))
     refreshing.add_argument("--window-hours", type=int, default=DashboardSettings.window_hours)

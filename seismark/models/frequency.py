@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismark.functions.magnitudes import FEED_MINIMUM, STRONG
+from seismark.functions.numbers import ten_thousandths
 
 # Magnitudes are reported in steps of 0.01, so the lowest one stands for everything from half a
 # step below it.
 _HALF_STEP = 0.005
 
+_LAW = (
+    f"log10(e()) / (avg_magnitude - (lowest - {_HALF_STEP}D)) AS b_value",
+    "b_value / sqrt(event_count) AS b_error",
+)
+
+
+def _areas(degrees: int) -> list[Column]:
+    return [
+        F.floor(F.col("latitude") / degrees).alias("lat_box"),
+        F.floor(F.col("longitude") / degrees).alias("lon_box"),
+    ]
+
 
 def fit_by_area(events: DataFrame, area_degrees: int = 10, min_events: int = 30) -> DataFrame:
-    """The maximum-likelihood law (Aki, 1965) of each area with at least ``min_events`` events."""
+    """The maximum-likelihood law (Aki, 1965) of each area, from the feed's lower limit up."""
     return (
         events.where(F.col("magnitude") >= FEED_MINIMUM)
-        .groupBy(
-            F.floor(F.col("latitude") / area_degrees).alias("lat_box"),
-            F.floor(F.col("longitude") / area_degrees).alias("lon_box"),
-        )
+        .groupBy(_areas(area_degrees))
         .agg(
             F.expr("count(*) AS event_count"),
             F.expr("avg(magnitude) AS avg_magnitude"),
             F.expr(f"count_if(magnitude >= {STRONG}) AS observed_strong"),
+            F.lit(FEED_MINIMUM).alias("lowest"),
         )
         .where(F.col("event_count") >= min_events)
         .selectExpr(
@@ -31,10 +42,30 @@ def fit_by_area(events: DataFrame, area_degrees: int = 10, min_events: int = 30)
             "lon_box",
             "event_count",
             "avg_magnitude",
-            f"log10(e()) / (avg_magnitude - {FEED_MINIMUM - _HALF_STEP}D) AS b_value",
-            "b_value / sqrt(event_count) AS b_error",
-            f"log10(event_count) + {FEED_MINIMUM} * b_value AS a_value",
+            *_LAW,
+            "log10(event_count) + lowest * b_value AS a_value",
             f"pow(10, a_value - {STRONG} * b_value) AS expected_strong",
             "observed_strong",
         )
     )
+
+
+def completeness_by_area(events: DataFrame, area_degrees: int = 10, min_events: int = 30) -> DataFrame:
+    """The magnitude from which each area's events are all reported, and the law from there up.
+
+    Where few stations listen, weak events go unreported and a fit from the feed's limit comes out
+    far too flat. Counts should rise all the way down, so the fullest bin of 0.1 marks where the
+    reporting gives out (maximum curvature; Wiemer and Wyss, 2000).
+    """
+    area = Window.partitionBy("lat_box", "lon_box")
+    return (
+        events.withColumn("units", ten_thousandths("magnitude"))
+        .groupBy(*_areas(area_degrees), F.expr("floor(units / 1000) AS bin"))
+        .agg(F.expr("count(*) AS events"), F.expr("sum(units / 10000) AS magnitude_sum"))
+        .withColumn("fullest", F.expr("min_by(bin, struct(-events, bin))").over(area))
+        .where("bin >= fullest")
+        .groupBy("lat_box", "lon_box", F.expr("fullest / 10 AS lowest"))
+        .agg(F.expr("sum(events) AS event_count"), F.expr("sum(magnitude_sum) / sum(events) AS avg_magnitude"))
+        .where(F.col("event_count") >= min_events)
+        .selectExpr("lat_box", "lon_box", "lowest AS complete_from", "event_count", "avg_magnitude", *_LAW)
+    )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from seismark.functions.globe import area_id, cartesian, on_globe
 from seismark.sources.folders import write_parquet
 
-# Starting centres are chosen among the squares of this grid, of which there are 16,200.
-_SEED_DEGREES = 2
+# Starting centres are chosen among the squares of this grid, of which there are 2,592.
+_SEED_DEGREES = 5
 _SEED_ATTEMPTS = 4
 _SEED_PASSES = 25
 

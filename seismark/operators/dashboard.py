@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismark.functions import magnitudes
@@ -15,9 +15,7 @@ from seismark.operators.figures import figures
 from seismark.operators.ordering import number_rows
 from seismark.settings import DashboardSettings
 
-LISTED_FIELDS = (
-    "magnitude", "place", "event_time", "latitude", "longitude", "depth_km", "tsunami", "title"
-)
+LISTED_FIELDS = ("magnitude", "place", "event_time", "latitude", "longitude", "depth_km", "tsunami", "title")
 
 # The recent-events table's columns and their headings.
 RECENT_HEADINGS = {
@@ -28,6 +26,7 @@ RECENT_HEADINGS = {
     "tsunami": "Tsunami",
 }
 SORTABLE_FIELDS = ("event_time", "magnitude", "depth_km", "place", "tsunami")
+_DIRECTIONS = ("asc", "desc")
 
 # Histogram bin widths in hundredths of a magnitude: 1, 2, 5, 10, 20, 50 and so on.
 _BIN_WIDTHS = tuple(step * 10**power for power in range(18) for step in (1, 2, 5))
@@ -38,8 +37,8 @@ def trailing(events: DataFrame, as_of: datetime, hours: float) -> DataFrame:
     return events.where(F.col("event_time") >= hours_before(as_of, hours))
 
 
-def _newest_first() -> list:
-    return [F.desc("event_time"), "event_id"]
+def _newest_first() -> list[Column]:
+    return [F.desc("event_time"), F.asc("event_id")]
 
 
 def event_list(events: DataFrame) -> DataFrame:
@@ -96,10 +95,16 @@ def magnitude_histogram(events: DataFrame, max_bins: int = DashboardSettings.max
 
 
 def latest_events(events: DataFrame, limit: int = DashboardSettings.recent_rows) -> DataFrame:
-    """The newest ``limit`` events with their ``position``. Only those few rows are ever sorted."""
-    order = _newest_first()
-    latest = events.select("event_id", *SORTABLE_FIELDS).orderBy(order).limit(limit)
-    return latest.withColumn("position", F.row_number().over(Window.orderBy(order)))
+    """The newest ``limit`` events with their ``position``. Each task passes on only its own newest."""
+    fields = ("event_id", *SORTABLE_FIELDS)
+    in_order = f"sort_array(collect_list(struct(-unix_micros(event_time), {', '.join(fields)})))"
+    return (
+        events.orderBy(_newest_first())
+        .limit(limit)
+        .selectExpr(f"{in_order} AS latest")
+        .selectExpr("posexplode(latest) AS (index, event)")
+        .selectExpr(*(f"event.{name}" for name in fields), "index + 1 AS position")
+    )
 
 
 def recent_table(latest: DataFrame) -> DataFrame:
@@ -119,16 +124,20 @@ def recent_table(latest: DataFrame) -> DataFrame:
 
 def resorted(latest: DataFrame, fields: Sequence[str] = SORTABLE_FIELDS) -> DataFrame:
     """Where each of the latest events stands when they are sorted by each field, either way."""
-    orders = [(field, direction) for field in fields for direction in ("asc", "desc")]
-    places = ", ".join(
-        f"struct('{field}' AS sort_column, '{direction}' AS direction, row_number() OVER "
-        f"(ORDER BY {field} {direction} NULLS LAST, recent_position) AS position)"
-        for field, direction in orders
-    )
+
+    def key(field: str, direction: str) -> Column:
+        value = F.expr(f"if(sort_column = '{field}' AND direction = '{direction}', {field}, NULL)")
+        return F.asc_nulls_last(value) if direction == "asc" else F.desc_nulls_last(value)
+
+    keys = (key(field, direction) for field in fields for direction in _DIRECTIONS)
+    in_order = Window.partitionBy("sort_column", "direction").orderBy(*keys, "recent_position")
     return (
         latest.withColumnRenamed("position", "recent_position")
-        .selectExpr(f"array({places}) AS places", "event_id", "recent_position")
-        .selectExpr("inline(places)", "event_id", "recent_position")
+        .withColumn("sort_column", F.explode(F.lit(list(fields))))
+        .withColumn("direction", F.explode(F.lit(list(_DIRECTIONS))))
+        .select(
+            "sort_column", "direction", F.row_number().over(in_order).alias("position"), "event_id", "recent_position"
+        )
     )
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.operators.feed import parse_polls, poll_features
+from seismark.operators.feed import POLL_ORDER, parse_polls, poll_features
+from seismark.operators.keys import first_per_key
 from seismark.operators.ordering import OrderedGroups
+from seismark.operators.reports import daily_lag
 from seismark.session import materialize
 
 
@@ -59,6 +61,12 @@ def restart_repeats(polls: DataFrame) -> DataFrame:
     )
 
 
+def listing_lag(polls: DataFrame) -> DataFrame:
+    """Exact daily percentiles of the seconds from an event to the poll that first listed it."""
+    listings = poll_features(polls).where("fault IS NULL").select("event_id", *POLL_ORDER, "event_time", "polled_at")
+    return daily_lag(materialize(first_per_key(listings, ["event_id"], POLL_ORDER)), until="polled_at")
+
+
 def outages(polls: DataFrame) -> DataFrame:
     """Each unbroken sequence of failed polls within a run, and when the run recovered."""
     # Checkpointed first, or sampling the range bounds would parse every body a second time.

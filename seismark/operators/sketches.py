@@ -28,6 +28,7 @@ _TRACKED_CELLS = 10_000
 # about 0.2% of unknown ids and takes 2.5 bytes per id, block number included.
 _IDS_PER_BLOCK = 16
 _WORDS = range(4)
+_BLOCKS_PER_FILE = 2_000_000
 
 
 def daily_id_sketches(messages: DataFrame) -> DataFrame:
@@ -126,6 +127,7 @@ def id_filter(stored: DataFrame) -> DataFrame:
         .groupBy("block")
         .agg(*(F.expr(f"bit_or(mask_{word}) AS word_{word}") for word in _WORDS))
         .selectExpr("*", f"{blocks}L AS blocks")
+        .repartition(math.ceil(blocks / _BLOCKS_PER_FILE), "block")
     )
 
 

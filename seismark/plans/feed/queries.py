@@ -39,6 +39,11 @@ def feed_restart_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.restart_repeats(read_capture(spark, data_dir, "feed_polls"))
 
 
+def feed_listing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day how long events took from happening to first being seen in the feed."""
+    return feed_audit.listing_lag(read_capture(spark, data_dir, "feed_polls"))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a collector run got no usable response."""
     return feed_audit.outages(read_capture(spark, data_dir, "feed_polls"))

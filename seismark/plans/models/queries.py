@@ -106,6 +106,11 @@ def magnitude_frequency_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.fit_by_area(read_capture(spark, data_dir, "quakes"))
 
 
+def magnitude_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, per 10-degree area, the magnitude from which reporting is complete, and fit from there."""
+    return frequency.completeness_by_area(read_capture(spark, data_dir, "quakes"))
+
+
 def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a self-exciting model of event rates, and give each event its chance of being background."""
     events = read_capture(spark, data_dir, "quakes")

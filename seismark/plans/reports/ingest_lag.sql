@@ -1,14 +1,2 @@
-WITH lags AS (
-    SELECT (event_time AT TIME ZONE 'UTC')::DATE AS event_date,
-           (epoch_us(ingested_at) - epoch_us(event_time)) / 1000000 AS seconds,
-           count(*) OVER (PARTITION BY event_date ORDER BY seconds) AS covered,
-           count(*) OVER (PARTITION BY event_date) AS total
-    FROM quakes WHERE ingested_at IS NOT NULL
-)
-SELECT event_date, count(*) AS event_count,
-       min(seconds) FILTER (100 * covered >= 50 * total) AS p50_seconds,
-       min(seconds) FILTER (100 * covered >= 95 * total) AS p95_seconds,
-       min(seconds) FILTER (100 * covered >= 99 * total) AS p99_seconds,
-       max(seconds) AS max_seconds, count(*) FILTER (seconds > 3600) AS over_one_hour
-FROM lags
-GROUP BY event_date
+WITH timed AS (SELECT event_time, ingested_at AS until FROM quakes WHERE ingested_at IS NOT NULL)
+${daily_lag}

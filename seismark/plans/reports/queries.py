@@ -38,4 +38,4 @@ def store_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how long events took from happening to being stored."""
-    return reports.ingest_lag(read_capture(spark, data_dir, "quakes"))
+    return reports.daily_lag(read_capture(spark, data_dir, "quakes"), until="ingested_at")

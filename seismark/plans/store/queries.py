@@ -6,6 +6,7 @@ from functools import reduce
 from itertools import product
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ _LOAD_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 # date line.
 _BOXES = {"trough": (10, 25, -100, -85), "date_line": (-25, -10, 175, -175)}
 
+_PROBE = pa.schema(
+    {
+        "stage": pa.string(),
+        "as_of": pa.timestamp("us", "UTC"),
+        "window_hours": pa.int32(),
+        "state": pa.string(),
+        "stored_rows": pa.int64(),
+    }
+)
+
 
 def insert_if_absent(spark: SparkSession, data_dir: str, loaded_at: datetime = _LOAD_TIME) -> DataFrame:
     """Load the staged rows into a copy of the event table, twice, and return the whole table."""
@@ -69,7 +80,8 @@ def table_readiness(
 
     def probe(stage: str) -> None:
         states, stored_rows = store.events.readiness(windows)
-        probes.extend((stage, *window, state, stored_rows) for window, state in zip(windows, states))
+        for (as_of, hours), state in zip(windows, states):
+            probes.append(dict(zip(_PROBE.names, (stage, as_of, hours, state, stored_rows))))
 
     probe("before")
     store.create()
@@ -77,9 +89,7 @@ def table_readiness(
     store.load(read_capture(spark, data_dir, "quakes"))
     store.create()
     probe("loaded")
-    return spark.createDataFrame(
-        probes, "stage string, as_of timestamp, window_hours int, state string, stored_rows bigint"
-    )
+    return spark.createDataFrame(pa.Table.from_pylist(probes, _PROBE))
 
 
 def _rewritten(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

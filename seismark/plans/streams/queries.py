@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -19,7 +19,7 @@ from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import BatchReport, log_report, start_ingestion
+from seismark.streaming.ingest import BatchReport, log_report, start_indexed_ingestion, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.runner import TableJob, finish
@@ -94,12 +94,27 @@ def _ingest(store: EventStore, topic: FolderTopic, on_batch: Callable[[BatchRepo
     finish(start_ingestion(topic.stream(), store, quarantine, checkpoint, interval=None, on_batch=on_batch))
 
 
+def _replayed_topic(spark: SparkSession, data_dir: str, store: EventStore) -> tuple[FolderTopic, Iterator[int]]:
+    path = f"{store.root}/topic"
+    return FolderTopic(spark, path), Replay(spark, data_dir, "quake_messages", path).deliveries()
+
+
+def _with_new_marked(spark: SparkSession, data_dir: str, store: EventStore) -> DataFrame:
+    original = read_capture(spark, data_dir, "quakes").selectExpr("event_id", "false AS is_new")
+    return (
+        store.events.read()
+        .select("event_id", "magnitude", "event_time", "latitude", "longitude", "depth_km")
+        .join(original, "event_id", "left")
+        .fillna({"is_new": True})
+    )
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the messages into an empty event table, keeping each event's first valid version."""
     store = new_store(spark, "ingest")
-    topic_path = f"{store.root}/topic"
-    for _ in Replay(spark, data_dir, "quake_messages", topic_path).deliveries():
-        _ingest(store, FolderTopic(spark, topic_path))
+    topic, deliveries = _replayed_topic(spark, data_dir, store)
+    for _ in deliveries:
+        _ingest(store, topic)
     return store.events.read().select(*EVENT_FIELDS)
 
 
@@ -110,9 +125,7 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     replay it, and only it.
     """
     store = copy_of_events(spark, data_dir, "resume")
-    topic_path = f"{store.root}/topic"
-    topic = FolderTopic(spark, topic_path)
-    deliveries = Replay(spark, data_dir, "quake_messages", topic_path).deliveries()
+    topic, deliveries = _replayed_topic(spark, data_dir, store)
     interrupted: list[BatchReport] = []
 
     def crash(report: BatchReport) -> None:
@@ -128,14 +141,17 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         if not interrupted:
             raise
     _ingest(store, topic)
+    return _with_new_marked(spark, data_dir, store)
 
-    original = read_capture(spark, data_dir, "quakes").selectExpr("event_id", "false AS is_new")
-    return (
-        store.events.read()
-        .select("event_id", "magnitude", "event_time", "latitude", "longitude", "depth_km")
-        .join(original, "event_id", "left")
-        .fillna({"is_new": True})
-    )
+
+def stream_ingest_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into a filled table with its ids held in streaming state, so no batch rescans it."""
+    store = copy_of_events(spark, data_dir, "indexed")
+    topic, deliveries = _replayed_topic(spark, data_dir, store)
+    quarantine, checkpoint = store.quarantine_path("messages"), store.progress_path("ingest")
+    for _ in deliveries:
+        finish(*start_indexed_ingestion(topic.stream(), store, quarantine, checkpoint, interval=None))
+    return _with_new_marked(spark, data_dir, store)
 
 
 def feed_to_dashboard(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from seismark.session import WRITE_DEFAULTS, default_settings
-from seismark.sources.folders import Folder, OwnFolder, write_parquet
+from seismark.sources.folders import Folder, OwnFolder, save, write_parquet
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -30,11 +30,12 @@ class BatchLog:
     def has(self, batch_id: int) -> bool:
         return self.folder.child(batch_id).exists()
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch, unless an earlier attempt already did."""
+    def append(self, batch_id: int, rows: DataFrame, **options: object) -> None:
+        """Add a batch, unless an earlier attempt already did. An empty batch leaves nothing behind."""
         if not self.has(batch_id):
             with self.folder.child(batch_id).staged() as pending:
-                write_parquet(rows, pending.path)
+                if save(rows, pending.path, **options).isEmpty():
+                    pending.discard()
 
     def read(self) -> DataFrame:
         if not self.folder.exists():

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark import schemas
@@ -27,6 +28,8 @@ _ARRIVAL = {
     "feed_polls": "poll_id",
 }
 
+_FEWEST_ROWS_PER_FILE = 500
+
 
 def capture_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -53,15 +56,14 @@ class Replay:
 
     def deliveries(self) -> Iterator[int]:
         """Make one more delivery each time the iterator advances, ``parts`` in all."""
-        for number, wanted in enumerate(self._ranges()):
-            self.inbox.append(number, self._rows.where(wanted))
+        shares = [part / self._parts for part in range(1, self._parts + 1)]
+        rows, cuts = self._rows.agg(F.count("*"), F.percentile_approx(self._arrival, shares, 100)).first()
+        # The job reads each file in one task, so a delivery needs a file for every core.
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        rows_per_file = max(_FEWEST_ROWS_PER_FILE, math.ceil(rows / (self._parts * cores)))
+        remaining = self._rows
+        for number, cut in enumerate(cuts or [0] * self._parts):
+            delivery = remaining if number == self._parts - 1 else remaining.where(self._arrival <= cut)
+            self.inbox.append(number, delivery, maxRecordsPerFile=rows_per_file)
+            remaining = self._rows.where(self._arrival > cut)
             yield number
-
-    def _ranges(self) -> list[Column]:
-        if self._parts == 1:
-            return [F.lit(True)]
-        shares = [part / self._parts for part in range(1, self._parts)]
-        cuts = self._rows.agg(F.percentile_approx(self._arrival, shares, 100)).first()[0]
-        cuts = cuts or [0] * len(shares)
-        inner = [(self._arrival > low) & (self._arrival <= high) for low, high in zip(cuts, cuts[1:])]
-        return [self._arrival <= cuts[0], *inner, self._arrival > cuts[-1]]

@@ -17,9 +17,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would resolve a relative path against the warehouse, readers against the
+        # working directory.
+        self._path = self._files.makeQualified(given)
+        self.path: str = self._path.toString()
 
     def child(self, name: object) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -42,15 +45,15 @@ class Folder:
         """Fill a hidden sibling, then rename it to this folder, which must not exist yet.
 
         Readers see all of the contents or none. This needs atomic renames, as Spark's streaming
-        checkpoints do.
+        checkpoints do. If the block discards the sibling, nothing appears.
         """
         if self.exists():
             raise FileExistsError(self.path)
-        parent = posixpath.dirname(self.path) or "."
-        pending = OwnFolder(self.spark, f"{parent}/_pending-{uuid.uuid4().hex}")
+        pending = OwnFolder(self.spark, f"{posixpath.dirname(self.path)}/_pending-{uuid.uuid4().hex}")
         try:
             yield pending
-            pending.move_to(self)
+            if pending.exists():
+                pending.move_to(self)
         except BaseException:
             pending.discard()
             raise
@@ -68,13 +71,13 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
+def write_parquet(df: DataFrame, path: str, **options: object) -> None:
     """Write ``df`` to a new folder, with timestamps that later filters can skip on."""
     with default_settings(df.sparkSession, WRITE_DEFAULTS):
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
 
 
-def save(df: DataFrame, path: str) -> DataFrame:
+def save(df: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``df`` to a new folder and return the written table."""
-    write_parquet(df, path)
+    write_parquet(df, path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)

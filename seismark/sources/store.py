@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark import schemas
-from seismark.functions.times import as_utc, hours_before, utc_date
+from seismark.functions.times import as_utc, from_micros, hours_before, utc_date
 from seismark.operators.keys import first_per_key, without_keys
 from seismark.session import WRITE_DEFAULTS, default_settings, materialize
 from seismark.sources.batches import VersionedTables
@@ -32,27 +32,37 @@ class EventTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._by_date = by_date
+        self._schema = schemas.STORED_EVENT + (", event_date date" if by_date else "")
 
     def exists(self) -> bool:
         return self.folder.exists()
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The thirteen stored columns, optionally only from ``since`` on."""
-        schema = schemas.STORED_EVENT + (", event_date date" if self._by_date else "")
-        events = self.spark.read.schema(schema).parquet(self.folder.path)
+        events = self.spark.read.schema(self._schema).parquet(self.folder.path)
         if since is not None:
             events = events.where(F.col("event_time") >= as_utc(since))
             if self._by_date:
                 events = events.where(F.col("event_date") >= as_utc(since).date())
         return events.drop("event_date")
 
+    def read_days(self, days: Sequence[int]) -> DataFrame:
+        """The events of some UTC dates, given as days since the epoch."""
+        events = self.spark.read.schema(self._schema).parquet(self.folder.path)
+        date = F.col("event_date") if self._by_date else utc_date("event_time")
+        return events.where(F.unix_date(date).isin(days)).drop("event_date")
+
+    def stream(self) -> DataFrame:
+        """The stored events, followed by those that any job adds later."""
+        return self.spark.readStream.schema(self._schema).parquet(self.folder.path).drop("event_date")
+
     def readiness(self, windows: Sequence[tuple[datetime, int]]) -> Readiness:
         """Probe trailing windows, given as clock value and hours, in one pass over one column."""
         if not self.exists():
             return Readiness(["missing"] * len(windows), None)
-        rows, latest = self.read().selectExpr("count(*)", "unix_micros(max(event_time))").first()
-        starts = [round(hours_before(*window).timestamp() * 1e6) for window in windows]
-        return Readiness(["ready" if rows and latest >= start else "empty" for start in starts], rows)
+        latest = F.max("event_time")
+        rows, *ready = self.read().agg(F.count("*"), *(latest >= hours_before(*window) for window in windows)).first()
+        return Readiness(["ready" if is_ready else "empty" for is_ready in ready], rows)
 
 
 class EventStore:
@@ -65,7 +75,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).path
         name = name or f"seismic_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}"
         self.raw_namespace = f"{name}_raw"
         self.analytics_namespace = f"{name}_analytics"
@@ -116,6 +126,20 @@ class EventStore:
         """
         return self.insert(self.absent(events, arrival), loaded_at)
 
+    def insert_unseen(self, unseen: DataFrame) -> int:
+        """Add events that are known to be new and all have the same ``ingested_at``; return how many.
+
+        Only an earlier attempt at this very load can have stored some of them. Its files are told
+        by their dates and that load time, so the rest of the table is skipped.
+        """
+        unseen = materialize(unseen)
+        day = F.unix_date(utc_date("event_time"))
+        days, loaded_at = unseen.agg(F.collect_set(day), F.unix_micros(F.max("ingested_at"))).first()
+        if not days:
+            return 0
+        landed = self.events.read_days(days).where(F.col("ingested_at") == from_micros(loaded_at))
+        return self.insert(materialize(without_keys(unseen, landed, ["event_id"])), from_micros(loaded_at))
+
     def results(self, name: str, keep: int = 3) -> VersionedTables:
         """The named set of result tables in the analytics area."""
         if name not in self._results:

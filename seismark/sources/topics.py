@@ -44,11 +44,8 @@ class FolderTopic:
         return self._log.has(batch_id)
 
     def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str]) -> None:
-        numbered = number_rows(messages, order)
-        if numbered.isEmpty():
-            return
         last_offset = self._log.read_latest().agg(F.max("msg_offset")).first()[0] or 0
-        envelope = numbered.select(
+        envelope = number_rows(messages, order).select(
             (F.col("position") + last_offset).alias("msg_offset"),
             F.current_timestamp().alias("sent_at"),
             F.col("payload").cast("binary"),
@@ -75,6 +72,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            # Lets every core decode a share of a topic that has few partitions.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

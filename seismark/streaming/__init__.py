@@ -2,5 +2,5 @@
 
 Every job keeps its progress and state in a checkpoint, and writes so that a batch replayed after a
 crash counts once. ``interval`` is the number of seconds between batches; with None, a job works
-off what has arrived and stops. No job uses a watermark, because late events always count.
+off what has arrived and stops. No job sets a watermark unasked, because late events always count.
 """

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seismark.functions.times import MINUTE_MICROS
 from seismark.operators.feed import poll_features
-from seismark.operators.keys import first_per_key, join_lookup, without_keys
+from seismark.operators.keys import first_per_key, join_lookup
 from seismark.operators.messages import decode
 from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog
-from seismark.streaming.runner import TableJob, start
+from seismark.streaming.runner import TableJob, first_arrivals, start
 
 _LISTING = ("event_id", "poll_id", "polled_at")
 _SENT = "event_id string, msg_offset bigint, sent_at timestamp"
@@ -37,9 +37,9 @@ class PublishDelays(TableJob):
     def start(
         self, polls: DataFrame, messages: DataFrame, interval: float | None = INGEST_INTERVAL_SECONDS
     ) -> StreamingQuery:
-        listed = poll_features(polls).selectExpr("true", "event_id", "poll_id", "polled_at")
-        sent = decode(messages, ["event_id"]).selectExpr("false", "event_id", "msg_offset", "sent_at")
-        both = listed.union(sent).toDF("is_poll", "event_id", "number", "time").where("event_id IS NOT NULL")
+        listed = poll_features(polls).where("event_id IS NOT NULL").select(*_LISTING)
+        sent = decode(messages, ["event_id"]).where("event_id IS NOT NULL").select("event_id", "msg_offset", "sent_at")
+        both = first_arrivals(listed, "event_id", ["poll_id"]).unionByName(sent, allowMissingColumns=True)
         return start(both, self._match, self.checkpoint, interval, self._matches.has)
 
     def read(self) -> DataFrame:
@@ -48,29 +48,24 @@ class PublishDelays(TableJob):
         return first_per_key(matches, ["event_id"], ["unmatched", "msg_offset"]).drop("unmatched")
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        # One pass over the batch leaves each message once, and each id's first listing.
-        arrivals = materialize(
-            batch.groupBy("is_poll", "event_id", F.expr("if(is_poll, NULL, number) AS message"))
-            .agg(F.expr("min(number) AS number"), F.expr("min_by(time, number) AS time"))
-        )
-        first, last = arrivals.selectExpr("min(unix_micros(time))", "max(unix_micros(time))").first()
+        arrivals = materialize(batch)
+        time = "unix_micros(coalesce(polled_at, sent_at))"
+        first, last = arrivals.selectExpr(f"min({time})", f"max({time})").first()
         if first is None:
             return
-        start_time = F.timestamp_micros(F.lit(first - self._tolerance))
-        end_time = F.timestamp_micros(F.lit(last + self._tolerance))
+        reach = [F.timestamp_micros(F.lit(at)) for at in (first - self._tolerance, last + self._tolerance)]
 
-        new_sent = arrivals.where("NOT is_poll").selectExpr("event_id", "number AS msg_offset", "time AS sent_at")
+        new_listings = arrivals.where("poll_id IS NOT NULL").select(*_LISTING)
+        new_sent = arrivals.where("poll_id IS NULL").select("event_id", "msg_offset", "sent_at")
         self._sent.append(batch_id, new_sent)
-        known = self._matches.read().where("msg_offset IS NULL").select(*_LISTING)
-        listed = arrivals.where("is_poll").selectExpr("event_id", "number AS poll_id", "time AS polled_at")
-        new_listings = without_keys(listed, known, ["event_id"])
 
-        # An earlier listing can only gain a match from a message of this batch.
-        in_range = known.where(F.col("polled_at").between(start_time, end_time))
-        listings = new_listings.union(in_range.join(new_sent.select("event_id").distinct(), "event_id", "left_semi"))
-        sent = self._sent.read().where(F.col("sent_at").between(start_time, end_time))
+        # Every listing is in the log once without a match. An earlier one can only gain a match
+        # from a message of this batch.
+        earlier = self._matches.read().where(F.isnull("msg_offset") & F.col("polled_at").between(*reach))
+        revisited = earlier.join(new_sent.select("event_id").distinct(), "event_id", "left_semi").select(*_LISTING)
+        sent = self._sent.read().where(F.col("sent_at").between(*reach))
         found = (
-            join_lookup(sent, listings, ["event_id"])
+            join_lookup(sent, new_listings.union(revisited), ["event_id"])
             .selectExpr(*_LISTING, "msg_offset", "unix_micros(sent_at) - unix_micros(polled_at) AS delay_micros")
             .where(F.abs("delay_micros") <= self._tolerance)
         )

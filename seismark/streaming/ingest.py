@@ -7,15 +7,17 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.operators import messages as codec
 from seismark.operators.validation import ConstraintViolation, action_for, as_stored
+from seismark.schemas import EVENT_FIELDS
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog
 from seismark.sources.database import EventDatabase
 from seismark.sources.store import EventStore
-from seismark.streaming.runner import cached, start
+from seismark.streaming.runner import cached, first_arrivals, start
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +25,8 @@ MESSAGE_REJECT = (
     "msg_offset bigint, sent_at timestamp, event_id string, reason string, action string, payload binary"
 )
 
+_BEFORE_ANY_OFFSET = -(2**63)
+
 
 class BatchReport(NamedTuple):
     """What became of one batch's messages. ``received`` is the sum of the four outcomes."""
@@ -74,3 +78,40 @@ def start_ingestion(
     # Only rejects need their bytes from here on.
     slim = judged.selectExpr("* EXCEPT (payload)", "if(reason IS NULL, NULL, payload) AS payload")
     return start(slim, ingest, checkpoint, interval)
+
+
+def start_indexed_ingestion(
+    messages: DataFrame,
+    store: EventStore,
+    quarantine_path: str,
+    checkpoint: str,
+    interval: float | None = INGEST_INTERVAL_SECONDS,
+) -> list[StreamingQuery]:
+    """``start_ingestion`` for a table whose ids are too many to scan in every batch.
+
+    The stored ids are kept in the state store, so a batch costs what its own rows cost. They get
+    there as a second stream, read from the table: the first batch takes in the whole table, later
+    ones only the files added since. A stored id sorts before any message, so it shuts out every
+    message about it, and it replaces the event's fields in the state.
+    """
+    store.create()
+    judged = codec.with_reason(codec.decode(messages))
+    offered = as_stored(judged.where("reason IS NULL")).select("msg_offset", *EVENT_FIELDS)
+    stored = store.events.stream().select("event_id", F.lit(_BEFORE_ANY_OFFSET).alias("msg_offset"))
+    unseen = (
+        first_arrivals(offered.unionByName(stored, allowMissingColumns=True), "event_id", ["msg_offset"])
+        .where(F.col("msg_offset") != _BEFORE_ANY_OFFSET)
+        .withColumn("ingested_at", F.current_timestamp())
+    )
+    quarantine = BatchLog(messages.sparkSession, quarantine_path, MESSAGE_REJECT)
+
+    def insert(events: DataFrame, batch_id: int) -> None:
+        logger.info("Batch %d added %d events", batch_id, store.insert_unseen(events))
+
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        quarantine.append(batch_id, codec.rejects(batch))
+
+    return [
+        start(unseen, insert, f"{checkpoint}/events", interval),
+        start(judged.where("reason IS NOT NULL"), reject, f"{checkpoint}/rejects", interval),
+    ]

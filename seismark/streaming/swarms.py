@@ -28,15 +28,28 @@ _SESSION_KEY = (*CELL, "first_time")
 
 
 class SlidingSwarms(TableJob):
-    """The swarms of windows that last ``rule.hours`` and start every ``slide_minutes``."""
+    """The swarms of windows that last ``rule.hours`` and start every ``slide_minutes``.
 
-    def __init__(self, spark: SparkSession, path: str, rule: SwarmRule = SwarmRule(), slide_minutes: int = 15):
+    Every window stays in the state for late events, unless ``max_late_days`` sets a watermark.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: SwarmRule = SwarmRule(),
+        slide_minutes: int = 15,
+        max_late_days: int | None = None,
+    ):
         super().__init__(spark, path)
         self._changes = BatchLog(spark, f"{path}/changes", _WINDOW_SCHEMA)
         self._rule = rule
         self._slide_minutes = slide_minutes
+        self._max_late_days = max_late_days
 
     def start(self, events: DataFrame, interval: float | None = INGEST_INTERVAL_SECONDS) -> StreamingQuery:
+        if self._max_late_days is not None:
+            events = events.withWatermark("event_time", f"{self._max_late_days} days")
         window = F.window("event_time", f"{self._rule.hours} hours", f"{self._slide_minutes} minutes")
         swarms = (
             with_cells(events, self._rule.radius_km)

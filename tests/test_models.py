@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seismark.functions.magnitudes import ALERT_LEVELS
-from seismark.models import outliers
+from seismark.models import frequency, outliers
 from seismark.models.depth import DepthModel
 from seismark.models.forecast import SwarmForecast, active_hours
 from seismark.models.hotspots import Hotspots
@@ -127,6 +127,16 @@ def test_hotspots_within_a_single_seed_square(spark, distinct, centres):
     assert sum(row["event_count"] for row in summary) == 2 * distinct
 
 
+def test_completeness_recovers_the_slope_that_missing_weak_events_hide(spark):
+    rng = np.random.default_rng(3)
+    happened = np.round(2.495 + rng.exponential(1 / np.log(10), 100_000), 2)
+    reported = happened[(happened >= 4) | (rng.random(len(happened)) < 0.005)]
+    rows = events(spark, [event(i, magnitude=float(np.float32(value))) for i, value in enumerate(reported)])
+    [complete], [naive] = records(frequency.completeness_by_area(rows)), records(frequency.fit_by_area(rows))
+    assert complete["complete_from"] == 4.0 and complete["b_value"] == pytest.approx(1, abs=3 * complete["b_error"])
+    assert naive["b_value"] < 0.5
+
+
 def branching_catalogue(seed, days=30, background=2500, offspring=0.5):
     """A made-up catalogue in which each event sets off others in its place within ten minutes."""
     rng = np.random.default_rng(seed)

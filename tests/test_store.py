@@ -127,6 +127,11 @@ def test_another_catalog_name_finds_the_same_events(spark, store):
         other.load(events(spark, [event("x")]))
 
 
+def test_a_store_may_have_a_relative_root(spark):
+    assert EventStore(spark, "some/where/").root.endswith("/some/where")
+    assert EventStore(spark, "some/where").root.startswith("file:/")
+
+
 def test_a_window_prunes_dates(store):
     plan = physical_plan(store.events.read(since=at(hours=-1)))
     assert "2024-01-30" in plan.partition("PartitionFilters")[2].splitlines()[0]
@@ -153,7 +158,7 @@ def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
 def test_a_log_takes_each_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
     assert log.read().count() == 0
-    for batch_id, size in [(0, 2), (0, 50), (1, 1)]:
+    for batch_id, size in [(0, 2), (0, 50), (1, 1), (2, 0)]:
         log.append(batch_id, spark.range(size))
     assert (log.read().count(), log.read_latest().count()) == (3, 1)
 

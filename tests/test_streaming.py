@@ -14,7 +14,7 @@ from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import MESSAGE_REJECT, start_ingestion
+from seismark.streaming.ingest import MESSAGE_REJECT, start_indexed_ingestion, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import FEED_REJECT, start_publishing
 from seismark.streaming.runner import finish
@@ -26,6 +26,7 @@ from tests.support import (
     assert_matches_statement,
     at,
     event,
+    events,
     feature,
     frame,
     message,
@@ -138,6 +139,24 @@ class TestIngestion:
         ingest(topic.stream(), store)
         assert tuples(store.events.read(), "event_id") == [("a",), ("b",)]
 
+    def test_indexed_ingestion_finishes_a_cut_off_write_and_sees_other_loads(self, spark, inbox, store, tmp_path):
+        log = inbox(schemas.MESSAGE)
+
+        def ingest(messages):
+            paths = str(tmp_path / "rejects"), str(tmp_path / "progress")
+            finish(*start_indexed_ingestion(messages, store, *paths, interval=None))
+
+        ingest(log.deliver(message(1, event("a")), message(2, event("b", event_time=at(days=-1))), message(3, b"?")))
+        lose_last_commit(tmp_path / "progress" / "events")
+        for file in (tmp_path / "store").glob("raw/events/event_date=2024-01-30/*.parquet"):
+            file.unlink()
+        ingest(log.stream())
+        store.insert_if_absent(events(spark, [event("backfilled", event_time=at(days=-5))]), ["event_id"])
+        later = [message(10 + i, event(name, magnitude=9.0)) for i, name in enumerate(["b", "backfilled", "c"])]
+        ingest(log.deliver(*later))
+        assert tuples(store.events.read(), "event_id", "magnitude") == [("a", 3), ("b", 3), ("backfilled", 3), ("c", 9)]
+        assert BatchLog(spark, str(tmp_path / "rejects"), MESSAGE_REJECT).read().count() == 1
+
     def test_into_a_database(self, spark, inbox, ingest):
         messages = inbox(schemas.MESSAGE).deliver(message(2, event("a")), message(1, event("a", magnitude=4.6)))
         with embedded_database(spark) as database:
@@ -191,6 +210,14 @@ def test_a_late_event_lifts_old_windows_over_the_threshold(inbox, tmp_path):
     assert tuples(job.read(), "window_start", "event_count") == [(at(minutes=-45), 2), (at(minutes=-30), 2)]
 
 
+def test_a_watermark_gives_up_old_windows(spark, inbox, tmp_path):
+    deliveries = [[event("a"), event("far ahead", event_time=at(days=30))], [event("late")]]
+    job = SlidingSwarms(spark, str(tmp_path / "job"), SwarmRule(min_events=2), max_late_days=7)
+    for rows in deliveries:
+        finish(job.start(inbox(schemas.STORED_EVENT).deliver(*rows), interval=None))
+    assert job.read().isEmpty()
+
+
 def test_a_late_event_joins_two_sessions(inbox, tmp_path):
     def burst(*minutes):
         return [event(minute, event_time=at(minutes=minute)) for minute in minutes]
