@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import area_column, area_row
@@ -67,7 +67,7 @@ def outlier_scores(events: DataFrame) -> DataFrame:
     )
 
 
-def _deviation(name: str, least_spread: float, whole) -> str:
+def _deviation(name: str, least_spread: float, whole: Row) -> str:
     """SQL for a measure's distance from the mean of the surroundings without the event itself."""
     known = max(whole[f"{name}_n"], 1)
     weight = f"({name}_n - 1 + {_PRIOR_EVENTS})"

@@ -8,6 +8,8 @@ and down a tree of blocks, after which every block resolves its own chains to th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -121,7 +123,7 @@ def _frontier(events: pd.DataFrame, reach: int) -> pd.DataFrame:
     return events[keep]
 
 
-def _run_starts(events: pd.DataFrame, columns) -> np.ndarray:
+def _run_starts(events: pd.DataFrame, columns: Sequence[str]) -> np.ndarray:
     """For each row, where its run of equal values in ``columns`` begins."""
     values = events[list(columns)].to_numpy()
     begins = np.append(True, (values[1:] != values[:-1]).any(axis=1))

@@ -8,11 +8,13 @@ its bounds or by its first and last point, and only a box that leaves one open i
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.functions.globe import EARTH_RADIUS_KM, cartesian, on_globe
+from seismark.functions.globe import EARTH_RADIUS_KM, cartesian, chord_km, on_globe
+from seismark.functions.times import SECOND_MICROS
 from seismark.operators.keys import join_lookup
 from seismark.session import materialize
 
@@ -27,6 +29,35 @@ LEAF_POINTS = 32
 _MARGIN_KM = 1e-6
 
 
+@dataclass(frozen=True)
+class Reach:
+    """A straight-line distance and a time, as SQL tests on columns that hold points or bounds."""
+
+    km: float
+    micros: int
+
+    @classmethod
+    def of(cls, surface_km: float, seconds: float) -> Reach:
+        return cls(chord_km(surface_km), round(seconds * SECOND_MICROS))
+
+    def covers(self, one: str, other: str) -> str:
+        """Whether two points are within reach of each other."""
+        return self._within({axis: f"abs({one}.{axis} - {other}.{axis})" for axis in AXES})
+
+    def may_cover(self, one: str, other: str) -> str:
+        """Whether any point inside one of two ``bounds`` could reach any inside the other."""
+        return self._within(
+            {
+                axis: f"greatest({one}.{axis}_low - {other}.{axis}_high, {other}.{axis}_low - {one}.{axis}_high, 0)"
+                for axis in AXES
+            }
+        )
+
+    def _within(self, gaps: Mapping[str, str]) -> str:
+        squared = " + ".join(f"{gaps[axis]} * {gaps[axis]}" for axis in SPACE)
+        return f"({gaps['t']} <= {self.micros} AND {squared} <= {self.km**2}D)"
+
+
 def as_points(events: DataFrame, *keep: str) -> DataFrame:
     """The events that lie on the globe, as points."""
     position = (axis.alias(name) for name, axis in cartesian(EARTH_RADIUS_KM).items())
@@ -47,21 +78,6 @@ def bounds_of(point: str) -> str:
     return f"struct({ranges})"
 
 
-def squared_distance(one: str, other: str) -> str:
-    """SQL for the squared straight-line distance between two structs with a position."""
-    return " + ".join(f"({one}.{axis} - {other}.{axis}) * ({one}.{axis} - {other}.{axis})" for axis in SPACE)
-
-
-def squared_gap(one: str, other: str, other_is_point: bool = False) -> str:
-    """SQL for the least squared distance between any points inside two ``bounds``."""
-    low, high = ("", "") if other_is_point else ("_low", "_high")
-    gaps = (
-        f"greatest({one}.{axis}_low - {other}.{axis}{high}, {other}.{axis}{low} - {one}.{axis}_high, 0D)"
-        for axis in SPACE
-    )
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
 def in_blocks_within(boxes: DataFrame, box_bounds: str, reach_km: float, block_km: float) -> DataFrame:
     """Repeat each box for every cube ``block_x``, ``block_y``, ``block_z`` that it can reach."""
     reach = reach_km + _MARGIN_KM

@@ -5,30 +5,35 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.functions.globe import EARTH_RADIUS_KM, chord_km
-from seismark.functions.times import HOUR_MICROS
+from seismark.functions.globe import EARTH_RADIUS_KM
 from seismark.operators import boxes
+from seismark.operators.boxes import Reach
 from seismark.operators.components import connected_components
 from seismark.session import materialize
 from seismark.settings import SwarmRule
 
+# Up to this many undecided pairs of cells are cheaper to search than to thin out first.
+FEW_PAIRS = 2_000
+
 _CELLS_PER_BLOCK = 12
 _SPLIT_PARTS = dict.fromkeys(boxes.AXES, "3")
+_SIDE = "struct(box, bounds, first, last)"
 
 
-def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule()) -> DataFrame:
+def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule(), few_pairs: int = FEW_PAIRS) -> DataFrame:
     """Clusters of at least ``rule.min_events`` events, linked within its radius and hours.
 
     Space and time are cut into cells so small that all events of a cell are linked with each
-    other. A cell is then a single node however many events it holds, and all that remains is to
-    decide, exactly, which neighbouring cells have a linked pair of events.
+    other, which makes a cell a single node however many events it holds. Most links between cells
+    show in their first and last events. The cells of the remaining neighbours are split further,
+    until the question is settled exactly.
     """
-    reach_km, reach_micros = chord_km(rule.radius_km), rule.hours * HOUR_MICROS
-    cell_km = reach_km / math.sqrt(3) * (1 - 1e-9)
-    points = _in_cells(boxes.as_points(events, "magnitude"), cell_km, reach_micros)
+    reach = Reach.of(rule.radius_km, rule.hours * 3600)
+    cell_km = reach.km / math.sqrt(3) * (1 - 1e-9)
+    points = _in_cells(boxes.as_points(events, "magnitude"), cell_km, reach.micros)
     cells = materialize(
         points.groupBy("node", "slot").agg(
             *_box_summary(),
@@ -37,10 +42,17 @@ def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule()) -> DataF
             F.expr("sum(magnitude) AS magnitude_sum"),
         )
     )
-    links = _linked_cells(points, _neighbours(cells, reach_km, cell_km), reach_km, reach_micros)
+    judged = _judge(_neighbours(cells, reach, cell_km), reach)
+    links, undecided = judged.where("linked").select("a", "b"), judged.where("NOT linked")
+    if undecided.count() > few_pairs:
+        # In a dense area nearly all undecided cells are already joined by way of their neighbours.
+        known = materialize(connected_components(links))
+        links = known.toDF("a", "b")
+        undecided = _to_component(_to_component(undecided, "a", known), "b", known).where("a != b")
+    links = reduce(DataFrame.union, _search(points, undecided, reach), links)
     return (
-        cells.join(connected_components(links), "node", "left")
-        .groupBy(F.coalesce("component", "node").alias("cluster"))
+        _to_component(cells, "node", connected_components(links))
+        .groupBy("node")
         .agg(
             F.expr("min(first_id) AS cluster_id"),
             F.expr("sum(bounds.points) AS event_count"),
@@ -50,85 +62,79 @@ def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule()) -> DataF
             F.expr("sum(magnitude_sum) / sum(bounds.points) AS avg_magnitude"),
         )
         .where(F.col("event_count") >= rule.min_events)
-        .drop("cluster")
+        .drop("node")
     )
 
 
 def _in_cells(points: DataFrame, cell_km: float, slot_micros: int) -> DataFrame:
     """Number the cells by time first, which keeps the links of a range of cells within it."""
     half = math.ceil(EARTH_RADIUS_KM / cell_km) + 1
-    node = reduce(
-        lambda outer, axis: f"({outer}) * {2 * half} + floor({axis} / {cell_km}D) + {half}", boxes.SPACE, "slot"
-    )
-    return (
-        points.selectExpr("*", f"(t - pmod(t, {slot_micros})) DIV {slot_micros} AS slot")
-        .selectExpr("*", f"{node} AS node")
-        .selectExpr("*", "CAST(node AS string) AS box")
+    node = "slot"
+    for axis in boxes.SPACE:
+        node = f"({node}) * {2 * half} + floor({axis} / {cell_km}D) + {half}"
+    return points.selectExpr(
+        "*",
+        f"(t - pmod(t, {slot_micros})) DIV {slot_micros} AS slot",
+        f"{node} AS node",
+        "CAST(node AS string) AS box",
     )
 
 
-def _box_summary() -> list:
-    return [
-        boxes.bounds(),
-        F.expr("min(struct(t, x, y, z)) AS first"),
-        F.expr("max(struct(t, x, y, z)) AS last"),
-    ]
+def _box_summary() -> list[Column]:
+    return [boxes.bounds(), F.expr("min(struct(t, x, y, z)) AS first"), F.expr("max(struct(t, x, y, z)) AS last")]
 
 
-def _neighbours(cells: DataFrame, reach_km: float, cell_km: float) -> DataFrame:
+def _neighbours(cells: DataFrame, reach: Reach, cell_km: float) -> DataFrame:
     """Pair each cell with the later cells of the blocks it reaches; a block has a bounded number."""
-    block_km = _CELLS_PER_BLOCK * cell_km
-    box = "struct(CAST(node AS string) AS box, bounds, first, last)"
+    cells = cells.selectExpr("*", "CAST(node AS string) AS box")
     reaching = boxes.in_blocks_within(
-        cells.selectExpr("node AS a", f"{box} AS one", "explode(array(slot, slot + 1)) AS block_t"),
+        cells.selectExpr("node AS a", f"{_SIDE} AS one", "explode(array(slot, slot + 1)) AS block_t"),
         "one.bounds",
-        reach_km,
-        block_km,
+        reach.km,
+        _CELLS_PER_BLOCK * cell_km,
     )
     resident = cells.selectExpr(
         "node AS b",
-        f"{box} AS other",
+        f"{_SIDE} AS other",
         "slot AS block_t",
-        *(
-            f"floor(floor(first.{axis} / {cell_km}D) / {_CELLS_PER_BLOCK}) AS block_{axis}"
-            for axis in boxes.SPACE
-        ),
+        *(f"floor(floor(first.{axis} / {cell_km}D) / {_CELLS_PER_BLOCK}) AS block_{axis}" for axis in boxes.SPACE),
     )
-    return reaching.join(resident, list(boxes.BLOCK)).where("a < b").drop(*boxes.BLOCK)
+    return reaching.join(resident, list(boxes.BLOCK)).where("a < b")
 
 
-def _linked_cells(points: DataFrame, pairs: DataFrame, reach_km: float, reach_micros: int) -> DataFrame:
-    """The cells ``a`` and ``b`` for which some pair of their boxes holds a link."""
-    limit = f"{reach_km**2}D"
-    within_reach = (
-        f"greatest(one.bounds.t_low - other.bounds.t_high, other.bounds.t_low - one.bounds.t_high)"
-        f" <= {reach_micros} AND {boxes.squared_gap('one.bounds', 'other.bounds')} <= {limit}"
-    )
+def _judge(pairs: DataFrame, reach: Reach) -> DataFrame:
+    """Keep the pairs of boxes ``one`` and ``other`` that are ``linked`` by their ends, or may be linked."""
     ends_linked = " OR ".join(
-        f"(abs({p}.t - {q}.t) <= {reach_micros} AND {boxes.squared_distance(p, q)} <= {limit})"
-        for p in ("one.first", "one.last")
-        for q in ("other.first", "other.last")
+        reach.covers(one, other) for one in ("one.first", "one.last") for other in ("other.first", "other.last")
+    )
+    # Boxes of two points consist of their ends, so between those nothing is left to find.
+    return materialize(
+        pairs.where(reach.may_cover("one.bounds", "other.bounds"))
+        .selectExpr("*", f"{ends_linked} AS linked")
+        .where("linked OR one.bounds.points > 2 OR other.bounds.points > 2")
+        .selectExpr("a", "b", "linked", "if(linked, NULL, array(one, other)) AS sides")
     )
+
+
+def _search(points: DataFrame, undecided: DataFrame, reach: Reach) -> list[DataFrame]:
+    """Split undecided boxes until each pair of nodes ``a`` and ``b`` has a link or is out of reach."""
     found = []
-    while True:
-        # Boxes of two points consist of their ends, so between those nothing is left to find.
-        judged = materialize(
-            pairs.where(within_reach)
-            .selectExpr("*", f"{ends_linked} AS linked")
-            .where("linked OR one.bounds.points > 2 OR other.bounds.points > 2")
-            .selectExpr("a", "b", "linked", "if(linked, NULL, array(one, other)) AS sides")
-        )
-        links = judged.where("linked").select("a", "b").distinct()
-        found.append(links)
-        undecided = materialize(judged.where("NOT linked").join(links, ["a", "b"], "left_anti"))
-        if undecided.isEmpty():
-            return reduce(DataFrame.union, found)
+    while not (undecided := materialize(undecided)).isEmpty():
         to_split = undecided.selectExpr("inline(sides)").select("box", "bounds").distinct()
         points = boxes.split(points, to_split, _SPLIT_PARTS)
         children = points.groupBy("parent", "box").agg(*_box_summary())
-        child = "struct(box, bounds, first, last)"
-        pairs = (
+        judged = _judge(
             undecided.selectExpr("a", "b", "sides[0].box AS one_parent", "sides[1].box AS other_parent")
-            .join(children.selectExpr("parent AS one_parent", f"{child} AS one"), "one_parent")
-            .join(children.selectExpr("parent AS other_parent", f"{child} AS other"), "other_parent")
+            .join(children.selectExpr("parent AS one_parent", f"{_SIDE} AS one"), "one_parent")
+            .join(children.selectExpr("parent AS other_parent", f"{_SIDE} AS other"), "other_parent"),
+            reach,
         )
+        found.append(judged.where("linked").select("a", "b").distinct())
+        undecided = judged.where("NOT linked").join(found[-1], ["a", "b"], "left_anti")
+    return found
+
+
+def _to_component(df: DataFrame, name: str, components: DataFrame) -> DataFrame:
+    """Replace the node in column ``name`` by its component."""
+    joined = df.join(components.toDF(name, "component"), name, "left")
+    return joined.withColumn(name, F.coalesce("component", name)).drop("component")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismark.functions.globe import chord_km
-from seismark.functions.times import SECOND_MICROS
 from seismark.operators import boxes
+from seismark.operators.boxes import Reach
 from seismark.operators.keys import join_lookup, join_salted
 from seismark.session import materialize
 
@@ -19,47 +17,18 @@ NETWORK_CODE_LENGTH = 2
 
 HEAD_POINTS = 16
 
+# The sides of a box, and of a block in which events meet boxes, in multiples of the reach.
+_BOX_SIDE = 2.5
+_BLOCK_SIDE = 6
+_BLOCK_DURATION = 4
+
 # Splitting by time lets an early match rule out all later parts. Only a box that is a single
 # instant has to be split in space.
 _SPLIT_PARTS = {"t": "8", **dict.fromkeys(boxes.SPACE, "if(t_low = t_high, 2, 1)")}
 
 # Points compare by time, then id.
 _POINT = "struct(t, event_id, x, y, z, magnitude, network)"
-
-
-@dataclass(frozen=True)
-class _Reach:
-    km: float
-    micros: int
-
-    def matches(self) -> str:
-        """SQL for whether ``point`` is a candidate for ``event``."""
-        return (
-            f"point.t >= event.t - {self.micros} AND {boxes.squared_distance('point', 'event')} <= {self.km**2}D"
-            " AND point.network != event.network AND point < event"
-        )
-
-    def might_match(self) -> str:
-        """SQL for whether ``point``, or a later point within ``bounds``, can be a candidate."""
-        gap = boxes.squared_gap("bounds", "event", other_is_point=True)
-        return (
-            f"bounds.t_high >= event.t - {self.micros} AND {gap} <= {self.km**2}D"
-            " AND point.network != event.network AND point < event"
-        )
-
-    def pair_by_block(self, points: DataFrame, bounded: DataFrame) -> DataFrame:
-        """Pair each point, as ``event``, with the rows whose ``bounds`` reach its block."""
-        block_km, block_micros = 6 * self.km, 4 * self.micros
-        first, last = f"bounds.t_low / {block_micros}", f"(bounds.t_high + {self.micros}) / {block_micros}"
-        reaching = boxes.in_blocks_within(bounded, "bounds", self.km, block_km).selectExpr(
-            "*", f"explode(sequence(floor({first}), floor({last}))) AS block_t"
-        )
-        resident = points.selectExpr(
-            f"{_POINT} AS event",
-            f"floor(t / {block_micros}) AS block_t",
-            *(f"floor({axis} / {block_km}D) AS block_{axis}" for axis in boxes.SPACE),
-        )
-        return join_salted(resident, reaching, boxes.BLOCK)
+_ELIGIBLE = "point.network != event.network AND point < event"
 
 
 def duplicate_candidates(
@@ -72,46 +41,30 @@ def duplicate_candidates(
     split, and searched in the same way, by just those events for which its rest could still hold
     an earlier match.
     """
-    reach = _Reach(chord_km(max_km), round(max_seconds * SECOND_MICROS))
-    cell = ", ".join(f"floor({axis} / {2.5 * reach.km}D)" for axis in boxes.SPACE)
-    all_points = (
-        boxes.as_points(events, "magnitude")
-        .selectExpr("*", f"left(event_id, {NETWORK_CODE_LENGTH}) AS network")
-        .selectExpr("*", f"concat_ws(',', floor(t / {reach.micros}), {cell}, network) AS box", "'' AS parent")
-    )
+    reach = Reach.of(max_km, max_seconds)
+    all_points = _in_boxes(boxes.as_points(events, "magnitude"), reach)
 
-    def pair_with(rows: DataFrame, searching: DataFrame | None) -> DataFrame:
+    def meet(rows: DataFrame, searching: DataFrame | None) -> DataFrame:
         if searching is None:
-            return reach.pair_by_block(all_points, rows).selectExpr("*", "NULL AS best")
+            return _meet_by_block(all_points, rows, reach).selectExpr("*", "NULL AS best")
         return join_salted(searching, rows, ["parent"])
 
     points, searching, found = all_points, None, []
     while True:
         heads = materialize(_heads(points, head_points + 1))
-        candidates = heads.selectExpr("parent", "point", f"{boxes.bounds_of('point')} AS bounds")
-        found.append(materialize(_earliest(pair_with(candidates, searching).where(reach.matches()))))
+        pairs = meet(heads.selectExpr("parent", "point", f"{boxes.bounds_of('point')} AS bounds"), searching)
+        found.append(materialize(_earliest(pairs.where(f"{reach.covers('point', 'event')} AND {_ELIGIBLE}"))))
+
         overfull = heads.where(F.col("rank") > head_points).select("box", "parent", "point")
         if overfull.isEmpty():
             break
-        crowds = materialize(
-            join_lookup(points.drop("parent"), overfull.select("box"), ["box"])
-            .groupBy("box")
-            .agg(boxes.bounds())
-            .join(overfull, "box")
-        )
-        latest = found[-1].selectExpr("event.event_id AS event_id", "point AS latest")
-        undecided = materialize(
-            pair_with(crowds, searching)
-            .where(reach.might_match())
-            .withColumn("event_id", F.col("event.event_id"))
-            .join(latest, "event_id", "left")
-            .selectExpr("event", "box", "point", "least(best, latest) AS best")
-            .where("best IS NULL OR point < best")
-        )
+        crowded = join_lookup(points, overfull.select("box"), ["box"])
+        crowds = materialize(crowded.groupBy("box").agg(boxes.bounds()).join(overfull, "box"))
+        undecided = materialize(_might_improve(meet(crowds, searching), found[-1], reach))
         if undecided.isEmpty():
             break
-        points = boxes.split(points, crowds.join(undecided.select("box").distinct(), "box"), _SPLIT_PARTS)
-        searching = undecided.selectExpr("event", "box AS parent", "best")
+        points = boxes.split(crowded, crowds.join(undecided.select("box").distinct(), "box"), _SPLIT_PARTS)
+        searching = undecided.withColumnRenamed("box", "parent")
 
     best = found[0] if len(found) == 1 else _earliest(reduce(DataFrame.union, found))
     return best.selectExpr(
@@ -122,6 +75,16 @@ def duplicate_candidates(
     )
 
 
+def _in_boxes(points: DataFrame, reach: Reach) -> DataFrame:
+    place = ", ".join(f"floor({axis} / {_BOX_SIDE * reach.km}D)" for axis in boxes.SPACE)
+    return points.selectExpr(
+        "*",
+        f"left(event_id, {NETWORK_CODE_LENGTH}) AS network",
+        f"concat_ws(',', floor(t / {reach.micros}), {place}, network) AS box",
+        "'' AS parent",
+    )
+
+
 def _heads(points: DataFrame, count: int) -> DataFrame:
     """The first points of each box. Every task drops the others before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("box").orderBy("t", "event_id"))
@@ -129,9 +92,36 @@ def _heads(points: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("rank") <= count)
 
 
+def _meet_by_block(points: DataFrame, bounded: DataFrame, reach: Reach) -> DataFrame:
+    """Pair each point, as ``event``, with the rows whose ``bounds`` reach its block."""
+    block_km, block_micros = _BLOCK_SIDE * reach.km, _BLOCK_DURATION * reach.micros
+    first, last = f"bounds.t_low / {block_micros}", f"(bounds.t_high + {reach.micros}) / {block_micros}"
+    reaching = boxes.in_blocks_within(bounded, "bounds", reach.km, block_km).selectExpr(
+        "*", f"explode(sequence(floor({first}), floor({last}))) AS block_t"
+    )
+    resident = points.selectExpr(
+        f"{_POINT} AS event",
+        f"floor(t / {block_micros}) AS block_t",
+        *(f"floor({axis} / {block_km}D) AS block_{axis}" for axis in boxes.SPACE),
+    )
+    return join_salted(resident, reaching, boxes.BLOCK)
+
+
 def _earliest(matches: DataFrame) -> DataFrame:
     return (
         matches.groupBy("event.event_id")
         .agg(F.expr("min(struct(point, event)) AS match"))
         .select("match.event", "match.point")
     )
+
+
+def _might_improve(pairs: DataFrame, found: DataFrame, reach: Reach) -> DataFrame:
+    """The events and overfull boxes for which ``point``, the last one seen, precedes the best match."""
+    return (
+        pairs.selectExpr("*", "event.event_id AS event_id", f"{boxes.bounds_of('event')} AS spot")
+        .where(f"{reach.may_cover('bounds', 'spot')} AND {_ELIGIBLE}")
+        .join(found.selectExpr("event.event_id AS event_id", "point AS just_found"), "event_id", "left")
+        .selectExpr("event", "box", "point", "least(best, just_found) AS best")
+        .where("best IS NULL OR point < best")
+        .drop("point")
+    )

@@ -65,13 +65,13 @@ def poll_features(polls: DataFrame, keep_bare_polls: bool = False) -> DataFrame:
         f"{explode}(features) AS (feature_index, raw_text)",
     )
     parsed = with_parsed(listed, "feature", F.col("raw_text"), _FEATURE)
-    return _flatten(parsed, [_json_number(f"get(feature.geometry.coordinates, {i})") for i in range(3)])
+    return _flatten(parsed, "magType", [_json_number(f"get(feature.geometry.coordinates, {i})") for i in range(3)])
 
 
 def snapshot_features(snapshots: DataFrame) -> DataFrame:
     """The features of archived snapshots, each with the nested original as ``feature``."""
     listed = snapshots.selectExpr("snapshot_id", "posexplode(features) AS (feature_index, feature)")
-    return _flatten(listed, [F.get("feature.geometry.coordinates", i) for i in range(3)])
+    return _flatten(listed, "magtype", [F.get("feature.geometry.coordinates", i) for i in range(3)])
 
 
 def _json_number(variant: str) -> Column:
@@ -79,7 +79,7 @@ def _json_number(variant: str) -> Column:
     return finite(F.expr(f"if({is_number}, try_cast({variant} AS double), NULL)"))
 
 
-def _flatten(features: DataFrame, coordinates: list[Column]) -> DataFrame:
+def _flatten(features: DataFrame, mag_type_key: str, coordinates: list[Column]) -> DataFrame:
     longitude, latitude, depth_km = coordinates
     return features.selectExpr(
         "*",
@@ -89,7 +89,7 @@ def _flatten(features: DataFrame, coordinates: list[Column]) -> DataFrame:
         "feature.properties.alert AS alert",
         "coalesce(feature.properties.tsunami != 0, false) AS tsunami",
         "feature.properties.sig AS sig",
-        "feature.properties.magType AS mag_type",
+        f"feature.properties.{mag_type_key} AS mag_type",
         "feature.properties.title AS title",
     ).withColumns(
         {

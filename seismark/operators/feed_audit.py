@@ -27,7 +27,7 @@ def novelty(polls: DataFrame) -> DataFrame:
         F.expr("count(event_id) AS new_ids"),
     )
     return (
-        OrderedGroups(per_poll, [], ["poll_id"])
+        OrderedGroups.of(per_poll, [], ["poll_id"])
         .accumulate(sums={"seen_before": "new_ids"})
         .result()
         .selectExpr("poll_id", "polled_at", "listed", "new_ids", "seen_before + new_ids AS seen_ids")
@@ -75,7 +75,7 @@ def outages(polls: DataFrame) -> DataFrame:
     )
     # The polls after one sound poll are an outage followed by the sound poll that ends it.
     return (
-        OrderedGroups(outcomes, ["run_id"], ["poll_id"])
+        OrderedGroups.of(outcomes, ["run_id"], ["poll_id"])
         .accumulate(maxima={"last_sound": F.expr("if(failed, NULL, poll_id)")})
         .result()
         .groupBy("run_id", "last_sound")

@@ -67,7 +67,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that never arrived, with the send times on either side."""
     return (
-        OrderedGroups(messages.select("msg_offset", "sent_at").distinct(), [], ["msg_offset"])
+        OrderedGroups.of(messages.select("msg_offset", "sent_at").distinct(), [], ["msg_offset"])
         .accumulate(maxima={"previous": F.struct("msg_offset", "sent_at")})
         .result()
         .where("msg_offset - previous.msg_offset > 1")

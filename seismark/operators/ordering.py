@@ -9,12 +9,13 @@ a lost executor then sees the same ones.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seismark.functions import ColumnOrName, as_column
+from seismark.functions import ColumnOrName
 from seismark.session import materialize
 
 # monotonically_increasing_id() holds the partition above these bits and the row within them.
@@ -32,16 +33,20 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "posit
     return placed.withColumn(name, position).drop("_place")
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
-    """The rows of ``df`` in ``order`` within each group of ``keys``; with no keys, in one group."""
+    """Rows in ``order`` within each group of ``keys``, cut into slices."""
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys = list(keys) or ["_group"]
-        self._order = list(order)
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """With no ``keys``, all rows are one group. ``order`` must leave no ties within a group."""
         ranged = df.repartitionByRange(*keys, *order)
-        self.rows = materialize(
-            ranged.withColumns({"_group": F.lit(0), "_slice": F.spark_partition_id()})
-        )
+        sliced = materialize(ranged.withColumns({"_group": F.lit(0), "_slice": F.spark_partition_id()}))
+        return cls(sliced, list(keys) or ["_group"], order)
 
     def accumulate(
         self,
@@ -53,39 +58,39 @@ class OrderedGroups:
         A sum over no rows is 0 and a maximum null. The maximum of a struct that begins with the
         order columns is the previous row.
         """
-        sums, maxima = dict(sums or {}), dict(maxima or {})
-        folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-        values = {name: as_column(value) for name, value in {**sums, **maxima}.items()}
-        part = [*self._keys, "_slice"]
-
-        totals = self.rows.groupBy(part).agg(
-            *(fold(values[name]).alias(name) for name, fold in folds.items())
-        )
-        earlier_slices = _earlier(self._keys, ["_slice"])
-        # Only the first group of a slice can have begun earlier: at most one row per slice is left.
-        carried = totals.select(
-            *part,
-            F.max("_slice").over(earlier_slices).alias("_continues"),
-            *(fold(name).over(earlier_slices).alias(f"_{name}") for name, fold in folds.items()),
-        ).where("_continues IS NOT NULL")
-
-        earlier_rows = _earlier(part, self._order)
-        running: dict[str, Column] = {}
-        for name, fold in folds.items():
-            local, before = fold(values[name]).over(earlier_rows), F.col(f"_{name}")
-            running[name] = (
-                F.zeroifnull(local) + F.zeroifnull(before) if name in sums else F.greatest(local, before)
+        folds = [
+            *((name, F.sum, _add, value) for name, value in (sums or {}).items()),
+            *((name, F.max, F.greatest, value) for name, value in (maxima or {}).items()),
+        ]
+        part = [*self.keys, "_slice"]
+        earlier_slices, earlier_rows = _earlier(self.keys, ["_slice"]), _earlier(part, self.order)
+
+        # Only the first group of a slice can have begun earlier, so this has one row per slice at most.
+        carried = (
+            self.sliced.groupBy(part)
+            .agg(*(fold(value).alias(name) for name, fold, _, value in folds))
+            .select(
+                *part,
+                F.struct(*(fold(name).over(earlier_slices).alias(name) for name, fold, _, _ in folds)).alias("_carry"),
+                F.count("*").over(earlier_slices).alias("_earlier_slices"),
             )
-        self.rows = (
-            self.rows.join(F.broadcast(carried), part, "left")
-            .withColumns(running)
-            .drop("_continues", *(f"_{name}" for name in folds))
+            .where("_earlier_slices > 0")
+            .drop("_earlier_slices")
         )
-        return self
+        running = {
+            name: combine(fold(value).over(earlier_rows), F.col(f"_carry.{name}"))
+            for name, fold, combine, value in folds
+        }
+        joined = self.sliced.join(F.broadcast(carried), part, "left")
+        return replace(self, sliced=joined.withColumns(running).drop("_carry"))
 
     def result(self) -> DataFrame:
-        return self.rows.drop("_group", "_slice")
+        return self.sliced.drop("_group", "_slice")
+
+
+def _add(one: Column, other: Column) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
 
 
-def _earlier(partition: Sequence[str], order: Sequence[str]):
+def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -25,7 +25,7 @@ def version_history(features: DataFrame) -> DataFrame:
     sightings = first_per_key(listed, ["event_id", "snapshot_id"], ["feature_index"])
     starts_version = "CAST(NOT reported <=> previous.reported AS int)"
     numbered = (
-        OrderedGroups(sightings, ["event_id"], ["snapshot_id"])
+        OrderedGroups.of(sightings, ["event_id"], ["snapshot_id"])
         .accumulate(maxima={"previous": F.struct("snapshot_id", "reported")})
         .accumulate(sums={"versions_before": F.expr(starts_version)})
         .result()

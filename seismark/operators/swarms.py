@@ -102,7 +102,7 @@ def members(events: DataFrame, as_of: datetime, rule: SwarmRule = SwarmRule()) -
         .where(F.col("swarm_events") >= rule.min_events)
     )
     return (
-        OrderedGroups(join_lookup(recent, swarms, CELL), CELL, ["event_time", "event_id"])
+        OrderedGroups.of(join_lookup(recent, swarms, CELL), CELL, ["event_time", "event_id"])
         .accumulate(sums={"earlier": F.lit(1)}, maxima={"previous_time": "event_time"})
         .result()
         .selectExpr(

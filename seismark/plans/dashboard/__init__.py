@@ -1 +0,0 @@
-"""What the dashboard shows, and keeping it published."""

@@ -1 +0,0 @@
-"""Approximate answers with known error bounds, and summaries for maps."""

@@ -1 +0,0 @@
-"""The feed: flattening it, and auditing how it was collected."""

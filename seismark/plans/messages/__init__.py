@@ -1 +0,0 @@
-"""The message log: encoding, decoding and auditing it."""

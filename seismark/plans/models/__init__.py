@@ -1 +0,0 @@
-"""Fitted models, scored on events that they were not trained on."""

@@ -1 +0,0 @@
-"""Reports over the whole event table."""

@@ -1 +0,0 @@
-"""Loading, rewriting and exporting the event table."""

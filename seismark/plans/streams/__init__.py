@@ -1 +0,0 @@
-"""The streaming jobs, run over a replay of the captures."""

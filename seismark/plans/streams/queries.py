@@ -1,4 +1,7 @@
-"""Each query feeds a capture to its job in two deliveries, and stops and restarts it in between."""
+"""The streaming jobs, run over a replay of the captures.
+
+Each query feeds a capture to its job in two deliveries, and stops and restarts it in between.
+"""
 
 from __future__ import annotations
 

@@ -1 +0,0 @@
-"""Swarms and other structure in space and time."""

@@ -31,7 +31,7 @@ def _with_clock_before(batch: DataFrame, last_offset: int | None, clock: int | N
     """Each new message once, with the latest ``micros`` of all before it as ``clock_before``."""
     unseen = batch if last_offset is None else batch.where(F.col("msg_offset") > last_offset)
     return (
-        OrderedGroups(unseen.distinct(), [], ["msg_offset"])
+        OrderedGroups.of(unseen.distinct(), [], ["msg_offset"])
         .accumulate(maxima={"clock_before": "micros"})
         .result()
         .withColumn("clock_before", F.greatest("clock_before", F.lit(clock).cast("bigint")))

@@ -39,7 +39,7 @@ def test_number_rows_of_nothing(spark):
 
 @pytest.mark.parametrize("grouping", [[], ["key"]])
 def test_running_values(spark, rows, grouping):
-    scanned = OrderedGroups(frame(spark, SCHEMA, rows), grouping, ["step"]).accumulate(
+    scanned = OrderedGroups.of(frame(spark, SCHEMA, rows), grouping, ["step"]).accumulate(
         sums={"total": "value"}, maxima={"largest": "value"}
     )
     earlier, expected = defaultdict(list), []

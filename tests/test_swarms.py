@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 from itertools import count
 
 import pytest
@@ -62,12 +63,12 @@ def test_swarms_need_the_threshold_and_never_merge_or_wrap(spark):
 class TestAcrossPartitions:
     def test_members(self, spark, tmp_path):
         rows = catalogue(1, 400, seconds=4000, spread_km=20, time_steps=60)
-        check(spark, tmp_path, rows, "swarm_members", lambda events: swarms.members(events, NOW))
+        check(spark, tmp_path, rows, "swarm_members", partial(swarms.members, as_of=NOW))
 
     @pytest.mark.parametrize("rows_per_block", [3, 40])
     def test_onsets(self, spark, tmp_path, rows_per_block):
         rows = catalogue(2, 900, seconds=60 * 3600, spread_km=10, time_steps=360)
-        check(spark, tmp_path, rows, "swarm_onsets", lambda e: swarm_history.onsets(e, rows_per_block=rows_per_block))
+        check(spark, tmp_path, rows, "swarm_onsets", partial(swarm_history.onsets, rows_per_block=rows_per_block))
 
     def test_episodes_and_delays(self, spark, tmp_path):
         rows = catalogue(3, 900, seconds=40 * 3600, spread_km=10, time_steps=160)
@@ -81,13 +82,8 @@ class TestAcrossPartitions:
     @pytest.mark.parametrize(("time_steps", "rows_per_block", "fan_in"), [(12, 9, 4), (150, 20, 3), (10**6, 50, 99)])
     def test_aftershocks(self, spark, tmp_path, time_steps, rows_per_block, fan_in):
         rows = catalogue(time_steps, 500, seconds=6 * 86400, spread_km=15, time_steps=time_steps)
-        check(
-            spark,
-            tmp_path,
-            rows,
-            "aftershock_chains",
-            lambda events: aftershocks.aftershock_chains(events, 24, rows_per_block, fan_in),
-        )
+        chains = partial(aftershocks.aftershock_chains, rows_per_block=rows_per_block, blocks_per_group=fan_in)
+        check(spark, tmp_path, rows, "aftershock_chains", chains)
 
     def test_a_chain_may_be_far_longer_than_a_block_or_a_day(self, spark):
         rows = [event(f"{i:03}", magnitude=9 - i / 100, event_time=at(hours=24 * i)) for i in range(300)]
@@ -95,9 +91,10 @@ class TestAcrossPartitions:
         assert tuples(chains, "generation", "root_id", "family_size") == [(i, "000", 300) for i in range(300)]
 
 
-def test_distance_clusters(spark, tmp_path):
+@pytest.mark.parametrize("few_pairs", [0, math.inf])
+def test_distance_clusters(spark, tmp_path, few_pairs):
     rows = catalogue(5, 2500, seconds=30 * 3600, spread_km=250, time_steps=20)
-    check(spark, tmp_path, rows, "swarm_distance_clusters", clusters.distance_clusters)
+    check(spark, tmp_path, rows, "swarm_distance_clusters", partial(clusters.distance_clusters, few_pairs=few_pairs))
 
 
 def test_one_hidden_pair_links_two_crowds(spark):
@@ -118,10 +115,5 @@ def test_one_hidden_pair_links_two_crowds(spark):
 @pytest.mark.parametrize(("time_steps", "head_points"), [(10_000, 16), (10, 3)])
 def test_duplicate_candidates(spark, tmp_path, time_steps, head_points):
     rows = catalogue(time_steps, 1200, seconds=10, spread_km=14, time_steps=time_steps)
-    check(
-        spark,
-        tmp_path,
-        rows,
-        "duplicate_event_candidates",
-        lambda events: duplicates.duplicate_candidates(events, head_points=head_points),
-    )
+    candidates = partial(duplicates.duplicate_candidates, head_points=head_points)
+    check(spark, tmp_path, rows, "duplicate_event_candidates", candidates)
