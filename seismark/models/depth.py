@@ -13,6 +13,10 @@ from seismark.sources.folders import write_parquet
 # Square sizes in degrees, from the whole globe down. Each nests in the one before.
 GRID_DEGREES = (360, 18, 6, 2, 1)
 
+# Depths on a scale that is linear near the surface and logarithmic below, clipped to the possible.
+_SCALE_KM = 10
+LOG_DEPTH = f"asinh(least(greatest(depth_km, -10), 1000) / {_SCALE_KM})"
+
 # The estimate of the square above counts for as much as this many events.
 _PARENT_WEIGHT = 0.5
 _SCHEMA = "grid int, area int, events bigint, total double, least double, greatest double"
@@ -22,21 +26,20 @@ _SCHEMA = "grid int, area int, events bigint, total double, least double, greate
 class DepthModel:
     """Mean depths on nested grids, each refining the one above as far as its events allow.
 
-    Depths are averaged on a logarithmic scale (asinh, which also takes negative ones). That lands
-    near the median, and a few very deep events do not drag a shallow place down.
+    Depths are averaged on a logarithmic scale. That lands near the median, and a few very deep
+    events do not drag a shallow place down.
     """
 
     squares: DataFrame
 
     @classmethod
     def fit(cls, events: DataFrame) -> DepthModel:
-        areas = [area_id(degrees).alias(f"area_{grid}") for grid, degrees in enumerate(GRID_DEGREES)]
         finest = (
             events.where("depth_km IS NOT NULL")
-            .groupBy(F.array(*areas).alias("areas"))
+            .groupBy(F.array(*map(area_id, GRID_DEGREES)).alias("areas"))
             .agg(
                 F.expr("count(*) AS events"),
-                F.expr("sum(asinh(depth_km)) AS total"),
+                F.expr(f"sum({LOG_DEPTH}) AS total"),
                 F.expr("min(depth_km) AS least"),
                 F.expr("max(depth_km) AS greatest"),
             )
@@ -77,5 +80,5 @@ class DepthModel:
                 )
         return scored.selectExpr(
             *events.columns,
-            f"least(greatest(sinh({estimate}), square_0.least), square_0.greatest) AS estimated_depth_km",
+            f"least(greatest({_SCALE_KM} * sinh({estimate}), square_0.least), square_0.greatest) AS estimated_depth_km",
         )

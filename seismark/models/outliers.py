@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import area_column, area_row
+from seismark.models.depth import LOG_DEPTH
 from seismark.session import materialize
 
 # An event's surroundings are its square of this size and the eight around it.
 _DEGREES = 1
 _COLUMNS = 360 // _DEGREES
 
-# What is compared, and the least spread assumed for it. Depths are compared on a log scale.
-_MEASURES = {"magnitude": ("magnitude", 0.2), "depth": ("asinh(depth_km)", 0.2)}
+# What is compared, and the least spread assumed for it. Values are clipped to what is physically
+# possible, so that one absurd report cannot blur the picture for all others.
+_MEASURES = {
+    "magnitude": ("least(greatest(magnitude, -2), 10)", 0.2),
+    "depth": (f"if(depth_km IS NULL, NULL, {LOG_DEPTH})", 0.2),
+}
 
 # The whole table's distribution counts for as much as this many neighbours.
 _PRIOR_EVENTS = 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from seismark import schemas
 from seismark.functions.times import as_utc, from_micros, hours_before, utc_date
 from seismark.operators.keys import first_per_key, without_keys
+from seismark.operators.validation import BROKEN_RULE, is_valid
 from seismark.session import WRITE_DEFAULTS, default_settings, materialize
 from seismark.sources.batches import VersionedTables
 from seismark.sources.folders import Folder, save
@@ -183,12 +185,18 @@ class EventStore:
 
     def _append(self, events: DataFrame) -> None:
         typed = (f"CAST({name} AS {kind})" for name, kind in schemas.STORED_TYPES.items())
-        dated = events.selectExpr(*typed).withColumn("event_date", utc_date("event_time"))
+        broken = F.expr(f"raise_error('An event cannot be stored: ' || {BROKEN_RULE})")
+        dated = events.selectExpr(*typed).withColumn(
+            "event_date", F.when(is_valid(), utc_date("event_time")).otherwise(broken)
+        )
         # Ranges of time gather a quiet date in one file and spread a busy one over many tasks.
         order = ("event_date", "event_time", "event_id")
-        arranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = dated.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("event_date")
+        # Hadoop commits all files that it finds under the attempt's number, which is otherwise
+        # always 0. Those of a load that was killed just before its commit would be stored twice.
+        writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
         with default_settings(events.sparkSession, WRITE_DEFAULTS):
-            arranged.write.mode("append").partitionBy("event_date").parquet(self.events.folder.path)
+            writer.mode("append").parquet(self.events.folder.path)
         self._register_dates()
 
     def _register_dates(self) -> None:

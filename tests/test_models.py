@@ -181,13 +181,15 @@ def test_planted_outliers_come_first_with_their_reason(spark):
         *(ordinary(f"deep {i}", 179.4, 500) for i in range(300)),
         ordinary("no depth", 20, 10, depth_km=None),
         ordinary("depth", 20, 500),
+        ordinary("absurd", 20, 10, magnitude=1e30, depth_km=-1e9),
         ordinary("magnitude", 179.4, 500, magnitude=7.0),
         ordinary("position", -60, 70),
         ordinary("position, swapped", 10, 10, latitude=120.0),
     ]
     ranked = records(outliers.outlier_scores(events(spark, rows)).orderBy(F.desc("score")))
     assert len(ranked) == len(rows)
-    assert {row["event_id"]: row["reason"] for row in ranked[:4]} == {
+    assert {row["event_id"]: row["reason"] for row in ranked[:5]} == {
+        "absurd": "magnitude",
         "depth": "depth",
         "magnitude": "magnitude",
         "position": "position",

@@ -15,7 +15,7 @@ from seismark.sources.batches import BatchLog, VersionedTables
 from seismark.sources.captures import Replay, read_capture
 from seismark.sources.database import SETTINGS_PREFIX, EventDatabase, embedded_database, open_database
 from seismark.sources.store import EventStore
-from tests.support import NOW, at, event, events, feature, frame, physical_plan, records, tuples
+from tests.support import NOW, arrow_table, at, event, events, feature, frame, physical_plan, records, tuples
 
 
 def staged(spark, *batches):
@@ -66,6 +66,21 @@ def test_the_first_valid_row_wins_and_a_second_load_writes_nothing(store, batche
     assert tuples(quarantined, "event_id", "reason") == [("stored", "no_latitude")]
 
 
+def test_files_left_by_a_killed_load_do_not_join_the_next_one(spark, store, tmp_path):
+    # What a process leaves when it dies after its tasks have committed and before its job has.
+    leftover = tmp_path / "store/raw/events/_temporary/0/task_202401310000_0001_m_000000/event_date=2024-01-31"
+    leftover.mkdir(parents=True)
+    parquet.write_table(arrow_table(schemas.STORED_EVENT, [event("a")]), leftover / "part-0.parquet")
+    loads.load_staged(store, staged(spark, [event("a")]))
+    assert tuples(store.events.read(), "event_id") == [("a",), ("stored",)]
+
+
+def test_the_table_refuses_a_load_with_an_incomplete_event(spark, store):
+    with pytest.raises(Exception, match="no_longitude"):
+        store.insert_if_absent(events(spark, [event("fine"), event("bad", longitude=None)]), ["event_id"])
+    assert store.events.read().count() == 1
+
+
 def test_tsunami_defaults_to_false_only_without_the_column(spark, store):
     loads.load_staged(store, staged(spark, [event("a")]).drop("tsunami"))
     assert tuples(store.events.read(), "event_id", "tsunami") == [("a", False), ("stored", None)]
