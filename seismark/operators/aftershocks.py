@@ -12,20 +12,21 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions.grid import CELL, with_cells
 from seismark.functions.times import HOUR_MICROS
+from seismark.operators.keys import join_lookup
 from seismark.operators.ordering import number_rows
-from seismark.session import materialize, ship_with_tasks
+from seismark.session import materialize, no_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 50_000
 BLOCKS_PER_GROUP = 256
 
-_CHAIN = "event_id string, parent_id string, root_id string, generation int, block long"
+_CHAIN = "event_id string, parent_id string, root_id string, generation int, size_in_block long, at_edge boolean"
 
 
 def aftershock_chains(
@@ -51,21 +52,17 @@ def aftershock_chains(
         .cogroup(past.groupBy("block"))
         .applyInPandas(lambda rows, before: _resolve(rows, before, reach), _CHAIN)
     )
-    # Joining on the block as well spreads a large family as evenly as its events are spread.
-    families = (
-        chains.groupBy("root_id", "block")
-        .count()
-        .select("root_id", "block", F.sum("count").over(Window.partitionBy("root_id")).alias("family_size"))
-    )
-    return chains.join(families, ["root_id", "block"]).select(
-        "event_id", "parent_id", "root_id", "generation", "family_size"
+    # Only a family in the first or last cell of a block can have members in other blocks.
+    spanning = chains.where("at_edge").groupBy("root_id").agg(F.count("*").alias("whole_size"))
+    return join_lookup(chains, spanning, ["root_id"], "left").selectExpr(
+        "event_id", "parent_id", "root_id", "generation", "coalesce(whole_size, size_in_block) AS family_size"
     )
 
 
 def _frontiers_before(rows: DataFrame, last_block: int, fan_in: int, reach: int) -> DataFrame:
     """For each block, the frontier of all blocks before it."""
     if last_block == 0:
-        return rows.limit(0).toDF(*rows.columns)
+        return no_rows(rows.sparkSession, rows.schema)
     own = rows.groupBy("block").applyInPandas(lambda block: _frontier(block, reach), rows.schema)
     grouped = own.withColumn("block", F.expr(f"block DIV {fan_in}"))
     outer = _frontiers_before(grouped, last_block // fan_in, fan_in, reach)
@@ -92,17 +89,18 @@ def _resolve(rows: pd.DataFrame, before: pd.DataFrame, reach: int) -> pd.DataFra
     generation = has_parent.astype("int32")
     while not np.array_equal(root[root], root):
         generation, root = generation + generation[root], root[root]
-    ids = events["event_id"].to_numpy()
-    chains = pd.DataFrame(
+    ids, cell = events["event_id"].to_numpy(), _run_starts(events, CELL)
+    own = slice(len(before), None)
+    return pd.DataFrame(
         {
-            "event_id": ids,
-            "parent_id": np.where(has_parent, ids[parent], None),
-            "root_id": ids[root],
-            "generation": generation,
-            "block": events["block"].to_numpy(),
+            "event_id": ids[own],
+            "parent_id": np.where(has_parent, ids[parent], None)[own],
+            "root_id": ids[root[own]],
+            "generation": generation[own],
+            "size_in_block": np.bincount(root[own])[root[own]],
+            "at_edge": np.isin(cell[own], cell[own][[0, -1]]),
         }
     )
-    return chains.iloc[len(before) :]
 
 
 def _frontier(events: pd.DataFrame, reach: int) -> pd.DataFrame:

@@ -10,15 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
-from seismark.session import WRITE_DEFAULTS, default_settings
+from seismark.session import WRITE_DEFAULTS, default_settings, no_rows
 from seismark.sources.folders import Folder, OwnFolder, save, write_parquet
 
 
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 class BatchLog:
     """An append-only table with one subfolder per batch."""
 

@@ -10,7 +10,10 @@ from seismark.functions.magnitudes import BANDS, STRONG, band_name
 from seismark.operators.messages import valid_messages
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog
-from seismark.streaming.runner import TableJob, stamped, start
+from seismark.streaming.runner import TableJob, stamped, start_appending
+
+_NAMES = [band.name for band in BANDS]
+_ALERTING = [band.name for band in BANDS[1:] if band.lowest >= STRONG]
 
 _ALERT_SCHEMA = (
     "event_id string, band string, msg_offset bigint, sent_at timestamp, magnitude double, previous_band string"
@@ -29,39 +32,34 @@ class StrongAlerts(TableJob):
         self._alerts = BatchLog(spark, f"{path}/alerts", _ALERT_SCHEMA)
 
     def start(self, messages: DataFrame, interval: float | None = INGEST_INTERVAL_SECONDS) -> StreamingQuery:
-        return start(
-            _alerts(messages),
-            lambda alerts, batch_id: self._alerts.append(batch_id, alerts),
-            self.checkpoint,
-            interval,
-            self._alerts.has,
-        )
+        return start_appending(_alerts(messages), self._alerts, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
 
 def _alerts(messages: DataFrame) -> DataFrame:
-    names = [band.name for band in BANDS]
     report = "struct(msg_offset, batch_time, sent_at, CAST(magnitude AS double) AS magnitude)"
     firsts = (
         stamped(valid_messages(messages))
         .withColumn("band", band_name("magnitude"))
         .groupBy("event_id")
-        .agg(*(F.expr(f"min({report}) FILTER (WHERE band = '{name}') AS {name}") for name in names))
+        .agg(*(F.expr(f"min({report}) FILTER (WHERE band = '{name}') AS {name}") for name in _NAMES))
+    )
+    return (
+        firsts.selectExpr("event_id", f"inline(array({', '.join(map(_first_in_band, _ALERTING))}))")
+        .where("report.batch_time = current_timestamp() AND NOT outranked")
+        .select("event_id", "band", "report.msg_offset", "report.sent_at", "report.magnitude", "previous_band")
     )
 
-    def candidate(name: str) -> str:
-        earlier = " ".join(
-            f"WHEN {other}.msg_offset < {name}.msg_offset THEN '{other}'" for other in reversed(names)
-        )
-        return f"struct('{name}' AS band, {name} AS report, CASE {earlier} END AS previous_band)"
 
-    alerting = (band.name for band in BANDS if band.lowest is not None and band.lowest >= STRONG)
-    rank = f"array_position(array{tuple(names)}, {{}})".format
+def _first_in_band(name: str) -> str:
+    """SQL for an id's first ``report`` in a band, set against the bands that it was in before."""
+    rank = _NAMES.index(name)
+    came_before = {other: f"{other}.msg_offset < {name}.msg_offset" for other in _NAMES}
+    outranked = " OR ".join(["false", *(came_before[higher] for higher in _NAMES[rank + 1 :])])
+    previous = " ".join(f"WHEN {came_before[lower]} THEN '{lower}'" for lower in reversed(_NAMES[:rank]))
     return (
-        firsts.selectExpr("event_id", f"inline(array({', '.join(map(candidate, alerting))}))")
-        .where("report.batch_time = current_timestamp()")
-        .where(f"previous_band IS NULL OR {rank('previous_band')} < {rank('band')}")
-        .select("event_id", "band", "report.msg_offset", "report.sent_at", "report.magnitude", "previous_band")
+        f"struct('{name}' AS band, {name} AS report, coalesce({outranked}, false) AS outranked,"
+        f" CASE {previous} END AS previous_band)"
     )

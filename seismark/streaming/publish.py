@@ -10,7 +10,7 @@ from seismark.operators.messages import payload
 from seismark.settings import POLL_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog
 from seismark.sources.topics import Topic
-from seismark.streaming.runner import first_arrivals, start
+from seismark.streaming.runner import first_arrivals, start, start_appending
 
 FEED_REJECT = "poll_id bigint, feature_index int, event_id string, reason string, raw_text string"
 
@@ -31,18 +31,11 @@ def start_publishing(
     unseen = first_arrivals(listed, "event_id", feed.POLL_ORDER)
     messages = unseen.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
     quarantine = BatchLog(polls.sparkSession, quarantine_path, FEED_REJECT)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        topic.publish(batch_id, batch, feed.POLL_ORDER)
+
     return [
-        start(
-            messages,
-            lambda batch, batch_id: topic.publish(batch_id, batch, feed.POLL_ORDER),
-            f"{checkpoint}/messages",
-            interval,
-            topic.has_published,
-        ),
-        start(
-            feed.poll_rejects(polls),
-            lambda batch, batch_id: quarantine.append(batch_id, batch),
-            f"{checkpoint}/rejects",
-            interval,
-        ),
+        start(messages, publish, f"{checkpoint}/messages", interval, topic.has_published),
+        start_appending(feed.poll_rejects(polls), quarantine, f"{checkpoint}/rejects", interval),
     ]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.session import WRITE_DEFAULTS, default_settings, is_local
+from seismark.sources.batches import BatchLog
 
 # Remembered ids never expire, so state has to live on disk rather than in the executors' heaps.
 _STATE_DEFAULTS = {
@@ -66,6 +67,11 @@ def start(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def start_appending(stream: DataFrame, log: BatchLog, checkpoint: str, interval: float | None) -> StreamingQuery:
+    """Append the changed rows of each batch to ``log``, exactly once."""
+    return start(stream, lambda rows, batch_id: log.append(batch_id, rows), checkpoint, interval, log.has)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     try:

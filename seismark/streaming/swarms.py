@@ -17,7 +17,7 @@ from seismark.operators.swarms import swarm_figures
 from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS, SwarmRule
 from seismark.sources.batches import BatchLog
-from seismark.streaming.runner import TableJob, start
+from seismark.streaming.runner import TableJob, start, start_appending
 
 _WINDOW_SCHEMA = """
     window_start timestamp, lat_cell bigint, lon_cell bigint, event_count bigint,
@@ -58,13 +58,7 @@ class SlidingSwarms(TableJob):
             .where(F.col("event_count") >= self._rule.min_events)
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
-        return start(
-            swarms,
-            lambda changed, batch_id: self._changes.append(batch_id, changed),
-            self.checkpoint,
-            interval,
-            self._changes.has,
-        )
+        return start_appending(swarms, self._changes, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         return last_per_key(self._changes.read(), ["window_start", *CELL], ["event_count"])
