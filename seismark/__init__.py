@@ -1,8 +1,8 @@
 """Seismic event analytics on Apache Spark.
 
-``functions`` holds column expressions, ``operators`` and ``models`` transform DataFrames,
-``sources`` reads and writes them, ``streaming`` runs the long-lived jobs, and ``plans`` wires all
-of these into named queries over a folder of captured tables. Importing starts no session.
+``functions`` holds column expressions, ``operators`` and ``models`` transform DataFrames, and
+``sources`` reads and writes them. ``jobs`` and ``streaming`` run them against an event store, and
+``plans`` wires all of these into named queries over captured tables. Importing starts no session.
 """
 
 __version__ = "0.1.0"

@@ -172,6 +172,12 @@ def _rule(options: Options) -> SwarmRule:
     return SwarmRule(options.swarm_hours, options.min_events, options.radius_km)
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"must be a positive whole number, not {text}")
+    return int(text)
+
+
 def _add_store(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="root folder of the event store")
     parser.add_argument("--namespace", help="prefix of the store's two catalog namespaces")
@@ -192,9 +198,9 @@ def _add_clock(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_rule(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--swarm-hours", type=int, default=SwarmRule.hours)
-    parser.add_argument("--min-events", type=int, default=SwarmRule.min_events)
-    parser.add_argument("--radius-km", type=int, default=SwarmRule.radius_km)
+    parser.add_argument("--swarm-hours", type=_positive, default=SwarmRule.hours)
+    parser.add_argument("--min-events", type=_positive, default=SwarmRule.min_events)
+    parser.add_argument("--radius-km", type=_positive, default=SwarmRule.radius_km)
 
 
 def _add_out(parser: argparse.ArgumentParser) -> None:
@@ -214,7 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seismark", description="Seismic event analytics on Spark.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     commands.add_parser("list", help="List the named queries.")
 
     def command(handler: Callable, *groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
@@ -235,7 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
     ingesting.add_argument("--into", choices=("table", "indexed-table", "database"), default="table")
     ingesting.add_argument("--strict", action="store_true", help="fail on an event without time or position")
     refreshing = command(refresh, _add_store, _add_clock, _add_rule, _add_interval(settings.REFRESH_INTERVAL_SECONDS))
-    refreshing.add_argument("--window-hours", type=int, default=DashboardSettings.window_hours)
+    refreshing.add_argument("--window-hours", type=_positive, default=DashboardSettings.window_hours)
     command(run, _add_feed, _add_topic, _add_store, _add_clock, _add_rule)
 
     following = command(follow, _add_out, _add_interval(settings.INGEST_INTERVAL_SECONDS))

@@ -42,21 +42,23 @@ class Folder:
 
     @contextmanager
     def staged(self) -> Iterator[OwnFolder]:
-        """Fill a hidden sibling, then rename it to this folder, which must not exist yet.
+        """Fill a hidden folder, then rename it to this folder, which must not exist yet.
 
         Readers see all of the contents or none. This needs atomic renames, as Spark's streaming
-        checkpoints do. If the block discards the sibling, nothing appears.
+        checkpoints do. If the block discards the hidden folder, nothing appears.
         """
         if self.exists():
             raise FileExistsError(self.path)
-        pending = OwnFolder(self.spark, f"{posixpath.dirname(self.path)}/_pending-{uuid.uuid4().hex}")
+        # Spark skips names that begin with an underscore. One level down, the files can be read
+        # back by their own path.
+        hidden = OwnFolder(self.spark, f"{posixpath.dirname(self.path)}/_pending-{uuid.uuid4().hex}")
+        pending = OwnFolder(self.spark, f"{hidden.path}/files")
         try:
             yield pending
             if pending.exists():
                 pending.move_to(self)
-        except BaseException:
-            pending.discard()
-            raise
+        finally:
+            hidden.discard()
 
 
 class OwnFolder(Folder):

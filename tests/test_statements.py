@@ -3,12 +3,15 @@
 import pytest
 
 from seismark.plans.catalog import all_queries, all_statements
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, physical_plan
 
 
 @pytest.mark.parametrize("name", all_statements())
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(all_queries()[name](spark, data_dir), name, data_dir)
+    result = all_queries()[name](spark, data_dir)
+    assert_matches_statement(result, name, data_dir)
+    plan = physical_plan(result)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
 def test_every_query_says_what_it_does():
