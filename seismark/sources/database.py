@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,12 @@ SETTINGS_PREFIX = "spark.seismark.jdbc."
 _DEFAULTS = {"tsunami": "DEFAULT FALSE", "ingested_at": "DEFAULT CURRENT_TIMESTAMP"}
 _PLAIN_TYPES = {"double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "int": "INTEGER"}
 
+_LOAD_ATTEMPTS = 3
+
+# Standard SQL states: a repeated key, and the class that covers a missing table or schema.
+_DUPLICATE_KEY = "23505"
+_UNKNOWN_OBJECT = "42"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -46,7 +53,7 @@ DIALECTS = {
     # Derby ignores trailing spaces when it compares text, so the id's length completes the key.
     "derby": Dialect(
         jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
-        id_type="VARCHAR(1024)",
+        id_type="VARCHAR(5000)",
         text_type="CLOB",
         time_type="TIMESTAMP",
         key='id_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("event_id")), '
@@ -95,8 +102,7 @@ class EventDatabase:
             try:
                 statement.executeQuery(f"SELECT 1 FROM {self.table} WHERE 1 = 0")
             except Py4JJavaError as error:
-                # SQL state class 42 covers a table or schema that is not there.
-                if error.java_exception.getSQLState().startswith("42"):
+                if self._sql_state(error).startswith(_UNKNOWN_OBJECT):
                     return False
                 raise
         return True
@@ -118,15 +124,14 @@ class EventDatabase:
         Executors fill a staging table in parallel, and one statement then moves the rows over.
         Columns that ``events`` lacks take their defaults.
         """
-        fields = [name for name in schemas.STORED_FIELDS if name in events.columns]
-        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {staging} ({', '.join(map(self._column, fields))})")
-        try:
-            writer = events.select(fields).write.option("numPartitions", self._connections)
-            writer.jdbc(self.url, staging, "append", self._properties)
-            return self._execute(self.insert_statement(staging, fields))
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        for _ in range(_LOAD_ATTEMPTS - 1):
+            try:
+                return self._load_once(events)
+            except Py4JJavaError as error:
+                # After a stage retry, two attempts at one task can both have staged their rows.
+                if self._sql_state(error) != _DUPLICATE_KEY:
+                    raise
+        return self._load_once(events)
 
     def read(self) -> DataFrame:
         """The thirteen columns, read in time ranges that hold about equally many rows."""
@@ -139,6 +144,17 @@ class EventDatabase:
         rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=properties)
         return rows.select(*schemas.STORED_FIELDS)
 
+    def _load_once(self, events: DataFrame) -> int:
+        fields = [name for name in schemas.STORED_FIELDS if name in events.columns]
+        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
+        self._execute(f"CREATE TABLE {staging} ({', '.join(map(self._column, fields))})")
+        try:
+            writer = events.select(fields).write.option("numPartitions", self._connections)
+            writer.jdbc(self.url, staging, "append", self._properties)
+            return self._execute(self.insert_statement(staging, fields))
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
     def _time_bounds(self) -> list[str]:
         """Walk the time index once, noting a value after every equal share of the rows."""
         share = int(self._value(f"SELECT COUNT(*) FROM {self.table}")) // self._connections
@@ -154,6 +170,12 @@ class EventDatabase:
             bounds.append(bound)
         return bounds
 
+    def _sql_state(self, error: Py4JJavaError) -> str:
+        """The state that the database reported; empty for an error that came from elsewhere."""
+        cause = error.java_exception
+        is_from_database = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
+        return (is_from_database and cause.getSQLState()) or ""
+
     def _column(self, name: str) -> str:
         types = {**_PLAIN_TYPES, "string": self.dialect.text_type, "timestamp": self.dialect.time_type}
         return f'"{name}" {self.dialect.id_type if name == "event_id" else types[schemas.STORED_TYPES[name]]}'

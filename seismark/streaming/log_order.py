@@ -125,7 +125,8 @@ class ExpiringDedup(TableJob):
             passed = sightings.selectExpr("msg_offset", f"first_clock - {seen_before} AS unseen_for").where(
                 f"msg_offset IS NOT NULL AND (unseen_for IS NULL OR unseen_for > {self._memory_micros})"
             )
-            self._forwarded.append(batch_id, batch.drop("micros").distinct().join(passed, "msg_offset", "left_semi"))
+            once_each = batch.drop("micros").dropDuplicates(["msg_offset"])
+            self._forwarded.append(batch_id, once_each.join(passed, "msg_offset", "left_semi"))
 
         alive = sightings.where(F.col("seen_at") >= clock - self._memory_micros)
         position = self.spark.sql(f"SELECT {last_offset}L AS last_offset, {clock}L AS clock")

@@ -4,6 +4,7 @@ from datetime import timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyarrow import parquet
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seismark import schemas, session
@@ -243,6 +244,17 @@ class TestDatabase:
             database.load(events(spark, [event("fine"), event("bad", latitude=None), event("also fine")]))
         assert database.read().count() == 0
 
+    def test_rows_staged_twice_are_stored_once(self, spark, database, monkeypatch):
+        write = DataFrameWriter.jdbc
+
+        def write_twice_the_first_time(*arguments):
+            monkeypatch.undo()
+            write(*arguments)
+            write(*arguments)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_the_first_time)
+        assert database.load(events(spark, [event("a"), event("long" * 1000)])) == 2
+
     def test_time_ranges_hold_every_row_once_and_are_balanced(self, spark, database):
         times = [NOW - timedelta(microseconds=i**5) for i in range(400)]
         database.load(events(spark, [event(i, event_time=time) for i, time in enumerate(times + times[:1] * 20)]))
