@@ -63,7 +63,7 @@ def publish(spark: SparkSession, options: Options) -> None:
     """Turn feed polls into one message per new event."""
     store, topic = _store(spark, options), open_topic(spark, options.topic)
     quarantine, checkpoint = store.quarantine_path("feed"), store.progress_path("publish")
-    finish(*start_publishing(_polls(spark, options), topic, quarantine, checkpoint, options.interval))
+    finish(start_publishing(_polls(spark, options), topic, quarantine, checkpoint, options.interval))
 
 
 def ingest(spark: SparkSession, options: Options) -> None:

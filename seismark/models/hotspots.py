@@ -6,12 +6,18 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import area_id, cartesian, on_globe
+from seismark.session import materialize
 from seismark.sources.folders import write_parquet
 
+_AXES = ("x", "y", "z")
+
+# Events are pooled in the squares of this grid, of which there are about a million.
+_POOL_DEGREES = 0.25
+
 # Starting centres are chosen among the squares of this grid, of which there are 2,592.
 _SEED_DEGREES = 5
 _SEED_ATTEMPTS = 4
@@ -30,25 +36,27 @@ class Hotspots:
 
     @classmethod
     def fit(cls, events: DataFrame, count: int = 20, seed: int = 0) -> Hotspots:
-        """Start from a coarse summary of the events, then refine on all of them until settled."""
-        points = _points(events)
-        squares = points.groupBy(area_id(_SEED_DEGREES)).agg(*(F.sum(axis) for axis in "xyz")).collect()
-        model = cls(_seed(np.array([square[1:] for square in sorted(squares)]).reshape(-1, 3), count, seed))
-        while len(model.centres):
-            improved = model._improved(points, count)
-            if improved is None:
-                break
+        """Settle the centres on ever finer summaries of the events, and last on the events themselves.
+
+        The many passes of k-means thus read a table of bounded size. The events are read once to
+        pool them, and usually once more to confirm the result.
+        """
+        points = _points(events).withColumn("weight", F.lit(1.0))
+        squares = materialize(_pooled(points))
+        coarse = squares.groupBy("seed_area").agg(_total()).collect()
+        totals = np.array([square.total for square in sorted(coarse)]).reshape(-1, 3)
+        return cls(_seed(totals, count, seed))._settled(squares, count)._settled(points, count)
+
+    def _settled(self, points: DataFrame, count: int) -> Hotspots:
+        model = self
+        while len(model.centres) and (improved := model._improved(points, count)):
             model = improved
         return model
 
     def _improved(self, points: DataFrame, count: int) -> Hotspots | None:
-        """Move each centre to its events, and give missing centres the worst-served events."""
-        groups = (
-            self._assigned(points)
-            .groupBy("centre_id")
-            .agg(F.expr("array(sum(x), sum(y), sum(z)) AS total"), F.expr("max(array(cost, x, y, z)) AS farthest"))
-            .collect()
-        )
+        """Move each centre to its points, and give missing centres the worst-served points."""
+        farthest = F.max(F.array("cost", *_AXES)).alias("farthest")
+        groups = self._assigned(points).groupBy("centre_id").agg(_total(), farthest).collect()
         groups.sort(key=lambda group: group.centre_id)
         current = self.centres[[group.centre_id for group in groups]]
         means = _directions(np.array([group.total for group in groups]), current)
@@ -68,7 +76,7 @@ class Hotspots:
 
     def assign(self, events: DataFrame) -> DataFrame:
         """Add the nearest ``centre_id`` and the squared distance to it, as ``cost``."""
-        return self._assigned(_points(events)).drop("x", "y", "z")
+        return self._assigned(_points(events)).drop(*_AXES)
 
     def summary(self, events: DataFrame) -> DataFrame:
         """Each centre's position, with the number and total cost of its events."""
@@ -89,7 +97,7 @@ class Hotspots:
 
     def _assigned(self, points: DataFrame) -> DataFrame:
         costs = ", ".join(
-            " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip("xyz", centre))
+            " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(_AXES, centre))
             for centre in self.centres.tolist()
         )
         return points.selectExpr("*", f"CAST(array({costs}) AS array<double>) AS costs").selectExpr(
@@ -111,6 +119,20 @@ def _points(events: DataFrame) -> DataFrame:
     return events.where(on_globe()).withColumns(cartesian())
 
 
+def _total() -> Column:
+    return F.array(*(F.sum(F.col("weight") * F.col(axis)) for axis in _AXES)).alias("total")
+
+
+def _pooled(points: DataFrame) -> DataFrame:
+    """One point per square, weighted so that it adds to a centre what all of the square's points do."""
+    return (
+        points.groupBy(area_id(_SEED_DEGREES).alias("seed_area"), area_id(_POOL_DEGREES))
+        .agg(*(F.sum(axis).alias(axis) for axis in _AXES))
+        .withColumn("weight", F.hypot("x", F.hypot("y", "z")))
+        .select("seed_area", "weight", *((F.col(axis) / F.col("weight")).alias(axis) for axis in _AXES))
+    )
+
+
 def _directions(totals: np.ndarray, fallback: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(totals, axis=1, keepdims=True)
     return np.divide(totals, lengths, out=fallback.copy(), where=lengths > 0)

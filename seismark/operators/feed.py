@@ -112,21 +112,34 @@ def first_seen(features: DataFrame, order: tuple[str, str]) -> DataFrame:
     return first_per_key(well_formed(features, order), ["event_id"], order)
 
 
-def poll_rejects(polls: DataFrame) -> DataFrame:
-    """Every failed poll, at ``feature_index`` -1, and every malformed feature, with its raw text."""
+def poll_listings(polls: DataFrame) -> DataFrame:
+    """Every feature with its event fields, and every failed poll at ``feature_index`` -1.
+
+    Failed polls and malformed features have a ``reason``, and only they keep their ``raw_text``.
+    """
     return (
         poll_features(polls, keep_bare_polls=True)
-        .where("poll_fault IS NOT NULL OR (feature_index IS NOT NULL AND fault IS NOT NULL)")
+        .where("poll_fault IS NOT NULL OR feature_index IS NOT NULL")
         .selectExpr(
             "poll_id",
             "coalesce(feature_index, -1) AS feature_index",
-            "event_id",
+            *EVENT_FIELDS,
             "coalesce(poll_fault, fault) AS reason",
-            "coalesce(failed_body, raw_text) AS raw_text",
+            "if(fault IS NULL, NULL, coalesce(failed_body, raw_text)) AS raw_text",
         )
     )
 
 
+def rejected(listings: DataFrame) -> DataFrame:
+    """Those ``poll_listings`` that belong in the quarantine."""
+    return listings.where("reason IS NOT NULL").select(*POLL_ORDER, "event_id", "reason", "raw_text")
+
+
+def poll_rejects(polls: DataFrame) -> DataFrame:
+    """Every failed poll and every malformed feature, with its raw text."""
+    return rejected(poll_listings(polls))
+
+
 def snapshot_rejects(features: DataFrame) -> DataFrame:
     """Every malformed feature of the archive, as JSON text."""
     return features.where("fault IS NOT NULL").selectExpr(

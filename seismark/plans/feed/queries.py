@@ -8,7 +8,7 @@ from seismark.jobs import loads
 from seismark.operators import feed, feed_audit, revisions
 from seismark.plans import copy_of_events, new_store
 from seismark.schemas import EVENT_FIELDS
-from seismark.sources.captures import read_capture
+from seismark.sources.captures import read_capture, read_documents
 
 
 def _archived_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,28 +27,28 @@ def feed_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every failed poll and malformed feature with its raw text, and list the reasons."""
-    rejects = feed.poll_rejects(read_capture(spark, data_dir, "feed_polls"))
+    rejects = feed.poll_rejects(read_documents(spark, data_dir, "feed_polls"))
     return new_store(spark, "feed").quarantine("feed", rejects).drop("raw_text")
 
 
 def feed_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each poll the newly seen events and the distinct events so far."""
-    return feed_audit.novelty(read_capture(spark, data_dir, "feed_polls"))
+    return feed_audit.novelty(read_documents(spark, data_dir, "feed_polls"))
 
 
 def feed_restart_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events that each collector run sends again if a restart forgets the seen ids."""
-    return feed_audit.restart_repeats(read_capture(spark, data_dir, "feed_polls"))
+    return feed_audit.restart_repeats(read_documents(spark, data_dir, "feed_polls"))
 
 
 def feed_listing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how long events took from happening to first being seen in the feed."""
-    return feed_audit.listing_lag(read_capture(spark, data_dir, "feed_polls"))
+    return feed_audit.listing_lag(read_documents(spark, data_dir, "feed_polls"))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a collector run got no usable response."""
-    return feed_audit.outages(read_capture(spark, data_dir, "feed_polls"))
+    return feed_audit.outages(read_documents(spark, data_dir, "feed_polls"))
 
 
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from seismark.operators import message_audit, messages
 from seismark.operators.validation import REQUIRED_FIELDS
 from seismark.plans import new_store
 from seismark.session import run_folder
-from seismark.sources.captures import read_capture
+from seismark.sources.captures import read_capture, read_documents
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each event that was listed or sent, but is not stored, to where it stopped."""
     return message_audit.undelivered_events(
-        read_capture(spark, data_dir, "feed_polls"),
+        read_documents(spark, data_dir, "feed_polls"),
         read_capture(spark, data_dir, "quake_messages"),
         read_capture(spark, data_dir, "quakes"),
     )

@@ -87,7 +87,7 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{store.root}/topic")
     quarantine, checkpoint = store.quarantine_path("feed"), store.progress_path("publish")
     for _ in polls.deliveries():
-        finish(*start_publishing(polls.inbox.stream(), topic, quarantine, checkpoint, interval=None))
+        finish(start_publishing(polls.inbox.stream(), topic, quarantine, checkpoint, interval=None))
     as_written = ddl({**EVENT_TYPES, "event_time": "string"})
     return with_parsed(topic.read(), "message", utf8_text(F.col("payload")), as_written).select("message.*")
 

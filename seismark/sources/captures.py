@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.sources.batches import BatchLog
+from seismark.sources.folders import Folder
 
 SCHEMAS = {
     "quakes": schemas.STORED_EVENT,
@@ -29,6 +30,7 @@ _ARRIVAL = {
 }
 
 _FEWEST_ROWS_PER_FILE = 500
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def capture_path(data_dir: str, name: str) -> str:
@@ -40,6 +42,19 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(capture_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_capture`` for polls or messages that are about to be parsed.
+
+    JSON compresses so well that one file split holds a great deal of parsing. A capture too small to
+    give every core a split is therefore spread out first; a larger one is parsed where it lies.
+    """
+    rows = read_capture(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if Folder(spark, capture_path(data_dir, name)).size() >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, F.expr(_ARRIVAL[name]))
+
+
 class Replay:
     """Feeds a capture, unchanged and in arrival order, to a streaming job's input folder.
 

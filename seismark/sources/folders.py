@@ -33,12 +33,19 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def numbered_children(self) -> list[int]:
-        """The children whose names are numbers, in rising order."""
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def child_names(self) -> list[str]:
+        """The names of the files and folders directly inside this one."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(int(name) for name in names if name.isdigit())
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def numbered_children(self) -> list[int]:
+        """The children whose names are numbers, in rising order."""
+        return sorted(int(name) for name in self.child_names() if name.isdigit())
 
     @contextmanager
     def staged(self) -> Iterator[OwnFolder]:

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import hashlib
 import secrets
-from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.functions.times import as_utc, from_micros, hours_before, utc_date
 from seismark.operators.keys import first_per_key, without_keys
 from seismark.operators.validation import BROKEN_RULE, is_valid
-from seismark.session import WRITE_DEFAULTS, default_settings, materialize
+from seismark.session import WRITE_DEFAULTS, default_settings, materialize, no_rows
 from seismark.sources.batches import VersionedTables
 from seismark.sources.folders import Folder, save
 
+_DATE_PREFIX = "event_date="
+_EPOCH = date(1970, 1, 1)
+
 
 class Readiness(NamedTuple):
     """``states`` holds 'missing', 'empty' or 'ready' for each window asked about."""
@@ -28,7 +31,11 @@ class Readiness(NamedTuple):
 
 
 class EventTable:
-    """Read access to stored events in Parquet, flat or with one folder per ``event_date``."""
+    """Read access to stored events in Parquet, flat or with one folder per ``event_date``.
+
+    Spark lists every file of a table before it prunes partitions. A read of some dates therefore
+    names their folders, and costs the same however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, path: str, by_date: bool = False):
         self.spark = spark
@@ -41,30 +48,52 @@ class EventTable:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The thirteen stored columns, optionally only from ``since`` on."""
-        events = self.spark.read.schema(self._schema).parquet(self.folder.path)
-        if since is not None:
-            events = events.where(F.col("event_time") >= as_utc(since))
-            if self._by_date:
-                events = events.where(F.col("event_date") >= as_utc(since).date())
-        return events.drop("event_date")
-
-    def read_days(self, days: Sequence[int]) -> DataFrame:
+        if since is None:
+            return self._reader().parquet(self.folder.path).drop("event_date")
+        first_date = as_utc(since).date()
+        events = self._in_dates(lambda day: day >= first_date).where(F.col("event_date") >= first_date)
+        return events.where(F.col("event_time") >= as_utc(since)).drop("event_date")
+
+    def read_days(self, days: Collection[int]) -> DataFrame:
         """The events of some UTC dates, given as days since the epoch."""
-        events = self.spark.read.schema(self._schema).parquet(self.folder.path)
-        date = F.col("event_date") if self._by_date else utc_date("event_time")
-        return events.where(F.unix_date(date).isin(days)).drop("event_date")
+        events = self._in_dates(lambda day: (day - _EPOCH).days in days)
+        return events.where(F.unix_date("event_date").isin(list(days))).drop("event_date")
 
     def stream(self) -> DataFrame:
         """The stored events, followed by those that any job adds later."""
         return self.spark.readStream.schema(self._schema).parquet(self.folder.path).drop("event_date")
 
     def readiness(self, windows: Sequence[tuple[datetime, int]]) -> Readiness:
-        """Probe trailing windows, given as clock value and hours, in one pass over one column."""
+        """Probe trailing windows, given as clock value and hours.
+
+        Only the windows' own dates are read. The number of rows comes from the files' footers.
+        """
         if not self.exists():
             return Readiness(["missing"] * len(windows), None)
-        latest = F.max("event_time")
-        rows, *ready = self.read().agg(F.count("*"), *(latest >= hours_before(*window) for window in windows)).first()
-        return Readiness(["ready" if is_ready else "empty" for is_ready in ready], rows)
+        starts = [hours_before(*window) for window in windows]
+        ready = self.read(since=min(starts)).agg(*(F.max("event_time") >= start for start in starts)).first()
+        return Readiness(["ready" if is_ready else "empty" for is_ready in ready], self.read().count())
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._schema)
+
+    def _in_dates(self, is_wanted: Callable[[date], bool]) -> DataFrame:
+        """At least the events of the wanted dates, with their ``event_date``."""
+        if not self._by_date:
+            return self._reader().parquet(self.folder.path).withColumn("event_date", utc_date("event_time"))
+        names = (name for name in self.folder.child_names() if name.startswith(_DATE_PREFIX))
+        paths = [f"{self.folder.path}/{name}" for name in names if _may_be_wanted(name, is_wanted)]
+        if not paths:
+            return no_rows(self.spark, self._schema)
+        return self._reader().option("basePath", self.folder.path).parquet(*paths)
+
+
+def _may_be_wanted(folder_name: str, is_wanted: Callable[[date], bool]) -> bool:
+    try:
+        return is_wanted(date.fromisoformat(folder_name.removeprefix(_DATE_PREFIX)))
+    except ValueError:
+        # No range is checked on the way in, so a year can lie beyond those that Python knows.
+        return True
 
 
 class EventStore:

@@ -56,7 +56,7 @@ class PublishDelays(TableJob):
         reach = [F.timestamp_micros(F.lit(at)) for at in (first - self._tolerance, last + self._tolerance)]
 
         new_listings = arrivals.where("poll_id IS NOT NULL").select(*_LISTING)
-        new_sent = arrivals.where("poll_id IS NULL").select("event_id", "msg_offset", "sent_at")
+        new_sent = arrivals.where("poll_id IS NULL").select("event_id", "msg_offset", "sent_at").distinct()
         self._sent.append(batch_id, new_sent)
 
         # Every listing is in the log once without a match. An earlier one can only gain a match

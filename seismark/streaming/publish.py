@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.operators import feed
+from seismark.operators.keys import matching_keys
 from seismark.operators.messages import payload
 from seismark.settings import POLL_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog
 from seismark.sources.topics import Topic
-from seismark.streaming.runner import first_arrivals, start, start_appending
+from seismark.streaming.runner import cached, first_arrivals, start
 
 FEED_REJECT = "poll_id bigint, feature_index int, event_id string, reason string, raw_text string"
 
@@ -21,21 +23,27 @@ def start_publishing(
     quarantine_path: str,
     checkpoint: str,
     interval: float | None = POLL_INTERVAL_SECONDS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Publish each id's first well-formed feature, and quarantine failed polls and bad features.
 
-    An event goes out as first listed, even without a magnitude. Seen ids survive restarts. Rejects
-    have a query of their own, which keeps them out of the state.
+    An event goes out as first listed, even without a magnitude. Seen ids survive restarts and never
+    expire, so the state holds nothing but each id and where it was first listed. The features
+    bypass it, and each batch picks out those at the positions that the state reports as new.
     """
-    listed = feed.well_formed(feed.poll_features(polls), feed.POLL_ORDER)
-    unseen = first_arrivals(listed, "event_id", feed.POLL_ORDER)
-    messages = unseen.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
+    listings = feed.poll_listings(polls)
+    positions = listings.where("reason IS NULL").select("event_id", *feed.POLL_ORDER)
+    firsts = first_arrivals(positions, "event_id", feed.POLL_ORDER).select(*feed.POLL_ORDER)
+    both = listings.withColumn("is_mark", F.lit(False)).unionByName(
+        firsts.withColumn("is_mark", F.lit(True)), allowMissingColumns=True
+    )
     quarantine = BatchLog(polls.sparkSession, quarantine_path, FEED_REJECT)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(batch_id, batch, feed.POLL_ORDER)
-
-    return [
-        start(messages, publish, f"{checkpoint}/messages", interval, topic.has_published),
-        start_appending(feed.poll_rejects(polls), quarantine, f"{checkpoint}/rejects", interval),
-    ]
+        with cached(batch):
+            listed, marks = batch.where("NOT is_mark"), batch.where("is_mark")
+            quarantine.append(batch_id, feed.rejected(listed))
+            unseen = matching_keys(listed, marks, feed.POLL_ORDER)
+            messages = unseen.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
+            topic.publish(batch_id, messages, feed.POLL_ORDER)
+
+    return start(both, publish, checkpoint, interval, topic.has_published)

@@ -20,7 +20,7 @@ def catch_up(
     polls: DataFrame, topic: Topic, store: EventStore, as_of: datetime, rule: SwarmRule = SwarmRule()
 ) -> DataFrame:
     """Run each stage over what has arrived since its last run, and return the published swarms."""
-    finish(*start_publishing(polls, topic, store.quarantine_path("feed"), store.progress_path("publish"), None))
+    finish(start_publishing(polls, topic, store.quarantine_path("feed"), store.progress_path("publish"), None))
     finish(
         start_ingestion(topic.stream(), store, store.quarantine_path("messages"), store.progress_path("ingest"), None)
     )

@@ -153,6 +153,15 @@ def test_a_window_prunes_dates(store):
     assert "2024-01-30" in plan.partition("PartitionFilters")[2].splitlines()[0]
 
 
+def test_a_window_lists_only_the_files_of_its_dates(spark, store):
+    year_20000 = F.timestamp_seconds(F.lit(569_000_000_000))
+    store.insert_if_absent(events(spark, [event("old", event_time=at(days=-9))]), ["event_id"])
+    store.insert_if_absent(events(spark, [event("far ahead")]).withColumn("event_time", year_20000), ["event_id"])
+    window = store.events.read(since=at(hours=-1))
+    assert tuples(window, "event_id") == [("far ahead",), ("stored",)]
+    assert len(window.inputFiles()) == 2 and len(store.events.read().inputFiles()) == 3
+
+
 def test_a_failed_version_leaves_the_previous_one(spark, tmp_path):
     versions = VersionedTables(spark, str(tmp_path))
     versions.publish({"one": spark.range(1), "other": spark.range(2)})

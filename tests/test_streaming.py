@@ -31,6 +31,7 @@ from tests.support import (
     frame,
     message,
     poll,
+    records,
     tuples,
     write_captures,
 )
@@ -77,8 +78,8 @@ def test_publishing_remembers_ids_across_restarts(spark, inbox, tmp_path):
     ]
     for rows in deliveries:
         quarantine, checkpoint = str(tmp_path / "rejects"), str(tmp_path / "progress")
-        finish(*start_publishing(polls.deliver(*rows), topic, quarantine, checkpoint, interval=None))
-        lose_last_commit(tmp_path / "progress" / "messages")
+        finish(start_publishing(polls.deliver(*rows), topic, quarantine, checkpoint, interval=None))
+        lose_last_commit(tmp_path / "progress")
     sent = [json.loads(payload) for _, payload in tuples(topic.read(), "msg_offset", "payload")]
     assert [(fields["event_id"], fields["magnitude"]) for fields in sent] == [("a", None), ("old", 3.0), ("new", 3.0)]
     assert list(sent[0]) == list(schemas.EVENT_FIELDS) and sent[0]["event_time"] == "2024-01-31T00:00:00+00:00"
@@ -86,6 +87,14 @@ def test_publishing_remembers_ids_across_restarts(spark, inbox, tmp_path):
     assert tuples(rejects, "poll_id", "reason") == [(1, "bad_json"), (2, "bad_coordinates")]
 
 
+def test_publishing_keeps_no_event_fields_in_its_state(spark, inbox, tmp_path):
+    polls = inbox(schemas.POLL).deliver(poll(1, [feature("a", title="A long title"), feature("a")]))
+    topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "progress")
+    finish(start_publishing(polls, topic, str(tmp_path / "rejects"), checkpoint, interval=None))
+    [remembered] = records(spark.read.format("statestore").load(checkpoint))
+    assert remembered["key"] == {"event_id": "a"} and "A long title" not in str(remembered)
+
+
 class TestIngestion:
     @pytest.fixture
     def store(self, spark, tmp_path):
