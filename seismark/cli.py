@@ -25,12 +25,12 @@ from seismark.sources.store import EventStore
 from seismark.sources.topics import open_topic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import start_indexed_ingestion, start_ingestion
+from seismark.streaming.ingest import MESSAGE_REJECT, start_indexed_ingestion, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.refresh import start_refreshing
 from seismark.streaming.runner import finish
-from seismark.streaming.summaries import CellTotals, HourlyFigures
+from seismark.streaming.summaries import CellTotals, HourlyFigures, HourlyRollup
 from seismark.streaming.swarms import SlidingSwarms, SwarmSessions
 from seismark.streaming.system import catch_up
 
@@ -44,6 +44,7 @@ _FOLLOWERS = {
     "lateness": (Lateness, ["topic"]),
     "publish-delays": (PublishDelays, ["polls", "topic"]),
     "cell-totals": (CellTotals, ["staged"]),
+    "hourly-rollup": (HourlyRollup, ["events"]),
     "sliding-swarms": (SlidingSwarms, ["events"]),
     "swarm-sessions": (SwarmSessions, ["events"]),
 }
@@ -121,6 +122,13 @@ def backfill(spark: SparkSession, options: Options) -> None:
     print(f"Added {added.count()} events")
 
 
+def repair(spark: SparkSession, options: Options) -> None:
+    """Add the events that the table lacks from those quarantined messages that can be repaired."""
+    store = _store(spark, options)
+    rejects = BatchLog(spark, options.rejects or store.quarantine_path("messages"), MESSAGE_REJECT).read()
+    print(f"Added {loads.load_repaired(store, rejects)} events")
+
+
 def status(spark: SparkSession, options: Options) -> None:
     """Say whether the event table is missing, empty or ready in each window."""
     windows = [(_clock(options), hours) for hours in settings.WINDOW_HOURS]
@@ -254,6 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--staged", required=True, help="Parquet table of staged rows")
     loading.add_argument("--strict", action="store_true", help="load each batch all or nothing")
     command(backfill, _add_store).add_argument("--archive", required=True, help="Parquet table of snapshots")
+    command(repair, _add_store).add_argument("--rejects", help="quarantine folder (default: that of ingest)")
     command(status, _add_store, _add_clock)
     command(rearrange, _add_store, _add_out).add_argument("--by", choices=layout.LAYOUT_KEYS, required=True)
     command(export, _add_out)

@@ -35,6 +35,14 @@ def chord_km(arc_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
 
 
+def area_box(degrees: int) -> list[Column]:
+    """``lat_box`` and ``lon_box``: the coordinates in whole steps, neither clamped nor wrapped."""
+    return [
+        F.floor(F.col("latitude") / degrees).alias("lat_box"),
+        F.floor(F.col("longitude") / degrees).alias("lon_box"),
+    ]
+
+
 def area_row(degrees: float) -> Column:
     """The row, from the south, of a world grid; impossible latitudes go to the nearest pole."""
     row = F.floor((F.col("latitude") + 90) / degrees)

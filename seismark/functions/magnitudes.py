@@ -1,4 +1,4 @@
-"""Colour bands and marker sizes by magnitude."""
+"""Colour bands, marker sizes and seismic moment by magnitude."""
 
 from __future__ import annotations
 
@@ -40,6 +40,12 @@ STRONG = 5.0
 # The feed's own alert levels, in rising order.
 ALERT_LEVELS = ("green", "yellow", "orange", "red")
 
+# The moment magnitude scale: log10 of the moment in newton-metres is 1.5 M + 9.1. No fault is long
+# enough for a magnitude beyond 10, so larger reports count as that.
+_MOMENT_SLOPE = 1.5
+_MOMENT_AT_ZERO = 9.1
+_LARGEST_POSSIBLE = 10.0
+
 
 def _by_band(magnitude: ColumnOrName, value: Callable[[Band], object]) -> Column:
     magnitude = as_column(magnitude)
@@ -69,3 +75,13 @@ def marker_radius(magnitude: ColumnOrName) -> Column:
     """A marker's radius in metres; the smallest one for a missing magnitude."""
     known = F.nanvl(magnitude, F.lit(0.0))
     return F.greatest(known * known * RADIUS_PER_SQUARED_MAGNITUDE, F.lit(SMALLEST_RADIUS))
+
+
+def seismic_moment(magnitude: ColumnOrName) -> Column:
+    """The size of an event in newton-metres. Unlike magnitudes, moments can be added up."""
+    return F.pow(10.0, F.least(as_column(magnitude), F.lit(_LARGEST_POSSIBLE)) * _MOMENT_SLOPE + _MOMENT_AT_ZERO)
+
+
+def moment_magnitude(moment: ColumnOrName) -> Column:
+    """The magnitude of a single event with that moment."""
+    return (F.log10(moment) - _MOMENT_AT_ZERO) / _MOMENT_SLOPE

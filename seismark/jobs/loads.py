@@ -1,4 +1,4 @@
-"""Loading staged rows and archived snapshots into an event store."""
+"""Loading staged rows, archived snapshots and repaired messages into an event store."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismark.operators import feed, staging
+from seismark.operators import feed, repairs, staging
 from seismark.operators.keys import matching_keys
 from seismark.operators.validation import judge, valid_rows
 from seismark.session import materialize
@@ -52,6 +52,11 @@ def backfill(store: EventStore, snapshots: DataFrame) -> DataFrame:
     return matching_keys(store.events.read(), absent, ["event_id"])
 
 
+def load_repaired(store: EventStore, rejects: DataFrame) -> int:
+    """Add the events that the table lacks from quarantined messages that can be repaired; return how many."""
+    return store.create().insert_if_absent(repairs.repaired(rejects), ["msg_offset"])
+
+
 def merge_revisions(store: EventStore, events: DataFrame, staged: DataFrame) -> DataFrame:
     """Bring the store's corrected copy, which starts as ``events``, up to the latest staged revisions.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seismark.functions.globe import area_box
 from seismark.functions.magnitudes import FEED_MINIMUM, STRONG
 from seismark.functions.numbers import ten_thousandths
 
@@ -18,18 +19,11 @@ _LAW = (
 )
 
 
-def _areas(degrees: int) -> list[Column]:
-    return [
-        F.floor(F.col("latitude") / degrees).alias("lat_box"),
-        F.floor(F.col("longitude") / degrees).alias("lon_box"),
-    ]
-
-
 def fit_by_area(events: DataFrame, area_degrees: int = 10, min_events: int = 30) -> DataFrame:
     """The maximum-likelihood law (Aki, 1965) of each area, from the feed's lower limit up."""
     return (
         events.where(F.col("magnitude") >= FEED_MINIMUM)
-        .groupBy(_areas(area_degrees))
+        .groupBy(area_box(area_degrees))
         .agg(
             F.expr("count(*) AS event_count"),
             F.expr("avg(magnitude) AS avg_magnitude"),
@@ -60,7 +54,7 @@ def completeness_by_area(events: DataFrame, area_degrees: int = 10, min_events:
     area = Window.partitionBy("lat_box", "lon_box")
     return (
         events.withColumn("units", ten_thousandths("magnitude"))
-        .groupBy(*_areas(area_degrees), F.expr("floor(units / 1000) AS bin"))
+        .groupBy(*area_box(area_degrees), F.expr("floor(units / 1000) AS bin"))
         .agg(F.expr("count(*) AS events"), F.expr("sum(units / 10000) AS magnitude_sum"))
         .withColumn("fullest", F.expr("min_by(bin, struct(-events, bin))").over(area))
         .where("bin >= fullest")

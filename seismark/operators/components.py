@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismark.operators.keys import join_lookup
 from seismark.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     components = passes.pop()
     for finer in reversed(passes):
         coarser = components.selectExpr("node AS component", "component AS merged")
-        components = finer.join(coarser, "component", "left").selectExpr(
+        components = join_lookup(finer, coarser, ["component"], "left").selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
     return components

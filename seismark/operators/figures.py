@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions import ColumnOrName
+from seismark.functions.times import as_utc, hours_before
 
 FIGURES = ("total_events", "strongest", "avg_magnitude", "avg_depth_km")
 
@@ -58,3 +62,25 @@ def finished_figures() -> list[ColumnOrName]:
         F.expr("try_divide(magnitude_sum, total_events) AS avg_magnitude"),
         F.expr("try_divide(depth_sum, depth_count) AS avg_depth_km"),
     ]
+
+
+def figures_from_hours(hourly: DataFrame, events: DataFrame, as_of: datetime, windows: Sequence[int]) -> DataFrame:
+    """The figures of each trailing window, from partial figures per ``hour_start``.
+
+    A window seldom starts on the hour. Only the ``events`` before its first whole hour are read, so
+    a week costs no more than an hour does.
+    """
+    on_the_hour = as_utc(as_of).replace(minute=0, second=0, microsecond=0)
+    next_hour = on_the_hour if on_the_hour == as_utc(as_of) else on_the_hour + timedelta(hours=1)
+    time = F.col("event_time")
+    edges = {hours: (time >= hours_before(as_of, hours)) & (time < hours_before(next_hour, hours)) for hours in windows}
+    edge_of = F.coalesce(*(F.when(in_edge, hours) for hours, in_edge in edges.items()))
+    from_events = partial_figures(events.where(reduce(or_, edges.values())), [edge_of.alias("window_hours")])
+
+    each_window = F.explode(F.lit(list(edges))).alias("window_hours")
+    from_hours = hourly.select("*", each_window).where(
+        F.col("hour_start") >= F.lit(next_hour) - F.make_dt_interval(hours=F.col("window_hours"))
+    )
+    empty_windows = events.sparkSession.range(1).select(each_window)
+    parts = from_hours.drop("hour_start").unionByName(from_events).unionByName(empty_windows, allowMissingColumns=True)
+    return merge_partials(parts, ["window_hours"]).select("window_hours", *finished_figures())

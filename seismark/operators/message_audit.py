@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions.documents import utf8_text, with_document
+from seismark.functions.times import hour_number, hour_start
 from seismark.operators.feed import poll_features
 from seismark.operators.messages import decode
 from seismark.operators.ordering import OrderedGroups
@@ -81,6 +82,32 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def retained_load(messages: DataFrame, retention_hours: int) -> DataFrame:
+    """For each hour with messages: what was sent in it, and what the topic held at its end.
+
+    The peak sizes the broker's disks. It is also what a consumer has to catch up on after the
+    longest outage that loses nothing.
+    """
+    hourly = (
+        messages.select("msg_offset", hour_number("sent_at").alias("hour"), F.octet_length("payload").alias("bytes"))
+        .distinct()
+        .groupBy("hour")
+        .agg(F.count("*").alias("messages"), F.sum(F.zeroifnull("bytes")).alias("bytes"))
+    )
+    just_sent = F.col("age") == 0
+    return (
+        hourly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(retention_hours - 1))))
+        .groupBy(hour_start(F.col("hour") + F.col("age")).alias("hour_start"))
+        .agg(
+            F.sum(F.when(just_sent, F.col("messages"))).alias("sent_messages"),
+            F.sum(F.when(just_sent, F.col("bytes"))).alias("sent_bytes"),
+            F.sum("messages").alias("held_messages"),
+            F.sum("bytes").alias("held_bytes"),
+        )
+        .where("sent_messages IS NOT NULL")
+    )
+
+
 def undelivered_events(polls: DataFrame, messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Each id that was listed or sent but is not stored, with the ``stage`` where it stopped."""
     listed = poll_features(polls).selectExpr(

@@ -31,23 +31,30 @@ def _busy_hours(located: DataFrame, min_events: int) -> DataFrame:
     )
 
 
+def episode_hours(located: DataFrame, min_events: int) -> DataFrame:
+    """Each cell's hours with ``min_events``, and the ``first_hour`` of the unbroken run they are in."""
+    in_order = Window.partitionBy(*CELL).orderBy("hour")
+    hour = F.col("hour")
+    starts_run = ~F.lag(hour).over(in_order).eqNullSafe(hour - 1)
+    return (
+        _busy_hours(located, min_events)
+        .withColumn("first_hour", F.when(starts_run, hour))
+        .withColumn("first_hour", F.max("first_hour").over(in_order))
+    )
+
+
 def episodes(events: DataFrame, rule: SwarmRule = SwarmRule()) -> DataFrame:
     """Each unbroken run of clock hours in which a cell had at least ``rule.min_events`` events."""
-    # Consecutive hours keep the same distance from their own row number.
-    run = F.col("hour") - F.row_number().over(Window.partitionBy(*CELL).orderBy("hour"))
     return (
-        _busy_hours(in_cell_hours(events, rule.radius_km), rule.min_events)
-        .withColumn("run", run)
-        .groupBy(*CELL, "run")
+        episode_hours(in_cell_hours(events, rule.radius_km), rule.min_events)
+        .groupBy(*CELL, hour_start("first_hour").alias("start_hour"))
         .agg(
-            hour_start(F.min("hour")).alias("start_hour"),
             F.expr("count(*) AS hours"),
             F.expr("sum(events) AS event_count"),
             F.expr("max(max_magnitude) AS max_magnitude"),
             hour_start(F.expr("min_by(hour, struct(-events, hour))")).alias("peak_hour"),
             F.expr("max(events) AS peak_events"),
         )
-        .drop("run")
     )
 
 

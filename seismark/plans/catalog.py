@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
-from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,5 +31,8 @@ def all_statements() -> dict[str, str]:
 
     A statement takes in the common subqueries of this folder by writing ``${name}``.
     """
-    common = {path.stem: path.read_text().strip() for path in _ROOT.glob("*.sql")}
-    return {path.stem: Template(path.read_text()).safe_substitute(common) for path in sorted(_ROOT.glob("*/*.sql"))}
+    return {path.stem: _expanded(path) for path in sorted(_ROOT.glob("*/*.sql"))}
+
+
+def _expanded(path: Path) -> str:
+    return re.sub(r"\$\{(\w+)}", lambda use: _expanded(_ROOT / f"{use[1]}.sql").strip(), path.read_text())

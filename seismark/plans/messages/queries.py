@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismark.operators import message_audit, messages
+from seismark.operators import message_audit, messages, repairs
 from seismark.operators.validation import REQUIRED_FIELDS
 from seismark.plans import new_store
 from seismark.session import run_folder
@@ -23,11 +23,19 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.identified_events(read_capture(spark, data_dir, "quake_messages"))
 
 
+def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = messages.decode(read_capture(spark, data_dir, "quake_messages"), REQUIRED_FIELDS)
+    return messages.rejects(messages.with_reason(decoded))
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every message that cannot be stored with its bytes, and list the broken rules."""
-    decoded = messages.decode(read_capture(spark, data_dir, "quake_messages"), REQUIRED_FIELDS)
-    rejects = messages.rejects(messages.with_reason(decoded))
-    return new_store(spark, "messages").quarantine("messages", rejects).drop("payload")
+    return new_store(spark, "messages").quarantine("messages", _rejects(spark, data_dir)).drop("payload")
+
+
+def message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the events of rejected messages that only quote a number or wrap the event in a list."""
+    return repairs.repaired(_rejects(spark, data_dir))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,11 @@ def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_audit.offset_gaps(read_capture(spark, data_dir, "quake_messages"))
 
 
+def topic_retention_load(spark: SparkSession, data_dir: str, retention_hours: int = 24) -> DataFrame:
+    """Measure per hour how many messages and bytes a topic holds if it keeps them for 24 hours."""
+    return message_audit.retained_load(read_capture(spark, data_dir, "quake_messages"), retention_hours)
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each event that was listed or sent, but is not stored, to where it stopped."""
     return message_audit.undelivered_events(

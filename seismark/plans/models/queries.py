@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from seismark.functions.grid import CELL
 from seismark.functions.magnitudes import ALERT_LEVELS
 from seismark.functions.times import hour_of, hour_start
-from seismark.models import frequency, outliers
+from seismark.models import decay, frequency, outliers
 from seismark.models.depth import DepthModel
 from seismark.models.evaluation import report_error
 from seismark.models.forecast import SwarmForecast, active_hours
 from seismark.models.hotspots import Hotspots
 from seismark.models.levels import LevelModel
 from seismark.models.triggering import History, TriggeringModel
+from seismark.operators.aftershocks import aftershock_chains
 from seismark.plans import CAPTURE_CLOCK
 from seismark.session import materialize, run_folder
 from seismark.sources.captures import read_capture
@@ -113,6 +114,12 @@ def magnitude_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.completeness_by_area(read_capture(spark, data_dir, "quakes"))
 
 
+def aftershock_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit how quickly the aftershocks of each main shock with at least 30 of them died down."""
+    events = read_capture(spark, data_dir, "quakes")
+    return decay.decay_by_family(events, aftershock_chains(events))
+
+
 def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a self-exciting model of event rates, and give each event its chance of being background."""
     events = read_capture(spark, data_dir, "quakes")

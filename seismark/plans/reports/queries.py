@@ -33,6 +33,11 @@ def strongest_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.strongest_per_cell(read_capture(spark, data_dir, "quakes"))
 
 
+def moment_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up the seismic moment per 10-degree area and day, which weighs events by their true size."""
+    return reports.moment_release(read_capture(spark, data_dir, "quakes"))
+
+
 def store_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the missing and implausible values that the event table has accepted."""
     return reports.quality_profile(read_capture(spark, data_dir, "quakes"))

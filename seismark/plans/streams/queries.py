@@ -6,7 +6,8 @@ Each query feeds a capture to its job in two deliveries, and stops and restarts
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,24 @@ from seismark.streaming.ingest import BatchReport, log_report, start_indexed_ing
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.runner import TableJob, finish
-from seismark.streaming.summaries import CellTotals, HourlyFigures
+from seismark.streaming.summaries import CellTotals, HourlyFigures, HourlyRollup
 from seismark.streaming.swarms import SlidingSwarms, SwarmSessions
 from seismark.streaming.system import catch_up
 
+Job = TypeVar("Job", bound=TableJob)
 
-def _replayed(spark: SparkSession, data_dir: str, job_type: type[TableJob], *captures: str) -> DataFrame:
+
+def _caught_up(spark: SparkSession, data_dir: str, job_type: type[Job], *captures: str) -> Job:
     folder = run_folder(spark, job_type.__name__)
     replays = [Replay(spark, data_dir, name, f"{folder}/inbox/{name}") for name in captures]
     job = job_type(spark, f"{folder}/job")
     for _ in zip(*(replay.deliveries() for replay in replays)):
         finish(job.start(*(replay.inbox.stream() for replay in replays), interval=None))
-    return job.read()
+    return job
+
+
+def _replayed(spark: SparkSession, data_dir: str, job_type: type[TableJob], *captures: str) -> DataFrame:
+    return _caught_up(spark, data_dir, job_type, *captures).read()
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +52,14 @@ def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, HourlyFigures, "quake_messages")
 
 
+def stream_window_kpis(
+    spark: SparkSession, data_dir: str, as_of: datetime = CAPTURE_CLOCK - timedelta(minutes=20)
+) -> DataFrame:
+    """Answer the four event windows from a maintained hourly rollup, at a clock between two hours."""
+    rollup = _caught_up(spark, data_dir, HourlyRollup, "quakes")
+    return rollup.trailing(read_capture(spark, data_dir, "quakes"), as_of)
+
+
 def stream_cell_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the all-time activity of every grid cell from the staged batches."""
     return _replayed(spark, data_dir, CellTotals, "staged_quakes")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismark.operators import aftershocks, clusters, duplicates, swarm_history, swarms
+from seismark.operators import aftershocks, clusters, duplicates, networks, sequences, swarm_history, swarms
 from seismark.operators.dashboard import under_headings
 from seismark.plans import CAPTURE_CLOCK, new_store
 from seismark.settings import SwarmRule
@@ -62,6 +62,16 @@ def swarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return swarm_history.episodes(read_capture(spark, data_dir, "quakes"))
 
 
+def swarm_sequence_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the true swarms among past episodes from the foreshocks and aftershocks of a main shock."""
+    return sequences.sequence_types(read_capture(spark, data_dir, "quakes"))
+
+
+def swarm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how fast, and which way, the events of each past episode drifted."""
+    return sequences.migration(read_capture(spark, data_dir, "quakes"))
+
+
 def swarm_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each event at which its cell reached the swarm threshold within a trailing hour."""
     return swarm_history.onsets(read_capture(spark, data_dir, "quakes"))
@@ -95,3 +105,15 @@ def aftershock_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_event_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find shocks that are probably stored twice, under the ids of different networks."""
     return duplicates.duplicate_candidates(read_capture(spark, data_dir, "quakes"))
+
+
+def network_magnitude_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by how much two networks differ in the magnitudes that they give to the same shocks."""
+    return networks.magnitude_bias(duplicate_event_candidates(spark, data_dir))
+
+
+def merged_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the events with each shock once, however many networks reported it."""
+    events = read_capture(spark, data_dir, "quakes")
+    shocks = networks.merged_catalogue(events, duplicates.duplicate_candidates(events))
+    return new_store(spark, "shocks").publish_table("shocks", shocks)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,27 +39,31 @@ class StrongAlerts(TableJob):
 
 
 def _alerts(messages: DataFrame) -> DataFrame:
-    report = "struct(msg_offset, batch_time, sent_at, CAST(magnitude AS double) AS magnitude)"
+    report = F.struct("msg_offset", "batch_time", "sent_at", F.col("magnitude").cast("double").alias("magnitude"))
     firsts = (
         stamped(valid_messages(messages))
         .withColumn("band", band_name("magnitude"))
         .groupBy("event_id")
-        .agg(*(F.expr(f"min({report}) FILTER (WHERE band = '{name}') AS {name}") for name in _NAMES))
+        .agg(*(F.min(F.when(F.col("band") == name, report)).alias(name) for name in _NAMES))
     )
     return (
-        firsts.selectExpr("event_id", f"inline(array({', '.join(map(_first_in_band, _ALERTING))}))")
-        .where("report.batch_time = current_timestamp() AND NOT outranked")
+        firsts.select("event_id", F.inline(F.array(*map(_first_in_band, _ALERTING))))
+        .where((F.col("report.batch_time") == F.current_timestamp()) & F.col("is_rise"))
         .select("event_id", "band", "report.msg_offset", "report.sent_at", "report.magnitude", "previous_band")
     )
 
 
-def _first_in_band(name: str) -> str:
-    """SQL for an id's first ``report`` in a band, set against the bands that it was in before."""
-    rank = _NAMES.index(name)
-    came_before = {other: f"{other}.msg_offset < {name}.msg_offset" for other in _NAMES}
-    outranked = " OR ".join(["false", *(came_before[higher] for higher in _NAMES[rank + 1 :])])
-    previous = " ".join(f"WHEN {came_before[lower]} THEN '{lower}'" for lower in reversed(_NAMES[:rank]))
-    return (
-        f"struct('{name}' AS band, {name} AS report, coalesce({outranked}, false) AS outranked,"
-        f" CASE {previous} END AS previous_band)"
+def _first_in_band(name: str) -> Column:
+    """An id's first ``report`` in a band, set against the highest band that it was in before."""
+
+    def came_before(other: str) -> Column:
+        return F.col(other)["msg_offset"] < F.col(name)["msg_offset"]
+
+    previous = F.coalesce(*(F.when(came_before(other), other) for other in reversed(_NAMES)))
+    is_rise = previous.isNull() | previous.isin(_NAMES[: _NAMES.index(name)])
+    return F.struct(
+        F.lit(name).alias("band"),
+        F.col(name).alias("report"),
+        previous.alias("previous_band"),
+        is_rise.alias("is_rise"),
     )

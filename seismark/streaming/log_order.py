@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,16 +53,20 @@ class Lateness(TableJob):
         return start(times, self._count, self.checkpoint, interval, self._versions.has)
 
     def read(self) -> DataFrame:
-        rows = ", ".join(
-            f"struct({minutes} AS allowance_minutes, coalesce(max(messages), 0) AS messages, "
-            f"coalesce(max(too_late[{index}]), 0) AS too_late)"
+        """One row per allowance. Aggregating the tally gives them even before the first batch."""
+        rows = (
+            F.struct(
+                F.lit(minutes).alias("allowance_minutes"),
+                F.zeroifnull(F.max("messages")).alias("messages"),
+                F.zeroifnull(F.max(F.get("too_late", index))).alias("too_late"),
+            )
             for index, minutes in enumerate(self._allowances)
         )
         return (
             self._tally()
-            .selectExpr(f"array({rows}) AS allowances")
-            .selectExpr("inline(allowances)")
-            .selectExpr("*", "try_divide(too_late, messages) AS late_share")
+            .agg(F.array(*rows).alias("allowances"))
+            .select(F.inline("allowances"))
+            .withColumn("late_share", F.try_divide("too_late", "messages"))
         )
 
     def _tally(self) -> DataFrame:
@@ -117,22 +121,28 @@ class ExpiringDedup(TableJob):
         with cached(batch):
             clocked = _with_clock_before(batch.select("msg_offset", "event_id", "micros"), last_offset, clock)
             spans = materialize(self._spans(clocked))
-            last_offset, clock = spans.selectExpr("max(last_offset)", "max(seen_at)").first()
-            if last_offset is None:
+            clock = spans.agg(F.max("seen_at")).first()[0]
+            if clock is None:
                 return
             sightings = spans.unionByName(self.remembered(), allowMissingColumns=True)
-            seen_before = "lag(seen_at) OVER (PARTITION BY event_id ORDER BY msg_offset NULLS FIRST)"
-            passed = sightings.selectExpr("msg_offset", f"first_clock - {seen_before} AS unseen_for").where(
-                f"msg_offset IS NOT NULL AND (unseen_for IS NULL OR unseen_for > {self._memory_micros})"
-            )
             once_each = batch.drop("micros").dropDuplicates(["msg_offset"])
-            self._forwarded.append(batch_id, once_each.join(passed, "msg_offset", "left_semi"))
+            self._forwarded.append(batch_id, once_each.join(self._passed(sightings), "msg_offset", "left_semi"))
 
         alive = sightings.where(F.col("seen_at") >= clock - self._memory_micros)
-        position = self.spark.sql(f"SELECT {last_offset}L AS last_offset, {clock}L AS clock")
+        position = spans.agg(F.max("last_offset").alias("last_offset"), F.max("seen_at").alias("clock"))
         ids = alive.groupBy("event_id").agg(F.expr("max(seen_at) AS seen_at"))
         self._versions.publish({"ids": ids, "position": position}, batch_id)
 
+    def _passed(self, sightings: DataFrame) -> DataFrame:
+        """The offsets at which an id is new or was forgotten. Remembered sightings have no offset."""
+        in_order = Window.partitionBy("event_id").orderBy(F.asc_nulls_first("msg_offset"))
+        unseen_for = F.col("unseen_for")
+        return (
+            sightings.withColumn("unseen_for", F.col("first_clock") - F.lag("seen_at").over(in_order))
+            .where(F.isnotnull("msg_offset") & (unseen_for.isNull() | (unseen_for > self._memory_micros)))
+            .select("msg_offset")
+        )
+
     def _spans(self, clocked: DataFrame) -> DataFrame:
         """One row per id and stretch of the clock as long as the memory, however often it is sent.
 

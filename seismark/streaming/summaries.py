@@ -7,18 +7,20 @@ or per cell, and each batch merges its new events into the next version of it.
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.functions.grid import CELL, with_cells
 from seismark.functions.times import hour_number, hour_start
+from seismark.operators import figures
 from seismark.operators.activity import ACTIVITY_SCHEMA, MEAN_MAGNITUDE, as_activity, merge_activity
-from seismark.operators.figures import PARTIALS_SCHEMA, finished_figures, merge_partials, partial_figures
 from seismark.operators.messages import valid_messages
 from seismark.operators.staging import ARRIVAL
 from seismark.operators.validation import as_stored, valid_rows
-from seismark.settings import INGEST_INTERVAL_SECONDS
+from seismark.settings import INGEST_INTERVAL_SECONDS, WINDOW_HOURS
 from seismark.sources.batches import VersionedTables
 from seismark.streaming.runner import TableJob, first_arrivals, start
 
@@ -48,22 +50,36 @@ class _Summary(TableJob):
         return start(self._new_events(stream), merge, self.checkpoint, interval, self._versions.has)
 
 
-class HourlyFigures(_Summary):
-    """The headline figures per hour of event time, from a stream of messages."""
+class HourlyRollup(_Summary):
+    """The headline figures per hour of event time, from a stream of stored events.
 
-    _schema = f"hour_start timestamp, {PARTIALS_SCHEMA}"
+    Their ids are unique already, so this job needs no state besides the summary.
+    """
+
+    _schema = f"hour_start timestamp, {figures.PARTIALS_SCHEMA}"
 
     def _new_events(self, stream: DataFrame) -> DataFrame:
-        events = as_stored(valid_messages(stream, ["depth_km"]))
-        needed = events.select("event_id", "msg_offset", "event_time", "magnitude", "depth_km")
-        return first_arrivals(needed, "event_id", ["msg_offset"])
+        return stream.select("event_time", "magnitude", "depth_km")
 
     def _merged(self, summary: DataFrame, events: DataFrame) -> DataFrame:
-        added = partial_figures(events, [hour_start(hour_number("event_time")).alias("hour_start")])
-        return merge_partials(added.unionByName(summary), ["hour_start"])
+        added = figures.partial_figures(events, [hour_start(hour_number("event_time")).alias("hour_start")])
+        return figures.merge_partials(added.unionByName(summary), ["hour_start"])
 
     def read(self) -> DataFrame:
-        return self._summary().select("hour_start", *finished_figures())
+        return self._summary().select("hour_start", *figures.finished_figures())
+
+    def trailing(self, events: DataFrame, as_of: datetime, windows: Sequence[int] = WINDOW_HOURS) -> DataFrame:
+        """The figures of trailing windows, reading under an hour of the summarised ``events`` for each."""
+        return figures.figures_from_hours(self._summary(), events, as_of, windows)
+
+
+class HourlyFigures(HourlyRollup):
+    """The same table straight from a stream of messages, counting each event's first valid one."""
+
+    def _new_events(self, stream: DataFrame) -> DataFrame:
+        events = as_stored(valid_messages(stream, ["depth_km"]))
+        needed = events.select("event_id", "msg_offset", "event_time", "magnitude", "depth_km")
+        return first_arrivals(needed, "event_id", ["msg_offset"])
 
 
 class CellTotals(_Summary):

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from seismark.functions.magnitudes import ALERT_LEVELS
-from seismark.models import frequency, outliers
+from seismark.models import decay, frequency, outliers
 from seismark.models.depth import DepthModel
 from seismark.models.forecast import SwarmForecast, active_hours
 from seismark.models.hotspots import Hotspots
 from seismark.models.levels import LevelModel
 from seismark.models.triggering import BACKGROUND_TERMS, TERMS, History, TriggeringModel
+from seismark.operators.aftershocks import aftershock_chains
 from seismark.plans.models import queries
 from seismark.sources.captures import read_capture
 from tests.support import NOW, at, event, events, records, tuples
@@ -137,6 +138,31 @@ def test_completeness_recovers_the_slope_that_missing_weak_events_hide(spark):
     assert naive["b_value"] < 0.5
 
 
+def test_decay_recovers_known_laws(spark):
+    rng = np.random.default_rng(5)
+
+    def family(name, latitude, p, size, c=0.1, hours=23):
+        """A made-up main shock, with aftershocks drawn from the law by inverting its distribution."""
+        low, high = c ** (1 - p), (hours + c) ** (1 - p)
+        delays = (low + rng.random(size) * (high - low)) ** (1 / (1 - p)) - c
+        after = (event(f"{name} {i}", latitude=latitude, event_time=at(hours=delay)) for i, delay in enumerate(delays))
+        return [event(name, latitude=latitude, magnitude=7.0), *after]
+
+    rows = family("fast", 0.0, 1.4, 4000) + family("steady", 9.0, 0, 4000) + family("small", 18.0, 1.4, 29)
+    stored = events(spark, rows)
+    fast, steady = records(decay.decay_by_family(stored, aftershock_chains(stored)).orderBy("root_id"))
+    assert (fast["root_id"], fast["aftershocks"], fast["offset_hours"]) == ("fast", 4000, 0.1)
+    assert (fast["decay"], steady["decay"]) == pytest.approx((1.4, 0), abs=0.08)
+    assert steady["final_hourly_rate"] == pytest.approx(4000 / 23, rel=0.1)
+
+
+def test_decay_is_fitted_for_every_large_family(spark, data_dir):
+    fitted = table(queries.aftershock_decay_fit(spark, data_dir))
+    large = aftershock_chains(read_capture(spark, data_dir, "quakes")).where("generation = 0 AND family_size > 30")
+    assert sorted(zip(fitted.root_id, fitted.aftershocks + 1)) == tuples(large, "root_id", "family_size")
+    assert len(fitted) and fitted.decay.between(0, decay.LARGEST_DECAY).all() and (fitted.final_hourly_rate > 0).all()
+
+
 def branching_catalogue(seed, days=30, background=2500, offspring=0.5):
     """A made-up catalogue in which each event sets off others in its place within ten minutes."""
     rng = np.random.default_rng(seed)

@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seismark import schemas
+from seismark.jobs import loads
+from seismark.operators.dashboard import trailing
+from seismark.operators.figures import figures
 from seismark.settings import SwarmRule
 from seismark.sources.batches import BatchLog
 from seismark.sources.database import embedded_database
@@ -18,7 +21,7 @@ from seismark.streaming.ingest import MESSAGE_REJECT, start_indexed_ingestion, s
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import FEED_REJECT, start_publishing
 from seismark.streaming.runner import finish
-from seismark.streaming.summaries import CellTotals, HourlyFigures
+from seismark.streaming.summaries import CellTotals, HourlyFigures, HourlyRollup
 from seismark.streaming.swarms import SlidingSwarms, SwarmSessions
 from seismark.streaming.system import catch_up
 from tests.support import (
@@ -127,6 +130,28 @@ class TestIngestion:
         rejects = BatchLog(spark, str(tmp_path / "rejects"), MESSAGE_REJECT).read()
         assert tuples(rejects, "msg_offset", "reason") == [(10, "unreadable"), (11, "no_latitude")]
 
+    def test_repairs_add_only_unseen_events_with_one_possible_meaning(self, spark, inbox, store, ingest, tmp_path):
+        wrapped = message(0, event("wrapped", tsunami=1))["payload"]
+        # Deliberately malformed messages, made up for the test.
+        contents = [
+            event("known"),
+            event("known", magnitude="9"),
+            event("quoted", magnitude="4.5", latitude="-1e1"),
+            event("quoted", magnitude="5"),
+            b"[%s]" % wrapped,
+            b"[%s, %s]" % (wrapped.replace(b"wrapped", b"two in a list"), wrapped),
+            event("no number", magnitude="4d"),
+            event("two dates", event_time="03/01/2024 10.00"),
+        ]
+        ingest(inbox(schemas.MESSAGE).deliver(*(message(*numbered) for numbered in enumerate(contents))), store)
+        rejects = BatchLog(spark, str(tmp_path / "rejects"), MESSAGE_REJECT).read()
+        assert [loads.load_repaired(store, rejects) for _ in range(2)] == [2, 0]
+        assert tuples(store.events.read(), "event_id", "magnitude", "latitude", "tsunami") == [
+            ("known", 3.0, 0.0, None),
+            ("quoted", 4.5, -10.0, None),
+            ("wrapped", 3.0, 0.0, True),
+        ]
+
     def test_a_batch_without_valid_rows_writes_nothing(self, inbox, store, ingest, tmp_path):
         assert ingest(inbox(schemas.MESSAGE).deliver(message(1, None)), store) == [(0, 1, 1, 0, 0, 0)]
         assert not list((tmp_path / "store" / "raw" / "events").iterdir())
@@ -193,6 +218,15 @@ def test_hourly_figures_count_the_first_valid_message_however_late(inbox, tmp_pa
     assert tuples(job.read()) == [(at(days=-99), 1, 3.0, 3.0, None), (NOW, 2, 5.0, 4.5, 10.0)]
 
 
+def test_windows_from_the_rollup_equal_those_from_the_events(spark, inbox, tmp_path):
+    rows = [event(i, magnitude=i / 4, depth_km=i % 3 or None, event_time=at(minutes=-20 * i)) for i in range(30)]
+    job = run(HourlyRollup, inbox(schemas.STORED_EVENT), tmp_path, rows[::2], rows[1::2])
+    stored = events(spark, rows)
+    for clock in (NOW, at(minutes=-20), at(minutes=-20, microseconds=1), at(hours=3)):
+        expected = [(hours, *tuples(trailing(stored, clock, hours).agg(*figures()))[0]) for hours in (1, 6)]
+        assert tuples(job.trailing(stored, clock, (1, 6))) == expected
+
+
 def test_a_revision_never_moves_an_event_to_another_cell(inbox, tmp_path):
     def row(batch_id, row_id, *args, **fields):
         return {"batch_id": batch_id, "row_id": row_id, **event(*args, **fields)}

@@ -7,10 +7,10 @@ from itertools import count
 
 import pytest
 
-from seismark.operators import aftershocks, clusters, duplicates, swarm_history, swarms
+from seismark.operators import aftershocks, clusters, duplicates, networks, sequences, swarm_history, swarms
 from seismark.settings import SwarmRule
 from seismark.sources.captures import read_capture
-from tests.support import NOW, assert_matches_statement, at, event, events, tuples, write_captures
+from tests.support import NOW, assert_matches_statement, at, event, events, records, tuples, write_captures
 
 KM = 180 / (math.pi * 6371)
 
@@ -75,6 +75,23 @@ class TestAcrossPartitions:
         check(spark, tmp_path, rows, "swarm_episodes", swarm_history.episodes)
         check(spark, tmp_path, rows, "swarm_detection_delay", swarm_history.detection_delays)
 
+    def test_sequence_types_and_migration(self, spark, tmp_path):
+        rows = catalogue(6, 900, seconds=40 * 3600, spread_km=10, time_steps=160)
+        check(spark, tmp_path, rows, "swarm_sequence_types", sequences.sequence_types)
+        check(spark, tmp_path, rows, "swarm_migration", sequences.migration)
+
+    def test_merged_catalogue_and_network_bias(self, spark, tmp_path):
+        rows = catalogue(7, 700, seconds=200, spread_km=14, time_steps=300)
+
+        def merged(stored):
+            return networks.merged_catalogue(stored, duplicates.duplicate_candidates(stored))
+
+        def bias(stored):
+            return networks.magnitude_bias(duplicates.duplicate_candidates(stored))
+
+        check(spark, tmp_path, rows, "merged_catalogue", merged)
+        check(spark, tmp_path, rows, "network_magnitude_bias", bias)
+
     def test_merged_swarms(self, spark, tmp_path):
         rows = catalogue(4, 3000, seconds=100 * 3600, spread_km=60, time_steps=400)
         check(spark, tmp_path, rows, "swarm_cell_merge", swarm_history.merged_swarms)
@@ -91,6 +108,32 @@ class TestAcrossPartitions:
         assert tuples(chains, "generation", "root_id", "family_size") == [(i, "000", 300) for i in range(300)]
 
 
+def test_a_main_shock_must_lead_by_half_a_magnitude(spark):
+    def episode(latitude, *magnitudes):
+        return [
+            event(f"{latitude}-{i}", latitude=latitude, magnitude=magnitude, event_time=at(minutes=30 * i))
+            for i, magnitude in enumerate(magnitudes)
+        ]
+
+    # As 32-bit floats, 4.1 and 3.6 lie a little less than 0.5 apart.
+    rows = episode(0.0, 4.0999999, 3.0, 3.0, 3.6) + episode(9.0, 3.0, 3.0, 6.0, 4.0) + episode(18.0, 5.0, 3.0, 3.0, 4.6)
+    found = sequences.sequence_types(events(spark, rows), SwarmRule(min_events=2))
+    assert tuples(found, "lat_cell", "event_count", "lead", "kind") == [
+        (0, 4, 0.5, "aftershocks"),
+        (20, 4, 2.0, "foreshocks"),
+        (40, 4, 0.4, "swarm"),
+    ]
+
+
+def test_migration_recovers_a_steady_drift_and_has_no_speed_for_one_instant(spark):
+    drifting = [event(i, latitude=i / 30 * 2 / 111, event_time=at(minutes=2 * i)) for i in range(60)]
+    at_once = [event(f"at once {i}", latitude=9.0 + i / 1000) for i in range(10)]
+    moving, still = records(sequences.migration(events(spark, drifting + at_once)).orderBy("lat_cell"))
+    measured = [moving[name] for name in ("north_km_per_hour", "east_km_per_hour", "explained_share")]
+    assert measured == pytest.approx([2, 0, 1])
+    assert (still["event_count"], still["km_per_hour"], still["explained_share"]) == (10, None, None)
+
+
 @pytest.mark.parametrize("few_pairs", [0, math.inf])
 def test_distance_clusters(spark, tmp_path, few_pairs):
     rows = catalogue(5, 2500, seconds=30 * 3600, spread_km=250, time_steps=20)
