@@ -19,6 +19,7 @@ from seismark.settings import DashboardSettings, SwarmRule
 from seismark.sources import layout
 from seismark.sources.batches import BatchLog
 from seismark.sources.database import SETTINGS_PREFIX, EventDatabase, configured_database
+from seismark.sources.events import StoredEvents
 from seismark.sources.feed_files import stream_feed_documents
 from seismark.sources.folders import write_parquet
 from seismark.sources.store import EventStore
@@ -85,10 +86,11 @@ def ingest(spark: SparkSession, options: Options) -> None:
 def refresh(spark: SparkSession, options: Options) -> None:
     """Publish the dashboard's tables."""
     store, shown = _store(spark, options), DashboardSettings(options.window_hours, _rule(options))
+    events = _events(spark, options)
     if options.interval is None:
-        refresh_dashboard(store.events, store, _clock(options), shown).read("figures").show(vertical=True)
+        refresh_dashboard(events, store, _clock(options), shown).read("figures").show(vertical=True)
     else:
-        finish(start_refreshing(store.events, store, shown, options.interval, lambda: _clock(options)))
+        finish(start_refreshing(events, store, shown, options.interval, lambda: _clock(options)))
 
 
 def run(spark: SparkSession, options: Options) -> None:
@@ -132,7 +134,7 @@ def repair(spark: SparkSession, options: Options) -> None:
 def status(spark: SparkSession, options: Options) -> None:
     """Say whether the event table is missing, empty or ready in each window."""
     windows = [(_clock(options), hours) for hours in settings.WINDOW_HOURS]
-    states, stored_rows = _store(spark, options).events.readiness(windows)
+    states, stored_rows = _events(spark, options).readiness(windows)
     for hours, state in zip(settings.WINDOW_HOURS, states):
         print(f"Last {hours} h: {state}")
     if stored_rows is not None:
@@ -160,6 +162,10 @@ def _database(spark: SparkSession) -> EventDatabase:
     return database
 
 
+def _events(spark: SparkSession, options: Options) -> StoredEvents:
+    return _database(spark) if options.source == "database" else _store(spark, options).events
+
+
 def _stream(spark: SparkSession, kind: str, address: str) -> DataFrame:
     if kind == "topic":
         return open_topic(spark, address).stream()
@@ -191,6 +197,11 @@ def _add_store(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--namespace", help="prefix of the store's two catalog namespaces")
 
 
+def _add_source(parser: argparse.ArgumentParser) -> None:
+    _add_store(parser)
+    parser.add_argument("--from", dest="source", choices=("table", "database"), default="table")
+
+
 def _add_topic(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="kafka://servers/name, or a folder")
 
@@ -248,7 +259,7 @@ def build_parser() -> argparse.ArgumentParser:
     ingesting = command(ingest, _add_topic, _add_store, _add_interval(settings.INGEST_INTERVAL_SECONDS))
     ingesting.add_argument("--into", choices=("table", "indexed-table", "database"), default="table")
     ingesting.add_argument("--strict", action="store_true", help="fail on an event without time or position")
-    refreshing = command(refresh, _add_store, _add_clock, _add_rule, _add_interval(settings.REFRESH_INTERVAL_SECONDS))
+    refreshing = command(refresh, _add_source, _add_clock, _add_rule, _add_interval(settings.REFRESH_INTERVAL_SECONDS))
     refreshing.add_argument("--window-hours", type=_positive, default=DashboardSettings.window_hours)
     command(run, _add_feed, _add_topic, _add_store, _add_clock, _add_rule)
 
@@ -263,7 +274,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--strict", action="store_true", help="load each batch all or nothing")
     command(backfill, _add_store).add_argument("--archive", required=True, help="Parquet table of snapshots")
     command(repair, _add_store).add_argument("--rejects", help="quarantine folder (default: that of ingest)")
-    command(status, _add_store, _add_clock)
+    command(status, _add_source, _add_clock)
     command(rearrange, _add_store, _add_out).add_argument("--by", choices=layout.LAYOUT_KEYS, required=True)
     command(export, _add_out)
     return parser

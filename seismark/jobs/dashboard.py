@@ -12,7 +12,8 @@ from seismark.functions.times import as_utc, hours_before
 from seismark.operators import dashboard, swarms
 from seismark.settings import DashboardSettings
 from seismark.sources.batches import VersionedTables
-from seismark.sources.store import EventStore, EventTable
+from seismark.sources.events import StoredEvents
+from seismark.sources.store import EventStore
 
 RESULTS = "dashboard"
 TABLES = ("figures", "swarms", "histogram", "markers", "recent")
@@ -23,7 +24,7 @@ class EventTableMissing(RuntimeError):
 
 
 def refresh_dashboard(
-    events: EventTable,
+    events: StoredEvents,
     store: EventStore,
     as_of: datetime,
     settings: DashboardSettings = DashboardSettings(),
@@ -34,10 +35,9 @@ def refresh_dashboard(
     An empty window is published too, so that old results never linger.
     """
     if not events.exists():
-        raise EventTableMissing(f"No event table at {events.folder.path}")
+        raise EventTableMissing(f"No event table at {events}")
     rule = settings.swarms
-    # One listing of the files serves all tables, so they agree even while events are coming in.
-    recent = events.read(since=hours_before(as_of, max(settings.window_hours, rule.hours)))
+    recent = events.snapshot(since=hours_before(as_of, max(settings.window_hours, rule.hours)))
     window = dashboard.trailing(recent, as_of, settings.window_hours)
 
     def figures() -> DataFrame:

@@ -78,9 +78,13 @@ def magnitude_histogram(events: DataFrame, max_bins: int = DashboardSettings.max
     arithmetic is on integers, since 4.6 / 0.2 falls just short of 23 in binary.
     """
     finest = events.groupBy(F.floor(ten_thousandths("magnitude") / 100).alias("hundredths")).count()
-    width = finest.selectExpr("min(hundredths) AS low", "max(hundredths) AS high").selectExpr(
-        f"get(filter(array{_BIN_WIDTHS}, w -> floor(high / w) - floor(low / w) < {max_bins:d}), 0)"
-    )
+    # Referring to the counts keeps this branch equal to the other, so that both share one scan.
+    extremes = finest.where("count > 0").agg(F.min("hundredths").alias("low"), F.max("hundredths").alias("high"))
+
+    def fits(width: Column) -> Column:
+        return F.floor(F.col("high") / width) - F.floor(F.col("low") / width) < max_bins
+
+    width = extremes.select(F.get(F.filter(F.expr(f"array{_BIN_WIDTHS}"), fits), 0))
     return (
         finest.withColumn("width", width.scalar())
         .groupBy("width", F.expr("floor(hundredths / width) AS bin_index"))

@@ -17,7 +17,7 @@ from seismark.session import materialize
 from seismark.settings import WINDOW_HOURS, DashboardSettings
 from seismark.sources.batches import VersionedTables
 from seismark.sources.captures import capture_path, read_capture
-from seismark.sources.store import EventTable
+from seismark.sources.events import EventTable
 from seismark.streaming.refresh import start_refreshing
 
 
@@ -49,7 +49,7 @@ def recent_events(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURE_CLOCK, hours: int = 24
 ) -> DataFrame:
     """Format the latest 100 events, and publish them under the dashboard's headings."""
-    table = dashboard.recent_table(dashboard.latest_events(_window(spark, data_dir, as_of, hours)))
+    table = materialize(dashboard.recent_table(dashboard.latest_events(_window(spark, data_dir, as_of, hours))))
     shown = dashboard.under_headings(table, dashboard.RECENT_HEADINGS)
     new_store(spark, "recent-events").publish_table("recent_events", shown)
     return table

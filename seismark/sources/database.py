@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
+from datetime import datetime
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seismark import schemas
+from seismark.functions.times import as_utc
 from seismark.operators.keys import first_per_key
 from seismark.operators.validation import REQUIRED_FIELDS
-from seismark.session import is_local
+from seismark.session import is_local, materialize
+from seismark.sources.events import StoredEvents
 
 SETTINGS_PREFIX = "spark.seismark.jdbc."
 
@@ -38,6 +43,8 @@ class Dialect:
     time_type: str
     key: str
     skip_known: str
+    create_schema: str | None
+    indexes: Mapping[str, str]
 
 
 DIALECTS = {
@@ -49,8 +56,11 @@ DIALECTS = {
         time_type="TIMESTAMPTZ",
         key='PRIMARY KEY ("event_id")',
         skip_known='ON CONFLICT ("event_id") DO NOTHING',
+        create_schema="CREATE SCHEMA IF NOT EXISTS {schema}",
+        indexes={"time": '"event_time"', "magnitude": '"magnitude"', "location": '"latitude", "longitude"'},
     ),
-    # Derby ignores trailing spaces when it compares text, so the id's length completes the key.
+    # Derby ignores trailing spaces when it compares text, so the id's length completes the key. It
+    # creates a schema on first use.
     "derby": Dialect(
         jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
         id_type="VARCHAR(5000)",
@@ -60,11 +70,13 @@ DIALECTS = {
         'PRIMARY KEY ("event_id", id_length)',
         skip_known="WHERE NOT EXISTS (SELECT 1 FROM {table} t "
         'WHERE t."event_id" = s."event_id" AND t.id_length = LENGTH(s."event_id"))',
+        create_schema=None,
+        indexes={"time": '"event_time"'},
     ),
 }
 
 
-class EventDatabase:
+class EventDatabase(StoredEvents):
     """A keyed, insert-only event table. Executors move the rows; this process only sends SQL."""
 
     def __init__(
@@ -85,6 +97,17 @@ class EventDatabase:
         self._connections = connections
         self._properties = {"driver": self.dialect.jdbc_class, **(credentials or {})}
 
+    def __str__(self) -> str:
+        return self.table
+
+    def set_up_statements(self) -> list[str]:
+        schema, _, name = self.table.rpartition(".")
+        statements = [self.dialect.create_schema.format(schema=schema)] if schema and self.dialect.create_schema else []
+        statements.append(self.table_definition())
+        for label, columns in self.dialect.indexes.items():
+            statements.append(f"CREATE INDEX {name}_by_{label} ON {self.table} ({columns})")
+        return statements
+
     def table_definition(self) -> str:
         columns = (
             f"{self._column(name)} {'NOT NULL' if name in REQUIRED_FIELDS else _DEFAULTS.get(name, '')}"
@@ -108,10 +131,9 @@ class EventDatabase:
         return True
 
     def create(self) -> EventDatabase:
-        """Create the table, with its key, not-null rules, defaults and time index, if it is absent."""
+        """Create the table, with its key, not-null rules, defaults and indexes, if it is absent."""
         if not self.exists():
-            index = f"{self.table.rpartition('.')[2]}_by_time"
-            self._execute(self.table_definition(), f'CREATE INDEX {index} ON {self.table} ("event_time")')
+            self._execute(*self.set_up_statements())
         return self
 
     def insert_if_absent(self, events: DataFrame, arrival: Sequence[str]) -> int:
@@ -133,16 +155,24 @@ class EventDatabase:
                     raise
         return self._load_once(events)
 
-    def read(self) -> DataFrame:
+    def count(self) -> int:
+        return int(self._value(f"SELECT COUNT(*) FROM {self.table}"))
+
+    def read(self, since: datetime | None = None) -> DataFrame:
         """The thirteen columns, read in time ranges that hold about equally many rows."""
-        bounds = [f"'{bound}'" for bound in self._time_bounds()]
-        starts = ["1 = 1", *(f'"event_time" >= {bound}' for bound in bounds)]
+        wanted = "1 = 1" if since is None else f'"event_time" >= {self._whole_second(since)}'
+        bounds = self._time_bounds(wanted)
+        starts = [wanted, *(f'"event_time" >= {bound}' for bound in bounds)]
         ends = [*(f'"event_time" < {bound}' for bound in bounds), "1 = 1"]
         ranges = [f"{start} AND {end}" for start, end in zip(starts, ends)]
         # Without a fetch size, PostgreSQL's client holds a whole range in memory.
         properties = {**self._properties, "fetchsize": "10000"}
         rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=properties)
-        return rows.select(*schemas.STORED_FIELDS)
+        rows = rows.select(*schemas.STORED_FIELDS)
+        return rows if since is None else rows.where(F.col("event_time") >= as_utc(since))
+
+    def snapshot(self, since: datetime) -> DataFrame:
+        return materialize(self.read(since))
 
     def _load_once(self, events: DataFrame) -> int:
         fields = [name for name in schemas.STORED_FIELDS if name in events.columns]
@@ -155,21 +185,26 @@ class EventDatabase:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def _time_bounds(self) -> list[str]:
-        """Walk the time index once, noting a value after every equal share of the rows."""
-        share = int(self._value(f"SELECT COUNT(*) FROM {self.table}")) // self._connections
+    def _time_bounds(self, wanted: str) -> list[str]:
+        """Walk the time index once, noting a literal after every equal share of the ``wanted`` rows."""
+        share = int(self._value(f"SELECT COUNT(*) FROM {self.table} WHERE {wanted}")) // self._connections
         bounds: list[str] = []
         while share and len(bounds) < self._connections - 1:
-            after = f"""WHERE "event_time" > '{bounds[-1]}'""" if bounds else ""
+            remaining = f'"event_time" > {bounds[-1]}' if bounds else wanted
             bound = self._value(
-                f'SELECT "event_time" FROM {self.table} {after} ORDER BY "event_time" '
+                f'SELECT "event_time" FROM {self.table} WHERE {remaining} ORDER BY "event_time" '
                 f"OFFSET {share} ROWS FETCH FIRST 1 ROW ONLY"
             )
             if bound is None:
                 break
-            bounds.append(bound)
+            bounds.append(f"'{bound}'")
         return bounds
 
+    def _whole_second(self, moment: datetime) -> str:
+        """A literal for the second that holds ``moment``, in the zone that JDBC connections use."""
+        millis = math.floor(as_utc(moment).timestamp()) * 1000
+        return f"'{self.spark._jvm.java.sql.Timestamp(millis).toString()}'"
+
     def _sql_state(self, error: Py4JJavaError) -> str:
         """The state that the database reported; empty for an error that came from elsewhere."""
         cause = error.java_exception

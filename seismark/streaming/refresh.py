@@ -12,12 +12,13 @@ from seismark.jobs.dashboard import TABLES, refresh_dashboard
 from seismark.session import run_folder
 from seismark.settings import REFRESH_INTERVAL_SECONDS, DashboardSettings
 from seismark.sources.batches import VersionedTables
-from seismark.sources.store import EventStore, EventTable
+from seismark.sources.events import StoredEvents
+from seismark.sources.store import EventStore
 from seismark.streaming.runner import start
 
 
 def start_refreshing(
-    events: EventTable,
+    events: StoredEvents,
     store: EventStore,
     settings: DashboardSettings = DashboardSettings(),
     interval: float = REFRESH_INTERVAL_SECONDS,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seismark import schemas, session
 from seismark.jobs import loads
+from seismark.jobs.dashboard import refresh_dashboard
 from seismark.operators import staging
 from seismark.operators.validation import valid_rows
 from seismark.sources import layout
@@ -270,12 +271,23 @@ class TestDatabase:
         sizes = [size for _, size in tuples(database.read().groupBy(F.spark_partition_id()).count())]
         assert sum(sizes) == 420 and len(sizes) == 8 and max(sizes) < 60
 
+    def test_a_window_is_read_in_balanced_ranges_and_feeds_the_dashboard(self, spark, database, tmp_path):
+        database.load(events(spark, [event(i, event_time=at(minutes=-9 * i, microseconds=1)) for i in range(900)]))
+        window = database.read(since=at(days=-1, microseconds=2))
+        sizes = [size for _, size in tuples(window.groupBy(F.spark_partition_id()).count())]
+        assert sum(sizes) == 160 and len(sizes) == 8 and max(sizes) < 25
+        assert database.readiness([(NOW, 1), (at(hours=2), 1)]) == (["ready", "empty"], 900)
+        results = refresh_dashboard(database, EventStore(spark, str(tmp_path)), NOW)
+        assert tuples(results.read("figures"), "total_events") == [(161,)] and results.read("markers").count() == 161
+
     def test_settings_name_the_database(self, spark):
         # Made-up connection settings; nothing connects to them.
         made_up = {"url": "jdbc:postgresql://example.invalid/quakes", "table": "raw.events", "user": "someone"}
         with session.default_settings(spark, {SETTINGS_PREFIX + key: value for key, value in made_up.items()}):
             with open_database(spark) as database:
                 assert '"event_time" TIMESTAMPTZ NOT NULL' in database.table_definition()
+                schema, _, *indexes = database.set_up_statements()
+                assert schema == "CREATE SCHEMA IF NOT EXISTS raw" and len(indexes) == 3
                 assert database.insert_statement("new", ["event_id"]) == (
                     'INSERT INTO raw.events ("event_id") SELECT "event_id" FROM new s '
                     'ON CONFLICT ("event_id") DO NOTHING'
