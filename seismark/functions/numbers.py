@@ -32,6 +32,12 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def clipped(value: ColumnOrName, low: float | Column, high: float | Column) -> Column:
+    """The nearest value from ``low`` to ``high``. Unlike with ``least`` and ``greatest``, null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def fixed_label(value: ColumnOrName, decimals: int, prefix: str = "", suffix: str = "") -> Column:
     """Text with a fixed number of decimals, rounding the exact binary value with ties to even."""
     digits = F.call_function("format_number", as_column(value), F.lit("0." + "0" * decimals))

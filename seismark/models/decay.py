@@ -17,8 +17,8 @@ def decay_by_family(events: DataFrame, chains: DataFrame, min_aftershocks: int =
     """The most likely ``decay`` (p) and ``offset_hours`` (c) of each large family in the aftershock ``chains``.
 
     For a given c, the likelihood depends on the delays only through one sum. So a family of any
-    size is reduced to a few numbers, on which every p is tried. ``final_hourly_rate`` is the fitted
-    rate at the family's last aftershock.
+    size is reduced to a few numbers, from which the best p follows. ``final_hourly_rate`` is the
+    fitted rate at the family's last aftershock.
     """
     members = (
         chains.where(F.col("family_size") > min_aftershocks)
@@ -48,12 +48,22 @@ def decay_by_family(events: DataFrame, chains: DataFrame, min_aftershocks: int =
 
 
 def _best_decay(offset: Column) -> Column:
-    def fit(hundredths: Column) -> Column:
-        p, c = hundredths / 100, offset["c"]
-        log_likelihood = -p * offset["log_sum"] - F.col("aftershocks") * F.ln(_integral(p, c))
-        return F.struct(log_likelihood.alias("log_likelihood"), p.alias("p"), c.alias("c"))
+    """The likelihood has a single peak in p, which steps of halving length climb without passing it."""
 
-    return F.array_max(F.transform(F.sequence(F.lit(0), F.lit(100 * LARGEST_DECAY)), fit))
+    def log_likelihood(hundredths: Column) -> Column:
+        p = hundredths / 100
+        return -p * offset["log_sum"] - F.col("aftershocks") * F.ln(_integral(p, offset["c"]))
+
+    def climb(reached: Column, step: Column) -> Column:
+        ahead = reached + step
+        still_rising = (ahead <= 100 * LARGEST_DECAY) & (log_likelihood(ahead) > log_likelihood(ahead - 1))
+        return F.when(still_rising, ahead).otherwise(reached)
+
+    def described(peak: Column) -> Column:
+        return F.struct(log_likelihood(peak).alias("log_likelihood"), (peak / 100).alias("p"), offset["c"].alias("c"))
+
+    steps = [2**power for power in reversed(range((100 * LARGEST_DECAY).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), climb, described)
 
 
 def _integral(p: Column, c: Column) -> Column:

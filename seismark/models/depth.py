@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import area_id
+from seismark.functions.numbers import clipped
 from seismark.sources.folders import write_parquet
 
 # Square sizes in degrees, from the whole globe down. Each nests in the one before.
 GRID_DEGREES = (360, 18, 6, 2, 1)
 
-# Depths on a scale that is linear near the surface and logarithmic below, clipped to the possible.
 _SCALE_KM = 10
-LOG_DEPTH = f"asinh(least(greatest(depth_km, -10), 1000) / {_SCALE_KM})"
+_POSSIBLE_KM = (-10, 1000)
 
 # The estimate of the square above counts for as much as this many events.
 _PARENT_WEIGHT = 0.5
 _SCHEMA = "grid int, area int, events bigint, total double, least double, greatest double"
 
 
+def log_depth() -> Column:
+    """``depth_km`` on a scale that is linear near the surface and logarithmic below."""
+    return F.asinh(clipped("depth_km", *_POSSIBLE_KM) / _SCALE_KM)
+
+
 @dataclass(frozen=True)
 class DepthModel:
     """Mean depths on nested grids, each refining the one above as far as its events allow.
@@ -39,7 +44,7 @@ class DepthModel:
             .groupBy(F.array(*map(area_id, GRID_DEGREES)).alias("areas"))
             .agg(
                 F.expr("count(*) AS events"),
-                F.expr(f"sum({LOG_DEPTH}) AS total"),
+                F.sum(log_depth()).alias("total"),
                 F.expr("min(depth_km) AS least"),
                 F.expr("max(depth_km) AS greatest"),
             )
@@ -66,19 +71,17 @@ class DepthModel:
         """Add ``estimated_depth_km``, within the range of the training depths; null without any."""
         # All grids together have fewer than 100,000 squares.
         squares = F.broadcast(self.squares.selectExpr("grid", "area", "struct(*) AS square"))
-        scored, estimate = events, "square_0.total / square_0.events"
+        scored = events
         for grid, degrees in enumerate(GRID_DEGREES):
             scored = (
                 scored.withColumns({"grid": F.lit(grid), "area": area_id(degrees)})
                 .join(squares, ["grid", "area"], "left")
                 .withColumnRenamed("square", f"square_{grid}")
             )
-            if grid:
-                estimate = (
-                    f"(coalesce(square_{grid}.total, 0) + {_PARENT_WEIGHT} * ({estimate}))"
-                    f" / (coalesce(square_{grid}.events, 0) + {_PARENT_WEIGHT})"
-                )
-        return scored.selectExpr(
-            *events.columns,
-            f"least(greatest({_SCALE_KM} * sinh({estimate}), square_0.least), square_0.greatest) AS estimated_depth_km",
-        )
+        globe, *finer = (F.col(f"square_{grid}") for grid in range(len(GRID_DEGREES)))
+        estimate = globe["total"] / globe["events"]
+        for square in finer:
+            weight = F.zeroifnull(square["events"]) + _PARENT_WEIGHT
+            estimate = (F.zeroifnull(square["total"]) + _PARENT_WEIGHT * estimate) / weight
+        depth_km = F.least(F.greatest(_SCALE_KM * F.sinh(estimate), globe["least"]), globe["greatest"])
+        return scored.select(*events.columns, depth_km.alias("estimated_depth_km"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismark.functions.grid import CELL
+from seismark.functions.numbers import clipped
 from seismark.functions.times import hour_of
 from seismark.operators.swarm_history import in_cell_hours
 
@@ -60,14 +61,14 @@ class SwarmForecast:
     @classmethod
     def fit(cls, hours: DataFrame, before: datetime) -> SwarmForecast:
         """Learn from those ``active_hours`` whose following hour ends by ``before``."""
-        examples = hours.where(F.col("hour") + 2 <= hour_of(before)).selectExpr(
-            f"array({', '.join(_FEATURES)}) AS values", "ln(1 + actual_next) - ln(1 + event_count) AS label"
+        examples = hours.where(F.col("hour") + 2 <= hour_of(before)).select(
+            _features(), (F.log1p("actual_next") - F.log1p("event_count")).alias("label")
         )
         # The ridge penalty as rows: one per feature, saying that it alone changes nothing.
-        unit_rows = f"transform(sequence(1, {len(_FEATURES)}), i -> if(i = id, 1D, 0D))"
-        ridge = hours.sparkSession.range(len(_FEATURES) + 1, numPartitions=1).selectExpr(unit_rows, "0D")
-        training = examples.union(ridge).withColumn("features", array_to_vector(F.col("values")))
-        return cls(LinearRegression(solver="normal").fit(training))
+        unit_row = F.array(*((F.col("id") == index).cast("double") for index in range(len(_FEATURES))))
+        indices = hours.sparkSession.range(len(_FEATURES) + 1, numPartitions=1)
+        ridge = indices.select(array_to_vector(unit_row), F.lit(0.0))
+        return cls(LinearRegression(solver="normal").fit(examples.union(ridge)))
 
     def save(self, path: str) -> None:
         self.regression.save(path)
@@ -78,9 +79,10 @@ class SwarmForecast:
 
     def score(self, hours: DataFrame) -> DataFrame:
         """Add ``predicted_next`` to ``active_hours``."""
-        weights = self.regression.coefficients.toArray().tolist()
-        change = " + ".join(f"{weight}D * {feature}" for weight, feature in zip(weights, _FEATURES))
-        log_count = f"ln(1 + event_count) + {self.regression.intercept}D + {change}"
-        return hours.selectExpr(
-            "*", f"expm1(least(greatest({log_count}, 0), {_LARGEST_LOG_COUNT})) AS predicted_next"
-        )
+        changes = self.regression.transform(hours.select("*", _features()))
+        log_count = clipped(F.log1p("event_count") + F.col("prediction"), 0.0, _LARGEST_LOG_COUNT)
+        return changes.select(*hours.columns, F.expm1(log_count).alias("predicted_next"))
+
+
+def _features() -> Column:
+    return array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features")

@@ -23,7 +23,11 @@ _SEED_DEGREES = 5
 _SEED_ATTEMPTS = 4
 _SEED_PASSES = 25
 
-_SETTLED = math.cos(math.radians(0.5))
+# A centre should lie within a degree of its events' mean. Settling more finely on the squares leaves
+# room for the difference that pooling makes.
+_SETTLED_ON_SQUARES_DEGREES = 0.5
+_SETTLED_ON_EVENTS_DEGREES = 0.95
+
 _SAME_POINT = 1e-24
 _SCHEMA = "centre_id int, x double, y double, z double"
 
@@ -45,24 +49,28 @@ class Hotspots:
         squares = materialize(_pooled(points))
         coarse = squares.groupBy("seed_area").agg(_total()).collect()
         totals = np.array([square.total for square in sorted(coarse)]).reshape(-1, 3)
-        return cls(_seed(totals, count, seed))._settled(squares, count)._settled(points, count)
+        model = cls(_seed(totals, count, seed))._settled(squares, count, _SETTLED_ON_SQUARES_DEGREES)
+        return model._settled(points, count, _SETTLED_ON_EVENTS_DEGREES)
 
-    def _settled(self, points: DataFrame, count: int) -> Hotspots:
+    def _settled(self, points: DataFrame, count: int, degrees: float) -> Hotspots:
         model = self
-        while len(model.centres) and (improved := model._improved(points, count)):
+        while len(model.centres) and (improved := model._improved(points, count, degrees)):
             model = improved
         return model
 
-    def _improved(self, points: DataFrame, count: int) -> Hotspots | None:
-        """Move each centre to its points, and give missing centres the worst-served points."""
-        farthest = F.max(F.array("cost", *_AXES)).alias("farthest")
-        groups = self._assigned(points).groupBy("centre_id").agg(_total(), farthest).collect()
-        groups.sort(key=lambda group: group.centre_id)
+    def _improved(self, points: DataFrame, count: int, degrees: float) -> Hotspots | None:
+        """Move each centre to its points, and give missing centres the worst-served points.
+
+        Returns None if no centre is missing and none would move by more than ``degrees``.
+        """
+        farthest = F.array(F.max("cost"), *(F.max_by(axis, "cost") for axis in _AXES)).alias("farthest")
+        groups = sorted(self._assigned(points).groupBy("centre_id").agg(_total(), farthest).collect())
         current = self.centres[[group.centre_id for group in groups]]
         means = _directions(np.array([group.total for group in groups]), current)
         unserved = sorted((group.farthest for group in groups if group.farthest[0] > _SAME_POINT), reverse=True)
         added = [point[1:] for point in unserved[: count - len(groups)]]
-        if not added and len(groups) == len(self.centres) and (means * current).sum(axis=1).min() >= _SETTLED:
+        is_still = (means * current).sum(axis=1).min() >= math.cos(math.radians(degrees))
+        if is_still and not added and len(groups) == len(self.centres):
             return None
         return Hotspots(np.vstack([means, *added]))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import area_id
+from seismark.functions.numbers import clipped
 from seismark.session import materialize
 from seismark.sources.folders import write_parquet
 
@@ -63,9 +64,9 @@ class LevelModel:
         regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=50, tol=1e-7).fit(training)
 
         residuals = answers.withColumn("p", _chance(_log_odds(regression, F.col("step"))))
-        effect = f"sum(label - p) / (sum(p * (1 - p)) + {_AREA_PRIOR})"
+        effect = F.expr("sum(label - p)") / (F.expr("sum(p * (1 - p))") + _AREA_PRIOR)
         area_effects = residuals.groupBy("area").agg(
-            F.expr(f"least(greatest({effect}, -{_LARGEST_AREA_EFFECT}), {_LARGEST_AREA_EFFECT}) AS effect")
+            clipped(effect, -_LARGEST_AREA_EFFECT, _LARGEST_AREA_EFFECT).alias("effect")
         )
         return cls(regression, area_effects)
 
@@ -100,9 +101,9 @@ def _with_features(events: DataFrame) -> DataFrame:
 
 def _log_odds(regression: LogisticRegressionModel, step: Column) -> Column:
     weights = regression.coefficients.toArray().tolist()
-    slopes = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, _FEATURES))
+    slopes = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
     step_offsets = F.lit([0.0, *weights[len(_FEATURES) :]])
-    return F.expr(f"{regression.intercept}D + {slopes}") + F.get(step_offsets, step)
+    return slopes + F.get(step_offsets, step) + regression.intercept
 
 
 def _chance(log_odds: Column) -> Column:

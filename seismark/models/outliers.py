@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import area_column, area_row
-from seismark.models.depth import LOG_DEPTH
+from seismark.functions.numbers import clipped
+from seismark.models.depth import log_depth
 from seismark.session import materialize
 
 # An event's surroundings are its square of this size and the eight around it.
 _DEGREES = 1
 _COLUMNS = 360 // _DEGREES
 
-# What is compared, and the least spread assumed for it. Values are clipped to what is physically
-# possible, so that one absurd report cannot blur the picture for all others.
-_MEASURES = {
-    "magnitude": ("least(greatest(magnitude, -2), 10)", 0.2),
-    "depth": (f"if(depth_km IS NULL, NULL, {LOG_DEPTH})", 0.2),
-}
+_MEASURES = ("magnitude", "depth")
+_LEAST_SPREAD = 0.2
+
+# Values are clipped to what is possible, so that one absurd report cannot blur the picture for all others.
+_POSSIBLE_MAGNITUDES = (-2, 10)
 
 # The whole table's distribution counts for as much as this many neighbours.
 _PRIOR_EVENTS = 3
@@ -39,54 +41,68 @@ def outlier_scores(events: DataFrame) -> DataFrame:
         F.expr("abs(latitude) > 90 OR abs(longitude) > 180 AS impossible"),
         area_row(_DEGREES).alias("row"),
         area_column(_DEGREES).alias("column"),
-        *(F.expr(f"{sql} AS {name}") for name, (sql, _) in _MEASURES.items()),
+        clipped("magnitude", *_POSSIBLE_MAGNITUDES).alias("magnitude"),
+        log_depth().alias("depth"),
     )
-    sums = {"events": "count(*)"}
-    for name in _MEASURES:
-        sums[f"{name}_n"] = f"count({name})"
-        sums[f"{name}_sum"] = f"sum({name})"
-        sums[f"{name}_squares"] = f"sum({name} * {name})"
-    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums]
+    squares = materialize(located.groupBy("row", "column").agg(*_moments()))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in squares.drop("row", "column").columns]
+    surroundings = materialize(_with_neighbours(squares, totals))
+    whole = squares.agg(*totals).first()
 
-    squares = materialize(
-        located.groupBy("row", "column").agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+    scores = {name: _deviation(name, whole) for name in _MEASURES}
+    scores["position"] = F.when(F.col("impossible"), IMPOSSIBLE_SCORE).otherwise(_isolation(surroundings))
+    reason = F.coalesce(*(F.when(F.col(f"{name}_score") == F.col("score"), name) for name in scores))
+    # There are at most 64,800 squares.
+    return (
+        located.join(F.broadcast(surroundings), ["row", "column"])
+        .select(
+            "event_id",
+            (F.col("events") - 1).alias("neighbours"),
+            *(score.alias(f"{name}_score") for name, score in scores.items()),
+        )
+        .withColumn("score", F.greatest(*(f"{name}_score" for name in scores)))
+        .withColumn("reason", reason)
     )
-    surroundings = materialize(
+
+
+def _moments() -> list[Column]:
+    moments = [F.count("*").alias("events")]
+    for name in _MEASURES:
+        moments.append(F.count(name).alias(f"{name}_n"))
+        moments.append(F.sum(name).alias(f"{name}_sum"))
+        moments.append(F.sum(F.col(name) * F.col(name)).alias(f"{name}_squares"))
+    return moments
+
+
+def _with_neighbours(squares: DataFrame, totals: list[Column]) -> DataFrame:
+    """The ``totals`` over each occupied square and the eight around it."""
+    return (
         squares.selectExpr("*", "explode(array(-1, 0, 1)) AS north")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS east")
-        .groupBy(F.expr("row + north AS row"), F.expr(f"pmod(column + east, {_COLUMNS}) AS column"))
+        .groupBy(F.expr("row + north AS row"), F.pmod(F.expr("column + east"), F.lit(_COLUMNS)).alias("column"))
         .agg(*totals, F.expr("sum(events) FILTER (WHERE north = 0 AND east = 0) AS own_events"))
         .where("own_events IS NOT NULL")
     )
-    whole = squares.agg(*totals).first()
 
-    scores = {f"{name}_score": _deviation(name, floor, whole) for name, (_, floor) in _MEASURES.items()}
-    scores["position_score"] = f"if(impossible, {IMPOSSIBLE_SCORE}D, {_isolation(surroundings)})"
-    reason = " ".join(f"WHEN {name} THEN '{name.removesuffix('_score')}'" for name in scores)
-    # There are at most 64,800 squares.
-    return (
-        located.join(F.broadcast(surroundings), ["row", "column"])
-        .selectExpr("event_id", "events - 1 AS neighbours", *(f"{sql} AS {name}" for name, sql in scores.items()))
-        .selectExpr("*", f"greatest({', '.join(scores)}) AS score")
-        .selectExpr("*", f"CASE score {reason} END AS reason")
-    )
+
+def _deviation(name: str, whole: Row) -> Column:
+    """A measure's distance from the mean of the surroundings without the event itself."""
+    value = F.col(name)
+
+    def mean_of_others(total: str, own: Column) -> Column:
+        prior = _PRIOR_EVENTS * whole[total] / max(whole[f"{name}_n"], 1)
+        return (F.col(total) - own + prior) / (F.col(f"{name}_n") - 1 + _PRIOR_EVENTS)
+
+    mean = mean_of_others(f"{name}_sum", value)
+    variance = mean_of_others(f"{name}_squares", value * value) - mean * mean
+    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2)))
 
 
-def _deviation(name: str, least_spread: float, whole: Row) -> str:
-    """SQL for a measure's distance from the mean of the surroundings without the event itself."""
-    known = max(whole[f"{name}_n"], 1)
-    weight = f"({name}_n - 1 + {_PRIOR_EVENTS})"
-    mean = f"(({name}_sum - {name} + {_PRIOR_EVENTS * whole[f'{name}_sum'] / known}D) / {weight})"
-    square = f"({name}_squares - {name} * {name} + {_PRIOR_EVENTS * whole[f'{name}_squares'] / known}D) / {weight}"
-    return f"abs({name} - {mean}) / sqrt(greatest({square} - {mean} * {mean}, {least_spread**2}D))"
-
-
-def _isolation(surroundings: DataFrame) -> str:
-    """SQL for the normal deviate that is as rare as surroundings this empty, by powers of two."""
-    crowding = "CAST(log2(events) AS int)"
-    events_by_crowding = dict(surroundings.groupBy(F.expr(crowding)).sum("own_events").collect())
-    total, emptier, shares = sum(events_by_crowding.values()) or 1, 0, []
-    for level in range(max(events_by_crowding, default=0) + 1):
-        emptier += events_by_crowding.get(level, 0)
-        shares.append(f"{emptier / total}D")
-    return f"sqrt(abs(2 * ln(array({', '.join(shares)})[{crowding}])))"
+def _isolation(surroundings: DataFrame) -> Column:
+    """The normal deviate that is as rare as surroundings this empty, by powers of two."""
+    crowding = F.log2("events").cast("int")
+    events_by_crowding = dict(surroundings.groupBy(crowding).sum("own_events").collect())
+    levels = range(max(events_by_crowding, default=0) + 1)
+    as_empty = list(accumulate(events_by_crowding.get(level, 0) for level in levels))
+    shares = F.lit([events / max(as_empty[-1], 1) for events in as_empty])
+    return F.sqrt(F.abs(2 * F.ln(F.get(shares, crowding))))

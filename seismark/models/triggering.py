@@ -15,10 +15,11 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismark.functions.grid import CELL, grid_millidegrees, with_cells
+from seismark.functions.numbers import clipped
 from seismark.operators.keys import join_lookup
 from seismark.session import materialize, ship_with_tasks
 from seismark.settings import SwarmRule
@@ -68,9 +69,10 @@ class History:
         first, last, total = counts.selectExpr("min(minute)", "max(minute)", "sum(small + large)").first()
         first, last, total = first or 0, last or 0, total or 0
         # Near the end of the history, only a part of each delay has had time to pass.
-        elapsed = counts.selectExpr(
+        age = last - F.col("minute")
+        elapsed = counts.agg(
             *(
-                f"coalesce(sum({size} * least(greatest({last} - minute - {start}, 0) / {end - start}, 1)), 0)"
+                F.zeroifnull(F.sum(F.col(size) * clipped((age - start) / (end - start), 0, 1)))
                 for _, size, (start, end) in _TRIGGERS
             )
         ).first()
@@ -102,8 +104,7 @@ class TriggeringModel:
         return cls(best)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        rows = ", ".join(f"struct('{term}' AS term, {weight}D AS weight)" for term, weight in zip(TERMS, self.weights))
-        write_parquet(spark.range(1, numPartitions=1).selectExpr(f"inline(array({rows}))"), path)
+        write_parquet(spark.createDataFrame(pa.table({"term": TERMS, "weight": self.weights})), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TriggeringModel:
@@ -115,13 +116,10 @@ class TriggeringModel:
 
     def score(self, events: DataFrame, history: History) -> DataFrame:
         """Each event's expected hourly rates in its cell, and its ``background_probability``."""
-        terms = [f"{weight}D * terms[{index}]" for index, weight in enumerate(self.weights)]
+        hourly = [F.col("terms")[index] * (60 * weight) for index, weight in enumerate(self.weights.tolist())]
         split = len(BACKGROUND_TERMS)
-        rates = history.minutes.selectExpr(
-            *CELL,
-            "minute",
-            f"60 * ({' + '.join(terms[:split])}) AS background_rate",
-            f"60 * ({' + '.join(terms[split:])}) AS triggered_rate",
+        rates = history.minutes.select(
+            *CELL, "minute", sum(hourly[:split]).alias("background_rate"), sum(hourly[split:]).alias("triggered_rate")
         )
         return join_lookup(_in_cell_minutes(events), rates, [*CELL, "minute"]).selectExpr(
             "event_id",
@@ -140,38 +138,52 @@ def _in_cell_minutes(events: DataFrame) -> DataFrame:
     )
 
 
+def _felt(counts: DataFrame) -> DataFrame:
+    """Per occupied cell and minute, the events of each class in the cell itself and around it."""
+    spread = (
+        counts.selectExpr("*", "explode(array(-1, 0, 1)) AS north")
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS east")
+        .selectExpr(
+            "lat_cell + north AS lat_cell",
+            "lon_cell + east AS lon_cell",
+            "minute",
+            *_CLASSES,
+            "if(north = 0 AND east = 0, 'own', 'adjacent') AS ring",
+        )
+    )
+    sums = (
+        F.sum(F.when(F.col("ring") == ring, F.col(size)).otherwise(0)).alias(f"{ring}_{size}")
+        for ring, size in product(_RINGS, _CLASSES)
+    )
+    return join_lookup(spread, counts.select(*CELL).distinct(), CELL, "left_semi").groupBy(*CELL, "minute").agg(*sums)
+
+
 def _term_values(counts: DataFrame, first_minute: int, minutes: int) -> DataFrame:
-    """Pass each count to the occupied cells around it, and sum along every cell's minutes."""
-    steps = ", ".join(f"struct({y} AS y, {x} AS x)" for y, x in product((-1, 0, 1), repeat=2))
-    felt = counts.selectExpr("*", f"inline(array({steps}))").selectExpr(
-        "lat_cell + y AS lat_cell", "lon_cell + x AS lon_cell", "minute", *_CLASSES, "x = 0 AND y = 0 AS own"
+    """Every term of the rate, summed along each cell's minutes, for those minutes that have events."""
+    series = _felt(counts).withColumn("period", F.floor((F.col("minute") - first_minute) * _PERIODS / minutes))
+    in_cell = Window.partitionBy(*CELL)
+
+    def long_run(ring: str) -> Column:
+        total = F.sum(F.col(f"{ring}_small") + F.col(f"{ring}_large"))
+        in_other_periods = total.over(in_cell) - total.over(Window.partitionBy(*CELL, "period"))
+        return in_other_periods / (_RINGS[ring] * minutes * (1 - 1 / _PERIODS))
+
+    def older(ring: str, size: str, delay: int) -> Column:
+        frame = in_cell.orderBy("minute").rangeBetween(Window.unboundedPreceding, -delay - 1)
+        return F.sum(f"{ring}_{size}").over(frame)
+
+    # Two running sums cost the same in a dense cell as in a quiet one; a sliding sum would not.
+    running = {f"{r}_{s}_{d}": older(r, s, d) for r, s, d in product(_RINGS, _CLASSES, DELAY_EDGES_MINUTES)}
+    triggered = (
+        (F.zeroifnull(f"{ring}_{size}_{start}") - F.zeroifnull(f"{ring}_{size}_{end}")) / (_RINGS[ring] * (end - start))
+        for ring, size, (start, end) in _TRIGGERS
     )
-    series = (
-        join_lookup(felt, counts.select(*CELL).distinct(), CELL, "left_semi")
-        .groupBy(*CELL, "minute")
-        .agg(
-            *(F.expr(f"sum(if(own, {size}, 0)) AS own_{size}") for size in _CLASSES),
-            *(F.expr(f"sum(if(own, 0, {size})) AS adjacent_{size}") for size in _CLASSES),
-        )
-        .selectExpr("*", f"(minute - {first_minute}) * {_PERIODS} DIV {minutes} AS period")
+    terms = F.array(F.lit(1 / (_CELLS_ON_GLOBE * minutes)), *BACKGROUND_TERMS[1:], *triggered)
+    return (
+        series.withColumns({**running, **{f"long_run_{ring}": long_run(ring) for ring in _RINGS}})
+        .select(*CELL, "minute", F.expr("own_small + own_large AS events"), terms.alias("terms"))
+        .where("events > 0")
     )
-    cell = f"PARTITION BY {', '.join(CELL)}"
-
-    def older_than(name: str, delay: int) -> str:
-        frame = f"ORDER BY minute RANGE BETWEEN UNBOUNDED PRECEDING AND {delay + 1} PRECEDING"
-        return f"coalesce(sum({name}) OVER ({cell} {frame}), 0)"
-
-    terms = [f"{1 / (_CELLS_ON_GLOBE * minutes)}D"]
-    for ring, cells in _RINGS.items():
-        total = f"sum({ring}_small + {ring}_large)"
-        other_minutes = minutes * (1 - 1 / _PERIODS)
-        terms.append(f"({total} OVER ({cell}) - {total} OVER ({cell}, period)) / {cells * other_minutes}D")
-    for ring, size, (start, end) in _TRIGGERS:
-        in_delay = f"{older_than(f'{ring}_{size}', start)} - {older_than(f'{ring}_{size}', end)}"
-        terms.append(f"({in_delay}) / {_RINGS[ring] * (end - start)}")
-    return series.selectExpr(
-        *CELL, "minute", "own_small + own_large AS events", f"array({', '.join(terms)}) AS terms"
-    ).where("events > 0")
 
 
 def _derivatives(history: History, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

@@ -52,7 +52,8 @@ def duplicate_candidates(
     points, searching, found = all_points, None, []
     while True:
         heads = materialize(_heads(points, head_points + 1))
-        pairs = meet(heads.selectExpr("parent", "point", f"{boxes.bounds_of('point')} AS bounds"), searching)
+        offered = heads.where("NOT is_copy").selectExpr("parent", "point", f"{boxes.bounds_of('point')} AS bounds")
+        pairs = meet(offered, searching)
         found.append(materialize(_earliest(pairs.where(f"{reach.covers('point', 'event')} AND {_ELIGIBLE}"))))
 
         overfull = heads.where(F.col("rank") > head_points).select("box", "parent", "point")
@@ -86,10 +87,18 @@ def _in_boxes(points: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _heads(points: DataFrame, count: int) -> DataFrame:
-    """The first points of each box. Every task drops the others before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy("box").orderBy("t", "event_id"))
-    ranked = points.select("box", "parent", F.expr(f"{_POINT} AS point"), rank.alias("rank"))
-    return ranked.where(F.col("rank") <= count)
+    """The first points of each box. Every task drops the others before the shuffle.
+
+    A point that ``is_copy`` of the one before it, in time and position, can never be a first match.
+    """
+    in_order = Window.partitionBy("box").orderBy("t", "event_id")
+    spot = F.struct(*boxes.AXES)
+    return (
+        points.withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") <= count)
+        .withColumn("is_copy", spot.eqNullSafe(F.lag(spot).over(in_order)))
+        .selectExpr("box", "parent", f"{_POINT} AS point", "rank", "is_copy")
+    )
 
 
 def _meet_by_block(points: DataFrame, bounded: DataFrame, reach: Reach) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismark.functions.grid import CELL, with_cells
@@ -17,35 +19,38 @@ def adaptive_tiles(events: DataFrame, capacity: int = 200, max_level: int = 16)
     """
     side = 2**max_level
 
-    def finest(name: str, limit: int) -> str:
-        return f"CAST(least(floor({name} * {side} / {2 * limit}) + {side // 2}, {side - 1}) AS int)"
+    def finest(name: str, limit: int) -> Column:
+        return F.least(F.floor(F.col(name) * side / (2 * limit)) + side // 2, F.lit(side - 1)).cast("int")
 
     occupied = (
         events.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
-        .groupBy(F.expr(f"{finest('longitude', 180)} AS x"), F.expr(f"{finest('latitude', 90)} AS y"))
-        .agg(F.expr("count(*) AS events"), F.expr("max(magnitude) AS magnitude"))
+        .groupBy(finest("longitude", 180).alias("x"), finest("latitude", 90).alias("y"))
+        .agg(F.count("*").alias("events"), F.max("magnitude").alias("magnitude"))
     )
-    tiles = occupied.selectExpr("*", f"explode(sequence(0, {max_level})) AS level").selectExpr(
-        "level",
-        f"shiftright(x, {max_level} - level) AS x",
-        f"shiftright(y, {max_level} - level) AS y",
-        "events",
-        "magnitude",
+    tiles = (
+        occupied.withColumn("levels_up", F.explode(F.sequence(F.lit(0), F.lit(max_level))))
+        .withColumns({"x": F.expr("shiftright(x, levels_up)"), "y": F.expr("shiftright(y, levels_up)")})
+        .withColumn("level", max_level - F.col("levels_up"))
     )
+
+    def child(east: int, north: int) -> Column:
+        is_child = (F.col("x") % 2 == east) & (F.col("y") % 2 == north)
+        return F.struct(
+            F.lit(east).alias("east"),
+            F.lit(north).alias("north"),
+            F.sum(F.when(is_child, F.col("events"))).alias("event_count"),
+            F.max(F.when(is_child, F.col("magnitude"))).alias("max_magnitude"),
+        )
+
     # Grouping by parent, with the four children side by side, gives both counts in one shuffle.
-    children = ", ".join(
-        f"struct({east} AS east, {north} AS north, "
-        f"sum(events) FILTER (WHERE x % 2 = {east} AND y % 2 = {north}) AS event_count, "
-        f"max(magnitude) FILTER (WHERE x % 2 = {east} AND y % 2 = {north}) AS max_magnitude)"
-        for east in (0, 1)
-        for north in (0, 1)
-    )
+    children = F.array(*(child(east, north) for east, north in product((0, 1), repeat=2)))
+    level, event_count = F.col("level"), F.col("event_count")
     return (
-        tiles.groupBy("level", F.expr("shiftright(x, 1) AS parent_x"), F.expr("shiftright(y, 1) AS parent_y"))
-        .agg(F.expr("sum(events) AS parent_events"), F.expr(f"array({children}) AS children"))
-        .where(f"level = 0 OR parent_events > {capacity:d}")
-        .selectExpr("level", "parent_x", "parent_y", "inline(children)")
-        .where(f"event_count <= {capacity:d} OR (level = {max_level} AND event_count IS NOT NULL)")
+        tiles.groupBy("level", F.shiftright("x", 1).alias("parent_x"), F.shiftright("y", 1).alias("parent_y"))
+        .agg(F.sum("events").alias("parent_events"), children.alias("children"))
+        .where((level == 0) | (F.col("parent_events") > capacity))
+        .select("level", "parent_x", "parent_y", F.inline("children"))
+        .where(event_count.isNotNull() & ((event_count <= capacity) | (level == max_level)))
         .selectExpr(
             "level", "2 * parent_x + east AS tile_x", "2 * parent_y + north AS tile_y", "event_count", "max_magnitude"
         )
