@@ -20,6 +20,7 @@ def utf8_text(payload: Column) -> Column:
 def with_parsed(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add ``text`` parsed as ``schema``. A missing or mistyped field is null on its own.
 
+    If the schema has a text field ``faulty``, it gets the whole text wherever Spark met an error.
     The value comes out of a generator because Catalyst would otherwise copy the parse into every
     later filter on one of its fields.
     """

@@ -19,14 +19,14 @@ from seismark.schemas import EVENT_FIELDS
 POLL_ORDER = ("poll_id", "feature_index")
 SNAPSHOT_ORDER = ("snapshot_id", "feature_index")
 
-# Features stay text at first and coordinates untyped, because one mistyped element would make
-# Spark give up on the whole array around it.
+# Features stay text at first, because one mistyped element would make Spark give up on the whole
+# array around it.
 _BODY = "struct<features array<string>>"
 _FEATURE = """
     id string,
     properties struct<mag double, place string, time bigint, alert string,
                       tsunami double, sig int, magType string, title string>,
-    geometry struct<coordinates array<variant>>
+    geometry struct<coordinates array<{coordinate}>>
 """
 
 _POLL_FAULT = """
@@ -64,23 +64,35 @@ def poll_features(polls: DataFrame, keep_bare_polls: bool = False) -> DataFrame:
         "if(poll_fault IS NULL, NULL, body) AS failed_body",
         f"{explode}(features) AS (feature_index, raw_text)",
     )
-    parsed = with_parsed(listed, "feature", F.col("raw_text"), _FEATURE)
-    return _flatten(parsed, "magType", [_json_number(f"get(feature.geometry.coordinates, {i})") for i in range(3)])
+    return _flatten(_with_feature(listed), "magType")
 
 
 def snapshot_features(snapshots: DataFrame) -> DataFrame:
     """The features of archived snapshots, each with the nested original as ``feature``."""
     listed = snapshots.selectExpr("snapshot_id", "posexplode(features) AS (feature_index, feature)")
-    return _flatten(listed, "magtype", [F.get("feature.geometry.coordinates", i) for i in range(3)])
+    return _flatten(listed, "magtype")
 
 
-def _json_number(variant: str) -> Column:
-    is_number = f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')"
-    return finite(F.expr(f"if({is_number}, try_cast({variant} AS double), NULL)"))
+def _with_feature(listed: DataFrame) -> DataFrame:
+    """Parse each ``raw_text`` into a ``feature``.
+
+    A mistyped coordinate would void its neighbours too. Untyped coordinates avoid that but are slow,
+    so only the features in which Spark met some error are read again in that way.
+    """
+    typed = with_parsed(listed, "typed", F.col("raw_text"), _FEATURE.format(coordinate="double") + ", faulty string")
+    both = with_parsed(typed, "untyped", F.col("typed.faulty"), _FEATURE.format(coordinate="variant"))
+    numbers = F.transform("untyped.geometry.coordinates", _json_number)
+    reread = F.col("untyped").withField("geometry.coordinates", numbers)
+    feature = F.when(F.isnull("typed.faulty"), F.col("typed").dropFields("faulty")).otherwise(reread)
+    return both.withColumn("feature", feature).drop("typed", "untyped")
+
+
+def _json_number(variant: Column) -> Column:
+    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
 
 
-def _flatten(features: DataFrame, mag_type_key: str, coordinates: list[Column]) -> DataFrame:
-    longitude, latitude, depth_km = coordinates
+def _flatten(features: DataFrame, mag_type_key: str) -> DataFrame:
+    longitude, latitude, depth_km = (finite(F.get("feature.geometry.coordinates", index)) for index in range(3))
     return features.selectExpr(
         "*",
         f"{_FEATURE_FAULT} AS fault",

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from seismark.operators import maps, sketches
 from seismark.session import run_folder
-from seismark.sources.captures import read_capture
+from seismark.sources.captures import read_capture, read_documents
 from seismark.sources.folders import save
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a small sketch of each day's ids, and estimate daily and weekly distinct events from it."""
-    daily = sketches.daily_id_sketches(read_capture(spark, data_dir, "quake_messages"))
+    daily = sketches.daily_id_sketches(read_documents(spark, data_dir, "quake_messages"))
     return sketches.distinct_ids(save(daily, run_folder(spark, "id-sketches")))
 
 

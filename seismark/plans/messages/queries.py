@@ -24,7 +24,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = messages.decode(read_capture(spark, data_dir, "quake_messages"), REQUIRED_FIELDS)
+    decoded = messages.decode(read_documents(spark, data_dir, "quake_messages"), REQUIRED_FIELDS)
     return messages.rejects(messages.with_reason(decoded))
 
 
@@ -57,6 +57,6 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each event that was listed or sent, but is not stored, to where it stopped."""
     return message_audit.undelivered_events(
         read_documents(spark, data_dir, "feed_polls"),
-        read_capture(spark, data_dir, "quake_messages"),
+        read_documents(spark, data_dir, "quake_messages"),
         read_capture(spark, data_dir, "quakes"),
     )

@@ -156,6 +156,21 @@ def test_decay_recovers_known_laws(spark):
     assert steady["final_hourly_rate"] == pytest.approx(4000 / 23, rel=0.1)
 
 
+@pytest.mark.parametrize("delays", [[1e-9] * 5, [0.5, 0.5, 2, 7, 24], [23.9, 24, 24, 24], [0.01, 0.1, 1, 10]])
+def test_decay_is_the_most_likely_of_all_values(spark, delays):
+    after = [event(i, event_time=at(microseconds=round(delay * 3.6e9))) for i, delay in enumerate(delays)]
+    stored = events(spark, [event("main", magnitude=7.0), *after])
+    [fitted] = records(decay.decay_by_family(stored, aftershock_chains(stored), min_aftershocks=4))
+    hours = np.array([(row["event_time"] - NOW).total_seconds() / 3600 for row in after])
+
+    def log_likelihood(p, c):
+        grid = np.geomspace(c, hours.max() + c, 20_000)
+        return -p * np.log(hours + c).sum() - len(hours) * np.log(np.trapezoid(grid**-p, grid))
+
+    best = max(log_likelihood(p / 100, c) for p in range(301) for c in decay.OFFSETS_HOURS)
+    assert log_likelihood(fitted["decay"], fitted["offset_hours"]) == pytest.approx(best, abs=1e-4)
+
+
 def test_decay_is_fitted_for_every_large_family(spark, data_dir):
     fitted = table(queries.aftershock_decay_fit(spark, data_dir))
     large = aftershock_chains(read_capture(spark, data_dir, "quakes")).where("generation = 0 AND family_size > 30")
