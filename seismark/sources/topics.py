@@ -26,6 +26,9 @@ class Topic(Protocol):
     def has_published(self, batch_id: int) -> bool:
         """Whether the batch is known to have gone out already."""
 
+    def knows_batches(self) -> bool:
+        """Whether ``has_published`` holds for any batch."""
+
 
 class FolderTopic:
     """A topic kept as Parquet files. A replayed batch is published only once."""
@@ -43,6 +46,9 @@ class FolderTopic:
     def has_published(self, batch_id: int) -> bool:
         return self._log.has(batch_id)
 
+    def knows_batches(self) -> bool:
+        return bool(self._log.folder.numbered_children())
+
     def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str]) -> None:
         last_offset = self._log.read_latest().agg(F.max("msg_offset")).first()[0] or 0
         envelope = number_rows(messages, order).select(
@@ -96,6 +102,9 @@ class KafkaTopic:
     def has_published(self, batch_id: int) -> bool:
         return False
 
+    def knows_batches(self) -> bool:
+        return False
+
     def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str]) -> None:
         self.to_records(messages, order).write.format("kafka").options(**self.sink_options()).save()
 

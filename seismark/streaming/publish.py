@@ -11,6 +11,7 @@ from seismark.operators.keys import matching_keys
 from seismark.operators.messages import payload
 from seismark.settings import POLL_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog
+from seismark.sources.folders import Folder
 from seismark.sources.topics import Topic
 from seismark.streaming.runner import cached, first_arrivals, start
 
@@ -30,6 +31,9 @@ def start_publishing(
     expire, so the state holds nothing but each id and where it was first listed. The features
     bypass it, and each batch picks out those at the positions that the state reports as new.
     """
+    if not Folder(polls.sparkSession, checkpoint).exists() and topic.knows_batches():
+        # Batches would be numbered from 0 again, and be skipped as if they had gone out already.
+        raise ValueError(f"The topic was filled under other progress than {checkpoint}; use that, or a new topic")
     listings = feed.poll_listings(polls)
     positions = listings.where("reason IS NULL").select("event_id", *feed.POLL_ORDER)
     firsts = first_arrivals(positions, "event_id", feed.POLL_ORDER).select(*feed.POLL_ORDER)

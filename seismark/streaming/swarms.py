@@ -92,10 +92,11 @@ class SwarmSessions(TableJob):
     def _extend(self, events: DataFrame, batch_id: int) -> None:
         gap_seconds = self._rule.hours * 3600
         added = materialize(activity.unbroken_stretches(events, gap_seconds))
-        earliest = added.agg(F.min(F.unix_seconds("first_time"))).first()[0]
-        if earliest is None:
+        first, last = added.agg(F.min(F.unix_seconds("first_time")), F.max(F.unix_seconds("last_time"))).first()
+        if first is None:
             return
-        in_reach = self._changes.read().where(F.col("last_time") >= F.timestamp_seconds(F.lit(earliest - gap_seconds)))
+        reach_from, reach_to = (F.timestamp_seconds(F.lit(at)) for at in (first - gap_seconds, last + gap_seconds + 1))
+        in_reach = self._changes.read().where((F.col("last_time") >= reach_from) & (F.col("first_time") <= reach_to))
         known = _current(matching_keys(in_reach, added, CELL))
         pieces = added.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         self._changes.append(batch_id, _changed_sessions(activity.with_session(pieces, gap_seconds)))

@@ -2,8 +2,11 @@ import json
 
 import pytest
 
-from seismark import cli
-from tests.support import feature
+from seismark import cli, schemas
+from seismark.session import default_settings
+from seismark.sources.batches import BatchLog
+from seismark.sources.database import SETTINGS_PREFIX, embedded_database
+from tests.support import event, feature, frame, message
 
 
 @pytest.fixture
@@ -44,10 +47,37 @@ def test_from_saved_documents_to_the_dashboard(spark, seismark, tmp_path):
     ]
     assert "M 5.5" in seismark("refresh", *store, *clock, "--once")
     assert "orange" in seismark("follow", "strong-alerts", *topic, "--out", tmp_path / "alerts", "--once")
+    stored = ("--events", tmp_path / "store" / "raw" / "events")
+    assert "4.25" in seismark("follow", "hourly-rollup", *stored, "--out", tmp_path / "hours", "--once")
     seismark("rearrange", *store, "--by", "location", "--out", tmp_path / "copy")
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 2
 
 
+@pytest.fixture
+def topic(spark, tmp_path):
+    """A topic with one valid message, and one whose magnitude is quoted."""
+    rows = [message(1, event("a", magnitude=5.5)), message(2, event("b", magnitude="4"))]
+    BatchLog(spark, str(tmp_path / "topic"), schemas.MESSAGE).append(0, frame(spark, schemas.MESSAGE, rows))
+    return "--topic", tmp_path / "topic"
+
+
+def test_repair_loads_what_ingestion_quarantined(seismark, topic, tmp_path):
+    store = ("--store", tmp_path / "store")
+    seismark("ingest", *topic, *store, "--once")
+    assert seismark("repair", *store) == "Added 1 events\n"
+    assert "2 events stored" in seismark("status", *store)
+
+
+def test_from_a_topic_through_a_database_to_the_dashboard(spark, seismark, topic, tmp_path):
+    store = ("--store", tmp_path / "store")
+    reading = (*store, "--from", "database", "--as-of", "2024-01-31T02:00")
+    with embedded_database(spark) as database, default_settings(spark, {SETTINGS_PREFIX + "url": database.url}):
+        assert "Last 24 h: missing" in seismark("status", *reading)
+        seismark("ingest", *topic, *store, "--into", "database", "--once")
+        assert "Last 24 h: ready" in seismark("status", *reading)
+        assert "M 5.5" in seismark("refresh", *reading, "--once")
+
+
 def test_missing_inputs_are_named(seismark, tmp_path):
     with pytest.raises(SystemExit, match="needs --polls and --topic"):
         seismark("follow", "publish-delays", "--out", tmp_path)

@@ -58,6 +58,18 @@ def test_a_mistyped_value_is_null_on_its_own(spark):
     assert [row[name] for name in fields] == ["7", None, None, "12", None, 2.0, None]
 
 
+def test_one_mistyped_coordinate_spares_the_others_and_the_fields_after_it(spark):
+    cases = [(index, odd) for index in range(3) for odd in ("1.5", "", "NaN", True, [1.0], {"x": 1.0}, None)]
+
+    def listed(index, odd):
+        coordinates = [odd if place == index else place + 1 for place in range(3)]
+        return dict(reversed(feature("a", coordinates, title="T").items()))
+
+    rows = flattened(spark, *(listed(*case) for case in cases))
+    found = [[row[name] for name in ("longitude", "latitude", "depth_km", "title")] for row in rows]
+    assert found == [[*(None if place == index else place + 1 for place in range(3)), "T"] for index, _ in cases]
+
+
 def test_failed_polls_and_malformed_features_are_quarantined_alone(spark):
     # Deliberately broken responses, made up for the test.
     whole = json.dumps({"features": [feature("ok")]})

@@ -90,6 +90,13 @@ def test_publishing_remembers_ids_across_restarts(spark, inbox, tmp_path):
     assert tuples(rejects, "poll_id", "reason") == [(1, "bad_json"), (2, "bad_coordinates")]
 
 
+def test_publishing_refuses_a_topic_that_was_filled_under_other_progress(spark, inbox, tmp_path):
+    inbox(schemas.MESSAGE, "topic").deliver(message(1, event("a")))
+    polls, topic = inbox(schemas.POLL).deliver(poll(1, [feature("b")])), FolderTopic(spark, str(tmp_path / "topic"))
+    with pytest.raises(ValueError, match="other progress"):
+        start_publishing(polls, topic, str(tmp_path / "rejects"), str(tmp_path / "progress"), interval=None)
+
+
 def test_publishing_keeps_no_event_fields_in_its_state(spark, inbox, tmp_path):
     polls = inbox(schemas.POLL).deliver(poll(1, [feature("a", title="A long title"), feature("a")]))
     topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "progress")
