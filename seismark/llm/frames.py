@@ -35,6 +35,11 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     return named.where("doc_id IS NOT NULL")
 
 
+def on_text_alone(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``text`` and the whole ``row``, where no finding can replace one of its columns."""
+    return docs.select(F.col(text_column).alias("text"), F.struct("*").alias("row"))
+
+
 def one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Make an id stand for one document.
 

@@ -6,23 +6,109 @@ for each table, and report digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismark.llm import substrings, suffixes
+from seismark.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    substrings,
+    suffixes,
+    tokens,
+)
 from seismark.sources.captures import capture_path
 
+SEQUENCE_TOKENS = 2048
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(capture_path(data_dir, name))
 
 
+def fold(count: int) -> Column:
+    """A document's fold, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The ranker for ``docs``, learned from the labels outside the first of five folds."""
+    return quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(fold(5) != 0))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` with their places in sequences, and a checksum for their ids."""
+    pieces = tokens.tokenize_pieces(docs, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in every document, with counts and a digest of those that the base patterns find."""
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda one: one["kind"].isin(*kinds))
+
+    return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_PATTERNS),
+        F.sha2(listed(of_kinds(*secrets.BASE_PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the words of every 20-word window that starts earlier too, and digest what is left."""
     cleaned = substrings.remove_repeated_windows(read_table(spark, data_dir, "documents").select("doc_id", "text"), 20)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize every document, and pack the pieces into as few sequences of 2,048 tokens as possible."""
+    return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its site's template."""
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.85 in their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard.link_documents(docs, jaccard.Similarity(words=4, percent=85))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with the labels of one fold in five held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality_model(spark, docs, data_dir).score(docs)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", F.col("keep").cast("int").alias("predicted"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every fiftieth embedding, the five nearest of all others by cosine."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with the labels of one fold in four held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(4) == 2
+    predicted = language.fit_language_model(docs.where(~held_out)).predict(docs)
+    guess = F.col("language").alias("lang_pred"), F.col("confidence").alias("score")
+    return predicted.select("doc_id", held_out.alias("held_out"), *guess, "rejected")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 50 bytes that an earlier document holds, and digest what is left."""
     cleaned = suffixes.remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), 50)
@@ -33,3 +119,10 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag every document that holds a benchmark passage, and say which items it holds and where."""
+    found = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    count = F.size("leaks").cast("long")
+    return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), "leaks")
