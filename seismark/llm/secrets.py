@@ -45,7 +45,7 @@ SENSITIVE_NAMES = {
     "credential": 0.9,
     "authorization": 0.9,
     "pwd": 0.8,
-    "pass": 0.7,
+    "pass": 0.8,
     "auth": 0.7,
 }
 
@@ -62,7 +62,9 @@ _PLACEHOLDER = re.compile(
 _TOKEN = re.compile(
     r"""(?P<string>(?<!\w)[rbuRBU]?(?P<quote>"{3}|'{3}|["'`])(?P<body>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote))"""
     r"|(?P<compare>[=!<>]=+)|(?P<assign>:=|=>|\+=|[=:])|(?P<plus>\+)|(?P<end>[\n;,])"
-    r"""|\$\{(?P<reference>\w+)}|(?P<word>[^\s"'`=:;,+(){}\[\]<>]+(?:[+][^\s"'`=:;,(){}\[\]<>]+=*|=+(?=\s|$))?)|(?P<other>\S)"""
+    r"|\$\{(?P<reference>\w+)}"
+    # Only in what looks like Base64 are the plus and equals signs part of a word.
+    r"""|(?P<word>(?=[A-Za-z]*[0-9/])[A-Za-z0-9+/]{16,4096}+={0,2}(?![^\s;,])|[^\s"'`=:;,+(){}\[\]<>]+)|(?P<other>\S)"""
 )
 _NAME = re.compile(r"(?:--?|[$@])?([A-Za-z_][\w.-]*)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")

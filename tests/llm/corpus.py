@@ -50,3 +50,10 @@ def repetitive_corpus(seed: int = 0) -> dict[int, str | None]:
     texts += [edited(rng, passages[-1], 2) for _ in range(10)] + rng.choices(texts, k=15)
     texts += [" ".join(rng.choices(["a", "b"], k=400)) for _ in range(4)] + [f"{passages[4]} {passages[4]}", prose(rng, 20_000)]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
+
+
+def junk(rng: random.Random, count: int) -> str:
+    """Prose that is deliberately spoiled in one of four ways."""
+    words = prose(rng, count).split()
+    spoiled = (" | ".join(words), "!! ".join(words).upper(), "### ".join(words), " ".join(words[:1] * count))
+    return rng.choice(spoiled)
