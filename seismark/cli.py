@@ -26,7 +26,7 @@ from seismark.sources.store import EventStore
 from seismark.sources.topics import open_topic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import MESSAGE_REJECT, start_indexed_ingestion, start_ingestion
+from seismark.streaming.ingest import MESSAGE_REJECT, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.refresh import start_refreshing
@@ -74,13 +74,8 @@ def ingest(spark: SparkSession, options: Options) -> None:
     # Each kind of ingestion keeps its own progress, and so its own numbering of batches.
     suffix = "" if options.into == "table" else f"-{options.into}"
     quarantine, checkpoint = store.quarantine_path(f"messages{suffix}"), store.progress_path(f"ingest{suffix}")
-    if options.into == "indexed-table":
-        if options.strict:
-            raise SystemExit("--strict cannot be combined with indexed-table")
-        finish(*start_indexed_ingestion(messages, store, quarantine, checkpoint, options.interval))
-    else:
-        target = _database(spark) if options.into == "database" else store
-        finish(start_ingestion(messages, target, quarantine, checkpoint, options.interval, options.strict))
+    target = _database(spark) if options.into == "database" else store
+    finish(start_ingestion(messages, target, quarantine, checkpoint, options.interval, options.strict))
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
@@ -141,6 +136,11 @@ def status(spark: SparkSession, options: Options) -> None:
         print(f"{stored_rows} events stored")
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of the event table in place."""
+    print(f"Rewrote {_store(spark, options).compact()} dates")
+
+
 def rearrange(spark: SparkSession, options: Options) -> None:
     """Copy the event table in an order that makes one kind of range cheap to read."""
     layout.rewrite(_store(spark, options).events.read(), options.by, options.out)
@@ -174,7 +174,7 @@ def _stream(spark: SparkSession, kind: str, address: str) -> DataFrame:
 
 def _polls(spark: SparkSession, options: Options) -> DataFrame:
     if options.documents:
-        return stream_feed_documents(spark, options.documents)
+        return stream_feed_documents(spark, options.documents, options.document_bytes)
     return _stream(spark, "polls", options.polls)
 
 
@@ -209,7 +209,8 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
 def _add_feed(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--polls", help="folder of Parquet files with one row per poll")
-    source.add_argument("--documents", help="folder of numbered GeoJSON files, one per poll")
+    source.add_argument("--documents", help="folder of GeoJSON files, one per poll, in order of name")
+    parser.add_argument("--document-bytes", type=_positive, help="take --documents by age, this many bytes at a time")
 
 
 def _add_clock(parser: argparse.ArgumentParser) -> None:
@@ -257,7 +258,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(publish, _add_feed, _add_topic, _add_store, _add_interval(settings.POLL_INTERVAL_SECONDS))
     ingesting = command(ingest, _add_topic, _add_store, _add_interval(settings.INGEST_INTERVAL_SECONDS))
-    ingesting.add_argument("--into", choices=("table", "indexed-table", "database"), default="table")
+    ingesting.add_argument("--into", choices=("table", "database"), default="table")
     ingesting.add_argument("--strict", action="store_true", help="fail on an event without time or position")
     refreshing = command(refresh, _add_source, _add_clock, _add_rule, _add_interval(settings.REFRESH_INTERVAL_SECONDS))
     refreshing.add_argument("--window-hours", type=_positive, default=DashboardSettings.window_hours)
@@ -275,6 +276,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(backfill, _add_store).add_argument("--archive", required=True, help="Parquet table of snapshots")
     command(repair, _add_store).add_argument("--rejects", help="quarantine folder (default: that of ingest)")
     command(status, _add_source, _add_clock)
+    command(compact, _add_store)
     command(rearrange, _add_store, _add_out).add_argument("--by", choices=layout.LAYOUT_KEYS, required=True)
     command(export, _add_out)
     return parser

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,18 +33,20 @@ def with_parsed(df: DataFrame, name: str, text: Column, schema: str) -> DataFram
 def with_document(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Like ``with_parsed``, but the column is null unless the text is one whole JSON object.
 
-    Spark stops reading after the first value and cannot tell ``{}`` from garbage. Placing the text
-    in a frame whose last field must still be reached settles both. Spark flags type errors and
+    Spark stops reading after the first value and cannot tell ``{}`` from garbage. Placing the text in
+    a list whose next element must still be reached settles both. That element and the list have a
+    random name, so no text can close the list early and imitate the rest. Spark flags type errors and
     syntax errors alike, so the few flagged rows are read again, for their syntax alone.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame_schema = f"values array<{schema}>, closed boolean, faulty string"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}],"closed":true}}'))
+    is_struct = schema.startswith("struct<")
+    element = schema.replace("<", f"<{_SEAL} boolean, ", 1) if is_struct else schema
+    values = F.col("_frame")[_SEAL]
     well_spelled = F.from_json("_frame.faulty", "closed boolean", _OPTIONS)["closed"]
-    whole = F.expr("_frame.closed AND size(_frame.values) = 1") & (
-        F.isnull("_frame.faulty") | well_spelled
-    )
+    whole = (F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull() & (F.isnull("_frame.faulty") | well_spelled)
+    document = F.get(values, 0).dropFields(_SEAL) if is_struct else F.get(values, 0)
     return (
-        with_parsed(df, "_frame", framed, frame_schema)
-        .withColumn(name, F.when(whole, F.get("_frame.values", 0)))
+        with_parsed(df, "_frame", framed, f"{_SEAL} array<{element}>, closed boolean, faulty string")
+        .withColumn(name, F.when(whole, document))
         .drop("_frame")
     )

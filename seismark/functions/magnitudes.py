@@ -44,7 +44,6 @@ ALERT_LEVELS = ("green", "yellow", "orange", "red")
 # enough for a magnitude beyond 10, so larger reports count as that.
 _MOMENT_SLOPE = 1.5
 _MOMENT_AT_ZERO = 9.1
-_LARGEST_POSSIBLE = 10.0
 
 
 def _by_band(magnitude: ColumnOrName, value: Callable[[Band], object]) -> Column:
@@ -79,7 +78,7 @@ def marker_radius(magnitude: ColumnOrName) -> Column:
 
 def seismic_moment(magnitude: ColumnOrName) -> Column:
     """The size of an event in newton-metres. Unlike magnitudes, moments can be added up."""
-    return F.pow(10.0, F.least(as_column(magnitude), F.lit(_LARGEST_POSSIBLE)) * _MOMENT_SLOPE + _MOMENT_AT_ZERO)
+    return F.pow(10.0, as_column(magnitude) * _MOMENT_SLOPE + _MOMENT_AT_ZERO)
 
 
 def moment_magnitude(moment: ColumnOrName) -> Column:

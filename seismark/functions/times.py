@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ _DATE_AND_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
+# Rewrites that bring the other ISO-8601 spellings to the one above: no separators, a comma, no seconds.
+_RESPELLINGS = (
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5"),
+    (r"(?<=:\d\d),", "."),
+    (rf"\A({_DATE_AND_MINUTE})(?!:)", "$1:00"),
+)
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC; a naive datetime is taken to be UTC already."""
@@ -51,9 +60,14 @@ def hour_start(hour: ColumnOrName) -> Column:
     return F.timestamp_seconds(as_column(hour) * 3600)
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """Whole UTC days since the epoch."""
+    return F.floor(F.unix_seconds(time) / 86400)
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+    return F.date_from_unix_date(day_number(time).cast("int"))
 
 
 def from_epoch_millis(millis: Column) -> Column:
@@ -89,12 +103,12 @@ def parse_instant(text: Column) -> Column:
 
     Spark's cast also takes forms such as ``2024`` and zone names, so the shape is checked first.
     """
-    with_seconds = F.regexp_replace(text, rf"\A({_DATE_AND_MINUTE})(?!:)", "$1:00")
+    respelled = reduce(lambda spelling, rule: F.regexp_replace(spelling, *rule), _RESPELLINGS, text)
     complete = rf"\A{_DATE_AND_MINUTE}{_SECONDS}{_OFFSET}\z"
     local = rf"\A{_DATE_AND_MINUTE}{_SECONDS}\z"
     return (
         F.when(text.rlike(complete), text)
-        .when(with_seconds.rlike(complete), with_seconds)
-        .when(with_seconds.rlike(local), F.concat(with_seconds, F.lit("Z")))
+        .when(respelled.rlike(complete), respelled)
+        .when(respelled.rlike(local), F.concat(respelled, F.lit("Z")))
         .try_cast("timestamp")
     )

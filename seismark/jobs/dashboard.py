@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions.times import as_utc, hours_before
@@ -16,7 +14,6 @@ from seismark.sources.events import StoredEvents
 from seismark.sources.store import EventStore
 
 RESULTS = "dashboard"
-TABLES = ("figures", "swarms", "histogram", "markers", "recent")
 
 
 class EventTableMissing(RuntimeError):
@@ -28,9 +25,8 @@ def refresh_dashboard(
     store: EventStore,
     as_of: datetime,
     settings: DashboardSettings = DashboardSettings(),
-    tables: Collection[str] = TABLES,
 ) -> VersionedTables:
-    """Replace the dashboard's ``tables`` in the store's analytics area, all for one clock value.
+    """Replace the dashboard's five tables in the store's analytics area, all for one clock value.
 
     An empty window is published too, so that old results never linger.
     """
@@ -39,22 +35,17 @@ def refresh_dashboard(
     rule = settings.swarms
     recent = events.snapshot(since=hours_before(as_of, max(settings.window_hours, rule.hours)))
     window = dashboard.trailing(recent, as_of, settings.window_hours)
-
-    def figures() -> DataFrame:
-        cells = swarms.swarm_cells(recent, as_of, rule)
-        return dashboard.window_figures(recent, cells, as_of, [settings.window_hours]).withColumns(
-            {
-                "as_of": F.lit(as_utc(as_of)),
-                "state": F.expr("if(total_events > 0, 'ready', 'empty')"),
-                "updated_label": F.lit(f"{as_utc(as_of):%H:%M}"),
-            }
-        )
-
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "figures": figures,
-        "swarms": lambda: swarms.with_zones(swarms.largest_first(swarms.detect(recent, as_of, rule)), rule),
-        "histogram": lambda: dashboard.magnitude_histogram(window, settings.max_bins),
-        "markers": lambda: dashboard.map_markers(window),
-        "recent": lambda: dashboard.recent_table(dashboard.latest_events(window, settings.recent_rows)),
+    figures = dashboard.window_figures(recent, swarms.swarm_cells(recent, as_of, rule), as_of, [settings.window_hours])
+    labels = {
+        "as_of": F.lit(as_utc(as_of)),
+        "state": F.expr("if(total_events > 0, 'ready', 'empty')"),
+        "updated_label": F.lit(f"{as_utc(as_of):%H:%M}"),
+    }
+    tables = {
+        "figures": figures.withColumns(labels),
+        "swarms": swarms.with_zones(swarms.largest_first(swarms.detect(recent, as_of, rule)), rule),
+        "histogram": dashboard.magnitude_histogram(window, settings.max_bins),
+        "markers": dashboard.map_markers(window),
+        "recent": dashboard.recent_table(dashboard.latest_events(window, settings.recent_rows)),
     }
-    return store.publish(RESULTS, {name: builders[name]() for name in tables})
+    return store.publish(RESULTS, tables)

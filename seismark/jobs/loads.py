@@ -21,9 +21,9 @@ def load_staged(store: EventStore, staged: DataFrame, loaded_at: datetime | None
 
     Returns the number of rows added.
     """
-    store.create()
-    store.quarantine("staged", judge(staged).where("action = 'quarantined'"))
-    return store.insert_if_absent(valid_rows(staged), staging.ARRIVAL, loaded_at)
+    with store.writing() as writer:
+        writer.create().quarantine("staged", judge(staged).where("action = 'quarantined'"))
+        return writer.insert_if_absent(valid_rows(staged), staging.ARRIVAL, loaded_at)
 
 
 def load_all_or_nothing(store: EventStore, staged: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ def load_all_or_nothing(store: EventStore, staged: DataFrame) -> DataFrame:
 
     All batches are judged before the first row is written, so there is never anything to undo.
     """
-    store.create()
-    verdicts = materialize(staging.batch_verdicts(staged))
-    absent = store.absent(staging.committed_rows(staged, verdicts), staging.ARRIVAL)
-    store.insert(absent)
+    with store.writing() as writer:
+        verdicts = materialize(staging.batch_verdicts(staged))
+        absent = writer.create().absent(staging.committed_rows(staged, verdicts), staging.ARRIVAL)
+        writer.insert(absent)
     inserts = absent.groupBy("batch_id").agg(F.count("*").alias("inserted"))
     return store.publish_table("batch_outcomes", verdicts.join(inserts, "batch_id", "left").fillna({"inserted": 0}))
 
@@ -44,17 +44,18 @@ def backfill(store: EventStore, snapshots: DataFrame) -> DataFrame:
 
     Unlike publishing, this takes each event's first *complete* listing.
     """
-    store.create()
     features = feed.snapshot_features(snapshots)
-    store.quarantine("archive", feed.snapshot_rejects(features))
-    absent = store.absent(valid_rows(feed.well_formed(features, feed.SNAPSHOT_ORDER)), feed.SNAPSHOT_ORDER)
-    store.insert(absent)
+    with store.writing() as writer:
+        writer.create().quarantine("archive", feed.snapshot_rejects(features))
+        absent = writer.absent(valid_rows(feed.well_formed(features, feed.SNAPSHOT_ORDER)), feed.SNAPSHOT_ORDER)
+        writer.insert(absent)
     return matching_keys(store.events.read(), absent, ["event_id"])
 
 
 def load_repaired(store: EventStore, rejects: DataFrame) -> int:
     """Add the events that the table lacks from quarantined messages that can be repaired; return how many."""
-    return store.create().insert_if_absent(repairs.repaired(rejects), ["msg_offset"])
+    with store.writing() as writer:
+        return writer.create().insert_if_absent(repairs.repaired(rejects), ["msg_offset"])
 
 
 def merge_revisions(store: EventStore, events: DataFrame, staged: DataFrame) -> DataFrame:

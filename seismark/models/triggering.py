@@ -4,7 +4,8 @@ The rate is a sum of non-negative terms. *Background* terms are a uniform rate a
 activity of the cell and of its neighbours. *Triggering* terms count earlier events by distance
 (same cell or adjacent), magnitude class and delay; the weight of such a term is the mean number of
 events that one of them sets off. Events are only ever counted, never paired, and the likelihood is
-concave in the weights.
+concave in the weights. Events of one minute do not trigger each other. Only days that have events count
+as observed, so a misdated event adds one day to the history, and not the years in between.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seismark.functions.grid import CELL, grid_millidegrees, with_cells
 from seismark.functions.numbers import clipped
-from seismark.operators.keys import join_lookup
+from seismark.operators.keys import join_lookup, join_salted, matching_keys
 from seismark.session import materialize, ship_with_tasks
 from seismark.settings import SwarmRule
 from seismark.sources.folders import write_parquet
@@ -30,19 +31,20 @@ ship_with_tasks(__name__)
 DELAY_EDGES_MINUTES = (0, 10, 60, 360, 1440)
 LARGE_MAGNITUDE = 4.5
 
-# The history is cut into this many periods. A period's long-run activity is that of all the others,
-# so that a burst cannot explain itself.
-_PERIODS = 30
-
+_DAY_MINUTES = 1440
 _RINGS = {"own": 1, "adjacent": 8}
 _CLASSES = ("small", "large")
 _TRIGGERS = list(product(_RINGS, _CLASSES, pairwise(DELAY_EDGES_MINUTES)))
 BACKGROUND_TERMS = ("uniform", *(f"long_run_{ring}" for ring in _RINGS))
 TERMS = (*BACKGROUND_TERMS, *(f"{ring}_{size}_{start}_to_{end}_min" for ring, size, (start, end) in _TRIGGERS))
 
-_CELLS_ON_GLOBE = 2 * (180_000 // grid_millidegrees(SwarmRule.radius_km)) ** 2
-_MAX_PASSES = 40
-_SETTLED_GAIN_PER_EVENT = 1e-4
+_CELLS_AROUND = 360_000 // grid_millidegrees(SwarmRule.radius_km)
+_CELLS_ON_GLOBE = _CELLS_AROUND**2 // 2
+_MAX_PASSES = 200
+_SETTLED_GAIN_PER_EVENT = 1e-6
+
+# Where the model places an event: cells on both sides of the date line are neighbours.
+_PLACE = ("lat_cell", "lon_wrapped")
 
 
 @dataclass(frozen=True)
@@ -60,24 +62,25 @@ class History:
     def of(cls, events: DataFrame) -> History:
         counts = materialize(
             _in_cell_minutes(events)
-            .groupBy(*CELL, "minute")
+            .groupBy(*_PLACE, "day", "minute")
             .agg(
                 F.expr(f"count_if(magnitude < {LARGE_MAGNITUDE}) AS small"),
                 F.expr(f"count_if(magnitude >= {LARGE_MAGNITUDE}) AS large"),
             )
         )
-        first, last, total = counts.selectExpr("min(minute)", "max(minute)", "sum(small + large)").first()
-        first, last, total = first or 0, last or 0, total or 0
-        # Near the end of the history, only a part of each delay has had time to pass.
-        age = last - F.col("minute")
-        elapsed = counts.agg(
+        days = materialize(counts.groupBy("day").agg(F.expr("max(minute) AS last"), F.expr("sum(small + large) AS events")))
+        observed_days, total = days.agg(F.count("*"), F.zeroifnull(F.sum("events"))).first()
+        # Near the end of a run of observed days, only a part of each delay has had time to pass.
+        horizons = days.selectExpr("explode(sequence(day - 2, day)) AS day", "last").groupBy("day").agg(F.expr("max(last) AS last"))
+        age = F.col("last") - F.col("minute")
+        elapsed = join_lookup(counts, horizons, ["day"]).agg(
             *(
                 F.zeroifnull(F.sum(F.col(size) * clipped((age - start) / (end - start), 0, 1)))
                 for _, size, (start, end) in _TRIGGERS
             )
         ).first()
         exposure = np.array([1, *[total] * len(_RINGS), *elapsed], dtype=float)
-        return cls(materialize(_term_values(counts, first, last - first + 1)), exposure, total)
+        return cls(materialize(_term_values(counts, max(observed_days, 1))), exposure, total)
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,10 @@ class TriggeringModel:
     def fit(cls, history: History) -> TriggeringModel:
         """Maximise the likelihood by Newton steps, each from one pass over the history."""
         weights = max(history.events, 1) / len(TERMS) / np.maximum(history.exposure, 1)
+        if not history.events:
+            return cls(weights)
         best, best_likelihood = weights, -np.inf
-        for _ in range(_MAX_PASSES if history.events else 0):
+        for _ in range(_MAX_PASSES):
             likelihood, gradient, curvature = _derivatives(history, weights)
             if likelihood < best_likelihood:
                 weights = (weights + best) / 2
@@ -99,9 +104,9 @@ class TriggeringModel:
             best, best_likelihood = weights, likelihood
             step = _newton_step(weights, gradient, curvature)
             if gradient @ step < _SETTLED_GAIN_PER_EVENT * history.events:
-                break
+                return cls(best)
             weights = weights + step
-        return cls(best)
+        raise RuntimeError(f"The triggering model did not settle in {_MAX_PASSES} passes")
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_parquet(spark.createDataFrame(pa.table({"term": TERMS, "weight": self.weights})), path)
@@ -119,9 +124,9 @@ class TriggeringModel:
         hourly = [F.col("terms")[index] * (60 * weight) for index, weight in enumerate(self.weights.tolist())]
         split = len(BACKGROUND_TERMS)
         rates = history.minutes.select(
-            *CELL, "minute", sum(hourly[:split]).alias("background_rate"), sum(hourly[split:]).alias("triggered_rate")
+            *_PLACE, "minute", sum(hourly[:split]).alias("background_rate"), sum(hourly[split:]).alias("triggered_rate")
         )
-        return join_lookup(_in_cell_minutes(events), rates, [*CELL, "minute"]).selectExpr(
+        return join_salted(_in_cell_minutes(events), rates, [*_PLACE, "minute"]).selectExpr(
             "event_id",
             *CELL,
             "event_time",
@@ -134,42 +139,60 @@ class TriggeringModel:
 
 def _in_cell_minutes(events: DataFrame) -> DataFrame:
     return with_cells(events).selectExpr(
-        "event_id", *CELL, "event_time", "magnitude", "floor(unix_seconds(event_time) / 60) AS minute"
+        "event_id",
+        *CELL,
+        "event_time",
+        "magnitude",
+        f"pmod(lon_cell, {_CELLS_AROUND}) AS lon_wrapped",
+        "floor(unix_seconds(event_time) / 60) AS minute",
+        f"floor(minute / {_DAY_MINUTES}) AS day",
     )
 
 
-def _felt(counts: DataFrame) -> DataFrame:
-    """Per occupied cell and minute, the events of each class in the cell itself and around it."""
-    spread = (
+def _around(counts: DataFrame, *kept: str) -> DataFrame:
+    """Each row once for its own cell, and once for each of the eight around it."""
+    return (
         counts.selectExpr("*", "explode(array(-1, 0, 1)) AS north")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS east")
         .selectExpr(
             "lat_cell + north AS lat_cell",
-            "lon_cell + east AS lon_cell",
-            "minute",
-            *_CLASSES,
+            f"pmod(lon_wrapped + east, {_CELLS_AROUND}) AS lon_wrapped",
+            *kept,
             "if(north = 0 AND east = 0, 'own', 'adjacent') AS ring",
         )
     )
-    sums = (
-        F.sum(F.when(F.col("ring") == ring, F.col(size)).otherwise(0)).alias(f"{ring}_{size}")
-        for ring, size in product(_RINGS, _CLASSES)
+
+
+def _in_ring(ring: str, value: str) -> Column:
+    return F.sum(F.when(F.col("ring") == ring, F.col(value)).otherwise(0))
+
+
+def _long_run(counts: DataFrame, days: int) -> DataFrame:
+    """Per cell and day with events, the rate of all other days, so that a burst cannot explain itself."""
+    daily = counts.groupBy(*_PLACE, "day").agg(F.expr("sum(small + large) AS events"))
+    felt = _around(daily, "day", "events").groupBy(*_PLACE, "day").agg(*(_in_ring(ring, "events").alias(ring) for ring in _RINGS))
+    totals = felt.groupBy(*_PLACE).agg(*(F.sum(ring).alias(f"all_{ring}") for ring in _RINGS))
+    rates = (
+        F.expr(f"(all_{ring} - {ring}) / {cells * _DAY_MINUTES * max(days - 1, 1)}D AS long_run_{ring}")
+        for ring, cells in _RINGS.items()
     )
-    return join_lookup(spread, counts.select(*CELL).distinct(), CELL, "left_semi").groupBy(*CELL, "minute").agg(*sums)
+    return felt.where("own > 0").join(totals, list(_PLACE)).select(*_PLACE, "day", *rates)
 
 
-def _term_values(counts: DataFrame, first_minute: int, minutes: int) -> DataFrame:
-    """Every term of the rate, summed along each cell's minutes, for those minutes that have events."""
-    series = _felt(counts).withColumn("period", F.floor((F.col("minute") - first_minute) * _PERIODS / minutes))
-    in_cell = Window.partitionBy(*CELL)
+def _term_values(counts: DataFrame, days: int) -> DataFrame:
+    """Every term of the rate, for the cells and minutes that have events.
 
-    def long_run(ring: str) -> Column:
-        total = F.sum(F.col(f"{ring}_small") + F.col(f"{ring}_large"))
-        in_other_periods = total.over(in_cell) - total.over(Window.partitionBy(*CELL, "period"))
-        return in_other_periods / (_RINGS[ring] * minutes * (1 - 1 / _PERIODS))
+    No delay is longer than a day. Each day of a cell is therefore summed on its own, together with a
+    copy of the day before, and no task sees more than those two.
+    """
+    key = [*_PLACE, "day"]
+    spread = _around(counts, "day", "minute", *_CLASSES).withColumn("day", F.expr("explode(array(day, day + 1))"))
+    sums = (_in_ring(ring, size).alias(f"{ring}_{size}") for ring, size in product(_RINGS, _CLASSES))
+    long_run = materialize(_long_run(counts, days))
+    series = matching_keys(spread, long_run, key).groupBy(*key, "minute").agg(*sums)
 
     def older(ring: str, size: str, delay: int) -> Column:
-        frame = in_cell.orderBy("minute").rangeBetween(Window.unboundedPreceding, -delay - 1)
+        frame = Window.partitionBy(*key).orderBy("minute").rangeBetween(Window.unboundedPreceding, -delay - 1)
         return F.sum(f"{ring}_{size}").over(frame)
 
     # Two running sums cost the same in a dense cell as in a quiet one; a sliding sum would not.
@@ -178,11 +201,12 @@ def _term_values(counts: DataFrame, first_minute: int, minutes: int) -> DataFram
         (F.zeroifnull(f"{ring}_{size}_{start}") - F.zeroifnull(f"{ring}_{size}_{end}")) / (_RINGS[ring] * (end - start))
         for ring, size, (start, end) in _TRIGGERS
     )
-    terms = F.array(F.lit(1 / (_CELLS_ON_GLOBE * minutes)), *BACKGROUND_TERMS[1:], *triggered)
+    terms = F.array(F.lit(1 / (_CELLS_ON_GLOBE * days * _DAY_MINUTES)), *BACKGROUND_TERMS[1:], *triggered)
     return (
-        series.withColumns({**running, **{f"long_run_{ring}": long_run(ring) for ring in _RINGS}})
-        .select(*CELL, "minute", F.expr("own_small + own_large AS events"), terms.alias("terms"))
-        .where("events > 0")
+        series.withColumns(running)
+        .where(f"own_small + own_large > 0 AND minute >= day * {_DAY_MINUTES}")
+        .join(long_run, key)
+        .select(*_PLACE, "minute", F.expr("own_small + own_large AS events"), terms.alias("terms"))
     )
 
 

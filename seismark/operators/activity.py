@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seismark.functions import ColumnOrName
 from seismark.functions.grid import CELL
+from seismark.functions.times import hour_number
 
 ACTIVITY_SCHEMA = (
     "first_time timestamp, last_time timestamp, event_count bigint, max_magnitude double, magnitude_sum double"
@@ -40,18 +41,15 @@ def merge_activity(stretches: DataFrame, keys: Sequence[ColumnOrName], *more: Co
     )
 
 
-def unbroken_stretches(located: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each cell's events per slot as long as the gap. No session can end inside such a slot."""
-    slot = F.expr(f"floor(unix_seconds(first_time) / {gap_seconds:d}) AS slot")
-    return merge_activity(as_activity(located, CELL), [*CELL, slot]).drop("slot")
+def hourly_stretches(located: DataFrame) -> DataFrame:
+    """Each cell's events per hour. No session with a gap of an hour or more can end inside one."""
+    return merge_activity(as_activity(located, CELL), [*CELL, hour_number("first_time").alias("hour")]).drop("hour")
 
 
-def with_session(stretches: DataFrame, gap_seconds: int) -> DataFrame:
-    """Number each cell's sessions: a stretch that follows a longer gap starts the next one."""
-    in_order = Window.partitionBy(*CELL).orderBy("first_time", "last_time")
+def sessions(stretches: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Merge each group's stretches; one that follows a longer gap starts the next session."""
+    in_order = Window.partitionBy(*keys).orderBy("first_time", "last_time")
     active_until = F.max(F.unix_micros("last_time")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("starts", F.unix_micros("first_time") - active_until > gap_seconds * 1_000_000)
-        .withColumn("session", F.count_if("starts").over(in_order))
-        .drop("starts")
-    )
+    starts = stretches.withColumn("starts", F.unix_micros("first_time") - active_until > gap_seconds * 1_000_000)
+    numbered = starts.withColumn("session", F.count_if("starts").over(in_order))
+    return merge_activity(numbered, [*keys, "session"]).drop("session")

@@ -18,6 +18,7 @@ from seismark.schemas import EVENT_FIELDS
 
 POLL_ORDER = ("poll_id", "feature_index")
 SNAPSHOT_ORDER = ("snapshot_id", "feature_index")
+POLL_FAULTS = ("http_error", "bad_json", "no_features")
 
 # Features stay text at first, because one mistyped element would make Spark give up on the whole
 # array around it.
@@ -29,6 +30,9 @@ _FEATURE = """
     geometry struct<coordinates array<{coordinate}>>
 """
 
+# A JSON string that begins, perhaps after white space or in escaped form, with a brace.
+_STRING_OF_OBJECT = r'"(?: |\\[nrt])*+(?:\{|\\u00(?:7[bB]|20|0[9aAdD]))'
+
 _POLL_FAULT = """
     CASE WHEN NOT http_status <=> 200 THEN 'http_error'
          WHEN document IS NULL THEN 'bad_json'
@@ -43,11 +47,22 @@ _FEATURE_FAULT = """
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add the ``poll_fault`` of a failed poll, or else the text of each of its ``features``."""
-    return (
-        with_document(polls, "document", F.col("body"), _BODY)
-        .selectExpr("*", f"{_POLL_FAULT} AS poll_fault")
-        .selectExpr("* EXCEPT (document)", "if(poll_fault IS NULL, document.features, NULL) AS features")
-    )
+    parsed = with_document(polls, "document", F.col("body"), _BODY).selectExpr("*", f"{_POLL_FAULT} AS poll_fault")
+    features = _with_strings_quoted(F.col("document.features"), F.col("body"))
+    return parsed.withColumn("features", F.when(F.isnull("poll_fault"), features)).drop("document")
+
+
+def _with_strings_quoted(features: Column, body: Column) -> Column:
+    """Read as text, a string that spells out a feature would pass for one; such a string keeps its quotes.
+
+    Telling the two apart takes a slow second reading, so only bodies that may hold one get it.
+    """
+    untyped = F.from_json(body, "features array<variant>")["features"]
+
+    def quoted(text: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+
+    return F.when(body.rlike(_STRING_OF_OBJECT), F.zip_with(features, F.coalesce(untyped, F.array()), quoted)).otherwise(features)
 
 
 def poll_features(polls: DataFrame, keep_bare_polls: bool = False) -> DataFrame:

@@ -86,7 +86,7 @@ def retained_load(messages: DataFrame, retention_hours: int) -> DataFrame:
     """For each hour with messages: what was sent in it, and what the topic held at its end.
 
     The peak sizes the broker's disks. It is also what a consumer has to catch up on after the
-    longest outage that loses nothing.
+    longest outage that loses nothing. Every hour in which the topic holds a message has a row.
     """
     hourly = (
         messages.select("msg_offset", hour_number("sent_at").alias("hour"), F.octet_length("payload").alias("bytes"))
@@ -99,12 +99,11 @@ def retained_load(messages: DataFrame, retention_hours: int) -> DataFrame:
         hourly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(retention_hours - 1))))
         .groupBy(hour_start(F.col("hour") + F.col("age")).alias("hour_start"))
         .agg(
-            F.sum(F.when(just_sent, F.col("messages"))).alias("sent_messages"),
-            F.sum(F.when(just_sent, F.col("bytes"))).alias("sent_bytes"),
+            F.sum(F.when(just_sent, F.col("messages")).otherwise(0)).alias("sent_messages"),
+            F.sum(F.when(just_sent, F.col("bytes")).otherwise(0)).alias("sent_bytes"),
             F.sum("messages").alias("held_messages"),
             F.sum("bytes").alias("held_bytes"),
         )
-        .where("sent_messages IS NOT NULL")
     )
 
 

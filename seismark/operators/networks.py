@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.operators.components import connected_components
 from seismark.operators.duplicates import NETWORK_CODE_LENGTH
-from seismark.operators.keys import join_lookup, matching_keys
-from seismark.operators.ordering import number_rows
+from seismark.operators.keys import first_per_key, join_lookup, matching_keys
+from seismark.schemas import EVENT_FIELDS
 from seismark.session import materialize
 
-_ORIGIN = ("event_id", "event_time", "latitude", "longitude")
-
 
 def magnitude_bias(duplicates: DataFrame) -> DataFrame:
     """By how much each ``network`` rates a shock above each ``other_network``, from their duplicates.
@@ -35,30 +34,48 @@ def magnitude_bias(duplicates: DataFrame) -> DataFrame:
 
 
 def merged_catalogue(events: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """One row per shock: its earliest report's id, time and position, and the mean of its magnitudes.
+    """One row per shock: the twelve fields of its first report, with the mean magnitude of all its reports.
 
-    Reports belong to one shock if any chain of ``duplicates`` joins them. Most have no duplicate,
-    and pass through without taking part in the search for those chains.
+    A report joins the one that it ``duplicates`` if that is the first report of a shock, and no earlier
+    report of its own network has joined. Otherwise it starts a shock of its own. So a shock has at most
+    one report per network, each within reach of the first, and a busy sequence cannot chain into one.
     """
-    reports = events.select(*_ORIGIN, "magnitude")
-    pairs = materialize(duplicates.select("event_id", "same_as"))
-    paired_ids = pairs.select(F.explode(F.array("event_id", "same_as")).alias("event_id")).distinct()
-    nodes = number_rows(matching_keys(reports, paired_ids, ["event_id"]), ["event_time", "event_id"], "node")
-    edges = join_lookup(
-        pairs.join(nodes.selectExpr("event_id", "node AS a"), "event_id"),
-        nodes.selectExpr("event_id AS same_as", "node AS b"),
-        ["same_as"],
+    claims = duplicates.select("same_as", F.left("event_id", F.lit(NETWORK_CODE_LENGTH)).alias("network"), "gap_micros", "event_id")
+    links = first_per_key(claims, ["same_as", "network"], ["gap_micros", "event_id"]).select("event_id", "same_as")
+    joined = _at_odd_depth(materialize(links))
+    reports = events.select(*EVENT_FIELDS)
+    others = join_lookup(reports, joined, ["event_id"]).groupBy(F.col("same_as").alias("event_id")).agg(
+        F.count("*").alias("more"), *(fold("magnitude").alias(fold.__name__) for fold in (F.sum, F.min, F.max))
     )
-    merged = (
-        nodes.join(connected_components(edges), "node")
-        .groupBy("component")
-        .agg(
-            F.min_by(F.struct(*_ORIGIN), "node").alias("origin"),
-            F.avg("magnitude").alias("magnitude"),
-            (F.max("magnitude") - F.min("magnitude")).alias("magnitude_spread"),
-            F.count("*").alias("reports"),
+    firsts = join_lookup(matching_keys(reports, joined, ["event_id"], "left_anti"), others, ["event_id"], "left")
+    return firsts.withColumns(
+        {
+            "magnitude": F.expr("(magnitude + zeroifnull(sum)) / (1 + zeroifnull(more))"),
+            "magnitude_spread": F.expr("greatest(magnitude, max) - least(magnitude, min)"),
+            "reports": F.expr("1 + zeroifnull(more)"),
+        }
+    ).drop("more", "sum", "min", "max")
+
+
+def _at_odd_depth(links: DataFrame) -> DataFrame:
+    """The links whose ``same_as`` starts a shock, which along a chain is every other one.
+
+    Each pass doubles the number of links that a report looks back over.
+    """
+    settled, rest = [], links.selectExpr("*", "same_as AS ancestor", "true AS is_odd", "false AS at_root")
+    while True:
+        known = reduce(DataFrame.union, settled, rest)
+        onward = known.selectExpr("event_id AS ancestor", "ancestor AS further", "is_odd AS flips", "at_root AS ends")
+        jumped = materialize(
+            rest.join(onward, "ancestor", "left").selectExpr(
+                "event_id",
+                "same_as",
+                "coalesce(further, ancestor) AS ancestor",
+                "is_odd != coalesce(flips, false) AS is_odd",
+                "coalesce(ends, true) AS at_root",
+            )
         )
-        .select("origin.*", "magnitude", "magnitude_spread", "reports")
-    )
-    single = matching_keys(reports, paired_ids, ["event_id"], "left_anti")
-    return merged.unionByName(single.withColumns({"magnitude_spread": F.lit(0.0), "reports": F.lit(1)}))
+        settled.append(jumped.where("at_root"))
+        rest = jumped.where("NOT at_root")
+        if rest.isEmpty():
+            return materialize(reduce(DataFrame.union, settled).where("is_odd").select("event_id", "same_as"))

@@ -26,8 +26,10 @@ def _events_per_view(events: DataFrame, views: DataFrame, hours: str) -> DataFra
     windows = views.selectExpr("*", f"viewed_at - make_dt_interval(0, {hours}) AS window_start")
     covered = F.sequence(hour_number("window_start"), hour_number("viewed_at"))
     view_hours = windows.withColumn("hour", F.explode(F.array_append(covered, F.lit(_ANY_HOUR))))
-    hour = hour_number("event_time")
-    event_hours = events.withColumn("hour", F.when(hour_number("ingested_at") >= hour, hour).otherwise(_ANY_HOUR))
+    # As a literal, the earliest start lets the scan skip all older files.
+    earliest = F.timestamp_micros(F.lit(windows.agg(F.min(F.unix_micros("window_start"))).first()[0]).cast("bigint"))
+    hour, recent = hour_number("event_time"), events.where(F.col("event_time") >= earliest)
+    event_hours = recent.withColumn("hour", F.when(hour_number("ingested_at") >= hour, hour).otherwise(_ANY_HOUR))
     return join_lookup(event_hours, view_hours, ["hour"]).where("event_time >= window_start")
 
 

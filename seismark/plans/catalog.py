@@ -31,8 +31,9 @@ def all_statements() -> dict[str, str]:
 
     A statement takes in the common subqueries of this folder by writing ``${name}``.
     """
-    return {path.stem: _expanded(path) for path in sorted(_ROOT.glob("*/*.sql"))}
+    return {path.stem: expand(path) for path in sorted(_ROOT.glob("*/*.sql"))}
 
 
-def _expanded(path: Path) -> str:
-    return re.sub(r"\$\{(\w+)}", lambda use: _expanded(_ROOT / f"{use[1]}.sql").strip(), path.read_text())
+def expand(path: Path) -> str:
+    """The statement in a file, with the common subqueries written out."""
+    return re.sub(r"\$\{(\w+)}", lambda use: expand(_ROOT / f"{use[1]}.sql").strip(), path.read_text())

@@ -113,7 +113,6 @@ def periodic_view_refresh(
         new_store(spark, "dashboard"),
         interval=0,
         clock=lambda: next(clock, None),
-        tables=("figures", "swarms"),
         on_refresh=read_back,
         wait_for_table=False,
     )

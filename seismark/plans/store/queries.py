@@ -24,6 +24,7 @@ from seismark.session import materialize, run_folder
 from seismark.settings import WINDOW_HOURS
 from seismark.sources import layout
 from seismark.sources.captures import read_capture
+from seismark.sources.compaction import files_by_date
 from seismark.sources.database import open_database
 from seismark.sources.folders import save
 
@@ -70,6 +71,41 @@ def latest_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.merge_revisions(new_store(spark, "upsert"), events, staged)
 
 
+def store_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """Load the staged rows in several appends, merge the small files in place, load again, and total by date."""
+    store = copy_of_events(spark, data_dir, "compaction")
+    staged, batch = read_capture(spark, data_dir, "staged_quakes"), F.col("batch_id")
+    shares = [part / appends for part in range(1, appends)]
+    remaining = staged
+    for cut in staged.agg(F.percentile_approx(batch, shares)).first()[0] or ():
+        loads.load_staged(store, remaining.where(batch <= cut))
+        remaining = staged.where(batch > cut)
+    loads.load_staged(store, remaining)
+
+    def files(name: str) -> DataFrame:
+        return materialize(files_by_date(store.events).select("event_date", F.col("files").alias(name)))
+
+    before = files("files_before")
+    store.compact()
+    after = files("files_after")
+    loads.load_staged(store, staged)
+    original = read_capture(spark, data_dir, "quakes").selectExpr("event_id", "true AS is_old")
+    totals = (
+        store.events.read()
+        .join(original, "event_id", "left")
+        .groupBy(utc_date("event_time").alias("event_date"))
+        .agg(
+            F.expr("count(*) AS event_count"),
+            F.expr("count(DISTINCT event_id) AS distinct_ids"),
+            F.expr("count_if(is_old IS NULL) AS new_events"),
+            F.expr("max(magnitude) AS strongest"),
+            F.expr("min(event_time) AS first_time"),
+            F.expr("max(event_time) AS last_time"),
+        )
+    )
+    return totals.join(before, "event_date", "left").join(after, "event_date", "left")
+
+
 def table_readiness(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ Each query feeds a capture to its job in two deliveries, and stops and restarts
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from typing import TypeVar
 
@@ -14,18 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.functions.documents import utf8_text, with_parsed
+from seismark.jobs import loads
 from seismark.plans import CAPTURE_CLOCK, copy_of_events, new_store
 from seismark.schemas import EVENT_FIELDS, EVENT_TYPES, ddl
 from seismark.session import run_folder
 from seismark.settings import SwarmRule
 from seismark.sources.captures import Replay, read_capture
+from seismark.sources.leases import WriterConflict
 from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import BatchReport, log_report, start_indexed_ingestion, start_ingestion
+from seismark.streaming.ingest import BatchReport, ingest_log, log_report, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
-from seismark.streaming.publish import start_publishing
+from seismark.streaming.publish import publish_log, start_publishing
 from seismark.streaming.runner import TableJob, finish
 from seismark.streaming.summaries import CellTotals, HourlyFigures, HourlyRollup
 from seismark.streaming.swarms import SlidingSwarms, SwarmSessions
@@ -95,14 +98,18 @@ def stream_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, PublishDelays, "feed_polls", "quake_messages")
 
 
-def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn overlapping polls into one JSON message per event, and read the messages back."""
-    store = new_store(spark, "publish")
+def _published(spark: SparkSession, data_dir: str, store: EventStore) -> FolderTopic:
     polls = Replay(spark, data_dir, "feed_polls", f"{store.root}/inbox")
-    topic = FolderTopic(spark, f"{store.root}/topic")
+    topic = FolderTopic(spark, f"{store.root}/published")
     quarantine, checkpoint = store.quarantine_path("feed"), store.progress_path("publish")
     for _ in polls.deliveries():
         finish(start_publishing(polls.inbox.stream(), topic, quarantine, checkpoint, interval=None))
+    return topic
+
+
+def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn overlapping polls into one JSON message per event, and read the messages back."""
+    topic = _published(spark, data_dir, new_store(spark, "publish"))
     as_written = ddl({**EVENT_TYPES, "event_time": "string"})
     return with_parsed(topic.read(), "message", utf8_text(F.col("payload")), as_written).select("message.*")
 
@@ -166,12 +173,54 @@ def stream_ingest_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest into a filled table with its ids held in streaming state, so no batch rescans it."""
     store = copy_of_events(spark, data_dir, "indexed")
     topic, deliveries = _replayed_topic(spark, data_dir, store)
-    quarantine, checkpoint = store.quarantine_path("messages"), store.progress_path("ingest")
     for _ in deliveries:
-        finish(*start_indexed_ingestion(topic.stream(), store, quarantine, checkpoint, interval=None))
+        _ingest(store, topic)
     return _with_new_marked(spark, data_dir, store)
 
 
+def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a batch load during ingestion, see it refused, repeat it afterwards, and return the table."""
+    store = copy_of_events(spark, data_dir, "overlap")
+    topic, deliveries = _replayed_topic(spark, data_dir, store)
+    staged = read_capture(spark, data_dir, "staged_quakes")
+    quarantine, checkpoint = store.quarantine_path("messages"), store.progress_path("ingest")
+    ingestion = start_ingestion(topic.stream(), store, quarantine, checkpoint, interval=0.1)
+    try:
+        next(deliveries)
+        with suppress(WriterConflict):
+            loads.load_staged(store, staged)
+            raise RuntimeError("The load was let in beside the ingestion")
+        next(deliveries)
+        ingestion.processAllAvailable()
+    finally:
+        ingestion.stop()
+
+    ingested = store.events.read().selectExpr("event_id", "'messages' AS ingested")
+    loads.load_staged(store, staged)
+    original = read_capture(spark, data_dir, "quakes").selectExpr("event_id", "'stored' AS original")
+    marked = store.events.read().join(original, "event_id", "left").join(ingested, "event_id", "left")
+    return marked.selectExpr(
+        "event_id", "coalesce(original, ingested, 'staged') AS source", "magnitude", "event_time", "latitude", "longitude"
+    )
+
+
+def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the publisher and the ingestion, and total what each of them logged for its batches."""
+    store = copy_of_events(spark, data_dir, "counts")
+    _published(spark, data_dir, store)
+    topic, deliveries = _replayed_topic(spark, data_dir, store)
+    for _ in deliveries:
+        _ingest(store, topic)
+
+    def totals(job: str, log: DataFrame) -> DataFrame:
+        counters = [name for name in log.columns if name not in ("batch_id", "ids_seen")]
+        summed = log.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counters))
+        return summed.unpivot([], counters, "counter", "total").select(F.lit(job).alias("job"), "counter", "total")
+
+    published, ingested = publish_log(spark, store.progress_path("publish")), ingest_log(spark, store.progress_path("ingest"))
+    return totals("publish", published.read()).union(totals("ingest", ingested.read()))
+
+
 def feed_to_dashboard(
     spark: SparkSession,
     data_dir: str,

@@ -42,3 +42,8 @@ class DashboardSettings:
 
     def __post_init__(self) -> None:
         _require_positive(self)
+
+# Session settings that bound what a stream takes in one batch, and their defaults. A backlog is
+# worked off in as many batches as that needs.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.seismark.maxBytesPerTrigger", 256 * 2**20
+BATCH_MESSAGES_SETTING, BATCH_MESSAGES = "spark.seismark.maxOffsetsPerTrigger", 2_000_000

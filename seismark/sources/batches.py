@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Mapping
+import json
+import time
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from seismark.session import WRITE_DEFAULTS, default_settings, no_rows
+from seismark.settings import BATCH_BYTES, BATCH_BYTES_SETTING
 from seismark.sources.folders import Folder, OwnFolder, save, write_parquet
 
+_SNAPSHOT = "-snapshot"
+
 
 class BatchLog:
     """An append-only table with one subfolder per batch."""
@@ -25,12 +30,17 @@ class BatchLog:
     def has(self, batch_id: int) -> bool:
         return self.folder.child(batch_id).exists()
 
-    def append(self, batch_id: int, rows: DataFrame, **options: object) -> None:
-        """Add a batch, unless an earlier attempt already did. An empty batch leaves nothing behind."""
+    def append(self, batch_id: int, rows: DataFrame, in_order: bool = False) -> None:
+        """Add a batch, unless an earlier attempt already did. An empty batch leaves nothing behind.
+
+        If the partitions of ``rows`` are ``in_order``, a stream that takes a few files at a time keeps it.
+        """
         if not self.has(batch_id):
             with self.folder.child(batch_id).staged() as pending:
-                if save(rows, pending.path, **options).isEmpty():
+                if save(rows, pending.path).isEmpty():
                     pending.discard()
+                elif in_order:
+                    _date_in_order(pending)
 
     def read(self) -> DataFrame:
         if not self.folder.exists():
@@ -45,13 +55,126 @@ class BatchLog:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder.child(batches[-1]).path)
 
-    def stream(self, **options: object) -> DataFrame:
-        """The rows as a stream. Batches arrive whole and in order."""
+    def stream(self, bounded: bool = True, **options: object) -> DataFrame:
+        """The rows as a stream, oldest file first, and if ``bounded`` a limited number of bytes at a time."""
         self.folder.create()
+        if bounded:
+            options["maxBytesPerTrigger"] = self.spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
 
+def _date_in_order(folder: OwnFolder) -> None:
+    """Date the files a millisecond apart, by partition. Their tasks may have ended in any order."""
+    names = sorted((name for name in folder.child_names() if name.startswith("part-")), key=lambda name: (len(name), name))
+    now = time.time()
+    for number, name in enumerate(names):
+        folder.child(name).set_modified(now + number / 1000)
+
+
+class CountLog:
+    """A few whole numbers for each batch of a job. The first record of a batch stands."""
+
+    def __init__(self, spark: SparkSession, path: str, counters: Sequence[str]):
+        self._folder = Folder(spark, path)
+        self._schema = ", ".join(f"{name} bigint" for name in counters)
+
+    def record(self, counts: Mapping[str, int]) -> None:
+        """Keep ``counts``, which include their ``batch_id``."""
+        entry = self._folder.child(f"{counts['batch_id']}.json")
+        if not entry.exists():
+            with entry.staged() as pending:
+                pending.write_text(json.dumps(counts))
+
+    def get(self, batch_id: int) -> dict[str, int]:
+        entry = self._folder.child(f"{batch_id}.json")
+        return json.loads(entry.read_text()) if entry.exists() else {}
+
+    def read(self) -> DataFrame:
+        spark = self._folder.spark
+        return spark.read.json(self._folder.path, self._schema) if self._folder.exists() else no_rows(spark, self._schema)
+
+
+class PartitionedLog:
+    """An append-only table in numbered parts, such as days, of which a batch reads only some.
+
+    Once ``most_changes`` batches have added to a part, ``fold`` reduces its rows to a snapshot that
+    stands for them all. Reading a part therefore opens a bounded number of folders. Folders that this
+    object wrote are removed when a second snapshot has replaced them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        most_changes: int = 16,
+    ):
+        self.spark = spark
+        self._folder, self._done = Folder(spark, f"{path}/parts"), Folder(spark, f"{path}/batches")
+        self._schema, self._fold, self._most_changes = schema, fold, most_changes
+        self._written: dict[int, list[tuple[int, OwnFolder]]] = defaultdict(list)
+
+    def has(self, batch_id: int) -> bool:
+        return self._done.child(batch_id).exists()
+
+    def append(self, batch_id: int, rows: DataFrame, part: Column) -> None:
+        """Add a batch, or the rest of one that an earlier attempt began."""
+        if self.has(batch_id):
+            return
+        with self._folder.child("new").staged() as pending:
+            with default_settings(rows.sparkSession, WRITE_DEFAULTS):
+                rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(pending.path)
+            for name in (name for name in pending.child_names() if name.startswith("part=")):
+                self._add(int(name.removeprefix("part=")), batch_id, pending.child(name))
+            pending.discard()
+        self._done.child(batch_id).create()
+
+    def read(self, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some ``parts``, as they were ``before`` a batch; by default all finished ones."""
+        if before is None:
+            before = max(self._done.numbered_children(), default=-1) + 1
+        wanted = map(int, self._names(self._folder)) if parts is None else parts
+        paths = [f"{self._folder.path}/{part}/{name}" for part in wanted for name in self._live(part, before)]
+        return self.spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self.spark, self._schema)
+
+    def release(self, below: int) -> None:
+        """Remove what this object wrote to the parts ``below`` a number."""
+        for part in [part for part in self._written if part < below]:
+            for _, folder in self._written.pop(part):
+                folder.discard()
+
+    def _add(self, part: int, batch_id: int, rows: OwnFolder) -> None:
+        folder = self._folder.child(part)
+        folder.create()
+        if not folder.child(batch_id).exists():
+            rows.move_to(folder.child(batch_id))
+            self._written[part].append((batch_id, rows))
+        live = self._live(part, batch_id + 1)
+        if len(live) > self._most_changes:
+            with folder.child(f"{batch_id}{_SNAPSHOT}").staged() as snapshot:
+                write_parquet(self._fold(self.read([part], batch_id + 1)).hint("rebalance"), snapshot.path)
+            written, replaced = [*self._written[part], (batch_id, snapshot)], _batch_of(live[0])
+            self._written[part] = [(number, own) for number, own in written if number >= replaced]
+            for _, own in (entry for entry in written if entry[0] < replaced):
+                own.discard()
+
+    def _live(self, part: int, before: int) -> list[str]:
+        """The part's last snapshot, and the changes since."""
+        names = [name for name in self._names(self._folder.child(part)) if _batch_of(name) < before]
+        names.sort(key=lambda name: (_batch_of(name), name.endswith(_SNAPSHOT)))
+        return names[max((at for at, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0) :]
+
+    @staticmethod
+    def _names(folder: Folder) -> list[str]:
+        return [name for name in folder.child_names() if not name.startswith("_")]
+
+
+def _batch_of(name: str) -> int:
+    return int(name.removesuffix(_SNAPSHOT))
+
+
 class VersionedTables:
     """A set of tables that are replaced together, one numbered version after another.
 

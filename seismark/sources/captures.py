@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.sources.batches import BatchLog
-from seismark.sources.folders import Folder
 
 SCHEMAS = {
     "quakes": schemas.STORED_EVENT,
@@ -21,16 +20,16 @@ SCHEMAS = {
     "dashboard_views": schemas.DASHBOARD_VIEW,
 }
 
-# The number by which each capture's rows arrived.
+# The order in which each capture's rows arrived.
 _ARRIVAL = {
-    "quakes": "unix_seconds(coalesce(ingested_at, event_time))",
-    "quake_messages": "msg_offset",
-    "staged_quakes": "batch_id",
-    "feed_polls": "poll_id",
+    "quakes": ["unix_seconds(coalesce(ingested_at, event_time))"],
+    "quake_messages": ["msg_offset"],
+    "staged_quakes": ["batch_id", "row_id"],
+    "feed_polls": ["poll_id"],
 }
 
 _FEWEST_ROWS_PER_FILE = 500
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_MOST_ROWS_PER_FILE = 100_000
 
 
 def capture_path(data_dir: str, name: str) -> str:
@@ -42,43 +41,31 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(capture_path(data_dir, name))
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_capture`` for polls or messages that are about to be parsed.
-
-    JSON compresses so well that one file split holds a great deal of parsing. A capture too small to
-    give every core a split is therefore spread out first; a larger one is parsed where it lies.
-    """
-    rows = read_capture(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, capture_path(data_dir, name)).size() >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, F.expr(_ARRIVAL[name]))
-
-
 class Replay:
     """Feeds a capture, unchanged and in arrival order, to a streaming job's input folder.
 
     File order in a capture means nothing, while the jobs rely on arrival order between batches.
-    Cutting the capture into consecutive deliveries restores that order and lets a backfill stop
-    and resume between deliveries.
+    The capture is cut into consecutive deliveries, between which a backfill can stop and resume, and
+    each of those into consecutive files of bounded size, of which a batch takes as many as it may.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, inbox: str, parts: int = 2):
         self.inbox = BatchLog(spark, inbox, SCHEMAS[name])
         self._rows = read_capture(spark, data_dir, name)
-        self._arrival = F.expr(_ARRIVAL[name])
+        self._order = [F.expr(column) for column in _ARRIVAL[name]]
         self._parts = parts
 
     def deliveries(self) -> Iterator[int]:
         """Make one more delivery each time the iterator advances, ``parts`` in all."""
-        shares = [part / self._parts for part in range(1, self._parts + 1)]
-        rows, cuts = self._rows.agg(F.count("*"), F.percentile_approx(self._arrival, shares, 100)).first()
+        arrival, shares = self._order[0], [part / self._parts for part in range(1, self._parts + 1)]
+        rows, cuts = self._rows.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
         # The job reads each file in one task, so a delivery needs a file for every core.
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        rows_per_file = max(_FEWEST_ROWS_PER_FILE, math.ceil(rows / (self._parts * cores)))
+        rows_per_file = min(max(rows / (self._parts * cores), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+        files = max(math.ceil(rows / self._parts / rows_per_file), 1)
         remaining = self._rows
         for number, cut in enumerate(cuts or [0] * self._parts):
-            delivery = remaining if number == self._parts - 1 else remaining.where(self._arrival <= cut)
-            self.inbox.append(number, delivery, maxRecordsPerFile=rows_per_file)
-            remaining = self._rows.where(self._arrival > cut)
+            delivery = remaining if number == self._parts - 1 else remaining.where(arrival <= cut)
+            self.inbox.append(number, delivery.repartitionByRange(files, *self._order), in_order=True)
+            remaining = self._rows.where(arrival > cut)
             yield number

@@ -91,10 +91,6 @@ class EventTable(StoredEvents):
         events = self._in_dates(lambda day: (day - _EPOCH).days in days)
         return events.where(F.unix_date("event_date").isin(list(days))).drop("event_date")
 
-    def stream(self) -> DataFrame:
-        """The stored events, followed by those that any job adds later."""
-        return self.spark.readStream.schema(self._schema).parquet(self.folder.path).drop("event_date")
-
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self._schema)
 

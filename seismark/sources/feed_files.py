@@ -1,25 +1,38 @@
-"""Feed responses saved as one GeoJSON file each, read as polls."""
+"""Feed responses saved as one GeoJSON file each, read as polls.
+
+A file's whole name is its ``poll_id``, so polls are ordered by name, code point by code point. Spark
+skips files that are empty or whose names begin with a dot or an underscore, which lets a collector
+write a file under such a name and then rename it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A file's poll_id is the last number in its name, such as a counter or the epoch time of the poll.
+# Spark gives the name as part of a URI, in which a plus sign stands for itself.
 _AS_POLL = (
-    r"CAST(regexp_extract(_metadata.file_name, '(\\d+)\\D*$', 1) AS bigint) AS poll_id",
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS poll_id",
     "0L AS run_id",
     "_metadata.file_modification_time AS polled_at",
     "200 AS http_status",
     "value AS body",
 )
-_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*[0-9]*json"}
+
+# By default, a stream ignores a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
 
 
 def read_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All saved responses in ``folder``, as rows of the poll schema."""
-    return spark.read.format("text").options(**_OPTIONS).load(folder).selectExpr(*_AS_POLL)
+    """All saved responses in ``folder``."""
+    return spark.read.text(folder, wholetext=True).selectExpr(*_AS_POLL)
+
 
+def stream_feed_documents(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The responses in ``folder`` as they land. Each batch takes all new files, whatever their dates.
 
-def stream_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses in ``folder`` as they land, as a stream of the poll schema."""
-    return spark.readStream.format("text").options(**_OPTIONS).load(folder).selectExpr(*_AS_POLL)
+    With ``max_bytes`` a backlog is cut into batches by modification time, the only order that Spark's
+    source knows. Each id still goes out once, but from its first file only if the times follow the names.
+    """
+    limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, **limit)
+    return reader.text(folder, wholetext=True).selectExpr(*_AS_POLL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +33,20 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes in all files below this path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def modification_times(self) -> dict[str, float]:
+        """When each file or folder directly inside this one was last changed, in epoch seconds."""
+        statuses = self._files.listStatus(self._path) if self.exists() else []
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in statuses}
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def move_to(self, target: Folder) -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+        self.path, self._path = target.path, target._path
 
     def child_names(self) -> list[str]:
         """The names of the files and folders directly inside this one."""
@@ -71,10 +82,16 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this run made, and the only kind that it may remove again."""
 
-    def move_to(self, target: Folder) -> None:
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not move {self.path} to {target.path}")
-        self.path, self._path = target.path, target._path
+    def child(self, name: object) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
+    def set_modified(self, epoch_seconds: float) -> None:
+        self._files.setTimes(self._path, round(epoch_seconds * 1000), -1)
+
+    def write_text(self, text: str) -> None:
+        """Make this path a small file."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(text.encode())
 
     def discard(self) -> None:
         self._files.delete(self._path, True)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seismark import schemas
-from seismark.functions.times import as_utc, from_micros, utc_date
+from seismark.functions.times import as_utc, utc_date
 from seismark.operators.keys import first_per_key, without_keys
 from seismark.operators.validation import BROKEN_RULE, is_valid
 from seismark.session import WRITE_DEFAULTS, default_settings, materialize
-from seismark.sources.batches import VersionedTables
+from seismark.sources.batches import BatchLog, VersionedTables
+from seismark.sources.compaction import Compaction
 from seismark.sources.events import EventTable
-from seismark.sources.folders import Folder, save
+from seismark.sources.folders import Folder
+from seismark.sources.layout import ROWS_PER_FILE
+from seismark.sources.leases import Lease
 
 
 class EventStore:
@@ -25,7 +30,10 @@ class EventStore:
 
     The files are the record, so separate jobs need no common metastore. For SQL users the store is
     also entered in the session's catalog, as the namespaces ``<name>_raw`` and
-    ``<name>_analytics``. Only one job at a time may add events.
+    ``<name>_analytics``.
+
+    Only one job at a time may change the event table. A second one gets a ``WriterConflict`` before it
+    has changed any file. Readers are never held up.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
@@ -36,7 +44,41 @@ class EventStore:
         self.analytics_namespace = f"{name}_analytics"
         self.table_name = f"{self.raw_namespace}.events"
         self.events = EventTable(spark, f"{self.root}/raw/events", by_date=True)
+        self.lease: Lease | None = None
         self._results: dict[str, VersionedTables] = {}
+        self._revisions = Folder(spark, f"{self.root}/raw/revisions")
+        self._compaction = Compaction(self.events, Folder(spark, f"{self.root}/raw/compactions"))
+
+    def as_writer(self) -> EventStore:
+        """This store with the sole right to write, until its ``lease`` is released."""
+        writer = copy.copy(self)
+        writer.lease = Lease(self.spark, f"{self.root}/raw/writers")
+        try:
+            self._compaction.finish()
+        except BaseException:
+            writer.lease.release()
+            raise
+        return writer
+
+    @contextmanager
+    def writing(self) -> Iterator[EventStore]:
+        """``as_writer`` for the length of a block. A store that is a writer already stays one."""
+        writer = self if self.lease else self.as_writer()
+        try:
+            yield writer
+        finally:
+            if writer is not self:
+                writer.lease.release()
+
+    def revision(self) -> int:
+        """A number that stays the same only while no further job begins to add events."""
+        return max(self._revisions.numbered_children(), default=-1)
+
+    def next_revision(self) -> int:
+        """Announce that events are about to be added."""
+        number = self.revision() + 1
+        self._revisions.child(number).create()
+        return number
 
     def create(self) -> EventStore:
         """Create whatever is absent of the namespaces and the event table. Loses nothing."""
@@ -48,14 +90,17 @@ class EventStore:
                 USING parquet PARTITIONED BY (event_date) LOCATION :location""",
             {"name": self.table_name, "location": self.events.folder.path},
         )
-        self._register_dates()
+        with default_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            self.spark.catalog.recoverPartitions(self.table_name)
         return self
 
     def load(self, stored_events: DataFrame) -> None:
         """Fill the empty table from a copy of an event table, whose ids are already unique."""
-        if not self.events.read().isEmpty():
-            raise ValueError(f"{self.table_name} already holds events; use insert_if_absent")
-        self._append(stored_events)
+        with self.writing() as writer:
+            if not self.events.read().isEmpty():
+                raise ValueError(f"{self.table_name} already holds events; use insert_if_absent")
+            writer.next_revision()
+            writer._append(stored_events)
 
     def absent(self, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
         """The first row, by ``arrival``, of each id that is not stored, fixed as of now.
@@ -66,10 +111,11 @@ class EventStore:
         return materialize(without_keys(candidates, self.events.read(), ["event_id"]))
 
     def insert(self, absent: DataFrame, loaded_at: datetime | None = None) -> int:
-        """Add rows that ``absent`` returned, stamped with the load time; return how many."""
+        """Add rows that ``absent`` returned within the same ``writing`` block; return how many."""
         added = absent.count()
         if added:
-            self._append(absent.withColumn("ingested_at", F.lit(as_utc(loaded_at or datetime.now(UTC)))))
+            self.next_revision()
+            self.append_unseen(absent, loaded_at)
         return added
 
     def insert_if_absent(
@@ -79,21 +125,20 @@ class EventStore:
 
         Repeating a load is harmless, even after one that was cut off halfway.
         """
-        return self.insert(self.absent(events, arrival), loaded_at)
+        with self.writing() as writer:
+            return writer.insert(writer.absent(events, arrival), loaded_at)
 
-    def insert_unseen(self, unseen: DataFrame) -> int:
-        """Add events that are known to be new and all have the same ``ingested_at``; return how many.
+    def append_unseen(self, unseen: DataFrame, loaded_at: datetime | None = None) -> None:
+        """For a writer: add events that it knows to be new, stamped with the load time. No stored file is read."""
+        self._append(unseen.withColumn("ingested_at", F.lit(as_utc(loaded_at or datetime.now(UTC)))))
 
-        Only an earlier attempt at this very load can have stored some of them. Its files are told
-        by their dates and that load time, so the rest of the table is skipped.
-        """
-        unseen = materialize(unseen)
-        day = F.unix_date(utc_date("event_time"))
-        days, loaded_at = unseen.agg(F.collect_set(day), F.unix_micros(F.max("ingested_at"))).first()
-        if not days:
-            return 0
-        landed = self.events.read_days(days).where(F.col("ingested_at") == from_micros(loaded_at))
-        return self.insert(materialize(without_keys(unseen, landed, ["event_id"])), from_micros(loaded_at))
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Merge the files of the dates that have needlessly many; return the number of those dates."""
+        with self.writing() as writer:
+            rewritten = writer._compaction.run(rows_per_file)
+        if self.spark.catalog.tableExists(self.table_name):
+            self.spark.catalog.refreshTable(self.table_name)
+        return rewritten
 
     def results(self, name: str, keep: int = 3) -> VersionedTables:
         """The named set of result tables in the analytics area."""
@@ -119,10 +164,11 @@ class EventStore:
         return self.publish(name, {name: rows}).read(name)
 
     def quarantine(self, name: str, rejects: DataFrame) -> DataFrame:
-        """Keep one load's rejects beside those of earlier loads, and return them as written."""
-        folder = Folder(self.spark, self.quarantine_path(name))
-        load = folder.child(max(folder.numbered_children(), default=-1) + 1)
-        return save(rejects, load.path)
+        """Keep those ``rejects`` that earlier loads have not, and return all that are kept under ``name``."""
+        log = BatchLog(self.spark, self.quarantine_path(name), rejects.schema.toDDL())
+        loads = log.folder.numbered_children()
+        log.append(max(loads, default=-1) + 1, rejects.exceptAll(log.read()) if loads else rejects)
+        return log.read()
 
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
@@ -137,6 +183,9 @@ class EventStore:
         )
 
     def _append(self, events: DataFrame) -> None:
+        if self.lease is None:
+            raise RuntimeError("Events can only be added inside a writing block")
+        self.lease.confirm()
         typed = (f"CAST({name} AS {kind})" for name, kind in schemas.STORED_TYPES.items())
         broken = F.expr(f"raise_error('An event cannot be stored: ' || {BROKEN_RULE})")
         dated = events.selectExpr(*typed).withColumn(
@@ -144,14 +193,15 @@ class EventStore:
         )
         # Ranges of time gather a quiet date in one file and spread a busy one over many tasks.
         order = ("event_date", "event_time", "event_id")
-        writer = dated.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("event_date")
+        seen, dates = Observation(), F.collect_set(F.col("event_date").cast("string")).alias("dates")
+        ranged = dated.repartitionByRange(*order).observe(seen, dates)
+        writer = ranged.sortWithinPartitions(*order).write.partitionBy("event_date")
         # Hadoop commits all files that it finds under the attempt's number, which is otherwise
         # always 0. Those of a load that was killed just before its commit would be stored twice.
         writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
         with default_settings(events.sparkSession, WRITE_DEFAULTS):
             writer.mode("append").parquet(self.events.folder.path)
-        self._register_dates()
-
-    def _register_dates(self) -> None:
-        with default_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            self.spark.catalog.recoverPartitions(self.table_name)
+        if written := seen.get.get("dates"):
+            partitions = " ".join(f"PARTITION (event_date = '{day}')" for day in written)
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}", {"name": self.table_name})
+            self.spark.catalog.refreshTable(self.table_name)

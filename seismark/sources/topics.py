@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.operators.ordering import number_rows
+from seismark.settings import BATCH_MESSAGES, BATCH_MESSAGES_SETTING
 from seismark.sources.batches import BatchLog
 
 _KAFKA_SCHEME = "kafka://"
@@ -56,7 +57,7 @@ class FolderTopic:
             F.current_timestamp().alias("sent_at"),
             F.col("payload").cast("binary"),
         )
-        self._log.append(batch_id, envelope)
+        self._log.append(batch_id, envelope, in_order=True)
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. A replayed batch is sent again.
 
     Messages are keyed by event id, so each event's messages keep their order however many
-    partitions there are. Jobs that follow the order of the whole log need a single partition.
+    partitions there are. The stream also has each message's ``partition``; jobs that follow the order
+    of the whole log refuse a topic with more than one.
     """
 
     spark: SparkSession
@@ -78,6 +80,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": self.spark.conf.get(BATCH_MESSAGES_SETTING, str(BATCH_MESSAGES)),
             # Lets every core decode a share of a topic that has few partitions.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
@@ -88,7 +91,7 @@ class KafkaTopic:
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        return records.selectExpr("offset AS msg_offset", "timestamp AS sent_at", "value AS payload")
+        return records.selectExpr("offset AS msg_offset", "timestamp AS sent_at", "value AS payload", "partition")
 
     @staticmethod
     def to_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:

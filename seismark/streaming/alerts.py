@@ -24,7 +24,8 @@ class StrongAlerts(TableJob):
     """One alert when an event is reported as strong, and one more for each higher band it reaches.
 
     All that matters about an id is its first message in each band. Those five minima are the
-    state, so a flood of messages about one event is reduced before the shuffle.
+    state, so a flood of messages about one event is reduced before the shuffle. A message of an
+    earlier batch counts as earlier, whatever its offset, so no alert is ever given twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,7 +40,7 @@ class StrongAlerts(TableJob):
 
 
 def _alerts(messages: DataFrame) -> DataFrame:
-    report = F.struct("msg_offset", "batch_time", "sent_at", F.col("magnitude").cast("double").alias("magnitude"))
+    report = F.struct("batch_time", "msg_offset", "sent_at", F.col("magnitude").cast("double").alias("magnitude"))
     firsts = (
         stamped(valid_messages(messages))
         .withColumn("band", band_name("magnitude"))
@@ -57,7 +58,7 @@ def _first_in_band(name: str) -> Column:
     """An id's first ``report`` in a band, set against the highest band that it was in before."""
 
     def came_before(other: str) -> Column:
-        return F.col(other)["msg_offset"] < F.col(name)["msg_offset"]
+        return F.col(other) < F.col(name)
 
     previous = F.coalesce(*(F.when(came_before(other), other) for other in reversed(_NAMES)))
     is_rise = previous.isNull() | previous.isin(_NAMES[: _NAMES.index(name)])

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seismark.functions.times import MINUTE_MICROS
+from seismark.functions.times import MINUTE_MICROS, day_number
 from seismark.operators.feed import poll_features
-from seismark.operators.keys import first_per_key, join_lookup
+from seismark.operators.keys import first_per_key, join_lookup, matching_keys
 from seismark.operators.messages import decode
 from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS
-from seismark.sources.batches import BatchLog
+from seismark.sources.batches import PartitionedLog
 from seismark.streaming.runner import TableJob, first_arrivals, start
 
 _LISTING = ("event_id", "poll_id", "polled_at")
@@ -24,14 +24,14 @@ class PublishDelays(TableJob):
     """Matches each id's first listing with its first message sent within ``tolerance_minutes``.
 
     Either stream may run ahead without limit, and unmatched events must show at once, which rules
-    out Spark's stream-stream joins. Both sides are kept as logs instead. A batch reads them only
-    in the range of time that it touches, and appends the listings and matches that it found.
+    out Spark's stream-stream joins. Both sides are kept as logs by day instead. A batch reads only the
+    days that it touches, and appends the listings and matches that it found.
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance_minutes: int = 10):
         super().__init__(spark, path)
-        self._sent = BatchLog(spark, f"{path}/sent", _SENT)
-        self._matches = BatchLog(spark, f"{path}/matches", _MATCH)
+        self._sent = PartitionedLog(spark, f"{path}/sent", _SENT, lambda sent: sent.distinct())
+        self._matches = PartitionedLog(spark, f"{path}/matches", _MATCH, _current)
         self._tolerance = tolerance_minutes * MINUTE_MICROS
 
     def start(
@@ -44,30 +44,34 @@ class PublishDelays(TableJob):
 
     def read(self) -> DataFrame:
         """One row per listed id; ``msg_offset`` and ``delay_micros`` are null without a match."""
-        matches = self._matches.read().selectExpr("*", "msg_offset IS NULL AS unmatched")
-        return first_per_key(matches, ["event_id"], ["unmatched", "msg_offset"]).drop("unmatched")
+        return _current(self._matches.read())
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(batch)
-        time = "unix_micros(coalesce(polled_at, sent_at))"
-        first, last = arrivals.selectExpr(f"min({time})", f"max({time})").first()
-        if first is None:
+        time, tolerance = F.coalesce("polled_at", "sent_at"), F.make_dt_interval(secs=F.lit(self._tolerance / 1e6))
+        reach = F.explode(F.sequence(day_number(time - tolerance), day_number(time + tolerance)))
+        days = [day for (day,) in arrivals.select(reach).distinct().collect()]
+        if not days:
             return
-        reach = [F.timestamp_micros(F.lit(at)) for at in (first - self._tolerance, last + self._tolerance)]
 
         new_listings = arrivals.where("poll_id IS NOT NULL").select(*_LISTING)
         new_sent = arrivals.where("poll_id IS NULL").select("event_id", "msg_offset", "sent_at").distinct()
-        self._sent.append(batch_id, new_sent)
+        self._sent.append(batch_id, new_sent, day_number("sent_at"))
 
-        # Every listing is in the log once without a match. An earlier one can only gain a match
-        # from a message of this batch.
-        earlier = self._matches.read().where(F.isnull("msg_offset") & F.col("polled_at").between(*reach))
-        revisited = earlier.join(new_sent.select("event_id").distinct(), "event_id", "left_semi").select(*_LISTING)
-        sent = self._sent.read().where(F.col("sent_at").between(*reach))
+        # An earlier listing can only gain a match from a message of this batch.
+        earlier = matching_keys(self._matches.read(days, batch_id), new_sent, ["event_id"])
+        revisited = earlier.select(*_LISTING).distinct()
+        # A revisited listing keeps its old match in the log, so it needs no messages beyond these days.
+        sent = self._sent.read(days, batch_id + 1)
         found = (
             join_lookup(sent, new_listings.union(revisited), ["event_id"])
             .selectExpr(*_LISTING, "msg_offset", "unix_micros(sent_at) - unix_micros(polled_at) AS delay_micros")
             .where(F.abs("delay_micros") <= self._tolerance)
         )
         changes = first_per_key(found, ["event_id"], ["msg_offset"])
-        self._matches.append(batch_id, changes.unionByName(new_listings, allowMissingColumns=True))
+        self._matches.append(batch_id, _current(changes.unionByName(new_listings, True)), day_number("polled_at"))
+
+
+def _current(matches: DataFrame) -> DataFrame:
+    flagged = matches.withColumn("unmatched", F.isnull("msg_offset"))
+    return first_per_key(flagged, ["event_id"], ["unmatched", "msg_offset"]).drop("unmatched")

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.operators import messages as codec
-from seismark.operators.validation import ConstraintViolation, action_for, as_stored
+from seismark.operators.keys import without_keys
+from seismark.operators.validation import QUARANTINE_REASONS, ConstraintViolation, as_stored
 from seismark.schemas import EVENT_FIELDS
+from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS
-from seismark.sources.batches import BatchLog
+from seismark.sources.batches import BatchLog, CountLog
 from seismark.sources.database import EventDatabase
+from seismark.sources.folders import Folder
 from seismark.sources.store import EventStore
-from seismark.streaming.runner import cached, first_arrivals, start
+from seismark.streaming.runner import cached, refuse_foreign_batches, start
+from seismark.streaming.sieve import Sifted, sift
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +29,6 @@ MESSAGE_REJECT = (
     "msg_offset bigint, sent_at timestamp, event_id string, reason string, action string, payload binary"
 )
 
-_BEFORE_ANY_OFFSET = -(2**63)
-
 
 class BatchReport(NamedTuple):
     """What became of one batch's messages. ``received`` is the sum of the four outcomes."""
@@ -38,11 +40,22 @@ class BatchReport(NamedTuple):
     duplicate: int
     inserted: int
 
+    @classmethod
+    def of(cls, batch_id: int, by_reason: Counter, inserted: int) -> BatchReport:
+        valid, quarantined = by_reason[None], sum(by_reason[reason] for reason in QUARANTINE_REASONS)
+        dropped = by_reason.total() - valid - quarantined
+        return cls(batch_id, by_reason.total(), dropped, quarantined, valid - inserted, inserted)
+
 
 def log_report(report: BatchReport) -> None:
     logger.info("%s", report)
 
 
+def ingest_log(spark: SparkSession, checkpoint: str) -> CountLog:
+    """The ``BatchReport`` of every batch of the job with this progress, as of its first attempt."""
+    return CountLog(spark, f"{checkpoint}/counts", BatchReport._fields)
+
+
 def start_ingestion(
     messages: DataFrame,
     target: EventStore | EventDatabase,
@@ -54,64 +67,96 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Store the first valid version of each event, creating the table if it is absent.
 
-    The table itself is the record of what has been seen, so the job has no state and may start on a
-    filled table. Messages that cannot be stored go to the quarantine with their bytes. With
-    ``strict``, an event without time or position instead fails its batch before anything is
-    written. ``on_batch`` is called after a batch's writes and before its progress is saved.
+    Messages that cannot be stored go to the quarantine with their bytes. With ``strict``, an event
+    without time or position instead fails its batch before anything is written. Each batch is counted
+    in ``ingest_log``, and ``on_batch`` is called after its writes and before its progress is saved.
+
+    A database finds known ids by its key. For a store they are kept in the job's state, so a batch
+    costs what its own rows cost; the job is the store's only writer until it stops.
     """
-    target.create()
-    quarantine = BatchLog(messages.sparkSession, quarantine_path, MESSAGE_REJECT)
+    spark = messages.sparkSession
+    quarantine, counts = BatchLog(spark, quarantine_path, MESSAGE_REJECT), ingest_log(spark, checkpoint)
+    refuse_foreign_batches(quarantine, checkpoint)
+    # Only rejects need their bytes after decoding.
+    judged = as_stored(codec.with_reason(codec.decode(messages))).selectExpr(
+        "msg_offset", "sent_at", *EVENT_FIELDS, "reason", "if(reason IS NULL, NULL, payload) AS payload"
+    )
+
+    def refuse_if_strict(batch_id: int, by_reason: Counter) -> None:
+        if strict and (incomplete := BatchReport.of(batch_id, by_reason, 0).quarantined):
+            raise ConstraintViolation(f"Batch {batch_id} has {incomplete} events without time or position")
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
+    def into_database(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            outcomes = dict(batch.groupBy(action_for("reason")).count().collect())
-            valid, dropped, quarantined = (outcomes.get(key, 0) for key in (None, "dropped", "quarantined"))
-            if strict and quarantined:
-                raise ConstraintViolation(f"Batch {batch_id} has {quarantined} events without time or position")
-            if dropped or quarantined:
+            by_reason = Counter(dict(batch.groupBy("reason").count().collect()))
+            refuse_if_strict(batch_id, by_reason)
+            if by_reason.total() > by_reason[None]:
                 quarantine.append(batch_id, codec.rejects(batch))
-            events = as_stored(batch.where("reason IS NULL").drop("payload", "reason", "readable", "sent_at"))
-            inserted = target.insert_if_absent(events, ["msg_offset"]) if valid else 0
-        on_batch(BatchReport(batch_id, sum(outcomes.values()), dropped, quarantined, valid - inserted, inserted))
-
-    judged = codec.with_reason(codec.decode(messages))
-    # Only rejects need their bytes from here on.
-    slim = judged.selectExpr("* EXCEPT (payload)", "if(reason IS NULL, NULL, payload) AS payload")
-    return start(slim, ingest, checkpoint, interval)
-
+            events = batch.where("reason IS NULL").select("msg_offset", *EVENT_FIELDS)
+            inserted = target.insert_if_absent(events, ["msg_offset"]) if by_reason[None] else 0
+        report = BatchReport.of(batch_id, by_reason, inserted)
+        counts.record(report._asdict())
+        on_batch(report)
 
-def start_indexed_ingestion(
-    messages: DataFrame,
-    store: EventStore,
-    quarantine_path: str,
-    checkpoint: str,
-    interval: float | None = INGEST_INTERVAL_SECONDS,
-) -> list[StreamingQuery]:
-    """``start_ingestion`` for a table whose ids are too many to scan in every batch.
-
-    The stored ids are kept in the state store, so a batch costs what its own rows cost. They get
-    there as a second stream, read from the table: the first batch takes in the whole table, later
-    ones only the files added since. A stored id sorts before any message, so it shuts out every
-    message about it, and it replaces the event's fields in the state.
+    def into_store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            sifted = Sifted.of(batch)
+            refuse_if_strict(batch_id, sifted.received)
+            unseen, count = index.unstored(batch_id, sifted)
+            report = BatchReport.of(batch_id, sifted.received, count)
+            counts.record(report._asdict())
+            if sifted.new_rejects:
+                quarantine.append(batch_id, codec.rejects(sifted.rejects))
+            if count:
+                writer.append_unseen(unseen)
+        index.note_written(batch_id)
+        on_batch(report)
+
+    if isinstance(target, EventDatabase):
+        target.create()
+        return start(judged, into_database, checkpoint, interval)
+    writer = target.as_writer()
+    try:
+        index = _IdIndex(writer.create(), checkpoint)
+        query = start(sift(judged, ["msg_offset"], index.seeds()), into_store, checkpoint, interval)
+    except BaseException:
+        writer.lease.release()
+        raise
+    writer.lease.hold_while(lambda: query.isActive)
+    return query
+
+
+class _IdIndex:
+    """Keeps the ids in a job's state in step with the table.
+
+    They can fall out of step only while the job is down: another job adds events, or a crash leaves
+    some of a batch stored. On starting after either, the table's ids are fed to the state as a second
+    stream, and batches are checked against the table until one has taken them in. Otherwise the table
+    is never read.
     """
-    store.create()
-    judged = codec.with_reason(codec.decode(messages))
-    offered = as_stored(judged.where("reason IS NULL")).select("msg_offset", *EVENT_FIELDS)
-    stored = store.events.stream().select("event_id", F.lit(_BEFORE_ANY_OFFSET).alias("msg_offset"))
-    unseen = (
-        first_arrivals(offered.unionByName(stored, allowMissingColumns=True), "event_id", ["msg_offset"])
-        .where(F.col("msg_offset") != _BEFORE_ANY_OFFSET)
-        .withColumn("ingested_at", F.current_timestamp())
-    )
-    quarantine = BatchLog(messages.sparkSession, quarantine_path, MESSAGE_REJECT)
-
-    def insert(events: DataFrame, batch_id: int) -> None:
-        logger.info("Batch %d added %d events", batch_id, store.insert_unseen(events))
-
-    def reject(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch_id, codec.rejects(batch))
 
-    return [
-        start(unseen, insert, f"{checkpoint}/events", interval),
-        start(judged.where("reason IS NOT NULL"), reject, f"{checkpoint}/rejects", interval),
-    ]
+    def __init__(self, writer: EventStore, checkpoint: str):
+        spark, progress = writer.spark, Folder(writer.spark, checkpoint)
+        begun, ended = (max(progress.child(log).numbered_children(), default=-1) for log in ("offsets", "commits"))
+        self._table, self._in_step = writer.events, progress.child("in-step")
+        self._seeds = BatchLog(spark, f"{checkpoint}/seeds", "event_id string")
+        stale = begun > ended or not self._in_step.child(writer.revision()).exists()
+        self._revision = writer.next_revision()
+        self._checked_until = begun + 1 if stale and not self._table.read().isEmpty() else -1
+        if self._checked_until >= 0:
+            self._seeds.append(self._revision, self._table.read().select("event_id"))
+        self.note_written(-1)
+
+    def seeds(self) -> DataFrame:
+        return self._seeds.stream(bounded=False)
+
+    def unstored(self, batch_id: int, sifted: Sifted) -> tuple[DataFrame, int]:
+        """Those new events of a batch that the table lacks, and their number."""
+        if batch_id > self._checked_until or not sifted.new_events:
+            return sifted.events, sifted.new_events
+        absent = materialize(without_keys(sifted.events, self._table.read(), ["event_id"]))
+        return absent, absent.count()
+
+    def note_written(self, batch_id: int) -> None:
+        if batch_id == self._checked_until:
+            self._in_step.child(self._revision).create()

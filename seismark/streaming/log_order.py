@@ -2,7 +2,8 @@
 
 Keyed state cannot carry a value from one message to the next across all keys. These jobs take the
 running maximum within a batch, spread over the cluster, and carry only its last value, and the
-last offset, from one batch to the next.
+last offset, from one batch to the next. They need the log in one order: a message may come again at
+any time, but a new one below an offset of an earlier batch stops the job with ``OutOfOrder``.
 """
 
 from __future__ import annotations
@@ -15,30 +16,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seismark import schemas
 from seismark.functions.times import HOUR_MICROS, MINUTE_MICROS
+from seismark.operators.keys import matching_keys
 from seismark.operators.messages import valid_messages
 from seismark.operators.ordering import OrderedGroups
 from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS
-from seismark.sources.batches import BatchLog, VersionedTables
+from seismark.sources.batches import BatchLog, PartitionedLog, VersionedTables
 from seismark.streaming.runner import TableJob, cached, start
 
 ALLOWANCES_MINUTES = (1, 10, 60, 360, 1440, 10080)
 
 _POSITION = "last_offset bigint, clock bigint"
 
+# The offsets that were taken are logged in parts of this many.
+_OFFSETS_PER_PART = 2**24
 
-def _with_clock_before(batch: DataFrame, last_offset: int | None, clock: int | None) -> DataFrame:
-    """Each new message once, with the latest ``micros`` of all before it as ``clock_before``."""
-    unseen = batch if last_offset is None else batch.where(F.col("msg_offset") > last_offset)
-    return (
-        OrderedGroups.of(unseen.distinct(), [], ["msg_offset"])
-        .accumulate(maxima={"clock_before": "micros"})
-        .result()
-        .withColumn("clock_before", F.greatest("clock_before", F.lit(clock).cast("bigint")))
-    )
 
+class OutOfOrder(RuntimeError):
+    """The messages did not arrive as one ordered log."""
 
-class Lateness(TableJob):
+
+class _WholeLogJob(TableJob):
+    """A job that remembers its offsets, to tell a redelivered message from one that came too late."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._offsets = PartitionedLog(spark, f"{path}/offsets", "msg_offset bigint")
+
+    @staticmethod
+    def _valid(messages: DataFrame) -> DataFrame:
+        """The valid messages. One from a topic's second partition has no place in the order, and no offset."""
+        if "partition" in messages.columns:
+            messages = messages.withColumn("msg_offset", F.when(F.col("partition") == 0, F.col("msg_offset")))
+        return valid_messages(messages)
+
+    def _with_clock_before(self, batch: DataFrame, batch_id: int, last_offset: int | None, clock: int | None) -> DataFrame:
+        """Each new message once, with the latest ``micros`` of all before it as ``clock_before``."""
+        is_old = F.coalesce(F.col("msg_offset") <= F.lit(last_offset), F.lit(False))
+        part = F.floor(F.col("msg_offset") / _OFFSETS_PER_PART)
+        unordered, old_parts = batch.agg(F.count_if(F.isnull("msg_offset")), F.collect_set(F.when(is_old, part))).first()
+        if unordered:
+            raise OutOfOrder("This job needs a topic with a single partition")
+        if old_parts:
+            unseen = batch.where(is_old).join(self._offsets.read(old_parts, batch_id), "msg_offset", "left_anti")
+            if late := unseen.select("msg_offset").first():
+                raise OutOfOrder(f"Message {late[0]} arrived after message {last_offset}")
+        clocked = (
+            OrderedGroups.of(batch.where(~is_old).distinct(), [], ["msg_offset"])
+            .accumulate(maxima={"clock_before": "micros"})
+            .result()
+        )
+        self._offsets.append(batch_id, clocked.select("msg_offset"), part)
+        return clocked.withColumn("clock_before", F.greatest("clock_before", F.lit(clock).cast("bigint")))
+
+
+class Lateness(_WholeLogJob):
     """How many valid messages each allowance for late data would lose."""
 
     _schema = f"{_POSITION}, messages bigint, too_late array<bigint>"
@@ -49,7 +81,7 @@ class Lateness(TableJob):
         self._allowances = tuple(allowances_minutes)
 
     def start(self, messages: DataFrame, interval: float | None = INGEST_INTERVAL_SECONDS) -> StreamingQuery:
-        times = valid_messages(messages).selectExpr("msg_offset", "unix_micros(event_time) AS micros")
+        times = self._valid(messages).selectExpr("msg_offset", "unix_micros(event_time) AS micros")
         return start(times, self._count, self.checkpoint, interval, self._versions.has)
 
     def read(self) -> DataFrame:
@@ -78,7 +110,9 @@ class Lateness(TableJob):
             F.count_if(F.expr("clock_before - micros") > minutes * MINUTE_MICROS) + before
             for minutes, before in zip(self._allowances, too_late, strict=True)
         )
-        tally = _with_clock_before(batch, last_offset, clock).agg(
+        with cached(batch):
+            clocked = self._with_clock_before(batch, batch_id, last_offset, clock)
+        tally = clocked.agg(
             F.greatest(F.max("msg_offset"), F.lit(last_offset)).alias("last_offset"),
             F.greatest(F.max("micros"), F.lit(clock)).alias("clock"),
             (F.count("*") + messages).alias("messages"),
@@ -87,23 +121,23 @@ class Lateness(TableJob):
         self._versions.publish({"tally": tally}, batch_id)
 
 
-class ExpiringDedup(TableJob):
+class ExpiringDedup(_WholeLogJob):
     """Forwards a valid message unless its id was seen within the last ``memory_hours``.
 
     The clock is the latest ``sent_at`` so far. Unlike a watermark, it never drops an unseen id for
-    being late. Ids that the clock has left behind are left out of the next version of the memory.
+    being late. The memory is a log by hour of the clock. A batch adds only its own ids, and the hours
+    that the clock has left behind are released.
     """
 
-    _memory_schema = "event_id string, seen_at bigint"
-
     def __init__(self, spark: SparkSession, path: str, memory_hours: int = 24):
         super().__init__(spark, path)
-        self._versions = VersionedTables(spark, f"{path}/memory")
+        self._versions = VersionedTables(spark, f"{path}/position")
+        self._memory = PartitionedLog(spark, f"{path}/memory", "event_id string, seen_at bigint", _last_sightings)
         self._forwarded = BatchLog(spark, f"{path}/forwarded", f"{schemas.MESSAGE}, event_id string")
         self._memory_micros = memory_hours * HOUR_MICROS
 
     def start(self, messages: DataFrame, interval: float | None = INGEST_INTERVAL_SECONDS) -> StreamingQuery:
-        valid = valid_messages(messages).selectExpr(
+        valid = self._valid(messages).selectExpr(
             "msg_offset", "sent_at", "payload", "event_id", "unix_micros(sent_at) AS micros"
         )
         return start(valid, self._forward, self.checkpoint, interval, self._versions.has)
@@ -114,24 +148,37 @@ class ExpiringDedup(TableJob):
 
     def remembered(self) -> DataFrame:
         """The ids in memory, each with the clock at its latest message."""
-        return self._versions.read("ids", self._memory_schema)
+        _, clock = self._position()
+        return _last_sightings(self._alive(clock))
+
+    def _position(self) -> tuple[int | None, int | None]:
+        return self._versions.read("position", _POSITION).first() or (None, None)
+
+    def _hours_alive(self, clock: int | None) -> range:
+        return range(0) if clock is None else range((clock - self._memory_micros) // HOUR_MICROS, clock // HOUR_MICROS + 1)
+
+    def _alive(self, clock: int | None, before: int | None = None) -> DataFrame:
+        sightings = self._memory.read(self._hours_alive(clock), before)
+        return sightings.where(F.col("seen_at") >= F.lit(clock).cast("bigint") - self._memory_micros)
 
     def _forward(self, batch: DataFrame, batch_id: int) -> None:
-        last_offset, clock = self._versions.read("position", _POSITION).first() or (None, None)
+        last_offset, clock_before = self._position()
         with cached(batch):
-            clocked = _with_clock_before(batch.select("msg_offset", "event_id", "micros"), last_offset, clock)
-            spans = materialize(self._spans(clocked))
+            messages = batch.select("msg_offset", "event_id", "micros")
+            spans = materialize(self._spans(self._with_clock_before(messages, batch_id, last_offset, clock_before)))
             clock = spans.agg(F.max("seen_at")).first()[0]
             if clock is None:
                 return
-            sightings = spans.unionByName(self.remembered(), allowMissingColumns=True)
+            remembered = _last_sightings(matching_keys(self._alive(clock_before, batch_id), spans, ["event_id"]))
+            sightings = spans.unionByName(remembered, allowMissingColumns=True)
             once_each = batch.drop("micros").dropDuplicates(["msg_offset"])
             self._forwarded.append(batch_id, once_each.join(self._passed(sightings), "msg_offset", "left_semi"))
 
-        alive = sightings.where(F.col("seen_at") >= clock - self._memory_micros)
+        alive = _last_sightings(spans.where(F.col("seen_at") >= clock - self._memory_micros))
+        self._memory.append(batch_id, alive, F.expr(f"(seen_at - pmod(seen_at, {HOUR_MICROS})) DIV {HOUR_MICROS}"))
         position = spans.agg(F.max("last_offset").alias("last_offset"), F.max("seen_at").alias("clock"))
-        ids = alive.groupBy("event_id").agg(F.expr("max(seen_at) AS seen_at"))
-        self._versions.publish({"ids": ids, "position": position}, batch_id)
+        self._versions.publish({"position": position}, batch_id)
+        self._memory.release(below=self._hours_alive(clock).start)
 
     def _passed(self, sightings: DataFrame) -> DataFrame:
         """The offsets at which an id is new or was forgotten. Remembered sightings have no offset."""
@@ -159,3 +206,7 @@ class ExpiringDedup(TableJob):
             )
             .drop("span")
         )
+
+
+def _last_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("event_id").agg(F.max("seen_at").alias("seen_at"))

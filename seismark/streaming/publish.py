@@ -2,52 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.operators import feed
-from seismark.operators.keys import matching_keys
 from seismark.operators.messages import payload
 from seismark.settings import POLL_INTERVAL_SECONDS
-from seismark.sources.batches import BatchLog
+from seismark.sources.batches import BatchLog, CountLog
 from seismark.sources.folders import Folder
 from seismark.sources.topics import Topic
-from seismark.streaming.runner import cached, first_arrivals, start
+from seismark.streaming.runner import cached, refuse_foreign_batches, start
+from seismark.streaming.sieve import Sifted, sift
+
+logger = logging.getLogger(__name__)
 
+# ``poll_id`` is text instead where the polls are files.
 FEED_REJECT = "poll_id bigint, feature_index int, event_id string, reason string, raw_text string"
 
 
+class PublishReport(NamedTuple):
+    """What became of one batch's polls. ``listed`` is the sum of the three outcomes of a feature."""
+
+    batch_id: int
+    failed_polls: int
+    listed: int
+    malformed: int
+    published: int
+    repeated: int
+    ids_seen: int
+
+
+def publish_log(spark: SparkSession, checkpoint: str) -> CountLog:
+    """The ``PublishReport`` of every batch of the job with this progress."""
+    return CountLog(spark, f"{checkpoint}/counts", PublishReport._fields)
+
+
 def start_publishing(
     polls: DataFrame,
     topic: Topic,
     quarantine_path: str,
     checkpoint: str,
     interval: float | None = POLL_INTERVAL_SECONDS,
+    origins: BatchLog | None = None,
 ) -> StreamingQuery:
     """Publish each id's first well-formed feature, and quarantine failed polls and bad features.
 
-    An event goes out as first listed, even without a magnitude. Seen ids survive restarts and never
-    expire, so the state holds nothing but each id and where it was first listed. The features
-    bypass it, and each batch picks out those at the positions that the state reports as new.
+    An event goes out as first listed, even without a magnitude, and only once, even if an earlier poll
+    turns up later. Seen ids survive restarts and never expire, so the state holds nothing but them. Each
+    batch is counted in ``publish_log``. ``origins`` gets the poll and position of each published event.
     """
-    if not Folder(polls.sparkSession, checkpoint).exists() and topic.knows_batches():
-        # Batches would be numbered from 0 again, and be skipped as if they had gone out already.
+    spark = polls.sparkSession
+    quarantine, counts = BatchLog(spark, quarantine_path, FEED_REJECT), publish_log(spark, checkpoint)
+    if not Folder(spark, checkpoint).exists() and topic.knows_batches():
         raise ValueError(f"The topic was filled under other progress than {checkpoint}; use that, or a new topic")
-    listings = feed.poll_listings(polls)
-    positions = listings.where("reason IS NULL").select("event_id", *feed.POLL_ORDER)
-    firsts = first_arrivals(positions, "event_id", feed.POLL_ORDER).select(*feed.POLL_ORDER)
-    both = listings.withColumn("is_mark", F.lit(False)).unionByName(
-        firsts.withColumn("is_mark", F.lit(True)), allowMissingColumns=True
-    )
-    quarantine = BatchLog(polls.sparkSession, quarantine_path, FEED_REJECT)
+    refuse_foreign_batches(quarantine, checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            listed, marks = batch.where("NOT is_mark"), batch.where("is_mark")
-            quarantine.append(batch_id, feed.rejected(listed))
-            unseen = matching_keys(listed, marks, feed.POLL_ORDER)
-            messages = unseen.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
-            topic.publish(batch_id, messages, feed.POLL_ORDER)
+            sifted = Sifted.of(batch)
+            report = _report(batch_id, sifted, counts.get(batch_id - 1).get("ids_seen", 0))
+            counts.record(report._asdict())
+            if sifted.new_rejects:
+                quarantine.append(batch_id, feed.rejected(sifted.rejects))
+            if sifted.new_events:
+                if origins is not None:
+                    origins.append(batch_id, sifted.events.select("event_id", *feed.POLL_ORDER))
+                messages = sifted.events.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
+                topic.publish(batch_id, messages, feed.POLL_ORDER)
+        logger.info("%s", report)
+
+    return start(sift(feed.poll_listings(polls), feed.POLL_ORDER), publish, checkpoint, interval, topic.has_published)
+
 
-    return start(both, publish, checkpoint, interval, topic.has_published)
+def _report(batch_id: int, sifted: Sifted, seen_before: int) -> PublishReport:
+    failed = sum(sifted.received[reason] for reason in feed.POLL_FAULTS)
+    listed, well_formed, new = sifted.received.total() - failed, sifted.received[None], sifted.new_events
+    return PublishReport(batch_id, failed, listed, listed - well_formed, new, well_formed - new, seen_before + new)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seismark.jobs.dashboard import TABLES, refresh_dashboard
+from seismark.jobs.dashboard import refresh_dashboard
 from seismark.session import run_folder
 from seismark.settings import REFRESH_INTERVAL_SECONDS, DashboardSettings
 from seismark.sources.batches import VersionedTables
@@ -23,7 +23,6 @@ def start_refreshing(
     settings: DashboardSettings = DashboardSettings(),
     interval: float = REFRESH_INTERVAL_SECONDS,
     clock: Callable[[], datetime | None] = lambda: datetime.now(UTC),
-    tables: Collection[str] = TABLES,
     on_refresh: Callable[[VersionedTables], None] = lambda results: None,
     wait_for_table: bool = True,
 ) -> StreamingQuery:
@@ -37,7 +36,7 @@ def start_refreshing(
         if wait_for_table and not events.exists():
             return
         if (as_of := clock()) is not None:
-            on_refresh(refresh_dashboard(events, store, as_of, settings, tables))
+            on_refresh(refresh_dashboard(events, store, as_of, settings))
 
     # The source only serves as a timer, so its progress is of no use to a later run.
     ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seismark.session import WRITE_DEFAULTS, default_settings, is_local
 from seismark.sources.batches import BatchLog
+from seismark.sources.folders import Folder
 
 # Remembered ids never expire, so state has to live on disk rather than in the executors' heaps.
 _STATE_DEFAULTS = {
@@ -99,17 +100,30 @@ def stamped(stream: DataFrame) -> DataFrame:
 
 
 def first_arrivals(stream: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:
-    """The first row of each ``key``, once, in the batch that brought it.
+    """The first row of each ``key``, once, in the first batch that has the key.
 
     ``dropDuplicates`` would keep any of the rows that share a batch. A running minimum keeps the
-    first, and reduces a key that floods the stream to one row per task before the shuffle.
+    first, and reduces a key that floods the stream to one row per task before the shuffle. A row
+    that would have come first, but arrives in a later batch, is too late to replace it. The query's
+    progress counts those keys, as ``overtaken`` of the observed metric ``arrivals``.
     """
     others = [name for name in stream.columns if name != key and name not in arrival]
+    overtaken = F.expr("count_if(NOT is_new AND first.batch_time = current_timestamp()) AS overtaken")
     return (
         stamped(stream)
         .groupBy(key)
-        .agg(F.min(F.struct(*arrival, "batch_time", *others)).alias("first"))
-        .where("first.batch_time = current_timestamp()")
+        .agg(
+            F.min(F.struct(*arrival, "batch_time", *others)).alias("first"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
+        .observe("arrivals", overtaken)
+        .where("is_new")
         .select(key, "first.*")
         .drop("batch_time")
     )
+
+
+def refuse_foreign_batches(log: BatchLog, checkpoint: str) -> None:
+    """New progress numbers its batches from 0 again, and ``log`` would skip them as written already."""
+    if log.folder.numbered_children() and not Folder(log.spark, checkpoint).exists():
+        raise ValueError(f"{log.folder.path} was filled under other progress than {checkpoint}; use a new folder")

@@ -1,7 +1,7 @@
 """Swarms followed continuously in a stream of events, which may come in any order.
 
-Both tables grow with the history, so a batch appends only the rows that it changed. A swarm only
-ever gains events, which makes the row with the most events the current one.
+Both tables grow with the history, so they are logs by day, to which a batch appends only what it
+changed. Reading them folds those changes together.
 """
 
 from __future__ import annotations
@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.functions.grid import CELL, with_cells
+from seismark.functions.times import day_number
 from seismark.operators import activity
-from seismark.operators.keys import last_per_key, matching_keys
+from seismark.operators.keys import last_per_key
 from seismark.operators.swarms import swarm_figures
-from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS, SwarmRule
-from seismark.sources.batches import BatchLog
-from seismark.streaming.runner import TableJob, start, start_appending
+from seismark.sources.batches import PartitionedLog
+from seismark.streaming.runner import TableJob, start
 
 _WINDOW_SCHEMA = """
     window_start timestamp, lat_cell bigint, lon_cell bigint, event_count bigint,
     max_magnitude double, avg_magnitude double, duration_minutes bigint
 """
-_SESSION_SCHEMA = f"lat_cell bigint, lon_cell bigint, {activity.ACTIVITY_SCHEMA}, absorbed boolean"
-_SESSION_KEY = (*CELL, "first_time")
+_SESSION_SCHEMA = f"lat_cell bigint, lon_cell bigint, {activity.ACTIVITY_SCHEMA}"
 
 
 class SlidingSwarms(TableJob):
@@ -42,7 +41,7 @@ class SlidingSwarms(TableJob):
         max_late_days: int | None = None,
     ):
         super().__init__(spark, path)
-        self._changes = BatchLog(spark, f"{path}/changes", _WINDOW_SCHEMA)
+        self._changes = PartitionedLog(spark, f"{path}/changes", _WINDOW_SCHEMA, _current_windows)
         self._rule = rule
         self._slide_minutes = slide_minutes
         self._max_late_days = max_late_days
@@ -58,63 +57,50 @@ class SlidingSwarms(TableJob):
             .where(F.col("event_count") >= self._rule.min_events)
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
-        return start_appending(swarms, self._changes, self.checkpoint, interval)
+
+        def append(changed: DataFrame, batch_id: int) -> None:
+            self._changes.append(batch_id, changed, day_number("window_start"))
+
+        return start(swarms, append, self.checkpoint, interval, self._changes.has)
 
     def read(self) -> DataFrame:
-        return last_per_key(self._changes.read(), ["window_start", *CELL], ["event_count"])
+        return _current_windows(self._changes.read())
+
+
+def _current_windows(changes: DataFrame) -> DataFrame:
+    """A swarm only ever gains events, which makes its row with the most events the current one."""
+    return last_per_key(changes, ["window_start", *CELL], ["event_count"])
 
 
 class SwarmSessions(TableJob):
     """Bursts of activity per cell, each lasting until the cell is quiet for over ``rule.hours``.
 
     Spark's session windows cannot update their output, and either drop late events or rewrite all
-    sessions in every batch. Here the written sessions are the state: a batch looks up those it can
-    touch, and appends what they became.
+    sessions in every batch. Here each batch writes the sessions of its own events, cut at midnight.
+    Pieces of a session merge in any order, so a late batch needs none of the earlier ones, and a cell
+    that has been busy for years costs no more than a new one.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: SwarmRule = SwarmRule()):
         super().__init__(spark, path)
-        self._changes = BatchLog(spark, f"{path}/changes", _SESSION_SCHEMA)
+        self._pieces = PartitionedLog(spark, f"{path}/pieces", _SESSION_SCHEMA, self._merged_by_day)
         self._rule = rule
+        self._gap_seconds = rule.hours * 3600
 
     def start(self, events: DataFrame, interval: float | None = INGEST_INTERVAL_SECONDS) -> StreamingQuery:
         located = with_cells(events, self._rule.radius_km).select(*CELL, "event_time", "magnitude")
-        return start(located, self._extend, self.checkpoint, interval, self._changes.has)
+        return start(located, self._extend, self.checkpoint, interval, self._pieces.has)
 
     def read(self) -> DataFrame:
         """The sessions with at least ``rule.min_events`` events, open ones included."""
-        # Smaller versions of a session are no longer current, but the mark of an absorbed one is.
-        large = self._changes.read().where(F.col("event_count") >= self._rule.min_events)
-        return _current(large).selectExpr(
-            *_SESSION_KEY, "last_time", "event_count", "max_magnitude", activity.MEAN_MAGNITUDE
+        sessions = activity.sessions(self._merged_by_day(self._pieces.read()), CELL, self._gap_seconds)
+        return sessions.where(F.col("event_count") >= self._rule.min_events).selectExpr(
+            *CELL, "first_time", "last_time", "event_count", "max_magnitude", activity.MEAN_MAGNITUDE
         )
 
     def _extend(self, events: DataFrame, batch_id: int) -> None:
-        gap_seconds = self._rule.hours * 3600
-        added = materialize(activity.unbroken_stretches(events, gap_seconds))
-        first, last = added.agg(F.min(F.unix_seconds("first_time")), F.max(F.unix_seconds("last_time"))).first()
-        if first is None:
-            return
-        reach_from, reach_to = (F.timestamp_seconds(F.lit(at)) for at in (first - gap_seconds, last + gap_seconds + 1))
-        in_reach = self._changes.read().where((F.col("last_time") >= reach_from) & (F.col("first_time") <= reach_to))
-        known = _current(matching_keys(in_reach, added, CELL))
-        pieces = added.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-        self._changes.append(batch_id, _changed_sessions(activity.with_session(pieces, gap_seconds)))
-
-
-def _current(changes: DataFrame) -> DataFrame:
-    return last_per_key(changes, _SESSION_KEY, ["event_count", "absorbed"]).where("NOT absorbed").drop("absorbed")
-
-
-def _changed_sessions(pieces: DataFrame) -> DataFrame:
-    """Each session that gained events, and a mark for every known one that became a part of it."""
-    session = "OVER (PARTITION BY lat_cell, lon_cell, session)"
-    touched = pieces.selectExpr(
-        "*", f"bool_or(is_new) {session} AS gained", f"min(first_time) {session} AS session_start"
-    ).where("gained")
-    # Every piece counts towards its session; a known one that does not start it is also marked.
-    roles = touched.selectExpr(
-        "*", "explode(if(is_new OR first_time = session_start, array(false), array(false, true))) AS absorbed"
-    )
-    start_time = F.expr("if(absorbed, first_time, session_start) AS start_time")
-    return activity.merge_activity(roles, [*CELL, "absorbed", start_time]).drop("start_time")
+        self._pieces.append(batch_id, self._merged_by_day(activity.hourly_stretches(events)), day_number("first_time"))
+
+    def _merged_by_day(self, pieces: DataFrame) -> DataFrame:
+        dated = pieces.withColumn("day", day_number("first_time"))
+        return activity.sessions(dated, [*CELL, "day"], self._gap_seconds).drop("day")

@@ -1,21 +1,40 @@
-"""The whole system in one go: polls to messages, to the event table, to swarms."""
+"""Stages of the system that catch up with their input in one go, and then stop."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seismark.functions.times import hours_before
+from seismark.functions.documents import utf8_text, with_parsed
+from seismark.functions.times import hours_before, parse_instant
 from seismark.operators import swarms
+from seismark.schemas import EVENT_TYPES, ddl
 from seismark.settings import SwarmRule
+from seismark.sources.batches import BatchLog
+from seismark.sources.feed_files import stream_feed_documents
 from seismark.sources.store import EventStore
-from seismark.sources.topics import Topic
+from seismark.sources.topics import FolderTopic, Topic
 from seismark.streaming.ingest import start_ingestion
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.runner import finish
 
 
+def publish_documents(folder: str, topic: FolderTopic, store: EventStore) -> DataFrame:
+    """Publish the new files of a folder of feed responses.
+
+    Returns every event published so far, read back from the topic, with the ``file_name`` and
+    ``feature_index`` that it came from.
+    """
+    checkpoint, polls = store.progress_path("publish-documents"), stream_feed_documents(store.spark, folder)
+    origins = BatchLog(store.spark, f"{checkpoint}/origins", "event_id string, poll_id string, feature_index int")
+    finish(start_publishing(polls, topic, store.quarantine_path("documents"), checkpoint, None, origins))
+    sent = with_parsed(topic.read(), "event", utf8_text(F.col("payload")), ddl({**EVENT_TYPES, "event_time": "string"}))
+    events = sent.select("event.*").withColumn("event_time", parse_instant(F.col("event_time")))
+    return origins.read().withColumnRenamed("poll_id", "file_name").join(events, "event_id")
+
+
 def catch_up(
     polls: DataFrame, topic: Topic, store: EventStore, as_of: datetime, rule: SwarmRule = SwarmRule()
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from seismark import schemas
-from seismark.jobs.dashboard import TABLES, EventTableMissing, refresh_dashboard
+from seismark.jobs.dashboard import EventTableMissing, refresh_dashboard
 from seismark.operators import dashboard, reports, swarms, views
 from seismark.plans.catalog import all_queries
 from seismark.settings import DashboardSettings, SwarmRule
@@ -113,7 +113,8 @@ def test_a_refresh_replaces_every_table(spark, tmp_path):
     settings = DashboardSettings(window_hours=1, swarms=SwarmRule(hours=6, min_events=5, radius_km=20))
 
     def published_rows():
-        return {name: spark.table(f"{store.analytics_namespace}.{name}").count() for name in TABLES}
+        names = ("figures", "swarms", "histogram", "markers", "recent")
+        return {name: spark.table(f"{store.analytics_namespace}.{name}").count() for name in names}
 
     results = refresh_dashboard(store.events, store, NOW, settings)
     assert published_rows() == {"figures": 1, "swarms": 1, "histogram": 1, "markers": 2, "recent": 2}

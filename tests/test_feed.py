@@ -115,12 +115,12 @@ def test_first_seen_keeps_an_incomplete_first_listing(spark):
     assert tuples(feed.first_seen(features, feed.SNAPSHOT_ORDER), "event_id", "magnitude") == [("A", 5.0), ("a", None)]
 
 
-def test_saved_documents_are_read_as_polls(spark, tmp_path):
+def test_saved_documents_are_read_as_polls_in_order_of_name(spark, tmp_path):
     (tmp_path / "day-10.geojson").write_text(json.dumps({"features": [feature("a", mag=5.0)]}, indent=2))
     (tmp_path / "day-9.json").write_text(json.dumps({"features": [feature("a", mag=4.0)]}))
     (tmp_path / "notes.txt").write_text("not a poll")
     first = feed.first_seen(feed.poll_features(read_feed_documents(spark, str(tmp_path))), feed.POLL_ORDER)
-    assert tuples(first, "event_id", "poll_id", "magnitude") == [("a", 9, 4.0)]
+    assert tuples(first, "event_id", "poll_id", "magnitude") == [("a", "day-10.geojson", 5.0)]
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -186,3 +186,17 @@ def test_float_noise_is_no_revision(spark):
         ("yellow", "orange", 1, 1, 0, 0.1, 0.1),
         ("yellow", "yellow", 1, 0, 0, 0.0, 0.0),
     ]
+
+
+def test_a_string_is_no_feature_and_a_body_cannot_close_its_frame(spark):
+    # Deliberately malformed responses, made up for the test.
+    spelled = json.dumps(feature("in a string"))
+    sound = json.dumps({"features": [spelled, f"\n {spelled}", feature("a", place='{"quoted"}')]})
+    log = polls(spark, poll(1, sound), poll(2, f'{sound}],"x":['), poll(3, f'{sound}],"closed":true}} garbage'))
+    assert tuples(feed.poll_listings(log), "poll_id", "feature_index", "event_id", "reason") == [
+        (1, 0, None, "no_id"),
+        (1, 1, None, "no_id"),
+        (1, 2, "a", None),
+        (2, -1, None, "bad_json"),
+        (3, -1, None, "bad_json"),
+    ]

@@ -150,7 +150,23 @@ def test_kafka_topic_options_and_record_shapes(spark):
     assert topic.sink_options() == {"kafka.bootstrap.servers": "one:9092,two:9092", "topic": "events"}
     assert topic.source_options().items() >= {("startingOffsets", "earliest"), ("failOnDataLoss", "false")}
     assert tuples(KafkaTopic.to_records(outgoing(spark, "a"), ["turn"])) == [("a", b"a")]
-    received = frame(spark, "key binary, value binary, offset bigint, timestamp timestamp", [])
-    assert KafkaTopic.from_records(received).dtypes == frame(spark, schemas.MESSAGE, []).dtypes
+    received = frame(spark, "key binary, value binary, offset bigint, timestamp timestamp, partition int", [])
+    assert KafkaTopic.from_records(received).dtypes == frame(spark, f"{schemas.MESSAGE}, partition int", []).dtypes
+    assert int(topic.source_options()["maxOffsetsPerTrigger"]) > 0
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://one:9092")
+
+
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    # Deliberately malformed endings, made up for the test.
+    endings = [b"", b'],"x":[', b'],"x":[1', b'],"closed":true} garbage', b',{}],"closed":true}', b",{}", b" "]
+    decoded = messages.decode(log(spark, *(VALID + ending for ending in endings)))
+    reasons = tuples(messages.with_reason(decoded), "msg_offset", "reason")
+    assert [reason for _, reason in reasons] == [None, *["unreadable"] * 5, None]
+
+
+def test_other_iso_spellings_of_a_time(spark):
+    texts = ["20240130T230000Z", "20240131T0030+0130", "2024-01-30T23:00:00,5+00:00", "20240130T230000,5", "20240130"]
+    decoded = messages.decode(log(spark, *(event("a", event_time=text) for text in texts)))
+    times = [time for _, time in tuples(decoded, "msg_offset", "event_time")]
+    assert times == [at(hours=-1)] * 2 + [at(hours=-1, milliseconds=500)] * 2 + [None]

@@ -17,7 +17,7 @@ from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import MESSAGE_REJECT, start_indexed_ingestion, start_ingestion
+from seismark.streaming.ingest import MESSAGE_REJECT, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import FEED_REJECT, start_publishing
 from seismark.streaming.runner import finish
@@ -26,12 +26,13 @@ from seismark.streaming.swarms import SlidingSwarms, SwarmSessions
 from seismark.streaming.system import catch_up
 from tests.support import (
     NOW,
+    Inbox,
     assert_matches_statement,
     at,
     event,
     events,
     feature,
-    frame,
+    lose_last_commit,
     message,
     poll,
     records,
@@ -40,27 +41,11 @@ from tests.support import (
 )
 
 
-class Inbox(BatchLog):
-    """An input folder that a test fills one delivery at a time."""
-
-    def deliver(self, *rows):
-        self.append(len(self.folder.numbered_children()), frame(self.spark, self.schema, rows))
-        return self.stream()
-
-
 @pytest.fixture
 def inbox(spark, tmp_path):
     return lambda schema, name="inbox": Inbox(spark, str(tmp_path / name), schema)
 
 
-def lose_last_commit(checkpoint):
-    """Leave a checkpoint as a crash just before saving the last batch's progress would."""
-    commits = checkpoint / "commits"
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def run(job_type, source, tmp_path, *deliveries, **options):
     """Start a new instance of the job for each delivery. The first batch is also replayed."""
     for number, rows in enumerate(deliveries):
@@ -101,8 +86,9 @@ def test_publishing_keeps_no_event_fields_in_its_state(spark, inbox, tmp_path):
     polls = inbox(schemas.POLL).deliver(poll(1, [feature("a", title="A long title"), feature("a")]))
     topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "progress")
     finish(start_publishing(polls, topic, str(tmp_path / "rejects"), checkpoint, interval=None))
-    [remembered] = records(spark.read.format("statestore").load(checkpoint))
-    assert remembered["key"] == {"event_id": "a"} and "A long title" not in str(remembered)
+    remembered = records(spark.read.format("statestore").load(checkpoint))
+    assert [row["key"] for row in remembered if "tally" not in str(row["key"])] == [{"_key": "event:a"}]
+    assert "A long title" not in str(remembered)
 
 
 class TestIngestion:
@@ -176,19 +162,19 @@ class TestIngestion:
         lose_last_commit(tmp_path / "progress")
         for file in (tmp_path / "inbox").rglob("*.parquet"):
             file.unlink()
-        log.deliver(message(500, event("b")))
+        log.deliver(message(500, event("b")), message(501, event("a")))
         ingest(topic.stream(), store)
         assert tuples(store.events.read(), "event_id") == [("a",), ("b",)]
 
-    def test_indexed_ingestion_finishes_a_cut_off_write_and_sees_other_loads(self, spark, inbox, store, tmp_path):
+    def test_ingestion_finishes_a_cut_off_write_and_sees_other_loads(self, spark, inbox, store, tmp_path):
         log = inbox(schemas.MESSAGE)
 
         def ingest(messages):
             paths = str(tmp_path / "rejects"), str(tmp_path / "progress")
-            finish(*start_indexed_ingestion(messages, store, *paths, interval=None))
+            finish(start_ingestion(messages, store, *paths, interval=None))
 
         ingest(log.deliver(message(1, event("a")), message(2, event("b", event_time=at(days=-1))), message(3, b"?")))
-        lose_last_commit(tmp_path / "progress" / "events")
+        lose_last_commit(tmp_path / "progress")
         for file in (tmp_path / "store").glob("raw/events/event_date=2024-01-30/*.parquet"):
             file.unlink()
         ingest(log.stream())
