@@ -96,14 +96,14 @@ def repeated_spans(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             strands, bucket = cut(batch["doc_id"].to_numpy(), batch["text"])
-            copies = _later_copies(strands, within_documents)
+            copies = later_copies(strands, within_documents)
             known, firsts = _known_repeats(strands.fields[copies]), np.flatnonzero(~copies)
             anywhere = (mix(known.fields["doc_id"]) % np.uint64(buckets)).astype(np.int64)
             yield _blocks(_joined([strands.take(firsts), known]), np.concatenate([bucket[firsts], anywhere]))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strands, whole in _chunks(batches, _CHUNK_FACTOR * bucket_bytes):
-            known = (strands.fields["length"] == 0) | _later_copies(strands, within_documents)
+            known = (strands.fields["length"] == 0) | later_copies(strands, within_documents)
             yield _repeats(*(strands.fields[name][known] for name in ("doc_id", "start", "windows")))
             strands = strands.take(np.flatnonzero(~known))
             for doc_id, start, content in judge(strands, whole):
@@ -135,7 +135,8 @@ def span_lists(count: int, rows: np.ndarray, starts: np.ndarray, ends: np.ndarra
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32), spans)
 
 
-def _later_copies(strands: Strands, within_documents: bool) -> np.ndarray:
+def later_copies(strands: Strands, within_documents: bool) -> np.ndarray:
+    """Mark the strands that have an earlier copy among these."""
     groups = strands.content.dictionary_encode().indices.to_numpy()
     return is_later(groups, strands.fields["doc_id"], strands.fields["start"], within_documents)
 

@@ -35,13 +35,14 @@ from seismark.llm.arrays import (
     runs,
     slices,
 )
-from seismark.llm.frames import attach, ids_and_texts, one_row_per_id, spare_name, text_bytes, with_findings
+from seismark.llm.frames import attach, ids_and_texts, one_row_per_id, spare_name, text_bytes, with_findings, written
 from seismark.llm.repeats import (
     BUCKET_BYTES,
     Strands,
     Verdicts,
     bucket_count,
     is_later,
+    later_copies,
     repeated_spans,
     span_lists,
     united_spans,
@@ -53,7 +54,7 @@ LEAD_BYTES = 12
 
 _FINDINGS = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 _KEY = np.dtype([("head", ">u8"), ("tail", ">u4"), ("salt", ">u4")])
-_SAMPLES_PER_BUCKET = 64
+_SAMPLES_PER_BUCKET = 128
 _POSITIONS_AT_ONCE = 2**16
 _WINDOWS_AT_ONCE = 2**19
 
@@ -109,17 +110,17 @@ def _splitters(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             strands, keys = _suffixes(batch["doc_id"].to_numpy(), batch["text"], window)
-            # Copies of a strand do not travel, so they must not count here either.
-            _, distinct = np.unique(strands.content.dictionary_encode().indices, return_index=True)
-            lots = mix(mix(strands.fields["doc_id"][distinct]) + strands.fields["start"][distinct].astype(np.uint64))
-            drawn = keys[distinct[lots % np.uint64(stride) == 0]]
+            # Copies in later documents do not travel, so they must not count here either.
+            travels = ~later_copies(strands, within_documents=False)
+            lots = mix(mix(strands.fields["doc_id"]) + strands.fields["start"].astype(np.uint64))
+            drawn = keys[travels & (lots % np.uint64(stride) == 0)]
             offsets = np.arange(len(drawn) + 1) * _KEY.itemsize
             yield pa.record_batch({"key": binary_array(drawn.view(np.uint8), offsets).cast(pa.binary())})
 
-    ranked = number_rows(texts.sample(share, seed=0).mapInArrow(sample, "key binary").distinct(), ["key"])
+    ranked = number_rows(written(texts.sample(share, seed=0).mapInArrow(sample, "key binary"), "leads"), ["key"])
     step = ranked.count() // buckets + 1
     chosen = ranked.where(F.col("position") % step == 0).select("key").toArrow()["key"]
-    return np.sort(np.frombuffer(b"".join(chosen.to_pylist()), f"S{_KEY.itemsize}"))
+    return np.unique(np.frombuffer(b"".join(chosen.to_pylist()), f"S{_KEY.itemsize}"))
 
 
 def _suffixes(ids: np.ndarray, column: pa.Array, window: int) -> tuple[Strands, np.ndarray]:
