@@ -11,10 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seismark.llm.texts import BATCH_BYTES, bounded_slices, byte_lengths
-from seismark.session import run_folder
+from seismark.session import default_settings, run_folder
 
 Findings = Callable[..., Mapping[str, object]]
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, changed as far as needed to differ from every column of ``df``."""
@@ -94,8 +96,10 @@ def _typed(values: object, kind: pa.DataType) -> pa.Array:
 def written(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
-    Like a checkpoint it outlives any executor, but it is compressed and can be read by column.
+    Like a checkpoint it outlives any executor, but it is compressed and can be read by column. The
+    shuffle files behind it are freed at once, and not whenever the driver next collects its garbage.
     """
     path = run_folder(df.sparkSession, label)
-    df.write.parquet(path, compression="zstd")
+    with default_settings(df.sparkSession, _FREE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
