@@ -39,7 +39,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
 
 def strings(texts: pa.Array) -> list[str]:
     """Python strings; bytes that are not UTF-8 become U+FFFD."""
-    return [text.decode(errors="replace") if text else "" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return [text.decode(errors="replace") if text else "" for text in texts.cast(pa.large_binary()).to_numpy(False)]
 
 
 class Texts(NamedTuple):

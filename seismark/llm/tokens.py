@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,14 +17,22 @@ from tokenizers import Tokenizer
 
 from seismark.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges
 from seismark.llm.frames import text_bytes
-from seismark.llm.texts import SPACE, strings, text_batches
+from seismark.llm.texts import strings, text_batches
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _BATCH_BYTES = 4 * 2**20
-_REMEMBERED_BYTES = 16 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _STRETCHES_PER_CALL = 2**14
 
 
+def _bytes_of(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_WHITE = _bytes_of(" \t\n\r")
+_VISIBLE = _bytes_of(string.ascii_letters + string.digits + string.punctuation)
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE vocabulary of 50,000 ids, in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -53,6 +62,8 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value between tasks, and with it the encoder and what that remembers.
         if "encoder" not in shared.value:
+            # Spark gives a task one core; the library's own threads would only contend for it.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in text_batches(batches, _BATCH_BYTES):
             ids, offsets = shared.value["encoder"].encode(batch["text"])
@@ -65,27 +76,27 @@ def tokenize_pieces(
 class Encoder:
     """Gives the ids that the tokenizer gives, while tokenizing each distinct word only once.
 
-    A plain byte-level tokenizer always starts a new token at a space that has a visible ASCII character
-    on either side. Texts are cut there, and the ids of the stretches are remembered, up to a fixed
-    size. Any other tokenizer gets each text in one piece.
+    A plain byte-level tokenizer starts a new token at certain pairs of ASCII characters, whatever is
+    around them. Texts are cut there, and the ids of the stretches are remembered, up to a fixed size.
+    Any other tokenizer gets each text in one piece.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        self._is_cut, self._opens = _safe_cuts(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets of the texts among them."""
         data, text_offsets = flat_bytes(texts)
         boundary = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            visible = (data - np.uint8(33)) < 94
-            boundary[1:-2] = (data[1:-1] == SPACE) & (visible[:-2] | visible[2:])
-            # What follows the last space of a text belongs to the next text.
-            boundary[text_offsets - 1] = False
+        boundary[1:-1] = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        # The last white space before a word is never joined to the white space before it.
+        leads_in = _WHITE.take(data[:-1]) & self._opens.take(data[1:])
+        leads_in[text_offsets[(text_offsets > 0) & (text_offsets < len(data))] - 1] = False
+        boundary[: len(leads_in)] |= leads_in
         boundary[text_offsets] = True
         cuts = np.flatnonzero(boundary)
 
@@ -119,12 +130,19 @@ class Encoder:
         return places
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _safe_cuts(definition: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of bytes between which this tokenizer is certain to cut, and the bytes certain to open a word."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    added = definition.get("added_tokens", [])
-    spaced = any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    return plain and not spaced and not definition.get("normalizer")
+    special = list("".join(token["content"] for token in added).encode())
+    greedy = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    if not plain or greedy or _WHITE[special].any() or definition.get("normalizer"):
+        return np.zeros(2**16, bool), np.zeros(256, bool)
+    # Special tokens are taken out of a text first, so nothing is certain around their characters.
+    mark, opens = _bytes_of(string.punctuation), _VISIBLE.copy()
+    mark[special] = opens[[token["content"].encode()[0] for token in added]] = False
+    pairs = ((_VISIBLE, _WHITE), (_bytes_of("\t\n\r"), opens), (_bytes_of(string.ascii_letters), mark))
+    return np.any([np.outer(*pair) for pair in pairs], axis=0).ravel(), opens
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
