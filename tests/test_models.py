@@ -210,6 +210,23 @@ def test_triggering_scores_every_event(spark, data_dir, stored):
     assert scored.background_probability.between(0, 1).all() and 0.1 < scored.background_probability.mean() < 0.9
 
 
+def test_misdated_events_hardly_move_the_other_chances(spark, data_dir):
+    def chances(catalogue):
+        history = History.of(catalogue)
+        return table(TriggeringModel.fit(history).score(catalogue, history)).set_index("event_id").background_probability
+
+    captured = read_capture(spark, data_dir, "quakes")
+    misdated = events(spark, [event(year, event_time=NOW.replace(year=year)) for year in (1970, 2100)])
+    before, after = chances(captured), chances(captured.union(misdated))
+    assert len(after) == len(before) + 2 and (after - before).abs().max() < 0.01
+
+
+def test_events_trigger_across_the_date_line_and_midnight(spark):
+    pair = [event("west", longitude=179.9, event_time=at(minutes=-1)), event("east", longitude=-179.6)]
+    terms = dict(zip(TERMS, records(History.of(events(spark, pair)).minutes.orderBy(F.desc("minute")))[0]["terms"]))
+    assert terms["adjacent_small_0_to_10_min"] == 1 / 80
+
+
 def test_planted_outliers_come_first_with_their_reason(spark):
     rng = np.random.default_rng(1)
 
