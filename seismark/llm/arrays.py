@@ -10,7 +10,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLES = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _BYTE_LIMITS = np.array([256**count for count in range(8)], np.uint64)
-_PADDING = np.zeros(64, np.uint8)
+_PADDING = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -99,9 +99,9 @@ def merge_spans(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     return groups[heads], starts[heads], reach[heads + lengths - 1]
 
 
-def padded(data: np.ndarray) -> np.ndarray:
-    """Bytes followed by enough zeros for the wide reads of ``eight_bytes``."""
-    return np.concatenate([data, _PADDING])
+def padded(data: np.ndarray, beyond: int = 0) -> np.ndarray:
+    """Bytes followed by enough zeros for a wide read of ``eight_bytes`` up to ``beyond`` their end."""
+    return np.concatenate([data, np.zeros(beyond + _PADDING, np.uint8)])
 
 
 def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:

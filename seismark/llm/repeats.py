@@ -19,11 +19,11 @@ from seismark.llm.arrays import binary_array, changes, flat_bytes, merge_spans,
 from seismark.llm.frames import written
 from seismark.llm.texts import byte_lengths, text_batches
 
-BUCKET_BYTES = 8 * 2**20
+BUCKET_BYTES = 4 * 2**20
 MOST_BUCKETS = 2**20
 
-# Strands overlap, so a bucket holds about four bytes for each byte of text. A task takes twice that at once.
-_CHUNK_FACTOR = 8
+# Strands overlap, so a bucket holds about five bytes for each byte of text. A task takes twice that at once.
+_CHUNK_FACTOR = 10
 _BATCH_BYTES = 4 * 2**20
 
 # ``start`` is the place of the first window in the document. ``anchor`` is for the operator's own use.
@@ -100,6 +100,7 @@ def repeated_spans(
             known, firsts = _known_repeats(strands.fields[copies]), np.flatnonzero(~copies)
             anywhere = (mix(known.fields["doc_id"]) % np.uint64(buckets)).astype(np.int64)
             yield _blocks(_joined([strands.take(firsts), known]), np.concatenate([bucket[firsts], anywhere]))
+            pa.default_memory_pool().release_unused()
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strands, whole in _chunks(batches, _CHUNK_FACTOR * bucket_bytes):
@@ -109,6 +110,7 @@ def repeated_spans(
             for doc_id, start, content in judge(strands, whole):
                 single = np.ones(len(start), np.int64)
                 yield _repeats(doc_id, start, single) if content is None else _verdicts(doc_id, start, single, content)
+        pa.default_memory_pool().release_unused()
 
     blocks = texts.mapInArrow(send, _BLOCK).repartitionById(buckets, "bucket")
     verdicts = written(blocks.mapInArrow(receive, _VERDICT), "window-verdicts")

@@ -56,7 +56,7 @@ _FINDINGS = "n_bytes long, n_removed long, removed_spans array<struct<start: lon
 _KEY = np.dtype([("head", ">u8"), ("tail", ">u4"), ("salt", ">u4")])
 _SAMPLES_PER_BUCKET = 128
 _POSITIONS_AT_ONCE = 2**16
-_WINDOWS_AT_ONCE = 2**19
+_WINDOWS_AT_ONCE = 2**17
 
 
 def remove_repeated_bytes(
@@ -160,7 +160,7 @@ def _compare_suffixes(strands: Strands, whole: bool, window: int) -> Iterator[Ve
     if not len(strands.fields):
         return
     data, offsets = flat_bytes(strands.content)
-    data = padded(np.concatenate([data, np.zeros(window, np.uint8)]))
+    data = padded(data, window)
     # A suffix is read on past the end of its strand. That can only make it seem to share more.
     order, shared = multikey_quicksort(data, offsets[:-1] + strands.fields["anchor"], window)
     fields, offsets = strands.fields[order], offsets[order]
