@@ -196,17 +196,17 @@ def _promising_bands(codes: np.ndarray, index: dict, overlap: Overlap) -> Iterat
         first = following
 
 
-def _align(letters: _Letters, probe: np.ndarray, diagonal: np.ndarray, index: dict, overlap: Overlap) -> Iterator[tuple]:
+def _align(
+    letters: _Letters, probe: np.ndarray, diagonal: np.ndarray, index: dict, overlap: Overlap
+) -> Iterator[tuple]:
     """Row, item, start, end and edits of the bands in which the whole probe aligns within its budget."""
     lengths, budget = index["lengths"][probe], overlap.edits(index["lengths"][probe])
     # The alignment may stray from the diagonals of its q-grams by its budget.
     origin, width = diagonal - overlap.band, 4 * overlap.band
 
     # A band near the end of a text is tried for each text that it touches.
-    last_row = len(letters.offsets) - 2
-    first, last = (
-        np.clip(np.searchsorted(letters.offsets, place, "right") - 1, 0, last_row) for place in (origin, origin + width + lengths)
-    )
+    touched = np.searchsorted(letters.offsets, [origin, origin + width + lengths], "right") - 1
+    first, last = np.clip(touched, 0, len(letters.offsets) - 2)
     row, band = ranges(first, last - first + 1), owners(last - first + 1)
     probe, origin, lengths, budget = probe[band], origin[band], lengths[band], budget[band]
     low, high = letters.offsets[row], letters.offsets[row + 1]

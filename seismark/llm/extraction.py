@@ -23,7 +23,9 @@ from seismark.operators.keys import join_lookup
 
 # Elements, ARIA roles, and words in classes and ids that mark something other than the article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav "
     "navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor "
@@ -54,11 +56,15 @@ def extract_main_text(
     """
     host, template = spare_name(pages, "_host"), spare_name(pages, "_template")
     templates = site_templates(pages, min_pages, min_share, url_column, html_column)
-    packed = templates.groupBy(F.col("host").alias(host)).agg(F.concat_ws(",", F.collect_list("subtree")).alias(template))
+    packed = templates.groupBy(F.col("host").alias(host)).agg(
+        F.concat_ws(",", F.collect_list("subtree")).alias(template)
+    )
     known = join_lookup(pages.withColumn(host, _host(url_column)), packed, [host], "left")
 
     def extract(sources: pa.Array, lists: pa.Array) -> dict[str, list[str]]:
-        digests = {listed: frozenset(map(int, listed.split(",") if listed else ())) for listed in lists.unique().to_pylist()}
+        digests = {
+            listed: frozenset(map(int, listed.split(",") if listed else ())) for listed in lists.unique().to_pylist()
+        }
         return {"text": [main_text(source, digests[own]) for source, own in zip(strings(sources), lists.to_pylist())]}
 
     return with_findings(known, "text string", extract, text_bytes(html_column), F.col(template)).drop(host, template)
@@ -100,7 +106,9 @@ def main_text(source: str, template: Collection[int] = ()) -> str:
 
 
 def _host(url_column: str) -> Column:
-    host = F.regexp_extract(F.col(url_column).cast("string"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    host = F.regexp_extract(
+        F.col(url_column).cast("string"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1
+    )
     return F.lower(F.coalesce(host, F.lit("")))
 
 
@@ -125,7 +133,9 @@ class _Layout:
             elif element.tag == "main" or values.get("role") == "main":
                 mains.append(element)
         self._marked = bool(articles)
-        self._root = max(articles or mains or self._page.elements[:1], key=lambda element: element.chars - element.link_chars)
+        self._root = max(
+            articles or mains or self._page.elements[:1], key=lambda element: element.chars - element.link_chars
+        )
 
     def _wrappers(self) -> set[int]:
         """The elements that hold the main content or headline, and so cannot be furniture by their name alone."""

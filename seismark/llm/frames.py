@@ -52,7 +52,9 @@ def one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     identified = docs.where(F.col(id_column).isNotNull())
     if identified.groupBy(F.col(id_column).alias("id")).count().where("count > 1").isEmpty():
         return docs
-    rows = identified.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"), F.struct("*").alias("row"))
+    rows = identified.select(
+        F.col(id_column).alias("id"), text_bytes(text_column).alias("text"), F.struct("*").alias("row")
+    )
     chosen = rows.groupBy("id").agg(F.max_by("row", "text").alias("row")).select("row.*")
     return chosen.union(docs.where(F.col(id_column).isNull()))
 

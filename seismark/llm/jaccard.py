@@ -152,13 +152,17 @@ class _Join:
         crowded = self._crowds.join(shared, "token", "left_semi").select("doc_id")
         needed = written(candidates.selectExpr("explode(array(a, b)) AS doc_id").union(crowded).distinct(), "needed")
         fetched = matching_keys(texts, needed, ["doc_id"])
-        self._sets = written(fetched.mapInArrow(partial(describe, with_sets=True), f"{_SKETCH}, shingles binary"), "sets")
+        self._sets = written(
+            fetched.mapInArrow(partial(describe, with_sets=True), f"{_SKETCH}, shingles binary"), "sets"
+        )
         self.first_links = written(self._verify(candidates), "links")
 
     def links_between(self, components: DataFrame) -> DataFrame:
         """The remaining links under crowded tokens whose ends lie in different ``components``."""
         labels = components.selectExpr("node AS doc_id", "component")
-        labelled = self._crowds.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        labelled = self._crowds.join(labels, "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")
+        )
         sizes = labelled.groupBy("token", "component").count()
         mixed = sizes.groupBy("token").agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components")
@@ -176,7 +180,9 @@ class _Join:
     def _suffix_filter(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         both = _with_both(pairs, sketches, F.struct("size", "prefix", "parts"))
         bounded = with_findings(both, "overlap long", _overlap_bounds, F.col("x.parts"), F.col("x"), F.col("y"))
-        return bounded.where(self._similarity.reached(F.col("overlap"), F.col("x.size"), F.col("y.size"))).select("a", "b")
+        return bounded.where(
+            self._similarity.reached(F.col("overlap"), F.col("x.size"), F.col("y.size"))
+        ).select("a", "b")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         both = _with_both(pairs, self._sets, F.struct("size", "shingles"))
@@ -203,7 +209,9 @@ def _sketches(batch: pa.RecordBatch, similarity: Similarity, levels: np.ndarray,
     part_counts = 2 ** np.ceil(np.log2(np.maximum(sizes / _TOKENS_PER_PART, 1))).astype(np.int64)
     part_offsets = offsets_of(part_counts)
     parts = np.bincount(part_offsets[doc] + (suffixes & (part_counts[doc] - 1)), minlength=part_offsets[-1])
-    digests = [hashlib.blake2b(shingles[start:end], digest_size=16).digest() for start, end in zip(offsets, offsets[1:])]
+    digests = [
+        hashlib.blake2b(shingles[start:end], digest_size=16).digest() for start, end in zip(offsets, offsets[1:])
+    ]
     columns = {
         "doc_id": batch["doc_id"],
         "size": sizes,
@@ -238,7 +246,9 @@ def _meet(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         x, y = owners(earlier), ranges(starts[group], earlier)
         kept = passes(x, y)
         nothing = pa.nulls(int(kept.sum()), pa.int64())
-        yield pa.record_batch({"a": doc_id[x[kept]], "b": doc_id[y[kept]], "token": nothing, "size": nothing, "place": nothing})
+        yield pa.record_batch(
+            {"a": doc_id[x[kept]], "b": doc_id[y[kept]], "token": nothing, "size": nothing, "place": nothing}
+        )
 
         x = np.flatnonzero(crowded)
         by_place = x[np.lexsort((place[x], group[x]))]

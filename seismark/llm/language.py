@@ -43,7 +43,9 @@ class _Subwords(NamedTuple):
 
     def of_words(self, start: int, end: int) -> np.ndarray:
         words = self.words[start:end]
-        return self.buckets[ranges(self.bucket_offsets[words], self.bucket_offsets[words + 1] - self.bucket_offsets[words])]
+        return self.buckets[
+            ranges(self.bucket_offsets[words], self.bucket_offsets[words + 1] - self.bucket_offsets[words])
+        ]
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,9 @@ class LanguageModel:
             rejected = (best == len(self.languages)) | (confidence < self.min_confidence)
             return {"language": names[best], "confidence": confidence, "rejected": rejected}
 
-        return with_findings(docs, "language string, confidence double, rejected boolean", find, _valid_text(text_column))
+        return with_findings(
+            docs, "language string, confidence double, rejected boolean", find, _valid_text(text_column)
+        )
 
     def _averaged(self, subwords: _Subwords) -> np.ndarray:
         """Each text's mean embedding. The subwords of a distinct word are added up only once."""
@@ -132,10 +136,17 @@ def fit_language_model(
 
 
 def _calibrated(
-    model: LanguageModel, subwords: _Subwords, labels: np.ndarray, rows: np.ndarray, precision: float, random: np.random.Generator
+    model: LanguageModel,
+    subwords: _Subwords,
+    labels: np.ndarray,
+    rows: np.ndarray,
+    precision: float,
+    random: np.random.Generator,
 ) -> LanguageModel:
     starts, ends = _word_runs(subwords, rows, random)
-    examples = subwords._replace(words=subwords.words[ranges(starts, ends - starts)], word_offsets=offsets_of(ends - starts))
+    examples = subwords._replace(
+        words=subwords.words[ranges(starts, ends - starts)], word_offsets=offsets_of(ends - starts)
+    )
     logits, truth = model._averaged(examples) @ model.weights, labels[rows]
 
     def loss(candidate: LanguageModel) -> float:
@@ -167,8 +178,12 @@ def _excerpts(docs: DataFrame, label_column: str, text_column: str, most: int) -
     even, equal = 0.8 * most / max(sum(counts.values()), 1), 0.2 * most / max(len(counts), 1)
     rates = [F.lit(value) for label, count in counts.items() for value in (label, max(even, equal / count))]
 
-    places = rows.withColumns({"seed": F.xxhash64("text"), "rate": F.create_map(*rates).cast("map<string, double>")[F.col("label")]})
-    drawn = F.expr("filter(sequence(0L, count - 1), place -> pmod(xxhash64(seed, place), 1L << 40) < rate * (1L << 40))")
+    places = rows.withColumns(
+        {"seed": F.xxhash64("text"), "rate": F.create_map(*rates).cast("map<string, double>")[F.col("label")]}
+    )
+    drawn = F.expr(
+        "filter(sequence(0L, count - 1), place -> pmod(xxhash64(seed, place), 1L << 40) < rate * (1L << 40))"
+    )
     excerpts = places.select("label", "text", F.explode(drawn).alias("place")).select(
         "label", F.expr(f"substring(text, place * {_EXCERPT_CHARS} + 1, {_EXCERPT_CHARS})").alias("excerpt")
     )

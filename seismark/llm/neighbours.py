@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +53,9 @@ def nearest_neighbours(
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and the projections must be positive, and the confidence between 0 and 1")
     rows, asked = (_usable(side, id_column, vector_column) for side in (vectors, queries))
-    shards, blocks = (max(math.ceil(side.count() / size), 1) for side, size in ((rows, shard_rows), (asked, block_rows)))
+    shards, blocks = (
+        max(math.ceil(side.count() / size), 1) for side, size in ((rows, shard_rows), (asked, block_rows))
+    )
 
     def own(count: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
@@ -65,9 +66,9 @@ def nearest_neighbours(
     task = ["length", "shard", "block"]
     rows = rows.withColumn("shard", own(shards)).withColumn("block", every(blocks))
     asked = asked.withColumn("block", own(blocks)).withColumn("shard", every(shards))
-    search = partial(_search, k=k, projections=projections, limit=chi_square_quantile(confidence, projections))
+    limit = chi_square_quantile(confidence, projections)
     found = rows.groupBy(task).cogroup(asked.groupBy(task)).applyInArrow(
-        lambda shard, block: search(shard, block), "query_id long, vec_id long, score double"
+        lambda shard, block: _search(shard, block, k, projections, limit), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

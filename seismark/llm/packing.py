@@ -61,7 +61,8 @@ def assemble(packed: DataFrame) -> DataFrame:
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
-        .select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"))
+        .withColumn("ids", ids)
+        .selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
     )
 
 

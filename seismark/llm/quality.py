@@ -98,14 +98,18 @@ def fit_quality_model(
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("The share to reject must be from 0 to 1")
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(
+        F.min("quality").alias("quality")
+    )
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     texts = ids_and_texts(one_row_per_id(docs, id_column, text_column), id_column, text_column)
 
     def describe(column: pa.Array) -> dict[str, list]:
         return {"features": list(text_features(column))}
 
-    described = with_findings(texts.join(F.broadcast(drawn), "doc_id"), "features array<double>", describe, F.col("text"))
+    described = with_findings(
+        texts.join(F.broadcast(drawn), "doc_id"), "features array<double>", describe, F.col("text")
+    )
     sample = described.select("doc_id", "quality", "features").toArrow().sort_by("doc_id")
     good = sample["quality"].to_numpy() == 1
     if good.all() or not good.any():
@@ -193,7 +197,8 @@ def _quantiles(docs: DataFrame, ranker: Ranker, text_column: str) -> tuple[np.nd
         return {"step": np.floor(ranker.strengths(text_features(texts)) / _STEP).astype(np.int64)}
 
     texts = docs.select(text_bytes(text_column).alias("text"))
-    steps, counts = np.array(sorted(with_findings(texts, "step long", find, F.col("text")).groupBy("step").count().collect())).T
+    histogram = with_findings(texts, "step long", find, F.col("text")).groupBy("step").count()
+    steps, counts = np.array(sorted(histogram.collect())).T
     between = (steps[:-1] + 1 + steps[1:]) / 2
     return np.concatenate([steps[:1] - 1, between, steps[-1:] + 2]) * _STEP, offsets_of(counts) / counts.sum()
 

@@ -51,7 +51,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in every document, with counts and a digest of those that the base patterns find."""
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(
+            F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda one: one["kind"].isin(*kinds))
@@ -91,7 +93,9 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with the labels of one fold in five held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = quality_model(spark, docs, data_dir).score(docs)
-    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", F.col("keep").cast("int").alias("predicted"))
+    return scored.select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", F.col("keep").cast("int").alias("predicted")
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +127,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every document that holds a benchmark passage, and say which items it holds and where."""
-    found = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = decontamination.find_leaks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
     count = F.size("leaks").cast("long")
     return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), "leaks")

@@ -160,7 +160,9 @@ def sensitive_literals(text: str) -> list[Secret]:
             score = weight * value_weight("".join(literal.text for literal in constants[name]))
             for literal in constants[name]:
                 if literal.text and score > (best[literal.start].score if literal.start in best else 0):
-                    best[literal.start] = Secret("literal", literal.start, literal.start + len(literal.text), name, score)
+                    best[literal.start] = Secret(
+                        "literal", literal.start, literal.start + len(literal.text), name, score
+                    )
     return list(best.values())
 
 

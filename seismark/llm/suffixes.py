@@ -148,10 +148,14 @@ def _suffixes(ids: np.ndarray, column: pa.Array, window: int) -> tuple[Strands,
     keys["head"], keys["tail"], keys["salt"] = leads[picks], leads[picks + LEAD_BYTES - 8], mix(ids)[doc]
     content = slices(texts.data, heads, windows + window - 1)
     start, anchor = heads - texts.offsets[doc], picks - heads
-    return Strands.of(content, doc_id=ids[doc], start=start, windows=windows, anchor=anchor), keys.view(f"S{_KEY.itemsize}")
+    return Strands.of(
+        content, doc_id=ids[doc], start=start, windows=windows, anchor=anchor
+    ), keys.view(f"S{_KEY.itemsize}")
 
 
-def _ranged_suffixes(ids: np.ndarray, texts: pa.Array, window: int, splitters: np.ndarray) -> tuple[Strands, np.ndarray]:
+def _ranged_suffixes(
+    ids: np.ndarray, texts: pa.Array, window: int, splitters: np.ndarray
+) -> tuple[Strands, np.ndarray]:
     strands, keys = _suffixes(ids, texts, window)
     return strands, np.searchsorted(splitters, keys)
 

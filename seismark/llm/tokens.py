@@ -103,7 +103,9 @@ class Encoder:
         stretches = binary_array(data, cuts).dictionary_encode()
         known = self._remember(stretches.dictionary)[stretches.indices.to_numpy()]
         lengths = np.diff(self._offsets)[known]
-        return self._ids[ranges(self._offsets[known], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        return self._ids[ranges(self._offsets[known], lengths)], offsets_of(lengths)[
+            np.searchsorted(cuts, text_offsets)
+        ]
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())

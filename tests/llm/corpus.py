@@ -48,7 +48,9 @@ def repetitive_corpus(seed: int = 0) -> dict[int, str | None]:
         cut = passage[rng.randrange(12) :]
         texts.append(rng.choice([" ", "\n", "\t \r\n"]).join([prose(rng, rng.randrange(40)), cut, prose(rng, 5)]))
     texts += [edited(rng, passages[-1], 2) for _ in range(10)] + rng.choices(texts, k=15)
-    texts += [" ".join(rng.choices(["a", "b"], k=400)) for _ in range(4)] + [f"{passages[4]} {passages[4]}", prose(rng, 20_000)]
+    texts += [" ".join(rng.choices(["a", "b"], k=400)) for _ in range(4)] + [
+        f"{passages[4]} {passages[4]}", prose(rng, 20_000)
+    ]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
 

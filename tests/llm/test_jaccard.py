@@ -34,10 +34,14 @@ def components(ids, edges):
 def corpus():
     """Near copies on both sides of the threshold, a crowd of them, a drifting chain, copies and odd texts."""
     rng = random.Random(0)
-    texts = [None, None, "", " \n", "One", "one", "ONE\t", "É", "é", "a b c", "a b c d", "a  B\nc d", "x " * 50, "x " * 9]
+    texts = [
+        None, None, "", " \n", "One", "one", "ONE\t", "É", "é", "a b c", "a b c d", "a  B\nc d", "x " * 50, "x " * 9
+    ]
     for size in (12, 30, 80, 200, 900):
         original = prose(rng, size)
-        texts += [original, original.upper(), *(edited(rng, original, rng.randint(1, 1 + size // 30)) for _ in range(6))]
+        texts += [
+            original, original.upper(), *(edited(rng, original, rng.randint(1, 1 + size // 30)) for _ in range(6))
+        ]
     crowd, passage, long = prose(rng, 120), prose(rng, 90), prose(rng, 30_000)
     texts += [edited(rng, crowd, rng.randint(1, 3)) for _ in range(70)]
     texts += [f"{passage} {prose(rng, rng.randint(2, 14))}" for _ in range(40)] + [long, edited(rng, long, 300)]
@@ -65,7 +69,9 @@ def test_every_link_between_different_sets_is_found_once(spark, corpus):
 
 def test_the_threshold_itself_links_and_odd_rows_stay(spark):
     words = [f"w{number}" for number in range(20)]
-    rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:])), (3, "a"), (None, " ".join(words))]
+    rows = [
+        (1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:])), (3, "a"), (None, " ".join(words))
+    ]
     docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("_original", "component_id", "size")})
     kept = drop_near_duplicates(docs, Similarity(words=1, percent=85))
     assert kept.columns == docs.columns

@@ -38,7 +38,9 @@ def test_recall_and_exact_scores(spark, shard_rows):
     found = tuples(nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), shard_rows=shard_rows, block_rows=50))
 
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 4000, 50) for rank in range(1, 6)]
-    assert [score for *_, score in found] == pytest.approx([cosines[query, other] for query, _, other, _ in found], abs=1e-14)
+    assert [score for *_, score in found] == pytest.approx(
+        [cosines[query, other] for query, _, other, _ in found], abs=1e-14
+    )
     assert np.mean([other in np.argsort(-cosines[query])[:5] for query, _, other, _ in found]) >= 0.9
 
 

@@ -28,7 +28,9 @@ def fewest_sequences(lengths, capacity):
         if not undecided:
             return 1 + fewest_sequences(skipped, capacity)
         first, rest = undecided[0], undecided[1:]
-        return min([fill(room, rest, (*skipped, first)), *([fill(room - first, rest, skipped)] if first <= room else [])])
+        return min(
+            [fill(room, rest, (*skipped, first)), *([fill(room - first, rest, skipped)] if first <= room else [])]
+        )
 
     return fill(capacity - lengths[0], lengths[1:], ()) if lengths else 0
 
@@ -63,7 +65,9 @@ def test_the_encoder_gives_the_tokenizers_own_ids(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
     path, rng = Path(default_tokenizer()).with_name(vocabulary), random.Random(0)
     tokenizer, encoder = Tokenizer.from_file(str(path)), Encoder(path.read_text())
-    parts = [" ", " ", "  ", "\n", "\t", " ", " ", "it", "'s", "'", "12", "é", "語", "😀", "!", ".", "\r\n", "<|endoftext|>"]
+    parts = [
+        " ", " ", "  ", "\n", "\t", " ", " ", "it", "'s", "'", "12", "é", "語", "😀", "!", ".", "\r\n", "<|endoftext|>"
+    ]
     for count in (3000, 1, 3000, 300):
         texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(count)]
         ids, offsets = encoder.encode(pa.array(texts))
@@ -82,7 +86,9 @@ def test_sequences_give_back_every_document(spark, many_partitions):
     for doc_id, piece, start, length, sequence, offset in tuples(packed.drop("ids")):
         assert start == len(found[doc_id]) and (piece == 0 or length == 64)
         found[doc_id] += sequences[sequence][offset : offset + length].tolist()
-    assert found == {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for key, text in corpus.items()}
+    assert found == {
+        key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for key, text in corpus.items()
+    }
     total = sum(map(len, found.values()))
     assert sum(map(len, sequences.values())) == total and max(map(len, sequences.values())) == 64
     assert len(sequences) <= total / 64 * 1.01 + 1

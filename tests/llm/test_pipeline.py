@@ -22,7 +22,9 @@ def write_tables(folder, texts, item):
     labels = ({"doc_id": key, "quality": int(key >= 30)} for key in texts if key < 150)
     parquet.write_table(arrow_table(DOCUMENT, docs), folder / "documents.parquet")
     parquet.write_table(arrow_table("doc_id long, quality int", labels), folder / "labels.parquet")
-    parquet.write_table(arrow_table("item_id long, text string", [{"item_id": 1, "text": item}]), folder / "benchmark.parquet")
+    parquet.write_table(
+        arrow_table("item_id long, text string", [{"item_id": 1, "text": item}]), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -45,9 +47,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, planted):
         kept = {doc_id for (doc_id,) in tuples(docs, "doc_id")}
         removed[name], ids = ids - kept, kept
         assert docs.dtypes == schema
-    assert removed == {"quality": set(range(30)), "near_duplicates": {200, 201}, "decontamination": {202}, "secrets": set()}
+    assert removed == {
+        "quality": set(range(30)), "near_duplicates": {200, 201}, "decontamination": {202}, "secrets": set()
+    }
     expected = {key: texts[key].replace(CREDENTIAL, "[SECRET]") for key in ids}
-    assert tuples(docs, "doc_id", "text", "n_chars", "keep") == sorted((k, t, len(t), "mine") for k, t in expected.items())
+    assert tuples(docs, "doc_id", "text", "n_chars", "keep") == sorted(
+        (k, t, len(t), "mine") for k, t in expected.items()
+    )
     assert {doc_id for (doc_id,) in tuples(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id")} == ids
 
 

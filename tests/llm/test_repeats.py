@@ -120,6 +120,8 @@ def test_merged_spans_are_the_maximal_runs(spans):
     expected = [
         (group, run["start"], run["end"])
         for group in sorted(set(groups))
-        for run in maximal_runs({start + step for own, start, length in spans if own == group for step in range(length)})
+        for run in maximal_runs(
+            {start + step for own, start, length in spans if own == group for step in range(length)}
+        )
     ]
     assert list(zip(*merge_spans(groups, starts, starts + lengths))) == expected

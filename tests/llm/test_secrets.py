@@ -64,7 +64,9 @@ def base_spans(text):
 
 def test_base_findings_match_plain_regular_expressions(spark):
     rng = random.Random(0)
-    parts = ["ToKen", "toKen", "api_key", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "ABCDEF123456", HEX, HEX[:9], "x"]
+    parts = [
+        "ToKen", "toKen", "api_key", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "ABCDEF123456", HEX, HEX[:9], "x"
+    ]
     corpus = {number: "".join(rng.choices(parts, k=rng.randrange(60))) for number in range(400)}
     corpus |= {-1: None, -2: "é" * 3_000_000 + f" token='{HEX}'"}
     for row in records(find_secrets(documents(spark, corpus)).drop("text")):
