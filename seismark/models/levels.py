@@ -63,7 +63,9 @@ class LevelModel:
         counts = answers.groupBy(*_FEATURES, "step", "label").count().union(prior)
         indicators = (F.expr(f"if(step = {step}, 1D, 0D)") for step in range(1, steps))
         training = materialize(counts).withColumn("features", array_to_vector(F.array(*_FEATURES, *indicators)))
-        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=_MAX_ITERATIONS, tol=1e-7).fit(training)
+        regression = LogisticRegression(
+            weightCol="count", regParam=1e-4, maxIter=_MAX_ITERATIONS, tol=1e-7
+        ).fit(training)
         if regression.summary.totalIterations >= _MAX_ITERATIONS:
             raise RuntimeError(f"The level model did not settle in {_MAX_ITERATIONS} iterations")
 

@@ -5,7 +5,7 @@ activity of the cell and of its neighbours. *Triggering* terms count earlier eve
 (same cell or adjacent), magnitude class and delay; the weight of such a term is the mean number of
 events that one of them sets off. Events are only ever counted, never paired, and the likelihood is
 concave in the weights. Events of one minute do not trigger each other. Only days that have events count
-as observed, so a misdated event adds one day to the history, and not the years in between.
+as observed, and a nearly empty one only in part, so a misdated event does not stretch the history.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ DELAY_EDGES_MINUTES = (0, 10, 60, 360, 1440)
 LARGE_MAGNITUDE = 4.5
 
 _DAY_MINUTES = 1440
+
+# A day with less than this share of the usual number of events counts as observed in proportion.
+_FULL_DAY_SHARE = 0.25
+
 _RINGS = {"own": 1, "adjacent": 8}
 _CLASSES = ("small", "large")
 _TRIGGERS = list(product(_RINGS, _CLASSES, pairwise(DELAY_EDGES_MINUTES)))
@@ -68,12 +72,12 @@ class History:
                 F.expr(f"count_if(magnitude >= {LARGE_MAGNITUDE}) AS large"),
             )
         )
-        days = materialize(counts.groupBy("day").agg(F.expr("max(minute) AS last"), F.expr("sum(small + large) AS events")))
-        observed_days, total = days.agg(F.count("*"), F.zeroifnull(F.sum("events"))).first()
+        days = _observed_days(counts)
+        total, observed_days = days.selectExpr("zeroifnull(sum(events))", "zeroifnull(sum(observed))").first()
+        counts = join_lookup(counts, days.drop("events"), ["day"])
         # Near the end of a run of observed days, only a part of each delay has had time to pass.
-        horizons = days.selectExpr("explode(sequence(day - 2, day)) AS day", "last").groupBy("day").agg(F.expr("max(last) AS last"))
-        age = F.col("last") - F.col("minute")
-        elapsed = join_lookup(counts, horizons, ["day"]).agg(
+        age = F.col("horizon") - F.col("minute")
+        elapsed = counts.agg(
             *(
                 F.zeroifnull(F.sum(F.col(size) * clipped((age - start) / (end - start), 0, 1)))
                 for _, size, (start, end) in _TRIGGERS
@@ -149,6 +153,16 @@ def _in_cell_minutes(events: DataFrame) -> DataFrame:
     )
 
 
+def _observed_days(counts: DataFrame) -> DataFrame:
+    """Per day its ``events``, the share of it that counts as ``observed``, and the last minute known after it."""
+    days = materialize(counts.groupBy("day").agg(F.expr("max(minute) AS last"), F.expr("sum(small + large) AS events")))
+    usual = days.selectExpr("sum(events * (events + 0D)) / sum(events)").first()[0] or 1
+    reaching = days.selectExpr("explode(sequence(day - 2, day)) AS day", "last")
+    horizons = reaching.groupBy("day").agg(F.max("last").alias("horizon"))
+    observed = F.least(F.col("events") / (_FULL_DAY_SHARE * usual), F.lit(1.0)).alias("observed")
+    return materialize(days.join(horizons, "day").select("day", "events", observed, "horizon"))
+
+
 def _around(counts: DataFrame, *kept: str) -> DataFrame:
     """Each row once for its own cell, and once for each of the eight around it."""
     return (
@@ -167,19 +181,20 @@ def _in_ring(ring: str, value: str) -> Column:
     return F.sum(F.when(F.col("ring") == ring, F.col(value)).otherwise(0))
 
 
-def _long_run(counts: DataFrame, days: int) -> DataFrame:
+def _long_run(counts: DataFrame, days: float) -> DataFrame:
     """Per cell and day with events, the rate of all other days, so that a burst cannot explain itself."""
-    daily = counts.groupBy(*_PLACE, "day").agg(F.expr("sum(small + large) AS events"))
-    felt = _around(daily, "day", "events").groupBy(*_PLACE, "day").agg(*(_in_ring(ring, "events").alias(ring) for ring in _RINGS))
+    daily = counts.groupBy(*_PLACE, "day").agg(F.expr("sum((small + large) * observed) AS events"))
+    in_rings = (_in_ring(ring, "events").alias(ring) for ring in _RINGS)
+    felt = _around(daily, "day", "events").groupBy(*_PLACE, "day").agg(*in_rings)
     totals = felt.groupBy(*_PLACE).agg(*(F.sum(ring).alias(f"all_{ring}") for ring in _RINGS))
     rates = (
-        F.expr(f"(all_{ring} - {ring}) / {cells * _DAY_MINUTES * max(days - 1, 1)}D AS long_run_{ring}")
+        F.expr(f"(all_{ring} - {ring}) / {cells * _DAY_MINUTES * max(days - 1, 1)}D").alias(f"long_run_{ring}")
         for ring, cells in _RINGS.items()
     )
     return felt.where("own > 0").join(totals, list(_PLACE)).select(*_PLACE, "day", *rates)
 
 
-def _term_values(counts: DataFrame, days: int) -> DataFrame:
+def _term_values(counts: DataFrame, days: float) -> DataFrame:
     """Every term of the rate, for the cells and minutes that have events.
 
     No delay is longer than a day. Each day of a cell is therefore summed on its own, together with a

@@ -62,7 +62,9 @@ def _with_strings_quoted(features: Column, body: Column) -> Column:
     def quoted(text: Column, value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
 
-    return F.when(body.rlike(_STRING_OF_OBJECT), F.zip_with(features, F.coalesce(untyped, F.array()), quoted)).otherwise(features)
+    return F.when(
+        body.rlike(_STRING_OF_OBJECT), F.zip_with(features, F.coalesce(untyped, F.array()), quoted)
+    ).otherwise(features)
 
 
 def poll_features(polls: DataFrame, keep_bare_polls: bool = False) -> DataFrame:

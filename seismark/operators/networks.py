@@ -40,7 +40,9 @@ def merged_catalogue(events: DataFrame, duplicates: DataFrame) -> DataFrame:
     report of its own network has joined. Otherwise it starts a shock of its own. So a shock has at most
     one report per network, each within reach of the first, and a busy sequence cannot chain into one.
     """
-    claims = duplicates.select("same_as", F.left("event_id", F.lit(NETWORK_CODE_LENGTH)).alias("network"), "gap_micros", "event_id")
+    claims = duplicates.select(
+        "same_as", F.left("event_id", F.lit(NETWORK_CODE_LENGTH)).alias("network"), "gap_micros", "event_id"
+    )
     links = first_per_key(claims, ["same_as", "network"], ["gap_micros", "event_id"]).select("event_id", "same_as")
     joined = _at_odd_depth(materialize(links))
     reports = events.select(*EVENT_FIELDS)

@@ -199,9 +199,8 @@ def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_staged(store, staged)
     original = read_capture(spark, data_dir, "quakes").selectExpr("event_id", "'stored' AS original")
     marked = store.events.read().join(original, "event_id", "left").join(ingested, "event_id", "left")
-    return marked.selectExpr(
-        "event_id", "coalesce(original, ingested, 'staged') AS source", "magnitude", "event_time", "latitude", "longitude"
-    )
+    source = "coalesce(original, ingested, 'staged') AS source"
+    return marked.selectExpr("event_id", source, "magnitude", "event_time", "latitude", "longitude")
 
 
 def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +216,8 @@ def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         summed = log.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counters))
         return summed.unpivot([], counters, "counter", "total").select(F.lit(job).alias("job"), "counter", "total")
 
-    published, ingested = publish_log(spark, store.progress_path("publish")), ingest_log(spark, store.progress_path("ingest"))
-    return totals("publish", published.read()).union(totals("ingest", ingested.read()))
+    published = totals("publish", publish_log(spark, store.progress_path("publish")).read())
+    return published.union(totals("ingest", ingest_log(spark, store.progress_path("ingest")).read()))
 
 
 def feed_to_dashboard(

@@ -66,7 +66,9 @@ class BatchLog:
 
 def _date_in_order(folder: OwnFolder) -> None:
     """Date the files a millisecond apart, by partition. Their tasks may have ended in any order."""
-    names = sorted((name for name in folder.child_names() if name.startswith("part-")), key=lambda name: (len(name), name))
+    names = sorted(
+        (name for name in folder.child_names() if name.startswith("part-")), key=lambda name: (len(name), name)
+    )
     now = time.time()
     for number, name in enumerate(names):
         folder.child(name).set_modified(now + number / 1000)
@@ -92,7 +94,9 @@ class CountLog:
 
     def read(self) -> DataFrame:
         spark = self._folder.spark
-        return spark.read.json(self._folder.path, self._schema) if self._folder.exists() else no_rows(spark, self._schema)
+        return spark.read.json(self._folder.path, self._schema) if self._folder.exists() else no_rows(
+            spark, self._schema
+        )
 
 
 class PartitionedLog:

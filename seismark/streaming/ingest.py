@@ -110,7 +110,8 @@ def start_ingestion(
             if count:
                 writer.append_unseen(unseen)
         index.note_written(batch_id)
-        on_batch(report)
+        if report.received:
+            on_batch(report)
 
     if isinstance(target, EventDatabase):
         target.create()

@@ -50,11 +50,15 @@ class _WholeLogJob(TableJob):
             messages = messages.withColumn("msg_offset", F.when(F.col("partition") == 0, F.col("msg_offset")))
         return valid_messages(messages)
 
-    def _with_clock_before(self, batch: DataFrame, batch_id: int, last_offset: int | None, clock: int | None) -> DataFrame:
+    def _with_clock_before(
+        self, batch: DataFrame, batch_id: int, last_offset: int | None, clock: int | None
+    ) -> DataFrame:
         """Each new message once, with the latest ``micros`` of all before it as ``clock_before``."""
         is_old = F.coalesce(F.col("msg_offset") <= F.lit(last_offset), F.lit(False))
         part = F.floor(F.col("msg_offset") / _OFFSETS_PER_PART)
-        unordered, old_parts = batch.agg(F.count_if(F.isnull("msg_offset")), F.collect_set(F.when(is_old, part))).first()
+        unordered, old_parts = batch.agg(
+            F.count_if(F.isnull("msg_offset")), F.collect_set(F.when(is_old, part))
+        ).first()
         if unordered:
             raise OutOfOrder("This job needs a topic with a single partition")
         if old_parts:
@@ -155,7 +159,9 @@ class ExpiringDedup(_WholeLogJob):
         return self._versions.read("position", _POSITION).first() or (None, None)
 
     def _hours_alive(self, clock: int | None) -> range:
-        return range(0) if clock is None else range((clock - self._memory_micros) // HOUR_MICROS, clock // HOUR_MICROS + 1)
+        return range(0) if clock is None else range(
+            (clock - self._memory_micros) // HOUR_MICROS, clock // HOUR_MICROS + 1
+        )
 
     def _alive(self, clock: int | None, before: int | None = None) -> DataFrame:
         sightings = self._memory.read(self._hours_alive(clock), before)

@@ -35,7 +35,9 @@ class Sifted(NamedTuple):
         """Take apart a batch, which should be cached. Valid rows are counted under the reason None."""
         is_event, is_reject = (F.col("_key").startswith(kind) & F.isnull("_known") for kind in ("event:", "reject:"))
         # There is one tally for each task of the batch.
-        events, rejects, tallies = batch.agg(F.count_if(is_event), F.count_if(is_reject), F.collect_list("_tally")).first()
+        events, rejects, tallies = batch.agg(
+            F.count_if(is_event), F.count_if(is_reject), F.collect_list("_tally")
+        ).first()
         received = sum((Counter(dict(json.loads(tally))) for tally in tallies), Counter())
         own = ("_key", "_known", "_tally")
         return cls(batch.where(is_event).drop(*own), batch.where(is_reject).drop(*own), events, rejects, received)
@@ -87,7 +89,9 @@ def _reduced(batches: Iterator[pa.RecordBatch], arrival: Sequence[str]) -> Itera
 
 def _firsts(rows: pa.Table, arrival: Sequence[str]) -> list[pa.RecordBatch]:
     order = pc.sort_indices(rows, [(name, "ascending") for name in arrival]).to_numpy()
-    _, firsts = np.unique(rows["_key"].combine_chunks().dictionary_encode().indices.to_numpy()[order], return_index=True)
+    _, firsts = np.unique(
+        rows["_key"].combine_chunks().dictionary_encode().indices.to_numpy()[order], return_index=True
+    )
     return rows.take(order[firsts]).to_batches()
 
 

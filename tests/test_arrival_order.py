@@ -41,16 +41,22 @@ def follow(spark, tmp_path):
 def test_an_earlier_poll_in_a_later_batch_publishes_nothing_again(spark, tmp_path):
     polls, topic = Inbox(spark, str(tmp_path / "in"), schemas.POLL), FolderTopic(spark, str(tmp_path / "topic"))
     checkpoint = str(tmp_path / "progress")
-    for rows in ([poll(10, [feature("a"), feature("a"), None]), poll(11, "?")], [poll(5, [feature("a"), feature("b")])]):
+    for rows in (
+        [poll(10, [feature("a"), feature("a"), None]), poll(11, "?")], [poll(5, [feature("a"), feature("b")])]
+    ):
         finish(query := start_publishing(polls.deliver(*rows), topic, str(tmp_path / "rejects"), checkpoint, None))
         lose_last_commit(tmp_path / "progress")
-    assert [json.loads(payload)["event_id"] for _, payload in tuples(topic.read(), "msg_offset", "payload")] == ["a", "b"]
+    assert [
+        json.loads(payload)["event_id"] for _, payload in tuples(topic.read(), "msg_offset", "payload")
+    ] == ["a", "b"]
     assert tuples(publish_log(spark, checkpoint).read()) == [(0, 1, 3, 1, 1, 1, 1), (1, 0, 2, 0, 1, 1, 2)]
     assert query.lastProgress.numInputRows == 1
 
 
 def test_a_lower_offset_in_a_later_batch_is_reported_and_not_counted(follow):
-    job, progress = follow(HourlyFigures, schemas.MESSAGE, [message(10, event("a"))], [message(5, event("a", magnitude=9))])
+    job, progress = follow(
+        HourlyFigures, schemas.MESSAGE, [message(10, event("a"))], [message(5, event("a", magnitude=9))]
+    )
     assert tuples(job.read(), "total_events", "strongest") == [(1, 3.0)]
     assert progress.observedMetrics["arrivals"].overtaken == 1
 
@@ -92,10 +98,14 @@ def test_time_stamped_files_publish_each_id_once(spark, tmp_path):
 
 
 def test_many_small_batches_store_the_same_and_never_read_the_table(spark, tmp_path, monkeypatch):
-    rows = [message(offset, event(offset % 37, magnitude=offset, event_time=at(days=-offset % 3))) for offset in range(100)]
+    rows = [
+        message(offset, event(offset % 37, magnitude=offset, event_time=at(days=-offset % 3))) for offset in range(100)
+    ]
     data_dir = write_captures(tmp_path, quake_messages=reversed(rows))
     monkeypatch.setattr("seismark.sources.captures._MOST_ROWS_PER_FILE", 10)
-    replay, store = Replay(spark, data_dir, "quake_messages", str(tmp_path / "inbox")), EventStore(spark, str(tmp_path / "store"))
+    replay, store = Replay(
+        spark, data_dir, "quake_messages", str(tmp_path / "inbox")
+    ), EventStore(spark, str(tmp_path / "store"))
     reads, read, reports = [], EventTable.read, []
     monkeypatch.setattr(EventTable, "read", lambda *arguments: reads.append(len(reports)) or read(*arguments))
     paths = str(tmp_path / "rejects"), str(tmp_path / "progress")
@@ -130,7 +140,9 @@ def test_a_partitioned_log_folds_old_changes_and_reads_only_the_asked_parts(spar
 
 
 def test_a_late_batch_reads_only_the_day_that_it_touches(spark, tmp_path, monkeypatch):
-    polls, log = Inbox(spark, str(tmp_path / "polls"), schemas.POLL), Inbox(spark, str(tmp_path / "log"), schemas.MESSAGE)
+    polls, log = Inbox(spark, str(tmp_path / "polls"), schemas.POLL), Inbox(
+        spark, str(tmp_path / "log"), schemas.MESSAGE
+    )
     job, noons = PublishDelays(spark, str(tmp_path / "job")), [at(days=-day, hours=12) for day in range(1, 5)]
     listed = polls.deliver(*(poll(day, [feature(day)], polled_at=noon) for day, noon in enumerate(noons)))
     finish(job.start(listed, log.deliver(*(message(day, event("other"), noon) for day, noon in enumerate(noons))), interval=None))

@@ -213,7 +213,9 @@ def test_triggering_scores_every_event(spark, data_dir, stored):
 def test_misdated_events_hardly_move_the_other_chances(spark, data_dir):
     def chances(catalogue):
         history = History.of(catalogue)
-        return table(TriggeringModel.fit(history).score(catalogue, history)).set_index("event_id").background_probability
+        return table(
+            TriggeringModel.fit(history).score(catalogue, history)
+        ).set_index("event_id").background_probability
 
     captured = read_capture(spark, data_dir, "quakes")
     misdated = events(spark, [event(year, event_time=NOW.replace(year=year)) for year in (1970, 2100)])

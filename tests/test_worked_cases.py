@@ -72,7 +72,9 @@ def test_moments_add_up_and_show_what_was_clamped(run):
 
 def test_a_topic_holds_messages_through_quiet_hours(run):
     first = message(1, b"12345")
-    load = tuples(run("topic_retention_load", quake_messages=[first, first, message(2, b"12", at(hours=23, minutes=59))]))
+    load = tuples(
+        run("topic_retention_load", quake_messages=[first, first, message(2, b"12", at(hours=23, minutes=59))])
+    )
     assert [row[0] for row in load] == [at(hours=hours) for hours in range(47)]
     assert [row[1:] for row in load] == [(1, 5, 1, 5), *[(0, 0, 1, 5)] * 22, (1, 2, 2, 7), *[(0, 0, 1, 2)] * 23]
 
@@ -106,7 +108,9 @@ class TestNetworks:
         rows = [event(name, magnitude=size, event_time=at(seconds=gap)) for name, size, gap in later]
         merged = run("merged_catalogue", quakes=[event("aa1", depth_km=7.0, place="here", tsunami=True), *rows])
         assert len(merged.columns) == 14
-        assert tuples(merged, "event_id", "magnitude", "magnitude_spread", "reports", "depth_km", "place", "tsunami") == [
+        assert tuples(
+            merged, "event_id", "magnitude", "magnitude_spread", "reports", "depth_km", "place", "tsunami"
+        ) == [
             ("aa1", 4.0, 2.0, 3, 7.0, "here", True),
             ("bb2", 6.0, 0.0, 1, None, None, None),
         ]
@@ -120,7 +124,9 @@ class TestNetworks:
 class TestSwarmHistory:
     def test_members_are_numbered_and_the_first_strongest_is_marked(self, run):
         rows = [event("z", event_time=at(hours=-1), magnitude=2.0), *burst("a", 9), *burst("b", 9, latitude=9.0)]
-        members = tuples(run("swarm_members", quakes=rows), "sequence_no", "event_id", "micros_since_previous", "is_strongest")
+        members = tuples(
+            run("swarm_members", quakes=rows), "sequence_no", "event_id", "micros_since_previous", "is_strongest"
+        )
         assert members[:3] == [(1, "z", None, False), (2, "a00", 3_600_000_000, True), (3, "a01", 0, False)]
         assert len(members) == 10
 
@@ -138,8 +144,12 @@ class TestSwarmHistory:
 
     def test_an_arrival_at_the_end_of_the_hour_is_on_time(self, run):
         ends = {0.0: at(hours=1), 9.0: at(hours=1, microseconds=1)}
-        rows = [row for y, end in ends.items() for row in (*burst(y, 9, latitude=y), event(y, latitude=y, ingested_at=end))]
-        assert tuples(run("swarm_detection_delay", quakes=rows), "lat_cell", "visible_at", "on_time_events", "missed") == [
+        rows = [
+            row for y, end in ends.items() for row in (*burst(y, 9, latitude=y), event(y, latitude=y, ingested_at=end))
+        ]
+        assert tuples(
+            run("swarm_detection_delay", quakes=rows), "lat_cell", "visible_at", "on_time_events", "missed"
+        ) == [
             (0, ends[0.0], 10, False),
             (20, ends[9.0], 9, True),
         ]
@@ -167,7 +177,9 @@ def test_view_replays_skip_events_before_the_earliest_view(spark, data_dir, name
 def test_the_timer_waits_for_the_table_and_publishes_all_five_results(spark, tmp_path):
     store, refreshed = EventStore(spark, str(tmp_path)), threading.Event()
     clock = iter([NOW])
-    timer = start_refreshing(store.events, store, interval=0.1, clock=lambda: next(clock, None), on_refresh=lambda _: refreshed.set())
+    timer = start_refreshing(
+        store.events, store, interval=0.1, clock=lambda: next(clock, None), on_refresh=lambda _: refreshed.set()
+    )
     try:
         assert not refreshed.wait(1)
         store.create()

@@ -45,7 +45,9 @@ def test_a_second_load_changes_no_file_of_the_store(spark, store, tmp_path):
         loads.backfill(store, archive)
         states.append(files(tmp_path / "store"))
     assert states[0] == states[1]
-    loads.load_staged(store, staged(spark, event("new"), event("no place", latitude=None), event("no time", event_time=None)))
+    loads.load_staged(
+        store, staged(spark, event("new"), event("no place", latitude=None), event("no time", event_time=None))
+    )
     rejects = spark.read.option("recursiveFileLookup", True).parquet(store.quarantine_path("staged"))
     assert tuples(rejects, "event_id") == [("no place",), ("no time",)]
 
@@ -126,5 +128,5 @@ def test_compacting_the_captured_table(spark, data_dir):
     dates = records(store_compaction(spark, data_dir))
     assert all(date["files_after"] == 1 and date["distinct_ids"] == date["event_count"] for date in dates)
     assert max(date["files_before"] for date in dates) > 1
-    stored = duckdb_over(data_dir).sql("SELECT count(*) FROM quakes").fetchone()[0]
+    [(stored,)] = duckdb_over(data_dir).sql("SELECT count(*) FROM quakes").fetchall()
     assert sum(date["event_count"] - date["new_events"] for date in dates) == stored
