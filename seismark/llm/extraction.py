@@ -32,6 +32,10 @@ _FURNITURE_WORDS = frozenset(
     "sponsored subscribe".split()
 )
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+
+# A class like ``has-sidebar`` or ``tag-cookies`` says something about an element, not what it is.
+_QUALIFIERS = frozenset("category has no tag with".split())
+
 _PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 _LINK_LISTS = frozenset("div ol section table ul".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -97,7 +101,8 @@ def site_templates(
         .agg(F.count_distinct("content").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    return recurring.join(sizes, "host").where(F.col("pages") >= min_share * F.col("host_pages")).drop("host_pages")
+    sized = join_lookup(recurring, sizes, ["host"])
+    return sized.where(F.col("pages") >= min_share * F.col("host_pages")).drop("host_pages")
 
 
 def main_text(source: str, template: Collection[int] = ()) -> str:
@@ -177,7 +182,7 @@ def _is_furniture(element: Element, values: dict[str, str], in_article: bool, is
     if "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", "")):
         return True
     names = [_CLASS_WORD.findall(name) for name in f"{values.get('class', '')} {values.get('id', '')}".split()]
-    words = {word.lower() for name in names if name and name[0] not in ("has", "no", "with", "tag", "category") for word in name}
+    words = {word.lower() for name in names if name and name[0] not in _QUALIFIERS for word in name}
     if words & _COMMENT_WORDS and element.tag in BLOCKS or values.get("role") in _FURNITURE_ROLES:
         return True
     return not is_wrapper and bool(words & _FURNITURE_WORDS or "header" in words and not in_article)

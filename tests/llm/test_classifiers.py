@@ -46,7 +46,8 @@ class TestQuality:
         rng = random.Random(1)
         spoiled_late = f"{prose(rng, 300)} {'spam!! ' * 100_000}"
         rows = [(1, None), (2, ""), (3, corpus[1]), (3, corpus[1]), (None, corpus[1]), (4, spoiled_late)]
-        scores = [row[1] for row in tuples(model.score(documents(spark, rows).withColumn("score", F.lit("x"))), "doc_id", "score")]
+        scored = model.score(documents(spark, rows).withColumn("score", F.lit("x")))
+        scores = [score for _, score in tuples(scored, "doc_id", "score")]
         assert 0 <= scores[0] == scores[1] <= 1 and scores[2] == scores[3] == scores[5] > 0.3 > scores[4]
 
     def test_a_given_share_of_the_whole_corpus_is_rejected(self, spark, corpus, labels):

@@ -17,7 +17,7 @@ PAGE = "page_id long, url string, html string"
         ("<title>T</title><style>p{}</style><script>var t='</p>'</script><p>a<!-- <p>b --> c", "a c"),
         ("<nav>menu</nav><div class=ad>buy</div><article><h1>T</h1><p><b>a<br><p>b</p></article><footer>f", "T\na\nb"),
         ("<article><p>a&amp;b &lt;p&gt; &#233;&#xE9;&eacute;\n\t&nbsp;x<i>y</i>z 1 < 2", "a&b <p> ééé xyz 1 < 2"),
-        ("<header>site</header><article><header><h1>T</h1></header>a<aside>s</aside>b<form>f</form></article>", "T\na\nb"),
+        ("<header>site</header><article><header><h1>T</h1></header>a<aside>s</aside>b<form>f</form>", "T\na\nb"),
         ("<article>short</article><section id=comments><article>a much longer remark</article></section>", "short"),
         ('<form><div class="page sidebar-left"><main><p title="a>b">text</main></div></form>', "text"),
         ("<main><ul><li><a>Home</a><li><a>News</a></ul><ul><li>one<li>two</ul><p hidden>no<p>yes", "one\ntwo\nyes"),

@@ -31,7 +31,8 @@ def literals(text):
         ("settings['secret'] = 'p@ss\\'w0rd'", [("p@ss\\'w0rd", "secret")]),
         ('password: str = "Zq8$kk31"', [("Zq8$kk31", "password")]),
         ('connect(host="db1", passwd="Zq8$kk31")', [("Zq8$kk31", "passwd")]),
-        ("pwd= 'Zq8$kk31'\nsigning_key: c2Vj+mV0/2tleQ1x9A==", [("Zq8$kk31", "pwd"), ("c2Vj+mV0/2tleQ1x9A==", "signing_key")]),
+        ("pwd= 'Zq8$kk31'", [("Zq8$kk31", "pwd")]),
+        ("signing_key: c2Vj+mV0/2tleQ1x9A==", [("c2Vj+mV0/2tleQ1x9A==", "signing_key")]),
         ('password_file = "/run/Secrets/db1"', []),
         ('password = "<your password>"; token = "xxxxxxxx"; secret = "${VAULT}"', []),
         ('password = os.environ["DB_PASSWORD1"]', []),
@@ -48,8 +49,9 @@ def test_a_value_that_keeps_doubling_stays_small():
 
 
 def base_spans(text):
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [
-        ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 8),
+        ("assign", assign, re.IGNORECASE, 2, 8),
         ("access", "AKIA[A-Z0-9]+", 0, 0, 16),
         ("hex", "[0-9a-f]+", 0, 0, 32),
     ]
