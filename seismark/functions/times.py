@@ -35,11 +35,6 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
-def from_micros(micros: int) -> datetime:
-    """The UTC datetime for epoch microseconds."""
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
-
-
 def hours_before(moment: datetime, hours: float) -> datetime:
     """The start of the trailing window that ends at ``moment``."""
     return as_utc(moment) - timedelta(hours=hours)

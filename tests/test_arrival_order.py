@@ -145,7 +145,8 @@ def test_a_late_batch_reads_only_the_day_that_it_touches(spark, tmp_path, monkey
     )
     job, noons = PublishDelays(spark, str(tmp_path / "job")), [at(days=-day, hours=12) for day in range(1, 5)]
     listed = polls.deliver(*(poll(day, [feature(day)], polled_at=noon) for day, noon in enumerate(noons)))
-    finish(job.start(listed, log.deliver(*(message(day, event("other"), noon) for day, noon in enumerate(noons))), interval=None))
+    sent = log.deliver(*(message(day, event("other"), noon) for day, noon in enumerate(noons)))
+    finish(job.start(listed, sent, interval=None))
 
     opened, read = [], PartitionedLog.read
     monkeypatch.setattr(PartitionedLog, "read", lambda *args: opened.extend((rows := read(*args)).inputFiles()) or rows)

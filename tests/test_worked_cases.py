@@ -25,7 +25,8 @@ def burst(name, count, **fields):
 
 
 def test_the_sweep_counts_events_on_the_window_start(run):
-    rows = [*burst("a", 2), event("edge", event_time=at(hours=-1)), event("before", event_time=at(hours=-1, microseconds=-1))]
+    edge, before = at(hours=-1), at(hours=-1, microseconds=-1)
+    rows = [*burst("a", 2), event("edge", event_time=edge), event("before", event_time=before)]
     swept = run("swarm_parameter_sweep", quakes=rows).where("radius_km = 50 AND swarm_hours <= 2 AND min_events <= 4")
     assert tuples(swept.drop("radius_km")) == [(1, 3, 1, 3), (1, 4, 0, 0), (2, 3, 1, 4), (2, 4, 1, 4)]
 
@@ -136,7 +137,8 @@ class TestSwarmHistory:
         assert tuples(run("swarm_onsets", quakes=rows)) == [("b", 0, 0, NOW, 10, 4.0)]
 
     def test_one_quieter_hour_ends_an_episode(self, run):
-        rows = [row for hour, count in enumerate((10, 11, 11, 9, 10)) for row in burst(hour, count, event_time=at(hours=hour))]
+        counts = enumerate((10, 11, 11, 9, 10))
+        rows = [row for hour, count in counts for row in burst(hour, count, event_time=at(hours=hour))]
         assert tuples(run("swarm_episodes", quakes=rows)) == [
             (0, 0, NOW, 3, 32, 3.0, at(hours=1), 11),
             (0, 0, at(hours=4), 1, 10, 3.0, at(hours=4), 10),
