@@ -99,7 +99,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
     Like a checkpoint it outlives any executor, but it is compressed and can be read by column. The
-    shuffle files behind it are freed at once, and not whenever the driver next collects its garbage.
+    shuffle files behind it are freed at once, and not at some later garbage collection.
     """
     path = run_folder(df.sparkSession, label)
     with default_settings(df.sparkSession, _FREE_SHUFFLES):

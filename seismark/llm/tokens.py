@@ -52,7 +52,7 @@ def tokenize_pieces(
     A document is its token ids followed by ``end_id``, so a null or empty text is that id alone. Only
     a document longer than ``capacity`` is cut, into full pieces after a first one that may be shorter.
     ``ids`` holds little-endian unsigned 32-bit numbers. Every row is a document of its own, even if its
-    id is null or repeats; other columns are not kept. The tokenizer's file is read on the driver only.
+    id is null or repeats; other columns are not kept. Executors need no copy of the tokenizer's file.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
