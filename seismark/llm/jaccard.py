@@ -30,7 +30,7 @@ from seismark.llm.frames import attach, ids_and_texts, one_row_per_id, spare_nam
 from seismark.llm.shingles import CELL_BITS, ranked, rarity_levels, shingle_sets
 from seismark.llm.texts import text_batches
 from seismark.operators.components import connected_components
-from seismark.operators.keys import join_lookup, matching_keys
+from seismark.operators.keys import join_lookup, join_salted, matching_keys
 
 # A token with more documents than this is crowded.
 CROWD = 24
@@ -133,7 +133,7 @@ class _Join:
         filled = sketches.where("size > 0")
         copied = filled.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
         originals = copied.where("copies > 1").drop("copies")
-        members = sketches.select("doc_id", "size", "digest").join(originals, "digest", "left")
+        members = join_lookup(sketches.select("doc_id", "size", "digest"), originals, ["digest"], "left")
         self.members = written(
             members.selectExpr("doc_id", "size AS n_shingles", "coalesce(original, doc_id) AS class_id"), "classes"
         )
@@ -149,7 +149,7 @@ class _Join:
         candidates = written(self._suffix_filter(self._tried, filled), "candidates")
 
         shared = self._crowds.groupBy("token").count().where("count > 1")
-        crowded = self._crowds.join(shared, "token", "left_semi").select("doc_id")
+        crowded = join_lookup(self._crowds, shared, ["token"], "left_semi").select("doc_id")
         needed = written(candidates.selectExpr("explode(array(a, b)) AS doc_id").union(crowded).distinct(), "needed")
         fetched = matching_keys(texts, needed, ["doc_id"])
         self._sets = written(
@@ -160,35 +160,34 @@ class _Join:
     def links_between(self, components: DataFrame) -> DataFrame:
         """The remaining links under crowded tokens whose ends lie in different ``components``."""
         labels = components.selectExpr("node AS doc_id", "component")
-        labelled = self._crowds.join(labels, "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
+        labelled = self._crowds.join(labels, "doc_id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
         sizes = labelled.groupBy("token", "component").count()
         mixed = sizes.groupBy("token").agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components")
         )
-        entries = written(labelled.join(mixed.where("components > 1"), "token"), "mixed-crowds")
+        entries = written(join_lookup(labelled, mixed.where("components > 1"), ["token"]), "mixed-crowds")
 
         # Of two documents in different components, at least one is outside the largest.
-        x, y = entries.where("component != largest").alias("x"), entries.alias("y")
-        wanted = F.expr("x.token = y.token AND (y.component = y.largest OR x.component < y.component)")
-        left = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
-        pairs = x.join(y, wanted & self._similarity.reached(left, F.col("x.size"), F.col("y.size")))
-        pairs = pairs.selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b").distinct()
+        outside = entries.where("component != largest").select("token", F.struct("*").alias("x"))
+        met = join_salted(entries, outside, ["token"]).where("component = largest OR x.component < component")
+        left = F.expr("least(x.size - x.place, size - place)")
+        pairs = met.where(self._similarity.reached(left, F.col("x.size"), F.col("size")))
+        pairs = pairs.selectExpr("least(x.doc_id, doc_id) AS a", "greatest(x.doc_id, doc_id) AS b").distinct()
         return self._verify(self._suffix_filter(pairs.join(self._tried, ["a", "b"], "left_anti"), self._sets))
 
     def _suffix_filter(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         both = _with_both(pairs, sketches, F.struct("size", "prefix", "parts"))
         bounded = with_findings(both, "overlap long", _overlap_bounds, F.col("x.parts"), F.col("x"), F.col("y"))
-        return bounded.where(
-            self._similarity.reached(F.col("overlap"), F.col("x.size"), F.col("y.size"))
-        ).select("a", "b")
+        return self._reaching(bounded).select("a", "b")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         both = _with_both(pairs, self._sets, F.struct("size", "shingles"))
         counted = with_findings(both, "overlap long", _overlaps, F.col("x.shingles"), F.col("y.shingles"))
-        linked = counted.where(self._similarity.reached(F.col("overlap"), F.col("x.size"), F.col("y.size")))
-        return linked.selectExpr("a", "b", "overlap / (x.size + y.size - overlap) AS jaccard")
+        return self._reaching(counted).selectExpr("a", "b", "overlap / (x.size + y.size - overlap) AS jaccard")
+
+    def _reaching(self, pairs: DataFrame) -> DataFrame:
+        return pairs.where(self._similarity.reached(F.col("overlap"), F.col("x.size"), F.col("y.size")))
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, value: Column) -> DataFrame:
