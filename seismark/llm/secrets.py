@@ -4,6 +4,7 @@ Three patterns give the base findings. On top of them, texts that mention a sens
 into the tokens of source code and configuration files, and their assignments are read as pairs of a
 name and a value. Values are folded through constants, so a literal is found however many harmless
 names it passes on its way to a sensitive one, and is scored by that name and by how random it looks.
+Macros, XML settings and values that run over several lines count as assignments too.
 """
 
 from __future__ import annotations
@@ -66,7 +67,24 @@ _TOKEN = re.compile(
     # Only in what looks like Base64 are the plus and equals signs part of a word.
     r"""|(?P<word>(?=[A-Za-z]*[0-9/])[A-Za-z0-9+/]{16,4096}+={0,2}(?![^\s;,])|[^\s"'`=:;,+(){}\[\]<>]+)|(?P<other>\S)"""
 )
-_NAME = re.compile(r"(?:--?|[$@])?([A-Za-z_][\w.-]*)")
+# Forms that give a ``name`` its value without an operator or over several lines. The value is the
+# ``term`` that starts at that group, or else the ``lines`` as they stand.
+_DECLARATIONS = tuple(
+    re.compile(form, re.MULTILINE)
+    for form in (
+        # A C macro, or a variable of a container image or of the C shell.
+        r"^[ \t]*+(?:#[ \t]*define|ENV|setenv)[ \t]++(?P<name>\w++)[ \t]++(?P<term>)",
+        # An XML element around one word, and an XML entry with the name in one attribute and the value in the next.
+        r"<(?P<name>[\w.-]++)>\s*+(?P<lines>[^<>\s]++)\s*+</(?P=name)>",
+        r"""\b(?:key|name)="(?P<name>[\w.-]++)"\s++value=(?P<term>)""",
+        # A triple-quoted string with a line break, and a YAML block.
+        r"""(?<![\w.-])(?P<name>[\w.-]++)[ \t]*+=[ \t]*+[rbRB]?(?P<fence>"{3}|'{3})"""
+        r"(?P<lines>(?:(?!(?P=fence)).)*+\n(?s:(?!(?P=fence)).)*+)(?P=fence)",
+        r"^(?P<indent> *+)(?P<name>[\w.-]++): *+[|>][+-]? *+\r?\n(?P<lines>(?:(?P=indent) .*+\n?)++)",
+    )
+)
+_LINE = re.compile(r"\S(?:.*\S)?")
+_NAME = re.compile(r"(?:--?|[$@*])?([A-Za-z_][\w.-]*)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TYPES = frozenset("str string bytes String Final".split())
 _SHORTEST_LITERAL = 6
@@ -91,6 +109,15 @@ class _Token(NamedTuple):
     start: int
 
 
+class _Assignment(NamedTuple):
+    """The terms that are joined to make a name's value from ``start`` on, or that are appended to it."""
+
+    start: int
+    name: str
+    terms: list[_Token]
+    appends: bool = False
+
+
 def find_secrets(docs: DataFrame, *, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
     """Add ``secrets``: kind, start, end, name and score of each finding, by start and then kind.
 
@@ -150,7 +177,7 @@ def sensitive_literals(text: str) -> list[Secret]:
     """Each literal that reaches a sensitive name, with the best score among those names."""
     constants: dict[str, tuple[_Token, ...]] = {}
     best: dict[int, Secret] = {}
-    for name, appends, terms in _assignments(text):
+    for _, name, terms, appends in sorted([*_assignments(text), *_declarations(text)]):
         literals = list(constants.get(name, ())) if appends else []
         for term in terms:
             literals += _resolved(term, constants)
@@ -182,7 +209,8 @@ def value_weight(value: str) -> float:
     bits = -sum(count * math.log2(count / len(value)) for count in Counter(value).values())
     kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"))
     weight = 0.25 + 0.45 * min(bits / 64, 1.0) + 0.1 * (kinds - 1)
-    return weight / 2 if value.count(" ") > 3 else weight
+    is_prose = value.count(" ") > max(3, len(value) // 16)
+    return weight / 2 if is_prose else weight
 
 
 def _resolved(term: _Token, constants: dict[str, tuple[_Token, ...]]) -> tuple[_Token, ...]:
@@ -196,8 +224,22 @@ def _resolved(term: _Token, constants: dict[str, tuple[_Token, ...]]) -> tuple[_
     return (term,) if term.kind == "word" and re.search(r"[\d!#%&*/@^~+=]", term.text) else ()
 
 
-def _assignments(text: str) -> Iterator[tuple[str, bool, list[_Token]]]:
-    """Each target name, whether it is appended to, and the terms that are joined to make its value."""
+def _declarations(text: str) -> Iterator[_Assignment]:
+    """The assignments in the forms of ``_DECLARATIONS``. Each line of a long value is a literal of its own."""
+    for form in _DECLARATIONS:
+        for match in form.finditer(text):
+            if "lines" in form.groupindex:
+                lines = _LINE.finditer(text, *match.span("lines"))
+                terms = [_Token("string", line[0], line.start()) for line in lines]
+            else:
+                term = _TOKEN.match(text, match.end())
+                terms = [_token(term)] if term and term.lastgroup in ("string", "word", "reference") else []
+            if terms:
+                yield _Assignment(terms[0].start, match["name"], terms)
+
+
+def _assignments(text: str) -> Iterator[_Assignment]:
+    """The assignments that an operator makes."""
     tokens = [_token(match) for match in _TOKEN.finditer(text)] + [_Token("end", "", len(text))] * 3
     for place, operator in enumerate(tokens):
         if operator.kind != "assign":
@@ -218,7 +260,7 @@ def _assignments(text: str) -> Iterator[tuple[str, bool, list[_Token]]]:
                 break
             at += 1
         if name:
-            yield name[1], operator.text == "+=", terms
+            yield _Assignment(operator.start, name[1], terms, operator.text == "+=")
 
 
 def _token(match: re.Match) -> _Token:

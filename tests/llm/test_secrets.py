@@ -44,6 +44,27 @@ def test_assignments_are_read_and_constants_followed(text, expected):
     assert literals(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('#define WIFI_PASS "Zq8$kk31"', [("Zq8$kk31", "WIFI_PASS")]),
+        ('# define K "Zq8$kk31"\nconst char *secret = K;', [("Zq8$kk31", "secret")]),
+        ('#define K "Zq8$kk31"\nString secret = K;', [("Zq8$kk31", "secret")]),
+        ("ARG K=Zq8#kk31\nENV DB_PASSWORD ${K}", [("Zq8#kk31", "DB_PASSWORD")]),
+        ("<db><user>ann</user><password>\n Zq8$kk31 </password></db>", [("Zq8$kk31", "password")]),
+        ('<add key="ApiKey" value="Zq8$kk31"/>', [("Zq8$kk31", "ApiKey")]),
+        ('pem = """\nMIIE$v0Qa\nZq8$kk31\n"""\nsecret = pem', [("MIIE$v0Qa", "secret"), ("Zq8$kk31", "secret")]),
+        ("tls:\n  private_key: |\n    MIIE$v0Qa\n  host: Db1!main\n", [("MIIE$v0Qa", "private_key")]),
+        ('sample = """\npwd = "Zq8$kk31"\n"""', [("Zq8$kk31", "pwd")]),
+        ("<secret>Be patient, and keep at it for 10 years.</secret>", []),
+        ("#define PASSWORD_LENGTH 12345678\n#define TOKEN \n<password>${VAULT}</password>", []),
+        ('secret = """\nZq8$kk31 and the string never ends', []),
+    ],
+)
+def test_macros_markup_and_long_values_are_assignments(text, expected):
+    assert literals(text) == expected
+
+
 def test_a_value_that_keeps_doubling_stays_small():
     assert literals('a = "Zq8$kk31"\n' + "a = a + a\n" * 500 + "secret = a") == [("Zq8$kk31", "secret")]
 
