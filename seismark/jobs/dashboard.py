@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seismark.functions.times import as_utc, hours_before
 from seismark.operators import dashboard, swarms
+from seismark.session import materialize
 from seismark.settings import DashboardSettings
 from seismark.sources.batches import VersionedTables
 from seismark.sources.events import StoredEvents
@@ -35,7 +36,8 @@ def refresh_dashboard(
     rule = settings.swarms
     recent = events.snapshot(since=hours_before(as_of, max(settings.window_hours, rule.hours)))
     window = dashboard.trailing(recent, as_of, settings.window_hours)
-    figures = dashboard.window_figures(recent, swarms.swarm_cells(recent, as_of, rule), as_of, [settings.window_hours])
+    active = materialize(swarms.detect(recent, as_of, rule))
+    figures = dashboard.window_figures(recent, active, as_of, [settings.window_hours])
     labels = {
         "as_of": F.lit(as_utc(as_of)),
         "state": F.expr("if(total_events > 0, 'ready', 'empty')"),
@@ -43,7 +45,7 @@ def refresh_dashboard(
     }
     tables = {
         "figures": figures.withColumns(labels),
-        "swarms": swarms.with_zones(swarms.largest_first(swarms.detect(recent, as_of, rule)), rule),
+        "swarms": swarms.with_zones(swarms.largest_first(active), rule),
         "histogram": dashboard.magnitude_histogram(window, settings.max_bins),
         "markers": dashboard.map_markers(window),
         "recent": dashboard.recent_table(dashboard.latest_events(window, settings.recent_rows)),

@@ -35,7 +35,7 @@ def load_all_or_nothing(store: EventStore, staged: DataFrame) -> DataFrame:
         verdicts = materialize(staging.batch_verdicts(staged))
         absent = writer.create().absent(staging.committed_rows(staged, verdicts), staging.ARRIVAL)
         writer.insert(absent)
-    inserts = absent.groupBy("batch_id").agg(F.count("*").alias("inserted"))
+    inserts = absent.table.groupBy("batch_id").agg(F.count("*").alias("inserted"))
     return store.publish_table("batch_outcomes", verdicts.join(inserts, "batch_id", "left").fillna({"inserted": 0}))
 
 
@@ -49,7 +49,7 @@ def backfill(store: EventStore, snapshots: DataFrame) -> DataFrame:
         writer.create().quarantine("archive", feed.snapshot_rejects(features))
         absent = writer.absent(valid_rows(feed.well_formed(features, feed.SNAPSHOT_ORDER)), feed.SNAPSHOT_ORDER)
         writer.insert(absent)
-    return matching_keys(store.events.read(), absent, ["event_id"])
+    return matching_keys(store.events.read(), absent.table, ["event_id"])
 
 
 def load_repaired(store: EventStore, rejects: DataFrame) -> int:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seismark.session import materialize
@@ -38,11 +39,31 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(F.max_by, df, keys, order)
 
 
+class Measured(NamedTuple):
+    """A materialized ``table``, its number of ``rows``, and whether it is ``small`` enough to broadcast."""
+
+    table: DataFrame
+    rows: int
+    small: bool
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(df.columns) + 1)}L", *texts])
+    return F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether a table of scalar columns is small enough to send to every executor."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(df.columns) + 1)}L", *texts])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    return df.select(_total_bytes(df)).first()[0] <= BROADCAST_BYTES
+
+
+def measured(df: DataFrame, sent: Sequence[str] = ("*",)) -> Measured:
+    """Materialize ``df``, and in the same pass count its rows and size the scalar columns to be ``sent``."""
+    seen = Observation()
+    table = materialize(df.observe(seen, F.count("*").alias("rows"), _total_bytes(df.select(*sent))))
+    figures = seen.get
+    return Measured(table, figures["rows"], figures["bytes"] <= BROADCAST_BYTES)
 
 
 def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,21 +94,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A lookup that measures small is broadcast, and ``rows`` stay where they are. A larger one is
     joined with the hot keys salted.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    lookup, _, small = measured(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, how)
 
 
-def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool | None = None) -> DataFrame:
     """The ``rows`` whose key is not in ``table``; both sides have unique keys.
 
     An anti join would shuffle the keys of the whole table for every small batch. When the batch
-    measures small, its keys go to the table instead, and only the matches come back.
+    measures small, its keys go to the table instead, and only the matches come back. Pass ``small``
+    if the keys have been measured already.
     """
     keys = list(keys)
     known, wanted = table.select(keys), rows.select(keys)
-    if fits_broadcast(wanted):
+    if small is None:
+        small = fits_broadcast(wanted)
+    if small:
         known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi"))
     return rows.join(known, keys, "left_anti")
 

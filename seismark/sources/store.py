@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.functions.times import as_utc, utc_date
-from seismark.operators.keys import first_per_key, without_keys
+from seismark.operators.keys import Measured, first_per_key, measured, without_keys
 from seismark.operators.validation import BROKEN_RULE, is_valid
-from seismark.session import WRITE_DEFAULTS, default_settings, materialize
+from seismark.session import WRITE_DEFAULTS, default_settings
 from seismark.sources.batches import BatchLog, VersionedTables
 from seismark.sources.compaction import Compaction
 from seismark.sources.events import EventTable
@@ -102,21 +102,20 @@ class EventStore:
             writer.next_revision()
             writer._append(stored_events)
 
-    def absent(self, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    def absent(self, events: DataFrame, arrival: Sequence[str]) -> Measured:
         """The first row, by ``arrival``, of each id that is not stored, fixed as of now.
 
         Ids are compared with the whole table, because a revision can fall on another date.
         """
-        candidates = materialize(first_per_key(events, ["event_id"], arrival))
-        return materialize(without_keys(candidates, self.events.read(), ["event_id"]))
+        candidates = measured(first_per_key(events, ["event_id"], arrival), ["event_id"])
+        return measured(without_keys(candidates.table, self.events.read(), ["event_id"], candidates.small))
 
-    def insert(self, absent: DataFrame, loaded_at: datetime | None = None) -> int:
+    def insert(self, absent: Measured, loaded_at: datetime | None = None) -> int:
         """Add rows that ``absent`` returned within the same ``writing`` block; return how many."""
-        added = absent.count()
-        if added:
+        if absent.rows:
             self.next_revision()
-            self.append_unseen(absent, loaded_at)
-        return added
+            self.append_unseen(absent.table, loaded_at)
+        return absent.rows
 
     def insert_if_absent(
         self, events: DataFrame, arrival: Sequence[str], loaded_at: datetime | None = None

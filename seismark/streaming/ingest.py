@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.operators import messages as codec
-from seismark.operators.keys import without_keys
+from seismark.operators.keys import measured, without_keys
 from seismark.operators.validation import QUARANTINE_REASONS, ConstraintViolation, as_stored
 from seismark.schemas import EVENT_FIELDS
-from seismark.session import materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog, CountLog
 from seismark.sources.database import EventDatabase
@@ -155,8 +154,8 @@ class _IdIndex:
         """Those new events of a batch that the table lacks, and their number."""
         if batch_id > self._checked_until or not sifted.new_events:
             return sifted.events, sifted.new_events
-        absent = materialize(without_keys(sifted.events, self._table.read(), ["event_id"]))
-        return absent, absent.count()
+        absent = measured(without_keys(sifted.events, self._table.read(), ["event_id"]))
+        return absent.table, absent.rows
 
     def note_written(self, batch_id: int) -> None:
         if batch_id == self._checked_until:

@@ -77,6 +77,21 @@ def test_key_matching_is_the_same_with_and_without_broadcast(spark, monkeypatch,
     assert tuples(keys.join_lookup(table, batch, ["key"], "left_anti")) == [("0",), ("1",), ("2",)]
 
 
+def test_a_table_is_counted_and_sized_while_it_is_materialized(spark, monkeypatch):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 1_000)
+    wide = spark.range(10).selectExpr("id AS key", "CAST(repeat('x', 100) AS binary) AS content").repartition(3)
+    whole, narrow = keys.measured(wide), keys.measured(wide, ["key"])
+    assert (whole.rows, whole.small, narrow.rows, narrow.small) == (10, False, 10, True)
+    assert tuples(narrow.table, "key") == tuples(wide, "key") and narrow.table.columns == wide.columns
+
+
+@pytest.mark.parametrize("nothing", ["false", "key < rand() - 1"])
+def test_an_empty_table_is_measured_too(spark, nothing):
+    rows = spark.range(10).toDF("key")
+    empty = keys.measured(rows.join(rows.where(nothing).distinct(), "key"))
+    assert (empty.rows, empty.small, empty.table.isEmpty()) == (0, True, True)
+
+
 def least_linked(edges):
     neighbours = defaultdict(set)
     for a, b in edges:
