@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seismark.llm.texts import BATCH_BYTES, bounded_slices, byte_lengths
+from seismark.operators.ordering import OrderedGroups
 from seismark.session import default_settings, run_folder
 
 Findings = Callable[..., Mapping[str, object]]
@@ -95,7 +98,7 @@ def _typed(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, **options: object) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
     Like a checkpoint it outlives any executor, but it is compressed and can be read by column. The
@@ -103,5 +106,32 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, label)
     with default_settings(df.sparkSession, _FREE_SHUFFLES):
-        df.write.parquet(path, compression="zstd")
+        df.write.options(**options).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_blocks(items: DataFrame, block_bytes: int, row_bytes: int = 16) -> DataFrame:
+    """Add to distinct rows of ``item_id`` and ``text`` a ``block`` number, by their measured sizes.
+
+    A row counts as its text plus ``row_bytes``. A block holds at most ``block_bytes`` before its last row.
+    """
+    sizes = {"before": F.octet_length("text") + row_bytes}
+    placed = OrderedGroups.of(items, [], ["item_id", "text"]).accumulate(sums=sizes).result()
+    return written(placed.selectExpr("item_id", "text", f"before DIV {block_bytes} AS block"), "blocks")
+
+
+def measured_blocks(items: DataFrame, block_bytes: int, row_bytes: int = 16) -> Iterator[pa.Table]:
+    """Fetch the blocks of ``in_blocks``, one at a time."""
+    placed = in_blocks(items, block_bytes, row_bytes)
+    for (block,) in sorted(placed.select("block").distinct().collect()):
+        yield placed.where(F.col("block") == block).toArrow()
+
+
+@contextmanager
+def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size for the length of the block. What is computed from it must be ``written``."""
+    broadcast = spark.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()

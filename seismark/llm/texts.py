@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from seismark.llm.arrays import GOLDEN, eight_bytes, flat_bytes, mix, offsets_of, padded, ranges, sums
+from seismark.llm.arrays import GOLDEN, binary_array, eight_bytes, flat_bytes, mix, offsets_of, padded, ranges, sums
 
 BATCH_BYTES = 2 * 2**20
 SPACE = 0x20
@@ -67,7 +67,15 @@ class Texts(NamedTuple):
     def words(self) -> Words:
         """The runs of bytes other than the space and U+0009 to U+000D."""
         data = self.data[: self.offsets[-1]]
-        solid = (data != SPACE) & ((data - np.uint8(9)) > 4)
+        return self._runs((data != SPACE) & ((data - np.uint8(9)) > 4))
+
+    def terms(self) -> Words:
+        """The runs of ASCII letters, digits and characters beyond ASCII."""
+        data = self.data[: self.offsets[-1]]
+        letters = ((data | np.uint8(32)) - np.uint8(ord("a"))) < 26
+        return self._runs(letters | ((data - np.uint8(ord("0"))) < 10) | (data > 127))
+
+    def _runs(self, solid: np.ndarray) -> Words:
         edges = np.flatnonzero(np.diff(solid, prepend=False))
         starts = edges[::2].copy()
         return Words(self.data, starts, edges[1::2] - starts, np.searchsorted(starts, self.offsets))
@@ -97,6 +105,11 @@ class Words(NamedTuple):
         hashes[long] += sums(mix(mix(chunks) + depths.astype(np.uint64)), offsets_of(counts))
         return mix(hashes + self.lengths.astype(np.uint64) * GOLDEN)
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        solid = covered(len(self.data), self.starts, self.starts + self.lengths)
+        return binary_array(self.data[solid], offsets_of(self.lengths))
+
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words with one space after each, and the offsets of the words in those bytes."""
         offsets = offsets_of(self.lengths + 1)

@@ -38,6 +38,11 @@ def documents(spark: SparkSession, rows: Mapping | Iterable[tuple], partitions:
     return spark.createDataFrame(pa.table(columns)).repartition(partitions)
 
 
+def items(spark: SparkSession, rows: Mapping | Iterable[tuple]) -> DataFrame:
+    """As ``documents``, with ``item_id`` for the id."""
+    return documents(spark, rows, 2).withColumnRenamed("doc_id", "item_id")
+
+
 def repetitive_corpus(seed: int = 0) -> dict[int, str | None]:
     """Texts with copies, shared and overlapping passages, loops and odd cases, under shuffled ids."""
     rng = random.Random(seed)
