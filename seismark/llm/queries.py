@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.llm import (
+    codes,
     decontamination,
     extraction,
     jaccard,
@@ -17,14 +18,19 @@ from seismark.llm import (
     neighbours,
     packing,
     quality,
+    search,
     secrets,
     substrings,
     suffixes,
     tokens,
+    toxicity,
 )
+from seismark.llm.frames import written
+from seismark.operators.keys import join_lookup
 from seismark.sources.captures import capture_path
 
 SEQUENCE_TOKENS = 2048
+TOXIC_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,3 +138,30 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     count = F.size("leaks").cast("long")
     return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), "leaks")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index every document, and find for each benchmark item the ten with the highest BM25 scores."""
+    index = search.build_index(read_table(spark, data_dir, "documents"), search.Bm25(k1_tenths=8, b_percent=90))
+    return index.search(read_table(spark, data_dir, "benchmark"), 10)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, and report what is lost by it and by all rows of its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = codes.fit_codebooks(vectors, parts=16, size=64, rounds=2, scale=256)
+    # As JSON, a null label is a key like any other.
+    label, code = F.to_json(F.struct("label")).alias("label"), F.lower(F.hex("code")).alias("code")
+    coded = written(books.encode(vectors).select("vec_id", code, "error", label), "codes")
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = F.lit(books.digest()).alias("codebooks_sha256")
+    return join_lookup(coded, totals, ["label"]).select("vec_id", "code", "error", "label_error", digest)
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with the labels of one fold in three held out."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), fold(3) == 1
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("toxicity")
+    predicted = (score >= TOXIC_SCORE).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)
