@@ -65,10 +65,11 @@ def with_reason(decoded: DataFrame) -> DataFrame:
     return decoded.selectExpr("*", f"if(readable, {BROKEN_RULE}, 'unreadable') AS reason")
 
 
+def as_rejects(judged: DataFrame) -> DataFrame:
+    """What the quarantine keeps of messages that have a ``reason``, with their original bytes."""
+    return judged.select("msg_offset", "sent_at", "event_id", "reason", action_for("reason"), "payload")
+
+
 def rejects(judged: DataFrame) -> DataFrame:
-    """Each message that has a ``reason``, once, with its original bytes."""
-    return (
-        judged.where("reason IS NOT NULL")
-        .select("msg_offset", "sent_at", "event_id", "reason", action_for("reason"), "payload")
-        .distinct()
-    )
+    """Each message that has a ``reason``, once."""
+    return as_rejects(judged.where("reason IS NOT NULL")).distinct()

@@ -4,20 +4,34 @@ from __future__ import annotations
 
 import json
 import time
+from abc import ABC, abstractmethod
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from seismark.session import WRITE_DEFAULTS, default_settings, no_rows
 from seismark.settings import BATCH_BYTES, BATCH_BYTES_SETTING
-from seismark.sources.folders import Folder, OwnFolder, save, write_parquet
+from seismark.sources.folders import Folder, OwnFolder, write_parquet
 
 _SNAPSHOT = "-snapshot"
 
+# By default, a stream ignores a file that is dated a week before the newest one, as a restored file may be.
+_ANY_AGE = "365000d"
+
+
+class IncompleteBatch(RuntimeError):
+    """A batch does not have the number of rows that it should."""
+
+
+def batch_bytes_of(spark: SparkSession) -> int:
+    """The most that a stream of this session takes from a folder at a time."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
 
 class BatchLog:
     """An append-only table with one subfolder per batch."""
@@ -30,17 +44,25 @@ class BatchLog:
     def has(self, batch_id: int) -> bool:
         return self.folder.child(batch_id).exists()
 
-    def append(self, batch_id: int, rows: DataFrame, in_order: bool = False) -> None:
-        """Add a batch, unless an earlier attempt already did. An empty batch leaves nothing behind.
+    def append(self, batch_id: int, rows: DataFrame, in_order: bool = False, expected: int | None = None) -> bool:
+        """Add a batch, unless an earlier attempt already did. An empty one leaves nothing, and gives False.
 
         If the partitions of ``rows`` are ``in_order``, a stream that takes a few files at a time keeps it.
+        A batch with another than the ``expected`` number of rows is refused.
         """
-        if not self.has(batch_id):
-            with self.folder.child(batch_id).staged() as pending:
-                if save(rows, pending.path).isEmpty():
-                    pending.discard()
-                elif in_order:
-                    _date_in_order(pending)
+        if self.has(batch_id):
+            return True
+        with self.folder.child(batch_id).staged() as pending:
+            seen = Observation()
+            write_parquet(rows.observe(seen, F.expr("count(*) AS rows")), pending.path)
+            count = seen.get["rows"]
+            if expected not in (None, count):
+                raise IncompleteBatch(f"Batch {batch_id} of {self.folder.path} has {count} rows, not {expected}")
+            if not count:
+                pending.discard()
+            elif in_order:
+                _date_in_order(pending)
+        return count > 0
 
     def read(self) -> DataFrame:
         if not self.folder.exists():
@@ -48,22 +70,46 @@ class BatchLog:
         reader = self.spark.read.schema(self.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder.child(batch_id).path)
+
     def read_latest(self) -> DataFrame:
         """The rows of the last batch only."""
         batches = self.folder.numbered_children()
-        if not batches:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder.child(batches[-1]).path)
+        return self.read_batch(batches[-1]) if batches else no_rows(self.spark, self.schema)
 
     def stream(self, bounded: bool = True, **options: object) -> DataFrame:
-        """The rows as a stream, oldest file first, and if ``bounded`` a limited number of bytes at a time."""
+        """The rows as a stream, oldest file first however old, and if ``bounded`` so many bytes at a time."""
         self.folder.create()
         if bounded:
-            options["maxBytesPerTrigger"] = self.spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+            options["maxBytesPerTrigger"] = batch_bytes_of(self.spark)
+        reader = self.spark.readStream.schema(self.schema).options(maxFileAge=_ANY_AGE, **options)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
 
+class Feeder(ABC):
+    """Copies something that Spark's sources cannot follow, exactly once and in order, to a log that they can."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self._log = BatchLog(spark, path, schema)
+
+    @abstractmethod
+    def catch_up(self) -> None:
+        """Copy what has appeared since the saved progress, in batches of bounded size."""
+
+    def read(self) -> DataFrame:
+        """All that has been copied so far."""
+        return self._shown(self._log.read())
+
+    def stream(self) -> DataFrame:
+        """The same rows, as ``catch_up`` adds them."""
+        return self._shown(self._log.stream())
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 def _date_in_order(folder: OwnFolder) -> None:
     """Date the files a millisecond apart, by partition. Their tasks may have ended in any order."""
     names = sorted(

@@ -21,8 +21,11 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """``msg_offset``, ``sent_at`` and ``payload``, from the earliest message still kept."""
 
-    def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str]) -> None:
-        """Send the ``payload`` of each row, keyed by its ``event_id``, in the given order."""
+    def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str], sent: int | None = None) -> None:
+        """Send the ``payload`` of each row, keyed by its ``event_id``, in the given order.
+
+        A caller that knows how many messages were ``sent`` before spares the topic a look at them.
+        """
 
     def has_published(self, batch_id: int) -> bool:
         """Whether the batch is known to have gone out already."""
@@ -50,10 +53,11 @@ class FolderTopic:
     def knows_batches(self) -> bool:
         return bool(self._log.folder.numbered_children())
 
-    def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str]) -> None:
-        last_offset = self._log.read_latest().agg(F.max("msg_offset")).first()[0] or 0
+    def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str], sent: int | None = None) -> None:
+        if sent is None:
+            sent = self._log.read_latest().agg(F.max("msg_offset")).first()[0] or 0
         envelope = number_rows(messages, order).select(
-            (F.col("position") + last_offset).alias("msg_offset"),
+            (F.col("position") + sent).alias("msg_offset"),
             F.current_timestamp().alias("sent_at"),
             F.col("payload").cast("binary"),
         )
@@ -108,7 +112,7 @@ class KafkaTopic:
     def knows_batches(self) -> bool:
         return False
 
-    def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str]) -> None:
+    def publish(self, batch_id: int, messages: DataFrame, order: Sequence[str], sent: int | None = None) -> None:
         self.to_records(messages, order).write.format("kafka").options(**self.sink_options()).save()
 
 

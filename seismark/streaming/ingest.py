@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from seismark.sources.database import EventDatabase
 from seismark.sources.folders import Folder
 from seismark.sources.store import EventStore
 from seismark.streaming.runner import cached, refuse_foreign_batches, start
-from seismark.streaming.sieve import Sifted, sift
+from seismark.streaming.sieve import Sifted, sift, sifted
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +27,16 @@ MESSAGE_REJECT = (
     "msg_offset bigint, sent_at timestamp, event_id string, reason string, action string, payload binary"
 )
 
+# A redelivered reject is quarantined once.
+_SAME_MESSAGE = ("msg_offset", "sent_at", "payload")
+
+# The counters of a report that go by the reason of a message alone.
+_COUNTERS = {
+    "received": "true",
+    "dropped": f"reason NOT IN {QUARANTINE_REASONS}",
+    "quarantined": f"reason IN {QUARANTINE_REASONS}",
+}
+
 
 class BatchReport(NamedTuple):
     """What became of one batch's messages. ``received`` is the sum of the four outcomes."""
@@ -40,10 +49,9 @@ class BatchReport(NamedTuple):
     inserted: int
 
     @classmethod
-    def of(cls, batch_id: int, by_reason: Counter, inserted: int) -> BatchReport:
-        valid, quarantined = by_reason[None], sum(by_reason[reason] for reason in QUARANTINE_REASONS)
-        dropped = by_reason.total() - valid - quarantined
-        return cls(batch_id, by_reason.total(), dropped, quarantined, valid - inserted, inserted)
+    def of(cls, batch_id: int, totals: Mapping[str, int], inserted: int) -> BatchReport:
+        valid = totals["received"] - totals["dropped"] - totals["quarantined"]
+        return cls(batch_id, **totals, duplicate=valid - inserted, inserted=inserted)
 
 
 def log_report(report: BatchReport) -> None:
@@ -63,8 +71,9 @@ def start_ingestion(
     interval: float | None = INGEST_INTERVAL_SECONDS,
     strict: bool = False,
     on_batch: Callable[[BatchReport], None] = log_report,
+    arrival: Sequence[str] = ("msg_offset",),
 ) -> StreamingQuery:
-    """Store the first valid version of each event, creating the table if it is absent.
+    """Store the first valid version of each event by ``arrival``, creating the table if it is absent.
 
     Messages that cannot be stored go to the quarantine with their bytes. With ``strict``, an event
     without time or position instead fails its batch before anything is written. Each batch is counted
@@ -77,35 +86,36 @@ def start_ingestion(
     quarantine, counts = BatchLog(spark, quarantine_path, MESSAGE_REJECT), ingest_log(spark, checkpoint)
     refuse_foreign_batches(quarantine, checkpoint)
     # Only rejects need their bytes after decoding.
+    envelope = dict.fromkeys(["msg_offset", "sent_at", *arrival])
     judged = as_stored(codec.with_reason(codec.decode(messages))).selectExpr(
-        "msg_offset", "sent_at", *EVENT_FIELDS, "reason", "if(reason IS NULL, NULL, payload) AS payload"
+        *envelope, *EVENT_FIELDS, "reason", "if(reason IS NULL, NULL, payload) AS payload"
     )
 
-    def refuse_if_strict(batch_id: int, by_reason: Counter) -> None:
-        if strict and (incomplete := BatchReport.of(batch_id, by_reason, 0).quarantined):
-            raise ConstraintViolation(f"Batch {batch_id} has {incomplete} events without time or position")
+    def refuse_if_strict(batch_id: int, totals: Mapping[str, int]) -> None:
+        if strict and totals["quarantined"]:
+            raise ConstraintViolation(f"Batch {batch_id} has {totals['quarantined']} events without time or position")
 
     def into_database(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            by_reason = Counter(dict(batch.groupBy("reason").count().collect()))
-            refuse_if_strict(batch_id, by_reason)
-            if by_reason.total() > by_reason[None]:
+            counters = (f"count_if({test}) AS {name}" for name, test in _COUNTERS.items())
+            totals = batch.selectExpr(*counters).first().asDict()
+            refuse_if_strict(batch_id, totals)
+            if rejected := totals["dropped"] + totals["quarantined"]:
                 quarantine.append(batch_id, codec.rejects(batch))
-            events = batch.where("reason IS NULL").select("msg_offset", *EVENT_FIELDS)
-            inserted = target.insert_if_absent(events, ["msg_offset"]) if by_reason[None] else 0
-        report = BatchReport.of(batch_id, by_reason, inserted)
+            events = batch.where("reason IS NULL").select(*arrival, *EVENT_FIELDS)
+            inserted = target.insert_if_absent(events, arrival) if totals["received"] > rejected else 0
+        report = BatchReport.of(batch_id, totals, inserted)
         counts.record(report._asdict())
         on_batch(report)
 
     def into_store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sifted = Sifted.of(batch)
-            refuse_if_strict(batch_id, sifted.received)
-            unseen, count = index.unstored(batch_id, sifted)
-            report = BatchReport.of(batch_id, sifted.received, count)
+        with sifted(batch, arrival, _COUNTERS) as outcome:
+            refuse_if_strict(batch_id, outcome.counts)
+            unseen, count = index.unstored(batch_id, outcome)
+            report = BatchReport.of(batch_id, outcome.counts, count)
             counts.record(report._asdict())
-            if sifted.new_rejects:
-                quarantine.append(batch_id, codec.rejects(sifted.rejects))
+            if outcome.new_rejects:
+                quarantine.append(batch_id, codec.as_rejects(outcome.rejects))
             if count:
                 writer.append_unseen(unseen)
         index.note_written(batch_id)
@@ -118,7 +128,7 @@ def start_ingestion(
     writer = target.as_writer()
     try:
         index = _IdIndex(writer.create(), checkpoint)
-        query = start(sift(judged, ["msg_offset"], index.seeds()), into_store, checkpoint, interval)
+        query = start(sift(judged, _SAME_MESSAGE, index.seeds()), into_store, checkpoint, interval)
     except BaseException:
         writer.lease.release()
         raise
@@ -131,8 +141,8 @@ class _IdIndex:
 
     They can fall out of step only while the job is down: another job adds events, or a crash leaves
     some of a batch stored. On starting after either, the table's ids are fed to the state as a second
-    stream, and batches are checked against the table until one has taken them in. Otherwise the table
-    is never read.
+    stream. A replayed batch is checked against the table instead, as its input was fixed before.
+    Otherwise the table is never read.
     """
 
     def __init__(self, writer: EventStore, checkpoint: str):
@@ -142,21 +152,21 @@ class _IdIndex:
         self._seeds = BatchLog(spark, f"{checkpoint}/seeds", "event_id string")
         stale = begun > ended or not self._in_step.child(writer.revision()).exists()
         self._revision = writer.next_revision()
-        self._checked_until = begun + 1 if stale and not self._table.read().isEmpty() else -1
-        if self._checked_until >= 0:
+        self._seeded_in = begun + 1 if stale and not self._table.read().isEmpty() else -1
+        if self._seeded_in >= 0:
             self._seeds.append(self._revision, self._table.read().select("event_id"))
         self.note_written(-1)
 
     def seeds(self) -> DataFrame:
         return self._seeds.stream(bounded=False)
 
-    def unstored(self, batch_id: int, sifted: Sifted) -> tuple[DataFrame, int]:
+    def unstored(self, batch_id: int, outcome: Sifted) -> tuple[DataFrame, int]:
         """Those new events of a batch that the table lacks, and their number."""
-        if batch_id > self._checked_until or not sifted.new_events:
-            return sifted.events, sifted.new_events
-        absent = measured(without_keys(sifted.events, self._table.read(), ["event_id"]))
+        if batch_id >= self._seeded_in or not outcome.new_events:
+            return outcome.events, outcome.new_events
+        absent = measured(without_keys(outcome.events, self._table.read(), ["event_id"]))
         return absent.table, absent.rows
 
     def note_written(self, batch_id: int) -> None:
-        if batch_id == self._checked_until:
+        if batch_id == self._seeded_in:
             self._in_step.child(self._revision).create()

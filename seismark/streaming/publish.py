@@ -14,14 +14,21 @@ from seismark.settings import POLL_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog, CountLog
 from seismark.sources.folders import Folder
 from seismark.sources.topics import Topic
-from seismark.streaming.runner import cached, refuse_foreign_batches, start
-from seismark.streaming.sieve import Sifted, sift
+from seismark.streaming.runner import refuse_foreign_batches, start
+from seismark.streaming.sieve import sift, sifted
 
 logger = logging.getLogger(__name__)
 
 # ``poll_id`` is text instead where the polls are files.
 FEED_REJECT = "poll_id bigint, feature_index int, event_id string, reason string, raw_text string"
 
+# The counters of a report that go by the reason of a listing alone.
+_COUNTERS = {
+    "failed_polls": f"reason IN {feed.POLL_FAULTS}",
+    "listed": f"reason IS NULL OR reason NOT IN {feed.POLL_FAULTS}",
+    "malformed": f"reason NOT IN {feed.POLL_FAULTS}",
+}
+
 
 class PublishReport(NamedTuple):
     """What became of one batch's polls. ``listed`` is the sum of the three outcomes of a feature."""
@@ -61,23 +68,19 @@ def start_publishing(
     refuse_foreign_batches(quarantine, checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sifted = Sifted.of(batch)
-            report = _report(batch_id, sifted, counts.get(batch_id - 1).get("ids_seen", 0))
+        sent = counts.get(batch_id - 1).get("ids_seen", 0)
+        with sifted(batch, feed.POLL_ORDER, _COUNTERS) as (events, rejects, new_events, new_rejects, totals):
+            repeated = totals["listed"] - totals["malformed"] - new_events
+            report = PublishReport(batch_id, **totals, published=new_events, repeated=repeated, ids_seen=sent + new_events)
             counts.record(report._asdict())
-            if sifted.new_rejects:
-                quarantine.append(batch_id, feed.rejected(sifted.rejects))
-            if sifted.new_events:
+            if new_rejects:
+                quarantine.append(batch_id, feed.rejected(rejects))
+            if new_events:
                 if origins is not None:
-                    origins.append(batch_id, sifted.events.select("event_id", *feed.POLL_ORDER))
-                messages = sifted.events.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
-                topic.publish(batch_id, messages, feed.POLL_ORDER)
+                    origins.append(batch_id, events.select("event_id", *feed.POLL_ORDER))
+                messages = events.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
+                topic.publish(batch_id, messages, feed.POLL_ORDER, sent)
         logger.info("%s", report)
 
-    return start(sift(feed.poll_listings(polls), feed.POLL_ORDER), publish, checkpoint, interval, topic.has_published)
-
-
-def _report(batch_id: int, sifted: Sifted, seen_before: int) -> PublishReport:
-    failed = sum(sifted.received[reason] for reason in feed.POLL_FAULTS)
-    listed, well_formed, new = sifted.received.total() - failed, sifted.received[None], sifted.new_events
-    return PublishReport(batch_id, failed, listed, listed - well_formed, new, well_formed - new, seen_before + new)
+    listings = sift(feed.poll_listings(polls), [*feed.POLL_ORDER, "reason", "raw_text"])
+    return start(listings, publish, checkpoint, interval, topic.has_published)

@@ -1,99 +1,77 @@
-"""Letting each event through once, in one pass over a stream and with only ids in the state."""
+"""Letting each event through once, in one pass over a stream and with only keys in the state.
+
+Spark's own deduplication keeps any of the rows that share a batch, and a running minimum would keep a
+whole row for every id. The two questions are therefore asked apart. ``sift`` asks the state only *which*
+keys are new, and adds a marker for each to the batch. ``sifted`` then finds the first row of each marked
+key by an ordinary aggregation. Both reduce a hot key before their shuffle, run in the JVM and can spill.
+"""
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from seismark.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-_EVENT_KEY = "'event:' || event_id"
+from seismark.streaming.runner import cached
 
 
 class Sifted(NamedTuple):
-    """One batch of ``sift``: first rows of unseen ids, unseen rejects, and counts of all rows by reason."""
+    """One batch: the first rows of unseen ids, the unseen rejects, their numbers, and ``counts`` of all rows."""
 
     events: DataFrame
     rejects: DataFrame
     new_events: int
     new_rejects: int
-    received: Counter
-
-    @classmethod
-    def of(cls, batch: DataFrame) -> Sifted:
-        """Take apart a batch, which should be cached. Valid rows are counted under the reason None."""
-        is_event, is_reject = (F.col("_key").startswith(kind) & F.isnull("_known") for kind in ("event:", "reject:"))
-        # There is one tally for each task of the batch.
-        events, rejects, tallies = batch.agg(
-            F.count_if(is_event), F.count_if(is_reject), F.collect_list("_tally")
-        ).first()
-        received = sum((Counter(dict(json.loads(tally))) for tally in tallies), Counter())
-        own = ("_key", "_known", "_tally")
-        return cls(batch.where(is_event).drop(*own), batch.where(is_reject).drop(*own), events, rejects, received)
+    counts: dict[str, int]
 
 
-def sift(judged: DataFrame, arrival: Sequence[str], known: DataFrame | None = None) -> DataFrame:
-    """Reduce a stream with ``event_id`` and ``reason`` to what ``Sifted`` describes.
+def sift(judged: DataFrame, reject_identity: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """Prepare a stream with ``event_id`` and ``reason`` for ``sifted``.
 
-    Within a batch the lowest ``arrival`` of an id wins. Across batches the earlier batch wins, whatever
-    its positions, so no id comes twice. ``known`` is a stream of ids to shut out from their next batch on.
-
-    Spark's deduplication keeps only keys, but picks any row of a batch, and a stream cannot be sorted.
-    Each batch is therefore reduced first, once before its shuffle, which defuses a hot id, and once after.
+    A row without a reason is known by its id, any other by the columns of its ``reject_identity``.
+    ``known`` is a stream of ids to shut out, from the batch in which they arrive.
     """
-    reject_key = F.concat(F.lit("reject:"), F.sha2(F.to_json(F.struct(*judged.columns)), 256))
-    keyed = judged.withColumns(
-        {
-            "_key": F.when(F.isnull("reason"), F.expr(_EVENT_KEY)).otherwise(reject_key),
-            "_known": F.lit(None).cast("boolean"),
-            # The time is saved with a batch's offsets, so a replayed task names its tally as before.
-            "_tally": F.concat_ws(":", F.lit("tally"), F.unix_micros(F.current_timestamp()), F.spark_partition_id()),
-        }
-    )
-    schema = keyed.schema.toNullable()
-    reduced = (
-        keyed.mapInArrow(partial(_tallied, arrival=arrival), schema)
-        .repartition("_key")
-        .mapInArrow(partial(_reduced, arrival=arrival), schema)
-    )
+    identity = f"sha2(to_json(struct({', '.join(reject_identity)})), 256)"
+    keyed = judged.selectExpr("*", f"if(reason IS NULL, 'event:' || event_id, 'reject:' || {identity}) AS _key")
+    # Both uses read one shuffle, so the input is parsed once. Without the wrapping, each would prune
+    # the columns in its own way and get a shuffle, and a scan, of its own.
+    rows = keyed.selectExpr("array(struct(*)) AS wrapped").hint("repartition").selectExpr("inline(wrapped)")
+
+    # The time is saved with a batch's offsets, so a replay has the same one.
+    sightings = rows.selectExpr("_key", "current_timestamp() AS seen_at")
     if known is not None:
-        reduced = reduced.unionByName(known.selectExpr(f"{_EVENT_KEY} AS _key", "true AS _known"), True)
-    return reduced.dropDuplicates(["_key"])
+        long_ago = "explode(array(timestamp_seconds(0), timestamp_seconds(1)))"
+        sightings = sightings.union(known.selectExpr("'event:' || event_id", long_ago))
+    unseen = sightings.groupBy("_key").agg(F.expr("min(seen_at) = max(seen_at) AS _marker")).where("_marker")
+    return rows.selectExpr("*", "false AS _marker").unionByName(unseen, allowMissingColumns=True)
 
 
-def _tallied(batches: Iterator[pa.RecordBatch], arrival: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    counts, last = Counter(), None
-    for batch in filter(len, batches):
-        counts.update({entry["values"]: entry["counts"] for entry in pc.value_counts(batch["reason"]).to_pylist()})
-        last = batch[:1]
-        yield from _firsts(pa.table(_with(batch, _tally=pa.nulls(len(batch), pa.string()))), arrival)
-    if last is not None:
-        yield _with(last, _key=last["_tally"], _tally=pa.array([json.dumps(list(counts.items()))]))
+@contextmanager
+def sifted(batch: DataFrame, arrival: Sequence[str], counters: Mapping[str, str]) -> Iterator[Sifted]:
+    """Reduce a batch of ``sift``, and keep the outcome at hand for the length of the block.
 
-
-def _reduced(batches: Iterator[pa.RecordBatch], arrival: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        yield from _firsts(pa.Table.from_batches(held), arrival)
-
-
-def _firsts(rows: pa.Table, arrival: Sequence[str]) -> list[pa.RecordBatch]:
-    order = pc.sort_indices(rows, [(name, "ascending") for name in arrival]).to_numpy()
-    _, firsts = np.unique(
-        rows["_key"].combine_chunks().dictionary_encode().indices.to_numpy()[order], return_index=True
+    Within a batch the lowest ``arrival`` of an id wins. Across batches the earlier batch wins, whatever
+    its positions, so no id comes twice. ``counters`` name conditions on the ``reason``. The rows that meet
+    each, repeats included, are observed after the last shuffle, where a retried task cannot count twice.
+    """
+    row = ", ".join(name for name in batch.columns if name not in ("_key", "_marker"))
+    reduced = batch.groupBy("_key").agg(
+        F.expr(f"min_by(struct({row}), struct({', '.join(arrival)})) FILTER (WHERE NOT _marker) AS _first"),
+        F.expr("count_if(NOT _marker) AS _copies"),
+        F.expr("bool_or(_marker) AS _unseen"),
     )
-    return rows.take(order[firsts]).to_batches()
-
-
-def _with(batch: pa.RecordBatch, **replaced: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({name: replaced.get(name, batch[name]) for name in batch.schema.names})
+    is_event, is_reject = "_unseen AND reason IS NULL", "_unseen AND reason IS NOT NULL"
+    with cached(reduced.select("_first.*", "_copies", "_unseen")) as firsts:
+        seen = Observation()
+        firsts.observe(
+            seen,
+            F.expr(f"count_if({is_event}) AS _events"),
+            F.expr(f"count_if({is_reject}) AS _rejects"),
+            *(F.expr(f"coalesce(sum(if({test}, _copies, 0)), 0)").alias(name) for name, test in counters.items()),
+        ).write.format("noop").mode("append").save()
+        counts = seen.get
+        events, rejects = (firsts.where(wanted).drop("_copies", "_unseen") for wanted in (is_event, is_reject))
+        yield Sifted(events, rejects, counts.pop("_events"), counts.pop("_rejects"), counts)

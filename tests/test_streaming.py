@@ -1,6 +1,7 @@
 """Streaming jobs over hand-made batches, with restarts and replays."""
 
 import json
+import os
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from seismark import schemas
 from seismark.jobs import loads
 from seismark.operators.dashboard import trailing
 from seismark.operators.figures import figures
+from seismark.operators.messages import decode
 from seismark.settings import SwarmRule
 from seismark.sources.batches import BatchLog
 from seismark.sources.database import embedded_database
@@ -17,9 +19,9 @@ from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic
 from seismark.streaming.alerts import StrongAlerts
 from seismark.streaming.delays import PublishDelays
-from seismark.streaming.ingest import MESSAGE_REJECT, start_ingestion
+from seismark.streaming.ingest import MESSAGE_REJECT, ingest_log, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
-from seismark.streaming.publish import FEED_REJECT, start_publishing
+from seismark.streaming.publish import FEED_REJECT, publish_log, start_publishing
 from seismark.streaming.runner import finish
 from seismark.streaming.summaries import CellTotals, HourlyFigures, HourlyRollup
 from seismark.streaming.swarms import SlidingSwarms, SwarmSessions
@@ -87,10 +89,31 @@ def test_publishing_keeps_no_event_fields_in_its_state(spark, inbox, tmp_path):
     topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "progress")
     finish(start_publishing(polls, topic, str(tmp_path / "rejects"), checkpoint, interval=None))
     remembered = records(spark.read.format("statestore").load(checkpoint))
-    assert [row["key"] for row in remembered if "tally" not in str(row["key"])] == [{"_key": "event:a"}]
+    assert [row["key"] for row in remembered] == [{"_key": "event:a"}]
     assert "A long title" not in str(remembered)
 
 
+@pytest.mark.parametrize("job", ["publish", "ingest"])
+def test_a_flooding_id_is_sifted_in_one_scan_without_python(spark, inbox, tmp_path, capsys, job):
+    paths, turns = (str(tmp_path / "rejects"), str(tmp_path / "progress")), random.Random(0).sample(range(900), 900)
+    ids = {turn: "hot" if turn % 3 else str(turn % 30) for turn in turns}
+    if job == "publish":
+        polls = inbox(schemas.POLL).deliver(*(poll(turn, [feature(ids[turn], mag=turn)]) for turn in turns))
+        finish(query := start_publishing(polls, topic := FolderTopic(spark, str(tmp_path / "topic")), *paths, None))
+        kept, counts = decode(topic.read()), publish_log(spark, paths[1]).read().select("published", "repeated")
+    else:
+        log = inbox(schemas.MESSAGE).deliver(*(message(turn, event(ids[turn], magnitude=turn)) for turn in turns))
+        finish(query := start_ingestion(log, store := EventStore(spark, str(tmp_path / "store")), *paths, None))
+        kept, counts = store.events.read(), ingest_log(spark, paths[1]).read().select("inserted", "duplicate")
+    assert dict(tuples(kept, "event_id", "magnitude")) == {ids[turn]: turn for turn in reversed(range(900))}
+    assert tuples(counts) == [(11, 889)] and spark.read.format("statestore").load(paths[1]).count() == 11
+
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "ReusedExchange" in plan and query.lastProgress.numInputRows == 900
+    assert not [step for step in ("Python", "Arrow", "Pandas") if step in plan]
+
+
 class TestIngestion:
     @pytest.fixture
     def store(self, spark, tmp_path):
@@ -184,6 +207,16 @@ class TestIngestion:
         assert tuples(store.events.read(), "event_id", "magnitude") == [("a", 3), ("b", 3), ("backfilled", 3), ("c", 9)]
         assert BatchLog(spark, str(tmp_path / "rejects"), MESSAGE_REJECT).read().count() == 1
 
+    def test_a_file_with_an_old_date_that_lands_after_a_restart_counts(self, spark, inbox, store, ingest, tmp_path):
+        log, topic = inbox(schemas.MESSAGE), FolderTopic(spark, str(tmp_path / "inbox"))
+        log.deliver(message(1, event("a")))
+        ingest(topic.stream(), store)
+        log.deliver(message(2, event("restored")), message(3, b"?"))
+        for file in (tmp_path / "inbox" / "1").iterdir():
+            os.utime(file, (0, file.stat().st_mtime - 366 * 86400))
+        assert ingest(topic.stream(), store) == [(1, 2, 1, 0, 0, 1)]
+        assert tuples(store.events.read(), "event_id") == [("a",), ("restored",)]
+
     def test_into_a_database(self, spark, inbox, ingest):
         messages = inbox(schemas.MESSAGE).deliver(message(2, event("a")), message(1, event("a", magnitude=4.6)))
         with embedded_database(spark) as database:
