@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.functions.magnitudes import STRONG
-from seismark.functions.times import utc_date
+from seismark.functions.times import hour_number, hour_start, utc_date
 from seismark.jobs import loads
 from seismark.operators import reports, staging
+from seismark.operators.keys import join_lookup
 from seismark.operators.ordering import number_rows
 from seismark.operators.validation import valid_rows
 from seismark.plans import CAPTURE_CLOCK, copy_of_events, new_store
@@ -24,9 +25,13 @@ from seismark.session import materialize, run_folder
 from seismark.settings import WINDOW_HOURS
 from seismark.sources import layout
 from seismark.sources.captures import read_capture
+from seismark.sources.commits import TableChanges
 from seismark.sources.compaction import files_by_date
 from seismark.sources.database import open_database
 from seismark.sources.folders import save
+from seismark.sources.store import EventStore
+from seismark.streaming.runner import finish
+from seismark.streaming.summaries import HourlyRollup
 
 _LOAD_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 
@@ -71,17 +76,52 @@ def latest_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.merge_revisions(new_store(spark, "upsert"), events, staged)
 
 
-def store_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Load the staged rows in several appends, merge the small files in place, load again, and total by date."""
-    store = copy_of_events(spark, data_dir, "compaction")
-    staged, batch = read_capture(spark, data_dir, "staged_quakes"), F.col("batch_id")
-    shares = [part / appends for part in range(1, appends)]
+def _load_in_appends(store: EventStore, staged: DataFrame, appends: int) -> None:
+    batch, shares = F.col("batch_id"), [part / appends for part in range(1, appends)]
     remaining = staged
     for cut in staged.agg(F.percentile_approx(batch, shares)).first()[0] or ():
         loads.load_staged(store, remaining.where(batch <= cut))
         remaining = staged.where(batch > cut)
     loads.load_staged(store, remaining)
 
+
+def store_change_stream(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """Follow the event table through loads and compactions, and return each row received with its phase.
+
+    The phases are a first copy, several appends of the earlier staged batches, a compaction, and a load
+    of all staged rows that is compacted before the consumer sees it. A new consumer resumes after each.
+    """
+    store, staged = copy_of_events(spark, data_dir, "changes"), read_capture(spark, data_dir, "staged_quakes")
+    rollup, phase_ends = HourlyRollup(spark, f"{store.root}/consumer/hours"), []
+
+    def catch_up() -> DataFrame:
+        changes = TableChanges(store.commits, f"{store.root}/consumer/received")
+        changes.catch_up()
+        finish(rollup.start(changes.stream(), interval=None))
+        phase_ends.append(changes.last_commit)
+        return changes.read()
+
+    catch_up()
+    lowest, highest = staged.agg(F.zeroifnull(F.min("batch_id")), F.zeroifnull(F.max("batch_id"))).first()
+    _load_in_appends(store, staged.where(F.col("batch_id") <= (lowest + highest) // 2), appends)
+    catch_up()
+    store.compact()
+    catch_up()
+    loads.load_staged(store, staged)
+    store.compact()
+    received = catch_up().withColumn("hour_start", hour_start(hour_number("event_time")))
+
+    phase = F.coalesce(*(F.when(F.col("commit_id") <= end, number) for number, end in enumerate(phase_ends, 1)))
+    hours = rollup.read().selectExpr("hour_start", "total_events AS hour_events")
+    counted = join_lookup(received, hours, ["hour_start"], "left")
+    return counted.select("event_id", phase.alias("phase"), "magnitude", "event_time", "hour_events")
+
+
+def store_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """Load the staged rows in several appends, merge the small files in place, load again, and total by date."""
+    store, staged = copy_of_events(spark, data_dir, "compaction"), read_capture(spark, data_dir, "staged_quakes")
+    _load_in_appends(store, staged, appends)
+
     def files(name: str) -> DataFrame:
         return materialize(files_by_date(store.events).select("event_date", F.col("files").alias(name)))
 

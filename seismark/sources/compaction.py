@@ -2,70 +2,103 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions.times import utc_date
 from seismark.session import WRITE_DEFAULTS, default_settings
-from seismark.sources.events import EventTable
+from seismark.sources.events import DATE_PREFIX, EventTable, date_folders
 from seismark.sources.folders import Folder
 from seismark.sources.layout import ROWS_PER_FILE, CopyMismatch, fingerprint
+from seismark.sources.leases import WriterConflict
 
 
 class Compaction(NamedTuple):
-    """Rewrites dates of ``table`` by way of ``work``. The caller must be the table's only writer.
+    """Rewrites dates of ``table`` by way of ``work``, for as long as ``confirm`` vouches for the right to write.
 
-    The merged files are written and verified under ``work/<run>/new``. Each date then changes places
-    with its old folder, by two renames between which readers miss that date. The old files end up in
-    ``work/<run>/old``, and may be deleted once nobody reads them.
+    The merged files are written and verified under ``work/<run>/new``, with a list of the files that they
+    replace. A date that still has exactly those then changes places with its old folder, by two renames
+    between which readers miss that date. The old files end up in ``work/<run>/old``, and may be deleted
+    once nobody reads them.
     """
 
     table: EventTable
     work: Folder
+    confirm: Callable[[], None]
 
     def run(self, rows_per_file: int = ROWS_PER_FILE) -> int:
-        """Rewrite the dates that have more files than their rows need; return how many."""
+        """Rewrite the dates that have more files than their rows need; return how many.
+
+        Raises ``WriterConflict``, and loses no row, if another writer gets in meanwhile.
+        """
         spark = self.table.spark
         pieces = F.ceil(F.col("event_count") / rows_per_file)
         wasteful = files_by_date(self.table).where(F.col("files") > pieces)
         # One entry for each date.
-        wanted = dict(wasteful.select(F.unix_date("event_date"), pieces).collect())
+        wanted = dict(wasteful.select(F.col("event_date").cast("string"), pieces).collect())
         if not wanted:
             return 0
 
-        events = self.table.read_days(wanted)
-        sizes = F.broadcast(spark.createDataFrame(wanted.items(), "day int, pieces bigint"))
+        dates = [DATE_PREFIX + day for day in wanted]
+        events = self.table.read_with_commits(dates)
+        sizes = F.broadcast(spark.createDataFrame(wanted.items(), "day string, pieces bigint"))
         arranged = (
             events.withColumn("event_date", utc_date("event_time"))
-            .join(sizes, F.unix_date("event_date") == F.col("day"))
+            .join(sizes, F.col("event_date") == F.col("day").cast("date"))
             .repartition(sum(wanted.values()), "event_date", F.pmod(F.xxhash64("event_id"), "pieces"))
             .drop("day", "pieces")
             .sortWithinPartitions("event_date", "event_time", "event_id")
         )
+        replaced = _files_read(events)
         number = max(self.work.numbered_children(), default=-1) + 1
         with self.work.child(number).staged() as pending:
             with default_settings(spark, WRITE_DEFAULTS):
                 arranged.write.partitionBy("event_date").parquet(f"{pending.path}/new")
-            if fingerprint(EventTable(spark, f"{pending.path}/new", by_date=True).read()) != fingerprint(events):
+            merged = EventTable(spark, f"{pending.path}/new", by_date=True).read_with_commits(dates)
+            if fingerprint(merged) != fingerprint(events):
                 raise CopyMismatch(f"The merged files of {self.table} differ from the old ones")
-        self.finish()
+            pending.child("replaced.json").write_text(json.dumps(replaced))
+            self.confirm()
+        if overtaken := self.finish():
+            raise WriterConflict(f"Another job wrote to {self.table} meanwhile; left alone: {', '.join(overtaken)}")
         return len(wanted)
 
-    def finish(self) -> None:
-        """Put in place whatever the latest run verified, if it was interrupted before that."""
+    def finish(self) -> list[str]:
+        """Put in place what the latest run verified; return the dates that have changed since, and so stay."""
+        overtaken = []
         for number in self.work.numbered_children()[-1:]:
-            new, old = (self.work.child(f"{number}/{part}") for part in ("new", "old"))
-            for name in sorted(name for name in new.child_names() if name.startswith("event_date=")):
-                live = self.table.folder.child(name)
+            new, old, listed = (self.work.child(f"{number}/{part}") for part in ("new", "old", "replaced.json"))
+            replaced = json.loads(listed.read_text()) if (dates := date_folders(new)) else {}
+            for name in dates:
+                self.confirm()
                 if not old.child(name).exists():
+                    if self.table.folder.child(name).data_files() != replaced[name]:
+                        overtaken.append(name)
+                        continue
                     old.create()
-                    live.move_to(old.child(name))
-                new.child(name).move_to(self.table.folder.child(name))
+                    self.table.folder.child(name).move_to(old.child(name))
+                # A file that slipped in between the look and the move goes back with the merged ones.
+                for late in set(old.child(name).data_files()).difference(replaced[name]):
+                    old.child(f"{name}/{late}").move_to(new.child(f"{name}/{late}"))
+                new.child(name).merge_into(self.table.folder.child(name))
+        return overtaken
 
 
 def files_by_date(table: EventTable) -> DataFrame:
     """The ``event_count`` of each ``event_date``, and the number of ``files`` that hold its rows."""
     located = table.read().select(utc_date("event_time").alias("event_date"), F.input_file_name().alias("file"))
     return located.groupBy("event_date").agg(F.count("*").alias("event_count"), F.count_distinct("file").alias("files"))
+
+
+def _files_read(events: DataFrame) -> dict[str, list[str]]:
+    """The sorted names of the files behind ``events``, by date folder."""
+    found = defaultdict(list)
+    for folder, name in sorted(unquote(uri).rsplit("/", 2)[1:] for uri in events.inputFiles()):
+        found[folder].append(name)
+    return found

@@ -15,8 +15,7 @@ from seismark.functions.times import as_utc, hours_before, utc_date
 from seismark.session import no_rows
 from seismark.sources.folders import Folder
 
-_DATE_PREFIX = "event_date="
-_EPOCH = date(1970, 1, 1)
+DATE_PREFIX = "event_date="
 
 
 class Readiness(NamedTuple):
@@ -86,10 +85,10 @@ class EventTable(StoredEvents):
         # Files are listed once per read, and never change.
         return self.read(since)
 
-    def read_days(self, days: Collection[int]) -> DataFrame:
-        """The events of some UTC dates, given as days since the epoch."""
-        events = self._in_dates(lambda day: (day - _EPOCH).days in days)
-        return events.where(F.unix_date("event_date").isin(list(days))).drop("event_date")
+    def read_with_commits(self, folders: Collection[str], file_pattern: str = "*") -> DataFrame:
+        """The events in some ``date_folders``, each with the ``commit_id`` of the append that stored it."""
+        reader = self.spark.read.schema(f"{schemas.STORED_EVENT}, commit_id bigint")
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in folders), pathGlobFilter=file_pattern)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self._schema)
@@ -98,16 +97,20 @@ class EventTable(StoredEvents):
         """At least the events of the wanted dates, with their ``event_date``."""
         if not self._by_date:
             return self._reader().parquet(self.folder.path).withColumn("event_date", utc_date("event_time"))
-        names = (name for name in self.folder.child_names() if name.startswith(_DATE_PREFIX))
-        paths = [f"{self.folder.path}/{name}" for name in names if _may_be_wanted(name, is_wanted)]
+        paths = [f"{self.folder.path}/{name}" for name in date_folders(self.folder) if _may_be_wanted(name, is_wanted)]
         if not paths:
             return no_rows(self.spark, self._schema)
         return self._reader().option("basePath", self.folder.path).parquet(*paths)
 
 
+def date_folders(folder: Folder) -> list[str]:
+    """The sorted names of the folders that hold one date each."""
+    return sorted(name for name in folder.child_names() if name.startswith(DATE_PREFIX))
+
+
 def _may_be_wanted(folder_name: str, is_wanted: Callable[[date], bool]) -> bool:
     try:
-        return is_wanted(date.fromisoformat(folder_name.removeprefix(_DATE_PREFIX)))
+        return is_wanted(date.fromisoformat(folder_name.removeprefix(DATE_PREFIX)))
     except ValueError:
         # No range is checked on the way in, so a year can lie beyond those that Python knows.
         return True

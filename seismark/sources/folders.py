@@ -48,6 +48,18 @@ class Folder:
             raise OSError(f"Could not move {self.path} to {target.path}")
         self.path, self._path = target.path, target._path
 
+    def merge_into(self, target: Folder) -> None:
+        """Move this folder's data files into ``target``, or the whole folder if there is none yet."""
+        if target.exists():
+            for name in self.data_files():
+                self.child(name).move_to(target.child(name))
+        else:
+            self.move_to(target)
+
+    def data_files(self) -> list[str]:
+        """The sorted names in this folder that Spark's readers do not pass over."""
+        return sorted(name for name in self.child_names() if name[0] not in "._")
+
     def child_names(self) -> list[str]:
         """The names of the files and folders directly inside this one."""
         if not self.exists():

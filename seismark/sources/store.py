@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import copy
 import hashlib
-import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.functions.times import as_utc, utc_date
 from seismark.operators.keys import Measured, first_per_key, measured, without_keys
 from seismark.operators.validation import BROKEN_RULE, is_valid
-from seismark.session import WRITE_DEFAULTS, default_settings
+from seismark.session import default_settings
 from seismark.sources.batches import BatchLog, VersionedTables
+from seismark.sources.commits import CommitLog
 from seismark.sources.compaction import Compaction
-from seismark.sources.events import EventTable
+from seismark.sources.events import DATE_PREFIX, EventTable
 from seismark.sources.folders import Folder
 from seismark.sources.layout import ROWS_PER_FILE
 from seismark.sources.leases import Lease
 
+_TABLE = "/raw/events"
+
 
 class EventStore:
     """Everything that one installation keeps under ``root``.
@@ -43,18 +45,25 @@ class EventStore:
         self.raw_namespace = f"{name}_raw"
         self.analytics_namespace = f"{name}_analytics"
         self.table_name = f"{self.raw_namespace}.events"
-        self.events = EventTable(spark, f"{self.root}/raw/events", by_date=True)
+        self.events = EventTable(spark, self.root + _TABLE, by_date=True)
+        self.commits = CommitLog(self.events, Folder(spark, f"{self.root}/raw/commits"))
         self.lease: Lease | None = None
         self._results: dict[str, VersionedTables] = {}
         self._revisions = Folder(spark, f"{self.root}/raw/revisions")
-        self._compaction = Compaction(self.events, Folder(spark, f"{self.root}/raw/compactions"))
+
+    @classmethod
+    def holding(cls, spark: SparkSession, table_path: str) -> EventStore | None:
+        """The store whose event table lies at ``table_path``, if that is the place of one."""
+        path = Folder(spark, table_path).path
+        return cls(spark, path.removesuffix(_TABLE)) if path.endswith(_TABLE) else None
 
     def as_writer(self) -> EventStore:
         """This store with the sole right to write, until its ``lease`` is released."""
         writer = copy.copy(self)
         writer.lease = Lease(self.spark, f"{self.root}/raw/writers")
         try:
-            self._compaction.finish()
+            writer._compaction().finish()
+            writer._register(writer.commits.finish())
         except BaseException:
             writer.lease.release()
             raise
@@ -134,7 +143,7 @@ class EventStore:
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
         """Merge the files of the dates that have needlessly many; return the number of those dates."""
         with self.writing() as writer:
-            rewritten = writer._compaction.run(rows_per_file)
+            rewritten = writer._compaction().run(rows_per_file)
         if self.spark.catalog.tableExists(self.table_name):
             self.spark.catalog.refreshTable(self.table_name)
         return rewritten
@@ -190,17 +199,14 @@ class EventStore:
         dated = events.selectExpr(*typed).withColumn(
             "event_date", F.when(is_valid(), utc_date("event_time")).otherwise(broken)
         )
-        # Ranges of time gather a quiet date in one file and spread a busy one over many tasks.
-        order = ("event_date", "event_time", "event_id")
-        seen, dates = Observation(), F.collect_set(F.col("event_date").cast("string")).alias("dates")
-        ranged = dated.repartitionByRange(*order).observe(seen, dates)
-        writer = ranged.sortWithinPartitions(*order).write.partitionBy("event_date")
-        # Hadoop commits all files that it finds under the attempt's number, which is otherwise
-        # always 0. Those of a load that was killed just before its commit would be stored twice.
-        writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
-        with default_settings(events.sparkSession, WRITE_DEFAULTS):
-            writer.mode("append").parquet(self.events.folder.path)
-        if written := seen.get.get("dates"):
-            partitions = " ".join(f"PARTITION (event_date = '{day}')" for day in written)
+        self._register(self.commits.append(dated, self.lease.confirm))
+
+    def _register(self, date_folders: Sequence[str]) -> None:
+        """Tell the catalog of the dates that have gained files."""
+        if date_folders and self.spark.catalog.tableExists(self.table_name):
+            partitions = " ".join(f"PARTITION (event_date = '{name[len(DATE_PREFIX) :]}')" for name in date_folders)
             self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}", {"name": self.table_name})
             self.spark.catalog.refreshTable(self.table_name)
+
+    def _compaction(self) -> Compaction:
+        return Compaction(self.events, Folder(self.spark, f"{self.root}/raw/compactions"), self.lease.confirm)
