@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from seismark import schemas, settings
 from seismark.jobs import loads
@@ -17,11 +18,12 @@ from seismark.plans.catalog import all_queries
 from seismark.session import build_session
 from seismark.settings import DashboardSettings, SwarmRule
 from seismark.sources import layout
-from seismark.sources.batches import BatchLog
+from seismark.sources.batches import BatchLog, Feeder
+from seismark.sources.commits import TableChanges
 from seismark.sources.database import SETTINGS_PREFIX, EventDatabase, configured_database
 from seismark.sources.events import StoredEvents
-from seismark.sources.feed_files import stream_feed_documents
 from seismark.sources.folders import write_parquet
+from seismark.sources.intake import MessageFiles
 from seismark.sources.store import EventStore
 from seismark.sources.topics import open_topic
 from seismark.streaming.alerts import StrongAlerts
@@ -30,10 +32,10 @@ from seismark.streaming.ingest import MESSAGE_REJECT, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.refresh import start_refreshing
-from seismark.streaming.runner import finish
+from seismark.streaming.runner import finish, start_feeding
 from seismark.streaming.summaries import CellTotals, HourlyFigures, HourlyRollup
 from seismark.streaming.swarms import SlidingSwarms, SwarmSessions
-from seismark.streaming.system import catch_up
+from seismark.streaming.system import catch_up, feed_files, intake_ledger, message_files
 
 Options = argparse.Namespace
 
@@ -52,30 +54,61 @@ _FOLLOWERS = {
 _FOLDER_SCHEMAS = {"polls": schemas.POLL, "staged": schemas.STAGED_EVENT, "events": schemas.STORED_EVENT}
 
 
+class _Inputs:
+    """Opens the input streams of a command, and holds the timers of those that have to be fed."""
+
+    def __init__(self, spark: SparkSession, options: Options):
+        self._spark, self._options = spark, options
+        self.timers: list[StreamingQuery] = []
+
+    def stream(self, kind: str) -> DataFrame:
+        address = getattr(self._options, kind)
+        if kind == "topic":
+            return open_topic(self._spark, address).stream()
+        # A live table is followed by its commits, as its files come and go with compaction.
+        if kind == "events" and (store := EventStore.holding(self._spark, address)):
+            return self._fed(TableChanges(store.commits, f"{self._options.out}/received"))
+        return BatchLog(self._spark, address, _FOLDER_SCHEMAS[kind]).stream()
+
+    def polls(self) -> DataFrame:
+        return self._files_or("polls", feed_files, self._options.documents)
+
+    def messages(self) -> DataFrame:
+        return self._files_or("topic", message_files, self._options.message_files)
+
+    def _files_or(self, kind: str, intake: Callable[..., Feeder], folder: str | None) -> DataFrame:
+        if folder is None:
+            return self.stream(kind)
+        return self._fed(intake(folder, _store(self._spark, self._options), self._options.intake_bytes))
+
+    def _fed(self, feeder: Feeder) -> DataFrame:
+        self.timers += start_feeding(feeder, self._options.interval)
+        return feeder.stream()
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a named query over a folder of captured tables."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.out:
-        write_parquet(result, options.out)
-    else:
-        result.show(options.rows, truncate=40)
+    _hand_over(all_queries()[options.name](spark, options.data), options)
 
 
 def publish(spark: SparkSession, options: Options) -> None:
     """Turn feed polls into one message per new event."""
     store, topic = _store(spark, options), open_topic(spark, options.topic)
     quarantine, checkpoint = store.quarantine_path("feed"), store.progress_path("publish")
-    finish(start_publishing(_polls(spark, options), topic, quarantine, checkpoint, options.interval))
+    inputs = _Inputs(spark, options)
+    finish(start_publishing(inputs.polls(), topic, quarantine, checkpoint, options.interval), *inputs.timers)
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
-    """Store the first valid version of each event in a topic."""
-    store, messages = _store(spark, options), open_topic(spark, options.topic).stream()
+    """Store the first valid version of each event in a topic, or in a folder of saved messages."""
+    store, inputs = _store(spark, options), _Inputs(spark, options)
     # Each kind of ingestion keeps its own progress, and so its own numbering of batches.
-    suffix = "" if options.into == "table" else f"-{options.into}"
-    quarantine, checkpoint = store.quarantine_path(f"messages{suffix}"), store.progress_path(f"ingest{suffix}")
+    suffix = ("-files" if options.message_files else "") + ("" if options.into == "table" else f"-{options.into}")
+    paths = store.quarantine_path(f"messages{suffix}"), store.progress_path(f"ingest{suffix}")
     target = _database(spark) if options.into == "database" else store
-    finish(start_ingestion(messages, target, quarantine, checkpoint, options.interval, options.strict))
+    arrival = MessageFiles.ARRIVAL if options.message_files else ["msg_offset"]
+    ingestion = start_ingestion(inputs.messages(), target, *paths, options.interval, options.strict, arrival=arrival)
+    finish(ingestion, *inputs.timers)
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
@@ -90,20 +123,33 @@ def refresh(spark: SparkSession, options: Options) -> None:
 
 def run(spark: SparkSession, options: Options) -> None:
     """Publish, ingest and detect swarms in one go, each stage resuming where it stopped."""
-    topic = open_topic(spark, options.topic)
-    catch_up(_polls(spark, options), topic, _store(spark, options), _clock(options), _rule(options)).show()
+    polls, topic = _Inputs(spark, options).polls(), open_topic(spark, options.topic)
+    catch_up(polls, topic, _store(spark, options), _clock(options), _rule(options)).show()
 
 
 def follow(spark: SparkSession, options: Options) -> None:
     """Keep one derived table up to date from its input streams."""
-    job_type, inputs = _FOLLOWERS[options.job]
-    if missing := [f"--{name}" for name in inputs if getattr(options, name) is None]:
+    job_type, kinds = _FOLLOWERS[options.job]
+    if missing := [f"--{name}" for name in kinds if getattr(options, name) is None]:
         raise SystemExit(f"{options.job} needs {' and '.join(missing)}")
-    job = job_type(spark, options.out)
-    finish(job.start(*(_stream(spark, name, getattr(options, name)) for name in inputs), interval=options.interval))
+    job, inputs = job_type(spark, options.out), _Inputs(spark, options)
+    finish(job.start(*map(inputs.stream, kinds), interval=options.interval), *inputs.timers)
     job.read().show()
 
 
+def changes(spark: SparkSession, options: Options) -> None:
+    """Copy each row that is committed to the event table, once, to a folder that consumers can follow."""
+    received = TableChanges(_store(spark, options).commits, options.out)
+    finish(*start_feeding(received, options.interval))
+    print(f"Received up to commit {received.last_commit}")
+
+
+def ledger(spark: SparkSession, options: Options) -> None:
+    """List the response files and message files that have been taken in, those with a fault first."""
+    entries = intake_ledger(_store(spark, options))
+    _hand_over(entries.orderBy("status", "source", "file_name"), options)
+
+
 def load(spark: SparkSession, options: Options) -> None:
     """Add staged rows to the event table."""
     store, staged = _store(spark, options), spark.read.schema(schemas.STAGED_EVENT).parquet(options.staged)
@@ -151,6 +197,13 @@ def export(spark: SparkSession, options: Options) -> None:
     write_parquet(_database(spark).read(), options.out)
 
 
+def _hand_over(result: DataFrame, options: Options) -> None:
+    if options.out:
+        write_parquet(result, options.out)
+    else:
+        result.show(options.rows, truncate=40)
+
+
 def _store(spark: SparkSession, options: Options) -> EventStore:
     return EventStore(spark, options.store, options.namespace)
 
@@ -166,18 +219,6 @@ def _events(spark: SparkSession, options: Options) -> StoredEvents:
     return _database(spark) if options.source == "database" else _store(spark, options).events
 
 
-def _stream(spark: SparkSession, kind: str, address: str) -> DataFrame:
-    if kind == "topic":
-        return open_topic(spark, address).stream()
-    return BatchLog(spark, address, _FOLDER_SCHEMAS[kind]).stream()
-
-
-def _polls(spark: SparkSession, options: Options) -> DataFrame:
-    if options.documents:
-        return stream_feed_documents(spark, options.documents, options.document_bytes)
-    return _stream(spark, "polls", options.polls)
-
-
 def _clock(options: Options) -> datetime:
     return options.as_of or datetime.now(UTC)
 
@@ -210,7 +251,23 @@ def _add_feed(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--polls", help="folder of Parquet files with one row per poll")
     source.add_argument("--documents", help="folder of GeoJSON files, one per poll, in order of name")
-    parser.add_argument("--document-bytes", type=_positive, help="take --documents by age, this many bytes at a time")
+    _add_intake(parser)
+
+
+def _add_messages(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="kafka://servers/name, or a folder")
+    source.add_argument("--message-files", help="folder of files with one message per line, in order of name")
+    _add_intake(parser)
+
+
+def _add_intake(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--intake-bytes", type=_positive, help="take in loose files this many bytes at a time")
+
+
+def _add_result(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--out", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
 
 def _add_clock(parser: argparse.ArgumentParser) -> None:
@@ -250,19 +307,19 @@ def build_parser() -> argparse.ArgumentParser:
             add_group(subparser)
         return subparser
 
-    named = command(query)
+    named = command(query, _add_result)
     named.add_argument("name", choices=all_queries(), metavar="NAME")
     named.add_argument("--data", required=True, help="folder of captured tables")
-    named.add_argument("--out", help="write the result to this new folder instead of showing it")
-    named.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     command(publish, _add_feed, _add_topic, _add_store, _add_interval(settings.POLL_INTERVAL_SECONDS))
-    ingesting = command(ingest, _add_topic, _add_store, _add_interval(settings.INGEST_INTERVAL_SECONDS))
+    ingesting = command(ingest, _add_messages, _add_store, _add_interval(settings.INGEST_INTERVAL_SECONDS))
     ingesting.add_argument("--into", choices=("table", "database"), default="table")
     ingesting.add_argument("--strict", action="store_true", help="fail on an event without time or position")
     refreshing = command(refresh, _add_source, _add_clock, _add_rule, _add_interval(settings.REFRESH_INTERVAL_SECONDS))
     refreshing.add_argument("--window-hours", type=_positive, default=DashboardSettings.window_hours)
-    command(run, _add_feed, _add_topic, _add_store, _add_clock, _add_rule)
+    command(run, _add_feed, _add_topic, _add_store, _add_clock, _add_rule).set_defaults(interval=None)
+    command(changes, _add_store, _add_out, _add_interval(settings.INGEST_INTERVAL_SECONDS))
+    command(ledger, _add_store, _add_result)
 
     following = command(follow, _add_out, _add_interval(settings.INGEST_INTERVAL_SECONDS))
     following.add_argument("job", choices=_FOLLOWERS)

@@ -1,38 +1,167 @@
-"""Feed responses saved as one GeoJSON file each, read as polls.
+"""Taking in folders of loose files: saved feed responses, and dumps of a topic.
 
-A file's whole name is its ``poll_id``, so polls are ordered by name, code point by code point. Spark
-skips files that are empty or whose names begin with a dot or an underscore, which lets a collector
-write a file under such a name and then rename it.
+An intake works off a ``Manifest`` batch by batch. It copies what it reads to an ordered Parquet log, which
+streaming jobs follow, and enters every file in a ledger. What the jobs get therefore depends neither on
+the size of the batches nor on the files' dates, and a replay needs none of the files.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Spark gives the name as part of a URI, in which a plus sign stands for itself.
-_AS_POLL = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS poll_id",
-    "0L AS run_id",
-    "_metadata.file_modification_time AS polled_at",
-    "200 AS http_status",
-    "value AS body",
-)
+from seismark import schemas
+from seismark.functions.documents import utf8_text, with_parsed
+from seismark.operators.feed import parse_polls
+from seismark.session import run_folder
+from seismark.sources.batches import BatchLog, Feeder, batch_bytes_of
+from seismark.sources.folders import Folder
+from seismark.sources.manifests import Manifest
 
-# By default, a stream ignores a file that is dated a week before the newest one.
-_ANY_AGE = "36500d"
+_ENTRY = "file_name string, status string, records bigint, bytes bigint, run int"
 
 
-def read_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All saved responses in ``folder``."""
-    return spark.read.text(folder, wholetext=True).selectExpr(*_AS_POLL)
+class FileIntake(Feeder):
+    """Takes in every file of ``folder`` once, whatever its name, size or date, and keeps its progress under ``path``.
+
+    A batch holds ``batch_bytes`` before its last piece; by default, what the session allows any stream.
+    Files that are found together go in the order of their names, and after all that were found earlier.
+    """
+
+    _schema: str
+    _by_lines: bool
+
+    def __init__(self, spark: SparkSession, folder: str, path: str, batch_bytes: int | None = None):
+        super().__init__(spark, f"{path}/rows", f"{self._schema}, bytes bigint")
+        limit = batch_bytes or batch_bytes_of(spark)
+        self._manifest = Manifest(spark, folder, f"{path}/manifest", limit, self._by_lines)
+        self._path, self._entries = path, BatchLog(spark, f"{path}/ledger", _ENTRY)
+        self._next_batch: int | None = None
+
+    @abstractmethod
+    def _rows(self, pieces: DataFrame) -> DataFrame:
+        """What the log keeps of some pieces: at least one row each, one of which has the piece's ``bytes``."""
+
+    @abstractmethod
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        """``file_name``, ``status``, ``records`` and ``bytes`` of the files in one batch of the log."""
+
+    def catch_up(self) -> None:
+        if self._next_batch is None:
+            self._work_off()
+        if self._manifest.extend(self._next_batch):
+            self._work_off()
+
+    def ledger(self) -> DataFrame:
+        return read_ledger(self.spark, self._path)
+
+    @cached_property
+    def _run(self) -> int:
+        runs = Folder(self.spark, f"{self._path}/runs")
+        number = max(runs.numbered_children(), default=0) + 1
+        runs.child(number).create()
+        return number
+
+    def _work_off(self) -> None:
+        """Do what is missing of the latest listing. A batch is done once the ledger has it."""
+        self._next_batch, run, batches = None, F.lit(self._run), self._manifest.latest_batches()
+        for batch in (batch for batch in batches if not self._entries.has(batch.batch_id)):
+            self._log.append(batch.batch_id, self._rows(self._manifest.read(batch)), in_order=True)
+            judged = self._judged(self._log.read_batch(batch.batch_id))
+            self._entries.append(batch.batch_id, judged.withColumn("run", run).hint("rebalance"))
+        self._next_batch = batches[-1].batch_id + 1 if batches else 0
+
+
+class FeedFiles(FileIntake):
+    """Feed responses saved as one GeoJSON file each, read as polls whose ``poll_id`` is the whole file name.
+
+    A file that is empty, is not UTF-8 or has gone since it was listed becomes a failed poll.
+    """
 
+    _schema = "poll_id string, run_id bigint, polled_at timestamp, http_status int, body string"
+    _by_lines = False
 
-def stream_feed_documents(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The responses in ``folder`` as they land. Each batch takes all new files, whatever their dates.
+    def _rows(self, pieces: DataFrame) -> DataFrame:
+        return pieces.withColumn("body", utf8_text(F.get("records.content", 0))).selectExpr(
+            "file_name AS poll_id",
+            "0L AS run_id",
+            "modified AS polled_at",
+            "if(records IS NULL, NULL, 200) AS http_status",
+            "body",
+            "length AS bytes",
+        )
 
-    With ``max_bytes`` a backlog is cut into batches by modification time, the only order that Spark's
-    source knows. Each id still goes out once, but from its first file only if the times follow the names.
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("bytes")
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        return parse_polls(rows).selectExpr(
+            "poll_id AS file_name",
+            "if(http_status IS NULL, 'missing', if(poll_fault IS NULL, 'read', 'quarantined')) AS status",
+            "coalesce(array_size(features), 0L) AS records",
+            "bytes",
+        )
+
+
+class MessageFiles(FileIntake):
+    """Messages saved one to a line, read with the ``file_name`` and ``position`` that make their ``ARRIVAL``.
+
+    A line is a JSON object of ``msg_offset``, ``sent_at`` and the ``payload`` in Base64, as Spark's JSON
+    writer makes of a message table. Any other line is itself the payload, with its position as offset.
+    """
+
+    ARRIVAL = ("file_name", "position")
+
+    _schema = f"file_name string, position bigint, {schemas.MESSAGE}, found boolean"
+    _by_lines = True
+
+    def _rows(self, pieces: DataFrame) -> DataFrame:
+        lines = pieces.selectExpr(
+            "file_name", "length", "records IS NOT NULL AS found", "posexplode_outer(records) AS (number, line)"
+        )
+        return with_parsed(lines, "saved", utf8_text(F.col("line.content")), schemas.MESSAGE).selectExpr(
+            "file_name",
+            "line.position",
+            "coalesce(saved.msg_offset, line.position) AS msg_offset",
+            "saved.sent_at",
+            "if(saved.msg_offset IS NULL, line.content, saved.payload) AS payload",
+            "found",
+            "if(number > 0, 0, length) AS bytes",
+        )
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.where("position IS NOT NULL").drop("found", "bytes")
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_name").agg(
+            F.expr("if(bool_and(found), 'read', 'missing') AS status"),
+            F.expr("count(position) AS records"),
+            F.expr("sum(bytes) AS bytes"),
+        )
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each file that the intake with this progress has read.
+
+    ``run`` counts the intake's starts, from 1. ``status`` is 'read', 'quarantined' for an unsound feed
+    response, or 'missing'. ``records`` are a file's features or messages, faulty ones included.
     """
-    limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
-    reader = spark.readStream.options(maxFileAge=_ANY_AGE, **limit)
-    return reader.text(folder, wholetext=True).selectExpr(*_AS_POLL)
+    return (
+        BatchLog(spark, f"{path}/ledger", _ENTRY)
+        .read()
+        .groupBy("file_name")
+        .agg(
+            *(F.min(name).alias(name) for name in ("run", "status")),
+            *(F.sum(name).alias(name) for name in ("records", "bytes")),
+        )
+    )
+
+
+def read_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All saved responses in ``folder`` as polls, without keeping any progress."""
+    intake = FeedFiles(spark, folder, run_folder(spark, "documents"))
+    intake.catch_up()
+    return intake.read()

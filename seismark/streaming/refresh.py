@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seismark.jobs.dashboard import refresh_dashboard
-from seismark.session import run_folder
 from seismark.settings import REFRESH_INTERVAL_SECONDS, DashboardSettings
 from seismark.sources.batches import VersionedTables
 from seismark.sources.events import StoredEvents
 from seismark.sources.store import EventStore
-from seismark.streaming.runner import start
+from seismark.streaming.runner import start_timer
 
 
 def start_refreshing(
@@ -32,12 +30,10 @@ def start_refreshing(
     for it, or fails without ``wait_for_table``.
     """
 
-    def tick(_ticks: DataFrame, _batch_id: int) -> None:
+    def tick() -> None:
         if wait_for_table and not events.exists():
             return
         if (as_of := clock()) is not None:
             on_refresh(refresh_dashboard(events, store, as_of, settings))
 
-    # The source only serves as a timer, so its progress is of no use to a later run.
-    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return start(ticks, tick, run_folder(store.spark, "timer"), interval)
+    return start_timer(store.spark, tick, interval)

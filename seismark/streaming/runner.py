@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seismark.session import WRITE_DEFAULTS, default_settings, is_local
-from seismark.sources.batches import BatchLog
+from seismark.session import WRITE_DEFAULTS, default_settings, is_local, run_folder
+from seismark.sources.batches import BatchLog, Feeder
 from seismark.sources.folders import Folder
 
 # Remembered ids never expire, so state has to live on disk rather than in the executors' heaps.
@@ -73,6 +73,19 @@ def start_appending(stream: DataFrame, log: BatchLog, checkpoint: str, interval:
     return start(stream, lambda rows, batch_id: log.append(batch_id, rows), checkpoint, interval, log.has)
 
 
+def start_timer(spark: SparkSession, tick: Callable[[], object], interval: float) -> StreamingQuery:
+    """Call ``tick`` every ``interval`` seconds."""
+    # The source only serves as a clock, so its progress is of no use to a later run.
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(ticks, lambda _ticks, _batch_id: tick(), run_folder(spark, "timer"), interval)
+
+
+def start_feeding(feeder: Feeder, interval: float | None) -> list[StreamingQuery]:
+    """Let a feeder catch up now and, given an ``interval``, again and again; return its timer if so."""
+    feeder.catch_up()
+    return [] if interval is None else [start_timer(feeder.spark, feeder.catch_up, interval)]
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     try:

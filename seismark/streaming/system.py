@@ -13,7 +13,7 @@ from seismark.operators import swarms
 from seismark.schemas import EVENT_TYPES, ddl
 from seismark.settings import SwarmRule
 from seismark.sources.batches import BatchLog
-from seismark.sources.feed_files import stream_feed_documents
+from seismark.sources.intake import FeedFiles, MessageFiles, read_ledger
 from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic, Topic
 from seismark.streaming.ingest import start_ingestion
@@ -21,13 +21,42 @@ from seismark.streaming.publish import start_publishing
 from seismark.streaming.runner import finish
 
 
-def publish_documents(folder: str, topic: FolderTopic, store: EventStore) -> DataFrame:
+def feed_files(folder: str, store: EventStore, batch_bytes: int | None = None) -> FeedFiles:
+    """The store's intake of feed responses."""
+    return FeedFiles(store.spark, folder, store.progress_path("feed-files"), batch_bytes)
+
+
+def message_files(folder: str, store: EventStore, batch_bytes: int | None = None) -> MessageFiles:
+    """The store's intake of saved messages."""
+    return MessageFiles(store.spark, folder, store.progress_path("topic-files"), batch_bytes)
+
+
+def intake_ledger(store: EventStore) -> DataFrame:
+    """Every file that the store's intakes have read, with 'feed' or 'topic' as its ``source``."""
+    feed, topic = (
+        read_ledger(store.spark, store.progress_path(f"{source}-files")).select(F.lit(source).alias("source"), "*")
+        for source in ("feed", "topic")
+    )
+    return feed.union(topic)
+
+
+def ingest_message_files(folder: str, store: EventStore, batch_bytes: int | None = None) -> None:
+    """Store the events of the new files of a folder of saved messages."""
+    intake = message_files(folder, store, batch_bytes)
+    intake.catch_up()
+    quarantine, checkpoint = store.quarantine_path("messages-files"), store.progress_path("ingest-files")
+    finish(start_ingestion(intake.stream(), store, quarantine, checkpoint, None, arrival=intake.ARRIVAL))
+
+
+def publish_documents(folder: str, topic: FolderTopic, store: EventStore, batch_bytes: int | None = None) -> DataFrame:
     """Publish the new files of a folder of feed responses.
 
     Returns every event published so far, read back from the topic, with the ``file_name`` and
     ``feature_index`` that it came from.
     """
-    checkpoint, polls = store.progress_path("publish-documents"), stream_feed_documents(store.spark, folder)
+    intake = feed_files(folder, store, batch_bytes)
+    intake.catch_up()
+    checkpoint, polls = store.progress_path("publish-documents"), intake.stream()
     origins = BatchLog(store.spark, f"{checkpoint}/origins", "event_id string, poll_id string, feature_index int")
     finish(start_publishing(polls, topic, store.quarantine_path("documents"), checkpoint, None, origins))
     sent = with_parsed(topic.read(), "event", utf8_text(F.col("payload")), ddl({**EVENT_TYPES, "event_time": "string"}))

@@ -6,7 +6,8 @@ from seismark import cli, schemas
 from seismark.session import default_settings
 from seismark.sources.batches import BatchLog
 from seismark.sources.database import SETTINGS_PREFIX, embedded_database
-from tests.support import event, feature, frame, message
+from seismark.sources.store import EventStore
+from tests.support import event, events, feature, frame, message
 
 
 @pytest.fixture
@@ -53,6 +54,27 @@ def test_from_saved_documents_to_the_dashboard(spark, seismark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 2
 
 
+@pytest.mark.parametrize("job", ["hourly-rollup", "sliding-swarms", "swarm-sessions"])
+def test_compaction_changes_no_table_that_follows_the_events(spark, seismark, tmp_path, job):
+    with EventStore(spark, str(tmp_path / "store")).create().writing() as writer:
+        for load in "ab":
+            writer.append_unseen(events(spark, [event(f"{load}{number}") for number in range(6)]))
+    follow = ("follow", job, "--events", tmp_path / "store" / "raw" / "events", "--out", tmp_path / "out", "--once")
+    before = seismark(*follow)
+    assert seismark("compact", "--store", tmp_path / "store") == "Rewrote 1 dates\n"
+    assert " 12|" in before and sorted(seismark(*follow).splitlines()) == sorted(before.splitlines())
+
+
+def test_from_message_files_to_the_ledger_and_a_consumer(spark, seismark, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps" / "_00:00.log").write_bytes(message(1, event("a"))["payload"])
+    store = ("--store", tmp_path / "store")
+    seismark("ingest", "--message-files", tmp_path / "dumps", *store, "--once")
+    assert "topic|_00:00.log|  1|  read|      1|" in seismark("ledger", *store)
+    assert seismark("changes", *store, "--out", tmp_path / "received", "--once") == "Received up to commit 0\n"
+    assert spark.read.parquet(str(tmp_path / "received" / "0")).count() == 1
+
+
 @pytest.fixture
 def topic(spark, tmp_path):
     """A topic with one valid message, and one whose magnitude is quoted."""

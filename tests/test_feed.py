@@ -4,7 +4,7 @@ import pytest
 
 from seismark import schemas
 from seismark.operators import feed, feed_audit, revisions
-from seismark.sources.feed_files import read_feed_documents
+from seismark.sources.intake import read_feed_documents
 from tests.support import NOW, at, event, events, feature, frame, poll, records, tuples
 
 

@@ -11,7 +11,7 @@ def test_query_matches_its_statement(spark, data_dir, name):
     result = all_queries()[name](spark, data_dir)
     assert_matches_statement(result, name, data_dir)
     plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InArrow") if step in plan]
 
 
 def test_every_query_says_what_it_does():
