@@ -40,8 +40,7 @@ STRONG = 5.0
 # The feed's own alert levels, in rising order.
 ALERT_LEVELS = ("green", "yellow", "orange", "red")
 
-# The moment magnitude scale: log10 of the moment in newton-metres is 1.5 M + 9.1. No fault is long
-# enough for a magnitude beyond 10, so larger reports count as that.
+# The moment magnitude scale: log10 of the moment in newton-metres is 1.5 M + 9.1.
 _MOMENT_SLOPE = 1.5
 _MOMENT_AT_ZERO = 9.1
 

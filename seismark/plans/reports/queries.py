@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismark.operators import reports
+from seismark.operators import regions, reports
 from seismark.plans import CAPTURE_CLOCK, new_store
 from seismark.sources.captures import read_capture
 
@@ -28,6 +28,11 @@ def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.region_summary(read_capture(spark, data_dir, "quakes"))
 
 
+def missing_region_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each event without a place the region of the nearest event that has one."""
+    return regions.fill_missing_regions(read_capture(spark, data_dir, "quakes"))
+
+
 def strongest_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three strongest events of every grid cell."""
     return reports.strongest_per_cell(read_capture(spark, data_dir, "quakes"))
