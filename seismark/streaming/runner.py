@@ -23,6 +23,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every batch is planned anew, and deriving constraints through the many aliases of a parsed event takes
+# seconds without ever pruning anything.
+_PLANNING_DEFAULTS = {"spark.sql.constraintPropagation.enabled": "false"}
+
 
 class TableJob(ABC):
     """A job that keeps a table up to date. Its progress and its table live together under ``path``."""
@@ -59,7 +63,7 @@ def start(
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval:f} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
     spark = stream.sparkSession
-    defaults = {**WRITE_DEFAULTS, **_STATE_DEFAULTS}
+    defaults = {**WRITE_DEFAULTS, **_STATE_DEFAULTS, **_PLANNING_DEFAULTS}
     if is_local(spark):
         # Every shuffle partition is a state store of its own; Spark's 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
