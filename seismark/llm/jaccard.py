@@ -10,6 +10,7 @@ are fetched and compared, once:
 
 Copies are reduced to one representative first. The documents of a crowded token are not paired with
 each other: each is compared with one of them, and afterwards only with those it is not yet linked to.
+For that the crowd is cut into tiles, inside which the filters run, and only what passes them leaves.
 Sets are compared by 64-bit fingerprints of their shingles.
 """
 
@@ -25,19 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.llm.arrays import binary_array, changes, offsets_of, owners, ranges, runs
+from seismark.llm.arrays import binary_array, changes, flat_bytes, offsets_of, owners, ranges, runs, sums
 from seismark.llm.frames import attach, ids_and_texts, one_row_per_id, spare_name, with_findings, written
 from seismark.llm.shingles import CELL_BITS, ranked, rarity_levels, shingle_sets
-from seismark.llm.texts import text_batches
+from seismark.llm.texts import bounded_slices, byte_lengths, text_batches
 from seismark.operators.components import connected_components
-from seismark.operators.keys import join_lookup, join_salted, matching_keys
+from seismark.operators.keys import join_lookup, matching_keys
 
 # A token with more documents than this is crowded.
 CROWD = 24
+TILE = 1024
 
 _SKETCH = "doc_id long, size long, digest binary, prefix array<long>, parts binary"
 _TOKENS_PER_PART = 4
 _FULL_PART = 255
+_MOST_TAIL_PARTS = 512
+_PAIRS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -77,10 +81,15 @@ def link_documents(
     texts = ids_and_texts(one_row_per_id(docs, id_column, text_column), id_column, text_column)
     join = _Join(texts, similarity, cell_bits)
     components = written(connected_components(join.first_links.select("a", "b")), "components")
-    more = written(join.links_between(components), "links")
-    if not more.isEmpty():
-        known = components.selectExpr("node AS a", "component AS b").where("a != b")
-        components = connected_components(known.union(more.select("a", "b")))
+    # Trying each document's likeliest partner first joins most components, which leaves few pairs to try.
+    for likeliest_only in (True, False):
+        candidates = join.candidates_between(components, likeliest_only)
+        if candidates.isEmpty():
+            break
+        more = written(join.verify_untried(candidates), "links")
+        if not more.isEmpty():
+            known = components.selectExpr("node AS a", "component AS b").where("a != b")
+            components = written(connected_components(known.union(more.select("a", "b"))), "components")
     lookup = components.selectExpr("node AS class_id", "component")
     return join_lookup(join.members, lookup, ["class_id"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, class_id) AS component_id"
@@ -104,7 +113,7 @@ def similar_pairs(
     texts = ids_and_texts(one_row_per_id(docs, id_column, text_column), id_column, text_column)
     join = _Join(texts, similarity, cell_bits)
     unlinked = join.first_links.selectExpr("a AS node", "b AS component").limit(0)
-    return join.first_links.union(join.links_between(unlinked)), join.members
+    return join.first_links.union(join.verify_untried(join.candidates_between(unlinked))), join.members
 
 
 def drop_near_duplicates(
@@ -157,24 +166,48 @@ class _Join:
         )
         self.first_links = written(self._verify(candidates), "links")
 
-    def links_between(self, components: DataFrame) -> DataFrame:
-        """The remaining links under crowded tokens whose ends lie in different ``components``."""
+    def candidates_between(self, components: DataFrame, likeliest_only: bool = False) -> DataFrame:
+        """The pairs under crowded tokens that lie in different ``components`` and pass all three filters."""
         labels = components.selectExpr("node AS doc_id", "component")
         labelled = self._crowds.join(labels, "doc_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        sizes = labelled.groupBy("token", "component").count()
-        mixed = sizes.groupBy("token").agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components")
+        # Of two documents in different components, at least one is outside the largest.
+        mixed = (
+            labelled.groupBy("token", "component")
+            .count()
+            .groupBy("token")
+            .agg(
+                F.expr("max(struct(count, component)).component AS largest"),
+                F.expr(f"ceil((sum(count) - max(count)) / {TILE}) AS asking_tiles"),
+                F.expr(f"ceil(sum(count) / {TILE}) AS tiles"),
+            )
+            .where("asking_tiles > 0")
+        )
+        entry = F.struct("token", "place", "component", "largest", "asking_tiles", "tiles")
+        listed = join_lookup(labelled, mixed, ["token"]).groupBy("doc_id").agg(F.collect_list(entry).alias("entries"))
+        sketched = self._sets.select("doc_id", "size", "prefix", "parts").join(listed, "doc_id")
+        inputs = F.col("parts"), F.col("prefix"), F.col("entries.place")
+        entries = (
+            with_findings(sketched, "tail array<binary>", _tails, *inputs, batch_bytes=2**16)
+            .selectExpr("doc_id", "size", "inline(arrays_zip(entries, tail))")
+            .selectExpr("doc_id", "size", "tail", "entries.*", "entries.component != entries.largest AS outside")
         )
-        entries = written(join_lookup(labelled, mixed.where("components > 1"), ["token"]), "mixed-crowds")
 
-        # Of two documents in different components, at least one is outside the largest.
-        outside = entries.where("component != largest").select("token", F.struct("*").alias("x"))
-        met = join_salted(entries, outside, ["token"]).where("component = largest OR x.component < component")
-        left = F.expr("least(x.size - x.place, size - place)")
-        pairs = met.where(self._similarity.reached(left, F.col("x.size"), F.col("size")))
-        pairs = pairs.selectExpr("least(x.doc_id, doc_id) AS a", "greatest(x.doc_id, doc_id) AS b").distinct()
-        return self._verify(self._suffix_filter(pairs.join(self._tried, ["a", "b"], "left_anti"), self._sets))
+        # The outsiders of each tile meet every tile of the crowd, in a task of their own.
+        asking = "transform(sequence(0L, tiles - 1), tile -> (pmod(hash, asking_tiles) * tiles + tile, true))"
+        asked = "transform(sequence(0L, asking_tiles - 1), tile -> (tile * tiles + pmod(hash, tiles), false))"
+        tiled = entries.withColumn("hash", F.xxhash64("doc_id")).selectExpr(
+            "* EXCEPT (hash, largest, asking_tiles, tiles)",
+            f"inline(if(outside, concat({asking}, {asked}), {asked})) AS (meeting, asks)",
+        )
+        ordered = tiled.repartition("token", "meeting").sortWithinPartitions("token", "meeting", "asks")
+        sift = partial(_sift_tiles, similarity=self._similarity, likeliest_only=likeliest_only)
+        return written(ordered.mapInArrow(sift, "a long, b long").distinct(), "crowd-candidates")
+
+    def verify_untried(self, pairs: DataFrame) -> DataFrame:
+        """The links among those ``pairs`` that have not been tried before."""
+        untried, self._tried = pairs.join(self._tried, ["a", "b"], "left_anti"), self._tried.union(pairs)
+        return self._verify(untried)
 
     def _suffix_filter(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         both = _with_both(pairs, sketches, F.struct("size", "prefix", "parts"))
@@ -258,6 +291,77 @@ def _meet(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         yield pa.record_batch({"a": doc_id[x], "b": partner, **entry})
 
 
+def _tails(parts: pa.Array, prefixes: pa.Array, places: pa.Array) -> dict[str, list]:
+    """For some places of each prefix: how many tokens from there to the end of the set fall into each part."""
+    tails = []
+    for packed, prefix, wanted in zip(parts.to_pylist(), prefixes.to_numpy(False), places.to_pylist()):
+        width = min(len(packed), _MOST_TAIL_PARTS)
+        counts, end, found = np.frombuffer(packed, np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int64), None, {}
+        for place in sorted(set(wanted), reverse=True):
+            counts += np.bincount(prefix[place:end] & width - 1, minlength=width)
+            found[place], end = np.minimum(counts, _FULL_PART).astype(np.uint8).tobytes(), place
+        tails.append([found[place] for place in wanted])
+    return {"tail": tails}
+
+
+def _sift_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, likeliest_only: bool
+) -> Iterator[pa.RecordBatch]:
+    """From entries sorted by meeting: the pairs that pass the filters, or of those the likeliest of each asker.
+
+    The bounds count from the shared token on, so they hold under the first token that a pair shares.
+    """
+    for batch in _whole_meetings(batches):
+        doc_id, size, place, component, outside, asks = (
+            batch[name].to_numpy(False) for name in ("doc_id", "size", "place", "component", "outside", "asks")
+        )
+        starts, counts = runs(changes(batch["token"].to_numpy(), batch["meeting"].to_numpy()))
+        askers = np.flatnonzero(asks)
+        meeting = owners(counts)[askers]
+        partners = sums(~asks, offsets_of(counts))[meeting]
+        for some in bounded_slices(partners, _PAIRS_AT_ONCE):
+            x, y = np.repeat(askers[some], partners[some]), ranges(starts[meeting[some]], partners[some])
+            kept = ~outside[y] | (component[x] < component[y])
+            kept &= similarity.reached(np.minimum(size[x] - place[x], size[y] - place[y]), size[x], size[y])
+            x, y = x[kept], y[kept]
+            bounds = _tail_bounds(batch["tail"], size - place, x, y)
+            kept = np.flatnonzero(similarity.reached(bounds, size[x], size[y]))
+            if likeliest_only:
+                kept = kept[np.lexsort((-bounds[kept] / (size[x[kept]] + size[y[kept]]), x[kept]))]
+                kept = kept[changes(x[kept])]
+            ends = doc_id[x[kept]], doc_id[y[kept]]
+            yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})
+
+
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with the last meeting of each batch held back for the next."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        last = np.flatnonzero(changes(batch["token"].to_numpy(), batch["meeting"].to_numpy()))[-1]
+        yield batch[:last]
+        held = [batch[last:]]
+    yield from held
+
+
+def _tail_bounds(tails: pa.Array, tokens: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The most that tails ``x`` and ``y`` can share, part by part. Tokens that overflowed a part all count."""
+    widths, bounds = byte_lengths(tails), np.zeros(len(x), np.int64)
+    common = np.minimum(widths[x], widths[y])
+    for width in np.flatnonzero(np.bincount(common)).tolist():
+        pairs, used = np.flatnonzero(common == width), np.zeros(len(tails), bool)
+        used[x[pairs]] = used[y[pairs]] = True
+        data, offsets = flat_bytes(tails.filter(used))
+        folded = sums(data.reshape(-1, width).astype(np.int32), offsets // width)
+        counts, row = np.minimum(folded, _FULL_PART).astype(np.uint8), np.cumsum(used) - 1
+        overflow = tokens[used] - counts.sum(axis=1, dtype=np.int64)
+        for some in np.array_split(pairs, len(pairs) * width // 2**20 + 1):
+            one, other = row[x[some]], row[y[some]]
+            least = np.minimum(counts.take(one, axis=0), counts.take(other, axis=0))
+            bounds[some] = least.sum(axis=1, dtype=np.int32) + overflow[one] + overflow[other]
+    return bounds
+
+
 def _overlap_bounds(_: pa.Array, xs: pa.Array, ys: pa.Array) -> dict[str, list[int]]:
     def sketches(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         tokens, lengths = column.field("prefix").flatten().to_numpy(), column.field("prefix").value_lengths().to_numpy()

@@ -3,10 +3,13 @@
 import itertools
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seismark.llm import jaccard
 from seismark.llm.jaccard import Similarity, drop_near_duplicates, link_documents, similar_pairs
 from tests.llm.corpus import documents, edited, prose, words_of
 from tests.support import tuples
@@ -58,7 +61,8 @@ def test_components_match_brute_force(spark, many_partitions, corpus, similarity
     assert tuples(found) == sorted((doc_id, len(sets[doc_id]), label[doc_id]) for doc_id in corpus)
 
 
-def test_every_link_between_different_sets_is_found_once(spark, corpus):
+def test_every_link_between_different_sets_is_found_once(spark, corpus, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 9)
     sets = {doc_id: shingles(text, 5) for doc_id, text in corpus.items()}
     classes = {a: min(b for b in sets if b == a or sets[b] and sets[b] == sets[a]) for a in sets}
     expected = links({doc_id: sets[doc_id] for doc_id in classes.values()}, 80)
@@ -67,6 +71,22 @@ def test_every_link_between_different_sets_is_found_once(spark, corpus):
     assert dict(tuples(members, "doc_id", "class_id")) == classes
 
 
+def test_form_letters_give_the_right_components_from_few_pairs(spark, monkeypatch):
+    rng, count = random.Random(0), 5000
+    form = prose(rng, 150)
+    letters = [edited(rng, form, rng.choice([2, 3, 3, 3, 4])) for _ in range(count)]
+    sets = [shingles(letter, 4) for letter in letters]
+    common = [shingle for shingle, holders in Counter(itertools.chain(*sets)).items() if holders > 1]
+    held, sizes = np.array([[shingle in own for shingle in common] for own in sets], np.float32), [*map(len, sets)]
+    label = components(range(count), np.argwhere(185 * (held @ held.T) >= 85 * np.add.outer(sizes, sizes)).tolist())
+
+    sent, verify = [], jaccard._Join.verify_untried
+    monkeypatch.setattr(jaccard._Join, "verify_untried", lambda *pair: sent.append(pair[1].count()) or verify(*pair))
+    found = link_documents(documents(spark, enumerate(letters)), Similarity(4, 85), cell_bits=18)
+    assert dict(tuples(found, "doc_id", "component_id")) == label and 10 < len(set(label.values())) < count - 10
+    assert sum(sent) < count**2 / 2 / 100
+
+
 def test_the_threshold_itself_links_and_odd_rows_stay(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [
