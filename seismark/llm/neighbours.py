@@ -6,25 +6,29 @@ variable with m degrees of freedom. The kd-tree yields rows in the order of thei
 and each is verified on its original vector. The search stops once a row nearer than the k-th best
 would, with the asked confidence, have been met already.
 
-Every row is indexed. Rows are dealt into shards and queries into blocks, so a task holds one shard and
-one block, whatever the data looks like.
+The top of the tree is fitted on a sample, and its cells are the shards among which every row is indexed.
+A query searches its own cell first. The same test then tells which other cells can still matter, and it
+goes to no others. A task holds one shard and one block of queries, whatever the data looks like.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismark.llm.arrays import ranges
-from seismark.llm.frames import one_row_per_id
+from seismark.llm.frames import one_row_per_id, written
+from seismark.operators.keys import join_lookup
 
 _LEAF_ROWS = 64
 _FIRST_STEP = 128
+_SAMPLED_PER_CELL = 16
 
 # Equal vectors must not be missed because their projections were rounded differently.
 _SLACK = 1e-9
@@ -37,8 +41,9 @@ def nearest_neighbours(
     *,
     confidence: float = 0.97,
     projections: int = 16,
-    shard_rows: int = 32_768,
+    shard_rows: int = 16_384,
     block_rows: int = 16_384,
+    sample_rows: int = 65_536,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -48,30 +53,108 @@ def nearest_neighbours(
     Each true neighbour is found with a chance of at least ``confidence``. A query is compared with the
     rows of its own length, except the one with its id, and gets all of them if there are fewer than ``k``.
     Rows with a null id, and vectors that are null, zero, or hold a null or non-finite value, take no
-    part. Rows that share an id count as one. Other columns are not kept.
+    part. Rows that share an id count as one. Other columns are not kept. The top of the tree is fitted
+    on at most ``sample_rows`` rows, chosen by a hash of their id.
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and the projections must be positive, and the confidence between 0 and 1")
-    rows, asked = (_usable(side, id_column, vector_column) for side in (vectors, queries))
-    shards, blocks = (
-        max(math.ceil(side.count() / size), 1) for side, size in ((rows, shard_rows), (asked, block_rows))
-    )
+    index = NeighbourIndex.of(_usable(vectors, id_column, vector_column), projections, shard_rows, sample_rows)
+    limit = chi_square_quantile(confidence, projections)
+    return index.search(_usable(queries, id_column, vector_column), k, limit, block_rows)
 
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """The ``rows`` by ``cell`` and ``part``, and for each filled cell its number, box and how many parts it has.
 
-    task = ["length", "shard", "block"]
-    rows = rows.withColumn("shard", own(shards)).withColumn("block", every(blocks))
-    asked = asked.withColumn("block", own(blocks)).withColumn("shard", every(shards))
-    limit = chi_square_quantile(confidence, projections)
-    found = rows.groupBy(task).cogroup(asked.groupBy(task)).applyInArrow(
-        lambda shard, block: _search(shard, block, k, projections, limit), "query_id long, vec_id long, score double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    There is at most one cell for every 16 sampled rows, so the boxes can travel with the tasks. A cell with
+    more rows than a shard should hold, such as one full of copies, is dealt into parts by id.
+    """
+
+    rows: DataFrame
+    projections: int
+    cells: np.ndarray
+    parts: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, projections: int, shard_rows: int, sample_rows: int) -> NeighbourIndex:
+        most_cells = min(math.ceil(rows.count() / shard_rows), sample_rows // _SAMPLED_PER_CELL)
+        projected = _with_point(rows, projections)
+        sample = projected.select(F.xxhash64("id").alias("turn"), "point").orderBy("turn").limit(sample_rows)
+        sides, cuts = _top_of_tree(_points(sample.toArrow()["point"].combine_chunks(), projections), most_cells)
+
+        def cell_of(column: pa.Array) -> pa.Array:
+            points, node = _points(column, projections), np.ones(len(column), np.int64)
+            while len(node) and node[0] < len(cuts):
+                node = 2 * node + (points[np.arange(len(node)), sides[node]] > cuts[node])
+            return pa.array(node)
+
+        placed = written(projected.withColumn("cell", F.arrow_udf(cell_of, "long")("point")), "cells")
+        low, high = (F.array(*(end(F.col("point")[side]) for side in range(projections))) for end in (F.min, F.max))
+        boxes = placed.groupBy("cell").agg(
+            F.ceil(F.count("*") / shard_rows).alias("parts"), low.alias("low"), high.alias("high")
+        )
+        boxes = written(boxes, "boxes")
+        dealt = placed.drop("point").join(F.broadcast(boxes.select("cell", "parts")), "cell")
+        cells, parts, low, high = (column.combine_chunks() for column in boxes.toArrow().sort_by("cell").columns)
+        return cls(
+            dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts"),
+            projections,
+            cells.to_numpy(),
+            parts.to_numpy(),
+            _points(low, projections),
+            _points(high, projections),
+        )
+
+    def search(self, queries: DataFrame, k: int, limit: float, block_rows: int) -> DataFrame:
+        """The ``k`` best of each query, given the chi-square ``limit``: first at home, then where it may pay."""
+        asked = _with_point(queries, self.projections).withColumn("floor", F.lit(-math.inf))
+        at_home = written(self.visits(asked, None), "home-visits")
+        near = written(self._verified(at_home, k, limit, block_rows), "near")
+        floors = near.groupBy(F.col("query_id").alias("id")).agg(
+            F.when(F.count("*") == k, F.min("score")).alias("floor")
+        )
+        settled = at_home.selectExpr("* EXCEPT (floor, cell, part)", "struct(cell, part) AS home")
+        further = self.visits(settled.join(floors, "id", "left").fillna({"floor": -math.inf}), limit)
+        away = written(further.where("struct(cell, part) != home").drop("home", "point"), "visits")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        found = near.union(self._verified(away, k, limit, block_rows))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def visits(self, asked: DataFrame, limit: float | None) -> DataFrame:
+        """Repeat each query for every ``cell`` and ``part`` that may beat the cosine of its ``floor``.
+
+        Without a ``limit``, a query gets just one part of its nearest cell.
+        """
+        cells, parts, low, high, projections = self.cells, self.parts, self.low, self.high, self.projections
+
+        def shards(ids: pa.Array, points: pa.Array, floors: pa.Array) -> pa.Array:
+            chosen = []
+            for query_id, point, floor in zip(ids.to_pylist(), _points(points, projections), floors.to_pylist()):
+                gaps = _squares(np.clip(point, low, high) - point)
+                if limit is None:
+                    chosen.append([(cells[at], *[query_id % parts[at]] * 2) for at in np.argsort(gaps)[:1]])
+                else:
+                    reached = np.flatnonzero(gaps <= _reach(floor, limit))
+                    chosen.append([(cells[at], 0, parts[at] - 1) for at in reached])
+            return pa.array(chosen, pa.list_(pa.struct(dict.fromkeys(("cell", "first", "last"), pa.int64()))))
+
+        listed = F.arrow_udf(shards, "array<struct<cell long, first long, last long>>")("id", "point", "floor")
+        spread = asked.withColumn("shards", listed).selectExpr("* EXCEPT (shards)", "inline(shards)")
+        return spread.selectExpr("* EXCEPT (first, last)", "explode(sequence(first, last)) AS part")
+
+    def _verified(self, visits: DataFrame, k: int, limit: float, block_rows: int) -> DataFrame:
+        """Search each shard for its own visitors. One with many is repeated for each block of them."""
+        shard, projections = ["length", "cell", "part"], self.projections
+        sizes = visits.groupBy(shard).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        rows = join_lookup(self.rows, sizes, shard).selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+        asked = join_lookup(visits.drop("point"), sizes, shard).selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
+        tasks = rows.groupBy(*shard, "block").cogroup(asked.groupBy(*shard, "block"))
+        return tasks.applyInArrow(
+            lambda held, block: _search(held, block, k, projections, limit), "query_id long, vec_id long, score double"
+        )
 
 
 def chi_square_quantile(level: float, freedom: int) -> float:
@@ -137,29 +220,68 @@ def _squares(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and norms. Each vector is scaled by a power of two, which keeps it exact and its square finite."""
-    vectors = table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
+def _reach(cosine: float, limit: float) -> float:
+    """The squared projected distance within which a row of at least this cosine is expected."""
+    return limit * (2 - 2 * cosine) + _SLACK
+
+
+def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length, and their norms. Scaling by powers of two keeps them exact and their squares finite."""
+    vectors = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
-    return table["id"].to_numpy(), vectors, np.sqrt(_squares(vectors))
+    return vectors, np.sqrt(_squares(vectors))
+
+
+def _projected(vectors: np.ndarray, norms: np.ndarray, projections: int) -> np.ndarray:
+    return vectors @ np.random.default_rng(0).standard_normal((vectors.shape[1], projections)) / norms[:, None]
+
+
+def _points(column: pa.Array, projections: int) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), projections)
+
+
+def _with_point(rows: DataFrame, projections: int) -> DataFrame:
+    def project(column: pa.Array) -> pa.Array:
+        lengths, points = column.value_lengths().to_numpy(), np.zeros((len(column), projections))
+        for length in np.unique(lengths):
+            points[lengths == length] = _projected(*_matrix(column.filter(lengths == length)), projections)
+        return pa.FixedSizeListArray.from_arrays(points.ravel(), projections).cast(pa.list_(pa.float64()))
+
+    return rows.withColumn("point", F.arrow_udf(project, "array<double>").asNondeterministic()("vector"))
+
+
+def _top_of_tree(points: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The side and place of each cut of a full tree with at least so many leaves; node n has children 2n and 2n + 1."""
+    leaves = 2 ** max(cells - 1, 0).bit_length()
+    sides, cuts, held = np.zeros(leaves, np.int64), np.zeros(leaves), {1: points}
+    for node in range(1, leaves):
+        own = held.pop(node)
+        if len(own):
+            sides[node] = own.var(axis=0).argmax()
+            cuts[node] = np.median(own[:, sides[node]])
+        above = own[:, sides[node]] > cuts[node]
+        held[2 * node], held[2 * node + 1] = own[~above], own[above]
+    return sides, cuts
 
 
 def _search(shard: pa.Table, block: pa.Table, k: int, projections: int, limit: float) -> pa.Table:
+    """For each query the best ``k`` of a shard, among the rows that reach its ``floor``."""
     query_ids, found_ids, scores = [], [], []
     if len(shard) and len(block):
-        ids, vectors, norms = _matrix(shard)
-        directions = np.random.default_rng(0).standard_normal((vectors.shape[1], projections))
-        tree = KdTree(vectors @ directions / norms[:, None])
-        for query_id, query, norm in zip(*_matrix(block)):
+        (vectors, norms), asked = (_matrix(side["vector"].combine_chunks()) for side in (shard, block))
+        ids, tree = shard["id"].to_numpy(), KdTree(_projected(vectors, norms, projections))
+        queries = zip(block["id"].to_numpy(), block["floor"].to_numpy(), _projected(*asked, projections), *asked)
+        for query_id, floor, point, query, norm in queries:
             best, cosines = np.zeros(0, np.int64), np.zeros(0)
-            for rows, distances in tree.nearest_first(query @ directions / norm):
+            for rows, distances in tree.nearest_first(point):
                 rows = rows[ids[rows] != query_id]
                 verified = np.einsum("ij,j->i", vectors.take(rows, axis=0), query) / (norms[rows] * norm)
-                contends = verified >= (cosines[-1] if len(best) == k else -np.inf)
+                contends = verified >= floor
                 best, cosines = np.append(best, ids[rows[contends]]), np.append(cosines, verified[contends])
                 top = np.lexsort((best, -cosines))[:k]
                 best, cosines = best[top], cosines[top]
-                if len(best) == k and distances[-1] > limit * (2 - 2 * cosines[-1]) + _SLACK:
+                floor = cosines[-1] if len(best) == k else floor
+                if distances[-1] > _reach(floor, limit):
                     break
             query_ids += [query_id] * len(best)
             found_ids += best.tolist()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seismark.llm.neighbours import KdTree, chi_square_quantile, nearest_neighbours
+from seismark.llm.neighbours import KdTree, NeighbourIndex, chi_square_quantile, nearest_neighbours
 from tests.support import frame, tuples
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -44,6 +44,27 @@ def test_recall_and_exact_scores(spark, shard_rows):
     assert np.mean([other in np.argsort(-cosines[query])[:5] for query, _, other, _ in found]) >= 0.9
 
 
+def test_on_clustered_vectors_a_query_visits_a_falling_share_of_the_shards(spark, monkeypatch):
+    shares, visits = [], NeighbourIndex.visits
+
+    def counted(index, asked, limit):
+        planned = visits(index, asked, limit)
+        if limit is not None:
+            shares.append(planned.count() / asked.count() / index.parts.sum())
+        return planned
+
+    monkeypatch.setattr(NeighbourIndex, "visits", counted)
+    for count in (1000, 16_000):
+        rng = np.random.default_rng(0)
+        vectors = rng.normal(size=(count // 100, 32))[rng.integers(count // 100, size=count)]
+        vectors = (vectors + rng.normal(0, 0.15, vectors.shape)).astype(np.float32)
+        units, rows = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), table(spark, enumerate(vectors))
+        found = tuples(nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), shard_rows=300))
+        recalled = sum(other in np.argsort(-(units @ units[query]))[:6] for query, _, other, _ in found)
+        assert recalled >= 0.9 * 5 * count / 50
+    assert shares[1] < shares[0] / 2
+
+
 def test_ties_go_to_the_smaller_ids_among_many_copies(spark):
     rows = table(spark, [(vec_id, [0.3, -0.7, 0.1]) for vec_id in range(2000, 0, -1)])
     found = nearest_neighbours(rows, rows.where("vec_id = 2"), 3, shard_rows=700)
