@@ -4,45 +4,50 @@ Texts are compared by their letters and digits alone, in lower case. Each benchm
 overlapping *probes*. If a probe of m characters occurs with at most k edits, then at least
 m + 1 - q(k + 1) of its q-grams occur unchanged, on at most k + 1 neighbouring diagonals. Shared q-grams
 are therefore counted in overlapping bands of diagonals, and only a band that reaches the bound is
-aligned. No occurrence within the edit budget is missed.
+aligned. No occurrence within the edit budget is missed. An item so short that edits would let it match
+by chance is looked up exactly instead, at the bounds of words.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismark.llm.arrays import GOLDEN, changes, eight_bytes, offsets_of, owners, padded, ranges, runs
-from seismark.llm.frames import spare_name, text_bytes, with_findings
+from seismark.llm.frames import measured_blocks, shared, spare_name, text_bytes, with_findings, written
 from seismark.llm.texts import strings
-from seismark.operators.ordering import OrderedGroups
+from seismark.operators.keys import join_lookup
 
 Q = 8
 
 _LEAK = "struct<item_id: long, start: long, end: long, edits: int>"
-_SHARD_BYTES = 2 * 2**20
 _TABLE_BITS = 22
 _BATCH_BYTES = 2**20
 _HITS_AT_ONCE = 2**21
 _BANDS_AT_ONCE = 2**12
+_LOW_HALF = 0xFFFFFFFF
+
+# Where the scripts that leave no spaces begin and end: Thai to Myanmar, Khmer, and kana and ideographs.
+_UNSPACED = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0x20000, 0x40000)
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a leak: a probe of ``probe_chars`` letters and digits with at most ``edit_percent`` edits.
 
-    Probes start every quarter of their length, and one ends with the item. A shorter item is one probe,
-    and its budget is lowered where the lemma would promise no q-gram. An item with fewer than
-    ``min_chars`` is too short to tell from chance, and matches nothing.
+    Probes start every quarter of their length, and one ends with the item. A shorter item is one probe.
+    An item with fewer than ``min_chars`` must occur without edits and as whole words, where each letter
+    of a script without spaces is a word. However short it is, it counts: leave out items like "yes".
     """
 
     probe_chars: int = 80
@@ -54,7 +59,15 @@ class Overlap:
             raise ValueError(f"Need {Q} <= min_chars <= probe_chars, and fewer edits than one in {Q} characters")
 
     def edits(self, length: np.ndarray) -> np.ndarray:
-        return np.minimum(length * self.edit_percent // 100, length // Q - 1)
+        return length * self.edit_percent // 100
+
+    def gram_chars(self, length: np.ndarray) -> np.ndarray:
+        """The longest q, up to ``Q``, for which the lemma promises a probe of this length a shared q-gram."""
+        return np.minimum(length // (self.edits(length) + 1), Q)
+
+    @property
+    def stride(self) -> int:
+        return self.probe_chars // 4
 
     @property
     def band(self) -> int:
@@ -71,33 +84,47 @@ class _Letters(NamedTuple):
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), *, text_column: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    *,
+    block_bytes: int = 4 * 2**20,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) that a document holds, one entry.
 
     An entry has the item's id, the code points from the first matching probe to the end of the last, and
-    the fewest ``edits`` of any. Null and empty texts match nothing, on either side. Repeated items count
-    once, and an item without an id is reported with a null one. Each document row is handled on its own.
+    the fewest ``edits`` of any. Texts without a letter or digit match nothing, on either side. Repeated items
+    count once, and an item without an id is reported with a null one. Each document row is handled on its own.
 
-    Documents are not shuffled. The benchmark goes to them in measured shards of about two megabytes.
+    The benchmark goes to the documents as text, in measured blocks of ``block_bytes``, one block at a time.
+    Each task indexes it, in 16 bytes a letter. A further block costs a further pass, but no further memory.
     """
-    name = spare_name(docs, "_earlier_leaks")
-    found = docs.withColumn("leaks", F.array().cast(f"array<{_LEAK}>"))
-    context, folding = docs.sparkSession.sparkContext, _folding()
-    for shard in _shards(benchmark):
-        search = partial(_search, shared=context.broadcast(_index(shard, folding, overlap)), overlap=overlap)
-        found = found.withColumnRenamed("leaks", name)
-        found = with_findings(found, f"leaks array<{_LEAK}>", search, text_bytes(text_column), batch_bytes=_BATCH_BYTES)
-        found = found.withColumn("leaks", F.sort_array(F.concat(name, "leaks"))).drop(name)
-    return found
-
-
-def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes("text").alias("text")).distinct()
-    before = OrderedGroups.of(items, [], ["item_id", "text"]).accumulate(sums={"before": F.octet_length("text") + 16})
-    sharded = before.result().selectExpr("item_id", "text", f"before DIV {_SHARD_BYTES} AS shard")
-    for (shard,) in sorted(sharded.select("shard").distinct().collect()):
-        yield sharded.where(F.col("shard") == shard).toArrow()
+    spark, folding, text = docs.sparkSession, _folding(), text_bytes(text_column)
+    distinct = benchmark.select(F.col("item_id").cast("long"), text_bytes("text").alias("text")).distinct()
+
+    def searched(rows: DataFrame, texts: Column, block: Broadcast) -> DataFrame:
+        return with_findings(rows, f"leaks array<{_LEAK}>", _Searcher(block, overlap), texts, batch_bytes=_BATCH_BYTES)
+
+    # What all blocks but the last find is kept by a digest of the text, as rows need have no id.
+    last, earlier, digest = None, [], spare_name(docs, "_digest")
+    for items in measured_blocks(distinct, block_bytes):
+        if last is not None:
+            with shared(spark, last) as block:
+                hit = searched(docs.select(text.alias("text")), F.col("text"), block).where("size(leaks) > 0")
+                leaks = hit.select(F.sha2("text", 256).alias(digest), F.explode("leaks").alias("leak"))
+                earlier.append(written(leaks.distinct(), "leaks"))
+        last = items, folding
+    if last is None:
+        return docs.withColumn("leaks", F.array().cast(f"array<{_LEAK}>"))
+    found = searched(docs, text, spark.sparkContext.broadcast(last))
+    if not earlier:
+        return found.withColumn("leaks", F.sort_array("leaks"))
+    listed = spare_name(docs, "_earlier_leaks")
+    lookup = reduce(DataFrame.union, earlier).groupBy(digest).agg(F.to_json(F.collect_list("leak")).alias(listed))
+    joined = join_lookup(found.withColumn(digest, F.sha2(text, 256)), lookup, [digest], "left")
+    leaks = F.concat("leaks", F.from_json(F.coalesce(listed, F.lit("[]")), f"array<{_LEAK}>"))
+    return joined.withColumn("leaks", F.sort_array(leaks)).drop(digest, listed)
 
 
 def _folding() -> np.ndarray:
@@ -114,93 +141,156 @@ def _letters(texts: pa.Array, folding: np.ndarray) -> _Letters:
     return _Letters(folded[kept], kept - np.repeat(starts[:-1], np.diff(offsets)), offsets)
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """A hash of the q-gram at each place. Characters that share their low byte can only add hits."""
-    return eight_bytes(padded(codes.astype(np.uint8)))[: len(codes)] * GOLDEN
-
-
-def _cells(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
-
-
-def _index(items: pa.Table, folding: np.ndarray, overlap: Overlap) -> dict[str, np.ndarray]:
-    """The probes of a shard, and their q-grams in the order of their hashes."""
-    codes, _, offsets = _letters(items["text"].combine_chunks(), folding)
-    sizes, stride = np.diff(offsets), max(overlap.probe_chars // 4, 1)
-    spare = np.maximum(sizes - overlap.probe_chars, 0)
-    counts = np.where(sizes >= overlap.min_chars, -(-spare // stride) + 1, 0)
-    item = owners(counts)
-    starts = offsets[item] + np.minimum(stride * ranges(0, counts), spare[item])
-    lengths = np.minimum(sizes[item], overlap.probe_chars)
-
-    probe, step = owners(lengths - Q + 1), ranges(0, lengths - Q + 1)
-    grams = _grams(codes)[starts[probe] + step]
-    order = np.argsort(grams)
-    heads, repeats = runs(changes(grams[order]))
-    occupied = np.zeros(2**_TABLE_BITS, bool)
-    occupied[_cells(grams)] = True
-    return {
-        "folding": folding,
-        "item_ids": np.array(items["item_id"].to_pylist(), object),
-        "codes": np.append(codes, np.zeros(overlap.probe_chars, np.uint32)),
-        "item": item,
-        "starts": starts,
-        "lengths": lengths,
-        "occupied": occupied,
-        "grams": grams[order][heads],
-        "heads": heads,
-        "repeats": repeats,
-        "probe": probe[order].astype(np.int32),
-        "step": step[order].astype(np.int32),
-    }
-
-
-def _search(texts: pa.Array, shared: Broadcast, overlap: Overlap) -> dict[str, list]:
-    index = shared.value
-    letters = _letters(texts, index["folding"])
-    best: list[dict[int, tuple[int, int, int]]] = [{} for _ in range(len(texts))]
-    for probe, diagonal in _promising_bands(letters.codes, index, overlap):
-        for at in range(0, len(probe), _BANDS_AT_ONCE):
-            some = slice(at, at + _BANDS_AT_ONCE)
-            for row, item, start, end, edits in _align(letters, probe[some], diagonal[some], index, overlap):
-                known = best[row].get(item, (start, end, edits))
-                best[row][item] = min(start, known[0]), max(end, known[1]), min(edits, known[2])
-    leaks = [[(index["item_ids"][item], *leak) for item, leak in own.items()] for own in best]
-    return {"leaks": leaks}
-
-
-def _promising_bands(codes: np.ndarray, index: dict, overlap: Overlap) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The probe and first diagonal of each band that holds as many shared q-grams as the lemma asks for."""
-    grams = _grams(codes)
-    places = np.flatnonzero(index["occupied"][_cells(grams)])
-    entry = np.minimum(np.searchsorted(index["grams"], grams[places]), len(index["grams"]) - 1)
-    shared = index["grams"][entry] == grams[places]
-    places, entry = places[shared], entry[shared]
-    needed = index["lengths"] + 1 - Q * (overlap.edits(index["lengths"]) + 1)
-
-    # Hits are counted in stretches of bounded size, which overlap by the span of one occurrence.
-    hit_offsets, span, first = offsets_of(index["repeats"][entry]), overlap.probe_chars + overlap.band, 0
-    while first < len(places):
-        following = max(first + 1, int(np.searchsorted(hit_offsets, hit_offsets[first] + _HITS_AT_ONCE, "right")) - 1)
-        some = slice(first, np.searchsorted(places, places[following - 1] + span, "right"))
-        repeats = index["repeats"][entry[some]]
-        hits = ranges(index["heads"][entry[some]], repeats)
-        strip = (np.repeat(places[some], repeats) - index["step"][hits] + span) // overlap.band
-        keys = np.sort(index["probe"][hits].astype(np.int64) << 32 | strip)
+def _grams(codes: np.ndarray, q: int) -> np.ndarray:
+    """A 31-bit hash of the q-gram at each place. Collisions, and characters that share a low byte, only add hits."""
+    grams = eight_bytes(padded(codes.astype(np.uint8)))[: len(codes)] & np.uint64(256**q - 1)
+    grams *= GOLDEN
+    return (grams >> np.uint64(33)).view(np.int64)
+
+
+class _Searcher:
+    """Searches batches of texts for one block of items, which it indexes when its task first needs them."""
+
+    def __init__(self, block: Broadcast, overlap: Overlap):
+        self._block, self._overlap = block, overlap
+
+    @cached_property
+    def _indexes(self) -> list[_ShortItems | _GramIndex]:
+        items, folding = self._block.value
+        codes, _, offsets = _letters(items["text"].combine_chunks(), folding)
+        sizes, overlap = np.diff(offsets), self._overlap
+        q = np.where(sizes < overlap.min_chars, 0, overlap.gram_chars(np.minimum(sizes, overlap.probe_chars)))
+        by_grams = (_GramIndex(codes, offsets, q == own, own, overlap) for own in np.unique(q[q > 0]).tolist())
+        return [_ShortItems(codes, offsets, (q == 0) & (sizes > 0)), *by_grams]
+
+    def __call__(self, texts: pa.Array) -> dict[str, list]:
+        items, folding = self._block.value
+        letters = _letters(texts, folding)
+        best: list[dict[int, tuple[int, int, int]]] = [{} for _ in range(len(texts))]
+        for index in self._indexes:
+            for columns in index.occurrences(letters):
+                for row, item, start, end, edits in zip(*(column.tolist() for column in columns)):
+                    known = best[row].get(item, (start, end, edits))
+                    best[row][item] = min(start, known[0]), max(end, known[1]), min(edits, known[2])
+        item_ids = items["item_id"]
+        return {"leaks": [[(item_ids[item].as_py(), *leak) for item, leak in own.items()] for own in best]}
+
+
+class _ShortItems:
+    """The ``chosen`` items, sorted by their letters for each length."""
+
+    def __init__(self, codes: np.ndarray, offsets: np.ndarray, chosen: np.ndarray):
+        self._by_length, sizes = {}, np.diff(offsets)
+        for length in np.unique(sizes[chosen]).tolist():
+            items = np.flatnonzero(sizes == length)
+            spellings = _spellings(codes, offsets[items], length)
+            self._by_length[length] = np.sort(spellings), items[np.argsort(spellings)]
+
+    def occurrences(self, letters: _Letters) -> Iterator[tuple[np.ndarray, ...]]:
+        """Columns of row, item, start, end and edits."""
+        if not self._by_length:
+            return
+        alone = np.searchsorted(_UNSPACED, letters.codes, "right") % 2 == 1
+        is_bound = np.zeros(len(letters.codes) + 1 + max(self._by_length), bool)
+        is_bound[np.flatnonzero((np.diff(letters.places) != 1) | alone[1:] | alone[:-1]) + 1] = True
+        is_bound[letters.offsets] = True
+        starts = np.flatnonzero(is_bound[: len(letters.codes)])
+        rows = np.searchsorted(letters.offsets, starts, "right") - 1
+        for length, (spellings, items) in self._by_length.items():
+            fitting = np.flatnonzero(is_bound[starts + length] & (starts + length <= letters.offsets[rows + 1]))
+            if len(fitting):
+                met = _spellings(letters.codes, starts[fitting], length)
+                first, end = (np.searchsorted(spellings, met, side) for side in ("left", "right"))
+                found = np.repeat(fitting, end - first)
+                span = letters.places[starts[found]], letters.places[starts[found] + length - 1] + 1
+                yield rows[found], items[ranges(first, end - first)], *span, np.zeros_like(found)
+
+
+def _spellings(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return sliding_window_view(codes, length)[starts].view(f"U{length}").ravel()
+
+
+class _GramIndex:
+    """Each q-gram of the ``chosen`` items once, as its hash above its place, sorted."""
+
+    def __init__(self, codes: np.ndarray, offsets: np.ndarray, chosen: np.ndarray, q: int, overlap: Overlap):
+        self._codes, self._offsets, self._q, self._overlap = codes, offsets, q, overlap
+        sizes = np.diff(offsets)
+        self._item = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self._lengths = np.minimum(sizes, overlap.probe_chars)
+        self._needed = self._lengths + 1 - q * (overlap.edits(self._lengths) + 1)
+        places = ranges(offsets[:-1][chosen], sizes[chosen] - q + 1)
+        self._entries = _grams(codes, q)[places]
+        self._occupied = np.zeros(2**_TABLE_BITS, bool)
+        self._occupied[self._entries >> 31 - _TABLE_BITS] = True
+        self._entries <<= 32
+        self._entries |= places
+        self._entries.sort()
+
+    def occurrences(self, letters: _Letters) -> Iterator[tuple[np.ndarray, ...]]:
+        """Columns of row, item, start, end and edits."""
+        for in_text, in_block in self._hits(letters.codes):
+            probes, diagonals = self._promising_bands(in_text, in_block)
+            for at in range(0, len(probes), _BANDS_AT_ONCE):
+                probe, diagonal = probes[at : at + _BANDS_AT_ONCE], diagonals[at : at + _BANDS_AT_ONCE]
+                item = self._item[probe]
+                row, band, *span = _align(letters, self._codes, probe, self._lengths[item], diagonal, self._overlap)
+                yield row, item[band], *span
+
+    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Both places of each shared q-gram, for stretches of text that overlap by the span of one occurrence."""
+        grams = _grams(codes, self._q)
+        places = np.flatnonzero(self._occupied[grams >> 31 - _TABLE_BITS])
+        # Sorted look-ups stay within the processor's cache.
+        asked = np.sort(grams[places] << 32 | np.arange(len(places)))
+        heads, repeats = np.empty((2, len(places)), np.int64)
+        heads[asked & _LOW_HALF] = np.searchsorted(self._entries, asked & ~_LOW_HALF)
+        repeats[asked & _LOW_HALF] = np.searchsorted(self._entries, asked | _LOW_HALF)
+        repeats -= heads
+
+        hit_offsets, span, first = offsets_of(repeats), self._overlap.probe_chars + self._overlap.band, 0
+        while first < len(places):
+            following = max(first + 1, np.searchsorted(hit_offsets, hit_offsets[first] + _HITS_AT_ONCE, "right") - 1)
+            some = slice(first, np.searchsorted(places, places[following - 1] + span, "right"))
+            yield np.repeat(places[some], repeats[some]), self._entries[ranges(heads[some], repeats[some])] & _LOW_HALF
+            first = following
+
+    def _promising_bands(self, in_text: np.ndarray, in_block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each probe starts in the block and, on a band's first diagonal, in the text, if the lemma lets it.
+
+        Hits are counted per item first. Only those in a band that passes are counted for each of their probes.
+        """
+        overlap, item = self._overlap, self._item[in_block].astype(np.int64)
+        strip = (in_text - in_block + len(self._codes)) // overlap.band
+        passed = self._full_bands(item << 32 | strip, lambda items: items)
+        hopeful = np.zeros(len(self._lengths), bool)
+        hopeful[passed >> 32] = True
+        hits = np.flatnonzero(hopeful[item])
+        hits = hits[np.isin(item[hits] << 32 | strip[hits], [passed, passed + 1])]
+
+        item, place = item[hits, None], in_block[hits, None]
+        first, last = self._offsets[item], self._offsets[item + 1] - self._lengths[item]
+        back = overlap.stride * np.arange(overlap.probe_chars // overlap.stride + 1)
+        regular = place - (place - first) % overlap.stride - back
+        probes = np.hstack([np.where(regular < last, regular, -1), last])
+        holds = (first <= probes) & (probes <= place) & (place + self._q <= probes + self._lengths[item])
+        kept = self._full_bands((probes << 32 | strip[hits, None])[holds], lambda starts: self._item[starts])
+        return kept >> 32, (kept >> 32) + (kept & _LOW_HALF) * overlap.band - len(self._codes)
+
+    def _full_bands(self, keys: np.ndarray, item_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Of hits given as an owner above a strip of diagonals, the strips that with the next one have enough."""
+        keys = np.sort(keys)
         heads, counts = runs(changes(keys))
         keys = keys[heads]
-        # A band is a strip of diagonals and the next one.
         counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-        kept = keys[counts >= needed[keys >> 32]]
-        yield kept >> 32, (kept & 0xFFFFFFFF) * overlap.band - span
-        first = following
+        return keys[counts >= self._needed[item_of(keys >> 32)]]
 
 
 def _align(
-    letters: _Letters, probe: np.ndarray, diagonal: np.ndarray, index: dict, overlap: Overlap
-) -> Iterator[tuple]:
-    """Row, item, start, end and edits of the bands in which the whole probe aligns within its budget."""
-    lengths, budget = index["lengths"][probe], overlap.edits(index["lengths"][probe])
+    letters: _Letters, codes: np.ndarray, probe: np.ndarray, lengths: np.ndarray, diagonal: np.ndarray, overlap: Overlap
+) -> tuple[np.ndarray, ...]:
+    """Row, band, start, end and edits wherever a whole probe, a stretch of ``codes``, aligns within its budget."""
+    budget = overlap.edits(lengths)
     # The alignment may stray from the diagonals of its q-grams by its budget.
     origin, width = diagonal - overlap.band, 4 * overlap.band
 
@@ -218,7 +308,7 @@ def _align(
     cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(row), axis=1)
     final = cells.copy()
     for step in range(int(lengths.max())):
-        moved = cells + (text[step : step + width] != index["codes"][index["starts"][probe] + step]) * np.int32(width)
+        moved = cells + (text[step : step + width] != codes.take(probe + step, mode="clip")) * np.int32(width)
         np.minimum(moved[:-1], cells[1:] + width, out=moved[:-1])
         cells = np.minimum.accumulate(moved - slope, axis=0) + slope
         final[:, lengths == step + 1] = cells[:, lengths == step + 1]
@@ -227,5 +317,4 @@ def _align(
     good = edits <= budget
     start = np.clip(origin + began, low, high - 1)[good]
     end = np.clip(origin + final.argmin(axis=0) + lengths - 1, low, high - 1)[good]
-    columns = row[good], index["item"][probe[good]], letters.places[start], letters.places[end] + 1, edits[good]
-    return zip(*(column.tolist() for column in columns))
+    return row[good], band[good], letters.places[start], letters.places[end] + 1, edits[good]

@@ -110,19 +110,14 @@ def written(df: DataFrame, label: str, **options: object) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_blocks(items: DataFrame, block_bytes: int, row_bytes: int = 16) -> DataFrame:
-    """Add to distinct rows of ``item_id`` and ``text`` a ``block`` number, by their measured sizes.
+def measured_blocks(items: DataFrame, block_bytes: int, row_bytes: int = 16) -> Iterator[pa.Table]:
+    """Fetch distinct rows of ``item_id`` and ``text``, one block at a time.
 
     A row counts as its text plus ``row_bytes``. A block holds at most ``block_bytes`` before its last row.
     """
     sizes = {"before": F.octet_length("text") + row_bytes}
-    placed = OrderedGroups.of(items, [], ["item_id", "text"]).accumulate(sums=sizes).result()
-    return written(placed.selectExpr("item_id", "text", f"before DIV {block_bytes} AS block"), "blocks")
-
-
-def measured_blocks(items: DataFrame, block_bytes: int, row_bytes: int = 16) -> Iterator[pa.Table]:
-    """Fetch the blocks of ``in_blocks``, one at a time."""
-    placed = in_blocks(items, block_bytes, row_bytes)
+    ordered = OrderedGroups.of(items, [], ["item_id", "text"]).accumulate(sums=sizes).result()
+    placed = written(ordered.selectExpr("item_id", "text", f"before DIV {block_bytes} AS block"), "blocks")
     for (block,) in sorted(placed.select("block").distinct().collect()):
         yield placed.where(F.col("block") == block).toArrow()
 

@@ -1,6 +1,7 @@
 """Benchmark decontamination, against unbanded alignment of every probe with every document."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -30,10 +31,13 @@ def fewest_edits(probe, text):
 
 
 def leak_edits(item, text, overlap):
+    if len(folded(item)) < overlap.min_chars:
+        return 0 if re.search(r"\b%s\b" % r"\W*".join(map(chr, folded(item))), text or "") else None
+    item, text = folded(item), folded(text)
     size = min(len(item), overlap.probe_chars)
     starts = {*range(0, len(item) - size, overlap.probe_chars // 4), len(item) - size}
     edits = min(fewest_edits(item[start : start + size], text) for start in starts)
-    return edits if size >= overlap.min_chars and edits <= overlap.edits(size) else None
+    return edits if 100 * edits <= overlap.edit_percent * size else None
 
 
 def mutated(rng, text, count):
@@ -45,7 +49,6 @@ def mutated(rng, text, count):
 
 
 def test_leaks_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "_SHARD_BYTES", 400)
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 300)
     rng, overlap = random.Random(0), Overlap()
     items = {at: prose(rng, count, SYLLABLES) for at, count in enumerate((3, 7, 12, 18, 40))} | {5: "ha " * 60}
@@ -55,17 +58,36 @@ def test_leaks_match_brute_force(spark, monkeypatch):
         passage = mutated(rng, item[rng.choice([0, 0, len(item) // 3]) :], rng.randrange(len(item) // 4))
         texts.append(f"{prose(rng, rng.randrange(9), SYLLABLES)} {passage} {prose(rng, rng.randrange(9), SYLLABLES)}")
 
-    found = find_leaks(documents(spark, enumerate(texts), 1).sort("doc_id"), benchmark(spark, items.items()), overlap)
+    docs = documents(spark, enumerate(texts), 1).sort("doc_id")
+    found = find_leaks(docs, benchmark(spark, items.items()), overlap, block_bytes=200)
     actual = {(row["doc_id"], leak["item_id"]): leak["edits"] for row in records(found) for leak in row["leaks"]}
     expected = {
         (doc_id, item_id): edits
         for doc_id, text in enumerate(texts)
         for item_id, item in items.items()
-        if (edits := leak_edits(folded(item), folded(text), overlap)) is not None
+        if (edits := leak_edits(item, text, overlap)) is not None
     }
     assert actual == expected and 30 < len(expected) < 120 and max(expected.values()) == 8
 
 
+def test_short_items_match_as_whole_words_and_others_keep_their_whole_budget(spark):
+    thirty = "abcdefghijklmnopqrstuvwxyz0123"
+    items = {1: "Who wrote Moby-Dick?", 2: "π", 3: "白鯨の作者", 4: thirty, 5: "?!"}
+    texts = [
+        "Q: who wrote MOBY DICK",
+        "Who wrote Moby-Dickens? 2π",
+        "who wrote",
+        "Moby-Dick? π.",
+        "あの白鯨の作者は",
+        thirty.translate(str.maketrans("hpx", "999")),
+        thirty.translate(str.maketrans("chpx", "9999")),
+    ]
+    found = find_leaks(documents(spark, enumerate(texts), 1).sort("doc_id"), benchmark(spark, items.items()))
+    assert tuples(found, "doc_id", F.inline("leaks")) == [
+        (0, 1, 3, 22, 0), (3, 2, 11, 12, 0), (4, 3, 2, 7, 0), (5, 4, 0, 30, 3)
+    ]
+
+
 def test_spans_and_odd_rows(spark):
     rng = random.Random(1)
     item, before = prose(rng, 40, SYLLABLES), f"😀 {prose(rng, 200_000, SYLLABLES)} "
