@@ -4,16 +4,18 @@ Three patterns give the base findings. On top of them, texts that mention a sens
 into the tokens of source code and configuration files, and their assignments are read as pairs of a
 name and a value. Values are folded through constants, so a literal is found however many harmless
 names it passes on its way to a sensitive one, and is scored by that name and by how random it looks.
-Macros, XML settings and values that run over several lines count as assignments too.
+Macros, XML settings and values that run over several lines count as assignments too. The time grows in
+proportion to the text: no stretch is searched twice for the same closing quote, and no value is rebuilt.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,17 +58,17 @@ _DESCRIPTIONS = frozenset(
     "uri url user var".split()
 )
 _PLACEHOLDER = re.compile(
-    r"\$\{.*}|\$\w+|\{\{.*}}|<.*>|%\(?\w*\)?s?%?|(.)\1*|(your|example|dummy|changeme|redacted|placeholder).*|"
+    r"\$\{.*}|\$\w+|\{\{.*}}|<.*>|%\(?\w*\)?s?%?|(your|example|dummy|changeme|redacted|placeholder).*|"
     r"null|none|true|false|undefined|required|optional",
     re.IGNORECASE | re.DOTALL,
 )
-_TOKEN = re.compile(
-    r"""(?P<string>(?<!\w)[rbuRBU]?(?P<quote>"{3}|'{3}|["'`])(?P<body>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote))"""
-    r"|(?P<compare>[=!<>]=+)|(?P<assign>:=|=>|\+=|[=:])|(?P<plus>\+)|(?P<end>[\n;,])"
-    r"|\$\{(?P<reference>\w+)}"
-    # Only in what looks like Base64 are the plus and equals signs part of a word.
-    r"""|(?P<word>(?=[A-Za-z]*[0-9/])[A-Za-z0-9+/]{16,4096}+={0,2}(?![^\s;,])|[^\s"'`=:;,+(){}\[\]<>]+)|(?P<other>\S)"""
+_PLAIN_TOKEN = re.compile(
+    r"(?P<compare>[=!<>]=+)|(?P<assign>:=|=>|\+=|[=:])|(?P<plus>\+)|(?P<end>[\n;,])|\$\{(?P<reference>\w+)}"
+    r"""|(?P<word>[^\s"'`=:;,+(){}\[\]<>]+)|(?P<other>\S)"""
 )
+_TOKEN = re.compile(rf"""(?<!\w)[rbuRBU]?(?P<quote>["'`])|{_PLAIN_TOKEN.pattern}""")
+_STRING_BODIES = {quote: re.compile(rf"(?:\\.|(?!{quote})[^\\\n])*+") for quote in ('"' * 3, "'" * 3, *"\"'`")}
+_BASE64 = re.compile(r"(?=\+|[A-Za-z]*[0-9/]|\S{64})(?P<run>[A-Za-z0-9+/]{16,}+)={0,2}(?P<stray>[^\s;,])?")
 # Forms that give a ``name`` its value without an operator or over several lines. The value is the
 # ``term`` that starts at that group, or else the ``lines`` as they stand.
 _DECLARATIONS = tuple(
@@ -85,9 +87,13 @@ _DECLARATIONS = tuple(
 )
 _LINE = re.compile(r"\S(?:.*\S)?")
 _NAME = re.compile(r"(?:--?|[$@*])?([A-Za-z_][\w.-]*)")
+_REFERENCE = re.compile(r"\$\{?(\w+)}?")
+_SYMBOL = re.compile(r"[\d!#%&*/@^~+=]")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TYPES = frozenset("str string bytes String Final".split())
 _SHORTEST_LITERAL = 6
+_ENOUGH_BITS = 64
+_CHARACTER_KINDS = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")))
 _MENTION = "(?i)" + "|".join(name.replace("key", ".?key") for name in SENSITIVE_NAMES)
 
 _SECRET = "struct<kind: string, start: long, end: long, name: string, score: double>"
@@ -118,6 +124,51 @@ class _Assignment(NamedTuple):
     appends: bool = False
 
 
+class _Look(NamedTuple):
+    """What the weight of a value depends on, in a form that joins in constant time.
+
+    The ``counts`` of its characters are dropped once they show enough bits, as more text only adds bits.
+    The ``outline`` of a long joined value is its two ends, by which a placeholder is known.
+    """
+
+    length: float
+    spaces: float
+    kinds: frozenset[re.Pattern]
+    counts: Counter | None
+    outline: str
+
+    @classmethod
+    def of(cls, text: str) -> _Look:
+        kinds = frozenset(kind for kind in _CHARACTER_KINDS if kind.search(text))
+        return cls(float(len(text)), float(text.count(" ")), kinds, _unless_enough(Counter(text)), text)
+
+    def then(self, other: _Look) -> _Look:
+        counts = None if self.counts is None or other.counts is None else _unless_enough(self.counts + other.counts)
+        outline = _ends(_ends(self.outline) + _ends(other.outline))
+        return _Look(self.length + other.length, self.spaces + other.spaces, self.kinds | other.kinds, counts, outline)
+
+    def weight(self) -> float:
+        """From 0 to 1, how much the value looks like a secret: many bits, and several kinds of characters."""
+        is_monotonous = self.counts is not None and len(self.counts) == 1
+        if self.length < _SHORTEST_LITERAL or is_monotonous or _PLACEHOLDER.fullmatch(self.outline):
+            return 0.0
+        richness = 1.0 if self.counts is None else _bits(self.counts) / _ENOUGH_BITS
+        weight = 0.25 + 0.45 * richness + 0.1 * (len(self.kinds) - 1)
+        is_prose = self.spaces > 3 and 16 * self.spaces > self.length
+        return weight / 2 if is_prose else weight
+
+
+@dataclass(eq=False, slots=True)
+class _Value:
+    """A ``literal``, or earlier values joined. ``best`` is its highest score, how early that was, and by what name."""
+
+    look: _Look
+    literal: _Token | None = None
+    parts: tuple[_Value, ...] = ()
+    weight: float | None = None
+    best: tuple[float, int, str] = (0.0, 0, "")
+
+
 def find_secrets(docs: DataFrame, *, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
     """Add ``secrets``: kind, start, end, name and score of each finding, by start and then kind.
 
@@ -175,22 +226,38 @@ def _masked(text: str, secrets: list[Secret], mask: str) -> str:
 
 def sensitive_literals(text: str) -> list[Secret]:
     """Each literal that reaches a sensitive name, with the best score among those names."""
-    constants: dict[str, tuple[_Token, ...]] = {}
-    best: dict[int, Secret] = {}
-    for _, name, terms, appends in sorted([*_assignments(text), *_declarations(text)]):
-        literals = list(constants.get(name, ())) if appends else []
-        for term in terms:
-            literals += _resolved(term, constants)
-        # A value that is joined to itself again and again still consists of the same few literals.
-        constants[name] = tuple(dict.fromkeys(literals))
-        if weight := name_weight(name):
-            score = weight * value_weight("".join(literal.text for literal in constants[name]))
-            for literal in constants[name]:
-                if literal.text and score > (best[literal.start].score if literal.start in best else 0):
-                    best[literal.start] = Secret(
-                        "literal", literal.start, literal.start + len(literal.text), name, score
-                    )
-    return list(best.values())
+    constants: dict[str, _Value | None] = {}
+    values: list[_Value] = []
+
+    def made(value: _Value) -> _Value:
+        values.append(value)
+        return value
+
+    def resolved(term: _Token) -> _Value | None:
+        """The value of one term. An unknown bare word is a literal only if it holds a digit or a symbol."""
+        name = (_REFERENCE if term.kind == "string" else _NAME).fullmatch(term.text)
+        if name and (term.kind == "string" or name[1] in constants):
+            return constants.get(name[1])
+        if term.text and (term.kind == "string" or term.kind == "word" and _SYMBOL.search(term.text)):
+            return made(_Value(_Look.of(term.text), term))
+        return None
+
+    for start, name, terms, appends in sorted([*_assignments(text), *_declarations(text)]):
+        parts = tuple(dict.fromkeys(filter(None, [appends and constants.get(name), *map(resolved, terms)])))
+        if len(parts) > 1:
+            parts = (made(_Value(reduce(_Look.then, (part.look for part in parts)), parts=parts)),)
+        constants[name] = value = parts[0] if parts else None
+        if value and (weight := name_weight(name)):
+            if value.weight is None:
+                value.weight = value.look.weight()
+            value.best = max(value.best, (weight * value.weight, -start, name))
+
+    # A value is made after its parts, so one pass backwards hands every score down to the literals.
+    for value in reversed(values):
+        for part in value.parts:
+            part.best = max(part.best, value.best)
+    scored = ((value.literal, *value.best) for value in values if value.literal and value.best[0])
+    return [Secret("literal", own.start, own.start + len(own.text), name, score) for own, score, _, name in scored]
 
 
 def name_weight(name: str) -> float:
@@ -202,26 +269,18 @@ def name_weight(name: str) -> float:
     return max(SENSITIVE_NAMES.get(word, SENSITIVE_NAMES.get(word.removesuffix("s"), 0.0)) for word in candidates)
 
 
-def value_weight(value: str) -> float:
-    """From 0 to 1, how much a value looks like a secret: many bits, and several kinds of characters."""
-    if len(value) < _SHORTEST_LITERAL or _PLACEHOLDER.fullmatch(value):
-        return 0.0
-    bits = -sum(count * math.log2(count / len(value)) for count in Counter(value).values())
-    kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"))
-    weight = 0.25 + 0.45 * min(bits / 64, 1.0) + 0.1 * (kinds - 1)
-    is_prose = value.count(" ") > max(3, len(value) // 16)
-    return weight / 2 if is_prose else weight
+def _bits(counts: Counter) -> float:
+    total = counts.total()
+    return sum(count * math.log2(total / count) for count in counts.values())
+
+
+def _unless_enough(counts: Counter) -> Counter | None:
+    # Values that are joined to each other again and again soon outgrow any text.
+    return counts if counts.total() < 2**40 and _bits(counts) < _ENOUGH_BITS else None
 
 
-def _resolved(term: _Token, constants: dict[str, tuple[_Token, ...]]) -> tuple[_Token, ...]:
-    """The literals behind one term. An unknown bare word is a literal only if it holds a digit or a symbol."""
-    if term.kind == "string":
-        reference = re.fullmatch(r"\$\{?(\w+)}?", term.text)
-        return constants.get(reference[1], ()) if reference else (term,)
-    name = _NAME.fullmatch(term.text)
-    if name and name[1] in constants:
-        return constants[name[1]]
-    return (term,) if term.kind == "word" and re.search(r"[\d!#%&*/@^~+=]", term.text) else ()
+def _ends(text: str) -> str:
+    return text if len(text) <= 128 else text[:64] + text[-64:]
 
 
 def _declarations(text: str) -> Iterator[_Assignment]:
@@ -232,15 +291,15 @@ def _declarations(text: str) -> Iterator[_Assignment]:
                 lines = _LINE.finditer(text, *match.span("lines"))
                 terms = [_Token("string", line[0], line.start()) for line in lines]
             else:
-                term = _TOKEN.match(text, match.end())
-                terms = [_token(term)] if term and term.lastgroup in ("string", "word", "reference") else []
+                term = next(_tokens(text, match.end())) if _TOKEN.match(text, match.end()) else None
+                terms = [term] if term and term.kind in ("string", "word", "reference") else []
             if terms:
                 yield _Assignment(terms[0].start, match["name"], terms)
 
 
 def _assignments(text: str) -> Iterator[_Assignment]:
     """The assignments that an operator makes."""
-    tokens = [_token(match) for match in _TOKEN.finditer(text)] + [_Token("end", "", len(text))] * 3
+    tokens = list(_tokens(text)) + [_Token("end", "", len(text))] * 3
     for place, operator in enumerate(tokens):
         if operator.kind != "assign":
             continue
@@ -263,6 +322,33 @@ def _assignments(text: str) -> Iterator[_Assignment]:
             yield _Assignment(operator.start, name[1], terms, operator.text == "+=")
 
 
-def _token(match: re.Match) -> _Token:
-    group = "body" if match.lastgroup == "string" else match.lastgroup
-    return _Token(match.lastgroup, match[group], match.start(group))
+def _tokens(text: str, at: int = 0) -> Iterator[_Token]:
+    """The tokens from ``at`` on. A try that failed far ahead would fail from any place on its way, too."""
+    hopeless_until: dict[str, int] = defaultdict(int)
+
+    def string(start: int) -> tuple[_Token, int] | None:
+        for quote, pattern in _STRING_BODIES.items():
+            if text.startswith(quote, start) and start >= hopeless_until[quote]:
+                body = pattern.match(text, start + len(quote))
+                if text.startswith(quote, body.end()):
+                    return _Token("string", body[0], body.start()), body.end() + len(quote)
+                hopeless_until[quote] = body.end()
+        return None
+
+    def plain(match: re.Match, is_value: bool = False) -> tuple[_Token, int]:
+        kind, (start, end) = match.lastgroup, match.span()
+        # Only in what looks like Base64 are the plus and equals signs part of a word.
+        may_go_on = text.startswith(("+", "="), end) if kind == "word" else kind == "plus" and is_value
+        if may_go_on and start >= hopeless_until["word"]:
+            if (longer := _BASE64.match(text, start)) and not longer["stray"]:
+                return _Token("word", longer[0], start), longer.end()
+            hopeless_until["word"] = longer.end("run") if longer else end
+        return _Token(kind, match[kind], match.start(kind)), end
+
+    token = _Token("end", "", at)
+    while match := _TOKEN.search(text, at):
+        if match.lastgroup == "quote":
+            token, at = string(match.start("quote")) or plain(_PLAIN_TOKEN.match(text, match.start()))
+        else:
+            token, at = plain(match, is_value=token.kind == "assign")
+        yield token

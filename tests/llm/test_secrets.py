@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,30 @@ def test_a_value_that_keeps_doubling_stays_small():
     assert literals('a = "Zq8$kk31"\n' + "a = a + a\n" * 500 + "secret = a") == [("Zq8$kk31", "secret")]
 
 
+def test_a_long_base64_value_is_found_whole():
+    key = "".join(random.Random(0).choices("ABCxyz019+/", k=9000)) + "=="
+    assert literals(f"signing_key: {key}\n") == [(key, "signing_key")]
+
+
+@pytest.mark.parametrize(
+    ("head", "unit", "found_in_each"),
+    [
+        ("author ", r'\"ab\"', 0),
+        ("author ", r'\"""ab', 0),
+        ("author = ", "a1b2c3d4e5f6g7h8+", 0),
+        ("", 'secret += "Zq8$kk31"\n', 1),
+        ("", 'x = x + "Zq8$kk31"; secret = x\n', 1),
+    ],
+)
+def test_the_time_grows_in_proportion_to_the_text(head, unit, found_in_each):
+    seconds = []
+    for count in (2000, 32_000):
+        began = time.process_time()
+        assert len(literals(f'{head}{unit * count}(\npwd = "Zq8$kk31"')) == 1 + found_in_each * count
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 5 * 16 * seconds[0]
+
+
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [
