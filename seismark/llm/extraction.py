@@ -1,17 +1,20 @@
 """The main text of web pages, with each site's template removed.
 
 A first pass hashes the subtrees of every page, and Spark counts them per host. A subtree that recurs on
-a large share of a host's pages is template, and a second pass deletes it. What the markup itself
-declares to be navigation, advertising, a form or reader comments goes too, which also serves hosts
-with few pages and adverts that differ on each.
+many of a host's pages is template, and a second pass deletes it, however it is marked up.
+
+Counting cannot see what differs from page to page, such as reader comments and changing adverts, nor the
+frame of a host with few pages. Of what it leaves, the parts that the markup declares to be such go too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
-from itertools import groupby
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator, Set
+from itertools import dropwhile, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +36,17 @@ _FURNITURE_WORDS = frozenset(
 )
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 
-# A class like ``has-sidebar`` or ``tag-cookies`` says something about an element, not what it is.
-_QUALIFIERS = frozenset("category has no tag with".split())
+# A name means what its last word does, not counting these words for a form or a position.
+_SHAPE_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form icons inner item items left links list outer panel "
+    "posts right section slot stories thread top unit widget wrap wrapper".split()
+)
+
+# A class like ``has-sidebar`` or ``content-sidebar`` says something about an element, not what it is.
+_QUALIFIERS = frozenset("category content has no tag with".split())
 
-_PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _HEADINGS | frozenset("blockquote dd dt figcaption li p pre td th tr".split())
 _LINK_LISTS = frozenset("div ol section table ul".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -47,48 +57,58 @@ def extract_main_text(
     *,
     min_pages: int = 4,
     min_share: float = 0.4,
+    min_box_share: float = 0.01,
+    trust_markup: bool = True,
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
     """Add ``text``: the blocks of the article in page order, one per line, with white space reduced.
 
     A subtree is template if at least ``min_pages`` different pages of a host, and ``min_share`` of all
-    of them, hold it. Repeated rows and copies of a page count once, and each gets its text. Inside an
-    element marked as the article, recurring boxes go but paragraphs stay: quoting a common passage does
-    not make it template. A page with a null or hostless URL has no template. Null, empty and textless
-    pages give an empty text.
+    of them, hold it. A site may have many layouts, so ``min_box_share`` is enough for a *box*: a container
+    outside the marked articles or, where none is marked, with less than half of the page's text. Inside an
+    article paragraphs always stay: quoting a common passage does not make it template. Without
+    ``trust_markup``, the template is all that is removed.
+
+    Repeated rows and copies of a page count once, and each gets its text. A page with a null or hostless
+    URL has no template. Null, empty and textless pages give an empty text. Several articles are all kept,
+    equal ones too, and a long page is read whole.
     """
     host, template = spare_name(pages, "_host"), spare_name(pages, "_template")
-    templates = site_templates(pages, min_pages, min_share, url_column, html_column)
+    templates = site_templates(pages, min_pages, min_share, min_box_share, url_column, html_column)
     packed = templates.groupBy(F.col("host").alias(host)).agg(
-        F.concat_ws(",", F.collect_list("subtree")).alias(template)
+        F.unhex(F.concat_ws("", F.collect_list(F.lpad(F.hex("subtree"), 16, "0")))).alias(template)
     )
     known = join_lookup(pages.withColumn(host, _host(url_column)), packed, [host], "left")
 
     def extract(sources: pa.Array, lists: pa.Array) -> dict[str, list[str]]:
-        digests = {
-            listed: frozenset(map(int, listed.split(",") if listed else ())) for listed in lists.unique().to_pylist()
-        }
-        return {"text": [main_text(source, digests[own]) for source, own in zip(strings(sources), lists.to_pylist())]}
+        keys = {own: frozenset(np.frombuffer(own or b"", ">i8").tolist()) for own in lists.unique().to_pylist()}
+        rows = zip(strings(sources), lists.to_pylist())
+        return {"text": [main_text(source, keys[own], trust_markup) for source, own in rows]}
 
     return with_findings(known, "text string", extract, text_bytes(html_column), F.col(template)).drop(host, template)
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = 4, min_share: float = 0.4, url_column: str = "url", html_column: str = "html"
+    pages: DataFrame,
+    min_pages: int = 4,
+    min_share: float = 0.4,
+    min_box_share: float = 0.01,
+    url_column: str = "url",
+    html_column: str = "html",
 ) -> DataFrame:
-    """The ``host``, ``subtree`` digest and number of ``pages`` of every template subtree.
+    """The ``host``, ``subtree`` key and number of ``pages`` of every template subtree. The key of a box is odd.
 
-    A host has at most ``1 / min_share`` times as many of them as its average page has subtrees.
+    A host has at most as many of either kind as its average page has, divided by the share for that kind.
     """
-    if min_pages < 2 or not 0 < min_share <= 1:
-        raise ValueError("A template needs at least two pages, and a share above 0")
+    if min_pages < 2 or not 0 < min_box_share <= min_share <= 1:
+        raise ValueError("A template needs at least two pages, and shares with 0 < min_box_share <= min_share <= 1")
 
     def describe(sources: pa.Array) -> dict[str, list]:
         layouts = [_Layout(source) for source in strings(sources)]
         return {
             "content": [fingerprint(layout.text(())) for layout in layouts],
-            "subtrees": [list({element.digest for element in layout.removable()}) for layout in layouts],
+            "subtrees": [list({key for _, key in layout.removable()}) for layout in layouts],
         }
 
     hosted = pages.select(_host(url_column).alias("host"), text_bytes(html_column).alias("html")).where("host != ''")
@@ -102,12 +122,13 @@ def site_templates(
         .where(F.col("pages") >= min_pages)
     )
     sized = join_lookup(recurring, sizes, ["host"])
-    return sized.where(F.col("pages") >= min_share * F.col("host_pages")).drop("host_pages")
+    share = F.when(F.col("subtree") % 2 != 0, min_box_share).otherwise(min_share)
+    return sized.where(F.col("pages") >= share * F.col("host_pages")).drop("host_pages")
 
 
-def main_text(source: str, template: Collection[int] = ()) -> str:
-    """The article of one page, without the subtrees whose digests are in ``template``."""
-    return _Layout(source).text(template)
+def main_text(source: str, template: Collection[int] = (), trust_markup: bool = True) -> str:
+    """The article of one page, without the subtrees whose keys are in ``template``."""
+    return _Layout(source).text(template, trust_markup)
 
 
 def _host(url_column: str) -> Column:
@@ -118,71 +139,118 @@ def _host(url_column: str) -> Column:
 
 
 class _Layout:
-    """A page, its declared furniture, and the element that is marked as its article, if any."""
+    """A page, its declared furniture, and the elements outside that which are marked as its content."""
 
     def __init__(self, source: str):
         self._page = Page(source)
         self._furniture: list[Element] = []
-        articles, mains = [], []
+        self._articles: list[Element] = []
+        self._mains: list[Element] = []
+        self._headlines: list[Element] = []
         wrappers, skipped_until = self._wrappers(), 0
         for element in self._page.elements:
             if element.start < skipped_until:
                 continue
             values = element.attribute_values() if element.attributes else {}
-            in_article = bool(articles) and articles[-1].holds(element)
-            if _is_furniture(element, values, in_article, id(element) in wrappers):
+            in_article, in_main = (bool(found) and found[-1].holds(element) for found in (self._articles, self._mains))
+            if _is_furniture(element, values, in_article, in_main, wrappers.get(id(element), frozenset())):
                 self._furniture.append(element)
                 skipped_until = element.end
             elif not in_article and (element.tag == "article" or values.get("itemprop") == "articleBody"):
-                articles.append(element)
-            elif element.tag == "main" or values.get("role") == "main":
-                mains.append(element)
-        self._marked = bool(articles)
-        self._root = max(
-            articles or mains or self._page.elements[:1], key=lambda element: element.chars - element.link_chars
-        )
-
-    def _wrappers(self) -> set[int]:
-        """The elements that hold the main content or headline, and so cannot be furniture by their name alone."""
-        found, page_chars = set(), self._page.elements[0].chars
-        for element in reversed(self._page.elements):
-            if element.parent and (element.tag in ("main", "article", "h1") or id(element) in found):
-                found.update((id(element), id(element.parent)))
-        return {id(e) for e in self._page.elements if id(e) in found and (2 * e.chars > page_chars or e.tag == "h1")}
-
-    def removable(self) -> Iterator[Element]:
-        """The blocks that go if they turn out to be template."""
+                self._articles.append(element)
+            elif not in_main and (element.tag == "main" or values.get("role") == "main"):
+                self._mains.append(element)
+            elif element.tag == "h1":
+                self._headlines.append(element)
+
+    def _wrappers(self) -> dict[int, set[str]]:
+        """The headings and marks of content in each element that holds ``main`` or most of the page's text."""
+        held: dict[int, set[str]] = {}
         for element in self._page.elements:
-            if element.tag in BLOCKS and element.chars and element.tag != "body" and not element.holds(self._root):
-                if not (self._marked and element.tag in _PROSE_TAGS and self._root.holds(element)):
-                    yield element
+            if element.tag in _HEADINGS or element.tag in ("main", "article"):
+                holder = element
+                while holder and element.tag not in held.setdefault(id(holder), set()):
+                    held[id(holder)].add(element.tag)
+                    holder = holder.parent
+        large = {id(element) for element in self._page.elements if 2 * element.chars > self._page.elements[0].chars}
+        return {holder: tags for holder, tags in held.items() if holder in large or "main" in tags}
 
-    def text(self, template: Collection[int]) -> str:
-        removed = self._furniture + [element for element in self.removable() if element.digest in template]
-        if not self._marked:
-            menus = (e for e in self._page.elements if e.tag in _LINK_LISTS and e.link_chars > 0.8 * e.chars)
-            removed += [menu for menu in menus if not menu.holds(self._root)]
-        pieces, done = [], self._root.start
-        for element in sorted(removed, key=lambda element: element.start):
-            if self._root.holds(element):
-                pieces += self._page.pieces[done : element.start]
-                done = max(done, element.end)
-        pieces += self._page.pieces[done : self._root.end]
+    def removable(self) -> Iterator[tuple[Element, int]]:
+        """The blocks that go if they turn out to be template, each with its digest and whether it is a box as key."""
+        articles, half = iter(self._articles), self._page.elements[0].chars / 2
+        article = next(articles, None)
+        for element in self._page.elements:
+            while article and article.end <= element.start:
+                article = next(articles, None)
+            is_content = article and (element.holds(article) or element.tag in _PROSE_TAGS and article.holds(element))
+            # Beside other articles, one that recurs is a teaser.
+            is_teaser = element is article and len(self._articles) > 1
+            if element.tag in BLOCKS and element.chars and element.tag not in ("body", "main"):
+                if is_teaser or not is_content:
+                    is_aside = not (article and article.holds(element)) if self._articles else element.chars < half
+                    yield element, element.digest & ~1 | (is_aside and element.tag not in _PROSE_TAGS)
+
+    def text(self, template: Collection[int], trust_markup: bool = True) -> str:
+        pieces = self._page.pieces.copy()
+        _blank(pieces, ((element.start, element.end) for element, key in self.removable() if key in template))
+        if trust_markup:
+            _blank(pieces, ((element.start, element.end) for element in (*self._furniture, *self._menus())))
+            _blank(pieces, self._surroundings(template))
         blocks = ("".join(run) for is_text, run in groupby(pieces, lambda piece: piece is not None) if is_text)
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
+    def _menus(self) -> Iterator[Element]:
+        """The lists of links outside the articles."""
+        starts = [article.start for article in self._articles]
+        for element in self._page.elements:
+            if element.tag in _LINK_LISTS and element.link_chars > 0.8 * element.chars:
+                earlier = bisect_left(starts, element.end)
+                if not earlier or self._articles[earlier - 1].end <= element.start:
+                    yield element
+
+    def _surroundings(self, template: Collection[int]) -> Iterator[tuple[int, int]]:
+        """The stretches around the marked content. Content without a headline takes the last one before it."""
+        marked = sorted((element.start, element.end) for element in (*self._mains, *self._articles))
+        if marked:
+            headlines = [(own.start, own.end) for own in self._headlines if own.digest & ~1 not in template]
+            done = 0
+            for start, end in [*(headlines[-1:] if headlines[-1:] < marked[:1] else ()), *marked]:
+                yield done, start
+                done = max(done, end)
+            yield done, len(self._page.pieces)
+
 
-def _is_furniture(element: Element, values: dict[str, str], in_article: bool, is_wrapper: bool) -> bool:
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
+def _blank(pieces: list[str | None], stretches: Iterable[tuple[int, int]]) -> None:
+    """Empty the text in some stretches of a page's pieces, and keep the breaks between its blocks."""
+    done = 0
+    for start, end in sorted(stretches):
+        if end > (start := max(start, done)):
+            pieces[start:end], done = [piece and "" for piece in pieces[start:end]], end
+
+
+def _is_furniture(element: Element, values: dict[str, str], in_article: bool, in_main: bool, wraps: Set[str]) -> bool:
+    """Whether the markup declares an element not to be content. ``wraps`` is as in ``_Layout._wrappers``."""
+    if element.tag in _FURNITURE_TAGS or element.tag == "header" and not (in_article or in_main):
         return True
-    if element.tag == "form" and not is_wrapper:
+    if element.tag == "form" and not wraps & {"main", "article", "h1"}:
         return True
     if not values or element.tag in ("html", "body", "main"):
         return False
     if "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", "")):
         return True
-    names = [_CLASS_WORD.findall(name) for name in f"{values.get('class', '')} {values.get('id', '')}".split()]
-    words = {word.lower() for name in names if name and name[0] not in _QUALIFIERS for word in name}
-    if words & _COMMENT_WORDS and element.tag in BLOCKS or values.get("role") in _FURNITURE_ROLES:
+    if values.get("role") in _FURNITURE_ROLES:
         return True
-    return not is_wrapper and bool(words & _FURNITURE_WORDS or "header" in words and not in_article)
+    # A name is weak evidence, and never removes inline text or a heading. In an article, an id names a topic.
+    if element.tag not in BLOCKS or element.tag in _HEADINGS or values.get("role") == "main":
+        return False
+    classes, by_id = {_meaning(name) for name in values.get("class", "").split()}, _meaning(values.get("id", ""))
+    if not _COMMENT_WORDS.isdisjoint({*classes, by_id}):
+        return not wraps & {"main", "h1"}
+    meanings = classes if in_article else {*classes, by_id}
+    return not wraps and bool(meanings & _FURNITURE_WORDS or "header" in meanings and not (in_article or in_main))
+
+
+def _meaning(name: str) -> str:
+    """The word that says what a class or id is: ``share-buttons`` are for sharing, a ``share-price`` is a price."""
+    words = [word.lower() for word in _CLASS_WORD.findall(name)]
+    return "" if _QUALIFIERS.intersection(words[:1]) else next(dropwhile(_SHAPE_WORDS.__contains__, words[::-1]), "")

@@ -64,6 +64,7 @@ class Page:
         self.pieces: list[str | None] = []
         self.elements = [Element("", "", None, 0)]
         self._open, self._open_tags = [self.elements[0]], Counter()
+        self._open_lists_and_items: list[str] = []
         done = 0
         for match in _MARKUP.finditer(source):
             self._text(source[done : match.start()])
@@ -88,10 +89,11 @@ class Page:
         if tag in BLOCKS and tag != "br":
             self._end_tag("p", implied=True)
         if tag in _SIBLINGS:
-            for element in reversed(self._open[-16:]):
-                if element.tag in _SIBLINGS[tag]:
-                    self._end_tag(element.tag)
-                if element.tag in _SIBLINGS[tag] or element.tag in _LISTS:
+            # An item ends its open sibling, so only a few items can lie above the nearest list.
+            for outer in reversed(self._open_lists_and_items):
+                if outer in _SIBLINGS[tag]:
+                    self._end_tag(outer)
+                if outer in _SIBLINGS[tag] or outer in _LISTS:
                     break
         if tag in BLOCKS:
             self.pieces.append(None)
@@ -101,6 +103,8 @@ class Page:
             self.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
+            if tag in _SIBLINGS or tag in _LISTS:
+                self._open_lists_and_items.append(tag)
 
     def _end_tag(self, tag: str, implied: bool = False) -> None:
         if self._open_tags[tag] and tag not in ("body", "html"):
@@ -113,6 +117,8 @@ class Page:
     def _close(self) -> str:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
+        if element.tag in _SIBLINGS or element.tag in _LISTS:
+            self._open_lists_and_items.pop()
         element.end = len(self.pieces)
         if element.tag in BLOCKS:
             self.pieces.append(None)

@@ -1,9 +1,13 @@
 """Main-text extraction from small pages that are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from seismark.llm.extraction import extract_main_text, main_text
+from seismark.llm.extraction import extract_main_text, main_text, site_templates
+from seismark.llm.markup import Page
 from tests.support import frame, tuples
 
 PAGE = "page_id long, url string, html string"
@@ -32,6 +36,31 @@ def test_one_page(source, expected):
     assert main_text(source) == expected
 
 
+@pytest.mark.parametrize(
+    ("source", "expected"),
+    [
+        ('<article class="post comments-open"><p>Story</article>', "Story"),
+        ("<main><p>Story</p><article>Teaser</article></main>", "Story\nTeaser"),
+        ("<main><article>Part</article><article>Part</article></main>", "Part\nPart"),
+        ("<article>One</article><div>between</div><article>Two, longer</article>", "One\nTwo, longer"),
+        ("<main><h1>Title</h1><article>Story</article></main>", "Title\nStory"),
+        ("<main><header><h1>Title</h1></header><p>Story</main>", "Title\nStory"),
+        ("<h1>Title</h1><div>by</div><article>Story</article>", "Title\nStory"),
+        ("<h1>Site</h1><article><h1>Title</h1></article>", "Title"),
+        ('<article><section id="related-work">A</section><h2 id="social-impact">B</h2><div id=cookies>C', "A\nB\nC"),
+        ('<p>closed at <span class="share-price">41.20</span> <b class=notice>today</b>', "closed at 41.20 today"),
+        ('<div class="content-sidebar-wrap"><h2>Title</h2><p>Story</div>', "Title\nStory"),
+        ('<div class="sidebar-right"><h2>Title</h2><p>Story</div><div class=sidebar>More</div>', "Title\nStory"),
+        ('<article>A<div class="share-buttons">x</div><p class="google-ad">y<ol class="comment-list"><li>z', "A"),
+        ('<article>A</article><article class="comment"><h3>Reader</h3>a long remark</article>', "A"),
+        ("<ul><li class=ad>" + "<b>" * 500 + "buy<li>real</ul>", "real"),
+    ],
+    ids=range(15),
+)
+def test_ordinary_markup_loses_no_article_text(source, expected):
+    assert main_text(source) == expected
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep" + "</span>" * 20_000) == "deep"
     assert main_text("<article>" + "<p>word</p>" * 20_000).count("word") == 20_000
@@ -58,5 +87,32 @@ def test_subtrees_that_recur_on_a_host_are_removed(spark):
     assert tuples(extracted.select("_host", "host").distinct()) == [("mine", "mine")]
 
 
+def test_the_counts_match_a_plain_count_per_host(spark, many_partitions):
+    rng, rows, stories, holders = random.Random(0), [], defaultdict(set), defaultdict(set)
+    for story in range(300):
+        host = rng.choices(["hot", "b", "c", "d"], [100, 20, 5, 1])[0]
+        boxes = [f"<div>Box {number}</div>" for number in range(12) if rng.random() < number / 12]
+        rows += [{"url": f"http://{host}/", "html": f"{''.join(boxes)}<article>{story}</article>"}] * rng.randint(1, 2)
+        stories[host].add(story)
+        for box in boxes:
+            holders[host, box].add(story)
+    assert tuples(site_templates(frame(spark, PAGE, rows), 4, 0.9, 0.4), "host", "subtree", "pages") == sorted(
+        (host, Page(box).elements[1].digest | 1, len(pages))
+        for (host, box), pages in holders.items()
+        if len(pages) >= max(4, 0.4 * len(stories[host]))
+    )
+
+
+def test_the_count_alone_finds_the_stories_of_a_site_with_many_layouts(spark):
+    def page(number):
+        quote = "<p>A quoted line</p>" * (number % 10 == 0)
+        return f"<div>Section {number % 30}</div><div><p>Story {number}</p>{quote}</div><p>Open daily</p>"
+
+    rows = ({"page_id": number, "url": "//site/", "html": page(number)} for number in range(150))
+    assert tuples(extract_main_text(frame(spark, PAGE, rows), trust_markup=False), "page_id", "text") == [
+        (number, f"Story {number}" + "\nA quoted line" * (number % 10 == 0)) for number in range(150)
+    ]
+
+
 def test_an_empty_table(spark):
     assert tuples(extract_main_text(frame(spark, PAGE, [])), "text") == []
