@@ -53,6 +53,11 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The same packing as one row per sequence, with its token ids."""
+    return packing.assemble(packing.pack(tokens.tokenize_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in every document, with counts and a digest of those that the base patterns find."""
 

@@ -1,11 +1,15 @@
 """The quality ranker and the language model, on held-out documents."""
 
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seismark.llm.arrays import mix
 from seismark.llm.language import fit_language_model
 from seismark.llm.quality import fit_quality_model, fit_ranker
 from tests.llm.corpus import documents, junk, prose
@@ -27,6 +31,17 @@ def test_the_ranker_recovers_strengths_from_noisy_preferences():
     assert np.corrcoef(ranker.strengths(features), truth)[0, 1] > 0.98
 
 
+def test_the_ranker_ends_where_plain_gradient_descent_does():
+    rng = np.random.default_rng(0)
+    features, (better, worse) = rng.integers(3, size=(60, 2)).astype(float), rng.integers(60, size=(2, 400))
+    ranker = fit_ranker(features, better, worse)
+    steps = np.column_stack([features[:, column] > level for column in (0, 1) for level in (0, 1)]).astype(float)
+    differences, weights = steps[better] - steps[worse], np.zeros(4)
+    for _ in range(3000):
+        weights += 2 * (differences.T @ (1 / (1 + np.exp(differences @ weights))) / 400 - 1e-4 * weights)
+    assert ranker.strengths(features) == pytest.approx(steps @ weights, abs=1e-6)
+
+
 class TestQuality:
     @pytest.fixture
     def corpus(self):
@@ -79,6 +94,25 @@ class TestLanguage:
         assert np.mean([row["language"] == truth[row["doc_id"]] for row in rows]) >= 0.98
         assert np.mean([row["rejected"] for row in rows]) < 0.05
 
+    def test_guesses_match_a_plain_scorer_and_a_count_of_letter_pairs(self, spark, model):
+        rng = random.Random(3)
+        pairs = {name: Counter(re.findall("(?=(..))", prose(rng, 3000, own))) for name, own in LANGUAGES.items()}
+        texts = {at: prose(rng, rng.randint(8, 70), own) for at, own in enumerate([*LANGUAGES.values()] * 10)}
+        for row in records(model.predict(documents(spark, texts))):
+            words = [f" {word} ".encode() for word in row["text"].split()]
+            grams = [word[at : at + n] for word in words for n in (2, 3, 4, 6) for at in range(len(word) - n + 1)]
+            buckets = mix(np.array([int.from_bytes(gram, "little") for gram in grams])) % len(model.embeddings)
+            logits = model.embeddings[buckets].mean(axis=0) @ model.weights.astype(float)
+            odds = np.exp((logits - logits.max()) * model.scale * min(len(words), 48) ** model.power)
+            assert row["confidence"] == pytest.approx(1 / odds.sum(), abs=1e-4)
+            own = re.findall("(?=(..))", row["text"])
+            counted = max(pairs, key=lambda name: np.log([pairs[name][pair] + 0.1 for pair in own]).sum())
+            assert row["language"] == model.languages[logits.argmax()] == counted
+
+    def test_tied_languages_go_to_the_first_by_name(self, spark, model):
+        undecided = replace(model, weights=0 * model.weights).predict(documents(spark, {1: "да но"}))
+        assert tuples(undecided, "language", "confidence") == [("aa", pytest.approx(1 / 3))]
+
     def test_odd_rows(self, spark, model):
         rng = random.Random(2)
         mostly_later = f"{prose(rng, 500, LANGUAGES['aa'])} {prose(rng, 100_000, LANGUAGES['bb'])}"

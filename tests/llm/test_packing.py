@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seismark.llm import tokens
-from seismark.llm.packing import assemble, fix_dominant_sets, pack, plan_sequences
+from seismark.llm.packing import assemble, best_fit, fix_dominant_sets, pack, plan_sequences
 from seismark.llm.tokens import Encoder, default_tokenizer, tokenize_pieces
 from tests.llm.corpus import documents, prose
 from tests.support import records, tuples
@@ -54,6 +54,21 @@ def test_a_plan_holds_every_piece_within_the_capacity(histogram):
     assert held == histogram
 
 
+@given(st.lists(st.integers(1, 30), max_size=80))
+def test_best_fit_fills_like_placing_one_piece_at_a_time(lengths):
+    loads = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [at for at, load in enumerate(loads) if load + length <= 30]
+        if fitting:
+            loads[max(fitting, key=loads.__getitem__)] += length
+        else:
+            loads.append(length)
+    planned = Counter()
+    for contents, sequences in best_fit(np.bincount(lengths, minlength=31)):
+        planned[sum(length * copies for length, copies in contents)] += sequences
+    assert planned == Counter(loads)
+
+
 def test_dominant_sets_are_fixed_as_often_as_their_pieces_last():
     counts = np.bincount([20, 20, 13, 13, 13, 7, 7, 5, 3, 2, 2], minlength=21)
     assert fix_dominant_sets(counts) == [(((20, 1),), 2), (((13, 1), (7, 1)), 2)]

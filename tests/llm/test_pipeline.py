@@ -3,12 +3,15 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyarrow import parquet
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from seismark.llm import queries
-from tests.llm.corpus import edited, junk, prose
+from seismark.llm.tokens import default_tokenizer
+from tests.llm.corpus import SYLLABLES, documents, edited, junk, prose
 from tests.support import arrow_table, records, tuples
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, keep string, leaks string, row string"
@@ -63,6 +66,42 @@ def test_a_corpus_without_text_runs_through(spark, tmp_path, texts):
     assert tuples(pieces, "doc_id", "length", "offset") == [(key, 1, at) for at, key in enumerate(texts)]
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", [300, 300, 301, 302, 303, 304]),
+        ("near_duplicates", [300, 302, 305, 306]),
+        ("decontamination", [300, 300, 301, 302, 304, 305, 305, 306]),
+        ("secrets", [300, 300, 301, 302, 303, 304, 305, 305, 306]),
+        ("packing", [300, 300, 301, 302, 303, 304, 305, 305, 306]),
+    ],
+)
+def test_a_stage_on_repeated_rows_ties_and_texts_decided_by_their_far_end(spark, planted, name, expected):
+    (texts, data_dir), rng = planted, random.Random(5)
+    [(item,)] = tuples(queries.read_table(spark, data_dir, "benchmark"), "text")
+    short, long = prose(rng, 200), prose(rng, 60_000, [*SYLLABLES, *"abcdefghijklmnopqrstuvw"])
+    rows = [(300, short), (300, short), (301, short), (302, long), (303, f"{long} {item}")]
+    rows += [(304, f"{long} token={CREDENTIAL}"), *[(305, "buy | " * 99)] * 2]
+    rows += [(306, f"{prose(rng, 200)} {'BUY!! ' * 200_000}")]
+    labelled = [(key, text) for key, text in texts.items() if key < 150 and name == "quality"]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows + labelled), data_dir)
+    found = [row for row in records(result) if row["doc_id"] >= 300]
+    assert sorted(row["doc_id"] for row in found if not row.get("piece")) == expected
+    if name == "secrets":
+        assert {row["text"] for row in found} == {text.replace(CREDENTIAL, "[SECRET]") for _, text in rows}
+    if name == "packing":
+        encode = Tokenizer.from_file(default_tokenizer()).encode
+        assert sum(row["length"] for row in found) == sum(len(encode(text, None, False, False)) + 1 for _, text in rows)
+        assert len({(row["sequence_id"], row["offset"]) for row in found}) == len(found)
+
+
+def test_the_pipeline_can_end_in_token_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    [row] = records(corpus_pipeline.run(spark, write_tables(tmp_path, {1: f"token={CREDENTIAL}"}, None), True))
+    ids = np.frombuffer(row["ids"], "<u4").tolist()
+    assert (Tokenizer.from_file(default_tokenizer()).decode(ids[:-1]), ids[-1]) == ("token=[SECRET]", 0)
+
+
 def test_the_secret_scan_lists_and_digests_its_spans(spark, planted):
     texts, data_dir = planted
     start = texts[203].index(CREDENTIAL)
