@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from seismark.llm.decontamination import find_leaks
 from seismark.llm.frames import on_text_alone, written
 from seismark.llm.jaccard import Similarity, drop_near_duplicates
-from seismark.llm.queries import packed_pieces, quality_model, read_table
+from seismark.llm.queries import packed_pieces, packed_sequences, quality_model, read_table
 from seismark.llm.secrets import redact_secrets
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the rows that the ranker learned from ``labels`` rejects; all stay if it has nothing to learn from."""
+    """Drop the rows that the ranker learned from ``labels`` rejects; all stay if it has nothing to learn from.
+
+    A score is that of the whole text, however long, so repeated rows and equal texts stay or go together.
+    A text that ties with the threshold stays.
+    """
     scored = quality_model(spark, docs, data_dir).score(on_text_alone(docs))
     return scored.where("keep").select("row.*")
 
@@ -27,18 +31,27 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep the least id of each group linked by a similarity of 0.8 in five-word shingles.
 
     Rows that share an id become one. Rows without an id or without words link with nothing, and stay.
+    A similarity of exactly 0.8 links, and every shingle of a long text counts.
     """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the rows that hold a passage of ``benchmark``."""
+    """Drop the rows that hold a passage of ``benchmark``, anywhere in a text of any length.
+
+    A passage with exactly the allowed edits counts. Each row is judged on its own, so repeated rows stay
+    or go together.
+    """
     searched = find_leaks(on_text_alone(docs), read_table(spark, data_dir, "benchmark"))
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask the credentials in each text, and bring its ``n_chars`` up to date. Other rows stay as they are."""
+    """Mask the credentials in each text, and bring its ``n_chars`` up to date. Other rows stay as they are.
+
+    No row is dropped, so repeated rows all stay. Findings that coincide, overlap or touch get one mask, and
+    a long text is read to its end.
+    """
     masked, row = F.col("redacted_text"), F.col("row")
     changed = row.withField("text", masked)
     if "n_chars" in docs.columns:
@@ -48,7 +61,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 2,048 tokens."""
+    """Give each piece of each row its place in a sequence of 2,048 tokens.
+
+    A longer text is cut into as many pieces as it needs. Pieces of equal length are placed in the order of
+    their ids, and repeated rows each get places of their own.
+    """
     return packed_pieces(docs)
 
 
@@ -61,9 +78,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, data_dir: str, with_tokens: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read again.
+
+    ``with_tokens``, the last stage gives the sequences themselves, with their token ids, ready to train on.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1] if with_tokens else STAGES:
         docs = written(stage(spark, docs, data_dir), name)
-    return docs
+    return written(packed_sequences(docs), "sequences") if with_tokens else docs
