@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import copy
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +19,19 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         # The catalog would resolve a relative path against the warehouse, readers against the
         # working directory.
         self._path = self._files.makeQualified(given)
         self.path: str = self._path.toString()
 
-    def child(self, name: object) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+    def child(self, name: object) -> Self:
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        inner._path = self._new_path(inner.path)
+        return inner
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -82,7 +88,7 @@ class Folder:
         # Spark skips names that begin with an underscore. One level down, the files can be read
         # back by their own path.
         hidden = OwnFolder(self.spark, f"{posixpath.dirname(self.path)}/_pending-{uuid.uuid4().hex}")
-        pending = OwnFolder(self.spark, f"{hidden.path}/files")
+        pending = hidden.child("files")
         try:
             yield pending
             if pending.exists():
@@ -94,9 +100,6 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this run made, and the only kind that it may remove again."""
 
-    def child(self, name: object) -> OwnFolder:
-        return OwnFolder(self.spark, f"{self.path}/{name}")
-
     def set_modified(self, epoch_seconds: float) -> None:
         self._files.setTimes(self._path, round(epoch_seconds * 1000), -1)
 

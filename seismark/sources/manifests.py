@@ -2,7 +2,8 @@
 
 Spark's file sources choose files by their dates, pass over empty ones and those whose names begin with
 a dot or an underscore, and fail on a colon. A manifest goes by names alone: every new file is entered
-once, in the order of its name's bytes, and the order is cut into batches by size.
+once, in the order of its name's bytes, and the order is cut into batches by size. Executors do both the
+listing and the reading, so the driver holds neither names nor contents.
 """
 
 from __future__ import annotations
@@ -13,21 +14,22 @@ import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import accumulate, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seismark.operators.keys import without_keys
 from seismark.operators.ordering import OrderedGroups
-from seismark.session import ship_with_tasks
+from seismark.session import run_folder, ship_with_tasks
 from seismark.sources.batches import BatchLog
-from seismark.sources.folders import Folder
+from seismark.sources.folders import Folder, OwnFolder, save
 
 ship_with_tasks(__name__)
 
@@ -39,8 +41,14 @@ _OPENING_BYTES = 4096
 
 _PIECE = "name binary, file_name string, modified timestamp, start long, length long, before long, batch_id long"
 _RECORDS = pa.list_(pa.struct({"position": pa.int64(), "content": pa.binary()}))
-_LISTING = pa.schema(
-    {"name": pa.binary(), "file_name": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")}
+_ENTRY = pa.schema(
+    {
+        "name": pa.binary(),
+        "file_name": pa.string(),
+        "is_folder": pa.bool_(),
+        "size": pa.int64(),
+        "modified": pa.timestamp("us", "UTC"),
+    }
 )
 
 
@@ -54,31 +62,32 @@ class Batch(NamedTuple):
 
 
 class Manifest:
-    """The files directly inside ``folder``, as entered under ``path``.
+    """The files under ``folder``, named by their paths within it, as entered under ``path``.
 
     A file is one record, or ``by_lines`` one for each line that is not blank. It must be whole when it
-    appears, as a name that has been entered is never looked at again. Write it in a subfolder, and move it.
+    appears, as a name that has been entered is never looked at again. *Subfolders* whose names begin with
+    a dot or an underscore are not listed, so a file can be written in one and then moved.
     """
 
     def __init__(self, spark: SparkSession, folder: str, path: str, batch_bytes: int, by_lines: bool = False):
         self._spark, self._folder = spark, Folder(spark, folder).path
         self._listings = BatchLog(spark, path, _PIECE)
         self._batch_bytes, self._by_lines = batch_bytes, by_lines
-        self._listed: frozenset[bytes] = frozenset()
+        self._last_listed: list[dict] = []
 
     def extend(self, first_batch: int) -> bool:
         """Enter the new files, in batches numbered from ``first_batch`` on; return whether there were any."""
-        listing = list(_Files(self._folder).entries())
-        # Only what this object has not met yet is compared with the whole manifest.
-        fresh = [entry for entry in listing if entry["name"] not in self._listed]
-        entered = False
-        if fresh:
-            files = self._spark.createDataFrame(pa.Table.from_pylist(fresh, _LISTING))
-            number = max(self._listings.folder.numbered_children(), default=-1) + 1
-            if number:
-                files = without_keys(files, self._listings.read().where("start = 0"), ["name"])
-            entered = self._listings.append(number, self._in_batches(files, first_batch))
-        self._listed = frozenset(entry["name"] for entry in listing)
+        scratch, entered = OwnFolder(self._spark, run_folder(self._spark, "listing")), False
+        try:
+            files, listed = self._list(scratch)
+            if listed != self._last_listed:
+                number = max(self._listings.folder.numbered_children(), default=-1) + 1
+                if number:
+                    files = without_keys(files, self._listings.read().where("start = 0"), ["name"])
+                entered = self._listings.append(number, self._in_batches(files, first_batch))
+        finally:
+            scratch.discard()
+        self._last_listed = listed
         return entered
 
     def latest_batches(self) -> list[Batch]:
@@ -90,8 +99,8 @@ class Manifest:
     def read(self, batch: Batch) -> DataFrame:
         """The pieces of one of the ``latest_batches`` with their ``records``, which are null if the file is gone.
 
-        A record is the ``content`` that begins at a byte ``position``. Executors read the files. The
-        partitions, and the pieces within them, keep the manifest's order.
+        A record is the ``content`` that begins at a byte ``position``. The partitions, and the pieces
+        within them, keep the manifest's order.
         """
         size, cores = batch.end - batch.first, self._spark.sparkContext.defaultParallelism
         tasks = min(max(math.ceil(size / TASK_BYTES), cores), batch.pieces)
@@ -104,6 +113,20 @@ class Manifest:
         fetch = partial(_with_records, folder=self._folder, by_lines=self._by_lines)
         return pieces.mapInArrow(fetch, f"{_PIECE}, records array<struct<position long, content binary>>")
 
+    def _list(self, scratch: OwnFolder) -> tuple[DataFrame, list[dict]]:
+        """All files, and checksums of their names. The subfolders of one depth are listed side by side."""
+        folders = self._spark.range(1, numPartitions=1).select(F.lit(b"").alias("name"))
+        levels, checksums, cores = [], [], self._spark.sparkContext.defaultParallelism
+        list_each = partial(_entries, folder=self._folder)
+        while not checksums or checksums[-1]["folders"]:
+            seen, entries = Observation(), folders.mapInArrow(list_each, from_arrow_schema(_ENTRY))
+            sums = F.expr("count_if(is_folder) AS folders"), F.expr("bit_xor(xxhash64(name)) AS names")
+            level = save(entries.observe(seen, *sums), scratch.child(len(levels)).path)
+            levels.append(level.where("NOT is_folder").drop("is_folder"))
+            checksums.append(seen.get)
+            folders = level.where("is_folder").select("name").repartition(cores, "name")
+        return reduce(DataFrame.union, levels), checksums
+
     def _in_batches(self, files: DataFrame, first_batch: int) -> DataFrame:
         step = f"{min(TASK_BYTES, self._batch_bytes)}L" if self._by_lines else "greatest(size, 1)"
         starts = f"explode(sequence(0L, greatest(size - 1, 0), {step})) AS start"
@@ -123,25 +146,39 @@ class _Files:
         else:
             self._remote, self._root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(path, '/:@')}")
 
-    def entries(self) -> Iterator[dict]:
-        for name, size, nanoseconds in self._local() if self._remote is None else self._remote_files():
-            yield dict(zip(_LISTING.names, (name, name.decode(errors="backslashreplace"), size, nanoseconds // 1000)))
+    def entries(self, subfolder: bytes) -> Iterator[dict]:
+        """What lies directly in a subfolder, whose name is empty or ends in a slash."""
+        listing = self._local_entries if self._remote is None else self._remote_entries
+        for own, is_folder, size, nanoseconds in listing(subfolder):
+            if not (is_folder and own.startswith((b".", b"_"))):
+                name = subfolder + own + b"/" * is_folder
+                values = name, name.decode(errors="backslashreplace"), is_folder, size, nanoseconds // 1000
+                yield dict(zip(_ENTRY.names, values))
 
     def open(self, name: bytes) -> BinaryIO:
         if self._remote is None:
             return open(os.path.join(self._root, name), "rb")
         return io.BufferedReader(self._remote.open_input_file(f"{self._root}/{name.decode()}"), 2**16)
 
-    def _local(self) -> Iterator[tuple[bytes, int, int]]:
-        for entry in os.scandir(self._root) if os.path.exists(self._root) else ():
-            with suppress(FileNotFoundError):
-                if entry.is_file():
-                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
+    def _local_entries(self, subfolder: bytes) -> Iterator[tuple[bytes, bool, int, int]]:
+        # A folder may not be there yet, and anything may go while it is being listed.
+        with suppress(FileNotFoundError), os.scandir(os.path.join(self._root, subfolder)) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                        yield entry.name, entry.is_dir(), entry.stat().st_size, entry.stat().st_mtime_ns
+
+    def _remote_entries(self, subfolder: bytes) -> Iterator[tuple[bytes, bool, int, int]]:
+        selector = fs.FileSelector(f"{self._root}/{subfolder.decode()}".rstrip("/"), allow_not_found=True)
+        for info in self._remote.get_file_info(selector):
+            yield info.base_name.encode(), not info.is_file, info.size or 0, info.mtime_ns or 0
 
-    def _remote_files(self) -> Iterator[tuple[bytes, int, int]]:
-        for info in self._remote.get_file_info(fs.FileSelector(self._root, allow_not_found=True)):
-            if info.is_file:
-                yield info.base_name.encode(), info.size, info.mtime_ns or 0
+
+def _entries(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    files = _Files(folder)
+    entries = (entry for batch in batches for name in batch["name"].to_pylist() for entry in files.entries(name))
+    while some := list(islice(entries, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
 
 def _with_records(batches: Iterator[pa.RecordBatch], folder: str, by_lines: bool) -> Iterator[pa.RecordBatch]:

@@ -47,15 +47,17 @@ def folder(tmp_path):
 
 def test_every_name_is_published_and_every_unsound_file_quarantined(spark, folder, tmp_path):
     names = ["2024-01-30T23:59:07.json", "_b.json", ".c.json", "d*[1]{a,b}?%20 +\\\n", "e._COPYING_", "é😀", "\uffff"]
+    names += ["2024/01/_a.json", "2024/02/_a.json"]
     for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(response(feature(name), feature("shared"), None))
     (folder / os.fsdecode(b"latin \xe9")).write_bytes(response(feature("latin \\xe9")))
     # Deliberately broken responses, made up for the test.
     unsound = {"empty": b"", "cut off": response(feature("x"))[:-1], "list": b"[]", "binary": b"\xff\xfe"}
     for name, content in {**unsound, "quiet": response()}.items():
         (folder / name).write_bytes(content)
-    (folder / "unfinished").mkdir()
-    (folder / "unfinished" / "f.json").write_bytes(response(feature("too early")))
+    (folder / "_unfinished").mkdir()
+    (folder / "_unfinished" / "f.json").write_bytes(response(feature("too early")))
 
     store, topic = EventStore(spark, str(tmp_path / "store")), FolderTopic(spark, str(tmp_path / "topic"))
     published = dict(tuples(publish_documents(str(folder), topic, store), "event_id", "file_name"))
@@ -168,7 +170,7 @@ def test_an_object_store_is_listed_and_read_by_lines(folder, monkeypatch):
 
     monkeypatch.setattr(fs, "FileSystem", Stores)
     files = manifests._Files("s3a://made-up/a b")
-    assert asked == ["s3://made-up/a%20b"] and [entry["size"] for entry in files.entries()] == [8]
+    assert asked == ["s3://made-up/a%20b"] and [entry["size"] for entry in files.entries(b"")] == [8]
     with files.open(b"_a:1") as file:
         assert manifests._lines(file, 2, 8) == [(4, b"two")]
 
