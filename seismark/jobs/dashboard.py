@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seismark.functions.times import as_utc, hours_before
 from seismark.operators import dashboard, swarms
-from seismark.session import materialize
+from seismark.session import cached
 from seismark.settings import DashboardSettings
 from seismark.sources.batches import VersionedTables
 from seismark.sources.events import StoredEvents
@@ -36,7 +36,7 @@ def refresh_dashboard(
     rule = settings.swarms
     recent = events.snapshot(since=hours_before(as_of, max(settings.window_hours, rule.hours)))
     window = dashboard.trailing(recent, as_of, settings.window_hours)
-    active = materialize(swarms.detect(recent, as_of, rule))
+    active = swarms.detect(recent, as_of, rule)
     figures = dashboard.window_figures(recent, active, as_of, [settings.window_hours])
     labels = {
         "as_of": F.lit(as_utc(as_of)),
@@ -50,4 +50,5 @@ def refresh_dashboard(
         "markers": dashboard.map_markers(window),
         "recent": dashboard.recent_table(dashboard.latest_events(window, settings.recent_rows)),
     }
-    return store.publish(RESULTS, tables)
+    with cached(active):
+        return store.publish(RESULTS, tables)

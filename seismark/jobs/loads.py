@@ -33,9 +33,9 @@ def load_all_or_nothing(store: EventStore, staged: DataFrame) -> DataFrame:
     """
     with store.writing() as writer:
         verdicts = materialize(staging.batch_verdicts(staged))
-        absent = writer.create().absent(staging.committed_rows(staged, verdicts), staging.ARRIVAL)
+        absent = materialize(writer.create().absent(staging.committed_rows(staged, verdicts), staging.ARRIVAL))
         writer.insert(absent)
-    inserts = absent.table.groupBy("batch_id").agg(F.count("*").alias("inserted"))
+    inserts = absent.groupBy("batch_id").agg(F.count("*").alias("inserted"))
     return store.publish_table("batch_outcomes", verdicts.join(inserts, "batch_id", "left").fillna({"inserted": 0}))
 
 
@@ -47,9 +47,10 @@ def backfill(store: EventStore, snapshots: DataFrame) -> DataFrame:
     features = feed.snapshot_features(snapshots)
     with store.writing() as writer:
         writer.create().quarantine("archive", feed.snapshot_rejects(features))
-        absent = writer.absent(valid_rows(feed.well_formed(features, feed.SNAPSHOT_ORDER)), feed.SNAPSHOT_ORDER)
+        complete = valid_rows(feed.well_formed(features, feed.SNAPSHOT_ORDER))
+        absent = materialize(writer.absent(complete, feed.SNAPSHOT_ORDER))
         writer.insert(absent)
-    return matching_keys(store.events.read(), absent.table, ["event_id"])
+    return matching_keys(store.events.read(), absent, ["event_id"])
 
 
 def load_repaired(store: EventStore, rejects: DataFrame) -> int:

@@ -6,12 +6,14 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.util import inheritable_thread_target
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -83,12 +85,29 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/seismark/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table that the block uses several times; a lost executor's share is simply computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at the same time, and wait for all of them."""
+    with default_settings(spark, WRITE_DEFAULTS), ThreadPoolExecutor(max(len(writes), 1)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            running.result()
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

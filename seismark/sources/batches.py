@@ -7,14 +7,13 @@ import time
 from abc import ABC, abstractmethod
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.util import inheritable_thread_target
 
-from seismark.session import WRITE_DEFAULTS, default_settings, no_rows
+from seismark.session import WRITE_DEFAULTS, default_settings, no_rows, side_by_side
 from seismark.settings import BATCH_BYTES, BATCH_BYTES_SETTING
 from seismark.sources.folders import Folder, OwnFolder, write_parquet
 
@@ -258,13 +257,8 @@ class VersionedTables:
             version = 0 if latest is None else latest + 1
         session = next(iter(tables.values())).sparkSession
         with self.folder.child(version).staged() as pending:
-
-            @inheritable_thread_target(session)
-            def write(name: str) -> None:
-                write_parquet(tables[name], f"{pending.path}/{name}")
-
-            with default_settings(session, WRITE_DEFAULTS), ThreadPoolExecutor(len(tables)) as pool:
-                list(pool.map(write, tables))
+            writes = (partial(write_parquet, rows, f"{pending.path}/{name}") for name, rows in tables.items())
+            side_by_side(session, *writes)
         self._schemas.update({name: table.schema for name, table in tables.items()})
         self._written.append(pending)
         while len(self._written) > self._keep:

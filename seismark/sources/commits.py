@@ -54,8 +54,8 @@ class CommitLog(NamedTuple):
     table: EventTable
     folder: Folder
 
-    def append(self, dated: DataFrame, confirm: Callable[[], None]) -> list[str]:
-        """Add events that have their ``event_date``, unless ``confirm`` raises; return their dates' folders."""
+    def append(self, dated: DataFrame, confirm: Callable[[], None]) -> Commit | None:
+        """Add events that have their ``event_date``, if there are any. ``confirm`` may refuse at the last moment."""
         number, seen = self._begun(), Observation()
         # Ranges of time gather a quiet date in one file and spread a busy one over many tasks.
         order = ("event_date", "event_time", "event_id")
@@ -67,7 +67,7 @@ class CommitLog(NamedTuple):
             files = {name: pending.child(f"rows/{name}").data_files() for name in date_folders(pending.child("rows"))}
             if not files:
                 pending.discard()
-                return []
+                return None
             names = [name for own in files.values() for name in own]
             # Spark names a file part-<task>-<id of the write>.<counter and format>.
             mark = names[0].split("-", 2)[2].split(".")[0]
@@ -76,21 +76,21 @@ class CommitLog(NamedTuple):
             confirm()
         self._move_in(number)
         pending.child("rows").discard()
-        return commit.dates
+        return commit
 
-    def finish(self) -> list[str]:
-        """Complete the last commit if it was cut off, and return its dates' folders if so.
+    def finish(self) -> Commit | None:
+        """Complete the last commit if it was cut off, and return it if so.
 
         Rows that a table held before it had a log become commit 0.
         """
         begun = self._begun()
         if begun and self.get(begun - 1) is None:
             self._move_in(begun - 1)
-            return self.get(begun - 1).dates
+            return self.get(begun - 1)
         if not begun and (dates := date_folders(self.table.folder)) and (rows := self.table.count()):
             with self.folder.child(0).staged() as pending:
                 pending.child("commit.json").write_text(json.dumps(Commit(0, rows, dates)._asdict()))
-        return []
+        return None
 
     def get(self, number: int) -> Commit | None:
         """A commit, once all of its rows are in the table."""

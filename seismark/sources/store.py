@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from seismark import schemas
 from seismark.functions.times import as_utc, utc_date
-from seismark.operators.keys import Measured, first_per_key, measured, without_keys
+from seismark.operators.keys import first_per_key, measured, without_keys
 from seismark.operators.validation import BROKEN_RULE, is_valid
 from seismark.session import default_settings
 from seismark.sources.batches import BatchLog, VersionedTables
-from seismark.sources.commits import CommitLog
+from seismark.sources.commits import Commit, CommitLog
 from seismark.sources.compaction import Compaction
 from seismark.sources.events import DATE_PREFIX, EventTable
 from seismark.sources.folders import Folder
@@ -108,37 +108,33 @@ class EventStore:
         with self.writing() as writer:
             if not self.events.read().isEmpty():
                 raise ValueError(f"{self.table_name} already holds events; use insert_if_absent")
-            writer.next_revision()
-            writer._append(stored_events)
+            writer._append(stored_events, announce=True)
 
-    def absent(self, events: DataFrame, arrival: Sequence[str]) -> Measured:
-        """The first row, by ``arrival``, of each id that is not stored, fixed as of now.
+    def absent(self, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
+        """The first row, by ``arrival``, of each id that the files of the table do not hold as of now.
 
         Ids are compared with the whole table, because a revision can fall on another date.
         """
         candidates = measured(first_per_key(events, ["event_id"], arrival), ["event_id"])
-        return measured(without_keys(candidates.table, self.events.read(), ["event_id"], candidates.small))
+        return without_keys(candidates.table, self.events.read(), ["event_id"], candidates.small)
 
-    def insert(self, absent: Measured, loaded_at: datetime | None = None) -> int:
+    def insert(self, absent: DataFrame, loaded_at: datetime | None = None) -> int:
         """Add rows that ``absent`` returned within the same ``writing`` block; return how many."""
-        if absent.rows:
-            self.next_revision()
-            self.append_unseen(absent.table, loaded_at)
-        return absent.rows
+        return self._append(_stamped(absent, loaded_at), announce=True)
 
     def insert_if_absent(
         self, events: DataFrame, arrival: Sequence[str], loaded_at: datetime | None = None
     ) -> int:
         """Add the unseen ids among valid ``events`` and never change a stored row.
 
-        Repeating a load is harmless, even after one that was cut off halfway.
+        A load is stored whole or not at all, and repeating it is harmless.
         """
         with self.writing() as writer:
             return writer.insert(writer.absent(events, arrival), loaded_at)
 
     def append_unseen(self, unseen: DataFrame, loaded_at: datetime | None = None) -> None:
         """For a writer: add events that it knows to be new, stamped with the load time. No stored file is read."""
-        self._append(unseen.withColumn("ingested_at", F.lit(as_utc(loaded_at or datetime.now(UTC)))))
+        self._append(_stamped(unseen, loaded_at), announce=False)
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
         """Merge the files of the dates that have needlessly many; return the number of those dates."""
@@ -190,7 +186,7 @@ class EventStore:
             {"name": namespace, "location": f"{self.root}/{folder}"},
         )
 
-    def _append(self, events: DataFrame) -> None:
+    def _append(self, events: DataFrame, announce: bool) -> int:
         if self.lease is None:
             raise RuntimeError("Events can only be added inside a writing block")
         self.lease.confirm()
@@ -199,14 +195,26 @@ class EventStore:
         dated = events.selectExpr(*typed).withColumn(
             "event_date", F.when(is_valid(), utc_date("event_time")).otherwise(broken)
         )
-        self._register(self.commits.append(dated, self.lease.confirm))
 
-    def _register(self, date_folders: Sequence[str]) -> None:
+        def confirm() -> None:
+            self.lease.confirm()
+            if announce:
+                self.next_revision()
+
+        commit = self.commits.append(dated, confirm)
+        self._register(commit)
+        return commit.rows if commit else 0
+
+    def _register(self, commit: Commit | None) -> None:
         """Tell the catalog of the dates that have gained files."""
-        if date_folders and self.spark.catalog.tableExists(self.table_name):
-            partitions = " ".join(f"PARTITION (event_date = '{name[len(DATE_PREFIX) :]}')" for name in date_folders)
+        if commit and self.spark.catalog.tableExists(self.table_name):
+            partitions = " ".join(f"PARTITION (event_date = '{name[len(DATE_PREFIX) :]}')" for name in commit.dates)
             self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}", {"name": self.table_name})
             self.spark.catalog.refreshTable(self.table_name)
 
     def _compaction(self) -> Compaction:
         return Compaction(self.events, Folder(self.spark, f"{self.root}/raw/compactions"), self.lease.confirm)
+
+
+def _stamped(events: DataFrame, loaded_at: datetime | None) -> DataFrame:
+    return events.withColumn("ingested_at", F.lit(as_utc(loaded_at or datetime.now(UTC))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,13 @@ from seismark.operators import messages as codec
 from seismark.operators.keys import measured, without_keys
 from seismark.operators.validation import QUARANTINE_REASONS, ConstraintViolation, as_stored
 from seismark.schemas import EVENT_FIELDS
+from seismark.session import cached, side_by_side
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog, CountLog
 from seismark.sources.database import EventDatabase
 from seismark.sources.folders import Folder
 from seismark.sources.store import EventStore
-from seismark.streaming.runner import cached, refuse_foreign_batches, start
+from seismark.streaming.runner import refuse_foreign_batches, start
 from seismark.streaming.sieve import Sifted, sift, sifted
 
 logger = logging.getLogger(__name__)
@@ -114,10 +116,10 @@ def start_ingestion(
             unseen, count = index.unstored(batch_id, outcome)
             report = BatchReport.of(batch_id, outcome.counts, count)
             counts.record(report._asdict())
+            writes = [partial(writer.append_unseen, unseen)] if count else []
             if outcome.new_rejects:
-                quarantine.append(batch_id, codec.as_rejects(outcome.rejects))
-            if count:
-                writer.append_unseen(unseen)
+                writes.append(partial(quarantine.append, batch_id, codec.as_rejects(outcome.rejects)))
+            side_by_side(batch.sparkSession, *writes)
         index.note_written(batch_id)
         if report.received:
             on_batch(report)

@@ -19,10 +19,10 @@ from seismark.functions.times import HOUR_MICROS, MINUTE_MICROS
 from seismark.operators.keys import matching_keys
 from seismark.operators.messages import valid_messages
 from seismark.operators.ordering import OrderedGroups
-from seismark.session import materialize
+from seismark.session import cached, materialize
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog, PartitionedLog, VersionedTables
-from seismark.streaming.runner import TableJob, cached, start
+from seismark.streaming.runner import TableJob, start
 
 ALLOWANCES_MINUTES = (1, 10, 60, 360, 1440, 10080)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seismark.operators import feed
 from seismark.operators.messages import payload
+from seismark.session import side_by_side
 from seismark.settings import POLL_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog, CountLog
 from seismark.sources.folders import Folder
@@ -69,18 +71,19 @@ def start_publishing(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sent = counts.get(batch_id - 1).get("ids_seen", 0)
-        with sifted(batch, feed.POLL_ORDER, _COUNTERS) as (events, rejects, new_events, new_rejects, totals):
-            repeated = totals["listed"] - totals["malformed"] - new_events
-            report = PublishReport(batch_id, **totals, published=new_events, repeated=repeated, ids_seen=sent + new_events)
+        with sifted(batch, feed.POLL_ORDER, _COUNTERS) as (events, rejects, new, new_rejects, totals):
+            repeated = totals["listed"] - totals["malformed"] - new
+            report = PublishReport(batch_id, **totals, published=new, repeated=repeated, ids_seen=sent + new)
             counts.record(report._asdict())
+            messages, writes = events.select(*feed.POLL_ORDER, "event_id", payload().alias("payload")), []
             if new_rejects:
-                quarantine.append(batch_id, feed.rejected(rejects))
-            if new_events:
-                if origins is not None:
-                    origins.append(batch_id, events.select("event_id", *feed.POLL_ORDER))
-                messages = events.select(*feed.POLL_ORDER, "event_id", payload().alias("payload"))
-                topic.publish(batch_id, messages, feed.POLL_ORDER, sent)
+                writes.append(partial(quarantine.append, batch_id, feed.rejected(rejects)))
+            if new and origins is not None:
+                writes.append(partial(origins.append, batch_id, events.select("event_id", *feed.POLL_ORDER)))
+            if new and not topic.has_published(batch_id):
+                writes.append(partial(topic.publish, batch_id, messages, feed.POLL_ORDER, sent))
+            side_by_side(batch.sparkSession, *writes)
         logger.info("%s", report)
 
     listings = sift(feed.poll_listings(polls), [*feed.POLL_ORDER, "reason", "raw_text"])
-    return start(listings, publish, checkpoint, interval, topic.has_published)
+    return start(listings, publish, checkpoint, interval)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from seismark.streaming.runner import cached
+from seismark.session import cached
 
 
 class Sifted(NamedTuple):

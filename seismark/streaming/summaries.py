@@ -53,7 +53,8 @@ class _Summary(TableJob):
 class HourlyRollup(_Summary):
     """The headline figures per hour of event time, from a stream of stored events.
 
-    Their ids are unique already, so this job needs no state besides the summary.
+    Their ids are unique already, so this job needs no state besides the summary. Follow a live table
+    through ``TableChanges``, and not by its files, which look new after every compaction.
     """
 
     _schema = f"hour_start timestamp, {figures.PARTIALS_SCHEMA}"
