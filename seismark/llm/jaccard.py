@@ -32,11 +32,13 @@ from seismark.llm.shingles import CELL_BITS, ranked, rarity_levels, shingle_sets
 from seismark.llm.texts import bounded_slices, byte_lengths, text_batches
 from seismark.operators.components import connected_components
 from seismark.operators.keys import join_lookup, matching_keys
+from seismark.session import no_rows
 
 # A token with more documents than this is crowded.
 CROWD = 24
 TILE = 1024
 
+_PAIR = "a long, b long"
 _SKETCH = "doc_id long, size long, digest binary, prefix array<long>, parts binary"
 _TOKENS_PER_PART = 4
 _FULL_PART = 255
@@ -171,38 +173,49 @@ class _Join:
         labels = components.selectExpr("node AS doc_id", "component")
         labelled = self._crowds.join(labels, "doc_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        # Of two documents in different components, at least one is outside the largest.
+        # Of two documents in different components, at least one is outside the largest. Tokens with the
+        # same outsiders make one crowd, which a document enters once, at the first of them that it has.
         mixed = (
             labelled.groupBy("token", "component")
-            .count()
+            .agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(doc_id)) AS members"))
             .groupBy("token")
             .agg(
-                F.expr("max(struct(count, component)).component AS largest"),
-                F.expr(f"ceil((sum(count) - max(count)) / {TILE}) AS asking_tiles"),
-                F.expr(f"ceil(sum(count) / {TILE}) AS tiles"),
+                F.expr("max(struct(size, component, members)) AS most"),
+                F.expr("bit_xor(members) AS members"),
+                F.expr("count(*) AS components"),
             )
-            .where("asking_tiles > 0")
+            .where("components > 1")
+            .selectExpr("token", "most.component AS largest", "xxhash64(members ^ most.members, largest) AS crowd")
         )
-        entry = F.struct("token", "place", "component", "largest", "asking_tiles", "tiles")
-        listed = join_lookup(labelled, mixed, ["token"]).groupBy("doc_id").agg(F.collect_list(entry).alias("entries"))
+        entered = join_lookup(labelled, mixed, ["token"]).selectExpr("*", "component != largest AS outside")
+        entered = entered.groupBy("crowd", "doc_id", "component", "outside").agg(F.min("place").alias("place"))
+        entered = written(entered, "crowds")
+        if entered.isEmpty():
+            return no_rows(entered.sparkSession, _PAIR)
+
+        sizes = entered.groupBy("crowd").agg(
+            F.ceil(F.count_if("outside") / TILE).alias("asking_tiles"), F.ceil(F.count("*") / TILE).alias("tiles")
+        )
+        entry = F.struct("crowd", "place", "component", "outside", "asking_tiles", "tiles")
+        listed = join_lookup(entered, sizes, ["crowd"]).groupBy("doc_id").agg(F.collect_list(entry).alias("entries"))
         sketched = self._sets.select("doc_id", "size", "prefix", "parts").join(listed, "doc_id")
         inputs = F.col("parts"), F.col("prefix"), F.col("entries.place")
         entries = (
             with_findings(sketched, "tail array<binary>", _tails, *inputs, batch_bytes=2**16)
             .selectExpr("doc_id", "size", "inline(arrays_zip(entries, tail))")
-            .selectExpr("doc_id", "size", "tail", "entries.*", "entries.component != entries.largest AS outside")
+            .selectExpr("doc_id", "size", "tail", "entries.*")
         )
 
         # The outsiders of each tile meet every tile of the crowd, in a task of their own.
         asking = "transform(sequence(0L, tiles - 1), tile -> (pmod(hash, asking_tiles) * tiles + tile, true))"
         asked = "transform(sequence(0L, asking_tiles - 1), tile -> (tile * tiles + pmod(hash, tiles), false))"
         tiled = entries.withColumn("hash", F.xxhash64("doc_id")).selectExpr(
-            "* EXCEPT (hash, largest, asking_tiles, tiles)",
+            "* EXCEPT (hash, asking_tiles, tiles)",
             f"inline(if(outside, concat({asking}, {asked}), {asked})) AS (meeting, asks)",
         )
-        ordered = tiled.repartition("token", "meeting").sortWithinPartitions("token", "meeting", "asks")
+        ordered = tiled.repartition("crowd", "meeting").sortWithinPartitions("crowd", "meeting", "asks")
         sift = partial(_sift_tiles, similarity=self._similarity, likeliest_only=likeliest_only)
-        return written(ordered.mapInArrow(sift, "a long, b long").distinct(), "crowd-candidates")
+        return written(ordered.mapInArrow(sift, _PAIR).distinct(), "crowd-candidates")
 
     def verify_untried(self, pairs: DataFrame) -> DataFrame:
         """The links among those ``pairs`` that have not been tried before."""
@@ -315,7 +328,7 @@ def _sift_tiles(
         doc_id, size, place, component, outside, asks = (
             batch[name].to_numpy(False) for name in ("doc_id", "size", "place", "component", "outside", "asks")
         )
-        starts, counts = runs(changes(batch["token"].to_numpy(), batch["meeting"].to_numpy()))
+        starts, counts = runs(changes(batch["crowd"].to_numpy(), batch["meeting"].to_numpy()))
         askers = np.flatnonzero(asks)
         meeting = owners(counts)[askers]
         partners = sums(~asks, offsets_of(counts))[meeting]
@@ -338,7 +351,7 @@ def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*held, batch])
-        last = np.flatnonzero(changes(batch["token"].to_numpy(), batch["meeting"].to_numpy()))[-1]
+        last = np.flatnonzero(changes(batch["crowd"].to_numpy(), batch["meeting"].to_numpy()))[-1]
         yield batch[:last]
         held = [batch[last:]]
     yield from held
