@@ -60,7 +60,8 @@ def _nearest_donors(places: DataFrame, donors: DataFrame) -> DataFrame:
             ["parent"],
         ).selectExpr(*SPACE, "reach", "box", "donor_id", "region", *distances)
         reach = F.least("reach", F.min("distance_m").over(Window.partitionBy(*SPACE)))
-        kept = materialize(met.where("reach IS NULL OR near <= reach").withColumn("reach", reach).where("near <= reach"))
+        hopeful = met.where("reach IS NULL OR near <= reach")
+        kept = materialize(hopeful.withColumn("reach", reach).where("near <= reach"))
         settled.append(kept.where("near = far").select(*SPACE, "donor_id", "distance_m", "region"))
         undecided = kept.where("near < far")
         if undecided.isEmpty():

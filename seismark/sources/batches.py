@@ -19,8 +19,13 @@ from seismark.sources.folders import Folder, OwnFolder, write_parquet
 
 _SNAPSHOT = "-snapshot"
 
-# By default, a stream ignores a file that is dated a week before the newest one, as a restored file may be.
-_ANY_AGE = "365000d"
+_EVERY_FILE = {
+    # By default, a stream ignores a file that is dated a week before the newest one, as a restored file may be.
+    "maxFileAge": "365000d",
+    # Hadoop's checksum layer over local folders fails on a colon, which time-stamped names have.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class IncompleteBatch(RuntimeError):
@@ -82,7 +87,7 @@ class BatchLog:
         self.folder.create()
         if bounded:
             options["maxBytesPerTrigger"] = batch_bytes_of(self.spark)
-        reader = self.spark.readStream.schema(self.schema).options(maxFileAge=_ANY_AGE, **options)
+        reader = self.spark.readStream.schema(self.schema).options(**_EVERY_FILE, **options)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
 

@@ -212,8 +212,9 @@ class TestIngestion:
         log.deliver(message(1, event("a")))
         ingest(topic.stream(), store)
         log.deliver(message(2, event("restored")), message(3, b"?"))
-        for file in (tmp_path / "inbox" / "1").iterdir():
+        for file in list(tmp_path.glob("inbox/1/*.parquet")):
             os.utime(file, (0, file.stat().st_mtime - 366 * 86400))
+            file.rename(file.with_name(f"23:59:07 {file.name}"))
         assert ingest(topic.stream(), store) == [(1, 2, 1, 0, 0, 1)]
         assert tuples(store.events.read(), "event_id") == [("a",), ("restored",)]
 
