@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Set
-from itertools import dropwhile, groupby
+from itertools import accumulate, dropwhile, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -160,7 +160,7 @@ class _Layout:
                 self._articles.append(element)
             elif not in_main and (element.tag == "main" or values.get("role") == "main"):
                 self._mains.append(element)
-            elif element.tag == "h1":
+            elif element.tag == "h1" and not (self._headlines and self._headlines[-1].holds(element)):
                 self._headlines.append(element)
 
     def _wrappers(self) -> dict[int, set[str]]:
@@ -195,7 +195,7 @@ class _Layout:
         _blank(pieces, ((element.start, element.end) for element, key in self.removable() if key in template))
         if trust_markup:
             _blank(pieces, ((element.start, element.end) for element in (*self._furniture, *self._menus())))
-            _blank(pieces, self._surroundings(template))
+            _blank(pieces, self._surroundings(pieces))
         blocks = ("".join(run) for is_text, run in groupby(pieces, lambda piece: piece is not None) if is_text)
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
@@ -208,16 +208,29 @@ class _Layout:
                 if not earlier or self._articles[earlier - 1].end <= element.start:
                     yield element
 
-    def _surroundings(self, template: Collection[int]) -> Iterator[tuple[int, int]]:
-        """The stretches around the marked content. Content without a headline takes the last one before it."""
+    def _surroundings(self, pieces: list[str | None]) -> list[tuple[int, int]]:
+        """The stretches around the marked content, given the ``pieces`` that are left.
+
+        Content without a headline takes the last one before it. But articles without one that are shorter
+        than the paragraphs around them are only teasers beside an unmarked story, and then all of it stays.
+        """
         marked = sorted((element.start, element.end) for element in (*self._mains, *self._articles))
-        if marked:
-            headlines = [(own.start, own.end) for own in self._headlines if own.digest & ~1 not in template]
-            done = 0
-            for start, end in [*(headlines[-1:] if headlines[-1:] < marked[:1] else ()), *marked]:
-                yield done, start
-                done = max(done, end)
-            yield done, len(self._page.pieces)
+        if not marked:
+            return []
+        outside = pieces.copy()
+        _blank(outside, marked)
+        headlines = [element for element in self._headlines if _chars_left(pieces, element)]
+        if all(_chars_left(outside, element) for element in headlines):
+            around = sum(_chars_left(outside, element) for element in self._page.elements if element.tag == "p")
+            if not self._mains and 0 < sum(article.chars for article in self._articles) < around:
+                return []
+            marked[:0] = [(element.start, element.end) for element in headlines if element.start < marked[0][0]][-1:]
+        ends = accumulate((end for _, end in marked), max, initial=0)
+        return list(zip(ends, [*(start for start, _ in marked), len(pieces)]))
+
+
+def _chars_left(pieces: list[str | None], element: Element) -> int:
+    return sum(len(piece.strip()) for piece in pieces[element.start : element.end] if piece)
 
 
 def _blank(pieces: list[str | None], stretches: Iterable[tuple[int, int]]) -> None:

@@ -41,6 +41,8 @@ def test_one_page(source, expected):
     [
         ('<article class="post comments-open"><p>Story</article>', "Story"),
         ("<main><p>Story</p><article>Teaser</article></main>", "Story\nTeaser"),
+        ("<div><h1>Title</h1><p>A whole story</div><article>Teaser</article>", "Title\nA whole story\nTeaser"),
+        ("<article><h1>Title</h1></article><div><p>A long unmarked remark</div>", "Title"),
         ("<main><article>Part</article><article>Part</article></main>", "Part\nPart"),
         ("<article>One</article><div>between</div><article>Two, longer</article>", "One\nTwo, longer"),
         ("<main><h1>Title</h1><article>Story</article></main>", "Title\nStory"),
@@ -55,7 +57,7 @@ def test_one_page(source, expected):
         ('<article>A</article><article class="comment"><h3>Reader</h3>a long remark</article>', "A"),
         ("<ul><li class=ad>" + "<b>" * 500 + "buy<li>real</ul>", "real"),
     ],
-    ids=range(15),
+    ids=range(17),
 )
 def test_ordinary_markup_loses_no_article_text(source, expected):
     assert main_text(source) == expected
@@ -64,6 +66,7 @@ def test_ordinary_markup_loses_no_article_text(source, expected):
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep" + "</span>" * 20_000) == "deep"
     assert main_text("<article>" + "<p>word</p>" * 20_000).count("word") == 20_000
+    assert main_text("<article>" + "<h1>word" * 20_000).count("word") == 20_000
 
 
 def test_subtrees_that_recur_on_a_host_are_removed(spark):

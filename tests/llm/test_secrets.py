@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from seismark.llm import secrets
 from seismark.llm.secrets import find_secrets, redact_secrets, sensitive_literals
 from tests.llm.corpus import documents
 from tests.support import records, tuples
@@ -70,6 +71,17 @@ def test_a_value_that_keeps_doubling_stays_small():
     assert literals('a = "Zq8$kk31"\n' + "a = a + a\n" * 500 + "secret = a") == [("Zq8$kk31", "secret")]
 
 
+def test_the_lexer_reads_what_one_plain_pattern_does():
+    pattern = re.compile(
+        r"""(?<!\w)[rbuRBU]?("{3}|'{3}|["'`])((?:\\.|(?!\1)[^\\\n])*+)\1"""
+        r"""|([=!<>]=+|:=|=>|\+=|[^\s"'`=:;,+(){}\[\]<>]+|\S|\n)"""
+    )
+    rng, parts = random.Random(0), ['"', '"', "'", '"""', "`", "\\", "\n", " ", "r", "key", "=", "+", ":", ";", "("]
+    for text in ("".join(rng.choices(parts, k=30)) for _ in range(3000)):
+        expected = [(match[match.lastindex], match.start(match.lastindex)) for match in pattern.finditer(text)]
+        assert [(token.text, token.start) for token in secrets._tokens(text)] == expected
+
+
 def test_a_long_base64_value_is_found_whole():
     key = "".join(random.Random(0).choices("ABCxyz019+/", k=9000)) + "=="
     assert literals(f"signing_key: {key}\n") == [(key, "signing_key")]
