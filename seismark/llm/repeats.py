@@ -1,7 +1,9 @@
 """What the two exact deduplications share: moving windows to buckets, and ruling on them there.
 
 Consecutive windows of a document travel together as one *strand*. The strands that a batch sends to
-one bucket are compressed as one block, which takes a fraction of the space of a row for each.
+one bucket are compressed as one block, which takes a fraction of the space of a row for each. With
+very many buckets those blocks would be tiny, so strands then go to a coarse range of buckets first, and
+are split and sent on from there.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +25,18 @@ from seismark.llm.texts import byte_lengths, text_batches
 BUCKET_BYTES = 4 * 2**20
 MOST_BUCKETS = 2**20
 
+# With more buckets than this, a batch has only a strand or two for each.
+MOST_DIRECT_BUCKETS = 2**16
+
 # Strands overlap, so a bucket holds about five bytes for each byte of text. A task takes twice that at once.
 _CHUNK_FACTOR = 10
 _BATCH_BYTES = 4 * 2**20
 
-# ``start`` is the place of the first window in the document. ``anchor`` is for the operator's own use.
-STRAND = np.dtype([("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("anchor", "u4"), ("length", "i4")])
+# ``start`` is the place of the first window in the document. ``anchor`` is for the operator's own use,
+# and ``bucket`` is set for the way through a range.
+STRAND = np.dtype(
+    [("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("anchor", "u4"), ("length", "i4"), ("bucket", "i4")]
+)
 
 _BLOCK = "bucket int, strands int, size long, fields binary, content binary"
 _VERDICT = "doc_id long, start long, windows long, content binary"
@@ -92,6 +101,8 @@ def repeated_spans(
     and again on arrival, so a passage in a third of all documents costs one strand per batch. A bucket
     that is still too large is judged in chunks. The windows left open are then grouped by content.
     """
+    # A range has as many tasks as buckets, so each of them gets about as much as a bucket does.
+    per_range = 1 if buckets <= MOST_DIRECT_BUCKETS else math.isqrt(buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
@@ -99,9 +110,17 @@ def repeated_spans(
             copies = later_copies(strands, within_documents)
             known, firsts = _known_repeats(strands.fields[copies]), np.flatnonzero(~copies)
             anywhere = (mix(known.fields["doc_id"]) % np.uint64(buckets)).astype(np.int64)
-            yield _blocks(_joined([strands.take(firsts), known]), np.concatenate([bucket[firsts], anywhere]))
+            strands, target = _joined([strands.take(firsts), known]), np.concatenate([bucket[firsts], anywhere])
+            if per_range > 1:
+                strands.fields["bucket"] = target
+                target += TaskContext.get().partitionId() % per_range - target % per_range
+            yield _blocks(strands, target)
             pa.default_memory_pool().release_unused()
 
+    def send_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strands, _ in _chunks(batches, _CHUNK_FACTOR * bucket_bytes):
+            yield _blocks(strands, strands.fields["bucket"])
+
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strands, whole in _chunks(batches, _CHUNK_FACTOR * bucket_bytes):
             known = (strands.fields["length"] == 0) | later_copies(strands, within_documents)
@@ -112,7 +131,9 @@ def repeated_spans(
                 yield _repeats(doc_id, start, single) if content is None else _verdicts(doc_id, start, single, content)
         pa.default_memory_pool().release_unused()
 
-    blocks = texts.mapInArrow(send, _BLOCK).repartitionById(buckets, "bucket")
+    blocks = texts.mapInArrow(send, _BLOCK).repartitionById(buckets + -buckets % per_range, "bucket")
+    if per_range > 1:
+        blocks = blocks.mapInArrow(send_on, _BLOCK).repartitionById(buckets, "bucket")
     verdicts = written(blocks.mapInArrow(receive, _VERDICT), "window-verdicts")
 
     place = F.struct("doc_id", "start") if within_documents else F.col("doc_id")

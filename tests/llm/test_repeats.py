@@ -74,6 +74,14 @@ def test_buckets_too_large_for_one_chunk_give_the_same_result(spark, monkeypatch
     assert findings(remove_repeated_bytes(docs, 50, bucket_bytes=500)) == without_repeated_bytes(corpus, 50)
 
 
+def test_the_way_through_ranges_of_buckets_gives_the_same_result(spark, monkeypatch):
+    corpus = repetitive_corpus(4)
+    monkeypatch.setattr("seismark.llm.repeats.MOST_DIRECT_BUCKETS", 2)
+    docs = documents(spark, corpus, partitions=5)
+    assert findings(remove_repeated_windows(docs, 20, bucket_bytes=18_000)) == without_repeated_windows(corpus, 20)
+    assert findings(remove_repeated_bytes(docs, 50, bucket_bytes=18_000)) == without_repeated_bytes(corpus, 50)
+
+
 def test_a_lead_with_more_windows_than_are_sorted_at_once_loses_none(spark, monkeypatch):
     corpus = repetitive_corpus(3)
     monkeypatch.setattr(suffixes, "_WINDOWS_AT_ONCE", 100)
