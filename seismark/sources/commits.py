@@ -127,7 +127,7 @@ class CommitLog(NamedTuple):
 
 
 class TableChanges(Feeder):
-    """Every row of an event table once, with its ``commit_id``, in the order of the commits.
+    """Every row of an event table once, with its ``commit_id``, batch by batch in the order of the commits.
 
     Compaction changes no commit, so it delivers nothing, and takes nothing from a consumer that is behind.
     What has been received under ``path`` is also the progress. A batch holds whole commits, and at most
@@ -157,7 +157,7 @@ class TableChanges(Feeder):
         expected = sum(commit.rows for commit in commits)
         for pause in (*_RETRY_SECONDS, None):
             try:
-                self._log.append(commits[-1].number, self._commits.rows_of(commits), in_order=True, expected=expected)
+                self._log.append(commits[-1].number, self._commits.rows_of(commits), expected=expected)
                 return
             except (IncompleteBatch, AnalysisException, Py4JJavaError) as error:
                 if pause is None:

@@ -26,6 +26,13 @@ _STATE_DEFAULTS = {
 # seconds without ever pruning anything.
 _PLANNING_DEFAULTS = {"spark.sql.constraintPropagation.enabled": "false"}
 
+# In a local folder a plain rename is atomic. The default manager starts several processes for each one.
+_LOCAL_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class TableJob(ABC):
     """A job that keeps a table up to date. Its progress and its table live together under ``path``."""
@@ -66,6 +73,8 @@ def start(
     if is_local(spark):
         # Every shuffle partition is a state store of its own; Spark's 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if Folder(spark, checkpoint).path.startswith("file:"):
+            defaults |= _LOCAL_FOLDER_DEFAULTS
     # A query keeps the settings that it was started under.
     with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).start()
