@@ -166,7 +166,7 @@ class _Join:
         self._sets = written(
             fetched.mapInArrow(partial(describe, with_sets=True), f"{_SKETCH}, shingles binary"), "sets"
         )
-        self.first_links = written(self._verify(candidates), "links")
+        self.first_links = written(self._verify(candidates, self._sets), "links")
 
     def candidates_between(self, components: DataFrame, likeliest_only: bool = False) -> DataFrame:
         """The pairs under crowded tokens that lie in different ``components`` and pass all three filters."""
@@ -198,7 +198,8 @@ class _Join:
         )
         entry = F.struct("crowd", "place", "component", "outside", "asking_tiles", "tiles")
         listed = join_lookup(entered, sizes, ["crowd"]).groupBy("doc_id").agg(F.collect_list(entry).alias("entries"))
-        sketched = self._sets.select("doc_id", "size", "prefix", "parts").join(listed, "doc_id")
+        sketches = matching_keys(self._sets, entered, ["doc_id"]).select("doc_id", "size", "prefix", "parts")
+        sketched = sketches.join(listed, "doc_id")
         inputs = F.col("parts"), F.col("prefix"), F.col("entries.place")
         entries = (
             with_findings(sketched, "tail array<binary>", _tails, *inputs, batch_bytes=2**16)
@@ -220,15 +221,16 @@ class _Join:
     def verify_untried(self, pairs: DataFrame) -> DataFrame:
         """The links among those ``pairs`` that have not been tried before."""
         untried, self._tried = pairs.join(self._tried, ["a", "b"], "left_anti"), self._tried.union(pairs)
-        return self._verify(untried)
+        ends = pairs.selectExpr("explode(array(a, b)) AS doc_id")
+        return self._verify(untried, matching_keys(self._sets, ends, ["doc_id"]))
 
     def _suffix_filter(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         both = _with_both(pairs, sketches, F.struct("size", "prefix", "parts"))
         bounded = with_findings(both, "overlap long", _overlap_bounds, F.col("x.parts"), F.col("x"), F.col("y"))
         return self._reaching(bounded).select("a", "b")
 
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        both = _with_both(pairs, self._sets, F.struct("size", "shingles"))
+    def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        both = _with_both(pairs, sets, F.struct("size", "shingles"))
         counted = with_findings(both, "overlap long", _overlaps, F.col("x.shingles"), F.col("y.shingles"))
         return self._reaching(counted).selectExpr("a", "b", "overlap / (x.size + y.size - overlap) AS jaccard")
 
