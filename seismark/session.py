@@ -30,6 +30,10 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes every plan to its listeners, again after each stage, and by default at great length.
+    "spark.sql.ui.explainMode": "simple",
+    # Jobs repeat the same plans, whose generated classes should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
