@@ -8,6 +8,7 @@ the size of the batches nor on the files' dates, and a replay needs none of the
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from seismark.sources.batches import BatchLog, Feeder, batch_bytes_of
 from seismark.sources.folders import Folder
 from seismark.sources.manifests import Manifest
 
-_ENTRY = "file_name string, status string, records bigint, bytes bigint, run int"
+_ENTRY = "file_name string, status string, records bigint, bytes bigint, run int, batch_id bigint"
 
 
 class FileIntake(Feeder):
@@ -33,6 +34,7 @@ class FileIntake(Feeder):
 
     _schema: str
     _by_lines: bool
+    _ledger_totals: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, folder: str, path: str, batch_bytes: int | None = None):
         super().__init__(spark, f"{path}/rows", f"{self._schema}, bytes bigint")
@@ -56,7 +58,17 @@ class FileIntake(Feeder):
             self._work_off()
 
     def ledger(self) -> DataFrame:
-        return read_ledger(self.spark, self._path)
+        return self.ledger_at(self.spark, self._path)
+
+    @classmethod
+    def ledger_at(cls, spark: SparkSession, path: str) -> DataFrame:
+        """One row for each file that the intake with this progress has read.
+
+        ``run`` is the start of the intake, from 1, that first read it. ``status`` is 'read', 'quarantined' for
+        an unsound feed response, or 'missing'. ``records`` are its features or messages, faulty ones included.
+        """
+        totals = (F.expr(total).alias(name) for name, total in {"run": "min(run)", **cls._ledger_totals}.items())
+        return BatchLog(spark, f"{path}/ledger", _ENTRY).read().groupBy("file_name").agg(*totals)
 
     @cached_property
     def _run(self) -> int:
@@ -67,22 +79,25 @@ class FileIntake(Feeder):
 
     def _work_off(self) -> None:
         """Do what is missing of the latest listing. A batch is done once the ledger has it."""
-        self._next_batch, run, batches = None, F.lit(self._run), self._manifest.latest_batches()
+        self._next_batch, run, batches = None, self._run, self._manifest.latest_batches()
         for batch in (batch for batch in batches if not self._entries.has(batch.batch_id)):
             self._log.append(batch.batch_id, self._rows(self._manifest.read(batch)), in_order=True)
             judged = self._judged(self._log.read_batch(batch.batch_id))
-            self._entries.append(batch.batch_id, judged.withColumn("run", run).hint("rebalance"))
+            entries = judged.selectExpr("*", f"{run} AS run", f"{batch.batch_id}L AS batch_id")
+            self._entries.append(batch.batch_id, entries.hint("rebalance"))
         self._next_batch = batches[-1].batch_id + 1 if batches else 0
 
 
 class FeedFiles(FileIntake):
     """Feed responses saved as one GeoJSON file each, read as polls whose ``poll_id`` is the whole file name.
 
-    A file that is empty, is not UTF-8 or has gone since it was listed becomes a failed poll.
+    A file that is empty, is not UTF-8 or has gone since it was listed becomes a failed poll. One that
+    was caught half written is read again when it has grown, and the ledger then shows that reading.
     """
 
     _schema = "poll_id string, run_id bigint, polled_at timestamp, http_status int, body string"
     _by_lines = False
+    _ledger_totals = {name: f"max_by({name}, batch_id)" for name in ("status", "records", "bytes")}
 
     def _rows(self, pieces: DataFrame) -> DataFrame:
         return pieces.withColumn("body", utf8_text(F.get("records.content", 0))).selectExpr(
@@ -117,6 +132,7 @@ class MessageFiles(FileIntake):
 
     _schema = f"file_name string, position bigint, {schemas.MESSAGE}, found boolean"
     _by_lines = True
+    _ledger_totals = {"status": "min(status)", "records": "sum(records)", "bytes": "sum(bytes)"}
 
     def _rows(self, pieces: DataFrame) -> DataFrame:
         lines = pieces.selectExpr(
@@ -143,23 +159,6 @@ class MessageFiles(FileIntake):
         )
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each file that the intake with this progress has read.
-
-    ``run`` counts the intake's starts, from 1. ``status`` is 'read', 'quarantined' for an unsound feed
-    response, or 'missing'. ``records`` are a file's features or messages, faulty ones included.
-    """
-    return (
-        BatchLog(spark, f"{path}/ledger", _ENTRY)
-        .read()
-        .groupBy("file_name")
-        .agg(
-            *(F.min(name).alias(name) for name in ("run", "status")),
-            *(F.sum(name).alias(name) for name in ("records", "bytes")),
-        )
-    )
-
-
 def read_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All saved responses in ``folder`` as polls, without keeping any progress."""
     intake = FeedFiles(spark, folder, run_folder(spark, "documents"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seismark.operators.keys import without_keys
+from seismark.operators.keys import matching_keys
 from seismark.operators.ordering import OrderedGroups
 from seismark.session import run_folder, ship_with_tasks
 from seismark.sources.batches import BatchLog
@@ -39,6 +39,9 @@ TASK_BYTES = 16 * 2**20
 # What opening a file counts for, so that a batch of tiny or empty files is bounded too.
 _OPENING_BYTES = 4096
 
+# The first bytes of compressed files.
+_SIGNATURES = {b"\x1f\x8b": "gzip", b"BZh": "bz2", b"\x28\xb5\x2f\xfd": "zstd"}
+
 _PIECE = "name binary, file_name string, modified timestamp, start long, length long, before long, batch_id long"
 _RECORDS = pa.list_(pa.struct({"position": pa.int64(), "content": pa.binary()}))
 _ENTRY = pa.schema(
@@ -64,9 +67,9 @@ class Batch(NamedTuple):
 class Manifest:
     """The files under ``folder``, named by their paths within it, as entered under ``path``.
 
-    A file is one record, or ``by_lines`` one for each line that is not blank. It must be whole when it
-    appears, as a name that has been entered is never looked at again. *Subfolders* whose names begin with
-    a dot or an underscore are not listed, so a file can be written in one and then moved.
+    A file is one record, which may be compressed, or ``by_lines`` one for each line that is not blank.
+    A file whose size has changed is entered again; of one that has gained lines, only those are.
+    *Subfolders* whose names begin with a dot or an underscore hold unfinished writes, and are not listed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, path: str, batch_bytes: int, by_lines: bool = False):
@@ -82,9 +85,8 @@ class Manifest:
             files, listed = self._list(scratch)
             if listed != self._last_listed:
                 number = max(self._listings.folder.numbered_children(), default=-1) + 1
-                if number:
-                    files = without_keys(files, self._listings.read().where("start = 0"), ["name"])
-                entered = self._listings.append(number, self._in_batches(files, first_batch))
+                unread = self._unread(files) if number else files.withColumn("done", F.lit(0))
+                entered = self._listings.append(number, self._in_batches(unread, first_batch))
         finally:
             scratch.discard()
         self._last_listed = listed
@@ -114,23 +116,30 @@ class Manifest:
         return pieces.mapInArrow(fetch, f"{_PIECE}, records array<struct<position long, content binary>>")
 
     def _list(self, scratch: OwnFolder) -> tuple[DataFrame, list[dict]]:
-        """All files, and checksums of their names. The subfolders of one depth are listed side by side."""
+        """All files, and checksums of their names and sizes. Subfolders of one depth are listed side by side."""
         folders = self._spark.range(1, numPartitions=1).select(F.lit(b"").alias("name"))
         levels, checksums, cores = [], [], self._spark.sparkContext.defaultParallelism
         list_each = partial(_entries, folder=self._folder)
         while not checksums or checksums[-1]["folders"]:
             seen, entries = Observation(), folders.mapInArrow(list_each, from_arrow_schema(_ENTRY))
-            sums = F.expr("count_if(is_folder) AS folders"), F.expr("bit_xor(xxhash64(name)) AS names")
+            sums = F.expr("count_if(is_folder) AS folders"), F.expr("bit_xor(xxhash64(name, size)) AS files")
             level = save(entries.observe(seen, *sums), scratch.child(len(levels)).path)
             levels.append(level.where("NOT is_folder").drop("is_folder"))
             checksums.append(seen.get)
             folders = level.where("is_folder").select("name").repartition(cores, "name")
         return reduce(DataFrame.union, levels), checksums
 
+    def _unread(self, files: DataFrame) -> DataFrame:
+        """Those ``files`` that were not last entered with their present size, and up to where they are ``done``."""
+        pieces = matching_keys(self._listings.read(), files, ["name"])
+        known = pieces.groupBy("name").agg(F.expr("max_by(start + length, struct(batch_id, start)) AS entered"))
+        changed = files.join(known, "name", "left").where("NOT size <=> entered")
+        return changed.selectExpr("* EXCEPT (entered)", f"if({self._by_lines} AND size > entered, entered, 0) AS done")
+
     def _in_batches(self, files: DataFrame, first_batch: int) -> DataFrame:
         step = f"{min(TASK_BYTES, self._batch_bytes)}L" if self._by_lines else "greatest(size, 1)"
-        starts = f"explode(sequence(0L, greatest(size - 1, 0), {step})) AS start"
-        pieces = files.selectExpr("*", starts).selectExpr("* EXCEPT (size)", f"least(size - start, {step}) AS length")
+        cut = files.selectExpr("*", f"explode(sequence(done, greatest(size - 1, 0), {step})) AS start")
+        pieces = cut.selectExpr("* EXCEPT (size, done)", f"least(size - start, {step}) AS length")
         sizes = {"before": F.col("length") + _OPENING_BYTES}
         placed = OrderedGroups.of(pieces, [], ["name", "start"]).accumulate(sums=sizes).result()
         return placed.selectExpr("*", f"{first_batch} + before DIV {self._batch_bytes} AS batch_id")
@@ -187,15 +196,24 @@ def _with_records(batches: Iterator[pa.RecordBatch], folder: str, by_lines: bool
     def records(name: bytes, start: int, length: int) -> list[tuple[int, bytes]] | None:
         try:
             with files.open(name) as file:
-                return _lines(file, start, start + length) if by_lines else [(0, file.read())]
+                return _lines(file, start, start + length) if by_lines else [(0, _unpacked(file.read()))]
         except FileNotFoundError:
             return None
 
     # Small remote files cost more in waiting than in reading.
     with ThreadPoolExecutor(8) as pool:
-        for batch in batches:
-            found = pool.map(records, *(batch[column].to_pylist() for column in ("name", "start", "length")))
-            yield batch.append_column("records", pa.array(found, _RECORDS))
+        for some in (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256)):
+            found = pool.map(records, *(some[column].to_pylist() for column in ("name", "start", "length")))
+            yield some.append_column("records", pa.array(found, _RECORDS))
+
+
+def _unpacked(content: bytes) -> bytes:
+    """What compressed bytes stand for. Any others, broken archives included, stay as they are."""
+    for signature, codec in _SIGNATURES.items():
+        if content.startswith(signature):
+            with suppress(OSError):
+                return pa.CompressedInputStream(pa.BufferReader(content), codec).read()
+    return content
 
 
 def _lines(file: BinaryIO, start: int, end: int) -> list[tuple[int, bytes]]:

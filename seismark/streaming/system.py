@@ -13,7 +13,7 @@ from seismark.operators import swarms
 from seismark.schemas import EVENT_TYPES, ddl
 from seismark.settings import SwarmRule
 from seismark.sources.batches import BatchLog
-from seismark.sources.intake import FeedFiles, MessageFiles, read_ledger
+from seismark.sources.intake import FeedFiles, MessageFiles
 from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic, Topic
 from seismark.streaming.ingest import start_ingestion
@@ -34,8 +34,8 @@ def message_files(folder: str, store: EventStore, batch_bytes: int | None = None
 def intake_ledger(store: EventStore) -> DataFrame:
     """Every file that the store's intakes have read, with 'feed' or 'topic' as its ``source``."""
     feed, topic = (
-        read_ledger(store.spark, store.progress_path(f"{source}-files")).select(F.lit(source).alias("source"), "*")
-        for source in ("feed", "topic")
+        kind.ledger_at(store.spark, store.progress_path(f"{source}-files")).select(F.lit(source).alias("source"), "*")
+        for source, kind in (("feed", FeedFiles), ("topic", MessageFiles))
     )
     return feed.union(topic)
 

@@ -1,6 +1,7 @@
 """Folders of loose files: any name, size and date, in batches of any size."""
 
 import base64
+import gzip
 import io
 import json
 import os
@@ -133,6 +134,27 @@ def test_a_restart_enters_each_file_once(spark, folder, tmp_path, monkeypatch, f
     assert tuples(intake.read(), "poll_id", "http_status") == [("0 restored", 200), ("a", 200), ("b", 200), ("c", None)]
 
 
+def test_a_response_that_was_caught_half_written_is_read_again(spark, folder, tmp_path):
+    intake, packed = FeedFiles(spark, str(folder), str(tmp_path / "intake")), gzip.compress(response(feature("a")))
+    (folder / "plain.json.gz").write_bytes(response())
+    for content, entry in ((packed[:30], ("quarantined", 0)), (packed, ("read", 1))):
+        (folder / "a.json").write_bytes(content)
+        intake.catch_up()
+        assert tuples(intake.ledger(), "file_name", "status", "records") == [
+            ("a.json", *entry), ("plain.json.gz", "read", 0)
+        ]
+    assert tuples(intake.read().where("poll_id = 'a.json'"), "body") == [(response(feature("a")).decode(),), (None,)]
+
+
+def test_a_message_file_that_grows_or_is_replaced_loses_no_line(spark, folder, tmp_path):
+    intake = MessageFiles(spark, str(folder), str(tmp_path / "intake"))
+    for content in (b"one\n", b"one\ntwo\n", b"new\n", b"new\n"):
+        (folder / "today.log").write_bytes(content)
+        intake.catch_up()
+    assert tuples(intake.read(), "payload", "position") == [(b"new", 0), (b"one", 0), (b"two", 4)]
+    assert tuples(intake.ledger()) == [("today.log", 1, "read", 3, 12)]
+
+
 def test_a_running_publisher_gets_files_as_they_land(spark, tmp_path):
     folder, topic = tmp_path / "not there yet", FolderTopic(spark, str(tmp_path / "topic"))
     intake = FeedFiles(spark, str(folder), str(tmp_path / "intake"))
