@@ -87,11 +87,18 @@ class CommitLog(NamedTuple):
         if begun and self.get(begun - 1) is None:
             self._move_in(begun - 1)
             return self.get(begun - 1)
-        if not begun and (dates := date_folders(self.table.folder)) and (rows := self.table.count()):
+        if self.misses_rows():
+            commit = Commit(0, self.table.count(), date_folders(self.table.folder))
             with self.folder.child(0).staged() as pending:
-                pending.child("commit.json").write_text(json.dumps(Commit(0, rows, dates)._asdict()))
+                pending.child("commit.json").write_text(json.dumps(commit._asdict()))
         return None
 
+    def misses_rows(self) -> bool:
+        """Whether the table was filled before it had a log, and has had no writer since."""
+        first = self.folder.child(0)
+        # The first commit may begin between the first two looks.
+        return not first.exists() and bool(date_folders(self.table.folder)) and not first.exists()
+
     def get(self, number: int) -> Commit | None:
         """A commit, once all of its rows are in the table."""
         record = self.folder.child(f"{number}/commit.json")
@@ -140,6 +147,8 @@ class TableChanges(Feeder):
         self.last_commit = max(self._log.folder.numbered_children(), default=-1)
 
     def catch_up(self) -> None:
+        if self._commits.misses_rows():
+            raise ValueError(f"{self._commits.table} has no commit log yet; any load or compaction starts one")
         while commits := self._next_batch():
             self._receive(commits)
             self.last_commit = commits[-1].number

@@ -102,6 +102,8 @@ def test_a_consumer_stops_rather_than_skip_rows_that_are_missing(store, tmp_path
 def test_rows_from_before_the_log_are_its_first_commit(spark, tmp_path):
     events(spark, [event("old")]).write.parquet(str(tmp_path / "raw" / "events" / "event_date=2024-01-31"))
     store = EventStore(spark, str(tmp_path)).create()
+    with pytest.raises(ValueError, match="no commit log"):
+        received(store)
     add(store, "a")
     assert tuples(received(store, batch_rows=1), "event_id", "commit_id") == [("a", 1), ("aa", 1), ("old", 0)]
 
