@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from seismark.session import materialize
 
 REGION = "nullif(lower(trim(substring_index(place, ',', -1))), '')"
 
+# The search starts from a world grid of cubes 500 km wide, of which the surface passes through about 3,000.
+_CUBE = "concat_ws('.', floor(x / 500), floor(y / 500), floor(z / 500))"
+
 # A box is cut into this many parts along each axis. The surface passes through about 50 of them.
 _PARTS = 6
 
@@ -39,13 +44,13 @@ def fill_missing_regions(events: DataFrame) -> DataFrame:
 def _nearest_donors(places: DataFrame, donors: DataFrame) -> DataFrame:
     """Search by branch and bound, so that the work for a place grows only with the depth of the boxes.
 
-    Each place starts with the few boxes that cover the globe. The first donor of each box limits how far
-    the nearest can be, and boxes beyond that limit are dropped. A box whose donors all round to the same
+    Each place starts with the cubes in reach of its own. The first donor of each box limits how far the
+    nearest can be, and boxes beyond that limit are dropped. A box whose donors all round to the same
     distance is settled by its first. The others are split, and only their donors take part in the next step.
     """
-    cube = ", ".join(f"floor({axis} / {2 * EARTH_RADIUS_KM / _PARTS}D)" for axis in SPACE)
-    points = materialize(donors.selectExpr("*", "0L AS t", "'' AS parent", f"concat_ws('.', {cube}) AS box"))
-    undecided, settled = places.selectExpr("*", "'' AS box", "CAST(NULL AS bigint) AS reach"), []
+    points = materialize(donors.selectExpr("*", "0L AS t", f"{_CUBE} AS box", "box AS parent"))
+    places = places.selectExpr("*", f"{_CUBE} AS cube", "CAST(NULL AS bigint) AS reach")
+    undecided, settled = join_lookup(places, _cubes_in_reach(places.select("cube"), points.select("box")), ["cube"]), []
     first = "min(struct(event_id AS donor_id, region, x AS donor_x, y AS donor_y, z AS donor_z)) AS first"
     distances = (
         _metres(lambda axis: f"greatest({axis}_low - {axis}, {axis} - {axis}_high, 0)", "near"),
@@ -70,6 +75,18 @@ def _nearest_donors(places: DataFrame, donors: DataFrame) -> DataFrame:
         points = boxes.split(points, to_split, dict.fromkeys(SPACE, str(_PARTS)))
 
 
+def _cubes_in_reach(asking: DataFrame, holding: DataFrame) -> DataFrame:
+    """Each ``cube`` of places, with every ``box`` that is no farther than all of its nearest cube of donors."""
+    cubes, held = (side.distinct().toArrow()[0].to_pylist() for side in (asking, holding))
+    corners, reached = np.array([name.split(".") for name in held], int).reshape(-1, 3), []
+    for cube in cubes:
+        steps = np.abs(corners - np.array(cube.split("."), int))
+        near, far = (np.maximum(steps - 1, 0) ** 2).sum(axis=1), ((steps + 1.0) ** 2).sum(axis=1)
+        reached.append([held[at] for at in np.flatnonzero(near <= far.min(initial=np.inf))])
+    table = pa.table({"cube": pa.array(cubes, pa.string()), "boxes": pa.array(reached, pa.list_(pa.string()))})
+    return asking.sparkSession.createDataFrame(table).selectExpr("cube", "explode(boxes) AS box")
+
+
 def _metres(gap: Callable[[str], str], name: str) -> str:
     """SQL for the rounded arc over a chord with this ``gap`` on each axis. It never falls as a gap grows."""
     chord = f"sqrt({' + '.join(f'{gap(axis)} * {gap(axis)}' for axis in SPACE)})"
