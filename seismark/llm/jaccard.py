@@ -36,7 +36,7 @@ from seismark.session import no_rows
 
 # A token with more documents than this is crowded.
 CROWD = 24
-TILE = 1024
+TILE = 256
 
 _PAIR = "a long, b long"
 _SKETCH = "doc_id long, size long, digest binary, prefix array<long>, parts binary"
