@@ -20,9 +20,10 @@ from seismark.llm.frames import text_bytes
 from seismark.llm.texts import strings, text_batches
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+_IDS = pa.large_list(pa.uint32())
 _BATCH_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 32 * 2**20
-_STRETCHES_PER_CALL = 2**14
+_STRETCHES_PER_CALL = 2**12
 
 
 def _bytes_of(characters: str) -> np.ndarray:
@@ -91,21 +92,21 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets of the texts among them."""
         data, text_offsets = flat_bytes(texts)
+        cuts = self._cuts(data, text_offsets)
+        stretches = binary_array(data, cuts).dictionary_encode()
+        known = self._remember(stretches.dictionary)
+        ids = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(known).take(stretches.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         boundary = np.zeros(len(data) + 1, bool)
-        boundary[1:-1] = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        boundary[1:-1] = self._is_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         # The last white space before a word is never joined to the white space before it.
-        leads_in = _WHITE.take(data[:-1]) & self._opens.take(data[1:])
+        leads_in = _WHITE[data[:-1]] & self._opens[data[1:]]
         leads_in[text_offsets[(text_offsets > 0) & (text_offsets < len(data))] - 1] = False
         boundary[: len(leads_in)] |= leads_in
         boundary[text_offsets] = True
-        cuts = np.flatnonzero(boundary)
-
-        stretches = binary_array(data, cuts).dictionary_encode()
-        known = self._remember(stretches.dictionary)[stretches.indices.to_numpy()]
-        lengths = np.diff(self._offsets)[known]
-        return self._ids[ranges(self._offsets[known], lengths)], offsets_of(lengths)[
-            np.searchsorted(cuts, text_offsets)
-        ]
+        return np.flatnonzero(boundary)
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
@@ -121,11 +122,14 @@ class Encoder:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._known) + np.arange(len(missing))
 
+        # Arrow would hold on to its hash tables, and to whatever this worker's earlier tasks used.
+        pa.default_memory_pool().release_unused()
         new, encoded = stretches.take(missing), []
         for at in range(0, len(new), _STRETCHES_PER_CALL):
             some = strings(new[at : at + _STRETCHES_PER_CALL])
-            encoded += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        lists = pa.array(encoded, pa.large_list(pa.uint32()))
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        lists = pa.chunked_array(encoded, _IDS).combine_chunks()
         self._known = pa.concat_arrays([self._known, new])
         self._ids = np.concatenate([self._ids, lists.flatten().to_numpy()])
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + lists.offsets.to_numpy()[1:]])
