@@ -25,8 +25,6 @@ _SESSION_SETTINGS = {
     **WRITE_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON compresses so well that even a small split of a file holds a great deal of parsing.
-    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
