@@ -65,7 +65,8 @@ class FileIntake(Feeder):
         """One row for each file that the intake with this progress has read.
 
         ``run`` is the start of the intake, from 1, that first read it. ``status`` is 'read', 'quarantined' for
-        an unsound feed response, or 'missing'. ``records`` are its features or messages, faulty ones included.
+        an unsound feed response or an archive of messages that was found broken, or 'missing'. ``records`` are
+        its features, or all the messages read from it, faulty ones included.
         """
         totals = (F.expr(total).alias(name) for name, total in {"run": "min(run)", **cls._ledger_totals}.items())
         return BatchLog(spark, f"{path}/ledger", _ENTRY).read().groupBy("file_name").agg(*totals)
@@ -85,14 +86,15 @@ class FileIntake(Feeder):
             judged = self._judged(self._log.read_batch(batch.batch_id))
             entries = judged.selectExpr("*", f"{run} AS run", f"{batch.batch_id}L AS batch_id")
             self._entries.append(batch.batch_id, entries.hint("rebalance"))
-        self._next_batch = batches[-1].batch_id + 1 if batches else 0
+        done = [batch.batch_id for batch in batches] or self._entries.folder.numbered_children()
+        self._next_batch = max(done, default=-1) + 1
 
 
 class FeedFiles(FileIntake):
     """Feed responses saved as one GeoJSON file each, read as polls whose ``poll_id`` is the whole file name.
 
     A file that is empty, is not UTF-8 or has gone since it was listed becomes a failed poll. One that
-    was caught half written is read again when it has grown, and the ledger then shows that reading.
+    was caught half written, or is overwritten, is read again, and the ledger then shows that reading.
     """
 
     _schema = "poll_id string, run_id bigint, polled_at timestamp, http_status int, body string"
@@ -126,11 +128,13 @@ class MessageFiles(FileIntake):
 
     A line is a JSON object of ``msg_offset``, ``sent_at`` and the ``payload`` in Base64, as Spark's JSON
     writer makes of a message table. Any other line is itself the payload, with its position as offset.
+    A line that is caught half written comes twice: as it was then, and whole. An archive that breaks off
+    ends with a message without payload.
     """
 
     ARRIVAL = ("file_name", "position")
 
-    _schema = f"file_name string, position bigint, {schemas.MESSAGE}, found boolean"
+    _schema = f"file_name string, position bigint, {schemas.MESSAGE}, found boolean, broken boolean"
     _by_lines = True
     _ledger_totals = {"status": "min(status)", "records": "sum(records)", "bytes": "sum(bytes)"}
 
@@ -145,15 +149,16 @@ class MessageFiles(FileIntake):
             "saved.sent_at",
             "if(saved.msg_offset IS NULL, line.content, saved.payload) AS payload",
             "found",
+            "line.position IS NOT NULL AND line.content IS NULL AS broken",
             "if(number > 0, 0, length) AS bytes",
         )
 
     def _shown(self, rows: DataFrame) -> DataFrame:
-        return rows.where("position IS NOT NULL").drop("found", "bytes")
+        return rows.where("position IS NOT NULL").drop("found", "broken", "bytes")
 
     def _judged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("file_name").agg(
-            F.expr("if(bool_and(found), 'read', 'missing') AS status"),
+            F.expr("if(bool_and(found), if(bool_or(broken), 'quarantined', 'read'), 'missing') AS status"),
             F.expr("count(position) AS records"),
             F.expr("sum(bytes) AS bytes"),
         )

@@ -8,14 +8,16 @@ listing and the reading, so the driver holds neither names nor contents.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import math
 import os
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import partial, reduce
-from itertools import accumulate, islice
+from itertools import accumulate, groupby, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -33,16 +35,35 @@ from seismark.sources.folders import Folder, OwnFolder, save
 
 ship_with_tasks(__name__)
 
+Record = tuple[int, bytes | None]
+
 # What one task reads. A file of lines is cut into pieces of at most this size.
 TASK_BYTES = 16 * 2**20
 
 # What opening a file counts for, so that a batch of tiny or empty files is bounded too.
 _OPENING_BYTES = 4096
 
-# The first bytes of compressed files.
-_SIGNATURES = {b"\x1f\x8b": "gzip", b"BZh": "bz2", b"\x28\xb5\x2f\xfd": "zstd"}
+# The first bytes of compressed files. Those of bzip2 go on to its first block, as text may begin with "BZh".
+_SIGNATURES = {
+    b"\x1f\x8b": "gzip",
+    b"\x28\xb5\x2f\xfd": "zstd",
+    **{b"BZh%d1AY&SY" % level: "bz2" for level in range(1, 10)},
+}
+
+# How Arrow's codecs report bytes that they cannot unpack.
+_BROKEN_ARCHIVE = re.compile("Truncated compressed stream|(inflate|decompress(ion)?) failed")
+
+# A file's seal is a digest of this many bytes from either end.
+_SEALED_BYTES = 4096
+
+# Small remote files cost more in waiting than in reading, so a task opens several at a time.
+_OPEN_FILES = 8
 
-_PIECE = "name binary, file_name string, modified timestamp, start long, length long, before long, batch_id long"
+_PIECE = (
+    "name binary, file_name string, modified timestamp, seal binary, codec string,"
+    " start long, length long, before long, batch_id long, listing int"
+)
+_STATE = pa.schema({"done": pa.int64(), "seal": pa.binary(), "codec": pa.string()})
 _RECORDS = pa.list_(pa.struct({"position": pa.int64(), "content": pa.binary()}))
 _ENTRY = pa.schema(
     {
@@ -67,8 +88,10 @@ class Batch(NamedTuple):
 class Manifest:
     """The files under ``folder``, named by their paths within it, as entered under ``path``.
 
-    A file is one record, which may be compressed, or ``by_lines`` one for each line that is not blank.
-    A file whose size has changed is entered again; of one that has gained lines, only those are.
+    A file, which may be compressed, is one record, or ``by_lines`` one for each line that is not blank.
+    When its size or date changes, the seal of what was entered tells why. A file that was only touched
+    or restored is not read again. Of plain lines that were appended to, the new ones are entered, with
+    the one that was caught half written. Any other file has been replaced, and is entered whole.
     *Subfolders* whose names begin with a dot or an underscore hold unfinished writes, and are not listed.
     """
 
@@ -79,14 +102,15 @@ class Manifest:
         self._last_listed: list[dict] = []
 
     def extend(self, first_batch: int) -> bool:
-        """Enter the new files, in batches numbered from ``first_batch`` on; return whether there were any."""
+        """Enter what is new, in batches numbered from ``first_batch`` on; return whether any file had changed."""
         scratch, entered = OwnFolder(self._spark, run_folder(self._spark, "listing")), False
         try:
             files, listed = self._list(scratch)
             if listed != self._last_listed:
                 number = max(self._listings.folder.numbered_children(), default=-1) + 1
-                unread = self._unread(files) if number else files.withColumn("done", F.lit(0))
-                entered = self._listings.append(number, self._in_batches(unread, first_batch))
+                changed = save(self._inspected(files, is_first=not number), scratch.child("changed").path)
+                pieces = self._in_batches(changed, first_batch).withColumn("listing", F.lit(number))
+                entered = self._listings.append(number, pieces)
         finally:
             scratch.discard()
         self._last_listed = listed
@@ -95,14 +119,16 @@ class Manifest:
     def latest_batches(self) -> list[Batch]:
         """The batches that were entered last, in order."""
         end = F.max(F.col("before") + F.col("length") + _OPENING_BYTES)
-        summary = self._listings.read_latest().groupBy("batch_id").agg(F.count("*"), F.min("before"), end)
+        pieces = self._listings.read_latest().where("batch_id IS NOT NULL")
+        summary = pieces.groupBy("batch_id").agg(F.count("*"), F.min("before"), end)
         return sorted(Batch(*row) for row in summary.collect())
 
     def read(self, batch: Batch) -> DataFrame:
         """The pieces of one of the ``latest_batches`` with their ``records``, which are null if the file is gone.
 
         A record is the ``content`` that begins at a byte ``position``. The partitions, and the pieces
-        within them, keep the manifest's order.
+        within them, keep the manifest's order. Compressed lines cannot be cut into pieces, so they come
+        as several rows of bounded size, only the first of which has the piece's ``length``.
         """
         size, cores = batch.end - batch.first, self._spark.sparkContext.defaultParallelism
         tasks = min(max(math.ceil(size / TASK_BYTES), cores), batch.pieces)
@@ -116,33 +142,47 @@ class Manifest:
         return pieces.mapInArrow(fetch, f"{_PIECE}, records array<struct<position long, content binary>>")
 
     def _list(self, scratch: OwnFolder) -> tuple[DataFrame, list[dict]]:
-        """All files, and checksums of their names and sizes. Subfolders of one depth are listed side by side."""
+        """All files, and checksums of their entries. Subfolders of one depth are listed side by side."""
         folders = self._spark.range(1, numPartitions=1).select(F.lit(b"").alias("name"))
         levels, checksums, cores = [], [], self._spark.sparkContext.defaultParallelism
         list_each = partial(_entries, folder=self._folder)
         while not checksums or checksums[-1]["folders"]:
             seen, entries = Observation(), folders.mapInArrow(list_each, from_arrow_schema(_ENTRY))
-            sums = F.expr("count_if(is_folder) AS folders"), F.expr("bit_xor(xxhash64(name, size)) AS files")
-            level = save(entries.observe(seen, *sums), scratch.child(len(levels)).path)
+            sums = "count_if(is_folder) AS folders", "bit_xor(xxhash64(name, size, modified)) AS files"
+            level = save(entries.observe(seen, *map(F.expr, sums)), scratch.child(len(levels)).path)
             levels.append(level.where("NOT is_folder").drop("is_folder"))
             checksums.append(seen.get)
             folders = level.where("is_folder").select("name").repartition(cores, "name")
         return reduce(DataFrame.union, levels), checksums
 
-    def _unread(self, files: DataFrame) -> DataFrame:
-        """Those ``files`` that were not last entered with their present size, and up to where they are ``done``."""
-        pieces = matching_keys(self._listings.read(), files, ["name"])
-        known = pieces.groupBy("name").agg(F.expr("max_by(start + length, struct(batch_id, start)) AS entered"))
-        changed = files.join(known, "name", "left").where("NOT size <=> entered")
-        return changed.selectExpr("* EXCEPT (entered)", f"if({self._by_lines} AND size > entered, entered, 0) AS done")
+    def _inspected(self, files: DataFrame, is_first: bool) -> DataFrame:
+        """The ``files`` that were not last entered with their present size and date, each with its ``_state``."""
+        if is_first:
+            changed = files.selectExpr("*", "0L AS entered", "X'' AS entered_seal")
+        else:
+            last = "max_by(struct(start + length AS size, modified, seal), struct(listing, start)) AS last"
+            known = matching_keys(self._listings.read(), files, ["name"]).groupBy("name").agg(F.expr(last))
+            changed = (
+                files.join(known, "name", "left")
+                .where("NOT (size <=> last.size AND modified <=> last.modified)")
+                .selectExpr("* EXCEPT (last)", "coalesce(last.size, 0) AS entered", "last.seal AS entered_seal")
+            )
+        spread = changed.repartition(self._spark.sparkContext.defaultParallelism, "name")
+        schema = f"{files.schema.toDDL()}, {from_arrow_schema(_STATE).toDDL()}"
+        return spread.mapInArrow(partial(_with_states, folder=self._folder, by_lines=self._by_lines), schema)
 
     def _in_batches(self, files: DataFrame, first_batch: int) -> DataFrame:
-        step = f"{min(TASK_BYTES, self._batch_bytes)}L" if self._by_lines else "greatest(size, 1)"
-        cut = files.selectExpr("*", f"explode(sequence(done, greatest(size - 1, 0), {step})) AS start")
+        """The pieces still to be read. A file without any is noted outside the batches, so it is not opened again."""
+        most = f"{min(TASK_BYTES, self._batch_bytes)}L"
+        step = f"if({self._by_lines} AND codec IS NULL, {most}, greatest(size, 1))"
+        unread = files.where("done IS NOT NULL")
+        cut = unread.selectExpr("*", f"explode(sequence(done, greatest(size - 1, 0), {step})) AS start")
         pieces = cut.selectExpr("* EXCEPT (size, done)", f"least(size - start, {step}) AS length")
         sizes = {"before": F.col("length") + _OPENING_BYTES}
         placed = OrderedGroups.of(pieces, [], ["name", "start"]).accumulate(sums=sizes).result()
-        return placed.selectExpr("*", f"{first_batch} + before DIV {self._batch_bytes} AS batch_id")
+        batched = placed.selectExpr("*", f"{first_batch} + before DIV {self._batch_bytes} AS batch_id")
+        noted = files.where("done IS NULL").selectExpr("* EXCEPT (size, done)", "size AS start", "0L AS length")
+        return batched.unionByName(noted, allowMissingColumns=True)
 
 
 class _Files:
@@ -190,21 +230,116 @@ def _entries(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
 
+def _with_states(batches: Iterator[pa.RecordBatch], folder: str, by_lines: bool) -> Iterator[pa.RecordBatch]:
+    files = _Files(folder)
+
+    def state(entry: dict) -> dict:
+        try:
+            with files.open(entry["name"]) as file:
+                return _state(file, entry["size"], entry["entered"], entry["entered_seal"], by_lines)
+        except FileNotFoundError:
+            return {"done": 0}
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for batch in batches:
+            states = pa.RecordBatch.from_pylist(list(pool.map(state, batch.to_pylist())), _STATE)
+            listed = batch.drop_columns(["entered", "entered_seal"])
+            yield pa.record_batch(listed.columns + states.columns, listed.column_names + states.column_names)
+
+
+def _state(file: BinaryIO, size: int, entered: int, entered_seal: bytes | None, by_lines: bool) -> dict:
+    """A file's ``seal`` and ``codec``, and up to which byte it is ``done``: None if it has nothing new."""
+    seal, codec = _seal(file, size), _codec(file) if by_lines else None
+    if size == entered and seal == entered_seal:
+        done = None
+    elif by_lines and codec is None and 0 < entered < size and _seal(file, entered) == entered_seal:
+        done = _resumption(file, entered)
+    else:
+        done = 0
+    return {"done": done, "seal": seal, "codec": codec}
+
+
+def _seal(file: BinaryIO, size: int) -> bytes:
+    """A digest of both ends of the file's first ``size`` bytes."""
+    file.seek(0)
+    head = file.read(min(size, _SEALED_BYTES))
+    tail_start = file.seek(max(size - _SEALED_BYTES, len(head)))
+    return hashlib.blake2b(head + file.read(size - tail_start), digest_size=16).digest()
+
+
+def _codec(file: BinaryIO) -> str | None:
+    file.seek(0)
+    head = file.read(max(map(len, _SIGNATURES)))
+    return next((codec for signature, codec in _SIGNATURES.items() if head.startswith(signature)), None)
+
+
+def _resumption(file: BinaryIO, entered: int) -> int:
+    """Where to go on in a file that ended after ``entered`` bytes: there, or at the start of a line cut by it."""
+    file.seek(entered)
+    if file.read(2).startswith((b"\n", b"\r\n")):
+        return entered
+    for end in range(entered, 0, -io.DEFAULT_BUFFER_SIZE):
+        start = file.seek(max(end - io.DEFAULT_BUFFER_SIZE, 0))
+        if (line_break := file.read(end - start).rfind(b"\n")) >= 0:
+            return start + line_break + 1
+    return 0
+
+
 def _with_records(batches: Iterator[pa.RecordBatch], folder: str, by_lines: bool) -> Iterator[pa.RecordBatch]:
     files = _Files(folder)
 
-    def records(name: bytes, start: int, length: int) -> list[tuple[int, bytes]] | None:
+    def records(name: bytes, start: int, length: int) -> list[Record] | None:
         try:
             with files.open(name) as file:
                 return _lines(file, start, start + length) if by_lines else [(0, _unpacked(file.read()))]
         except FileNotFoundError:
             return None
 
-    # Small remote files cost more in waiting than in reading.
-    with ThreadPoolExecutor(8) as pool:
-        for some in (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256)):
-            found = pool.map(records, *(some[column].to_pylist() for column in ("name", "start", "length")))
-            yield some.append_column("records", pa.array(found, _RECORDS))
+    def archived(name: bytes, codec: str) -> Iterator[list[Record] | None]:
+        try:
+            with files.open(name) as file:
+                yield from _archived_lines(file, codec)
+        except FileNotFoundError:
+            yield None
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for codec, some in (run for batch in batches for run in _runs(batch)):
+            if codec is None:
+                found = pool.map(records, *(some[column].to_pylist() for column in ("name", "start", "length")))
+                yield some.append_column("records", pa.array(found, _RECORDS))
+                continue
+            for lines in archived(some["name"][0].as_py(), codec):
+                yield some.append_column("records", pa.array([lines], _RECORDS))
+                some = some.set_column(some.schema.get_field_index("length"), "length", pa.array([0]))
+
+
+def _runs(pieces: pa.RecordBatch) -> Iterator[tuple[str | None, pa.RecordBatch]]:
+    """The pieces in order, with their codec: plain ones some at a time, archives one by one."""
+    start = 0
+    for codec, alike in groupby(pieces["codec"].to_pylist()):
+        end, step = start + len(list(alike)), 256 if codec is None else 1
+        yield from ((codec, pieces[at : min(at + step, end)]) for at in range(start, end, step))
+        start = end
+
+
+def _archived_lines(file: BinaryIO, codec: str, part_bytes: int = 2**20) -> Iterator[list[Record]]:
+    """The lines of a compressed file, about ``part_bytes`` at a time. A record without content marks a break."""
+    lines, part_start, position = [], 0, 0
+    with io.BufferedReader(pa.CompressedInputStream(file, codec)) as unpacked:
+        try:
+            for line in unpacked:
+                if line.strip():
+                    lines.append((position, line.removesuffix(b"\n")))
+                position += len(line)
+                if position - part_start >= part_bytes:
+                    yield lines
+                    lines, part_start = [], position
+        except OSError as error:
+            # A failure to fetch the bytes is no fault of the archive, and the task must be tried again.
+            if not _BROKEN_ARCHIVE.search(str(error)):
+                raise
+            lines.append((position, None))
+    yield lines
 
 
 def _unpacked(content: bytes) -> bytes:
@@ -216,7 +351,7 @@ def _unpacked(content: bytes) -> bytes:
     return content
 
 
-def _lines(file: BinaryIO, start: int, end: int) -> list[tuple[int, bytes]]:
+def _lines(file: BinaryIO, start: int, end: int) -> list[Record]:
     """The lines that begin from byte ``start`` up to ``end``, each read to its own end."""
     if start:
         file.seek(start - 1)

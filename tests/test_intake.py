@@ -1,11 +1,13 @@
 """Folders of loose files: any name, size and date, in batches of any size."""
 
 import base64
+import bz2
 import gzip
 import io
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -155,6 +157,84 @@ def test_a_message_file_that_grows_or_is_replaced_loses_no_line(spark, folder, t
     assert tuples(intake.ledger()) == [("today.log", 1, "read", 3, 12)]
 
 
+def test_a_message_that_was_caught_half_written_is_stored_when_it_is_whole(spark, folder, tmp_path):
+    store, content = EventStore(spark, str(tmp_path / "store")), b"\n".join(saved(n, event(n)) for n in (1, 2, 3))
+    for size in (len(content) // 2, len(content)):
+        (folder / "today.log").write_bytes(content[:size])
+        ingest_message_files(str(folder), store)
+    assert tuples(store.events.read(), "event_id") == [("1",), ("2",), ("3",)]
+    assert len(rejects(store, "messages-files", "payload")) == 1
+
+
+def test_a_rotated_log_is_read_whole_and_a_touched_one_not_at_all(spark, folder, tmp_path):
+    versions = [b"one\n", b"two\n", b"two\n", b"six\nten\n", b"six\nten\nend\n"]
+    for number, content in enumerate(versions):
+        (folder / "today.log").write_bytes(content)
+        os.utime(folder / "today.log", (0, 1000 - number))
+        (intake := MessageFiles(spark, str(folder), str(tmp_path / "intake"))).catch_up()
+    assert tuples(intake.read(), "payload") == [(b"end",), (b"one",), (b"six",), (b"ten",), (b"two",)]
+
+
+def test_a_response_that_is_overwritten_by_one_of_its_size_is_read_again(spark, folder, tmp_path):
+    intake = FeedFiles(spark, str(folder), str(tmp_path / "intake"))
+    for number, name in enumerate("aab"):
+        (folder / "latest.json").write_bytes(response(feature(name)))
+        os.utime(folder / "latest.json", (0, number))
+        intake.catch_up()
+    assert tuples(intake.read(), "body") == [(response(feature(name)).decode(),) for name in "ab"]
+
+
+def test_archives_of_messages_are_unpacked_and_a_broken_one_is_reported(spark, folder, tmp_path):
+    long = b"".join(b"%0999d\n" % number for number in range(3000))
+    contents = {
+        "1.gz": gzip.compress(long) + gzip.compress(b"second member"),
+        "2.log": b"BZh is only text\n",
+        "3.bz2": bz2.compress(b"a\n\nb\n"),
+        "4.zst": pa.compress(b"c\n", "zstd", asbytes=True),
+        "5.gz": gzip.compress(b""),
+        # Deliberately cut off, for the test.
+        "6.gz": gzip.compress(long)[:20],
+    }
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    (intake := MessageFiles(spark, str(folder), str(tmp_path / "intake"))).catch_up()
+    outcomes = [("read", 3001), ("read", 1), ("read", 2), ("read", 1), ("read", 0), ("quarantined", 1)]
+    assert tuples(intake.ledger(), "file_name", "status", "records", "bytes") == [
+        (name, *outcome, len(content)) for (name, content), outcome in zip(contents.items(), outcomes)
+    ]
+    lines = tuples(intake.read().where("file_name = '1.gz'"), "position", "payload")
+    assert lines == [(1000 * number, line) for number, line in enumerate([*long.split(), b"second member"])]
+
+
+@pytest.mark.parametrize("codec", ["gzip", "bz2", "zstd"])
+def test_a_damaged_archive_ends_in_a_break_but_a_failed_read_is_an_error(codec):
+    class Unreachable(io.BytesIO):
+        def read(self, size=-1):
+            raise ConnectionResetError
+
+    content = b"\n".join(b"%d" % number for number in range(1000))
+    packed = bz2.compress(content) if codec == "bz2" else pa.compress(content, codec, asbytes=True)
+    # Deliberately corrupted bytes, made up for the test.
+    for damaged in (packed[:-9], packed[:10] + b"\xff" * len(packed)):
+        assert list(manifests._archived_lines(io.BytesIO(damaged), codec))[-1][-1][1] is None
+    with pytest.raises(ConnectionResetError):
+        list(manifests._archived_lines(Unreachable(packed), codec))
+
+
+@given(st.text("ab \n", max_size=30), st.sets(st.integers(1, 30)))
+def test_a_file_that_grows_by_any_steps_gives_every_line_whole(text, sizes):
+    content, found, entered, seal = text.encode(), {}, 0, None
+    for size in sorted({min(size, len(content)) for size in sizes} | {len(content)}):
+        state = manifests._state(io.BytesIO(content[:size]), size, entered, seal, by_lines=True)
+        found.update(manifests._lines(io.BytesIO(content[:size]), state["done"], size))
+        entered, seal = size, state["seal"]
+    assert list(found.values()) == [line for line in content.split(b"\n") if line.strip()]
+
+
+def test_a_very_long_half_written_line_is_resumed_at_its_start():
+    assert manifests._resumption(io.BytesIO(b"one\n" + b"x" * 10**6), 10**6) == 4
+
+
 def test_a_running_publisher_gets_files_as_they_land(spark, tmp_path):
     folder, topic = tmp_path / "not there yet", FolderTopic(spark, str(tmp_path / "topic"))
     intake = FeedFiles(spark, str(folder), str(tmp_path / "intake"))
