@@ -22,11 +22,12 @@ from seismark.sources.batches import BatchLog, Feeder
 from seismark.sources.commits import TableChanges
 from seismark.sources.database import SETTINGS_PREFIX, EventDatabase, configured_database
 from seismark.sources.events import StoredEvents
-from seismark.sources.folders import write_parquet
+from seismark.sources.folders import Folder, write_parquet
 from seismark.sources.intake import MessageFiles
 from seismark.sources.store import EventStore
-from seismark.sources.topics import open_topic
+from seismark.sources.topics import FolderTopic, open_topic
 from seismark.streaming.alerts import StrongAlerts
+from seismark.streaming.backlog import SortedBacklog
 from seismark.streaming.delays import PublishDelays
 from seismark.streaming.ingest import MESSAGE_REJECT, start_ingestion
 from seismark.streaming.log_order import ExpiringDedup, Lateness
@@ -53,16 +54,25 @@ _FOLLOWERS = {
 }
 _FOLDER_SCHEMAS = {"polls": schemas.POLL, "staged": schemas.STAGED_EVENT, "events": schemas.STORED_EVENT}
 
+# The inputs whose order matters, with their schemas and the columns that give it.
+_ORDERED = {
+    "topic": (schemas.MESSAGE, ["msg_offset"]),
+    "polls": (schemas.POLL, ["poll_id"]),
+    "staged": (schemas.STAGED_EVENT, ["batch_id", "row_id"]),
+}
+
 
 class _Inputs:
-    """Opens the input streams of a command, and holds the timers of those that have to be fed."""
+    """Opens the input streams of the job with some ``progress``, and holds the timers of those that have to be fed."""
 
-    def __init__(self, spark: SparkSession, options: Options):
-        self._spark, self._options = spark, options
+    def __init__(self, spark: SparkSession, options: Options, progress: str):
+        self._spark, self._options, self._progress = spark, options, progress
         self.timers: list[StreamingQuery] = []
 
     def stream(self, kind: str) -> DataFrame:
         address = getattr(self._options, kind)
+        if self._is_sorted(kind):
+            return self._sorted(kind, address)
         if kind == "topic":
             return open_topic(self._spark, address).stream()
         # A live table is followed by its commits, as its files come and go with compaction.
@@ -81,6 +91,24 @@ class _Inputs:
             return self.stream(kind)
         return self._fed(intake(folder, _store(self._spark, self._options), self._options.intake_bytes))
 
+    def _is_sorted(self, kind: str) -> bool:
+        """Whether the job reads a sorted copy. It keeps its first choice, or it would get every row again."""
+        if kind not in _ORDERED:
+            return False
+        if Folder(self._spark, f"{self._progress}-sorted/{kind}").exists():
+            return True
+        if self._options.sort_backlog and Folder(self._spark, self._progress).exists():
+            raise SystemExit("--sort-backlog can only be chosen at the first start of a job")
+        return self._options.sort_backlog
+
+    def _sorted(self, kind: str, folder: str) -> DataFrame:
+        if kind == "topic" and not isinstance(open_topic(self._spark, folder), FolderTopic):
+            raise SystemExit("--sort-backlog is for folders; Kafka keeps the order of its messages")
+        schema, arrival = _ORDERED[kind]
+        backlog = SortedBacklog(BatchLog(self._spark, folder, schema), arrival, f"{self._progress}-sorted/{kind}")
+        self.timers += backlog.start(self._options.interval)
+        return backlog.stream()
+
     def _fed(self, feeder: Feeder) -> DataFrame:
         self.timers += start_feeding(feeder, self._options.interval)
         return feeder.stream()
@@ -95,16 +123,17 @@ def publish(spark: SparkSession, options: Options) -> None:
     """Turn feed polls into one message per new event."""
     store, topic = _store(spark, options), open_topic(spark, options.topic)
     quarantine, checkpoint = store.quarantine_path("feed"), store.progress_path("publish")
-    inputs = _Inputs(spark, options)
+    inputs = _Inputs(spark, options, checkpoint)
     finish(start_publishing(inputs.polls(), topic, quarantine, checkpoint, options.interval), *inputs.timers)
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
     """Store the first valid version of each event in a topic, or in a folder of saved messages."""
-    store, inputs = _store(spark, options), _Inputs(spark, options)
+    store = _store(spark, options)
     # Each kind of ingestion keeps its own progress, and so its own numbering of batches.
     suffix = ("-files" if options.message_files else "") + ("" if options.into == "table" else f"-{options.into}")
     paths = store.quarantine_path(f"messages{suffix}"), store.progress_path(f"ingest{suffix}")
+    inputs = _Inputs(spark, options, paths[1])
     target = _database(spark) if options.into == "database" else store
     arrival = MessageFiles.ARRIVAL if options.message_files else ["msg_offset"]
     ingestion = start_ingestion(inputs.messages(), target, *paths, options.interval, options.strict, arrival=arrival)
@@ -123,8 +152,9 @@ def refresh(spark: SparkSession, options: Options) -> None:
 
 def run(spark: SparkSession, options: Options) -> None:
     """Publish, ingest and detect swarms in one go, each stage resuming where it stopped."""
-    polls, topic = _Inputs(spark, options).polls(), open_topic(spark, options.topic)
-    catch_up(polls, topic, _store(spark, options), _clock(options), _rule(options)).show()
+    store, topic = _store(spark, options), open_topic(spark, options.topic)
+    polls = _Inputs(spark, options, store.progress_path("publish")).polls()
+    catch_up(polls, topic, store, _clock(options), _rule(options)).show()
 
 
 def follow(spark: SparkSession, options: Options) -> None:
@@ -132,7 +162,8 @@ def follow(spark: SparkSession, options: Options) -> None:
     job_type, kinds = _FOLLOWERS[options.job]
     if missing := [f"--{name}" for name in kinds if getattr(options, name) is None]:
         raise SystemExit(f"{options.job} needs {' and '.join(missing)}")
-    job, inputs = job_type(spark, options.out), _Inputs(spark, options)
+    job = job_type(spark, options.out)
+    inputs = _Inputs(spark, options, job.checkpoint)
     finish(job.start(*map(inputs.stream, kinds), interval=options.interval), *inputs.timers)
     job.read().show()
 
@@ -263,6 +294,13 @@ def _add_messages(parser: argparse.ArgumentParser) -> None:
 
 def _add_intake(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--intake-bytes", type=_positive, help="take in loose files this many bytes at a time")
+    _add_sorting(parser)
+
+
+def _add_sorting(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--sort-backlog", action="store_true", help="read Parquet folders in the order of their rows, not by file date"
+    )
 
 
 def _add_result(parser: argparse.ArgumentParser) -> None:
@@ -321,7 +359,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(changes, _add_store, _add_out, _add_interval(settings.INGEST_INTERVAL_SECONDS))
     command(ledger, _add_store, _add_result)
 
-    following = command(follow, _add_out, _add_interval(settings.INGEST_INTERVAL_SECONDS))
+    following = command(follow, _add_out, _add_sorting, _add_interval(settings.INGEST_INTERVAL_SECONDS))
     following.add_argument("job", choices=_FOLLOWERS)
     following.add_argument("--topic", help="kafka://servers/name, or a folder")
     for name in _FOLDER_SCHEMAS:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from seismark.functions.documents import utf8_text, with_parsed
 from seismark.functions.times import hours_before, parse_instant
 from seismark.operators import swarms
-from seismark.schemas import EVENT_TYPES, ddl
+from seismark.schemas import EVENT_TYPES, MESSAGE, ddl
 from seismark.settings import SwarmRule
 from seismark.sources.batches import BatchLog
 from seismark.sources.intake import FeedFiles, MessageFiles
 from seismark.sources.store import EventStore
 from seismark.sources.topics import FolderTopic, Topic
+from seismark.streaming.backlog import SortedBacklog
 from seismark.streaming.ingest import start_ingestion
 from seismark.streaming.publish import start_publishing
 from seismark.streaming.runner import finish
@@ -48,6 +49,14 @@ def ingest_message_files(folder: str, store: EventStore, batch_bytes: int | None
     finish(start_ingestion(intake.stream(), store, quarantine, checkpoint, None, arrival=intake.ARRIVAL))
 
 
+def ingest_restored_topic(folder: str, store: EventStore) -> None:
+    """Store the events of a topic's new Parquet files by offset, however the messages lie in them."""
+    checkpoint = store.progress_path("ingest")
+    backlog = SortedBacklog(BatchLog(store.spark, folder, MESSAGE), ["msg_offset"], f"{checkpoint}-sorted/topic")
+    backlog.start()
+    finish(start_ingestion(backlog.stream(), store, store.quarantine_path("messages"), checkpoint, None))
+
+
 def publish_documents(folder: str, topic: FolderTopic, store: EventStore, batch_bytes: int | None = None) -> DataFrame:
     """Publish the new files of a folder of feed responses.
 

@@ -90,6 +90,18 @@ def test_repair_loads_what_ingestion_quarantined(seismark, topic, tmp_path):
     assert "2 events stored" in seismark("status", *store)
 
 
+def test_a_job_keeps_its_first_choice_of_sorting(spark, seismark, topic, tmp_path):
+    sorting, plain = (("follow", "strong-alerts", *topic, "--out", tmp_path / name, "--once") for name in "ab")
+    assert "orange" in seismark(*sorting, "--sort-backlog")
+    later = frame(spark, schemas.MESSAGE, [message(3, event("c", magnitude=7))])
+    BatchLog(spark, str(topic[1]), schemas.MESSAGE).append(1, later)
+    assert "purple" in seismark(*sorting)
+    assert (tmp_path / "a" / "progress-sorted" / "topic" / "rows" / "1").exists()
+    seismark(*plain)
+    with pytest.raises(SystemExit, match="first start"):
+        seismark(*plain, "--sort-backlog")
+
+
 def test_from_a_topic_through_a_database_to_the_dashboard(spark, seismark, topic, tmp_path):
     store = ("--store", tmp_path / "store")
     reading = (*store, "--from", "database", "--as-of", "2024-01-31T02:00")
