@@ -17,9 +17,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismark.llm import saved
 from seismark.llm.arrays import binary_array, flat_bytes
 from seismark.llm.frames import spare_name
 from seismark.llm.gnat import Gnat
@@ -42,6 +43,19 @@ class Codebooks:
         """The SHA-256 of all components in decimal, joined by commas, which tells codebooks apart."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the codebooks in a new folder. Stored codes cannot be decoded without them."""
+        components = pa.table({"place": np.arange(self.entries.size), "component": self.entries.ravel()})
+        facts = {"shape": self.entries.shape, "length": self.length, "scale": self.scale}
+        saved.write(path, "codebooks", spark.createDataFrame(components), facts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """Saved codebooks, which have the same ``digest``."""
+        components, facts = saved.read(spark, path, "codebooks")
+        entries = components.toArrow().sort_by("place")["component"].to_numpy()
+        return cls(entries.reshape(facts["shape"]), facts["length"], facts["scale"])
+
     def encode(self, vectors: DataFrame, vector_column: str = "embedding") -> DataFrame:
         """Add ``code``, a byte per part with the index of its nearest entry, and the summed squares as ``error``.
 

@@ -23,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seismark.llm import saved
 from seismark.llm.arrays import changes, offsets_of, owners, runs, sums
 from seismark.llm.frames import ids_and_texts, measured_blocks, one_row_per_id, shared, text_bytes, written
 from seismark.llm.texts import Texts, bounded_slices, byte_lengths, text_batches
@@ -89,6 +90,17 @@ class SearchIndex:
         ranked = [self._search_block(block, k) for block in measured_blocks(distinct, block_bytes, row_bytes=16 * k)]
         return reduce(DataFrame.union, ranked, no_rows(items.sparkSession, _RANKED))
 
+    def save(self, path: str) -> None:
+        """Copy the index to a new folder. The shards stay on the executors."""
+        totals = {"documents": self.documents, "terms": self.terms}
+        saved.write(path, "search-index", self.shards, totals, **_FEW_ROWS_PER_GROUP)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SearchIndex:
+        """A saved index, which is searched without its documents."""
+        shards, totals = saved.read(spark, path, "search-index")
+        return cls(shards, **totals)
+
     def _search_block(self, items: pa.Table, k: int) -> DataFrame:
         spark, grid = self.shards.sparkSession, _Grid.of(items["text"].combine_chunks())
         block = {

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seismark.llm import gnat
-from seismark.llm.codes import fit_codebooks
+from seismark.llm.codes import Codebooks, fit_codebooks
 from seismark.llm.gnat import Gnat
 from tests.support import frame, records, tuples
 
@@ -78,6 +78,15 @@ def test_decoding_is_off_by_the_stated_error(spark):
         assert len(row["code"]) == 3 and ((steps[0] - steps[1]) ** 2).sum() == row["error"]
 
 
+@pytest.mark.parametrize("fitted_on", [0, 40])
+def test_saved_codebooks_decode_the_same(spark, tmp_path, fitted_on):
+    rows = table(spark, enumerate(np.random.default_rng(2).normal(0, 0.2, (40, 7))))
+    books = fit_codebooks(rows.limit(fitted_on), parts=3, size=8, scale=100)
+    books.save(spark, str(tmp_path / "books"))
+    loaded, coded = Codebooks.load(spark, str(tmp_path / "books")), books.encode(rows)
+    assert loaded.digest() == books.digest() and tuples(loaded.decode(coded)) == tuples(books.decode(coded))
+
+
 def test_odd_rows_and_empty_tables(spark):
     dropped = [None, [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [math.inf, 1.0]]
     uncoded = [(20, []), (21, [1.0] * 5000), (22, [1e30, 0.0])]

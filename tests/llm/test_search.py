@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seismark.llm import search
 from seismark.llm.arrays import changes
-from seismark.llm.search import Bm25, build_index
+from seismark.llm.search import Bm25, SearchIndex, build_index
 from seismark.llm.treap import COLUMNS, HEIGHT, K2Treap, treap_nodes
 from tests.llm.corpus import documents, items, prose, repetitive_corpus
 from tests.support import tuples
@@ -94,6 +94,18 @@ def test_ties_go_to_the_smaller_ids_among_more_copies_than_a_shard_holds(spark):
     assert tuples(found, "item_id", "rank", "doc_id") == [(1, 1, -1), (1, 2, 1), (1, 3, 2)]
 
 
+@pytest.mark.parametrize("texts", [{}, {1: "a b", 2: "b c c", 3: None, 4: "d"}])
+def test_a_saved_index_ranks_as_its_documents_do_and_is_never_overwritten(spark, tmp_path, texts):
+    path, asked = str(tmp_path / "index"), {1: "b c", 2: "d"}
+    build_index(documents(spark, texts)).save(path)
+    index = SearchIndex.load(spark, path)
+    with pytest.raises(FileExistsError):
+        index.save(path)
+    assert tuples(index.search(items(spark, asked))) == ranked_by_brute_force(texts, asked)
+    with pytest.raises(FileNotFoundError, match="no saved search-index"):
+        SearchIndex.load(spark, str(tmp_path))
+
+
 def test_odd_rows_and_empty_tables(spark):
     clashing = {name: F.lit("mine") for name in ("score", "rank", "terms", "block")}
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, "a"), (2, "c"), (None, "a"), (3, None)]).withColumns(clashing)
