@@ -18,9 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismark.llm import saved
 from seismark.llm.arrays import GOLDEN, changes, eight_bytes, mix, owners
 from seismark.llm.frames import one_row_per_id, with_findings, written
 from seismark.llm.texts import Texts, text_batches
@@ -92,6 +93,20 @@ class ToxicityModel:
 
         return with_findings(docs, "toxicity double", find, _valid_text(text_column))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the weights in a new folder."""
+        weights = spark.createDataFrame(pa.table({"coordinate": self.coordinates, "weight": self.weights}))
+        saved.write(path, "toxicity-model", weights, {"hash_bits": HASH_BITS})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """A saved model, which gives every text the same score."""
+        table, facts = saved.read(spark, path, "toxicity-model")
+        if facts["hash_bits"] != HASH_BITS:
+            raise ValueError(f"The model in {path} was fitted to features of {facts['hash_bits']} bits")
+        weights = table.toArrow().sort_by("coordinate")
+        return cls(weights["coordinate"].to_numpy(), weights["weight"].to_numpy())
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -105,15 +120,16 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``toxic`` 0 or 1) and the whole texts of their documents.
 
-    At most ``max_labelled`` labels are used, chosen by a hash of their id. Their texts are dealt to as
-    many tasks as it takes for each to hold about ``learner_bytes``, and Spark averages the weights that
-    those learn. Null labels and labels without a document are ignored, and of conflicting ones the higher
-    counts. Rows that share an id are one document. Without both kinds of label, every text scores 0.5.
+    At most ``max_labelled`` labels are used, chosen by a hash of their id, and the rarer kind may fill half
+    of those places. Their texts are dealt to as many tasks as it takes for each to hold about
+    ``learner_bytes``, and Spark averages the weights that those learn. Null labels and labels without a
+    document are ignored, and of conflicting ones the higher counts. Rows that share an id are one document.
+    Without both kinds of label, every text scores 0.5.
     """
     documents = one_row_per_id(docs, id_column, text_column)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), _valid_text(text_column).alias("text"))
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = known.withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(max_labelled)
+    drawn = drawn_labels(known.join(texts, "doc_id", "left_semi"), max_labelled)
     sample = written(texts.join(F.broadcast(drawn), "doc_id"), "labelled")
     toxic, clean, size = sample.selectExpr("sum(toxic)", "sum(1 - toxic)", "sum(octet_length(text))").first()
     if not toxic or not clean:
@@ -138,6 +154,22 @@ def fit_toxicity_model(
     return ToxicityModel(merged["coordinate"].to_numpy(), merged["weight"].to_numpy())
 
 
+def drawn_labels(labels: DataFrame, most: int) -> DataFrame:
+    """At ``most`` so many of the ``labels``, each with its ``turn`` in a fixed random order.
+
+    Each kind gets half of the places, and those that the other leaves. An even draw from a large corpus
+    would keep few of the rare toxic texts, from which alone the insults can be learned.
+    """
+    counts = dict(labels.groupBy("toxic").count().collect())
+    toxic = min(counts.get(1, 0), max(most // 2, most - counts.get(0, 0)))
+
+    def first(kind: int, places: int) -> DataFrame:
+        own = labels.where(F.col("toxic") == kind).withColumn("turn", F.xxhash64("doc_id"))
+        return own.orderBy("turn", "doc_id").limit(places)
+
+    return first(1, toxic).union(first(0, most - toxic))
+
+
 def text_features(texts: pa.Array, counted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and one of its coordinates, sorted; optionally only ``counted`` ones."""
     words = Texts.of(pc.utf8_lower(texts)).terms()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seismark.llm.toxicity import INTERCEPT, Ftrl, fit_toxicity_model, text_features
+from seismark.llm.toxicity import INTERCEPT, Ftrl, ToxicityModel, drawn_labels, fit_toxicity_model, text_features
 from tests.llm.corpus import documents, prose
 from tests.support import frame, tuples
 
@@ -92,6 +92,13 @@ def test_scores_add_up_the_weights_of_whole_texts(spark, model):
     assert tuples(model.score(documents(spark, []))) == []
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    docs = documents(spark, {1: "grobnak", 2: "plain", 3: None})
+    for name, fitted in (("full", model), ("empty", ToxicityModel(np.zeros(0, np.int64), np.zeros(0)))):
+        fitted.save(spark, str(tmp_path / name))
+        assert tuples(ToxicityModel.load(spark, str(tmp_path / name)).score(docs)) == tuples(fitted.score(docs))
+
+
 def test_the_fit_ignores_partitioning_repeats_and_unusable_labels(spark, corpus):
     texts, known = list(corpus.items())[:300], [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)]
     plain = fit_toxicity_model(documents(spark, texts, 1), labels(spark, known))
@@ -100,6 +107,21 @@ def test_the_fit_ignores_partitioning_repeats_and_unusable_labels(spark, corpus)
     assert np.array_equal(plain.coordinates, odd.coordinates) and np.array_equal(plain.weights, odd.weights)
 
 
+@pytest.mark.parametrize(
+    "toxic, clean, drawn", [(3, 900, (3, 17)), (900, 3, (17, 3)), (50, 900, (10, 10)), (4, 5, (4, 5))]
+)
+def test_the_rarer_kind_of_label_gets_up_to_half_of_the_places(spark, toxic, clean, drawn):
+    known = labels(spark, enumerate([1] * toxic + [0] * clean))
+    assert tuples(drawn_labels(known, 20).selectExpr("sum(toxic)", "sum(1 - toxic)")) == [drawn]
+
+
+def test_labels_without_a_document_use_up_no_places(spark, corpus):
+    docs = documents(spark, list(corpus.items())[:300])
+    known = spark.range(100_000).selectExpr("id AS doc_id", "CAST(id % 5 = 0 AS int) AS toxic")
+    own, among_many = (fit_toxicity_model(docs, some, max_labelled=300) for some in (known.limit(300), known))
+    assert len(own.weights) and np.array_equal(own.weights, among_many.weights)
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)]])
 def test_without_both_kinds_of_label_all_texts_tie(spark, known):
     docs = documents(spark, {1: "one", 2: None})
