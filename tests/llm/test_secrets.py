@@ -106,7 +106,7 @@ def test_the_time_grows_in_proportion_to_the_text(head, unit, found_in_each):
     assert seconds[1] < 5 * 16 * seconds[0]
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [
         ("assign", assign, re.IGNORECASE, 2, 8),
@@ -114,7 +114,7 @@ def base_spans(text):
         ("hex", "[0-9a-f]+", 0, 0, 32),
     ]
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, flags, group, least) in enumerate(patterns)
         for match in re.finditer(pattern, text or "", flags | re.ASCII)
         if len(match[group]) >= least
