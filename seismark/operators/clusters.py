@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismark.functions.globe import EARTH_RADIUS_KM
 from seismark.operators import boxes
-from seismark.operators.boxes import Reach
-from seismark.operators.components import connected_components
-from seismark.session import materialize
+from seismark.operators.boxes import AXES, Reach
+from seismark.operators.components import connected_components, least_labels
+from seismark.session import materialize, ship_with_tasks
 from seismark.settings import SwarmRule
 
+ship_with_tasks(__name__)
+
 # Up to this many undecided pairs of cells are cheaper to search than to thin out first.
 FEW_PAIRS = 2_000
 
-_CELLS_PER_BLOCK = 12
-_SPLIT_PARTS = dict.fromkeys(boxes.AXES, "3")
+# A block holds a bounded number of cells, however many events they have.
+_CELLS_PER_BLOCK = 48
+_SLOTS_PER_BLOCK = 12
+_CELLS_PER_CHUNK = 30_000
+
+# The reach is the diagonal of a cell, so it ends within two cells along each axis.
+_CELLS_IN_REACH = 2
+
+_SPLIT_PARTS = dict.fromkeys(AXES, "3")
 _SIDE = "struct(box, bounds, first, last)"
 
 
@@ -28,8 +41,8 @@ def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule(), few_pair
 
     Space and time are cut into cells so small that all events of a cell are linked with each
     other, which makes a cell a single node however many events it holds. Most links between cells
-    show in their first and last events. The cells of the remaining neighbours are split further,
-    until the question is settled exactly.
+    show in their first and last events, and are contracted in the task that finds them. The cells of
+    the remaining neighbours are split further, until the question is settled exactly.
     """
     reach = Reach.of(rule.radius_km, rule.hours * 3600)
     cell_km = reach.km / math.sqrt(3) * (1 - 1e-9)
@@ -42,7 +55,7 @@ def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule(), few_pair
             F.expr("sum(magnitude) AS magnitude_sum"),
         )
     )
-    judged = _judge(_neighbours(cells, reach, cell_km), reach)
+    judged = _judge_neighbours(cells, reach, cell_km)
     links, undecided = judged.where("linked").select("a", "b"), judged.where("NOT linked")
     if undecided.count() > few_pairs:
         # In a dense area nearly all undecided cells are already joined by way of their neighbours.
@@ -66,9 +79,13 @@ def distance_clusters(events: DataFrame, rule: SwarmRule = SwarmRule(), few_pair
     )
 
 
+def _cells_from_centre(cell_km: float) -> int:
+    return math.ceil(EARTH_RADIUS_KM / cell_km) + 1
+
+
 def _in_cells(points: DataFrame, cell_km: float, slot_micros: int) -> DataFrame:
     """Number the cells by time first, which keeps the links of a range of cells within it."""
-    half = math.ceil(EARTH_RADIUS_KM / cell_km) + 1
+    half = _cells_from_centre(cell_km)
     node = "slot"
     for axis in boxes.SPACE:
         node = f"({node}) * {2 * half} + floor({axis} / {cell_km}D) + {half}"
@@ -84,22 +101,95 @@ def _box_summary() -> list[Column]:
     return [boxes.bounds(), F.expr("min(struct(t, x, y, z)) AS first"), F.expr("max(struct(t, x, y, z)) AS last")]
 
 
-def _neighbours(cells: DataFrame, reach: Reach, cell_km: float) -> DataFrame:
-    """Pair each cell with the later cells of the blocks it reaches; a block has a bounded number."""
-    cells = cells.selectExpr("*", "CAST(node AS string) AS box")
-    reaching = boxes.in_blocks_within(
-        cells.selectExpr("node AS a", f"{_SIDE} AS one", "explode(array(slot, slot + 1)) AS block_t"),
-        "one.bounds",
+def _judge_neighbours(cells: DataFrame, reach: Reach, cell_km: float) -> DataFrame:
+    """As ``_judge`` on all neighbouring cells, but with only as many links as it takes to join them.
+
+    Each cell is at ``home`` in one block, and is copied to the other blocks that it reaches. Pairs are
+    formed inside the tasks and never shuffled, so the output follows the cells and not their density.
+    """
+    sides = cells.selectExpr("*", "CAST(node AS string) AS box").selectExpr("node", "slot", f"{_SIDE} AS side")
+    side_type = dict(sides.dtypes)["side"]
+    period, period_before = (f"floor({slot} / {_SLOTS_PER_BLOCK})" for slot in ("slot", "(slot - 1)"))
+    home = [period, *(f"floor(floor(side.first.{axis} / {cell_km}D) / {_CELLS_PER_BLOCK})" for axis in boxes.SPACE)]
+    in_blocks = boxes.in_blocks_within(
+        sides.selectExpr("*", f"explode(sequence({period_before}, {period})) AS block_t"),
+        "side.bounds",
         reach.km,
         _CELLS_PER_BLOCK * cell_km,
+    ).selectExpr(
+        "node",
+        f"CAST(side AS {side_type}) AS side",
+        f"xxhash64({', '.join(boxes.BLOCK)}) AS block",
+        " AND ".join(f"{block} = {own}" for block, own in zip(boxes.BLOCK, home)) + " AS home",
     )
-    resident = cells.selectExpr(
-        "node AS b",
-        f"{_SIDE} AS other",
-        "slot AS block_t",
-        *(f"floor(floor(first.{axis} / {cell_km}D) / {_CELLS_PER_BLOCK}) AS block_{axis}" for axis in boxes.SPACE),
+    width, km, micros = 2 * _cells_from_centre(cell_km), reach.km, reach.micros
+    judged = (
+        in_blocks.repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(
+            lambda batches: (_judge_chunk(chunk, width, km, micros) for chunk in _whole_blocks(batches)),
+            f"a long, b long, linked boolean, one {side_type}, other {side_type}",
+        )
     )
-    return reaching.join(resident, list(boxes.BLOCK)).where("a < b")
+    return materialize(judged.selectExpr("a", "b", "linked", "if(linked, NULL, array(one, other)) AS sides"))
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by ``block`` into chunks of bounded size that cut no block."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        if sum(map(len, held)) >= _CELLS_PER_CHUNK and (cut := np.searchsorted(blocks, blocks[-1])):
+            yield pa.concat_batches([*held, batch[:cut]])
+            held, batch = [], batch[cut:]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _later_neighbours(nodes: np.ndarray, home: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of places in the sorted ``nodes``: each of ``home`` with the later cells around it, a column at a time."""
+    steps, own = range(-_CELLS_IN_REACH, _CELLS_IN_REACH + 1), nodes[home]
+    for slot, x, y in product((0, 1), steps, steps):
+        if (offset := ((slot * width + x) * width + y) * width) >= 0:
+            starts = np.searchsorted(nodes, own + max(offset - _CELLS_IN_REACH, 1))
+            counts = np.searchsorted(nodes, own + offset + _CELLS_IN_REACH, "right") - starts
+            before = np.cumsum(counts) - counts
+            yield np.repeat(home, counts), np.repeat(starts - before, counts) + np.arange(counts.sum())
+
+
+def _judge_chunk(chunk: pa.RecordBatch, width: int, km: float, micros: int) -> pa.RecordBatch:
+    """Link each cell to the least that it is seen to be joined with, and add the pairs that are still open."""
+    nodes, rows, places = np.unique(chunk["node"].to_numpy(), return_index=True, return_inverse=True)
+    home = np.unique(places[chunk["home"].to_numpy(False)])
+    sides = chunk["side"].take(rows)
+
+    def axes(part: str, suffix: str = "") -> list[np.ndarray]:
+        return [sides.field(part).field(axis + suffix).to_numpy() for axis in AXES]
+
+    def within(gaps: Iterable[np.ndarray]) -> np.ndarray:
+        t, x, y, z = gaps
+        return (t <= micros) & (x * x + y * y + z * z <= km**2)
+
+    ranges, ends = list(zip(axes("bounds", "_low"), axes("bounds", "_high"))), (axes("first"), axes("last"))
+    has_middle = sides.field("bounds").field("points").to_numpy() > 2
+    links, undecided = [], []
+    for a, b in _later_neighbours(nodes, home, width):
+        near = within(np.maximum(np.maximum(low[a] - high[b], low[b] - high[a]), 0) for low, high in ranges)
+        a, b = a[near], b[near]
+        for one, other in product(ends, ends):
+            linked = within(abs(here[a] - there[b]) for here, there in zip(one, other))
+            links.append([a[linked], b[linked]])
+            a, b = a[~linked], b[~linked]
+        undecided.append(np.stack([a, b])[:, has_middle[a] | has_middle[b]])
+
+    label = least_labels(len(nodes), *np.concatenate(links, axis=1))
+    joined = np.flatnonzero(label != np.arange(len(nodes)))
+    pairs = np.concatenate(undecided, axis=1)
+    a, b = np.concatenate([[label[joined], joined], pairs[:, label[pairs[0]] != label[pairs[1]]]], axis=1)
+    linked = np.arange(len(a)) < len(joined)
+    one, other = (sides.take(pa.array(end, mask=linked)) for end in (a, b))
+    return pa.record_batch({"a": nodes[a], "b": nodes[b], "linked": linked, "one": one, "other": other})
 
 
 def _judge(pairs: DataFrame, reach: Reach) -> DataFrame:

@@ -63,12 +63,16 @@ def _contract(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterat
 def _least_linked(edges: pa.Table) -> pa.RecordBatch:
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     nodes, indices = np.unique(ends, return_inverse=True)
-    a, b = np.split(indices, 2)
-    label = np.arange(len(nodes))
+    return pa.record_batch({"node": nodes, "label": nodes[least_labels(len(nodes), *np.split(indices, 2))]})
+
+
+def least_labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the least that the edges from ``a`` to ``b`` link it to."""
+    label = np.arange(size)
     while len(a):
         np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(jumped := label[label], label):
             label = jumped
         apart = label[a] != label[b]
         a, b = label[a[apart]], label[b[apart]]
-    return pa.record_batch({"node": nodes, "label": nodes[label]})
+    return label

@@ -8,6 +8,7 @@ from itertools import count
 import pytest
 
 from seismark.operators import aftershocks, clusters, duplicates, networks, sequences, swarm_history, swarms
+from seismark.session import default_settings
 from seismark.settings import SwarmRule
 from seismark.sources.captures import read_capture
 from tests.support import NOW, assert_matches_statement, at, event, events, records, tuples, write_captures
@@ -140,6 +141,30 @@ def test_distance_clusters(spark, tmp_path, few_pairs):
     check(spark, tmp_path, rows, "swarm_distance_clusters", partial(clusters.distance_clusters, few_pairs=few_pairs))
 
 
+def test_a_dense_field_hands_on_links_in_proportion_to_its_cells(spark, tmp_path, monkeypatch):
+    rng, handed_on, contract = random.Random(0), [], clusters.connected_components
+
+    def counted(links):
+        handed_on.append(links.count())
+        return contract(links)
+
+    def somewhere(number):
+        place = {"latitude": rng.uniform(40, 42), "longitude": rng.uniform(20, 23)}
+        return event(number, event_time=at(seconds=rng.uniform(0, 8 * 3600)), **place)
+
+    monkeypatch.setattr(clusters, "connected_components", counted)
+    check(spark, tmp_path, list(map(somewhere, range(1500))), "swarm_distance_clusters", clusters.distance_clusters)
+    assert max(handed_on) < 1500
+
+
+def test_clusters_cross_the_borders_of_blocks_and_chunks(spark, tmp_path, monkeypatch):
+    for name, size in {"_CELLS_PER_BLOCK": 3, "_SLOTS_PER_BLOCK": 2, "_CELLS_PER_CHUNK": 50}.items():
+        monkeypatch.setattr(clusters, name, size)
+    rows = catalogue(6, 1500, seconds=10 * 3600, spread_km=250, time_steps=50)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        check(spark, tmp_path, rows, "swarm_distance_clusters", clusters.distance_clusters)
+
+
 def test_one_hidden_pair_links_two_crowds(spark):
     """The crowds are 50.2 km apart, but for one event of each that is neither first nor last."""
     ids = count()
