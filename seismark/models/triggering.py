@@ -10,6 +10,7 @@ as observed, and a nearly empty one only in part, so a misdated event does not s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seismark.functions.grid import CELL, grid_millidegrees, with_cells
 from seismark.functions.numbers import clipped
-from seismark.operators.keys import join_lookup, join_salted, matching_keys
+from seismark.operators.keys import join_lookup, join_salted, measured
 from seismark.session import materialize, ship_with_tasks
 from seismark.settings import SwarmRule
 from seismark.sources.folders import write_parquet
@@ -31,12 +32,16 @@ ship_with_tasks(__name__)
 DELAY_EDGES_MINUTES = (0, 10, 60, 360, 1440)
 LARGE_MAGNITUDE = 4.5
 
+# The rows that one task sums and sorts, at most on average. A longer or denser history gets more tasks.
+ROWS_PER_TASK = 1_000_000
+
 _DAY_MINUTES = 1440
 
 # A day with less than this share of the usual number of events counts as observed in proportion.
 _FULL_DAY_SHARE = 0.25
 
 _RINGS = {"own": 1, "adjacent": 8}
+_CELLS_FELT = sum(_RINGS.values())
 _CLASSES = ("small", "large")
 _TRIGGERS = list(product(_RINGS, _CLASSES, pairwise(DELAY_EDGES_MINUTES)))
 BACKGROUND_TERMS = ("uniform", *(f"long_run_{ring}" for ring in _RINGS))
@@ -49,6 +54,7 @@ _SETTLED_GAIN_PER_EVENT = 1e-6
 
 # Where the model places an event: cells on both sides of the date line are neighbours.
 _PLACE = ("lat_cell", "lon_wrapped")
+_SPAN = ("first_minute", "last_minute")
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ class History:
 
     @classmethod
     def of(cls, events: DataFrame) -> History:
-        counts = materialize(
+        counts, rows, _ = measured(
             _in_cell_minutes(events)
             .groupBy(*_PLACE, "day", "minute")
             .agg(
@@ -84,7 +90,7 @@ class History:
             )
         ).first()
         exposure = np.array([1, *[total] * len(_RINGS), *elapsed], dtype=float)
-        return cls(materialize(_term_values(counts, max(observed_days, 1))), exposure, total)
+        return cls(materialize(_term_values(counts, rows, max(observed_days, 1))), exposure, total)
 
 
 @dataclass(frozen=True)
@@ -181,30 +187,55 @@ def _in_ring(ring: str, value: str) -> Column:
     return F.sum(F.when(F.col("ring") == ring, F.col(value)).otherwise(0))
 
 
-def _long_run(counts: DataFrame, days: float) -> DataFrame:
-    """Per cell and day with events, the rate of all other days, so that a burst cannot explain itself."""
-    daily = counts.groupBy(*_PLACE, "day").agg(F.expr("sum((small + large) * observed) AS events"))
+def _dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for work on so many ``rows``, so that a task's share does not grow with them."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(math.ceil(rows / ROWS_PER_TASK), cores), *keys)
+
+
+def _long_run(daily: DataFrame, rows: int, days: float) -> DataFrame:
+    """Per cell and day with events, their span and the rate of all other days, so that no burst explains itself."""
     in_rings = (_in_ring(ring, "events").alias(ring) for ring in _RINGS)
-    felt = _around(daily, "day", "events").groupBy(*_PLACE, "day").agg(*in_rings)
-    totals = felt.groupBy(*_PLACE).agg(*(F.sum(ring).alias(f"all_{ring}") for ring in _RINGS))
+    span = (F.expr(f"max({end}) FILTER (WHERE ring = 'own') AS {end}") for end in _SPAN)
+    spread = _dealt(_around(daily, "day", "events", *_SPAN), rows * _CELLS_FELT, *_PLACE)
+    felt = spread.groupBy(*_PLACE, "day").agg(*in_rings, *span)
+    totals = {f"all_{ring}": F.sum(ring).over(Window.partitionBy(*_PLACE)) for ring in _RINGS}
     rates = (
         F.expr(f"(all_{ring} - {ring}) / {cells * _DAY_MINUTES * max(days - 1, 1)}D").alias(f"long_run_{ring}")
         for ring, cells in _RINGS.items()
     )
-    return felt.where("own > 0").join(totals, list(_PLACE)).select(*_PLACE, "day", *rates)
+    return felt.withColumns(totals).where("own > 0").select(*_PLACE, "day", *_SPAN, *rates)
 
 
-def _term_values(counts: DataFrame, days: float) -> DataFrame:
-    """Every term of the rate, for the cells and minutes that have events.
+def _term_values(counts: DataFrame, rows: int, days: float) -> DataFrame:
+    """Every term of the rate, for the cells and minutes that have events: the ``rows`` of ``counts``.
 
     No delay is longer than a day. Each day of a cell is therefore summed on its own, together with a
-    copy of the day before, and no task sees more than those two.
+    copy of the day before, and no task sees more than those two. A day travels to its neighbours as
+    one row, and is unpacked only where there are events to explain.
     """
     key = [*_PLACE, "day"]
-    spread = _around(counts, "day", "minute", *_CLASSES).withColumn("day", F.expr("explode(array(day, day + 1))"))
+    daily = materialize(
+        _dealt(counts, rows, *key)
+        .groupBy(*key)
+        .agg(
+            F.expr("sum((small + large) * observed) AS events"),
+            F.expr("min(minute) AS first_minute"),
+            F.expr("max(minute) AS last_minute"),
+            F.collect_list(F.struct("minute", *_CLASSES)).alias("minutes"),
+        )
+    )
+    spread = _around(daily, "day", "minutes").withColumn("day", F.expr("explode(array(day, day + 1))"))
     sums = (_in_ring(ring, size).alias(f"{ring}_{size}") for ring, size in product(_RINGS, _CLASSES))
-    long_run = materialize(_long_run(counts, days))
-    series = matching_keys(spread, long_run, key).groupBy(*key, "minute").agg(*sums)
+    long_run, copies = materialize(_long_run(daily, daily.count(), days)), 2 * _CELLS_FELT * rows
+    series = (
+        _dealt(spread, copies, *key)
+        .join(_dealt(long_run, copies, *key), key)
+        .select(*long_run.columns, "ring", F.inline("minutes"))
+        .where(f"minute BETWEEN first_minute - {DELAY_EDGES_MINUTES[-1]} AND last_minute")
+        .groupBy(*key, *BACKGROUND_TERMS[1:], "minute")
+        .agg(*sums)
+    )
 
     def older(ring: str, size: str, delay: int) -> Column:
         frame = Window.partitionBy(*key).orderBy("minute").rangeBetween(Window.unboundedPreceding, -delay - 1)
@@ -220,7 +251,6 @@ def _term_values(counts: DataFrame, days: float) -> DataFrame:
     return (
         series.withColumns(running)
         .where(f"own_small + own_large > 0 AND minute >= day * {_DAY_MINUTES}")
-        .join(long_run, key)
         .select(*_PLACE, "minute", F.expr("own_small + own_large AS events"), terms.alias("terms"))
     )
 

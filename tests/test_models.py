@@ -223,6 +223,16 @@ def test_misdated_events_hardly_move_the_other_chances(spark, data_dir):
     assert len(after) == len(before) + 2 and (after - before).abs().max() < 0.01
 
 
+def test_a_larger_history_gets_more_tasks_and_the_same_terms(spark, monkeypatch):
+    catalogue = events(spark, branching_catalogue(3, background=300))
+    usual = History.of(catalogue).minutes
+    monkeypatch.setattr("seismark.models.triggering.ROWS_PER_TASK", 200, raising=False)
+    dealt = History.of(catalogue).minutes
+    assert dealt.rdd.getNumPartitions() >= 18 * usual.count() / 200
+    before, after = (table(rows.orderBy("lat_cell", "lon_wrapped", "minute")) for rows in (usual, dealt))
+    assert np.allclose(np.stack(after.terms), np.stack(before.terms), rtol=1e-12, atol=0)
+
+
 def test_events_trigger_across_the_date_line_and_midnight(spark):
     pair = [event("west", longitude=179.9, event_time=at(minutes=-1)), event("east", longitude=-179.6)]
     terms = dict(zip(TERMS, records(History.of(events(spark, pair)).minutes.orderBy(F.desc("minute")))[0]["terms"]))
