@@ -114,6 +114,11 @@ class CommitLog(NamedTuple):
         wanted = F.col("commit_id").between(commits[0].number, commits[-1].number)
         return rows.where(wanted | F.isnull("commit_id") if commits[0].number == 0 else wanted).fillna({"commit_id": 0})
 
+    def last_rows(self) -> DataFrame:
+        """For the writer of a table that has rows: what the table still holds of the last commit."""
+        commit = self.get(self._begun() - 1)
+        return self.rows_of([commit._replace(dates=sorted({*commit.dates} & {*date_folders(self.table.folder)}))])
+
     def _begun(self) -> int:
         """How many commits there are, found without listing them."""
 

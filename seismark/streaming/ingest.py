@@ -14,13 +14,13 @@ from seismark.operators import messages as codec
 from seismark.operators.keys import measured, without_keys
 from seismark.operators.validation import QUARANTINE_REASONS, ConstraintViolation, as_stored
 from seismark.schemas import EVENT_FIELDS
-from seismark.session import cached, side_by_side
+from seismark.session import cached, default_settings, side_by_side
 from seismark.settings import INGEST_INTERVAL_SECONDS
 from seismark.sources.batches import BatchLog, CountLog
 from seismark.sources.database import EventDatabase
 from seismark.sources.folders import Folder
 from seismark.sources.store import EventStore
-from seismark.streaming.runner import refuse_foreign_batches, start
+from seismark.streaming.runner import BULK_STATE_DEFAULTS, refuse_foreign_batches, start
 from seismark.streaming.sieve import Sifted, sift, sifted
 
 logger = logging.getLogger(__name__)
@@ -130,7 +130,8 @@ def start_ingestion(
     writer = target.as_writer()
     try:
         index = _IdIndex(writer.create(), checkpoint)
-        query = start(sift(judged, _SAME_MESSAGE, index.seeds()), into_store, checkpoint, interval)
+        with default_settings(spark, BULK_STATE_DEFAULTS if index.feeds_whole_table else {}):
+            query = start(sift(judged, _SAME_MESSAGE, index.seeds()), into_store, checkpoint, interval)
     except BaseException:
         writer.lease.release()
         raise
@@ -142,8 +143,9 @@ class _IdIndex:
     """Keeps the ids in a job's state in step with the table.
 
     They can fall out of step only while the job is down: another job adds events, or a crash leaves
-    some of a batch stored. On starting after either, the table's ids are fed to the state as a second
-    stream. A replayed batch is checked against the table instead, as its input was fixed before.
+    some of a batch stored. On starting after either, ids are fed to the state as a second stream: all
+    of the table's after another job, and after a crash only those of the last commit, as a batch makes
+    at most one. A replayed batch is checked against the table instead, as its input was fixed before.
     Otherwise the table is never read.
     """
 
@@ -152,11 +154,14 @@ class _IdIndex:
         begun, ended = (max(progress.child(log).numbered_children(), default=-1) for log in ("offsets", "commits"))
         self._table, self._in_step = writer.events, progress.child("in-step")
         self._seeds = BatchLog(spark, f"{checkpoint}/seeds", "event_id string")
-        stale = begun > ended or not self._in_step.child(writer.revision()).exists()
+        was_in_step = self._in_step.child(writer.revision()).exists() and begun <= ended + 1
+        stale = begun > ended or not was_in_step
         self._revision = writer.next_revision()
         self._seeded_in = begun + 1 if stale and not self._table.read().isEmpty() else -1
+        self.feeds_whole_table = self._seeded_in >= 0 and not was_in_step
         if self._seeded_in >= 0:
-            self._seeds.append(self._revision, self._table.read().select("event_id"))
+            missed = self._table.read() if self.feeds_whole_table else writer.commits.last_rows()
+            self._seeds.append(self._revision, missed.select("event_id"))
         self.note_written(-1)
 
     def seeds(self) -> DataFrame:

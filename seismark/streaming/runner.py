@@ -13,12 +13,18 @@ from seismark.session import WRITE_DEFAULTS, default_settings, is_local, run_fol
 from seismark.sources.batches import BatchLog, Feeder
 from seismark.sources.folders import Folder
 
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+# For a run that fills its state in bulk. Saved as a log of changes, that state would be put back key
+# by key at every restart; saved as the store's own files, it is only copied.
+BULK_STATE_DEFAULTS = {_CHANGELOG: "false"}
+
 # Remembered ids never expire, so state has to live on disk rather than in the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGELOG: "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise every partition's store reserves megabytes of disk at each start, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",

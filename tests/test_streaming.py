@@ -189,6 +189,29 @@ class TestIngestion:
         ingest(topic.stream(), store)
         assert tuples(store.events.read(), "event_id") == [("a",), ("b",)]
 
+    def test_a_restart_feeds_the_state_only_what_the_crash_left(self, spark, inbox, store, ingest, tmp_path):
+        log, topic = inbox(schemas.MESSAGE), FolderTopic(spark, str(tmp_path / "inbox"))
+        store.create().load(events(spark, [event(f"old {number}") for number in range(50)]))
+        for offset, name in enumerate("ab"):
+            log.deliver(message(offset, event(name)))
+            ingest(topic.stream(), store)
+        lose_last_commit(tmp_path / "progress")
+        for file in tmp_path.glob("inbox/1/*.parquet"):
+            file.unlink()
+        log.deliver(*(message(9 + i, event(name, magnitude=9.0)) for i, name in enumerate(["old 7", "a", "b", "c"])))
+        assert ingest(topic.stream(), store) == [(2, 4, 0, 0, 3, 1)]
+        seeds = BatchLog(spark, str(tmp_path / "progress" / "seeds"), "event_id string")
+        assert tuples(seeds.read_latest(), "event_id") == [("b",)]
+        assert tuples(store.events.read().where("magnitude = 9"), "event_id") == [("c",)]
+
+    def test_a_stored_table_is_not_put_back_key_by_key_at_a_restart(self, spark, inbox, store, ingest, tmp_path):
+        log = inbox(schemas.MESSAGE)
+        store.create().load(events(spark, [event("old")]))
+        ingest(log.deliver(message(1, event("a"))), store)
+        assert {file.name for file in tmp_path.glob("progress/state/0/*/1.*") if file.suffix != ".crc"} == {"1.zip"}
+        later = [message(2 + i, event(name)) for i, name in enumerate(["old", "a", "b"])]
+        assert ingest(log.deliver(*later), store) == [(1, 3, 0, 0, 2, 1)]
+
     def test_ingestion_finishes_a_cut_off_write_and_sees_other_loads(self, spark, inbox, store, tmp_path):
         log = inbox(schemas.MESSAGE)
 
