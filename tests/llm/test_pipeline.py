@@ -104,8 +104,8 @@ def test_the_pipeline_can_end_in_token_ids(spark, tmp_path, monkeypatch):
 
 def test_the_secret_scan_lists_and_digests_its_spans(spark, planted):
     texts, data_dir = planted
-    start = texts[203].index(CREDENTIAL)
-    spans = f"assign:{start}:{start + 32},hex:{start}:{start + 32}"
+    name_start, start = texts[203].index('token = "'), texts[203].index(CREDENTIAL)
+    spans = f"assign:{name_start}:{start + 32},hex:{start}:{start + 32}"
     rows = {row.pop("doc_id"): tuple(row.values()) for row in records(queries.secret_scan(spark, data_dir))}
     assert rows[203] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
     assert rows[50] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
